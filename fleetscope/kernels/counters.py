@@ -1,0 +1,32 @@
+"""Following one counter's readings from batch to batch."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+
+def follow_counter(
+    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, forget_after_ms: int
+) -> Iterator[pd.DataFrame]:
+    """Yield the readings that are newer than all before them, after the last one remembered.
+
+    Times are in microseconds. The result is one row of lists; ``n_known`` says how many of their
+    entries, none or one, are that remembered reading.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    chunks = [np.column_stack([b["received"], b["at"], b["value"]]) for b in batches]
+    readings = np.concatenate(chunks)
+    readings = readings[np.lexsort((readings[:, 1], readings[:, 0])), 1:]
+    n_known = int(state.exists)
+    if n_known:
+        readings = np.vstack([state.get, readings])
+    times = readings[:, 0]
+    times, values = readings[np.r_[True, times[1:] > np.maximum.accumulate(times)[:-1]]].T
+
+    state.update((int(times[-1]), int(values[-1])))
+    state.setTimeoutTimestamp(max(int(times[-1]) // 1000 + forget_after_ms, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame([(*key, n_known, times, values)])
