@@ -1,5 +1,7 @@
 """Labels of metric series, and the text format in which series are scraped and published."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ def label(label_map: Column | str, name: str) -> Column:
 
 def labels_text(label_map: Column | str) -> Column:
     """``key=value`` pairs sorted by key and comma-joined; empty without labels."""
-    pairs = F.transform(_sorted_entries(label_map), lambda e: F.concat(e.key, F.lit("="), e.value))
-    return F.concat_ws(",", pairs)
+    return F.concat_ws(",", _by_key(label_map, lambda key, value: F.concat(key, F.lit("="), value)))
+
 
+def labels_hash(label_map: Column | str) -> Column:
+    """A 64-bit stand-in for a label set, for telling the few series of one server apart.
 
-def labels_key(label_map: Column | str) -> Column:
-    """Text that is equal exactly for equal label sets, even if values hold ``,`` or ``=``."""
-    return F.coalesce(F.to_json(F.map_from_entries(_sorted_entries(label_map))), F.lit("{}"))
+    It is far cheaper to compute and shuffle than their text. A null map counts as empty.
+    """
+    return F.xxhash64(F.sort_array(F.map_entries(label_map)))
 
 
 def quoted_label(key: Column, value: Column) -> Column:
@@ -42,7 +46,17 @@ def quoted_label(key: Column, value: Column) -> Column:
 
 def quoted_labels(label_map: Column | str) -> Column:
     """The list of a map's labels as ``key="value"``, sorted by key."""
-    return F.transform(_sorted_entries(label_map), lambda e: quoted_label(e.key, e.value))
+    return _by_key(label_map, quoted_label)
+
+
+def requoted_labels(text: Column | str) -> Column:
+    """Like ``quoted_labels``, but starting from a series' ``labels_text``."""
+
+    def requoted(pair: Column) -> Column:
+        key = F.substring_index(pair, "=", 1)
+        return quoted_label(key, F.substr(pair, F.length(key) + 2))
+
+    return F.transform(F.array_remove(F.split(text, rf",(?={_KEY}=)"), ""), requoted)
 
 
 def series_text(metric: Column | str, *labels: Column) -> Column:
@@ -69,8 +83,9 @@ def parse_sample_line(line: Column) -> Column:
     return F.when(line.rlike(_SAMPLE_LINE), sample)
 
 
-def _sorted_entries(label_map: Column | str) -> Column:
-    return F.sort_array(F.map_entries(label_map))
+def _by_key(label_map: Column | str, write: Callable[[Column, Column], Column]) -> Column:
+    keys = F.sort_array(F.map_keys(label_map))
+    return F.transform(keys, lambda key: write(key, F.element_at(label_map, key)))
 
 
 def _unescaped(value: Column) -> Column:

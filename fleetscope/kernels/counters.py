@@ -1,4 +1,4 @@
-"""Following one counter's readings from batch to batch."""
+"""Following the readings of a set of counters from batch to batch."""
 
 from collections.abc import Iterable, Iterator
 
@@ -6,27 +6,58 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
+_COUNTER = ["instance_id", "database_name", "counter_name"]
+_READING = [*_COUNTER, "at", "cntr_value"]
+
+# Times are in microseconds. The state lists the last accepted reading of each counter.
+STATE = """
+    instance_id array<bigint>, database_name array<string>, counter_name array<string>,
+    at array<bigint>, cntr_value array<bigint>
+"""
+OUTPUT = """
+    instance_id bigint, database_name string, counter_name string, at bigint, cntr_value bigint,
+    has_previous boolean, previous_at bigint, previous_value bigint
+"""
 
-def follow_counter(
-    key: tuple, batches: Iterable[pd.DataFrame], state: GroupState, forget_after_ms: int
-) -> Iterator[pd.DataFrame]:
-    """Yield the readings that are newer than all before them, after the last one remembered.
 
-    Times are in microseconds. The result is one row of lists; ``n_known`` says how many of their
-    entries, none or one, are that remembered reading.
-    """
+def follow_counters(
+    chunks: Iterable[pd.DataFrame], state: GroupState, forget_after_ms: int
+) -> Iterator[pd.DataFrame]:
+    """Yield each reading that is newer than all received before it, beside the previous such one."""
     if state.hasTimedOut:
         state.remove()
         return
-    chunks = [np.column_stack([b["received"], b["at"], b["value"]]) for b in batches]
-    readings = np.concatenate(chunks)
-    readings = readings[np.lexsort((readings[:, 1], readings[:, 0])), 1:]
-    n_known = int(state.exists)
-    if n_known:
-        readings = np.vstack([state.get, readings])
-    times = readings[:, 0]
-    times, values = readings[np.r_[True, times[1:] > np.maximum.accumulate(times)[:-1]]].T
-
-    state.update((int(times[-1]), int(values[-1])))
-    state.setTimeoutTimestamp(max(int(times[-1]) // 1000 + forget_after_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([(*key, n_known, times, values)])
+    readings = pd.concat(chunk.drop_duplicates() for chunk in chunks)
+    readings = readings.sort_values(["received", "at"])[_READING].assign(is_new=True)
+    if state.exists:
+        known = pd.DataFrame(dict(zip(_READING, state.get))).assign(is_new=False)
+        readings = pd.concat([known, readings])
+    accepted = _not_overtaken(readings.reset_index(drop=True))
+    _remember(accepted.drop_duplicates("counter", keep="last"), state, forget_after_ms)
+
+    previous = accepted[["counter", "at", "cntr_value"]].shift(fill_value=-1)
+    paired = accepted[_READING].assign(
+        has_previous=previous["counter"] == accepted["counter"],
+        previous_at=previous["at"],
+        previous_value=previous["cntr_value"],
+    )
+    yield paired[accepted["is_new"]]
+
+
+def _not_overtaken(readings: pd.DataFrame) -> pd.DataFrame:
+    """From readings in arrival order, those that set a new latest time, by numbered ``counter``."""
+    counter = readings.groupby(_COUNTER, sort=False, dropna=False).ngroup()
+    newest = readings["at"].groupby(counter).cummax()
+    newest_before = newest.groupby(counter).shift(fill_value=np.iinfo(np.int64).min)
+    accepted = readings.assign(counter=counter)[readings["at"] > newest_before]
+    return accepted.sort_values("counter", kind="stable")
+
+
+def _remember(last: pd.DataFrame, state: GroupState, forget_after_ms: int) -> None:
+    expires = last["at"] // 1000 + forget_after_ms
+    active = last[expires > state.getCurrentWatermarkMs()]
+    if active.empty:
+        state.remove()
+    else:
+        state.update(tuple(active[column].tolist() for column in _READING))
+        state.setTimeoutTimestamp(int(expires.max()))

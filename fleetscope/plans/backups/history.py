@@ -15,7 +15,7 @@ from fleetscope.plans.maintenance.databases import candidates
 from fleetscope.sources.folders import list_files
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import checkpointed
 
 # Values of backup_type in the history.
 FULL, DIFFERENTIAL, LOG = "D", "I", "L"
@@ -155,14 +155,10 @@ def backup_file_cleanup(
 
     Writes them, with their paths, to ``expired_backups``. No backup file is deleted.
     """
-    backups = expiry(
-        load(spark, data_dir, "backup_history"),
-        load(spark, data_dir, "db_catalog"),
-        load(spark, data_dir, "fleet_servers"),
-        as_of,
-    )
+    history, catalog = load(spark, data_dir, "backup_history"), load(spark, data_dir, "db_catalog")
+    backups = checkpointed(expiry(history, catalog, load(spark, data_dir, "fleet_servers"), as_of))
     expired = backups.where("is_expired").drop("is_expired")
-    publish(expired, f"{output_dir(spark, out_dir)}/expired_backups")
+    publish(out_dir, expired_backups=expired)
     return backups.drop("file_path", "finish_time")
 
 

@@ -15,7 +15,6 @@ from fleetscope.plans.backups.history import DIFFERENTIAL, FULL, LOG, is_type
 from fleetscope.plans.maintenance.databases import candidates
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import output_dir
 from fleetscope.validation import require
 
 # Limits of a backup device: path length and number of files.
@@ -203,5 +202,5 @@ def backup_stripe_assignment(
     """
     layouts = server_layouts(load(spark, data_dir, "fleet_servers"))
     invalid = layouts.where("stripe_problem IS NOT NULL")
-    publish(invalid, f"{output_dir(spark, out_dir)}/invalid_stripe_settings")
+    publish(out_dir, invalid_stripe_settings=invalid)
     return stripes(load(spark, data_dir, "db_catalog"), layouts)

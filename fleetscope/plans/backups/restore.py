@@ -15,7 +15,7 @@ from fleetscope.operators.ranking import latest
 from fleetscope.plans.backups.history import DIFFERENTIAL, FULL, LOG, is_type
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import checkpointed, output_dir
+from fleetscope.sources.workspace import checkpointed
 
 _STEP = ["backup_id", "backup_type", "file_path", "finish_time", "first_lsn", "last_lsn"]
 
@@ -155,7 +155,8 @@ def restore_plan_job(
     if database_names is not None:
         history = history.where(F.col("database_name").isin(list(database_names)))
     plan = restore_sequences(history, target).orderBy(*DATABASE, "step_no")
-    return publish(plan, f"{output_dir(spark, out_dir)}/restore_plan")
+    [stored] = publish(out_dir, restore_plan=plan)
+    return stored
 
 
 def log_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from fleetscope.operators.ranking import latest
 from fleetscope.plans.clusters.listings import cluster_objects
 from fleetscope.sources.landed import rejects
 from fleetscope.sources.store import publish
-from fleetscope.sources.workspace import output_dir
 
 DEPLOYMENT = ["cluster_name", "deployment_name"]
 
@@ -100,5 +99,5 @@ def oversized_workloads(spark: SparkSession, data_dir: str, out_dir: str | None
     too_large, rejected = unplaceable(
         cluster_objects(spark, data_dir, "deployment"), cluster_objects(spark, data_dir, "node")
     )
-    publish(rejected, f"{output_dir(spark, out_dir)}/rejected_quantities")
+    publish(out_dir, rejected_quantities=rejected)
     return too_large

@@ -12,7 +12,6 @@ from fleetscope.functions.times import instant
 from fleetscope.plans.compliance.standard import Requirements
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import output_dir
 
 ITEM = ["instance_id", "item_kind", "item_name"]
 
@@ -142,4 +141,5 @@ def install_readiness_gate(
     Writes the result of every single check to ``installation_checks``.
     """
     checks = installation_checks(load(spark, data_dir, "fleet_servers"), required, as_of)
-    return readiness(publish(checks, f"{output_dir(spark, out_dir)}/installation_checks"))
+    [stored] = publish(out_dir, installation_checks=checks)
+    return readiness(stored)

@@ -12,7 +12,6 @@ from fleetscope.functions.names import matches_whole
 from fleetscope.plans.compliance.standard import DEFAULT_SETTINGS, SETTING_RULES, SettingRule
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import output_dir
 
 _RULES = """
     array<struct<
@@ -106,4 +105,5 @@ def config_drift_report(
     Writes the resolved ``desired_state`` of every server.
     """
     state = desired_state(load(spark, data_dir, "fleet_servers"), defaults)
-    return drifted(publish(state, f"{output_dir(spark, out_dir)}/desired_state"))
+    [stored] = publish(out_dir, desired_state=state)
+    return drifted(stored)

@@ -14,7 +14,6 @@ from fleetscope.operators.ordered import Groups, row_number
 from fleetscope.operators.ranking import top_k
 from fleetscope.sources.landed import landed, newest_per_origin, rejects, text_lines
 from fleetscope.sources.store import publish
-from fleetscope.sources.workspace import output_dir
 from fleetscope.validation import require, within
 
 # user, pid, cpu and memory, then six more fields, then the command.
@@ -103,10 +102,9 @@ def fleet_top_processes(
     Writes all typed rows to ``processes`` and unreadable lines to ``rejected_process_lines``.
     """
     require(within("k", k, 1))
-    out_dir = output_dir(spark, out_dir)
     processes, unreadable = parse_processes(landed(spark, data_dir, "process_text"))
-    publish(unreadable, f"{out_dir}/rejected_process_lines")
-    return top_processes(publish(processes, f"{out_dir}/processes"), k)
+    stored, _ = publish(out_dir, processes=processes, rejected_process_lines=unreadable)
+    return top_processes(stored, k)
 
 
 def log_search(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF, CPU_METRIC
-from fleetscope.functions.times import MICROS_PER_SECOND, micros
 from fleetscope.functions.labels import quoted_label, series_text
+from fleetscope.functions.times import MICROS_PER_SECOND, micros
 from fleetscope.operators.models import fit_trend
 from fleetscope.operators.rolling import BAND, band
 from fleetscope.operators.series import distinct_points, with_labels
@@ -96,8 +96,6 @@ def cpu_forecast_publish(
     )
     out_dir = output_dir(spark, out_dir)
     replies = landed(spark, data_dir, "series_json")
-    publish(unreadable_replies(replies), f"{out_dir}/rejected_replies")
-
     samples = (
         reply_points(replies)
         .withColumn("sql_instance", F.try_element_at("label_map", F.lit("sql_instance")))
@@ -105,9 +103,10 @@ def cpu_forecast_publish(
     )
     fits = fit_trend(distinct_points(samples, ["sql_instance"]), ["sql_instance"], as_of, lookback)
     gauges = band_as_gauges(extend_trend(fits, F.lit(micros(horizon))), metric)
-    forecasts = publish(
-        gauges.select("sql_instance", "gauge", "ds", "n_points", "gauge_value"),
-        f"{out_dir}/forecasts",
+    forecasts, _ = publish(
+        out_dir,
+        forecasts=gauges.select("sql_instance", "gauge", "ds", "n_points", "gauge_value"),
+        rejected_replies=unreadable_replies(replies),
     )
     name = series_text("gauge", quoted_label(F.lit("sql_instance"), F.col("sql_instance")))
     publish_gauges(forecasts.withColumn("series_text", name), f"{out_dir}/forecast_gauges")

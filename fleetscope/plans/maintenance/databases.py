@@ -16,7 +16,6 @@ from fleetscope.plans.maintenance.selectors import (
 )
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import output_dir
 
 UPDATEABILITY = ("ALL", "READ_ONLY", "READ_WRITE")
 ORDERS = ("name_asc", "name_desc", "size_asc", "size_desc", "log_asc", "log_desc")
@@ -169,7 +168,7 @@ def database_selection(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     servers, catalog = load(spark, data_dir, "fleet_servers"), load(spark, data_dir, "db_catalog")
     invalid = invalid_selectors(servers, DATABASES)
-    publish(invalid, f"{output_dir(spark, out_dir)}/invalid_database_selectors")
+    publish(out_dir, invalid_database_selectors=invalid)
     chosen = selected_by_name(servers, catalog).select(*DATABASE, "rule_position")
     by_server = Groups.measure(catalog, ["instance_id"])
     return by_server.numbered(chosen, ["rule_position", "database_name"], "run_order")

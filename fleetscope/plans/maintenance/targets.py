@@ -19,7 +19,6 @@ from fleetscope.plans.maintenance.selectors import (
 )
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import output_dir
 from fleetscope.validation import require
 
 OBJECT = [*DATABASE, "object_id"]
@@ -221,5 +220,5 @@ def index_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     servers = load(spark, data_dir, "fleet_servers")
     invalid = invalid_selectors(servers, INDEXES)
-    publish(invalid, f"{output_dir(spark, out_dir)}/invalid_index_selectors")
+    publish(out_dir, invalid_index_selectors=invalid)
     return ordered_indexes(load(spark, data_dir, "db_objects"), servers)

@@ -22,7 +22,7 @@ from fleetscope.plans.backups.planning import BackupPolicy
 from fleetscope.plans.maintenance import databases, indexes, selectors, targets
 from fleetscope.plans.maintenance.indexes import IndexPolicy
 from fleetscope.plans.maintenance.integrity import IntegrityPolicy, plan_database_checks
-from fleetscope.plans.maintenance.journal import Journal, statement
+from fleetscope.plans.maintenance.journal import Journal, clause
 from fleetscope.plans.maintenance.statistics import StatisticsPolicy, plan_statistics_updates
 from fleetscope.sources.tables import DATABASE, load
 from fleetscope.validation import one_of, require
@@ -122,25 +122,25 @@ def backup_commands(
     )
     type_name = F.when(kind.isin(*planning.LOG_KINDS), "LOG").when(kind == "DIFF", "DIFF").otherwise("FULL")
     tokens = paths.path_tokens(type_name, kind.isin(*planning.COPY_ONLY_KINDS), instant(as_of))
-    mirrors = F.concat(F.lit("MIRROR TO "), _devices(F.col("mirror_dirs"), options.templates))
-    destination = statement(
-        "TO", _devices(F.col("backup_dirs"), options.templates), F.when(length("mirror_dirs") > 0, mirrors)
-    )
-    command = planning.backup_command(kind, destination, options.backup)
+    command = planning.backup_command(kind, _destination(options.templates), options.backup)
     return with_computed(due, "tokens", tokens).withColumns(command)
 
 
-def _devices(directories: Column, templates: PathTemplates) -> Column:
-    """``DISK = N'...'`` for each of the row's ``n_files``."""
+def _destination(templates: PathTemplates) -> Column:
+    """``TO DISK = N'...'`` for each of the row's ``n_files``, and the same for its mirror."""
     n_files = F.col("n_files")
 
-    def device(number: Column) -> Column:
+    def device(directories: Column, number: Column) -> Column:
         padded = F.lpad(number.cast("string"), F.length(n_files.cast("string")), "0")
         base = paths.stripe_directory(directories, number)
         path, _ = paths.backup_path(templates, F.col("tokens"), base, F.when(n_files > 1, padded))
         return F.concat(F.lit("DISK = "), text_literal(path))
 
-    return F.array_join(F.transform(F.sequence(F.lit(1), n_files), device), ", ")
+    def side(directories: Column) -> Column:
+        devices = F.transform(F.sequence(F.lit(1), n_files), lambda n: device(directories, n))
+        return F.when(length(directories) > 0, clause("TO %s", devices))
+
+    return F.array_join(F.transform(F.array("backup_dirs", "mirror_dirs"), side), " MIRROR ")
 
 
 def index_and_statistics_commands(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF, CPU_METRIC, IO_METRICS, WAIT_METRICS
-from fleetscope.functions.labels import label, labels_key
+from fleetscope.functions.labels import label, labels_hash
 from fleetscope.functions.names import matches_whole
 from fleetscope.operators.series import (
     Grid,
@@ -24,7 +24,7 @@ from fleetscope.operators.series import (
 from fleetscope.sources.tables import load
 from fleetscope.validation import require
 
-_SERIES = ["instance_id", "metric", "label_set"]
+_SERIES = ["label_set", "instance_id", "metric"]
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def io_lines(samples: DataFrame, view: View, window: timedelta) -> DataFrame:
 def _points(samples: DataFrame, view: View, metrics: Sequence[str], by: list[str]) -> DataFrame:
     shown = F.col("metric").isin(*metrics) & matches_whole(F.col("sql_instance"), view.instances)
     labelled = samples.withColumns({name: label("label_map", name) for name in by}).where(shown)
-    return distinct_points(labelled.withColumn("label_set", labels_key("label_map")), _SERIES + by)
+    return distinct_points(labelled.withColumn("label_set", labels_hash("label_map")), _SERIES + by)
 
 
 def _lines(contributions: DataFrame, by: list[str], value: Column) -> DataFrame:

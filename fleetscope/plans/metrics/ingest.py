@@ -1,5 +1,7 @@
 """Typed samples from archived scrapes and from saved replies of a metric store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from fleetscope.functions.numbers import parse_sample_value
 from fleetscope.operators.columns import with_computed
 from fleetscope.sources.landed import json_documents, landed, rejects, text_lines, unreadable_json
 from fleetscope.sources.store import GrowingTable, publish
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import output_dir, together
 
 _REPLY = """
     data struct<result: array<struct<metric: map<string, string>, values: array<array<string>>>>>
@@ -81,7 +83,7 @@ def series_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     Points that overlapping replies repeat are all kept. Writes ``rejected_replies``.
     """
     replies = landed(spark, data_dir, "series_json")
-    publish(unreadable_replies(replies), f"{output_dir(spark, out_dir)}/rejected_replies")
+    publish(out_dir, rejected_replies=unreadable_replies(replies))
     return reply_points(replies).drop("label_map")
 
 
@@ -93,5 +95,9 @@ def scrape_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = output_dir(spark, out_dir)
     samples, bad_lines = parse_scrapes(landed(spark, data_dir, "scrape_text"))
-    GrowingTable(spark, f"{out_dir}/rejected_scrape_lines").add_unseen(bad_lines, "landing_id")
-    return GrowingTable(spark, f"{out_dir}/scraped_samples").add_unseen(samples, "landing_id")
+    loads = [
+        partial(GrowingTable(spark, f"{out_dir}/{name}").add_unseen, rows, "landing_id")
+        for name, rows in {"scraped_samples": samples, "rejected_scrape_lines": bad_lines}.items()
+    ]
+    stored, _ = together(spark, loads)
+    return stored

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.labels import labels_key, quoted_label, quoted_labels, series_text
+from fleetscope.functions.labels import labels_hash, quoted_label, quoted_labels, series_text
 from fleetscope.functions.times import in_trailing, utc_date
+from fleetscope.operators.ranking import latest
 from fleetscope.operators.series import (
     SERIES,
     Grid,
@@ -39,18 +40,18 @@ def summarise(samples: DataFrame) -> DataFrame:
     )
 
 
-def gauge_name(metric: Column | str) -> Column:
-    """The text under which a row's series is published, with its server as the first label."""
+def gauge_name(metric: Column | str, labels: Column) -> Column:
+    """The text under which a row's series is published: its server, then its quoted labels."""
     server = quoted_label(F.lit("instance_id"), F.col("instance_id").cast("string"))
-    return series_text(metric, server, quoted_labels("label_map"))
+    return series_text(metric, server, labels)
 
 
 def latest_gauges(samples: DataFrame) -> DataFrame:
     """Each series' ``series_text`` and newest usable value as ``gauge_value``."""
-    return (
-        usable(samples)
-        .groupBy(gauge_name("metric").alias("series_text"))
-        .agg(F.max(F.struct("ts", "sample_value"))["sample_value"].alias("gauge_value"))
+    identified = usable(samples).withColumn("label_set", labels_hash("label_map"))
+    return latest(identified, ["label_set", "instance_id", "metric"], "ts", "sample_value").select(
+        gauge_name("metric", quoted_labels("label_map")).alias("series_text"),
+        F.col("sample_value").alias("gauge_value"),
     )
 
 
@@ -76,7 +77,7 @@ def daily_cardinality(samples: DataFrame) -> DataFrame:
 
     return samples.groupBy("metric", utc_date("ts").alias("sample_date")).agg(
         F.count("*").alias("n_rows"),
-        estimate(F.xxhash64("instance_id", labels_key("label_map"))).alias("approx_series"),
+        estimate(F.xxhash64("instance_id", labels_hash("label_map"))).alias("approx_series"),
         estimate(F.col("instance_id")).alias("approx_instances"),
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import checkpointed
 
 PAIR = ["primary_instance_id", "secondary_instance_id"]
 
@@ -63,7 +63,7 @@ def replica_login_sync(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes ``objects_to_copy``: what each secondary needs before it can take over.
     """
-    differences = object_differences(load(spark, data_dir, "fleet_servers"))
+    differences = checkpointed(object_differences(load(spark, data_dir, "fleet_servers")))
     missing = differences.where("presence = 'missing'").drop("presence")
-    publish(missing, f"{output_dir(spark, out_dir)}/objects_to_copy")
+    publish(out_dir, objects_to_copy=missing)
     return differences

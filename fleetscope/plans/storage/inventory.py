@@ -89,8 +89,8 @@ def volume_inventory_refresh(
     refreshed, rejected = upsert_volumes(
         inventory.read() if inventory.exists() else initial, landed(spark, data_dir, "volume_json")
     )
-    publish(rejected, f"{out_dir}/rejected_volume_listings")
-    return inventory.publish(refreshed)
+    stored, _ = publish(out_dir, volume_inventory=refreshed, rejected_volume_listings=rejected)
+    return stored
 
 
 def volume_tag_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,5 +105,5 @@ def volume_tag_apply(spark: SparkSession, data_dir: str, out_dir: str | None = N
     remaining, rejected = apply_tag_requests(
         tags.read() if tags.exists() else initial, volumes, landed(spark, data_dir, "tag_json")
     )
-    publish(rejected, f"{out_dir}/rejected_tag_requests")
-    return tags.publish(remaining)
+    stored, _ = publish(out_dir, volume_tags=remaining, rejected_tag_requests=rejected)
+    return stored

@@ -15,7 +15,6 @@ from fleetscope.operators.ranking import top_k
 from fleetscope.sources.landed import current_items, landed, listed_items, rejects, unreadable_json
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import output_dir
 from fleetscope.validation import require
 
 # The name of a server instance that was installed without one.
@@ -131,10 +130,9 @@ def snapshot_expiry_job(
     Writes ``expired_snapshots`` and ``rejected_snapshot_listings``.
     """
     require({"max_age must not be negative": max_age >= timedelta(0)})
-    out_dir = output_dir(spark, out_dir)
     expired, rejected = expired_snapshots(landed(spark, data_dir, "snapshot_json"), as_of, max_age)
-    publish(rejected, f"{out_dir}/rejected_snapshot_listings")
-    return publish(expired, f"{out_dir}/expired_snapshots")
+    stored, _ = publish(out_dir, expired_snapshots=expired, rejected_snapshot_listings=rejected)
+    return stored
 
 
 def snapshot_transfer_completion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Copies of a table in evenly filled files, checked by reading them back."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetscope.operators.comparison import compare_digests, same_rows
 from fleetscope.sources.store import VersionedTable
 from fleetscope.sources.tables import SCHEMAS, load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
 
 
@@ -63,11 +63,12 @@ def table_copy_verified(
     n_files = n_files or spark.sparkContext.defaultParallelism
     out_dir = output_dir(spark, out_dir)
     source = load(spark, data_dir, "command_log")
-    copies = {
-        name: write_striped(source, f"{folder}/command_log_{name}", n_files, compression)
-        for name, folder in {"primary": out_dir, "mirror": mirror_dir or out_dir}.items()
-    }
-    return verify_command_log(source, copies)
+    folders = {"primary": out_dir, "mirror": mirror_dir or out_dir}
+    writes = [
+        partial(write_striped, source, f"{folder}/command_log_{name}", n_files, compression)
+        for name, folder in folders.items()
+    ]
+    return verify_command_log(source, dict(zip(folders, together(spark, writes))))
 
 
 def table_rebalance(

@@ -63,7 +63,7 @@ def csv_external_table(
     """
     out_dir = output_dir(spark, out_dir)
     records, bad_records = screen_records(landed(spark, data_dir, "csv_text"))
-    publish(bad_records, f"{out_dir}/rejected_records")
+    publish(out_dir, rejected_records=bad_records)
     files = VersionedTable(spark, f"{out_dir}/delimited_files", file_format="text")
     files.publish(records)
 

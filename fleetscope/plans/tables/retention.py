@@ -8,12 +8,10 @@ folders that were let go are listed for the storage's own housekeeping.
 
 import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from fleetscope.defaults import AS_OF
 from fleetscope.functions.times import as_utc, instant, utc_date
 from fleetscope.sources.catalog import database_for
 from fleetscope.sources.tables import SCHEMAS, load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
 
 
@@ -113,6 +111,5 @@ def history_retention_purge(
         purge(spark, name, retention.time_column, as_of - timedelta(days=retention.days), home)
         return purge_report(source, spark.table(name), retention)
 
-    with ThreadPoolExecutor(len(retentions)) as pool:
-        reports = pool.map(inheritable_thread_target(spark)(store_and_purge), retentions)
-        return reduce(DataFrame.union, reports)
+    reports = together(spark, [partial(store_and_purge, retention) for retention in retentions])
+    return reduce(DataFrame.union, reports)

@@ -9,12 +9,14 @@ may remove. A table has one writer at a time.
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.sources import folders
+from fleetscope.sources.workspace import output_dir, together
 
 _PREFIX = "write="
 _COMPLETE = "_SUCCESS"
@@ -140,6 +142,12 @@ class GrowingTable(_Writes):
         return [f for key, f in self._attempts() if key == part and self._marked(f, _COMPLETE)]
 
 
-def publish(rows: DataFrame, root: str) -> DataFrame:
-    """Replace the Parquet table at ``root`` with ``rows`` and read it back."""
-    return VersionedTable(rows.sparkSession, root).publish(rows)
+def publish(out_dir: str | None, **tables: DataFrame) -> list[DataFrame]:
+    """Replace the named Parquet tables in a job's output folder, and read them back."""
+    spark = next(iter(tables.values())).sparkSession
+    out_dir = output_dir(spark, out_dir)
+    writes = [
+        partial(VersionedTable(spark, f"{out_dir}/{name}").publish, rows)
+        for name, rows in tables.items()
+    ]
+    return together(spark, writes)

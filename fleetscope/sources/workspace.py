@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_STEPS_AT_ONCE = 16
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the session's checkpoint folder.
@@ -29,6 +34,13 @@ def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/run-{uuid.uuid4().hex}"
 
 
+def together[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_dir(rows.sparkSession)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.defaults import CPU_METRIC
+from fleetscope.functions.labels import requoted_labels
 from fleetscope.functions.times import bucket_start, from_micros, instant
 from fleetscope.operators.ranking import latest
 from fleetscope.operators.rolling import (
@@ -99,13 +100,11 @@ def start_scoring(
     samples: DataFrame, sink: Sink, metric: str = CPU_METRIC, model: RollingModel = RollingModel()
 ) -> list[StreamingQuery]:
     """Append each sample's verdict to ``forecast_scores``, and keep ``forecast_gauges`` current."""
-    accepted = accepted_samples(samples.where(F.col("metric") == metric)).select(
-        *SERIES_OF_METRIC, "ts", "sample_value", gauge_name(F.lit("")).alias("gauge_labels")
-    )
+    accepted = accepted_samples(samples.where(F.col("metric") == metric))
     settled = (
         with_settling_watermark(accepted, samples)
         .groupBy(*SERIES_OF_METRIC, "ts")
-        .agg(F.max("sample_value").alias("sample_value"), F.min("gauge_labels").alias("gauge_labels"))
+        .agg(F.max("sample_value").alias("sample_value"))
     )
 
     def handle(batch: DataFrame) -> None:
@@ -116,9 +115,8 @@ def start_scoring(
         history = _stored_before(scores, first, model.lookback + model.max_band_age).select(
             *SERIES_OF_METRIC, "ts", F.col("actual").alias("sample_value")
         )
-        points = history.unionByName(batch.drop("gauge_labels"))
-        scored = scores.add(_part(last), score(points, model, first))
-        _update_gauges(scored, batch, metric, sink.path("forecast_gauges"))
+        scored = scores.add(_part(last), score(history.unionByName(batch), model, first))
+        _update_gauges(scored, metric, sink.path("forecast_gauges"))
 
     return [sink.each_batch(settled, "forecast_scores", handle)]
 
@@ -176,13 +174,12 @@ def _stored_before(table: GrowingTable, end: datetime, length: timedelta) -> Dat
     )
 
 
-def _update_gauges(scored: DataFrame, batch: DataFrame, metric: str, root: str) -> None:
+def _update_gauges(scored: DataFrame, metric: str, root: str) -> None:
     """Replace the published band of each series that issued a new one; keep all others."""
     newest = latest(scored.where("issued IS NOT NULL"), SERIES_OF_METRIC, "ts")
-    labels = batch.groupBy(SERIES_OF_METRIC).agg(F.min("gauge_labels").alias("gauge_labels"))
-    bands = newest.select(*SERIES_OF_METRIC, "issued.*").join(labels, SERIES_OF_METRIC)
-    fresh = band_as_gauges(bands, metric).select(
-        F.concat("gauge", "gauge_labels").alias("series_text"), F.col("gauge_value").alias("fresh")
+    fresh = band_as_gauges(newest.select(*SERIES_OF_METRIC, "issued.*"), metric).select(
+        gauge_name("gauge", requoted_labels("labels")).alias("series_text"),
+        F.col("gauge_value").alias("fresh"),
     )
     merged = read_gauges(scored.sparkSession, root).join(fresh, "series_text", "full")
     publish_gauges(merged.withColumn("gauge_value", F.coalesce("fresh", "gauge_value")), root)

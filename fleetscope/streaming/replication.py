@@ -9,7 +9,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetscope.functions.lists import find
 from fleetscope.functions.times import MICROS_PER_SECOND, micros, seconds_between, shifted
-from fleetscope.kernels.counters import follow_counter
+from fleetscope.kernels.counters import OUTPUT, STATE, follow_counters
 from fleetscope.operators.columns import with_computed
 from fleetscope.plans.replication.catchup import COUNTER, COUNTER_NAMES, drain_seconds
 from fleetscope.plans.replication.status import POLLED_STATE
@@ -20,55 +20,43 @@ from fleetscope.streaming.sinks import Sink
 # A rate is not measured across a longer silence than this.
 MAX_GAP = timedelta(minutes=10)
 
-_FOLLOWED = """
-    instance_id bigint, database_name string, counter_name string, n_known int,
-    times array<bigint>, values array<bigint>
-"""
 
-
-def counter_changes(feed: DataFrame) -> DataFrame:
+def counter_changes(feed: DataFrame, n_shards: int) -> DataFrame:
     """Each reading that is newer than all that came before it, with the change since the last.
 
     A counter is forgotten once any reading that could still be on time would lie more than
-    ``MAX_GAP`` after its last, so forgetting never changes a result.
+    ``MAX_GAP`` after its last, so forgetting never changes a result. Counters are followed in
+    shards, because each call into Python costs as much as thousands of readings.
     """
     forget_after_ms = (MAX_DELAY + MAX_GAP) // timedelta(milliseconds=1) + 1
     followed = (
         feed.withWatermark("received_at", "1 second")
         .where(is_on_time())
         .select(
+            F.pmod(F.xxhash64(*COUNTER), F.lit(n_shards)).alias("shard"),
             *COUNTER,
+            F.unix_micros("ts").alias("at"),
+            "cntr_value",
             "received_at",
             F.unix_micros("received_at").alias("received"),
-            F.unix_micros("ts").alias("at"),
-            F.col("cntr_value").alias("value"),
         )
-        .groupBy(COUNTER)
+        .groupBy("shard")
         .applyInPandasWithState(
-            lambda key, batches, state: follow_counter(key, batches, state, forget_after_ms),
-            outputStructType=_FOLLOWED,
-            stateStructType="at bigint, value bigint",
+            lambda _, chunks, state: follow_counters(chunks, state, forget_after_ms),
+            outputStructType=OUTPUT,
+            stateStructType=STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    readings = F.transform(
-        "times",
-        lambda at, i: F.struct(
-            at.alias("at"),
-            F.get("values", i).alias("cntr_value"),
-            (at - F.get("times", i - 1)).alias("elapsed"),
-            (F.get("values", i) - F.get("values", i - 1)).alias("change"),
-        ),
-    )
-    delta = F.when(F.col("elapsed") <= micros(MAX_GAP), F.col("change"))
-    new_readings = F.slice(readings, F.col("n_known") + 1, F.size("times"))
-    return followed.select(*COUNTER, F.inline(new_readings)).select(
+    elapsed = F.when(F.col("has_previous"), F.col("at") - F.col("previous_at"))
+    delta = F.when(elapsed <= micros(MAX_GAP), F.col("cntr_value") - F.col("previous_value"))
+    return followed.select(
         *COUNTER,
         F.timestamp_micros("at").alias("ts"),
         "cntr_value",
         delta.alias("delta_bytes"),
-        (delta / (F.col("elapsed") / MICROS_PER_SECOND)).alias("bytes_per_sec"),
+        (delta / (elapsed / MICROS_PER_SECOND)).alias("bytes_per_sec"),
     )
 
 
@@ -111,9 +99,12 @@ def redo_catchup(states: DataFrame, counters: DataFrame, every: timedelta) -> Da
     )
 
 
-def start_counter_deltas(counters: DataFrame, sink: Sink) -> list[StreamingQuery]:
-    """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive."""
-    return [sink.append(counter_changes(counters), "counter_deltas")]
+def start_counter_deltas(counters: DataFrame, sink: Sink, n_shards: int = 128) -> list[StreamingQuery]:
+    """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive.
+
+    ``n_shards`` should be a few times the cluster's cores, and must not change between restarts.
+    """
+    return [sink.append(counter_changes(counters, n_shards), "counter_deltas")]
 
 
 def start_redo_catchup(
