@@ -18,7 +18,7 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities (Spark sorts NaN above infinity); null for null."""
-    return (value > float("-inf")) & (value < float("inf"))
+    return F.abs(value) < float("inf")
 
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:

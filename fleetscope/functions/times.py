@@ -82,4 +82,5 @@ def duration_text(seconds: Column) -> Column:
     days = F.floor(seconds / SECONDS_PER_DAY)
     clock = [F.floor(seconds / 3600) % 24, F.floor(seconds / 60) % 60, seconds % 60]
     time_of_day = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in clock])
-    return F.when(seconds >= 0, F.concat_ws(".", F.when(days > 0, days.cast("string")), time_of_day))
+    whole_days = F.when(days > 0, days.cast("string"))
+    return F.when(seconds >= 0, F.concat_ws(".", whole_days, time_of_day))

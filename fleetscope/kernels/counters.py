@@ -23,7 +23,7 @@ OUTPUT = """
 def follow_counters(
     chunks: Iterable[pd.DataFrame], state: GroupState, forget_after_ms: int
 ) -> Iterator[pd.DataFrame]:
-    """Yield each reading that is newer than all received before it, beside the previous such one."""
+    """Yield each reading that is newer than all received before it, with its predecessor."""
     if state.hasTimedOut:
         state.remove()
         return

@@ -11,11 +11,11 @@ Cells = namedtuple("Cells", "n x y sxx sxy syy phase")
 
 HARMONICS = (1, 2, 3, 4)
 
+_SECONDS_PER_DAY = 86_400
 _MAX_BENDS = 25
 _POINTS_PER_BEND = 8
 _BENDS_UNTIL = 0.9
-_BEND_PENALTY = 0.01
-_CYCLE_PENALTY = 1.0
+_PENALTIES = np.logspace(-4, 2, 7)
 
 
 def solve_trends(cells: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
@@ -26,21 +26,28 @@ def solve_trends(cells: pd.Series, first: pd.Series, last: pd.Series) -> pd.Data
 
 def solve_daily_cycles(cells: pd.Series) -> pd.DataFrame:
     """Each series' weights of 1, time, the sines and the cosines, and its spread."""
-    return pd.DataFrame([_daily_cycle(_unpack(flat)) for flat in cells], columns=["weights", "sigma"])
+    fits = [_daily_cycle(_unpack(flat)) for flat in cells]
+    return pd.DataFrame(fits, columns=["weights", "sigma"])
 
 
 def _trend(cells: Cells, first: float, last: float) -> tuple[float, float, float]:
-    # Time runs from -1 to 0 and every bend acts on the past, so the first two weights are the
-    # level and slope at the last point. Neither is penalised: a straight line is fitted exactly.
+    # Time runs from -1 to 0. All further terms are flat and zero at the last point, so the first
+    # two weights are the level and slope there.
     span = last - first
     time = (cells.x - last) / span
     n_bends = min(_MAX_BENDS, int(cells.n.sum()) // _POINTS_PER_BEND, len(time) - 1)
     bends = np.linspace(-1, _BENDS_UNTIL - 1, n_bends + 1)[1:]
     ones, before_bend = np.ones_like(time), np.minimum(time[:, None] - bends, 0)
-    basis = np.column_stack([ones, time, before_bend])
-    slopes = np.column_stack([0 * ones, ones, before_bend < 0]) / span
-    penalty = np.r_[0, 0, np.full(n_bends, _BEND_PENALTY)]
-    weights, sigma, covariance = _ridge(cells, basis, slopes, penalty)
+    basis, slopes = [ones, time, before_bend], [0 * ones, ones, before_bend < 0]
+    if n_bends:
+        # Straight pieces overshoot the end of a curve, so a daily wave is offered as well.
+        speed = 2 * np.pi * span / _SECONDS_PER_DAY
+        angle = speed * time
+        basis += [np.cos(angle) - 1, np.sin(angle) - angle]
+        slopes += [-speed * np.sin(angle), speed * (np.cos(angle) - 1)]
+    weights, sigma, covariance = _ridge(
+        cells, np.column_stack(basis), np.column_stack(slopes) / span
+    )
     return weights[0], weights[1] / span, sigma * np.sqrt(1 + covariance[0, 0])
 
 
@@ -50,30 +57,38 @@ def _daily_cycle(cells: Cells) -> tuple[np.ndarray, float]:
     # A cell holds the same minutes of several days, across which only the trend moves.
     slopes = np.zeros_like(basis)
     slopes[:, 1] = 1
-    penalty = np.r_[0, 0, np.full(2 * len(HARMONICS), _CYCLE_PENALTY)]
-    weights, sigma, _ = _ridge(cells, basis, slopes, penalty)
+    weights, sigma, _ = _ridge(cells, basis, slopes)
     return weights, sigma
 
 
 def _ridge(
-    cells: Cells, basis: np.ndarray, slopes: np.ndarray, penalty: np.ndarray
+    cells: Cells, basis: np.ndarray, slopes: np.ndarray
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """Fit all the points behind the cells; return weights, residual spread and unit covariance.
 
-    ``basis`` holds each term's value at a cell's mean time, with the constant term first, and
-    ``slopes`` holds how fast the term changes within the cell.
+    ``basis`` holds each term's value at a cell's mean time, and ``slopes`` how fast it changes
+    within the cell. The first two terms, the constant and time, are not penalised, so a straight
+    line is fitted exactly. The others get the penalty that makes the series most likely
+    (restricted maximum likelihood): stiff for noise, supple for a clear shape.
     """
-    mean = np.average(cells.y, weights=cells.n)
+    n_points, mean = cells.n.sum(), np.average(cells.y, weights=cells.n)
     gram = (basis.T * cells.n) @ basis + (slopes.T * cells.sxx) @ slopes
-    covariance = np.linalg.inv(gram + np.diag(penalty))
-    weights = covariance @ (basis.T @ (cells.n * (cells.y - mean)) + slopes.T @ cells.sxy)
-    weights[0] += mean
-
-    slope = slopes @ weights
-    between_cells = cells.n @ (cells.y - basis @ weights) ** 2
-    within_cells = np.sum(cells.syy - 2 * slope * cells.sxy + slope**2 * cells.sxx)
-    freedom = max(cells.n.sum() - np.sum(covariance * gram), 1)
-    return weights, np.sqrt(max(between_cells + within_cells, 0) / freedom), covariance
+    is_penalised = np.arange(len(gram)) >= 2
+    systems = gram + np.multiply.outer(_PENALTIES, np.diag(is_penalised))
+    covariances = np.linalg.inv(systems)
+    weights = covariances @ (basis.T @ (cells.n * (cells.y - mean)) + slopes.T @ cells.sxy)
+    weights[:, 0] += mean
+
+    slope = weights @ slopes.T
+    between_cells = (cells.y - weights @ basis.T) ** 2 @ cells.n
+    within_cells = cells.syy.sum() - 2 * slope @ cells.sxy + slope**2 @ cells.sxx
+    residuals = np.maximum(between_cells + within_cells, 0)
+    misfit = residuals + _PENALTIES * (weights**2 @ is_penalised) + np.finfo(float).tiny
+    complexity = np.linalg.slogdet(systems).logabsdet - is_penalised.sum() * np.log(_PENALTIES)
+    best = np.argmin((n_points - 2) * np.log(misfit) + complexity)
+
+    freedom = max(n_points - np.sum(covariances[best] * gram), 1)
+    return weights[best], np.sqrt(residuals[best] / freedom), covariances[best]
 
 
 def _unpack(flat: np.ndarray) -> Cells:

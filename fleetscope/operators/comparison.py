@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+_NESTED = ArrayType | MapType | StructType
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
@@ -40,7 +41,10 @@ def same_rows(source: DataFrame, copy: DataFrame) -> bool:
     return first == second
 
 
-def _hashable(value: Column, data_type: DataType) -> tuple[Column, Column]:
-    # The hash skips nulls, so it is told where they are; and it cannot take maps.
-    is_nested = isinstance(data_type, ArrayType | MapType | StructType)
-    return value.isNull(), F.to_json(value, _EXACT_JSON) if is_nested else value
+def _hashable(value: Column, data_type: DataType) -> list[Column]:
+    """The hash skips nulls and takes no maps, so values are put in a form that shows both."""
+    if isinstance(data_type, MapType) and not isinstance(data_type.valueType, _NESTED):
+        return [value.isNull(), F.map_keys(value), F.map_entries(value)]
+    if isinstance(data_type, _NESTED):
+        return [value.isNull(), F.to_json(value, _EXACT_JSON)]
+    return [value.isNull(), value]

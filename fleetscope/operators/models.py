@@ -1,4 +1,4 @@
-"""Additive forecast models, fitted per series: a bending trend, or a trend with a daily cycle.
+"""Additive forecast models, fitted per series: one for the next seconds, one for the next day.
 
 The form follows Taylor and Letham, "Forecasting at Scale", The American Statistician 72(1),
 2018, with a ridge penalty in place of the Bayesian fit, so that reruns agree. Spark first
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.times import MICROS_PER_SECOND, in_trailing, instant, micros
 from fleetscope.kernels import regression
+from fleetscope.operators.ordered import Groups
 
 _CELLS = 288
 _DAY = timedelta(days=1)
@@ -23,7 +24,7 @@ _DAY = timedelta(days=1)
 def fit_trend(
     points: DataFrame, keys: Sequence[str], as_of: datetime, lookback: timedelta
 ) -> DataFrame:
-    """Fit a piecewise-linear trend to each series with three points in the look-back.
+    """Fit a piecewise-linear trend and a daily wave to each series with three recent points.
 
     Gives ``n_points``, ``last_ts``, the trend's ``level`` and ``slope`` per second at that time,
     and ``sigma``, the standard deviation of a new point around it.
@@ -41,14 +42,14 @@ def fit_trend(
 
 
 def predict_daily_cycle(
-    points: DataFrame, keys: Sequence[str], train_until: datetime, min_points: int = 48
+    points: DataFrame, series: Groups, train_until: datetime, min_points: int = 48
 ) -> DataFrame:
     """Learn a linear trend and a daily cycle through ``train_until``; predict the later points.
 
     A cycle can be told from the trend only after it has repeated, so a series needs
     ``min_points`` that span two days. Adds ``n_train``, ``prediction`` and ``sigma``.
     """
-    phase = _phase_of_day()
+    keys, phase = series.keys, _phase_of_day()
     training = points.where(F.col("ts") <= instant(train_until))
     cells = _cells(training, keys, train_until, F.floor(phase * _CELLS))
     spans_two_days = F.unix_micros("last_ts") - F.unix_micros("first_ts") >= micros(2 * _DAY)
@@ -61,12 +62,8 @@ def predict_daily_cycle(
     angles = [2 * math.pi * harmonic * phase for harmonic in regression.HARMONICS]
     terms = [F.lit(1.0), _seconds_after(train_until), *map(F.sin, angles), *map(F.cos, angles)]
     prediction = sum(F.col("weights")[i] * term for i, term in enumerate(terms))
-    return (
-        points.where(F.col("ts") > instant(train_until))
-        .join(models, list(keys))
-        .withColumn("prediction", prediction)
-        .drop("weights")
-    )
+    later = series.look_up(points.where(F.col("ts") > instant(train_until)), models)
+    return later.withColumn("prediction", prediction).drop("weights")
 
 
 def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Column) -> DataFrame:

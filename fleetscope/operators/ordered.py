@@ -1,4 +1,4 @@
-"""Row numbers, previous values and running aggregates over groups of any size.
+"""Row numbers, previous values, running aggregates and lookups over groups of any size.
 
 A plain window sorts each group in one task, which stalls when one server or database holds a
 large share of a table. ``Groups`` measures that first. If the groups are even it uses the plain
@@ -6,8 +6,9 @@ window. If not, it cuts the sorted rows into even slices, runs the window in eac
 hands each slice what the earlier slices of its group add up to. Both give the same rows.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _SLICES_PER_TASK = 4
 
 _SLICE = "_slice"
 _POSITION = "_position"
+_SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -74,39 +76,69 @@ def last_before(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Groups:
-    """The columns that rows are grouped by, and whether some group is too large for one task."""
+    """The columns that rows are grouped by, and how unevenly a shuffle by them would fill tasks.
+
+    Attributes:
+        keys: The grouping columns.
+        n_tasks: The number of shuffle tasks that was measured.
+        overloads: For each overloaded task, how many even shares it would get.
+    """
 
     keys: tuple[str, ...]
-    skewed: bool
+    n_tasks: int = 1
+    overloads: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> "Groups":
         """Find out, with one narrow pass, whether a shuffle by ``keys`` would overload a task.
 
-        ``rows`` may be a cheaper stand-in for the rows that will be scanned, such as the table
+        ``rows`` may be a cheaper stand-in for the rows that will be grouped, such as the table
         they derive from; ``weight`` is then the number of rows that each one stands for.
         """
         settings = rows.sparkSession.conf
-        tasks = _shuffle_tasks(rows)
-        loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(tasks))).agg(F.sum(F.lit(weight)))
-        sizes = [size or 0 for _, size in loads.collect()]
+        n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
         floor = int(settings.get(SPLIT_ABOVE_ROWS_SETTING, str(_DEFAULT_SPLIT_ABOVE_ROWS)))
-        return cls(tuple(keys), max(sizes, default=0) > max(floor, 2 * sum(sizes) / tasks))
+        per_task = rows.groupBy(_task(keys, n_tasks)).agg(F.sum(F.lit(weight)))
+        loads = {task: load for task, load in per_task.collect() if load}
+        share = sum(loads.values()) / n_tasks
+        limit = max(floor, 2 * share)
+        overloads = {task: math.ceil(load / share) for task, load in loads.items() if load > limit}
+        return cls(tuple(keys), n_tasks, overloads)
+
+    @classmethod
+    def small(cls, keys: Sequence[str]) -> "Groups":
+        """Groups that are known to fit a task, and so need no measuring."""
+        return cls(tuple(keys))
 
     def split_by(self, *keys: str) -> "Groups":
         """The finer groups that also agree in these columns. They may be just as skewed."""
-        return Groups((*self.keys, *keys), self.skewed)
+        return replace(self, keys=(*self.keys, *keys))
+
+    def look_up(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
+        """Join rows to a table with one row per group, by an inner or left join.
+
+        Spark splits a skewed join by itself only if both sides come straight from a shuffle, and
+        not, for example, if one is an aggregate by the same keys. So the rows of overloaded tasks
+        are salted here. Only their groups are repeated, which about doubles ``per_group`` at most.
+        """
+        if not self.overloads:
+            return rows.join(per_group, list(self.keys), how)
+        shares = F.map_from_arrays(F.lit([*self.overloads]), F.lit([*self.overloads.values()]))
+        n_salts = F.coalesce(F.try_element_at(shares, _task(self.keys, self.n_tasks)), F.lit(1))
+        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), n_salts))
+        repeated = per_group.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
 
     def scan(self, rows: DataFrame, order: Sequence[Column | str], **values: Running) -> DataFrame:
         """Add the named running values, taking each group's rows in ``order``."""
-        if self.skewed:
+        if self.overloads:
             return self._scan_in_slices(rows, order, values)
         group = self._window(order)
         return rows.withColumns({name: value.within(group) for name, value in values.items()})
 
     def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """Number each group's rows from 1 in an int column."""
-        if not self.skewed:
+        if not self.overloads:
             return rows.withColumn(name, F.row_number().over(self._window(order)))
         scanned = self._scan_in_slices(rows, order, {name: row_number()})
         return scanned.withColumn(name, F.col(name).cast("int"))
@@ -119,13 +151,14 @@ class Groups:
     ) -> DataFrame:
         # Slice borders are sampled, so they are fixed by a checkpoint before being used twice.
         sliced = checkpointed(
-            rows.repartitionByRange(_SLICES_PER_TASK * _shuffle_tasks(rows), *self.keys, *order)
+            rows.repartitionByRange(_SLICES_PER_TASK * self.n_tasks, *self.keys, *order)
             .sortWithinPartitions(*self.keys, *order)
-            .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
+            .withColumn(_SLICE, F.spark_partition_id())
+            .withColumn(_POSITION, F.monotonically_increasing_id())
         )
         piece = F.struct(_SLICE, *self.keys)
         earlier = _before(Window.partitionBy(*self.keys).orderBy(_SLICE))
-        folds = [value.fold(F.col(name)).over(earlier).alias(name) for name, value in values.items()]
+        folds = [v.fold(F.col(name)).over(earlier).alias(name) for name, v in values.items()]
         # Only the first group of a slice can continue an earlier one: at most one row per slice.
         handed_on = (
             sliced.groupBy(_SLICE, *self.keys)
@@ -148,8 +181,8 @@ class Groups:
         )
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _task(keys: Sequence[str], n_tasks: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(n_tasks))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

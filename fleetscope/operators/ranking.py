@@ -22,7 +22,7 @@ def top_k(
     require(within("k", k, 1))
     grouped = rows if keys else rows.withColumn("_all", F.lit(0))
     keys = tuple(keys) or ("_all",)
-    groups = Groups(keys, skewed=False) if k < _CUT_EARLY_BELOW else Groups.measure(grouped, keys)
+    groups = Groups.small(keys) if k < _CUT_EARLY_BELOW else Groups.measure(grouped, keys)
     return groups.numbered(grouped, order, rank).where(F.col(rank) <= k).drop("_all")
 
 

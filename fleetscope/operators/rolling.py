@@ -148,13 +148,15 @@ def _pieces(points: DataFrame, keys: Sequence[str], lookback: timedelta) -> Data
         F.col("sample_value").alias("mean_y"),
         *[F.lit(0.0).alias(name) for name in ("sxx", "sxy", "syy")],
     )
-    count = F.count("*")
+    count, value = F.count("*"), F.col("sample_value")
+    # Rounding can carry the mean of equal values away from them.
+    mean_value = F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
     whole_blocks = (
         placed.groupBy(*keys, "home")
         .agg(
             count.alias("count"),
             F.avg("offset").alias("mean_x"),
-            F.avg("sample_value").alias("mean_y"),
+            mean_value.alias("mean_y"),
             (F.var_pop("offset") * count).alias("sxx"),
             (F.covar_pop("offset", "sample_value") * count).alias("sxy"),
             (F.var_pop("sample_value") * count).alias("syy"),

@@ -10,6 +10,7 @@ from fleetscope.functions.logic import is_true
 from fleetscope.functions.names import matches_wildcard
 from fleetscope.functions.numbers import int_div
 from fleetscope.functions.times import MICROS_PER_SECOND, instant, micros
+from fleetscope.operators.ordered import Groups
 from fleetscope.plans.maintenance.command_log import last_good_checks
 from fleetscope.plans.maintenance.databases import candidates
 from fleetscope.sources.folders import list_files
@@ -53,7 +54,9 @@ def backup_files(history: DataFrame, wildcard: str, modified_after: datetime) ->
     )
 
 
-def expiry(history: DataFrame, catalog: DataFrame, servers: DataFrame, as_of: datetime) -> DataFrame:
+def expiry(
+    history: DataFrame, catalog: DataFrame, servers: DataFrame, as_of: datetime
+) -> DataFrame:
     """Each backup's ``cutoff`` under its server's retention, and whether it finished before that.
 
     Logs are kept back to the newest sound backup that a restore could start from. If there is
@@ -62,21 +65,26 @@ def expiry(history: DataFrame, catalog: DataFrame, servers: DataFrame, as_of: da
     retention = micros(as_of) - F.col("cleanup_hours").cast("bigint") * micros(timedelta(hours=1))
     policies = servers.select("instance_id", F.timestamp_micros(retention).alias("retained_from"))
     bases = catalog.select(*DATABASE, "differential_base_lsn")
-    starts_restore = is_type(FULL, DIFFERENTIAL) | (F.col("base_lsn") < F.col("differential_base_lsn"))
+    has_older_base = F.col("base_lsn") < F.col("differential_base_lsn")
+    by_database = Groups.measure(history, DATABASE)
+    newest_sound = (
+        history.where("NOT is_damaged")
+        .groupBy(*DATABASE, "backup_type", "base_lsn")
+        .agg(F.max("start_time").alias("start_time"))
+    )
     logs_needed = (
-        history.join(bases, DATABASE)
-        .where(~F.col("is_damaged") & starts_restore)
+        by_database.look_up(newest_sound, bases)
+        .where(is_type(FULL, DIFFERENTIAL) | has_older_base)
         .groupBy(DATABASE)
         .agg(F.max("start_time").alias("logs_needed_from"))
     )
+    limits = bases.join(policies, "instance_id").join(logs_needed, DATABASE, "left")
     retained, needed = F.col("retained_from"), F.col("logs_needed_from")
     cutoff = F.when(~is_type(LOG) | (retained <= needed), retained).when(needed < retained, needed)
     backup = ["backup_id", *DATABASE, "backup_type", "file_path", "finish_time"]
+    backups = history.where(is_type(FULL, DIFFERENTIAL, LOG)).select(backup).distinct()
     return (
-        history.where(is_type(FULL, DIFFERENTIAL, LOG))
-        .select(backup)
-        .distinct()
-        .join(bases.join(policies, "instance_id").join(logs_needed, DATABASE, "left"), DATABASE)
+        by_database.look_up(backups, limits)
         .select(*backup, cutoff.alias("cutoff"))
         .withColumn("is_expired", is_true(F.col("finish_time") < F.col("cutoff")))
     )

@@ -11,6 +11,8 @@ from fleetscope.functions.names import UNSAFE_IN_FILE_NAMES, file_safe
 from fleetscope.functions.numbers import int_div
 from fleetscope.functions.templates import fixed_text, render, tokens_in
 from fleetscope.functions.times import utc_text
+from fleetscope.operators.columns import with_computed
+from fleetscope.operators.ordered import Groups
 from fleetscope.plans.backups.history import DIFFERENTIAL, FULL, LOG, is_type
 from fleetscope.plans.maintenance.databases import candidates
 from fleetscope.sources.store import publish
@@ -45,7 +47,7 @@ class PathTemplates:
     ``{owner}`` is ``cluster$group`` for a replicated database, so that all replicas write to one
     place, and otherwise ``server$instance``. A token that does not apply, such as
     ``{copy_only}`` or the ``{file_number}`` of a single file, drops out with its separator.
-    ``/`` separates folders; it is written as a backslash unless the base directory starts with one.
+    ``/`` separates folders, and becomes a backslash unless the base directory starts with it.
     """
 
     directory: str = "{owner}/{database}/{type}_{copy_only}"
@@ -57,9 +59,11 @@ class PathTemplates:
     log_extension: str = "trn"
 
     def __post_init__(self) -> None:
-        unknown = tokens_in(self.directory) - DIRECTORY_TOKENS | tokens_in(self.file_name) - FILE_TOKENS
+        unknown = tokens_in(self.directory) - DIRECTORY_TOKENS
+        unknown |= tokens_in(self.file_name) - FILE_TOKENS
         fixed = fixed_text(self.directory).replace("/", "") + fixed_text(self.file_name)
-        unsafe = set(fixed + self.data_extension + self.log_extension) & {*UNSAFE_IN_FILE_NAMES, "{", "}"}
+        fixed += self.data_extension + self.log_extension
+        unsafe = set(fixed) & {*UNSAFE_IN_FILE_NAMES, "{", "}"}
         require(
             {
                 f"unknown tokens in path templates: {', '.join(sorted(unknown))}": not unknown,
@@ -98,10 +102,58 @@ def stripe_directory(directories: Column, file_number: Column) -> Column:
     return F.get(directories, position.cast("int"))
 
 
-def path_tokens(backup_type: Column, is_copy_only: Column, started: Column) -> Column:
-    """The values of the directory tokens, for a catalog row joined with its server's layout."""
-    server, group = F.col("full_name"), F.col("group_name")
-    names = {
+def with_backup_names(
+    backups: DataFrame, templates: PathTemplates, base_length: Column, n_files: Column
+) -> DataFrame:
+    """Add each backup's ``name``: its ``folders``, its ``file`` and whether that ``is_shortened``.
+
+    The rows are catalog rows joined with ``server_layouts``, and have ``type_name``,
+    ``is_copy_only`` and ``start_time``. If the path below a base directory of that length would
+    be too long, the file name loses the end of the database name.
+    """
+    tokens = F.col("tokens")
+    values = {
+        **{name: tokens[name] for name in FILE_TOKENS - _TIME_TOKENS.keys()},
+        **{name: F.substring(tokens["started"], *place) for name, place in _TIME_TOKENS.items()},
+    }
+    folders = F.array(*[render(folder, values) for folder in templates.directory.split("/")])
+    in_full = F.struct(folders.alias("folders"), render(templates.file_name, values).alias("file"))
+
+    below_base = F.concat_ws("/", F.lit(""), "in_full.folders", "in_full.file")
+    excess, database = base_length + F.length(below_base) - MAX_PATH_LENGTH, values["database"]
+    kept = F.greatest(F.length(database) - excess - len(_ELLIPSIS), F.lit(_SHORTEST_NAME))
+    cut = {"database": F.concat(F.left(database, kept), F.lit(_ELLIPSIS))}
+    file = F.when(excess > 0, render(templates.file_name, values | cut))
+    name = F.struct(
+        "in_full.folders",
+        F.coalesce(file, "in_full.file").alias("file"),
+        (excess > 0).alias("is_shortened"),
+    )
+    return (
+        backups.transform(with_computed, "tokens", _tokens(templates, n_files))
+        .transform(with_computed, "in_full", in_full)
+        .transform(with_computed, "name", name)
+        .drop("tokens", "in_full")
+    )
+
+
+def backup_path(base: Column, file_number: Column, n_files: Column) -> Column:
+    """The path of one of the files of a row from ``with_backup_names``."""
+    place = _number_place(n_files)
+    file = F.replace("name.file", place, F.lpad(file_number.cast("string"), F.length(place), "0"))
+    parts = [base, "name.folders", file]
+    on_linux = base.startswith("/")
+    return F.when(on_linux, F.concat_ws("/", *parts)).otherwise(F.concat_ws("\\", *parts))
+
+
+def _number_place(n_files: Column) -> Column:
+    """Stands in for the file number, so that a name is built only once for all its files."""
+    return F.repeat(F.lit("\0"), F.length(n_files.cast("string")))
+
+
+def _tokens(templates: PathTemplates, n_files: Column) -> Column:
+    server, group, is_log = F.col("full_name"), F.col("group_name"), F.col("type_name") == "LOG"
+    values = {
         "owner": F.when(group.isNull(), F.translate(server, "\\", "$")).otherwise(
             F.concat_ws("$", "cluster_name", group)
         ),
@@ -110,55 +162,36 @@ def path_tokens(backup_type: Column, is_copy_only: Column, started: Column) -> C
         "cluster": F.col("cluster_name"),
         "group": group,
         "database": file_safe("database_name"),
-        "type": backup_type,
-        "copy_only": F.when(is_copy_only, "COPY_ONLY"),
+        "type": F.col("type_name"),
+        "copy_only": F.when(F.col("is_copy_only"), "COPY_ONLY"),
         "major_version": F.col("major_version").cast("string"),
-        "started": utc_text(started),
-    }
-    return F.struct(*[value.alias(name) for name, value in names.items()])
-
-
-def backup_path(
-    templates: PathTemplates, tokens: Column, base: Column, file_number: Column | None = None
-) -> tuple[Column, Column]:
-    """A backup file's path below ``base``, and whether it had to be shortened.
-
-    A path that is too long loses the end of the database name in its file name.
-    """
-    is_log = tokens["type"] == "LOG"
-    values = {
-        **{name: tokens[name] for name in (*_NAME_TOKENS, "major_version")},
-        **{name: F.substring(tokens["started"], *place) for name, place in _TIME_TOKENS.items()},
-        "file_number": F.lit(file_number).cast("string"),
+        "started": utc_text("start_time"),
+        "file_number": F.when(n_files > 1, _number_place(n_files)),
         "extension": F.when(is_log, templates.log_extension).otherwise(templates.data_extension),
     }
-    separator = F.when(base.startswith("/"), "/").otherwise("\\")
-    folders = [render(folder, values) for folder in templates.directory.split("/")]
-    directory = F.call_function("concat_ws", separator, base, *folders, F.lit(""))
-    path = F.concat(directory, render(templates.file_name, values))
-
-    excess, name = F.length(path) - MAX_PATH_LENGTH, values["database"]
-    kept = F.greatest(F.length(name) - excess - len(_ELLIPSIS), F.lit(_SHORTEST_NAME))
-    short_name = F.concat(F.left(name, kept), F.lit(_ELLIPSIS))
-    short_path = F.concat(directory, render(templates.file_name, {**values, "database": short_name}))
-    return F.when(excess > 0, short_path).otherwise(path), excess > 0
+    return F.struct(*[value.alias(name) for name, value in values.items()])
 
 
 def manifest(
     history: DataFrame, catalog: DataFrame, servers: DataFrame, templates: PathTemplates
 ) -> DataFrame:
-    """The standard path of every recorded backup, below its server's first directory."""
-    type_name = first_that_holds({"FULL": is_type(FULL), "DIFF": is_type(DIFFERENTIAL), "LOG": is_type(LOG)})
-    nameable = catalog.select(*DATABASE, "group_name").where(file_safe("database_name") != "")
-    homes = nameable.join(server_layouts(servers).where(length("backup_dirs") > 0), "instance_id")
-    path, is_shortened = backup_path(templates, F.col("tokens"), F.get("backup_dirs", 0))
-    return (
+    """The standard path of every recorded backup, as one file in its server's first directory."""
+    types = {"FULL": is_type(FULL), "DIFF": is_type(DIFFERENTIAL), "LOG": is_type(LOG)}
+    backups = (
         history.where(is_type(FULL, DIFFERENTIAL, LOG))
-        .select("backup_id", *DATABASE, "backup_type", "start_time")
+        .select("backup_id", *DATABASE, first_that_holds(types).alias("type_name"), "start_time")
         .distinct()
-        .join(homes, DATABASE)
-        .withColumn("tokens", path_tokens(type_name, F.lit(False), F.col("start_time")))
-        .select("backup_id", *DATABASE, path.alias("backup_path"), is_shortened.alias("is_shortened"))
+        .withColumn("is_copy_only", F.lit(False))
+    )
+    nameable = catalog.select(*DATABASE, "group_name").where(file_safe("database_name") != "")
+    homes = nameable.join(server_layouts(servers).where(length("backup_dirs") > 0), "instance_id")
+    base, one = F.get("backup_dirs", 0), F.lit(1)
+    placed = Groups.measure(history, DATABASE).look_up(backups, homes)
+    return with_backup_names(placed, templates, F.length(base), one).select(
+        "backup_id",
+        *DATABASE,
+        backup_path(base, one, one).alias("backup_path"),
+        "name.is_shortened",
     )
 
 

@@ -48,13 +48,14 @@ class BackupPolicy:
 
     def __post_init__(self) -> None:
         age = None if self.max_log_age is None else self.max_log_age.total_seconds()
+        both_or_neither = (self.min_log_mb is None) == (age is None)
         require(
             {
                 **one_of("updateability", self.updateability, databases.UPDATEABILITY),
                 **within("min_log_mb", self.min_log_mb, 0),
                 **within("max_log_age", age, 0),
                 **within("full_from_percent", self.full_from_percent, 1, 100),
-                "min_log_mb and max_log_age go together": (self.min_log_mb is None) == (age is None),
+                "min_log_mb and max_log_age go together": both_or_neither,
             }
         )
 
@@ -90,7 +91,7 @@ def skip_reason(kind: Column, policy: BackupPolicy, as_of: datetime) -> Column:
 
 
 def escalate(requests: DataFrame, history: DataFrame, policy: BackupPolicy) -> DataFrame:
-    """Add ``chosen_type`` to catalog rows with a ``requested_type``, and the deciding ``last_step``.
+    """Add ``chosen_type`` to catalog rows with a ``requested_type``, and its ``last_step``.
 
     1. A log backup without a log chain becomes a differential, which starts one.
     2. A differential without a base, or of a much changed database, becomes a full backup.
@@ -108,7 +109,8 @@ def escalate(requests: DataFrame, history: DataFrame, policy: BackupPolicy) -> D
     is_differential = (requested == "DIFF") | needs_chain
     needs_base = is_master | F.col("differential_base_lsn").isNull()
     if policy.full_from_percent is not None:
-        modified, allocated = (total(F.col(f"db_files.{p}_pages")) for p in ("modified", "allocated"))
+        modified = total(F.col("db_files.modified_pages"))
+        allocated = total(F.col("db_files.allocated_pages"))
         needs_base |= (allocated > 0) & (100 * modified >= policy.full_from_percent * allocated)
     step = (
         F.when(is_differential & needs_base, 2)
@@ -124,8 +126,16 @@ def escalate(requests: DataFrame, history: DataFrame, policy: BackupPolicy) -> D
     )
 
 
-def backup_command(kind: Column, destination: Column, policy: BackupPolicy) -> dict[str, Column]:
-    """The ``command_type`` and ``command`` of a backup of the row's database."""
+def backup_command(kind: Column, sides: Column, policy: BackupPolicy) -> dict[str, Column]:
+    """The ``command_type`` and ``command`` of a backup of the row's database.
+
+    ``sides`` holds the list of files to write, followed by one such list per mirror.
+    """
+
+    def target(files: Column) -> Column:
+        return clause("TO %s", F.transform(files, lambda f: statement("DISK =", text_literal(f))))
+
+    destination = F.array_join(F.transform(sides, target), " MIRROR ")
     subject = F.when(kind.isin(*LOG_KINDS), "LOG").otherwise("DATABASE")
     options = clause(
         "WITH %s",
@@ -133,7 +143,7 @@ def backup_command(kind: Column, destination: Column, policy: BackupPolicy) -> d
         F.when(kind.isin(*COPY_ONLY_KINDS), "COPY_ONLY"),
         "COMPRESSION" if policy.compress else None,
         "CHECKSUM" if policy.checksum else None,
-        F.when(destination.contains("' MIRROR TO "), "FORMAT"),
+        F.when(F.size(sides) > 1, "FORMAT"),
     )
     return {
         "command_type": F.concat(F.lit("BACKUP_"), subject),
@@ -156,9 +166,10 @@ def plan_backups(
         .withColumn("is_due", F.col("skip_reason").isNull())
         .select(*DATABASE, *databases.MEASURES, "backup_kind", "is_due", "skip_reason")
     )
-    ending = F.concat(F.lit(f"{as_utc(as_of):%Y%m%d_%H%M%S}."), F.when(kind.isin(*LOG_KINDS), "trn").otherwise("bak"))
-    file_name = F.concat_ws("_", file_safe("database_name"), kind, ending)
-    command = backup_command(kind, statement("TO DISK =", text_literal(file_name)), policy)
+    stamp = F.lit(f"{as_utc(as_of):%Y%m%d_%H%M%S}")
+    stem = F.concat_ws("_", file_safe("database_name"), kind, stamp)
+    file_name = F.concat(stem, F.when(kind.isin(*LOG_KINDS), ".trn").otherwise(".bak"))
+    command = backup_command(kind, F.array(F.array(file_name)), policy)
     return (
         Groups.measure(decisions, ["instance_id", "backup_kind"])
         .scan(decisions, databases.sort_order(order), run_order=count_so_far(is_due))
@@ -189,7 +200,9 @@ def backup_data_job(
     )
     plan = plan_backups(load(spark, data_dir, "db_catalog"), kinds, policy, order, as_of)
     journal = Journal.open(spark, out_dir, "data_backup", as_of, data_dir, *kinds, policy, order)
-    return journal.record(plan).select(*DATABASE, "backup_kind", "is_due", "skip_reason", "run_order")
+    return journal.record(plan).select(
+        *DATABASE, "backup_kind", "is_due", "skip_reason", "run_order"
+    )
 
 
 def backup_log_job(

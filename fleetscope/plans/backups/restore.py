@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.logic import first_that_holds, unless_false
+from fleetscope.functions.logic import is_true, unless_false
 from fleetscope.functions.times import instant
 from fleetscope.operators import ordered
 from fleetscope.operators.ordered import Groups
@@ -20,11 +20,6 @@ from fleetscope.sources.workspace import checkpointed
 _STEP = ["backup_id", "backup_type", "file_path", "finish_time", "first_lsn", "last_lsn"]
 
 
-def sound_backups(history: DataFrame) -> DataFrame:
-    """The backups that are known to be undamaged and finished, and whose LSN range is known."""
-    return history.where("NOT is_damaged").dropna(subset=["finish_time", "first_lsn", "last_lsn"])
-
-
 def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
     """The backups that restore each database to ``target``, in order, with the chain's ``status``.
 
@@ -33,19 +28,18 @@ def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
     starts after the previous step's end, and is ``short`` if it ends before the target. A
     database with ``no_full`` backup gets a single step 0.
     """
-    restorable = sound_backups(history).where("file_path IS NOT NULL")
-    bases = _bases(restorable.where(F.col("finish_time") <= instant(target)))
+    is_in_time = F.col("finish_time") <= instant(target)
+    bases = _bases(history.where(_is_restorable() & is_in_time))
+    all_logs = history.where(_is_restorable() & is_type(LOG)).select(*DATABASE, *_STEP).distinct()
+    by_database = Groups.measure(history, DATABASE)
     logs = (
-        restorable.where(is_type(LOG))
-        .select(*DATABASE, *_STEP)
-        .distinct()
-        .join(bases, DATABASE)
+        by_database.look_up(all_logs, bases)
         .where(F.col("last_lsn") > F.element_at("base", -1).last_lsn)
         .drop("base")
     )
     reaches_target = F.col("finish_time") >= instant(target)
     # The type codes happen to sort in restore order.
-    steps = Groups.measure(history, DATABASE).scan(
+    steps = by_database.scan(
         bases.select(*DATABASE, F.inline("base")).unionByName(logs),
         ["backup_type", "first_lsn", "last_lsn", "backup_id"],
         step_no=ordered.row_number(),
@@ -54,31 +48,18 @@ def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
     )
     gap = is_type(LOG) & (F.col("first_lsn") > F.col("previous_lsn"))
     taken = checkpointed(steps.where("final_log IS NULL").withColumn("gap_before", gap))
-    chains = taken.groupBy(DATABASE).agg(
-        F.bool_or("gap_before").alias("has_gap"), F.max_by(reaches_target, "step_no").alias("arrives")
-    )
-    status = first_that_holds(
-        {
-            "no_full": F.col("step_no").isNull(),
-            "gap": F.col("has_gap"),
-            "complete": F.col("arrives"),
-            "short": F.lit(True),
-        }
+    status = (
+        F.when(F.bool_or("gap_before"), "gap")
+        .when(F.max_by(reaches_target, "step_no"), "complete")
+        .otherwise("short")
     )
-    return (
-        history.select(DATABASE)
-        .distinct()
-        .join(chains, DATABASE, "left")
-        .join(taken, DATABASE, "left")
-        .select(
-            *DATABASE,
-            F.coalesce("step_no", F.lit(0)).cast("int").alias("step_no"),
-            "backup_id",
-            "backup_type",
-            "file_path",
-            "gap_before",
-            status.alias("status"),
-        )
+    sequences = by_database.look_up(taken, taken.groupBy(DATABASE).agg(status.alias("status")))
+    has_full = F.bool_or(is_true(is_type(FULL) & _is_restorable() & is_in_time))
+    without_full = history.groupBy(DATABASE).agg(has_full.alias("has_full")).where("NOT has_full")
+    step = [F.col("step_no").cast("int"), "backup_id", "backup_type", "file_path", "gap_before"]
+    return sequences.select(*DATABASE, *step, "status").unionByName(
+        without_full.select(*DATABASE, F.lit(0).alias("step_no"), F.lit("no_full").alias("status")),
+        allowMissingColumns=True,
     )
 
 
@@ -89,7 +70,7 @@ def chain_reach(history: DataFrame) -> DataFrame:
     chain stops at any position that no log ending above it covers, so each full backup reaches
     the nearest such stop above it.
     """
-    backups = sound_backups(history).where(is_type(FULL, LOG))
+    backups = history.where(_is_sound() & is_type(FULL, LOG))
     backups = backups.select(*DATABASE, *[c for c in _STEP if c != "file_path"]).distinct()
     is_log, position = is_type(LOG), F.col("last_lsn")
     # At equal positions the full backup comes first, so the logs before it end strictly above it.
@@ -124,17 +105,29 @@ def chain_reach(history: DataFrame) -> DataFrame:
     )
 
 
+def _is_sound() -> Column:
+    """Whether a backup is known to be undamaged and finished, and its LSN range is known."""
+    has_range = F.col("first_lsn").isNotNull() & F.col("last_lsn").isNotNull()
+    return ~F.col("is_damaged") & F.col("finish_time").isNotNull() & has_range
+
+
+def _is_restorable() -> Column:
+    return _is_sound() & F.col("file_path").isNotNull()
+
+
 def _of_log(column: str) -> Column:
     return F.when(is_type(LOG), F.col(column))
 
 
 def _bases(backups: DataFrame) -> DataFrame:
-    """Per database, the list ``base``: its latest full backup and that one's latest differential."""
+    """Per database, ``base`` lists its latest full backup and that one's latest differential."""
     fulls = latest(backups.where(is_type(FULL)), DATABASE, "finish_time", "backup_id").select(
         *DATABASE, F.col("checkpoint_lsn").alias("base_lsn"), F.struct(_STEP).alias("full")
     )
     on_base = [*DATABASE, "base_lsn"]
-    differentials = latest(backups.where(is_type(DIFFERENTIAL)), on_base, "finish_time", "backup_id")
+    differentials = latest(
+        backups.where(is_type(DIFFERENTIAL)), on_base, "finish_time", "backup_id"
+    )
     return fulls.join(
         differentials.select(*on_base, F.struct(_STEP).alias("differential")), on_base, "left"
     ).select(*DATABASE, F.array_compact(F.array("full", "differential")).alias("base"))

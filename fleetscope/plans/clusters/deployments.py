@@ -91,7 +91,9 @@ def deployment_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame
     return revision_changes(cluster_objects(spark, data_dir, "deployment"))
 
 
-def oversized_workloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def oversized_workloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find deployments that would stay pending because no node has the CPU and memory they ask.
 
     Writes ``rejected_quantities``.

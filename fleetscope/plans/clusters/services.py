@@ -32,7 +32,9 @@ def selected_pods(services: DataFrame, pods: DataFrame) -> DataFrame:
     pod_labels = pods.select("cluster_name", "pod_name", "item.metadata.labels").select(
         "*", F.explode("labels")
     )
-    selector_terms = services.select(*SERVICE, "item.spec.selector").select("*", F.explode("selector"))
+    selector_terms = services.select(*SERVICE, "item.spec.selector").select(
+        "*", F.explode("selector")
+    )
     counted = selector_terms.join(pod_labels.groupBy(term).count(), term)
     rarest = top_k(counted, SERVICE, ["count", "key"], 1, "rarity")
     has_all_terms = F.forall(

@@ -25,7 +25,8 @@ def membership_findings(servers: DataFrame, required: Requirements) -> DataFrame
         .when(F.col("item_kind") == "flag", F.array_contains(flags, F.col("item_name")))
         .otherwise(_is_member())
     )
-    missing = _required_items(servers, required, ["procedure", "drive", "job", "flag"]).where(~is_present)
+    expected = _required_items(servers, required, ["procedure", "drive", "job", "flag"])
+    missing = expected.where(~is_present)
     unapproved = servers.select(
         "instance_id",
         F.lit("flag").alias("item_kind"),
@@ -87,10 +88,8 @@ def _required_items(servers: DataFrame, required: Requirements, kinds: Sequence[
 
 
 def _is_member() -> Column:
-    return has(
-        "members",
-        lambda m: (F.lower(m.kind) == F.col("item_kind")) & (F.lower(m["name"]) == F.lower("item_name")),
-    )
+    kind, name = F.col("item_kind"), F.lower("item_name")
+    return has("members", lambda m: (F.lower(m["name"]) == name) & (F.lower(m.kind) == kind))
 
 
 def _is_required_job(job: Column) -> Column:
@@ -99,7 +98,8 @@ def _is_required_job(job: Column) -> Column:
 
 def _last_success() -> Column:
     successes = F.filter(
-        "agent_jobs", lambda job: _is_required_job(job) & (F.lower(job.last_run_outcome) == "succeeded")
+        "agent_jobs",
+        lambda job: _is_required_job(job) & (F.lower(job.last_run_outcome) == "succeeded"),
     )
     return F.array_max(successes["last_run_date"])
 

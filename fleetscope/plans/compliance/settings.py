@@ -76,7 +76,9 @@ def _compare(comparison: Column, observed: Column, target: Column) -> Column:
 
 def _at_most(left: Column, right: Column) -> Column:
     """Compare two texts as integers, exactly up to 38 digits; null if either is no integer."""
-    in_order = [left.try_cast(kind) <= right.try_cast(kind) for kind in ("decimal(38, 0)", "double")]
+    in_order = [
+        left.try_cast(kind) <= right.try_cast(kind) for kind in ("decimal(38, 0)", "double")
+    ]
     integer = r"\A-?\d+\z"
     return F.when(left.rlike(integer) & right.rlike(integer), F.coalesce(*in_order))
 

@@ -48,7 +48,9 @@ def _expanded_totals(chunks: DataFrame) -> DataFrame:
     """Count the triple sums of every three chunks in its own step, then add the counts up."""
 
     def chunk_as(role: str) -> DataFrame:
-        return chunks.select(*DATABASE, F.col("chunk").alias(f"{role}_no"), F.col("ids").alias(role))
+        return chunks.select(
+            *DATABASE, F.col("chunk").alias(f"{role}_no"), F.col("ids").alias(role)
+        )
 
     def up_to(number: str) -> Column:
         return F.explode(F.sequence(F.lit(0), number))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF, CPU_METRIC
+from fleetscope.functions.times import instant
 from fleetscope.operators.models import predict_daily_cycle
+from fleetscope.operators.ordered import Groups
 from fleetscope.operators.rolling import (
     BAND,
     RollingModel,
@@ -15,9 +17,13 @@ from fleetscope.operators.rolling import (
     side_of_band,
     with_latest_before,
 )
+from fleetscope.operators.series import with_labels
 from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, metric_points
 from fleetscope.sources.tables import load
 
+# To tell whether one series dominates, it is enough to look at the labels of a few samples.
+_PROBE_ONE_IN = 100
+
 
 def outside_latest_band(points: DataFrame, model: RollingModel) -> DataFrame:
     """The points outside the latest band that was issued before them and is still valid."""
@@ -34,9 +40,12 @@ def outside_latest_band(points: DataFrame, model: RollingModel) -> DataFrame:
     return paired.withColumn("side", side).where("side IS NOT NULL")
 
 
-def score_against_daily_cycle(points: DataFrame, train_until: datetime) -> DataFrame:
+def score_against_daily_cycle(samples: DataFrame, metric: str, train_until: datetime) -> DataFrame:
     """Every point after ``train_until`` with the band that its series' earlier days predict."""
-    predicted = predict_daily_cycle(points, SERIES_OF_METRIC, train_until)
+    later = samples.where((F.col("metric") == metric) & (F.col("ts") > instant(train_until)))
+    probe = with_labels(later.sample(1 / _PROBE_ONE_IN, seed=0))
+    series = Groups.measure(probe, SERIES_OF_METRIC, _PROBE_ONE_IN)
+    predicted = predict_daily_cycle(metric_points(samples, metric), series, train_until)
     side = side_of_band(F.col("actual"), F.col("yhat_lower"), F.col("yhat_upper"))
     return (
         predicted.withColumns(band(F.col("prediction"), F.col("sigma")))
@@ -78,5 +87,4 @@ def seasonal_anomalies(
     train_until: datetime = AS_OF - timedelta(days=1),
 ) -> DataFrame:
     """Learn each series' trend and daily cycle, and flag later samples that depart from them."""
-    points = metric_points(load(spark, data_dir, "metric_samples"), metric)
-    return score_against_daily_cycle(points, train_until)
+    return score_against_daily_cycle(load(spark, data_dir, "metric_samples"), metric, train_until)

@@ -46,7 +46,7 @@ def merge_records(records: DataFrame, merged: DataFrame) -> DataFrame:
 def outcomes(records: DataFrame) -> DataFrame:
     """The outcome and duration of every command that has an end record."""
     error = F.col("error_number")
-    outcome = F.when(error.isNull(), "Not Executed").when(error == 0, "Succeeded").otherwise("Failed")
+    outcome = F.when(error == 0, "Succeeded").when(error != 0, "Failed").otherwise("Not Executed")
     return (
         records.where("record_type = 'end'")
         .select(

@@ -53,6 +53,11 @@ def has_updateability(wanted: str) -> Column:
     return F.col("is_read_only").eqNullSafe(wanted == "READ_ONLY")
 
 
+def safe_name() -> Column:
+    """The database's name as a file system that ignores case would see it."""
+    return F.upper(file_safe("database_name"))
+
+
 def sort_order(order: str) -> list[Column]:
     """The sort for ``<measure>_asc`` or ``_desc``. Unknown counts as least; ties go by name."""
     measure, _, direction = order.rpartition("_")
@@ -92,7 +97,9 @@ def selected_by_name(servers: DataFrame, catalog: DataFrame) -> DataFrame:
 def selected_by_group(servers: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog rows in a replica group that their server's group selector chooses."""
     groups = servers.withColumn("rules", GROUPS.valid_rules()).select(
-        "instance_id", "rules", F.explode(F.array_distinct("replicas.group_name")).alias("group_name")
+        "instance_id",
+        "rules",
+        F.explode(F.array_distinct("replicas.group_name")).alias("group_name"),
     )
     chosen = selected(groups, selected_position(["group_name"]))
     return candidates(catalog).join(chosen, ["instance_id", "group_name"])
@@ -122,7 +129,7 @@ def name_collisions(catalog: DataFrame, is_selected: Column) -> DataFrame:
     is_empty = F.col("safe_name") == ""
     return (
         candidates(catalog)
-        .withColumn("safe_name", F.upper(file_safe("database_name")))
+        .withColumn("safe_name", safe_name())
         .where(is_selected | ~is_empty)
         .groupBy("instance_id", "safe_name")
         .agg(
@@ -182,7 +189,9 @@ def group_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_selector_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn about databases that a selector names but that do not exist on its server."""
-    return unknown_names(load(spark, data_dir, "fleet_servers"), load(spark, data_dir, "db_catalog"))
+    return unknown_names(
+        load(spark, data_dir, "fleet_servers"), load(spark, data_dir, "db_catalog")
+    )
 
 
 def database_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

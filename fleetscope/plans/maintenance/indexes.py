@@ -177,4 +177,6 @@ def index_optimize_job(
         load(spark, data_dir, "fleet_servers"),
     )
     journal = Journal.open(spark, out_dir, "index", as_of, data_dir, policy)
-    return journal.record(plan_index_actions(objects, policy)).select(*OBJECT, "index_id", *_DECISION)
+    return journal.record(plan_index_actions(objects, policy)).select(
+        *OBJECT, "index_id", *_DECISION
+    )

@@ -84,8 +84,8 @@ def plan_database_checks(
     )
 
 
-def plan_table_checks(objects: DataFrame, selector: str, policy: IntegrityPolicy) -> DataFrame:
-    """The tables and indexed views that a ``database.schema.object`` selector chooses.
+def plan_table_checks(objects: DataFrame, rules: Column, policy: IntegrityPolicy) -> DataFrame:
+    """The tables and indexed views that ``database.schema.object`` rules choose.
 
     Memory-optimized tables have no pages to check.
     """
@@ -93,7 +93,7 @@ def plan_table_checks(objects: DataFrame, selector: str, policy: IntegrityPolicy
     stored = targets.tables_and_views(objects, include_shipped=True).where(
         has_pages & ~is_true("is_memory_optimized")
     )
-    with_rules = stored.withColumn("rules", OBJECTS.constant_rules(objects.sparkSession, selector))
+    with_rules = stored.withColumn("rules", rules)
     return selected(with_rules, selected_position(targets.OBJECT_NAME)).select(
         *targets.OBJECT,
         "schema_name",
@@ -113,7 +113,8 @@ def _command(verb: str, subject: Column, policy: IntegrityPolicy) -> Column:
         "EXTENDED_LOGICAL_CHECKS" if policy.extended_logical_checks else None,
         f"MAXDOP = {policy.max_dop}" if policy.max_dop is not None else None,
     )
-    return statement(verb, clause("(%s)", subject, "NOINDEX" if policy.skip_indexes else None), options)
+    arguments = clause("(%s)", subject, "NOINDEX" if policy.skip_indexes else None)
+    return statement(verb, arguments, options)
 
 
 def integrity_check_job(
@@ -154,10 +155,11 @@ def table_check_job(
 
     Writes ``table_check_plan`` and logs its commands in ``command_log`` as not executed.
     """
+    rules = OBJECTS.constant_rules(spark, selector)
     candidates = databases.candidates(load(spark, data_dir, "db_catalog"))
     eligible = checkable(candidates, load(spark, data_dir, "fleet_servers"), policy)
     objects = load(spark, data_dir, "db_objects")
-    checks = plan_table_checks(objects.join(eligible, DATABASE, "left_semi"), selector, policy)
+    checks = plan_table_checks(objects.join(eligible, DATABASE, "left_semi"), rules, policy)
     order = ["rule_position", "schema_name", "object_name", "object_id"]
     plan = Groups.measure(objects, DATABASE).numbered(checks, order, "run_order")
     journal = Journal.open(spark, out_dir, "table_check", as_of, data_dir, selector, policy)

@@ -55,7 +55,8 @@ class Journal:
         records = (
             plan.withColumn("command_id", F.xxhash64(F.lit(self.run_id), *plan.columns))
             .withColumn("record_type", F.explode(F.lit(["start", "end"])))
-            .withColumns({"start_time": now, "end_time": F.when(F.col("record_type") == "end", now)})
+            .withColumn("start_time", now)
+            .withColumn("end_time", F.when(F.col("record_type") == "end", now))
         )
         return records.to(StructType.fromDDL(SCHEMAS["command_log"]))
 

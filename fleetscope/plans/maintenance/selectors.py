@@ -43,10 +43,11 @@ class Selector:
 
     def is_valid(self, rules: Column | str) -> Column:
         """Whether every rule has the right number of parts, and none of them is empty."""
-        return F.forall(
-            rules,
-            lambda rule: (F.size(rule.patterns) == self.n_parts) & ~F.array_contains(rule.patterns, ""),
-        )
+
+        def is_whole(rule: Column) -> Column:
+            return (F.size(rule.patterns) == self.n_parts) & ~F.array_contains(rule.patterns, "")
+
+        return F.forall(rules, is_whole)
 
     def valid_rules(self) -> Column:
         """The rules, or null if any is invalid: a selector with a typo selects nothing."""
@@ -79,12 +80,12 @@ class Selector:
     def _patterns(self, text: Column) -> Column:
         if self.n_parts == 1:
             return F.array(unbracketed(text))
-        if not self.last_part_optional:
-            return dotted_parts(text)
-        return using(
-            dotted_parts(text),
-            lambda parts: F.when(F.size(parts) < self.n_parts, F.array_append(parts, "%")).otherwise(parts),
-        )
+
+        def completed(parts: Column) -> Column:
+            return F.when(F.size(parts) < self.n_parts, F.array_append(parts, "%")).otherwise(parts)
+
+        parts = dotted_parts(text)
+        return using(parts, completed) if self.last_part_optional else parts
 
 
 DATABASES = Selector(
@@ -99,7 +100,11 @@ DATABASES = Selector(
 GROUPS = Selector("group_selector", {"ALL_AVAILABILITY_GROUPS": "all"})
 OBJECTS = Selector("object_selector", {"ALL_OBJECTS": "all"}, n_parts=3, default="ALL_OBJECTS")
 INDEXES = Selector(
-    "index_selector", {"ALL_INDEXES": "all"}, n_parts=4, last_part_optional=True, default="ALL_INDEXES"
+    "index_selector",
+    {"ALL_INDEXES": "all"},
+    n_parts=4,
+    last_part_optional=True,
+    default="ALL_INDEXES",
 )
 
 

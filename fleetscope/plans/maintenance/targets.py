@@ -55,7 +55,9 @@ class FragmentationLevels:
 
 def tables_and_views(objects: DataFrame, include_shipped: bool = False) -> DataFrame:
     """The objects that can have indexes, normally without those that came with the product."""
-    return objects.where(F.col("object_type").isin("U", "V") & (~F.col("is_shipped") | include_shipped))
+    return objects.where(
+        F.col("object_type").isin("U", "V") & (~F.col("is_shipped") | include_shipped)
+    )
 
 
 def writable_user_databases(catalog: DataFrame) -> DataFrame:
@@ -161,7 +163,9 @@ def targets(objects: DataFrame) -> DataFrame:
         return target("statistic", stats.stats_id, stats.stats_name, stats, parts)
 
     loose = F.filter("stats_list", lambda s: ~has("index_list", lambda i: i.index_id == s.stats_id))
-    both = F.array(F.transform(F.filter("index_list", is_live), of_index), F.transform(loose, of_statistic))
+    both = F.array(
+        F.transform(F.filter("index_list", is_live), of_index), F.transform(loose, of_statistic)
+    )
     n_partitions = F.array_size("partitions")
     count = F.when((F.col("target_kind") == "index") & (n_partitions > 0), n_partitions)
     return (
@@ -188,11 +192,21 @@ def chosen_by_index_selector(rows: DataFrame, servers: DataFrame, name: Column |
 
 def ordered_indexes(objects: DataFrame, servers: DataFrame) -> DataFrame:
     """The chosen indexes, numbered per database. Paused rebuilds hold space, so they go first."""
-    order = ["rule_position", "schema_name", "object_name", "index_type", "index_name", "object_id", "index_id"]
-    chosen = chosen_by_index_selector(live_indexes(tables_and_views(objects)), servers, "index_name")
+    order = [
+        "rule_position",
+        "schema_name",
+        "object_name",
+        "index_type",
+        "index_name",
+        "object_id",
+        "index_id",
+    ]
+    indexes = live_indexes(tables_and_views(objects))
+    chosen = chosen_by_index_selector(indexes, servers, "index_name")
+    sortable = chosen.select(*DATABASE, "is_paused", *order)
     return (
         Groups.measure(objects, DATABASE, F.array_size("index_list.index_id"))
-        .numbered(chosen.select(*DATABASE, "is_paused", *order), [F.desc("is_paused"), *order], "run_order")
+        .numbered(sortable, [F.desc("is_paused"), *order], "run_order")
         .select(*OBJECT, "index_id", "index_name", "rule_position", "run_order")
     )
 

@@ -1,6 +1,6 @@
 """One entry point for a whole maintenance window, following each server's own selectors."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -11,10 +11,8 @@ from pyspark.sql.types import StructType
 
 from fleetscope.defaults import AS_OF
 from fleetscope.functions.lists import length
-from fleetscope.functions.names import file_safe, text_literal
 from fleetscope.functions.templates import tokens_in
 from fleetscope.functions.times import instant
-from fleetscope.operators.columns import with_computed
 from fleetscope.operators.ordered import Groups
 from fleetscope.plans.backups import paths, planning
 from fleetscope.plans.backups.paths import PathTemplates
@@ -22,9 +20,10 @@ from fleetscope.plans.backups.planning import BackupPolicy
 from fleetscope.plans.maintenance import databases, indexes, selectors, targets
 from fleetscope.plans.maintenance.indexes import IndexPolicy
 from fleetscope.plans.maintenance.integrity import IntegrityPolicy, plan_database_checks
-from fleetscope.plans.maintenance.journal import Journal, clause
+from fleetscope.plans.maintenance.journal import Journal
 from fleetscope.plans.maintenance.statistics import StatisticsPolicy, plan_statistics_updates
 from fleetscope.sources.tables import DATABASE, load
+from fleetscope.sources.workspace import together
 from fleetscope.validation import one_of, require
 
 TASKS = ("integrity", "index", "statistics", "backup")
@@ -36,6 +35,15 @@ _COMMAND = """
     partition_number int, is_paused boolean, extended_info string, command_type string,
     command string
 """
+_WITHIN_DATABASE = [
+    "schema_name",
+    "object_name",
+    "index_type",
+    "index_name",
+    "statistics_name",
+    "partition_number",
+    "command",
+]
 
 
 @dataclass(frozen=True)
@@ -80,29 +88,24 @@ def chosen_databases(servers: DataFrame, catalog: DataFrame) -> DataFrame:
         select(servers, catalog).select(*DATABASE, "rule_position")
         for select in (databases.selected_by_name, databases.selected_by_group)
     )
-    positions = by_name.union(by_group).groupBy(DATABASE).agg(F.min("rule_position").alias("rule_position"))
+    earliest = F.min("rule_position").alias("rule_position")
+    positions = by_name.union(by_group).groupBy(DATABASE).agg(earliest)
     return databases.candidates(catalog).join(positions, DATABASE)
 
 
-def setup_problems(servers: DataFrame, catalog: DataFrame, chosen: DataFrame) -> DataFrame:
+def setup_problems(servers: DataFrame, catalog: DataFrame, collisions: DataFrame) -> DataFrame:
     """What is wrong with each server's selectors, backup directories and database names."""
     kinds = (selectors.DATABASES, selectors.GROUPS, selectors.INDEXES)
-    marked = catalog.join(chosen.select(*DATABASE, "rule_position"), DATABASE, "left")
+    invalid = selectors.invalid_selectors(servers, *kinds)
+    unknown = databases.unknown_names(servers, catalog)
+    unstripable = paths.server_layouts(servers).where("stripe_problem IS NOT NULL")
     found = [
-        selectors.invalid_selectors(servers, *kinds).select(
-            "instance_id", F.concat(F.lit("invalid_"), "selector_name"), F.lit(None), "selector"
-        ),
-        databases.unknown_names(servers, catalog).select(
-            "instance_id", F.lit("unknown_databases"), F.lit(None), "name_list"
-        ),
-        paths.server_layouts(servers)
-        .where("stripe_problem IS NOT NULL")
-        .select("instance_id", F.lit("invalid_stripes"), F.lit(None), "stripe_problem"),
-        databases.name_collisions(marked, F.col("rule_position").isNotNull()).select(
-            "instance_id", F.concat(F.lit("file_name_"), "problem"), "safe_name", "name_list"
-        ),
+        invalid.select("instance_id", F.concat(F.lit("invalid_"), "selector_name"), "selector"),
+        unknown.select("instance_id", F.lit("unknown_databases"), "name_list"),
+        unstripable.select("instance_id", F.lit("invalid_stripes"), "stripe_problem"),
+        collisions.select("instance_id", F.concat(F.lit("file_name_"), "problem"), "name_list"),
     ]
-    return reduce(DataFrame.union, found).toDF("instance_id", "problem", "safe_name", "detail")
+    return reduce(DataFrame.union, found).toDF("instance_id", "problem", "detail")
 
 
 def backup_commands(
@@ -120,66 +123,75 @@ def backup_commands(
     due = requests.where(planning.skip_reason(kind, options.backup, as_of).isNull()).join(
         paths.server_layouts(servers).where("stripe_problem IS NULL"), "instance_id"
     )
-    type_name = F.when(kind.isin(*planning.LOG_KINDS), "LOG").when(kind == "DIFF", "DIFF").otherwise("FULL")
-    tokens = paths.path_tokens(type_name, kind.isin(*planning.COPY_ONLY_KINDS), instant(as_of))
-    command = planning.backup_command(kind, _destination(options.templates), options.backup)
-    return with_computed(due, "tokens", tokens).withColumns(command)
+    type_name = F.when(kind.isin(*planning.LOG_KINDS), "LOG").when(kind == "DIFF", "DIFF")
+    described = due.withColumns(
+        {
+            "type_name": type_name.otherwise("FULL"),
+            "is_copy_only": kind.isin(*planning.COPY_ONLY_KINDS),
+            "start_time": instant(as_of),
+            "sides": F.filter(F.array("backup_dirs", "mirror_dirs"), lambda side: length(side) > 0),
+        }
+    )
+    longest_base = F.array_max(F.transform(F.flatten("sides"), lambda base: F.length(base)))
+    named = paths.with_backup_names(described, options.templates, longest_base, F.col("n_files"))
+    return named.withColumns(planning.backup_command(kind, _files_by_side(), options.backup))
 
 
-def _destination(templates: PathTemplates) -> Column:
-    """``TO DISK = N'...'`` for each of the row's ``n_files``, and the same for its mirror."""
+def _files_by_side() -> Column:
+    """The paths of the row's ``n_files``: one list for its directories, one for any mirrors."""
     n_files = F.col("n_files")
 
-    def device(directories: Column, number: Column) -> Column:
-        padded = F.lpad(number.cast("string"), F.length(n_files.cast("string")), "0")
-        base = paths.stripe_directory(directories, number)
-        path, _ = paths.backup_path(templates, F.col("tokens"), base, F.when(n_files > 1, padded))
-        return F.concat(F.lit("DISK = "), text_literal(path))
+    def files(directories: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), n_files),
+            lambda n: paths.backup_path(paths.stripe_directory(directories, n), n, n_files),
+        )
 
-    def side(directories: Column) -> Column:
-        devices = F.transform(F.sequence(F.lit(1), n_files), lambda n: device(directories, n))
-        return F.when(length(directories) > 0, clause("TO %s", devices))
+    return F.transform("sides", files)
 
-    return F.array_join(F.transform(F.array("backup_dirs", "mirror_dirs"), side), " MIRROR ")
 
+def index_commands(objects: DataFrame, servers: DataFrame, policy: IndexPolicy) -> DataFrame:
+    """The work on the indexes that each server's index selector chooses."""
+    actions = indexes.plan_index_actions(objects, policy)
+    return targets.chosen_by_index_selector(actions, servers, "index_name")
 
-def index_and_statistics_commands(
-    chosen: DataFrame, servers: DataFrame, objects: DataFrame, options: MaintenanceOptions
-) -> tuple[DataFrame, DataFrame]:
-    """The work on the indexes and statistics that each server's index selector chooses.
 
-    Rebuilding an unpartitioned index refreshes its statistic, so that one is not planned again.
-    """
-    objects = targets.objects_in(objects, targets.writable(chosen), servers)
-    actions = indexes.plan_index_actions(objects, options.index)
-    updates = plan_statistics_updates(objects, options.statistics)
-    if "index" in options.tasks:
-        rebuilt = actions.where((F.col("index_action") != indexes.REORGANIZE) & ~F.col("is_partitioned"))
-        refreshed = rebuilt.withColumnRenamed("index_id", "stats_id")
-        updates = updates.join(refreshed, [*targets.OBJECT, "stats_id"], "left_anti")
-    return (
-        targets.chosen_by_index_selector(actions, servers, "index_name"),
-        targets.chosen_by_index_selector(updates, servers, "stats_name"),
+def statistics_commands(
+    objects: DataFrame, servers: DataFrame, policy: StatisticsPolicy
+) -> DataFrame:
+    """The updates of the statistics that each server's index selector chooses."""
+    updates = plan_statistics_updates(objects, policy)
+    return targets.chosen_by_index_selector(updates, servers, "stats_name")
+
+
+def not_refreshed_by(updates: DataFrame, actions: DataFrame) -> DataFrame:
+    """Leave out the statistics of unpartitioned indexes that are rebuilt, which refreshes them."""
+    rebuilt = actions.where(
+        (F.col("index_action") != indexes.REORGANIZE) & ~F.col("is_partitioned")
     )
+    refreshed = rebuilt.withColumnRenamed("index_id", "stats_id")
+    return updates.join(refreshed, [*targets.OBJECT, "stats_id"], "left_anti")
 
 
 def in_run_order(
-    commands: dict[str, DataFrame], chosen: DataFrame, by_server: Groups, options: MaintenanceOptions
+    commands: Mapping[str, DataFrame], chosen: DataFrame, options: MaintenanceOptions
 ) -> DataFrame:
     """Stack the tasks' commands and number each server's by task, database and object."""
     schema = StructType.fromDDL(_COMMAND)
-    stacked = reduce(
-        DataFrame.union, [commands[task].withColumn("task", F.lit(task)).to(schema) for task in options.tasks]
-    )
+    tagged = [rows.withColumn("task", F.lit(task)).to(schema) for task, rows in commands.items()]
+    stacked = reduce(DataFrame.union, tagged)
     order = [
         F.array_position(F.lit(list(options.tasks)), F.col("task")),
         *databases.sort_order(options.order),
         F.desc("is_paused"),
-        *["schema_name", "object_name", "index_type", "index_name", "statistics_name"],
-        *["partition_number", "command"],
+        *_WITHIN_DATABASE,
     ]
-    sortable = stacked.join(chosen.select(*DATABASE, "rule_position", *databases.MEASURES), DATABASE)
-    return by_server.numbered(sortable, order, "run_order").select("run_order", *schema.names)
+    ranks = chosen.select(*DATABASE, "rule_position", *databases.MEASURES)
+    return (
+        Groups.measure(stacked, ["instance_id"])
+        .numbered(stacked.join(ranks, DATABASE), order, "run_order")
+        .select("run_order", *schema.names)
+    )
 
 
 def maintenance_run(
@@ -191,28 +203,36 @@ def maintenance_run(
 ) -> DataFrame:
     """Plan every server's integrity checks, index work and backups as one ordered command list.
 
-    Stores ``maintenance_databases``, ``maintenance_problems``, ``maintenance_plan`` and
-    ``command_log`` in turn; a rerun with the same options resumes after the last of them. A
-    problem on one server removes only the work that it affects.
+    Stores ``maintenance_databases``, ``maintenance_problems``, one ``maintenance_<task>`` table
+    per task, ``maintenance_plan`` and ``command_log``. A rerun with the same options does only
+    the steps that are missing. A problem on a server removes only the work that it affects.
     """
     table = partial(load, spark, data_dir)
-    servers, catalog, objects = table("fleet_servers"), table("db_catalog"), table("db_objects")
+    servers, catalog = table("fleet_servers"), table("db_catalog")
     journal = Journal.open(spark, out_dir, "maintenance", as_of, data_dir, options)
     chosen = journal.keep("maintenance_databases", chosen_databases(servers, catalog))
-    problems = journal.keep("maintenance_problems", setup_problems(servers, catalog, chosen))
-
-    safely_named = chosen.withColumn("safe_name", F.upper(file_safe("database_name"))).join(
-        problems, ["instance_id", "safe_name"], "left_anti"
+    objects = targets.objects_in(table("db_objects"), targets.writable(chosen), servers)
+    marked = catalog.join(chosen.select(*DATABASE, "rule_position"), DATABASE, "left")
+    collisions = databases.name_collisions(marked, F.col("rule_position").isNotNull())
+    safely_named = chosen.withColumn("safe_name", databases.safe_name()).join(
+        collisions, ["instance_id", "safe_name"], "left_anti"
     )
-    index_work, statistics_work = index_and_statistics_commands(chosen, servers, objects, options)
-    commands = {
-        "integrity": plan_database_checks(chosen, servers, table("command_log"), options.integrity),
-        "index": index_work,
-        "statistics": statistics_work,
-        "backup": backup_commands(safely_named, servers, table("backup_history"), options, as_of),
+    history, log = table("backup_history"), table("command_log")
+    steps = {
+        "problems": partial(setup_problems, servers, catalog, collisions),
+        "integrity": partial(plan_database_checks, chosen, servers, log, options.integrity),
+        "index": partial(index_commands, objects, servers, options.index),
+        "statistics": partial(statistics_commands, objects, servers, options.statistics),
+        "backup": partial(backup_commands, safely_named, servers, history, options, as_of),
     }
-    work = objects.select("instance_id").union(chosen.select("instance_id"))
-    plan = in_run_order(commands, chosen, Groups.measure(work, ["instance_id"]), options)
-    return journal.record(plan).select(
+
+    def run_step(name: str) -> DataFrame:
+        return journal.keep(f"maintenance_{name}", steps[name]())
+
+    *planned, _ = together(spark, [partial(run_step, s) for s in (*options.tasks, "problems")])
+    commands = dict(zip(options.tasks, planned))
+    if {"index", "statistics"} <= commands.keys():
+        commands["statistics"] = not_refreshed_by(commands["statistics"], commands["index"])
+    return journal.record(in_run_order(commands, chosen, options)).select(
         "instance_id", "run_order", "task", "database_name", "command_type", "command"
     )

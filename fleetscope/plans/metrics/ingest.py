@@ -33,16 +33,19 @@ def reply_points(replies: DataFrame) -> DataFrame:
         labels_text(label_map).alias("labels"),
         "result.values",
     )
-    epoch_seconds = F.get("pair", 0).try_cast("decimal(15, 3)")
-    return series.select("*", F.posexplode("values").alias("i", "pair")).select(
+    point = F.struct(
+        F.timestamp_seconds(F.get("pair", 0).try_cast("decimal(15, 3)")).alias("ts"),
+        parse_sample_value(F.get("pair", 1)).alias("sample_value"),
+    )
+    pairs = series.select("*", F.posexplode("values").alias("i", "pair"))
+    return with_computed(pairs, "point", point).select(
         "landing_id",
         "result_no",
         (F.col("i") + 1).alias("point_no"),
         "metric",
         "label_map",
         "labels",
-        F.timestamp_seconds(epoch_seconds).alias("ts"),
-        parse_sample_value(F.get("pair", 1)).alias("sample_value"),
+        "point.*",
     )
 
 
@@ -87,7 +90,9 @@ def series_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reply_points(replies).drop("label_map")
 
 
-def scrape_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scrape_archive_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load archived scrapes into a typed sample table.
 
     Adds to ``scraped_samples`` and ``rejected_scrape_lines`` only what comes from files that

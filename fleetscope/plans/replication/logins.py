@@ -31,9 +31,8 @@ def server_objects(servers: DataFrame) -> DataFrame:
     """Two rows per server: the lower-cased ``names`` of its logins, and those of its jobs."""
     logins = F.filter("members", lambda member: member.kind == "login")["name"]
     by_kind = F.create_map(F.lit("login"), logins, F.lit("job"), F.col("agent_jobs.name"))
-    return servers.select("instance_id", F.explode(by_kind).alias("object_kind", "names")).withColumn(
-        "names", F.coalesce(F.transform("names", lambda name: F.lower(name)), F.array())
-    )
+    objects = servers.select("instance_id", F.explode(by_kind).alias("object_kind", "names"))
+    return objects.withColumn("names", F.coalesce(F.transform("names", F.lower), F.array()))
 
 
 def object_differences(servers: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def hosted_replicas(servers: DataFrame) -> DataFrame:
 
 def replica_status(states: DataFrame, servers: DataFrame) -> DataFrame:
     """Each polled state with the server and settings of its replica; unlisted replicas drop out."""
-    polls = states.select(*POLLED_STATE, "group_id", "database_name", *_HEALTH, *_PROGRESS, *_QUEUES)
+    polls = states.select(
+        *POLLED_STATE, "group_id", "database_name", *_HEALTH, *_PROGRESS, *_QUEUES
+    )
     return (
         polls.distinct()
         .join(hosted_replicas(servers), REPLICA)

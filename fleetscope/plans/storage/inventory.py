@@ -71,7 +71,8 @@ def apply_tag_requests(
     history = tags.withColumn("is_removal", F.lit(False)).unionByName(
         actions.join(volumes, "volume_id", "left_semi"), allowMissingColumns=True
     )
-    remaining = latest(history, TAG, "landed_at", "is_removal", "landing_id").where("NOT is_removal")
+    last_actions = latest(history, TAG, "landed_at", "is_removal", "landing_id")
+    remaining = last_actions.where("NOT is_removal")
     invalid = rejects(parsed.where(problem.isNotNull()), problem, F.to_json("doc"))
     return remaining.select(*TAG, "tag_value"), unreadable_json(requests).unionByName(invalid)
 

@@ -43,7 +43,10 @@ def busiest_periods(
     perf: DataFrame, measures: Sequence[str], resolution: timedelta, k: int
 ) -> DataFrame:
     """Per kind of resource and measure, the ``k`` periods with the highest mean."""
-    means = [F.struct(F.lit(m).alias("measure"), F.col(f"mean_{m}").alias("mean_value")) for m in measures]
+    means = [
+        F.struct(F.lit(m).alias("measure"), F.col(f"mean_{m}").alias("mean_value"))
+        for m in measures
+    ]
     periods = (
         period_means(perf, ["kind", "resource_id"], measures, resolution)
         .select("*", F.inline(F.array(*means)))

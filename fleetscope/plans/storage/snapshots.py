@@ -49,7 +49,7 @@ def expired_snapshots(
         age_days.cast("int").alias("age_days"),
     )
     # An array's snapshots come from one file, which a single task holds in any case.
-    arrays = Groups(("array_name",), skewed=False)
+    arrays = Groups.small(["array_name"])
     undated = snapshots.where("created IS NULL")
     bad_times = rejects(undated, "unreadable time", F.to_json("item"), "item_no")
     return (

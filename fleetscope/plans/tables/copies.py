@@ -28,7 +28,7 @@ def rows_per_file(stored: DataFrame, n_files: int) -> DataFrame:
     """How many rows each of a striped copy's files holds; 0 where there were too few to fill it."""
     counts = stored.groupBy(F.input_file_name().alias("path")).count()
     number = F.regexp_extract("path", r"part-(\d+)[^/]*\z", 1).cast("int") + 1
-    numbers = stored.sparkSession.range(1, n_files + 1).select(F.col("id").cast("int").alias("file_no"))
+    numbers = stored.sparkSession.range(1, n_files + 1).selectExpr("int(id) AS file_no")
     return numbers.join(counts.withColumn("file_no", number), "file_no", "left").select(
         "file_no", F.coalesce("count", F.lit(0)).alias("row_count")
     )
@@ -40,10 +40,10 @@ def verify_command_log(source: DataFrame, copies: Mapping[str, DataFrame]) -> Da
         F.sum(F.char_length("command")).alias("command_chars"),
         F.max("start_time").alias("last_start"),
     )
-    reports = [
-        compare_digests(source, copy, ["instance_id"], *measures).select(F.lit(name).alias("copy_name"), "*")
-        for name, copy in copies.items()
-    ]
+    reports = []
+    for name, copy in copies.items():
+        report = compare_digests(source, copy, ["instance_id"], *measures)
+        reports.append(report.select(F.lit(name).alias("copy_name"), "*"))
     return reduce(DataFrame.union, reports)
 
 

@@ -41,7 +41,7 @@ def measure(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def table_materialize(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str | None = None
 ) -> DataFrame:
-    """Create a table of volume samples, append all other samples and empty it, measuring each stage."""
+    """Create a table of volume samples, append all others and empty it, measuring each stage."""
     if name is None:
         name = f"{database_for(spark, output_dir(spark, out_dir))}.samples_{uuid.uuid4().hex[:8]}"
     perf = load(spark, data_dir, "storage_perf")

@@ -49,7 +49,9 @@ def store_by_day(rows: DataFrame, name: str, folder: str, time_column: str) -> N
     dated.write.saveAsTable(name, format="parquet", partitionBy="row_date", path=folder)
 
 
-def purge(spark: SparkSession, name: str, time_column: str, cutoff: datetime, spare_dir: str) -> None:
+def purge(
+    spark: SparkSession, name: str, time_column: str, cutoff: datetime, spare_dir: str
+) -> None:
     """Remove the rows before ``cutoff`` from a table made by ``store_by_day``.
 
     What remains of the cutoff's own day moves to a new folder in ``spare_dir``.

@@ -8,5 +8,7 @@ from pyspark.sql import SparkSession
 def database_for(spark: SparkSession, out_dir: str) -> str:
     """The name of the catalog database that keeps its tables in ``out_dir``; made on first use."""
     name = f"fleetscope_{hashlib.sha256(out_dir.encode()).hexdigest()[:16]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{folder}}", folder=f"{out_dir}/tables")
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{folder}}", folder=f"{out_dir}/tables"
+    )
     return name

@@ -34,7 +34,9 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def list_files(spark: SparkSession, folder: str, wildcard: str, modified_after: datetime) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, wildcard: str, modified_after: datetime
+) -> DataFrame:
     """The non-empty files at any depth whose path matches and that changed after a time.
 
     The content column is never selected, so no file is opened.

@@ -74,7 +74,8 @@ class _Writes:
             return rows.select(schema.names) if schema else rows.drop("write")
         if schema is None:
             raise FileNotFoundError(f"nothing complete is stored in {self.root}")
-        return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(1).select(columns).limit(0)
 
 
 class VersionedTable(_Writes):
@@ -111,7 +112,9 @@ class GrowingTable(_Writes):
 
     def last_part(self) -> str | None:
         """The greatest name of a complete part."""
-        complete = (key for key, folder in reversed(self._attempts()) if self._marked(folder, _COMPLETE))
+        complete = (
+            key for key, folder in reversed(self._attempts()) if self._marked(folder, _COMPLETE)
+        )
         return next(complete, None)
 
     def add(self, part: str, rows: DataFrame) -> DataFrame:

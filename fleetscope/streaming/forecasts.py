@@ -52,8 +52,10 @@ def metric_store(spark: SparkSession, out_dir: str) -> GrowingTable:
     return GrowingTable(spark, f"{out_dir}/metric_store", _STORE)
 
 
-def retained_samples(spark: SparkSession, out_dir: str, retention: timedelta = RETENTION) -> DataFrame:
-    """The store's rows within ``retention`` of its newest. Its oldest part may hold earlier ones."""
+def retained_samples(
+    spark: SparkSession, out_dir: str, retention: timedelta = RETENTION
+) -> DataFrame:
+    """The store's rows within ``retention`` of its newest; its oldest part may reach further."""
     store = metric_store(spark, out_dir)
     if not (newest := store.last_part()):
         return store.read()

@@ -30,7 +30,7 @@ def rejected_samples(feed: DataFrame) -> DataFrame:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each sample once, when its time is settled: the earliest delivery, then the greatest value."""
+    """Each settled sample once: its earliest delivery, and of those the greatest value."""
     samples = accepted_samples(feed).drop("label_map")
     winner = F.min(F.struct("received_at", (-F.col("sample_value")).alias("negated")))
     return (
@@ -98,10 +98,13 @@ def _window_points(samples: DataFrame, feed: DataFrame, window: Column) -> DataF
 
 
 def start_collect(samples: DataFrame, sink: Sink) -> list[StreamingQuery]:
-    """Collect each sample once in ``samples``, laid out by day; others go to ``rejected_samples``."""
+    """Collect each sample once in ``samples``, laid out by day.
+
+    Late and unusable samples go to ``rejected_samples``, with the reason.
+    """
     by_day = first_deliveries(samples).withColumn("day", utc_date("ts"))
     return [
-        sink.append(by_day, "samples", partition_by=["day"]),
+        sink.append(by_day, "samples", partition_by="day"),
         sink.append(rejected_samples(samples), "rejected_samples"),
     ]
 

@@ -83,7 +83,9 @@ def redo_catchup(states: DataFrame, counters: DataFrame, every: timedelta) -> Da
     )
     ts = F.col("ts")
     current = find("readings", lambda r: r.ts == ts)
-    previous = F.array_max(F.filter("readings", lambda r: (r.ts < ts) & (r.ts >= shifted(ts, -MAX_GAP))))
+    previous = F.array_max(
+        F.filter("readings", lambda r: (r.ts < ts) & (r.ts >= shifted(ts, -MAX_GAP)))
+    )
     per_second = (current.cntr_value - previous.cntr_value) / seconds_between(previous.ts, ts)
     rate = F.col("redo_kb_per_sec")
     return (
@@ -99,7 +101,9 @@ def redo_catchup(states: DataFrame, counters: DataFrame, every: timedelta) -> Da
     )
 
 
-def start_counter_deltas(counters: DataFrame, sink: Sink, n_shards: int = 128) -> list[StreamingQuery]:
+def start_counter_deltas(
+    counters: DataFrame, sink: Sink, n_shards: int = 128
+) -> list[StreamingQuery]:
     """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive.
 
     ``n_shards`` should be a few times the cluster's cores, and must not change between restarts.

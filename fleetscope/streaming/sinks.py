@@ -1,6 +1,7 @@
 """Starting a stream into a stored table, with its checkpoint beside it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,25 +10,34 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetscope.streaming.feeds import interval
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Sink:
-    """Where a streaming job keeps its tables and checkpoints, and how often it runs a batch.
+    """Where a streaming job keeps its tables and checkpoints, and how it runs.
 
-    Without ``every``, it works through what has arrived and then stops.
+    Attributes:
+        out_dir: A folder that all executors share.
+        every: How often to run a batch. Without it, the job catches up and then stops.
+        state_partitions: How many tasks share the job's state; fixed at its first start. By
+            default the session's shuffle partitions if they were set, else one per core.
     """
 
     out_dir: str
     every: timedelta | None = None
+    state_partitions: int | None = None
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
         return f"{self.out_dir}/{table}"
 
-    def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, table: str, partition_by: str | None = None
+    ) -> StreamingQuery:
         """Append a stream to a Parquet table, each row exactly once."""
-        writer = self._writer(rows, table)
-        return writer.start(self.path(table), "parquet", partitionBy=list(partition_by) or None)
+        with self._writer(rows, table) as writer:
+            return writer.start(self.path(table), "parquet", partitionBy=partition_by)
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame], None]
@@ -40,13 +50,25 @@ class Sink:
             finally:
                 batch.unpersist()
 
-        return self._writer(rows, name).foreachBatch(handle_cached).start()
+        with self._writer(rows, name) as writer:
+            return writer.foreachBatch(handle_cached).start()
 
-    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
+    @contextmanager
+    def _writer(self, rows: DataFrame, name: str) -> Iterator[DataStreamWriter]:
+        """A writer to start inside the block, since a query copies the session's settings."""
         writer = rows.writeStream.option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}")
-        if self.every is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=interval(self.every))
+        trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
+        spark = rows.sparkSession
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS, None)
+        partitions = self.state_partitions or configured or spark.sparkContext.defaultParallelism
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        try:
+            yield writer.trigger(**trigger)
+        finally:
+            if configured:
+                spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+            else:
+                spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -23,7 +23,9 @@ def one_of(name: str, value: object, allowed: Collection) -> dict[str, bool]:
     return {f"{name} must be one of {', '.join(map(str, allowed))}": value in allowed}
 
 
-def within(name: str, value: float | None, low: float, high: float | None = None) -> dict[str, bool]:
+def within(
+    name: str, value: float | None, low: float, high: float | None = None
+) -> dict[str, bool]:
     """The condition that an option is unset or lies between two inclusive bounds."""
     if high is None:
         return {f"{name} must be at least {low}": value is None or value >= low}

@@ -33,12 +33,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> int:
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(
+        expected_rows
+    ), f"{len(actual_rows)} != {len(expected_rows)} rows"
     return len(actual_rows)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, "time" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
+    return [
+        (f.name, "time" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema
+    ]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
