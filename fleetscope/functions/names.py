@@ -69,5 +69,5 @@ def matches_wildcard(name: Column | str, wildcard: str) -> Column:
 
 
 def matches_whole(text: Column, regex: Column | str) -> Column:
-    """Whether a regular expression matches all of the text."""
-    return F.regexp_like(text, F.concat(F.lit(r"(?s)\A(?:"), F.lit(regex), F.lit(r")\z")))
+    """Whether a regular expression matches all of the text. Only a line feed ends a line."""
+    return F.regexp_like(text, F.concat(F.lit(r"(?d)\A(?:"), F.lit(regex), F.lit(r")\z")))

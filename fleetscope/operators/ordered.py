@@ -18,6 +18,7 @@ from fleetscope.sources.workspace import checkpointed
 # Session setting: a task with at most this many rows is never worth splitting.
 SPLIT_ABOVE_ROWS_SETTING = "spark.fleetscope.splitAboveRows"
 _DEFAULT_SPLIT_ABOVE_ROWS = 100_000
+_BUCKETS_PER_TASK = 16
 _SLICES_PER_TASK = 4
 
 _SLICE = "_slice"
@@ -76,34 +77,33 @@ def last_before(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Groups:
-    """The columns that rows are grouped by, and how unevenly a shuffle by them would fill tasks.
+    """The columns that rows are grouped by, and where groups are too large for one task.
 
     Attributes:
         keys: The grouping columns.
-        n_tasks: The number of shuffle tasks that was measured.
-        overloads: For each overloaded task, how many even shares it would get.
+        n_buckets: The number of hash buckets that the groups were counted in.
+        overloads: For each bucket that alone would overfill a task, its size in average buckets.
     """
 
     keys: tuple[str, ...]
-    n_tasks: int = 1
+    n_buckets: int = 1
     overloads: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> "Groups":
-        """Find out, with one narrow pass, whether a shuffle by ``keys`` would overload a task.
+        """Find out, with one narrow pass, whether a group has more than one task's share of rows.
 
         ``rows`` may be a cheaper stand-in for the rows that will be grouped, such as the table
         they derive from; ``weight`` is then the number of rows that each one stands for.
         """
-        settings = rows.sparkSession.conf
-        n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
-        floor = int(settings.get(SPLIT_ABOVE_ROWS_SETTING, str(_DEFAULT_SPLIT_ABOVE_ROWS)))
-        per_task = rows.groupBy(_task(keys, n_tasks)).agg(F.sum(F.lit(weight)))
-        loads = {task: load for task, load in per_task.collect() if load}
-        share = sum(loads.values()) / n_tasks
-        limit = max(floor, 2 * share)
-        overloads = {task: math.ceil(load / share) for task, load in loads.items() if load > limit}
-        return cls(tuple(keys), n_tasks, overloads)
+        n_buckets = _BUCKETS_PER_TASK * shuffle_tasks(rows)
+        per_bucket = rows.groupBy(_bucket(keys, n_buckets)).agg(F.sum(F.lit(weight)))
+        sizes = {bucket: size for bucket, size in per_bucket.collect() if size}
+        average = sum(sizes.values()) / n_buckets
+        floor = rows.sparkSession.conf.get(SPLIT_ABOVE_ROWS_SETTING, str(_DEFAULT_SPLIT_ABOVE_ROWS))
+        limit = max(int(floor), _BUCKETS_PER_TASK * average)
+        overloads = {b: math.ceil(size / average) for b, size in sizes.items() if size > limit}
+        return cls(tuple(keys), n_buckets, overloads)
 
     @classmethod
     def small(cls, keys: Sequence[str]) -> "Groups":
@@ -118,13 +118,13 @@ class Groups:
         """Join rows to a table with one row per group, by an inner or left join.
 
         Spark splits a skewed join by itself only if both sides come straight from a shuffle, and
-        not, for example, if one is an aggregate by the same keys. So the rows of overloaded tasks
-        are salted here. Only their groups are repeated, which about doubles ``per_group`` at most.
+        not, for example, if one is an aggregate by the same keys. So overloaded buckets are salted
+        here. Only their groups are repeated, which about doubles ``per_group`` at most.
         """
         if not self.overloads:
             return rows.join(per_group, list(self.keys), how)
-        shares = F.map_from_arrays(F.lit([*self.overloads]), F.lit([*self.overloads.values()]))
-        n_salts = F.coalesce(F.try_element_at(shares, _task(self.keys, self.n_tasks)), F.lit(1))
+        sizes = F.map_from_arrays(F.lit([*self.overloads]), F.lit([*self.overloads.values()]))
+        n_salts = F.coalesce(F.try_element_at(sizes, _bucket(self.keys, self.n_buckets)), F.lit(1))
         salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), n_salts))
         repeated = per_group.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
@@ -151,7 +151,7 @@ class Groups:
     ) -> DataFrame:
         # Slice borders are sampled, so they are fixed by a checkpoint before being used twice.
         sliced = checkpointed(
-            rows.repartitionByRange(_SLICES_PER_TASK * self.n_tasks, *self.keys, *order)
+            rows.repartitionByRange(_SLICES_PER_TASK * shuffle_tasks(rows), *self.keys, *order)
             .sortWithinPartitions(*self.keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
             .withColumn(_POSITION, F.monotonically_increasing_id())
@@ -181,8 +181,13 @@ class Groups:
         )
 
 
-def _task(keys: Sequence[str], n_tasks: int) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(n_tasks))
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks a shuffle of these rows has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bucket(keys: Sequence[str], n_buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(n_buckets))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -26,6 +26,7 @@ BAND = ["yhat", "yhat_lower", "yhat_upper"]
 NEGLIGIBLE = 1e-6
 
 _BLOCKS = 8
+# A residual below this share of the variation is the rounding error of an exact fit.
 _EXACT_FIT = 1e-13
 
 
@@ -74,21 +75,19 @@ def rolling_bands(
     pieces = _pieces(points, keys, model.lookback)
     if since is not None:
         pieces = pieces.where(F.col("block") > micros(since - model.lookback / _BLOCKS))
-    sums = _trailing_sums(pieces, keys)
-
-    n, x, y = F.col("n"), F.col("x"), F.col("y")
-    sxx, sxy, syy = F.col("xx") - x * x / n, F.col("xy") - x * y / n, F.col("yy") - y * y / n
-    slope = F.when(n >= 3, F.try_divide(sxy, sxx))
-    residual = syy - slope * sxy
-    sigma = F.when(residual > _EXACT_FIT * F.col("yy"), F.sqrt(F.try_divide(residual, n - 2)))
-    centre = F.col("origin_y") + y / n + slope * (F.col("dx") + micros(model.horizon) - x / n)
-    fits = sums.select(
-        *keys,
-        F.timestamp_micros("until").alias("ts"),
-        F.col("mean_y").alias("sample_value"),
-        n.alias("n_points"),
-        centre.alias("centre"),
-        sigma.otherwise(0.0).alias("sigma"),
+    fits = (
+        _trailing_sums(pieces, keys)
+        .selectExpr("*", "xx - x * x / n AS sxx", "xy - x * y / n AS sxy", "yy - y * y / n AS syy")
+        .selectExpr("*", "CASE WHEN n >= 3 THEN try_divide(sxy, sxx) END AS slope")
+        .selectExpr("*", "syy - slope * sxy AS residual")
+        .selectExpr(
+            *keys,
+            "timestamp_micros(until) AS ts",
+            "mean_y AS sample_value",
+            "n AS n_points",
+            f"origin_y + y / n + slope * (dx + {micros(model.horizon)} - x / n) AS centre",
+            f"if(residual > {_EXACT_FIT} * yy, sqrt(try_divide(residual, n - 2)), 0) AS sigma",
+        )
     )
     floored = {
         name: F.when(value < NEGLIGIBLE, 0.0).otherwise(value)
@@ -130,48 +129,51 @@ def _pieces(points: DataFrame, keys: Sequence[str], lookback: timedelta) -> Data
     time ``until``; the earlier pieces leave it then.
     """
     span, width = micros(lookback), micros(lookback / _BLOCKS)
-    at = F.unix_micros("ts")
-    placed = points.select(
+    placed = points.selectExpr(
         *keys,
-        floor_micros(at, lookback / _BLOCKS).alias("home"),
-        F.pmod(at, F.lit(width)).alias("offset"),
-        "sample_value",
+        f"pmod(unix_micros(ts), {width}) AS x",
+        f"unix_micros(ts) - pmod(unix_micros(ts), {width}) AS home",
+        "sample_value AS y",
     )
-    block, delay = F.col("home") + F.col("delay"), F.col("delay")
-    single_points = placed.withColumn("delay", F.explode(F.lit([0, span]))).select(
+    single_points = placed.selectExpr("*", f"explode(array(0, {span})) AS delay").selectExpr(
         *keys,
-        block.alias("block"),
-        (delay == 0).alias("is_own"),
-        (block + F.col("offset")).alias("until"),
-        F.lit(1).alias("count"),
-        (F.col("offset") - delay).cast("double").alias("mean_x"),
-        F.col("sample_value").alias("mean_y"),
-        *[F.lit(0.0).alias(name) for name in ("sxx", "sxy", "syy")],
+        "home + delay AS block",
+        "delay = 0 AS is_own",
+        "home + delay + x AS until",
+        "1 AS size",
+        "x - delay AS mean_x",
+        "y AS mean_y",
+        "0 AS var_x",
+        "0 AS covar",
+        "0 AS var_y",
     )
-    count, value = F.count("*"), F.col("sample_value")
-    # Rounding can carry the mean of equal values away from them.
-    mean_value = F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    moments = [
+        "count(*) AS size",
+        "avg(x) AS mean_x",
+        # Rounding could carry the mean of equal values away from them.
+        "least(greatest(avg(y), min(y)), max(y)) AS mean_y",
+        "var_pop(x) AS var_x",
+        "covar_pop(x, y) AS covar",
+        "var_pop(y) AS var_y",
+    ]
     whole_blocks = (
         placed.groupBy(*keys, "home")
-        .agg(
-            count.alias("count"),
-            F.avg("offset").alias("mean_x"),
-            mean_value.alias("mean_y"),
-            (F.var_pop("offset") * count).alias("sxx"),
-            (F.covar_pop("offset", "sample_value") * count).alias("sxy"),
-            (F.var_pop("sample_value") * count).alias("syy"),
-        )
-        .withColumn("delay", F.explode(F.lit(list(range(width, span, width)))))
-        .withColumns(
-            {
-                "block": block,
-                "is_own": F.lit(False),
-                "until": block + width,
-                "mean_x": F.col("mean_x") - delay,
-            }
+        .agg(*map(F.expr, moments))
+        .selectExpr("*", f"explode(sequence({width}L, {span - width}L, {width}L)) AS delay")
+        .selectExpr(
+            *keys,
+            "home + delay AS block",
+            "false AS is_own",
+            f"home + delay + {width} AS until",
+            "size",
+            "mean_x - delay AS mean_x",
+            "mean_y",
+            "var_x",
+            "covar",
+            "var_y",
         )
     )
-    return single_points.unionByName(whole_blocks.select(single_points.columns))
+    return single_points.unionByName(whole_blocks)
 
 
 def _trailing_sums(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -180,31 +182,32 @@ def _trailing_sums(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     They are taken about the block's first own point. That lies in the look-back of all the
     others, which keeps the sums small and makes those of a constant series exactly zero.
     """
-    block = Window.partitionBy(*keys, "block")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    forwards = block.orderBy("until", "is_own").rowsBetween(*so_far)
-    backwards = block.orderBy(F.desc("until"), F.desc("is_own")).rowsBetween(*so_far)
-    own, count, dx, dy = F.col("is_own"), F.col("count"), F.col("dx"), F.col("dy")
-
-    def origin(column: str) -> Column:
-        return F.first(F.when(own, F.col(column)), ignorenulls=True).over(forwards)
-
-    def trailing(term: Column) -> Column:
-        joined = F.sum(F.when(own, term)).over(forwards)
-        not_yet_left = F.sum(F.when(own, 0).otherwise(term)).over(backwards)
-        return joined + not_yet_left
-
+    block = ", ".join([*keys, "block"])
+    forwards, backwards = (
+        f"OVER (PARTITION BY block_hash, {block} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+        for order in ("until, is_own", "until DESC, is_own DESC")
+    )
     terms = {
-        "n": count,
-        "x": count * dx,
-        "y": count * dy,
-        "xx": F.col("sxx") + count * dx * dx,
-        "xy": F.col("sxy") + count * dx * dy,
-        "yy": F.col("syy") + count * dy * dy,
+        "n": "size",
+        "x": "size * dx",
+        "y": "size * dy",
+        "xx": "size * (var_x + dx * dx)",
+        "xy": "size * (covar + dx * dy)",
+        "yy": "size * (var_y + dy * dy)",
     }
+    joined_plus_not_yet_left = [
+        f"sum(if(is_own, {term}, 0)) {forwards} + sum(if(is_own, 0, {term})) {backwards} AS {name}"
+        for name, term in terms.items()
+    ]
+    # The hash leads the sort, so that most comparisons need not look at the series' labels.
     return (
-        pieces.withColumns({"dx": F.col("mean_x") - origin("mean_x"), "origin_y": origin("mean_y")})
-        .withColumn("dy", F.col("mean_y") - F.col("origin_y"))
-        .withColumns({name: trailing(term) for name, term in terms.items()})
-        .where(own)
+        pieces.selectExpr("*", f"xxhash64({block}) AS block_hash")
+        .selectExpr(
+            "*",
+            f"first(if(is_own, mean_x, NULL)) IGNORE NULLS {forwards} AS origin_x",
+            f"first(if(is_own, mean_y, NULL)) IGNORE NULLS {forwards} AS origin_y",
+        )
+        .selectExpr("*", "mean_x - origin_x AS dx", "mean_y - origin_y AS dy")
+        .selectExpr("*", *joined_plus_not_yet_left)
+        .where("is_own")
     )

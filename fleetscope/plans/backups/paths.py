@@ -11,7 +11,6 @@ from fleetscope.functions.names import UNSAFE_IN_FILE_NAMES, file_safe
 from fleetscope.functions.numbers import int_div
 from fleetscope.functions.templates import fixed_text, render, tokens_in
 from fleetscope.functions.times import utc_text
-from fleetscope.operators.columns import with_computed
 from fleetscope.operators.ordered import Groups
 from fleetscope.plans.backups.history import DIFFERENTIAL, FULL, LOG, is_type
 from fleetscope.plans.maintenance.databases import candidates
@@ -26,6 +25,11 @@ MAX_FILES = 64
 _SHORTEST_NAME = 20
 _ELLIPSIS = "..."
 
+# Control characters, which no path can hold, keep the place of the two parts of a file name that
+# are settled last. That way the name is built only once for all of a backup's files.
+_DATABASE_PLACE = "\x01"
+_DIGIT_PLACE = "\x02"
+
 # Where each part of a time stands in ``yyyy-MM-dd HH:mm:ss``: position and length.
 _TIME_TOKENS = {
     "year": (1, 4),
@@ -35,8 +39,8 @@ _TIME_TOKENS = {
     "minute": (15, 2),
     "second": (18, 2),
 }
-_NAME_TOKENS = ("owner", "server", "instance", "cluster", "group", "database", "type", "copy_only")
-DIRECTORY_TOKENS = frozenset({*_NAME_TOKENS, "major_version", *_TIME_TOKENS})
+_NAME_TOKENS = ("owner", "server", "instance", "cluster", "group", "database", "major_version")
+DIRECTORY_TOKENS = frozenset({*_NAME_TOKENS, *_TIME_TOKENS, "type", "copy_only"})
 FILE_TOKENS = DIRECTORY_TOKENS | {"file_number", "extension"}
 
 
@@ -102,74 +106,69 @@ def stripe_directory(directories: Column, file_number: Column) -> Column:
     return F.get(directories, position.cast("int"))
 
 
+def name_tokens() -> Column:
+    """The tokens that all backups of a database share, from its catalog row and server layout."""
+    server, group = F.col("full_name"), F.col("group_name")
+    own = F.replace(server, F.lit("\\"), F.lit("$"))
+    values = {
+        "owner": F.when(group.isNull(), own).otherwise(F.concat_ws("$", "cluster_name", group)),
+        "server": F.substring_index(server, "\\", 1),
+        "instance": F.when(server.contains("\\"), F.substring_index(server, "\\", -1)),
+        "cluster": F.col("cluster_name"),
+        "group": group,
+        "database": file_safe("database_name"),
+        "major_version": F.col("major_version").cast("string"),
+    }
+    return F.struct(*[values[name].alias(name) for name in _NAME_TOKENS]).alias("tokens")
+
+
 def with_backup_names(
     backups: DataFrame, templates: PathTemplates, base_length: Column, n_files: Column
 ) -> DataFrame:
-    """Add each backup's ``name``: its ``folders``, its ``file`` and whether that ``is_shortened``.
+    """Add each backup's ``folders``, its ``file_name`` and whether that ``is_shortened``.
 
-    The rows are catalog rows joined with ``server_layouts``, and have ``type_name``,
-    ``is_copy_only`` and ``start_time``. If the path below a base directory of that length would
-    be too long, the file name loses the end of the database name.
+    The rows have ``name_tokens``, ``type_name``, ``is_copy_only`` and ``start_time``. If the path
+    below a base directory of that length would be too long, the file name loses the end of the
+    database name.
     """
-    tokens = F.col("tokens")
+    is_log = F.col("type_name") == "LOG"
     values = {
-        **{name: tokens[name] for name in FILE_TOKENS - _TIME_TOKENS.keys()},
-        **{name: F.substring(tokens["started"], *place) for name, place in _TIME_TOKENS.items()},
+        **{name: F.col("tokens")[name] for name in _NAME_TOKENS},
+        **{name: F.substring("started", *place) for name, place in _TIME_TOKENS.items()},
+        "type": F.col("type_name"),
+        "copy_only": F.when(F.col("is_copy_only"), "COPY_ONLY"),
+        "file_number": F.when(n_files > 1, _number_place(n_files)),
+        "extension": F.when(is_log, templates.log_extension).otherwise(templates.data_extension),
     }
     folders = F.array(*[render(folder, values) for folder in templates.directory.split("/")])
-    in_full = F.struct(folders.alias("folders"), render(templates.file_name, values).alias("file"))
-
-    below_base = F.concat_ws("/", F.lit(""), "in_full.folders", "in_full.file")
-    excess, database = base_length + F.length(below_base) - MAX_PATH_LENGTH, values["database"]
-    kept = F.greatest(F.length(database) - excess - len(_ELLIPSIS), F.lit(_SHORTEST_NAME))
-    cut = {"database": F.concat(F.left(database, kept), F.lit(_ELLIPSIS))}
-    file = F.when(excess > 0, render(templates.file_name, values | cut))
-    name = F.struct(
-        "in_full.folders",
-        F.coalesce(file, "in_full.file").alias("file"),
-        (excess > 0).alias("is_shortened"),
-    )
+    outline = render(templates.file_name, values | {"database": F.lit(_DATABASE_PLACE)})
+
+    def file_name(database: Column) -> Column:
+        return F.replace("outline", F.lit(_DATABASE_PLACE), database)
+
+    name, excess = values["database"], F.col("excess")
+    below_base = F.concat_ws("/", F.lit(""), "folders", file_name(name))
+    kept = F.greatest(F.length(name) - excess - len(_ELLIPSIS), F.lit(_SHORTEST_NAME))
+    fitted = F.when(excess > 0, F.concat(F.left(name, kept), F.lit(_ELLIPSIS))).otherwise(name)
     return (
-        backups.transform(with_computed, "tokens", _tokens(templates, n_files))
-        .transform(with_computed, "in_full", in_full)
-        .transform(with_computed, "name", name)
-        .drop("tokens", "in_full")
+        backups.withColumn("started", utc_text("start_time"))
+        .withColumns({"folders": folders, "outline": outline})
+        .withColumn("excess", base_length + F.length(below_base) - MAX_PATH_LENGTH)
+        .withColumns({"file_name": file_name(fitted), "is_shortened": excess > 0})
+        .drop("tokens", "started", "outline", "excess")
     )
 
 
 def backup_path(base: Column, file_number: Column, n_files: Column) -> Column:
     """The path of one of the files of a row from ``with_backup_names``."""
     place = _number_place(n_files)
-    file = F.replace("name.file", place, F.lpad(file_number.cast("string"), F.length(place), "0"))
-    parts = [base, "name.folders", file]
-    on_linux = base.startswith("/")
-    return F.when(on_linux, F.concat_ws("/", *parts)).otherwise(F.concat_ws("\\", *parts))
+    file = F.replace("file_name", place, F.lpad(file_number.cast("string"), F.length(place), "0"))
+    separator = F.when(base.startswith("/"), "/").otherwise("\\")
+    return F.call_function("concat_ws", separator, base, "folders", file)
 
 
 def _number_place(n_files: Column) -> Column:
-    """Stands in for the file number, so that a name is built only once for all its files."""
-    return F.repeat(F.lit("\0"), F.length(n_files.cast("string")))
-
-
-def _tokens(templates: PathTemplates, n_files: Column) -> Column:
-    server, group, is_log = F.col("full_name"), F.col("group_name"), F.col("type_name") == "LOG"
-    values = {
-        "owner": F.when(group.isNull(), F.translate(server, "\\", "$")).otherwise(
-            F.concat_ws("$", "cluster_name", group)
-        ),
-        "server": F.substring_index(server, "\\", 1),
-        "instance": F.when(server.contains("\\"), F.substring_index(server, "\\", -1)),
-        "cluster": F.col("cluster_name"),
-        "group": group,
-        "database": file_safe("database_name"),
-        "type": F.col("type_name"),
-        "copy_only": F.when(F.col("is_copy_only"), "COPY_ONLY"),
-        "major_version": F.col("major_version").cast("string"),
-        "started": utc_text("start_time"),
-        "file_number": F.when(n_files > 1, _number_place(n_files)),
-        "extension": F.when(is_log, templates.log_extension).otherwise(templates.data_extension),
-    }
-    return F.struct(*[value.alias(name) for name, value in values.items()])
+    return F.repeat(F.lit(_DIGIT_PLACE), F.length(n_files.cast("string")))
 
 
 def manifest(
@@ -183,15 +182,15 @@ def manifest(
         .distinct()
         .withColumn("is_copy_only", F.lit(False))
     )
-    nameable = catalog.select(*DATABASE, "group_name").where(file_safe("database_name") != "")
-    homes = nameable.join(server_layouts(servers).where(length("backup_dirs") > 0), "instance_id")
-    base, one = F.get("backup_dirs", 0), F.lit(1)
+    homes = (
+        catalog.where(file_safe("database_name") != "")
+        .join(server_layouts(servers).where(length("backup_dirs") > 0), "instance_id")
+        .select(*DATABASE, F.get("backup_dirs", 0).alias("base"), name_tokens())
+    )
+    base, one = F.col("base"), F.lit(1)
     placed = Groups.measure(history, DATABASE).look_up(backups, homes)
     return with_backup_names(placed, templates, F.length(base), one).select(
-        "backup_id",
-        *DATABASE,
-        backup_path(base, one, one).alias("backup_path"),
-        "name.is_shortened",
+        "backup_id", *DATABASE, backup_path(base, one, one).alias("backup_path"), "is_shortened"
     )
 
 

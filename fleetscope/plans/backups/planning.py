@@ -67,7 +67,7 @@ def skip_reason(kind: Column, policy: BackupPolicy, as_of: datetime) -> Column:
     """
     is_log, is_master = kind.isin(*LOG_KINDS), F.col("database_name") == "master"
     has_no_log_chain = unless_false(F.col("recovery_model") == "SIMPLE") | F.col("log_lsn").isNull()
-    is_impossible = F.when(is_log, is_master | has_no_log_chain).when(
+    is_impossible = F.when(is_log, has_no_log_chain | (is_master & F.col("is_system"))).when(
         kind == "DIFF", is_master | F.col("differential_base_lsn").isNull()
     )
     # Only these two kinds can be taken on a secondary, so only they follow the preference.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.kernels import sumsets
-from fleetscope.operators.ordered import Groups, row_number
+from fleetscope.operators.ordered import Groups, row_number, shuffle_tasks
 from fleetscope.sources.tables import DATABASE, load
 from fleetscope.sources.workspace import checkpointed
 
@@ -55,7 +55,6 @@ def _expanded_totals(chunks: DataFrame) -> DataFrame:
     def up_to(number: str) -> Column:
         return F.explode(F.sequence(F.lit(0), number))
 
-    n_tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     value, count = F.col("upper").cast(_EXACT) * sumsets.HALF + F.col("lower"), F.col("count")
     total = F.sum(count) * F.sum(value * count) - F.sum(value * count * count)
     return (
@@ -65,7 +64,7 @@ def _expanded_totals(chunks: DataFrame) -> DataFrame:
         .withColumn("low_no", up_to("middle_no"))
         .join(chunk_as("low"), [*DATABASE, "low_no"])
         .select(*DATABASE, "low", "middle", "high")
-        .repartition(n_tasks)
+        .repartition(shuffle_tasks(chunks))
         .mapInPandas(sumsets.triple_sum_counts, _SUM_COUNTS)
         .groupBy(*DATABASE, "upper", "lower")
         .agg(F.sum("count").alias("count"))

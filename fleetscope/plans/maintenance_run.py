@@ -126,6 +126,7 @@ def backup_commands(
     type_name = F.when(kind.isin(*planning.LOG_KINDS), "LOG").when(kind == "DIFF", "DIFF")
     described = due.withColumns(
         {
+            "tokens": paths.name_tokens(),
             "type_name": type_name.otherwise("FULL"),
             "is_copy_only": kind.isin(*planning.COPY_ONLY_KINDS),
             "start_time": instant(as_of),

@@ -31,13 +31,14 @@ _SERIES = ["label_set", "instance_id", "metric"]
 class View:
     """What a dashboard shows: a span of time up to ``end``, and which instances.
 
-    ``instances`` is a regular expression for the whole ``sql_instance`` label.
+    ``instances`` is a regular expression for the whole ``sql_instance`` label. Without one, every
+    instance that has a name is shown.
     """
 
     end: datetime = AS_OF
     span: timedelta = timedelta(hours=12)
     step: timedelta = timedelta(minutes=1)
-    instances: str = ".+"
+    instances: str | None = None
 
     def __post_init__(self) -> None:
         require(
@@ -76,9 +77,14 @@ def io_lines(samples: DataFrame, view: View, window: timedelta) -> DataFrame:
 
 
 def _points(samples: DataFrame, view: View, metrics: Sequence[str], by: list[str]) -> DataFrame:
-    shown = F.col("metric").isin(*metrics) & matches_whole(F.col("sql_instance"), view.instances)
-    labelled = samples.withColumns({name: label("label_map", name) for name in by}).where(shown)
-    return distinct_points(labelled.withColumn("label_set", labels_hash("label_map")), _SERIES + by)
+    instance = F.col("sql_instance")
+    is_shown = instance != "" if view.instances is None else matches_whole(instance, view.instances)
+    labelled = (
+        samples.withColumns({name: label("label_map", name) for name in by})
+        .where(F.col("metric").isin(*metrics) & is_shown)
+        .withColumn("label_set", labels_hash("label_map"))
+    )
+    return distinct_points(labelled, _SERIES + by)
 
 
 def _lines(contributions: DataFrame, by: list[str], value: Column) -> DataFrame:
@@ -88,7 +94,7 @@ def _lines(contributions: DataFrame, by: list[str], value: Column) -> DataFrame:
 def dashboard_cpu_panel(
     spark: SparkSession,
     data_dir: str,
-    view: View = View(),
+    view: View = View(instances=".+"),
     tolerance: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Compute the CPU line of every instance; a sample is drawn for at most ``tolerance``."""

@@ -2,8 +2,8 @@
 
 Tables are partitioned by day, so a purge drops whole days from the catalog and rewrites at most
 the one day that holds the cutoff. Each of these is a single catalog change, so a stop at any
-point loses no row that should stay. The tables are external: no file is deleted, and the
-folders that were let go are listed for the storage's own housekeeping.
+point loses no row that should stay. The tables are external, so no file is deleted;
+``released_folders`` tells housekeeping what it may remove.
 """
 
 import uuid
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import AS_OF
 from fleetscope.functions.times import as_utc, instant, utc_date
 from fleetscope.sources.catalog import database_for
+from fleetscope.sources.folders import child_names
 from fleetscope.sources.tables import SCHEMAS, load
 from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
@@ -42,19 +43,19 @@ RETENTIONS = (
 )
 
 
-def store_by_day(rows: DataFrame, name: str, folder: str, time_column: str) -> None:
-    """Create an external table that is partitioned by ``row_date``, the UTC day of a column."""
+def store_by_day(rows: DataFrame, name: str, home: str, time_column: str) -> None:
+    """Create an external table below ``home``, partitioned by a column's UTC ``row_date``."""
     # Rebalancing gives a quiet day one file, and spreads a busy one over as many as it needs.
     dated = rows.withColumn("row_date", utc_date(time_column)).hint("rebalance", "row_date")
-    dated.write.saveAsTable(name, format="parquet", partitionBy="row_date", path=folder)
+    dated.write.saveAsTable(name, format="parquet", partitionBy="row_date", path=_new_folder(home))
 
 
 def purge(
-    spark: SparkSession, name: str, time_column: str, cutoff: datetime, spare_dir: str
+    spark: SparkSession, name: str, time_column: str, cutoff: datetime, home: str
 ) -> None:
     """Remove the rows before ``cutoff`` from a table made by ``store_by_day``.
 
-    What remains of the cutoff's own day moves to a new folder in ``spare_dir``.
+    What remains of the cutoff's own day moves to a new folder below ``home``.
     """
     cutoff = as_utc(cutoff)
     partitions = spark.sql(f"SHOW PARTITIONS {name}").collect()
@@ -65,11 +66,26 @@ def purge(
     boundary = spark.table(name).where(F.col("row_date") == cutoff.date()).drop("row_date")
     is_expired = F.col(time_column) < instant(cutoff)
     if cutoff.time() != time.min and not boundary.where(is_expired).isEmpty():
-        folder = f"{spare_dir}/{cutoff.date()}-{uuid.uuid4().hex[:8]}"
+        folder = f"{_new_folder(home)}/row_date={cutoff.date()}"
         boundary.where(~is_expired).write.parquet(folder)
         spark.sql(f"ALTER TABLE {name} {_partition(cutoff.date())} SET LOCATION {{to}}", to=folder)
 
 
+def released_folders(spark: SparkSession, name: str, home: str) -> list[str]:
+    """The day folders below a table's ``home`` that it no longer reads."""
+    in_use = {tuple(file.split("/")[-3:-1]) for file in spark.table(name).inputFiles()}
+    return [
+        f"{home}/{write}/{day}"
+        for write in child_names(spark, home)
+        for day in child_names(spark, f"{home}/{write}")
+        if day.startswith("row_date=") and (write, day) not in in_use
+    ]
+
+
+def _new_folder(home: str) -> str:
+    return f"{home}/write-{uuid.uuid4().hex[:8]}"
+
+
 def _partition(day: date) -> str:
     return f"PARTITION (row_date = '{day}')"
 
@@ -109,7 +125,7 @@ def history_retention_purge(
         source, name = load(spark, data_dir, retention.table), f"{database}.{retention.table}"
         home = f"{out_dir}/history/{retention.table}"
         if not spark.catalog.tableExists(name):
-            store_by_day(source, name, f"{home}/days-{uuid.uuid4().hex[:8]}", retention.time_column)
+            store_by_day(source, name, home, retention.time_column)
         purge(spark, name, retention.time_column, as_of - timedelta(days=retention.days), home)
         return purge_report(source, spark.table(name), retention)
 

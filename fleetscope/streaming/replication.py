@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fleetscope.functions.lists import find
+from fleetscope.functions.lists import grouped_by
 from fleetscope.functions.times import MICROS_PER_SECOND, micros, seconds_between, shifted
 from fleetscope.kernels.counters import OUTPUT, STATE, follow_counters
 from fleetscope.operators.columns import with_computed
@@ -60,37 +60,31 @@ def counter_changes(feed: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def redo_catchup(states: DataFrame, counters: DataFrame, every: timedelta) -> DataFrame:
+def redo_catchup(states: DataFrame, counters: DataFrame, period: timedelta) -> DataFrame:
     """Each secondary's own state with its measured redo rate and the time to drain its queue.
 
-    The two feeds are joined by window: a database's states of one period ``every`` meet its
-    readings of that period and the ``MAX_GAP`` before. The window closes once its times are
-    settled, so a previous reading that arrives after its successor is still used.
+    The two feeds are joined per database and ``period``, once its times are settled, so a
+    previous reading that arrives after its successor is still used.
     """
-    secondaries = states.where(is_on_time() & F.col("is_local") & ~F.col("is_primary_replica"))
-    redone = counters.where(is_on_time() & (F.col("counter_name") == COUNTER_NAMES["redo"]))
-    state = F.struct("ts", "replica_id", "group_database_id", "redo_queue_size")
-    both = secondaries.select(*DATABASE, "ts", state.alias("state")).unionByName(
-        redone.select(*DATABASE, "ts", F.struct("ts", "cntr_value").alias("reading")),
-        allowMissingColumns=True,
-    )
-    in_period = F.filter("states", lambda s: s.ts >= shifted("window.start", MAX_GAP))
-    polls = (
-        with_settling_watermark(both, states, counters)
-        .groupBy(*DATABASE, F.window("ts", interval(MAX_GAP + every), interval(every)))
-        .agg(F.collect_set("state").alias("states"), F.collect_set("reading").alias("readings"))
-        .select("instance_id", "readings", F.inline(in_period))
-    )
-    ts = F.col("ts")
-    current = find("readings", lambda r: r.ts == ts)
-    previous = F.array_max(
-        F.filter("readings", lambda r: (r.ts < ts) & (r.ts >= shifted(ts, -MAX_GAP)))
-    )
-    per_second = (current.cntr_value - previous.cntr_value) / seconds_between(previous.ts, ts)
+    # A poll is the list of rows that share a time. Its reading, having no state, sorts first.
+    polls = F.filter(grouped_by(F.col("rows"), "ts"), lambda poll: poll[0].state.isNull())
+
+    def measured(poll: Column, i: Column) -> Column:
+        current, previous = poll[0], F.coalesce(F.get("polls", i - 1)[0], "last_earlier_reading")
+        elapsed = seconds_between(previous.ts, current.ts)
+        kb_per_sec = (current.cntr_value - previous.cntr_value) / elapsed / 1024
+        return F.struct(
+            current.ts.alias("ts"),
+            F.when(elapsed <= MAX_GAP.total_seconds(), kb_per_sec).alias("redo_kb_per_sec"),
+            F.array_compact(poll.state).alias("states"),
+        )
+
     rate = F.col("redo_kb_per_sec")
     return (
-        with_computed(polls, "redo_kb_per_sec", per_second / 1024)
+        with_computed(_settled_periods(states, counters, period), "polls", polls)
+        .select("instance_id", F.inline(F.transform("polls", measured)))
         .where(rate.isNotNull())
+        .select("*", F.inline("states"))
         .select(
             *POLLED_STATE,
             "redo_queue_size",
@@ -101,6 +95,31 @@ def redo_catchup(states: DataFrame, counters: DataFrame, every: timedelta) -> Da
     )
 
 
+def _settled_periods(states: DataFrame, counters: DataFrame, period: timedelta) -> DataFrame:
+    """Per database and period: its distinct ``rows`` of both feeds, and the reading before them.
+
+    Each window reaches ``MAX_GAP`` back, but of that stretch it keeps only the last reading.
+    """
+    secondaries = states.where(is_on_time() & F.col("is_local") & ~F.col("is_primary_replica"))
+    redone = counters.where(is_on_time() & (F.col("counter_name") == COUNTER_NAMES["redo"]))
+    state = F.struct("replica_id", "group_database_id", "redo_queue_size")
+    both = secondaries.select(*DATABASE, "ts", state.alias("state")).unionByName(
+        redone.select(*DATABASE, "ts", "cntr_value"), allowMissingColumns=True
+    )
+    row = F.struct("ts", "state", "cntr_value")
+    in_period = F.col("ts") >= shifted("window.start", MAX_GAP)
+    return (
+        with_settling_watermark(both, states, counters)
+        .select("*", F.window("ts", interval(MAX_GAP + period), interval(period)))
+        .where(in_period | F.col("state").isNull())
+        .groupBy(*DATABASE, "window")
+        .agg(
+            F.collect_set(F.when(in_period, row)).alias("rows"),
+            F.max(F.when(~in_period, row)).alias("last_earlier_reading"),
+        )
+    )
+
+
 def start_counter_deltas(
     counters: DataFrame, sink: Sink, n_shards: int = 128
 ) -> list[StreamingQuery]:
@@ -112,7 +131,7 @@ def start_counter_deltas(
 
 
 def start_redo_catchup(
-    states: DataFrame, counters: DataFrame, sink: Sink, every: timedelta = timedelta(minutes=5)
+    states: DataFrame, counters: DataFrame, sink: Sink, period: timedelta = timedelta(minutes=2)
 ) -> list[StreamingQuery]:
     """Append every secondary's redo rate and catch-up time to ``redo_catchup``."""
-    return [sink.append(redo_catchup(states, counters, every), "redo_catchup")]
+    return [sink.append(redo_catchup(states, counters, period), "redo_catchup")]

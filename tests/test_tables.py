@@ -12,7 +12,7 @@ from fleetscope.plans import tables
 from fleetscope.plans.tables.copies import verify_command_log
 from fleetscope.plans.tables.delimited import LANDED_SCHEMA, read_delimited
 from fleetscope.plans.tables.named import WorkingTable
-from fleetscope.plans.tables.retention import Retention
+from fleetscope.plans.tables.retention import Retention, released_folders
 from fleetscope.sources.catalog import database_for
 from fleetscope.sources.jdbc import JdbcSource, scan_sources
 from fleetscope.sources.store import VersionedTable
@@ -99,6 +99,10 @@ def test_a_purge_can_cut_within_a_day_and_be_repeated(spark, data_dir, out_dir):
 
     for _ in range(2):
         assert purge(at(hours=6)) == [(0, None), (2, at(hours=-18)), (1, at(hours=5))]
+    name = f"{database_for(spark, out_dir)}.metric_samples"
+    home = f"{out_dir}/history/metric_samples"
+    released = sorted(Path(folder).name for folder in released_folders(spark, name, home))
+    assert released == ["row_date=2024-03-30", "row_date=2024-03-31"]
     assert purge(at(hours=7)) == [(0, None), (0, None), (1, at(hours=5))]
     assert load(spark, folder, "metric_samples").count() == 5
 
