@@ -10,6 +10,10 @@ _NESTED = ArrayType | MapType | StructType
 _EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
+class RowsDiffer(RuntimeError):
+    """A copy does not hold the rows of its source."""
+
+
 def digest(rows: DataFrame) -> Column:
     """An aggregate that is equal for equal multisets of rows: their count and sum of hashes.
 
@@ -41,6 +45,12 @@ def same_rows(source: DataFrame, copy: DataFrame) -> bool:
     return first == second
 
 
+def require_same_rows(source: DataFrame, copy: DataFrame, copy_name: str) -> None:
+    """Raise ``RowsDiffer`` unless the two tables are equal as multisets."""
+    if not same_rows(source, copy):
+        raise RowsDiffer(f"{copy_name} does not hold the rows of its source")
+
+
 def _hashable(value: Column, data_type: DataType) -> list[Column]:
     """The hash skips nulls and takes no maps, so values are put in a form that shows both."""
     if isinstance(data_type, MapType) and not isinstance(data_type.valueType, _NESTED):

@@ -26,8 +26,8 @@ def fit_trend(
 ) -> DataFrame:
     """Fit a piecewise-linear trend and a daily wave to each series with three recent points.
 
-    Gives ``n_points``, ``last_ts``, the trend's ``level`` and ``slope`` per second at that time,
-    and ``sigma``, the standard deviation of a new point around it.
+    Gives ``n_points``, ``last_ts`` and ``last_value``, the model's ``level`` and ``slope`` per
+    second at that time, and ``sigma``, the standard deviation of a new point around it.
     """
     age = micros(as_of) - F.unix_micros("ts")
     history = points.where(in_trailing("ts", as_of, lookback))
@@ -37,7 +37,7 @@ def fit_trend(
     return (
         cells.where("n_points >= 3")
         .withColumn("fit", solve("cells", *span))
-        .select(*keys, "n_points", "last_ts", "fit.*")
+        .select(*keys, "n_points", "last_ts", "last_value", "fit.*")
     )
 
 
@@ -86,6 +86,7 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
             count.alias("n_points"),
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
+            F.max_by(y, "ts").alias("last_value"),
         )
         .groupBy(*keys)
         .agg(
@@ -93,6 +94,7 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
             F.sum("n_points").alias("n_points"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
+            F.max_by("last_value", "last_ts").alias("last_value"),
         )
     )
 

@@ -6,7 +6,7 @@ import re
 import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from fleetscope.functions.times import as_utc
 from fleetscope.validation import InvalidOptions, require
@@ -31,6 +31,11 @@ def typed_options(target: Callable, values: Mapping[str, object]) -> dict[str, o
     return options
 
 
+def parse_time(text: str) -> datetime:
+    """Read an ISO time, which is UTC unless it says otherwise, or ``now``."""
+    return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
+
+
 def parse_duration(text: str) -> timedelta:
     """Read a duration such as ``30s``, ``15m`` or ``1.5d``."""
     match = re.fullmatch(rf"(\d+(?:\.\d+)?)({'|'.join(_UNITS)})", text)
@@ -51,7 +56,7 @@ def _convert(value: object, declared: type) -> object:
     if dataclasses.is_dataclass(declared):
         return declared(**typed_options(declared, _expect(value, dict)))
     if declared is datetime:
-        return as_utc(datetime.fromisoformat(_expect(value, str)))
+        return parse_time(_expect(value, str))
     if declared is timedelta:
         return parse_duration(_expect(value, str))
     accepted = {float: (float, int), str: (str, int)}.get(declared, (declared,))

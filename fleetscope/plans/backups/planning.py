@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
+from fleetscope.functions.commands import clause, statement
 from fleetscope.functions.lists import total
 from fleetscope.functions.logic import first_that_holds, is_true, unless_false
 from fleetscope.functions.names import bracketed, file_safe, text_literal
@@ -15,7 +16,7 @@ from fleetscope.functions.times import as_utc, instant, second_boundaries_betwee
 from fleetscope.operators.ordered import Groups, count_so_far
 from fleetscope.plans.backups import history as backup_history
 from fleetscope.plans.maintenance import databases
-from fleetscope.plans.maintenance.journal import Journal, clause, statement
+from fleetscope.plans.maintenance.journal import Journal
 from fleetscope.sources.tables import DATABASE, load
 from fleetscope.validation import one_of, require, within
 
@@ -36,6 +37,7 @@ class BackupPolicy:
         full_from_percent: Where types may change, a differential becomes a full backup once
             this share of the pages is modified.
         compress, checksum: Options of the backup command.
+        verify: Follow each backup with a check that its files can be read.
     """
 
     updateability: str = "ALL"
@@ -45,6 +47,7 @@ class BackupPolicy:
     full_from_percent: int | None = 50
     compress: bool = True
     checksum: bool = True
+    verify: bool = False
 
     def __post_init__(self) -> None:
         age = None if self.max_log_age is None else self.max_log_age.total_seconds()
@@ -132,10 +135,12 @@ def backup_command(kind: Column, sides: Column, policy: BackupPolicy) -> dict[st
     ``sides`` holds the list of files to write, followed by one such list per mirror.
     """
 
-    def target(files: Column) -> Column:
-        return clause("TO %s", F.transform(files, lambda f: statement("DISK =", text_literal(f))))
+    def devices(files: Column) -> Column:
+        return F.array_join(
+            F.transform(files, lambda f: statement("DISK =", text_literal(f))), ", "
+        )
 
-    destination = F.array_join(F.transform(sides, target), " MIRROR ")
+    destination = statement("TO", F.array_join(F.transform(sides, devices), " MIRROR TO "))
     subject = F.when(kind.isin(*LOG_KINDS), "LOG").otherwise("DATABASE")
     options = clause(
         "WITH %s",
@@ -145,10 +150,10 @@ def backup_command(kind: Column, sides: Column, policy: BackupPolicy) -> dict[st
         "CHECKSUM" if policy.checksum else None,
         F.when(F.size(sides) > 1, "FORMAT"),
     )
-    return {
-        "command_type": F.concat(F.lit("BACKUP_"), subject),
-        "command": statement("BACKUP", subject, bracketed("database_name"), destination, options),
-    }
+    command = statement("BACKUP", subject, bracketed("database_name"), destination, options)
+    if policy.verify:
+        command = F.concat(command, F.lit("; RESTORE VERIFYONLY FROM "), devices(sides[0]))
+    return {"command_type": F.concat(F.lit("BACKUP_"), subject), "command": command}
 
 
 def plan_backups(

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
+from fleetscope.functions.commands import clause, statement
 from fleetscope.functions.logic import is_true, unless_false
-from fleetscope.functions.times import instant
+from fleetscope.functions.names import bracketed, text_literal
+from fleetscope.functions.times import as_utc, instant
 from fleetscope.operators import ordered
 from fleetscope.operators.ordered import Groups
 from fleetscope.operators.ranking import latest
@@ -63,6 +65,19 @@ def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
     )
 
 
+def restore_command(target: datetime) -> Column:
+    """The command for a step of a sequence. It leaves the database ready for the next one."""
+    device = F.when(F.col("file_path").contains("://"), "URL").otherwise("DISK")
+    utc_time = as_utc(target).replace(tzinfo=None).isoformat(timespec="milliseconds")
+    command = statement(
+        F.when(is_type(LOG), "RESTORE LOG").otherwise("RESTORE DATABASE"),
+        bracketed("database_name"),
+        statement("FROM", device, "=", text_literal(F.col("file_path"))),
+        clause("WITH %s", "NORECOVERY", F.when(is_type(LOG), f"STOPAT = '{utc_time}'")),
+    )
+    return F.when(F.col("step_no") > 0, command)
+
+
 def chain_reach(history: DataFrame) -> DataFrame:
     """For every sound full backup, how far an unbroken chain of logs carries it.
 
@@ -142,14 +157,15 @@ def restore_plan_job(
 ) -> DataFrame:
     """Build the ordered backup files that restore all or the named databases to a point in time.
 
-    Writes ``restore_plan``, sorted by database and step.
+    Writes ``restore_plan``, sorted by database and step and with each step's command for a
+    server that keeps UTC.
     """
     history = load(spark, data_dir, "backup_history")
     if database_names is not None:
         history = history.where(F.col("database_name").isin(list(database_names)))
-    plan = restore_sequences(history, target).orderBy(*DATABASE, "step_no")
-    [stored] = publish(out_dir, restore_plan=plan)
-    return stored
+    plan = restore_sequences(history, target).withColumn("command", restore_command(target))
+    [stored] = publish(out_dir, restore_plan=plan.orderBy(*DATABASE, "step_no"))
+    return stored.drop("command")
 
 
 def log_chain_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Where do a server's memory, disk time and CPU go, and who is connected to it?"""
 
-from fleetscope.plans.diagnostics.disks import database_space, drive_latency_report
+from fleetscope.plans.diagnostics.disks import (
+    data_file_balance,
+    database_space,
+    drive_latency_report,
+)
 from fleetscope.plans.diagnostics.hosts import fleet_top_processes, log_search
 from fleetscope.plans.diagnostics.memory import (
     buffer_pool_usage,
@@ -13,6 +17,7 @@ from fleetscope.plans.diagnostics.sessions import session_auth
 
 __all__ = [
     "buffer_pool_usage",
+    "data_file_balance",
     "database_space",
     "drive_latency_report",
     "fleet_top_processes",

@@ -10,6 +10,7 @@ from fleetscope.functions.lists import length, total
 from fleetscope.functions.numbers import int_div
 from fleetscope.sources.tables import DATABASE, PAGE_KB, load
 
+_MB_PER_PAGE = PAGE_KB / 1024
 _FILE_COUNTERS = [
     "num_of_reads",
     "num_of_writes",
@@ -74,17 +75,40 @@ def space_usage(catalog: DataFrame) -> DataFrame:
     ``is_uniform`` tells whether its data files have one size; if not, the largest takes most of
     the writes.
     """
-    mb_per_page = PAGE_KB / 1024
     return catalog.select(
         *DATABASE,
         length(data_files()).alias("n_data_files"),
-        (data_pages() * mb_per_page).alias("size_mb"),
-        (total(data_files()["used_pages"]) * mb_per_page).alias("used_mb"),
+        (data_pages() * _MB_PER_PAGE).alias("size_mb"),
+        (total(data_files()["used_pages"]) * _MB_PER_PAGE).alias("used_mb"),
         modified_percent().alias("modified_pct"),
         (length(F.array_distinct(data_files()["size_pages"])) == 1).alias("is_uniform"),
     )
 
 
+def file_balance(catalog: DataFrame) -> DataFrame:
+    """For databases with several measured data files: each file's share of the data.
+
+    ``excess_mb`` is what a rebalance would move out of the file, or into it if negative.
+    """
+    measured = F.filter(data_files(), lambda file: file.used_pages.isNotNull())
+    databases = catalog.select(*DATABASE, measured.alias("files")).select(
+        "*", length("files").alias("n_files"), total(F.col("files.used_pages")).alias("all_pages")
+    )
+    pages, all_pages = F.col("used_pages"), F.col("all_pages")
+    return (
+        databases.where("n_files > 1")
+        .select("*", F.inline("files"))
+        .select(
+            *DATABASE,
+            "file_id",
+            "physical_name",
+            (pages * _MB_PER_PAGE).alias("used_mb"),
+            F.try_divide(100.0 * pages, all_pages).alias("share_pct"),
+            ((pages - all_pages / F.col("n_files")) * _MB_PER_PAGE).alias("excess_mb"),
+        )
+    )
+
+
 def drive_latency_report(spark: SparkSession, data_dir: str, by_folder: bool = False) -> DataFrame:
     """Report I/O latency and transfer sizes per drive, or per folder, for every capture."""
     return drive_latency(
@@ -97,3 +121,8 @@ def drive_latency_report(spark: SparkSession, data_dir: str, by_folder: bool = F
 def database_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every database's size, used space and modified share."""
     return space_usage(load(spark, data_dir, "db_catalog"))
+
+
+def data_file_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how unevenly databases fill their data files, which limits parallel I/O."""
+    return file_balance(load(spark, data_dir, "db_catalog"))

@@ -1,5 +1,6 @@
 """What load should a server have next, and when did it leave its expected band?"""
 
+from fleetscope.plans.forecasts.accuracy import forecast_backtest
 from fleetscope.plans.forecasts.anomalies import (
     band_anomalies,
     forecast_rolling_replay,
@@ -10,6 +11,7 @@ from fleetscope.plans.forecasts.trends import cpu_forecast_publish, forecast_ser
 __all__ = [
     "band_anomalies",
     "cpu_forecast_publish",
+    "forecast_backtest",
     "forecast_rolling_replay",
     "forecast_series",
     "seasonal_anomalies",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import AS_OF, CPU_METRIC
 from fleetscope.functions.times import instant
 from fleetscope.operators.models import predict_daily_cycle
-from fleetscope.operators.ordered import Groups
 from fleetscope.operators.rolling import (
     BAND,
     RollingModel,
@@ -17,13 +16,9 @@ from fleetscope.operators.rolling import (
     side_of_band,
     with_latest_before,
 )
-from fleetscope.operators.series import with_labels
-from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, metric_points
+from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, measure_series, metric_points
 from fleetscope.sources.tables import load
 
-# To tell whether one series dominates, it is enough to look at the labels of a few samples.
-_PROBE_ONE_IN = 100
-
 
 def outside_latest_band(points: DataFrame, model: RollingModel) -> DataFrame:
     """The points outside the latest band that was issued before them and is still valid."""
@@ -42,9 +37,7 @@ def outside_latest_band(points: DataFrame, model: RollingModel) -> DataFrame:
 
 def score_against_daily_cycle(samples: DataFrame, metric: str, train_until: datetime) -> DataFrame:
     """Every point after ``train_until`` with the band that its series' earlier days predict."""
-    later = samples.where((F.col("metric") == metric) & (F.col("ts") > instant(train_until)))
-    probe = with_labels(later.sample(1 / _PROBE_ONE_IN, seed=0))
-    series = Groups.measure(probe, SERIES_OF_METRIC, _PROBE_ONE_IN)
+    series = measure_series(samples.where(F.col("ts") > instant(train_until)), metric)
     predicted = predict_daily_cycle(metric_points(samples, metric), series, train_until)
     side = side_of_band(F.col("actual"), F.col("yhat_lower"), F.col("yhat_upper"))
     return (

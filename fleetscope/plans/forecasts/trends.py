@@ -9,6 +9,7 @@ from fleetscope.defaults import AS_OF, CPU_METRIC
 from fleetscope.functions.labels import quoted_label, series_text
 from fleetscope.functions.times import MICROS_PER_SECOND, micros
 from fleetscope.operators.models import fit_trend
+from fleetscope.operators.ordered import Groups
 from fleetscope.operators.rolling import BAND, band
 from fleetscope.operators.series import distinct_points, with_labels
 from fleetscope.plans.metrics.ingest import reply_points, unreadable_replies
@@ -21,12 +22,20 @@ from fleetscope.validation import require, within
 
 SERIES_OF_METRIC = ["instance_id", "labels"]
 
+_PROBE_ONE_IN = 100
+
 
 def metric_points(samples: DataFrame, metric: str) -> DataFrame:
     """The distinct points of all series of one metric."""
     return distinct_points(with_labels(samples.where(F.col("metric") == metric)), SERIES_OF_METRIC)
 
 
+def measure_series(samples: DataFrame, metric: str) -> Groups:
+    """Whether one series dominates a metric. The labels of a few samples are enough to tell."""
+    probe = samples.where(F.col("metric") == metric).sample(1 / _PROBE_ONE_IN, seed=0)
+    return Groups.measure(with_labels(probe), SERIES_OF_METRIC, weight=_PROBE_ONE_IN)
+
+
 def extend_trend(fits: DataFrame, ahead_micros: Column) -> DataFrame:
     """Add the time ``ds`` that lies so far after a fit's last point, and the band for it."""
     centre = F.col("level") + F.col("slope") * (ahead_micros / MICROS_PER_SECOND)

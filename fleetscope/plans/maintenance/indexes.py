@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
+from fleetscope.functions.commands import clause, qualified_object, statement
 from fleetscope.functions.logic import first_that_holds, is_true
 from fleetscope.functions.names import bracketed
 from fleetscope.operators.columns import with_computed
 from fleetscope.plans.maintenance import targets
-from fleetscope.plans.maintenance.journal import Journal, clause, qualified_object, statement
+from fleetscope.plans.maintenance.journal import Journal
 from fleetscope.plans.maintenance.targets import OBJECT, FragmentationLevels
 from fleetscope.sources.tables import load
 from fleetscope.validation import require, within

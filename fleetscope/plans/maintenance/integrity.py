@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
+from fleetscope.functions.commands import clause, qualified_object, statement
 from fleetscope.functions.lists import length
 from fleetscope.functions.logic import is_true
 from fleetscope.functions.names import bracketed, text_literal
 from fleetscope.operators.ordered import Groups
 from fleetscope.plans.maintenance import databases, targets
 from fleetscope.plans.maintenance.command_log import INTEGRITY_CHECK, last_good_checks
-from fleetscope.plans.maintenance.journal import Journal, clause, qualified_object, statement
+from fleetscope.plans.maintenance.journal import Journal
 from fleetscope.plans.maintenance.selectors import OBJECTS, selected, selected_position
 from fleetscope.sources.tables import DATABASE, load
 from fleetscope.validation import one_of, require, within
@@ -33,6 +34,8 @@ class IntegrityPolicy:
         extended_logical_checks: Also check indexed views and XML and spatial indexes.
         skip_indexes: Leave nonclustered indexes out.
         max_dop: Limit on the processors that a check uses.
+        structure_only: Check only a database's allocation and catalog. That is the quick part,
+            which completes a set of table checks.
     """
 
     replicas: str = "ALL"
@@ -41,6 +44,7 @@ class IntegrityPolicy:
     extended_logical_checks: bool = False
     skip_indexes: bool = False
     max_dop: int | None = None
+    structure_only: bool = False
 
     def __post_init__(self) -> None:
         both_depths = self.physical_only and self.extended_logical_checks
@@ -76,11 +80,16 @@ def plan_database_checks(
     candidates: DataFrame, servers: DataFrame, command_log: DataFrame, policy: IntegrityPolicy
 ) -> DataFrame:
     """The checkable databases, with their ``last_good_check`` and the command for a new one."""
+    name = bracketed("database_name")
+    if policy.structure_only:
+        parts = [clause(f"DBCC {check} (%s)", name) for check in ("CHECKALLOC", "CHECKCATALOG")]
+        command_type, command = "DBCC_CHECKALLOC", F.concat_ws("; ", *parts)
+    else:
+        command_type, command = INTEGRITY_CHECK, _command("DBCC CHECKDB", name, policy)
     return (
         checkable(candidates, servers, policy)
         .join(last_good_checks(command_log), DATABASE, "left")
-        .withColumn("command_type", F.lit(INTEGRITY_CHECK))
-        .withColumn("command", _command("DBCC CHECKDB", bracketed("database_name"), policy))
+        .withColumns({"command_type": F.lit(command_type), "command": command})
     )
 
 

@@ -1,6 +1,7 @@
 """Are replicas healthy, how far behind are they, and are they ready for a failover?"""
 
 from fleetscope.plans.replication.catchup import counter_delta, replica_catchup_report
+from fleetscope.plans.replication.failover import failover_readiness
 from fleetscope.plans.replication.logins import replica_login_sync
 from fleetscope.plans.replication.status import (
     replica_commit_lag,
@@ -10,6 +11,7 @@ from fleetscope.plans.replication.status import (
 
 __all__ = [
     "counter_delta",
+    "failover_readiness",
     "replica_catchup_report",
     "replica_commit_lag",
     "replica_login_sync",

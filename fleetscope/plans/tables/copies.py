@@ -6,17 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators.comparison import compare_digests, same_rows
+from fleetscope.operators.comparison import compare_digests, require_same_rows
 from fleetscope.sources.store import VersionedTable
 from fleetscope.sources.tables import SCHEMAS, load
 from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
 
 
-class CopyMismatch(RuntimeError):
-    """A copy does not hold the rows of its source."""
-
-
 def write_striped(rows: DataFrame, root: str, n_files: int, compression: str = "zstd") -> DataFrame:
     """Deal the rows out over ``n_files`` compressed files, whatever their keys; read them back."""
     options = {"compression": compression, "maxRecordsPerFile": "0"}
@@ -81,13 +77,12 @@ def table_rebalance(
     """Rewrite a skewed table as ``<table>_rebalanced`` in even files, and count the rows in each.
 
     Without ``n_files`` there is one per core of the cluster, but at least eight. Raises
-    ``CopyMismatch`` unless the new table holds exactly the rows of the old.
+    ``RowsDiffer`` unless the new table holds exactly the rows of the old.
     """
     require({**one_of("table", table, SCHEMAS), **within("n_files", n_files, 1)})
     n_files = n_files or max(8, spark.sparkContext.defaultParallelism)
     source = load(spark, data_dir, table)
     root = f"{output_dir(spark, out_dir)}/{table}_rebalanced"
     rebalanced = write_striped(source, root, n_files)
-    if not same_rows(source, rebalanced):
-        raise CopyMismatch(f"{root} does not hold the rows of {table}")
+    require_same_rows(source, rebalanced, root)
     return rows_per_file(rebalanced, n_files)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.functions.logic import first_that_holds
+from fleetscope.operators.comparison import require_same_rows
 from fleetscope.sources.catalog import database_for
 from fleetscope.sources.landed import landed, rejects, text_lines
 from fleetscope.sources.store import VersionedTable, publish
@@ -59,7 +60,8 @@ def csv_external_table(
 ) -> DataFrame:
     """Expose the landed delimited files as a named table, and count its distinct records.
 
-    Lays the good records out in ``delimited_files`` and writes ``rejected_records``.
+    Lays the good records out in ``delimited_files`` and writes ``rejected_records``. The table is
+    checked against a direct read of the folder before it is used.
     """
     out_dir = output_dir(spark, out_dir)
     records, bad_records = screen_records(landed(spark, data_dir, "csv_text"))
@@ -69,5 +71,6 @@ def csv_external_table(
 
     [folder] = files.live_folders()
     name = name or f"{database_for(spark, out_dir)}.delimited_{uuid.uuid4().hex[:8]}"
-    register_delimited(spark, name, folder, LANDED_SCHEMA, lineSep="\n")
-    return spark.table(name).groupBy("c1", "c2").agg(F.count("*").alias("n_rows"))
+    table = register_delimited(spark, name, folder, LANDED_SCHEMA, lineSep="\n")
+    require_same_rows(read_delimited(spark, folder, LANDED_SCHEMA, lineSep="\n"), table, name)
+    return table.groupBy("c1", "c2").agg(F.count("*").alias("n_rows"))

@@ -27,8 +27,12 @@ from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, band_as_gauges
 from fleetscope.plans.metrics.series import gauge_name
 from fleetscope.sources.gauges import publish_gauges, read_gauges
 from fleetscope.sources.store import GrowingTable
-from fleetscope.streaming.feeds import with_settling_watermark
-from fleetscope.streaming.metrics import accepted_samples, first_deliveries, rejected_samples
+from fleetscope.streaming.metrics import (
+    accepted_samples,
+    first_deliveries,
+    rejected_samples,
+    settled_points,
+)
 from fleetscope.streaming.sinks import Sink
 from fleetscope.validation import require
 
@@ -103,11 +107,7 @@ def start_scoring(
 ) -> list[StreamingQuery]:
     """Append each sample's verdict to ``forecast_scores``, and keep ``forecast_gauges`` current."""
     accepted = accepted_samples(samples.where(F.col("metric") == metric))
-    settled = (
-        with_settling_watermark(accepted, samples)
-        .groupBy(*SERIES_OF_METRIC, "ts")
-        .agg(F.max("sample_value").alias("sample_value"))
-    )
+    settled = settled_points(accepted, samples, SERIES_OF_METRIC)
 
     def handle(batch: DataFrame) -> None:
         if not (span := _time_span(batch)):

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,36 +40,58 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def settled_points(samples: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One point per series and settled time, from a feed's accepted samples: the greatest value."""
+    return (
+        with_settling_watermark(samples.select(*keys, "ts", "sample_value"), feed)
+        .groupBy(*keys, "ts")
+        .agg(F.max("sample_value").alias("sample_value"))
+    )
+
+
 def rollups(feed: DataFrame, resolution: timedelta) -> DataFrame:
     """Per series and clock-aligned window: its points, their mean, maximum and last value."""
-    samples = accepted_samples(feed).withColumn("point", F.struct("ts", "sample_value"))
-    values = F.col("points.sample_value")
-    mean = F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-    return _window_points(samples, feed, F.window("ts", interval(resolution))).select(
-        *SERIES,
-        F.col("window.start").alias("window_start"),
-        F.size(values).cast("bigint").alias("n_points"),
-        mean.alias("mean_value"),
-        F.array_max(values).alias("max_value"),
-        F.element_at(values, -1).alias("last_value"),
+    figures = {
+        "n_points": F.count("*"),
+        "mean_value": F.avg("sample_value"),
+        "max_value": F.max("sample_value"),
+        "last_value": F.max_by("sample_value", "ts"),
+    }
+    return (
+        settled_points(accepted_samples(feed), feed, SERIES)
+        .groupBy(*SERIES, F.window("ts", interval(resolution)))
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select(*SERIES, F.col("window.start").alias("window_start"), *figures)
     )
 
 
 def sliding_rates(
     feed: DataFrame, metrics: Sequence[str], window: timedelta, step: timedelta
 ) -> DataFrame:
-    """Per counter and step, its reset-aware rate over ``(window_end - window, window_end]``."""
+    """Per counter and step, its reset-aware rate over ``(window_end - window, window_end]``.
+
+    Finding restarts needs the points in order, so the state holds those of one series in one
+    short window. Resends collapse before the shuffle.
+    """
     # Spark's windows include their start. These include their end, hence the shift.
-    samples = (
-        accepted_samples(feed.where(F.col("metric").isin(*metrics)))
-        .withColumn("point", F.struct("ts", "sample_value"))
-        .withColumn("ts", shifted("ts", timedelta(microseconds=-1)))
+    samples = accepted_samples(feed.where(F.col("metric").isin(*metrics))).select(
+        *SERIES,
+        F.struct("ts", "sample_value").alias("point"),
+        shifted("ts", timedelta(microseconds=-1)).alias("ts"),
+    )
+    windows = (
+        with_settling_watermark(samples, feed)
+        .groupBy(*SERIES, F.window("ts", interval(window), interval(step)))
+        .agg(F.sort_array(F.collect_set("point")).alias("delivered"))
+    )
+    greatest_per_time = F.filter(
+        "delivered", lambda point, i: ~point.ts.eqNullSafe(F.get("delivered", i + 1).ts)
     )
     values, times, n = F.col("points.sample_value"), F.col("points.ts"), F.size("points")
     increases = F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n - 1), counter_increase)
     increase = F.aggregate(increases, F.lit(0.0), lambda total, value: total + value)
     return (
-        _window_points(samples, feed, F.window("ts", interval(window), interval(step)))
+        with_computed(windows, "points", greatest_per_time)
         .where(n >= 2)
         .select(
             *SERIES,
@@ -80,23 +102,6 @@ def sliding_rates(
     )
 
 
-def _window_points(samples: DataFrame, feed: DataFrame, window: Column) -> DataFrame:
-    """Each closed window's ``points`` of a series, in time order and one per time.
-
-    The state holds one series' distinct samples for one window, which its scrape rate bounds;
-    resends collapse before the shuffle.
-    """
-    windows = (
-        with_settling_watermark(samples.select(*SERIES, "ts", "point"), feed)
-        .groupBy(*SERIES, window)
-        .agg(F.sort_array(F.collect_set("point")).alias("delivered"))
-    )
-    greatest_per_time = F.filter(
-        "delivered", lambda point, i: ~point.ts.eqNullSafe(F.get("delivered", i + 1).ts)
-    )
-    return with_computed(windows, "points", greatest_per_time)
-
-
 def start_collect(samples: DataFrame, sink: Sink) -> list[StreamingQuery]:
     """Collect each sample once in ``samples``, laid out by day.
 

@@ -184,3 +184,21 @@ def test_a_chain_reaches_as_far_as_its_first_gap(spark, data_dir):
     assert values(reach, "reach_lsn", "n_logs", "recoverable_until", "is_broken") == [
         (150, 1, at(hours=1), True)
     ]
+
+
+def test_restore_commands_stop_at_the_target(spark, data_dir, out_dir):
+    history = [CHAIN[0], {**CHAIN[1], "file_path": "s3://b/o'c.trn"}]
+    backups.restore_plan_job(spark, data_dir(backup_history=history), out_dir, at(minutes=30))
+    assert values(published(spark, out_dir, "restore_plan"), "command") == [
+        "RESTORE DATABASE [app] FROM DISK = N'1.bak' WITH NORECOVERY",
+        "RESTORE LOG [app] FROM URL = N's3://b/o''c.trn'"
+        " WITH NORECOVERY, STOPAT = '2024-04-01T00:30:00.000'",
+    ]
+
+
+def test_a_backup_can_be_followed_by_its_verification(spark, data_dir, out_dir):
+    backups.backup_log_job(
+        spark, data_dir(db_catalog=[{}]), out_dir, policy=BackupPolicy(verify=True)
+    )
+    [command] = values(accumulated(spark, out_dir, "log_backup_plan"), "command")
+    assert command.endswith("; RESTORE VERIFYONLY FROM DISK = N'app_LOG_20240401_000000.trn'")

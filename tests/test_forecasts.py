@@ -140,3 +140,21 @@ def test_published_gauges_are_floored_but_not_capped(spark, data_dir, out_dir):
 
     assert forecasts.cpu_forecast_publish(spark, data_dir(), out_dir).isEmpty()
     assert read_gauges(spark, f"{out_dir}/forecast_gauges").isEmpty()
+
+
+def test_a_backtest_scores_only_unseen_samples(spark, data_dir):
+    samples = [sample(s, s / 60) for s in (-240, -180, -120, -60)] + [sample(0, 10), sample(1, 99)]
+    folder = data_dir(
+        metric_samples=[*samples, *samples, sample(-30, None), sample(0, 1, instance_id=2)]
+    )
+    scores = forecasts.forecast_backtest(spark, folder, holdout=timedelta(minutes=2))
+    [row] = values(scores, "n_train", "n_held_out", "mean_error", "naive_error", "band_coverage")
+    assert row == pytest.approx((3, 2, 5, 6.5, 0.5))
+
+
+def test_the_forecast_beats_the_last_value_on_the_sample_fleet(spark, sample_dir):
+    scores = forecasts.forecast_backtest(spark, sample_dir)
+    error, naive, coverage = scores.groupBy().avg(
+        "mean_error", "naive_error", "band_coverage"
+    ).first()
+    assert error < naive and 0.7 < coverage < 0.95

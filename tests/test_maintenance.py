@@ -129,6 +129,13 @@ def test_integrity_checks_follow_their_policy(spark, data_dir, out_dir):
     assert first_command == "DBCC CHECKDB ([alone], NOINDEX) WITH NO_INFOMSGS, PHYSICAL_ONLY"
 
 
+def test_a_structure_check_leaves_the_tables_out(spark, one_table, out_dir):
+    maintenance.integrity_check_job(
+        spark, one_table(), out_dir, IntegrityPolicy(structure_only=True)
+    )
+    assert logged_commands(spark, out_dir) == ["DBCC CHECKALLOC ([app]); DBCC CHECKCATALOG ([app])"]
+
+
 def test_tables_are_checked_as_their_selector_lists_them(spark, data_dir, out_dir):
     objects = [{"object_id": n, "object_name": name} for n, name in enumerate(["a", "b", "o'c"])]
     folder = data_dir(fleet_servers=[{}], db_catalog=[{}], db_objects=objects)

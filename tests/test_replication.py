@@ -68,3 +68,20 @@ def test_the_objects_that_a_secondary_lacks_are_written_out(spark, data_dir, out
     ]
     to_copy = published(spark, out_dir, "objects_to_copy")
     assert values(to_copy, "secondary_instance_id", "object_name") == [(2, "etl")]
+
+
+def test_one_lagging_database_forces_the_failover_of_its_group(spark, data_dir):
+    modes = {"availability_mode": "SYNCHRONOUS_COMMIT", "failover_mode": "AUTOMATIC"}
+    replicas = [{**entry, **modes, "replica_role": "SECONDARY"} for entry in SERVER["replicas"]]
+    good = {"ts": at(), "is_local": False, "sync_state": "SYNCHRONIZED"}
+    states = [
+        good,
+        {**good, "ts": at(minutes=-1), "sync_state": None},
+        {**good, "replica_id": "s"},
+        {**good, "replica_id": "s", "group_database_id": "e", "sync_state": "SYNCHRONIZING"},
+    ]
+    folder = data_dir(fleet_servers=[{"replicas": replicas}], replica_states=states)
+    readiness = replication.failover_readiness(spark, folder)
+    assert dict(values(readiness, "replica_id", "failover")) == {
+        "r": "automatic", "s": "forced", "t": "unknown"
+    }
