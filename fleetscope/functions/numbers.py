@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetscope.functions.lists import literal
+
 # How metric stores write a sample's value.
 SAMPLE_VALUE = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|[+-]Inf"
 
@@ -39,7 +41,8 @@ def parse_quantity(text: Column) -> Column:
     """
     pattern = rf"\A(\d+\.?\d*|\.\d+)({'|'.join([*DECIMAL_SUFFIXES, *BINARY_SUFFIXES])})?\z"
     number, suffix = F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2)
-    exponents = [F.when(suffix == s, f"e{power}") for s, power in DECIMAL_SUFFIXES.items()]
-    factors = [F.when(suffix == s, 2.0**power) for s, power in BINARY_SUFFIXES.items()]
-    scaled = F.concat(number, F.coalesce(*exponents, F.lit(""))).try_cast("double")
-    return scaled * F.coalesce(*factors, F.lit(1.0))
+    exponents = {unit: f"e{power}" for unit, power in DECIMAL_SUFFIXES.items()}
+    exponent = F.try_element_at(literal(exponents, "map<string, string>"), suffix)
+    doublings = F.try_element_at(literal(BINARY_SUFFIXES, "map<string, int>"), suffix)
+    scaled = F.concat_ws("", number, exponent).try_cast("double")
+    return scaled * F.pow(2, F.coalesce(doublings, F.lit(0)))

@@ -7,8 +7,9 @@ from fleetscope.functions.numbers import parse_quantity
 from fleetscope.operators.columns import with_computed
 from fleetscope.operators.ranking import latest
 from fleetscope.plans.clusters.listings import cluster_objects
-from fleetscope.sources.landed import rejects
+from fleetscope.sources.landed import accepted, rejected, screened
 from fleetscope.sources.store import publish
+from fleetscope.sources.workspace import cached
 
 DEPLOYMENT = ["cluster_name", "deployment_name"]
 
@@ -44,46 +45,44 @@ def revision_changes(deployments: DataFrame) -> DataFrame:
     )
 
 
-def unplaceable(deployments: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The deployments whose newest revision fits on no single node, and unreadable quantities.
-
-    An absent request asks for nothing. A deployment or node with an unreadable quantity is left
-    out of the comparison.
-    """
+def requested_sizes(deployments: DataFrame) -> DataFrame:
+    """What each deployment's newest revision asks for. An absent request asks for nothing."""
     revisions = deployments.withColumn("revision", F.col("item.metadata.revision"))
-    newest = latest(revisions, DEPLOYMENT, "revision")
-    requests = with_computed(newest, "size", _size(F.col("item.spec.requests"), if_absent="0"))
-    offers = with_computed(nodes, "size", _size(F.col("item.status.allocatable"), if_absent=""))
-    readable = F.col("size.cpu").isNotNull() & F.col("size.memory").isNotNull()
+    return _sized(latest(revisions, DEPLOYMENT, "revision"), "item.spec.requests", if_absent="0")
+
 
-    node_sizes = offers.where(readable).select("cluster_name", "size.*").distinct().alias("node")
+def offered_sizes(nodes: DataFrame) -> DataFrame:
+    """What each node can allocate."""
+    return _sized(nodes, "item.status.allocatable", if_absent=None)
+
+
+def unplaceable(requests: DataFrame, offers: DataFrame) -> DataFrame:
+    """The readable requests that no single readable node of their cluster can meet."""
+    node_sizes = accepted(offers).select("cluster_name", "size.*").distinct()
     fits = (
         (F.col("node.cluster_name") == F.col("request.cluster_name"))
         & (F.col("node.cpu") >= F.col("cpu_cores"))
         & (F.col("node.memory") >= F.col("memory_bytes"))
     )
-    requested = requests.where(readable).select(
+    requested = accepted(requests).select(
         *DEPLOYMENT,
         "revision",
         F.col("size.cpu").alias("cpu_cores"),
         F.col("size.memory").alias("memory_bytes"),
     )
-    bad_requests, bad_offers = (
-        rejects(rows.where(~readable), "unreadable quantity", F.to_json("item"), "item_no")
-        for rows in (requests, offers)
-    )
-    too_large = requested.alias("request").join(node_sizes, fits, "left_anti")
-    return too_large, bad_requests.unionByName(bad_offers)
+    return requested.alias("request").join(node_sizes.alias("node"), fits, "left_anti")
 
 
-def _size(resources: Column, if_absent: str) -> Column:
-    """The ``cpu`` in cores and ``memory`` in bytes, from JSON texts or numbers."""
-    return F.struct(
-        *[
-            parse_quantity(F.coalesce(resources[name].cast("string"), F.lit(if_absent))).alias(name)
-            for name in ("cpu", "memory")
-        ]
-    )
+def _sized(objects: DataFrame, resources: str, if_absent: str | None) -> DataFrame:
+    """Add ``size``, the ``cpu`` in cores and ``memory`` in bytes, or a problem."""
+
+    def amount(name: str) -> Column:
+        text = F.coalesce(F.col(resources)[name].cast("string"), F.lit(if_absent))
+        return parse_quantity(text).alias(name)
+
+    sized = with_computed(objects, "size", F.struct(amount("cpu"), amount("memory")))
+    is_unreadable = F.col("size.cpu").isNull() | F.col("size.memory").isNull()
+    return screened(sized, {"unreadable quantity": is_unreadable}, F.to_json("item")).drop("item")
 
 
 def deployment_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +95,15 @@ def oversized_workloads(
 ) -> DataFrame:
     """Find deployments that would stay pending because no node has the CPU and memory they ask.
 
-    Writes ``rejected_quantities``.
+    Writes ``oversized_workloads`` and ``rejected_quantities``.
     """
-    too_large, rejected = unplaceable(
-        cluster_objects(spark, data_dir, "deployment"), cluster_objects(spark, data_dir, "node")
-    )
-    publish(out_dir, rejected_quantities=rejected)
-    return too_large
+    with (
+        cached(requested_sizes(cluster_objects(spark, data_dir, "deployment"))) as requests,
+        cached(offered_sizes(cluster_objects(spark, data_dir, "node"))) as offers,
+    ):
+        stored, _ = publish(
+            out_dir,
+            oversized_workloads=unplaceable(requests, offers),
+            rejected_quantities=rejected(requests).union(rejected(offers)),
+        )
+    return stored

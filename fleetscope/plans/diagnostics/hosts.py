@@ -12,8 +12,16 @@ from fleetscope.defaults import AS_OF
 from fleetscope.functions.times import instant
 from fleetscope.operators.ordered import Groups, row_number
 from fleetscope.operators.ranking import top_k
-from fleetscope.sources.landed import landed, newest_per_origin, rejects, text_lines
+from fleetscope.sources.landed import (
+    accepted,
+    landed,
+    newest_per_origin,
+    rejected,
+    screened,
+    text_lines,
+)
 from fleetscope.sources.store import publish
+from fleetscope.sources.workspace import cached
 from fleetscope.validation import require, within
 
 # user, pid, cpu and memory, then six more fields, then the command.
@@ -27,13 +35,17 @@ _LOG_ENTRY = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3} "
 _LOG_TIME_LENGTH = len("2024-03-01 09:30:00.000")
 
 
-def parse_processes(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The typed processes in each host's newest listing, and its unreadable lines."""
+def process_lines(listings: DataFrame) -> DataFrame:
+    """The lines of each host's newest listing, with a problem on those that show no process."""
     lines = text_lines(newest_per_origin(listings.where("body != ''")))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
-    readable = F.col("line").rlike(_PROCESS_LINE)
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
+    return screened(trimmed, {"not a process": ~F.col("line").rlike(_PROCESS_LINE)}, F.col("line"))
+
+
+def typed_processes(lines: DataFrame) -> DataFrame:
+    """The fields of each accepted line, tagged with its host."""
     fields = F.split("line", r"[ \t]+", _PROCESS_FIELDS)
-    processes = lines.where(readable).select(
+    return accepted(lines).select(
         F.col("origin").alias("host"),
         "line_no",
         fields[1].cast("bigint").alias("pid"),
@@ -42,7 +54,6 @@ def parse_processes(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
         fields[3].cast("double").alias("memory"),
         fields[_PROCESS_FIELDS - 1].alias("command"),
     )
-    return processes, rejects(lines.where(~readable), "not a process", F.col("line"), "line_no")
 
 
 def top_processes(processes: DataFrame, k: int = 10) -> DataFrame:
@@ -102,8 +113,9 @@ def fleet_top_processes(
     Writes all typed rows to ``processes`` and unreadable lines to ``rejected_process_lines``.
     """
     require(within("k", k, 1))
-    processes, unreadable = parse_processes(landed(spark, data_dir, "process_text"))
-    stored, _ = publish(out_dir, processes=processes, rejected_process_lines=unreadable)
+    with cached(process_lines(landed(spark, data_dir, "process_text"))) as lines:
+        processes = typed_processes(lines)
+        stored, _ = publish(out_dir, processes=processes, rejected_process_lines=rejected(lines))
     return top_processes(stored, k)
 
 

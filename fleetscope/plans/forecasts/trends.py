@@ -12,12 +12,12 @@ from fleetscope.operators.models import fit_trend
 from fleetscope.operators.ordered import Groups
 from fleetscope.operators.rolling import BAND, band
 from fleetscope.operators.series import distinct_points, with_labels
-from fleetscope.plans.metrics.ingest import reply_points, unreadable_replies
+from fleetscope.plans.metrics.ingest import parse_replies, reply_points
 from fleetscope.sources.gauges import publish_gauges
-from fleetscope.sources.landed import landed
+from fleetscope.sources.landed import landed, rejected
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import cached, output_dir
 from fleetscope.validation import require, within
 
 SERIES_OF_METRIC = ["instance_id", "labels"]
@@ -58,6 +58,18 @@ def band_as_gauges(forecasts: DataFrame, metric: str) -> DataFrame:
     return forecasts.select("*", F.inline(F.array(*gauges))).drop(*BAND)
 
 
+def instance_gauges(
+    samples: DataFrame, metric: str, as_of: datetime, lookback: timedelta, horizon: timedelta
+) -> DataFrame:
+    """The three gauges of each ``sql_instance``, for the time ``horizon`` after its last point."""
+    instance = F.try_element_at("label_map", F.lit("sql_instance"))
+    named = samples.where((F.col("metric") == metric) & instance.isNotNull())
+    points = distinct_points(named.withColumn("sql_instance", instance), ["sql_instance"])
+    fits = fit_trend(points, ["sql_instance"], as_of, lookback)
+    gauges = band_as_gauges(extend_trend(fits, F.lit(micros(horizon))), metric)
+    return gauges.select("sql_instance", "gauge", "ds", "n_points", "gauge_value")
+
+
 def forecast_series(
     spark: SparkSession,
     data_dir: str,
@@ -104,19 +116,9 @@ def cpu_forecast_publish(
         }
     )
     out_dir = output_dir(spark, out_dir)
-    replies = landed(spark, data_dir, "series_json")
-    samples = (
-        reply_points(replies)
-        .withColumn("sql_instance", F.try_element_at("label_map", F.lit("sql_instance")))
-        .where((F.col("metric") == metric) & F.col("sql_instance").isNotNull())
-    )
-    fits = fit_trend(distinct_points(samples, ["sql_instance"]), ["sql_instance"], as_of, lookback)
-    gauges = band_as_gauges(extend_trend(fits, F.lit(micros(horizon))), metric)
-    forecasts, _ = publish(
-        out_dir,
-        forecasts=gauges.select("sql_instance", "gauge", "ds", "n_points", "gauge_value"),
-        rejected_replies=unreadable_replies(replies),
-    )
+    with cached(parse_replies(landed(spark, data_dir, "series_json"))) as replies:
+        gauges = instance_gauges(reply_points(replies), metric, as_of, lookback, horizon)
+        forecasts, _ = publish(out_dir, forecasts=gauges, rejected_replies=rejected(replies))
     name = series_text("gauge", quoted_label(F.lit("sql_instance"), F.col("sql_instance")))
     publish_gauges(forecasts.withColumn("series_text", name), f"{out_dir}/forecast_gauges")
     return forecasts

@@ -1,27 +1,44 @@
 """Typed samples from archived scrapes and from saved replies of a metric store."""
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.labels import labels_text, parse_sample_line
-from fleetscope.functions.logic import first_that_holds
 from fleetscope.functions.numbers import parse_sample_value
 from fleetscope.operators.columns import with_computed
-from fleetscope.sources.landed import json_documents, landed, rejects, text_lines, unreadable_json
+from fleetscope.sources.landed import (
+    accepted,
+    json_documents,
+    landed,
+    rejected,
+    screened,
+    text_lines,
+)
 from fleetscope.sources.store import GrowingTable, publish
-from fleetscope.sources.workspace import output_dir, together
+from fleetscope.sources.workspace import cached, output_dir
 
 _REPLY = """
+    status string, error string,
     data struct<result: array<struct<metric: map<string, string>, values: array<array<string>>>>>
 """
+_SCRAPED_SAMPLE = """
+    landing_id bigint, line_no int, metric string, labels string, ts timestamp, sample_value double
+"""
 _METRIC_LABEL = "__name__"
 
 
+def parse_replies(files: DataFrame) -> DataFrame:
+    """Range-query replies, with a problem on those that are unreadable or report an error."""
+    is_error = F.col("doc.status") == "error"
+    problems = {"error reply": is_error & F.col("doc.data.result").isNull()}
+    return screened(json_documents(files, _REPLY), problems, F.col("doc.error"))
+
+
 def reply_points(replies: DataFrame) -> DataFrame:
-    """One row per point of every range-query reply, with its labels as a map and as text."""
-    results = json_documents(replies, _REPLY).select(
+    """One row per point of every parsed reply, with its labels as a map and as text."""
+    results = accepted(replies).select(
         "landing_id", F.posexplode("doc.data.result").alias("i", "result")
     )
     label_map = F.map_filter("result.metric", lambda k, v: (k != _METRIC_LABEL) & v.isNotNull())
@@ -49,45 +66,40 @@ def reply_points(replies: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_replies(replies: DataFrame) -> DataFrame:
-    """The replies that are not JSON, and those in which the metric store reports an error."""
-    errors = json_documents(replies, "status string, error string").where("doc.status = 'error'")
-    return unreadable_json(replies).unionByName(rejects(errors, "error reply", F.col("doc.error")))
-
-
-def parse_scrapes(scrapes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The samples in scraped text, and its bad lines. Comments and empty lines are neither.
-
-    A sample without a time of its own gets the time at which its file landed.
-    """
-    lines = text_lines(scrapes).where(~F.col("line").startswith("#"))
+def parse_scrapes(files: DataFrame) -> DataFrame:
+    """The lines of scraped text, each with its ``sample`` or a problem. Comments are left out."""
+    lines = text_lines(files).where(~F.col("line").startswith("#"))
     keys = F.col("sample.label_keys")
-    problem = first_that_holds(
-        {
-            "not a sample": F.col("sample").isNull(),
-            "repeated label": F.size(F.array_distinct(keys)) < F.size(keys),
-        }
-    )
+    problems = {
+        "not a sample": F.col("sample").isNull(),
+        "repeated label": F.size(F.array_distinct(keys)) < F.size(keys),
+    }
     parsed = with_computed(lines, "sample", parse_sample_line(F.col("line")))
-    samples = parsed.where(problem.isNull()).select(
+    return screened(parsed, problems, F.col("line")).drop("line")
+
+
+def scraped_samples(lines: DataFrame) -> DataFrame:
+    """The samples of parsed lines. One without a time gets the time at which its file landed."""
+    return accepted(lines).select(
         "landing_id",
         "line_no",
         "sample.metric",
-        labels_text(F.map_from_arrays(keys, "sample.label_values")).alias("labels"),
+        labels_text(F.map_from_arrays("sample.label_keys", "sample.label_values")).alias("labels"),
         F.coalesce("sample.ts", "landed_at").alias("ts"),
         "sample.sample_value",
     )
-    return samples, rejects(parsed.where(problem.isNotNull()), problem, F.col("line"), "line_no")
 
 
 def series_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten saved range-query replies into one typed row per point.
 
-    Points that overlapping replies repeat are all kept. Writes ``rejected_replies``.
+    Points that overlapping replies repeat are all kept. Writes ``reply_points`` and
+    ``rejected_replies``.
     """
-    replies = landed(spark, data_dir, "series_json")
-    publish(out_dir, rejected_replies=unreadable_replies(replies))
-    return reply_points(replies).drop("label_map")
+    with cached(parse_replies(landed(spark, data_dir, "series_json"))) as replies:
+        points = reply_points(replies).drop("label_map")
+        stored, _ = publish(out_dir, reply_points=points, rejected_replies=rejected(replies))
+    return stored
 
 
 def scrape_archive_load(
@@ -99,10 +111,12 @@ def scrape_archive_load(
     they do not hold yet, so the job can be rerun as the archive grows.
     """
     out_dir = output_dir(spark, out_dir)
-    samples, bad_lines = parse_scrapes(landed(spark, data_dir, "scrape_text"))
-    loads = [
-        partial(GrowingTable(spark, f"{out_dir}/{name}").add_unseen, rows, "landing_id")
-        for name, rows in {"scraped_samples": samples, "rejected_scrape_lines": bad_lines}.items()
-    ]
-    stored, _ = together(spark, loads)
-    return stored
+    samples = GrowingTable(spark, f"{out_dir}/scraped_samples", _SCRAPED_SAMPLE)
+    quarantine = GrowingTable(spark, f"{out_dir}/rejected_scrape_lines")
+    new_files = samples.unseen(landed(spark, data_dir, "scrape_text"), "landing_id")
+    load_id = uuid.uuid4().hex
+    with cached(parse_scrapes(new_files)) as lines:
+        # A file counts as loaded once its samples are, so its bad lines must be stored first.
+        quarantine.add(load_id, quarantine.unseen(rejected(lines), "landing_id"))
+        samples.add(load_id, scraped_samples(lines))
+    return samples.read()

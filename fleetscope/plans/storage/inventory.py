@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.logic import first_that_holds, is_true
+from fleetscope.functions.logic import is_true
 from fleetscope.operators.ranking import latest
 from fleetscope.plans.storage.volumes import VOLUME
-from fleetscope.sources.landed import json_documents, landed, listed_items, rejects, unreadable_json
+from fleetscope.sources.landed import (
+    accepted,
+    json_documents,
+    landed,
+    listed_items,
+    rejected,
+    screened,
+)
 from fleetscope.sources.store import VersionedTable, publish
 from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import cached, output_dir
 
 TAG = ["volume_id", "namespace", "tag_key"]
 
@@ -21,14 +28,19 @@ _TAG_REQUEST = """
 """
 
 
-def upsert_volumes(inventory: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The inventory with each volume's newest version, and the rejected files and items.
+def volume_items(listings: DataFrame) -> DataFrame:
+    """The items of volume listings, with a problem on unreadable files and items without an id."""
+    items = listed_items(listings, _VOLUME_ITEM)
+    return screened(items, {"no id": F.col("item.id").isNull()}, F.to_json("item"))
+
+
+def upsert_volumes(inventory: DataFrame, items: DataFrame) -> DataFrame:
+    """The inventory with each volume's newest version.
 
     A listed item replaces the whole row. At equal times it beats the stored row, and later files
     and items beat earlier ones. Volumes that no listing names stay as they are.
     """
-    items = listed_items(listings, _VOLUME_ITEM)
-    listed = items.where("item.id IS NOT NULL").select(
+    listed = accepted(items).select(
         F.col("item.id").alias("volume_id"),
         F.col("origin").alias("array_name"),
         F.col("item.name").alias("volume_name"),
@@ -39,27 +51,26 @@ def upsert_volumes(inventory: DataFrame, listings: DataFrame) -> tuple[DataFrame
     )
     versions = inventory.unionByName(listed, allowMissingColumns=True)
     newest = latest(versions, ["volume_id"], "listed_at", "landing_id", "item_no")
-    without_id = rejects(items.where("item.id IS NULL"), "no id", F.to_json("item"), "item_no")
-    return newest.select(inventory.columns), unreadable_json(listings).unionByName(without_id)
+    return newest.select(inventory.columns)
+
 
+def tag_requests(files: DataFrame) -> DataFrame:
+    """Parsed tag requests, with a problem on those that cannot be applied."""
+    problems = {
+        "unknown action": ~is_true(F.col("doc.action").isin("set", "remove")),
+        "no namespace": F.col("doc.namespace").isNull(),
+        "no key": F.col("doc.key").isNull(),
+    }
+    return screened(json_documents(files, _TAG_REQUEST), problems, F.to_json("doc"))
 
-def apply_tag_requests(
-    tags: DataFrame, volumes: DataFrame, requests: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The tags after all valid requests, and the rejected requests.
+
+def apply_tag_requests(tags: DataFrame, volumes: DataFrame, requests: DataFrame) -> DataFrame:
+    """The tags after all accepted requests.
 
     Only the last action on a tag matters, so requests need not be replayed one by one. At equal
     times a removal follows a set. Ids of unknown volumes are ignored.
     """
-    problem = first_that_holds(
-        {
-            "unknown action": ~is_true(F.col("doc.action").isin("set", "remove")),
-            "no namespace": F.col("doc.namespace").isNull(),
-            "no key": F.col("doc.key").isNull(),
-        }
-    )
-    parsed = json_documents(requests, _TAG_REQUEST)
-    actions = parsed.where(problem.isNull()).select(
+    actions = accepted(requests).select(
         F.explode("doc.resource_ids").alias("volume_id"),
         "doc.namespace",
         F.col("doc.key").alias("tag_key"),
@@ -72,9 +83,7 @@ def apply_tag_requests(
         actions.join(volumes, "volume_id", "left_semi"), allowMissingColumns=True
     )
     last_actions = latest(history, TAG, "landed_at", "is_removal", "landing_id")
-    remaining = last_actions.where("NOT is_removal")
-    invalid = rejects(parsed.where(problem.isNotNull()), problem, F.to_json("doc"))
-    return remaining.select(*TAG, "tag_value"), unreadable_json(requests).unionByName(invalid)
+    return last_actions.where("NOT is_removal").select(*TAG, "tag_value")
 
 
 def volume_inventory_refresh(
@@ -87,10 +96,13 @@ def volume_inventory_refresh(
     out_dir = output_dir(spark, out_dir)
     initial = load(spark, data_dir, "storage_volumes").select(*VOLUME, "listed_at", "space_info.*")
     inventory = VersionedTable(spark, f"{out_dir}/volume_inventory", initial.schema)
-    refreshed, rejected = upsert_volumes(
-        inventory.read() if inventory.exists() else initial, landed(spark, data_dir, "volume_json")
-    )
-    stored, _ = publish(out_dir, volume_inventory=refreshed, rejected_volume_listings=rejected)
+    current = inventory.read() if inventory.exists() else initial
+    with cached(volume_items(landed(spark, data_dir, "volume_json"))) as items:
+        stored, _ = publish(
+            out_dir,
+            volume_inventory=upsert_volumes(current, items),
+            rejected_volume_listings=rejected(items),
+        )
     return stored
 
 
@@ -103,8 +115,11 @@ def volume_tag_apply(spark: SparkSession, data_dir: str, out_dir: str | None = N
     volumes = load(spark, data_dir, "storage_volumes")
     initial = volumes.select("volume_id", F.inline("tag_list"))
     tags = VersionedTable(spark, f"{out_dir}/volume_tags", initial.schema)
-    remaining, rejected = apply_tag_requests(
-        tags.read() if tags.exists() else initial, volumes, landed(spark, data_dir, "tag_json")
-    )
-    stored, _ = publish(out_dir, volume_tags=remaining, rejected_tag_requests=rejected)
+    current = tags.read() if tags.exists() else initial
+    with cached(tag_requests(landed(spark, data_dir, "tag_json"))) as requests:
+        stored, _ = publish(
+            out_dir,
+            volume_tags=apply_tag_requests(current, volumes, requests),
+            rejected_tag_requests=rejected(requests),
+        )
     return stored

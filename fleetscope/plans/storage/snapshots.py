@@ -12,9 +12,17 @@ from fleetscope.functions.numbers import int_div
 from fleetscope.functions.times import instant, micros, parse_utc
 from fleetscope.operators.ordered import Groups
 from fleetscope.operators.ranking import top_k
-from fleetscope.sources.landed import current_items, landed, listed_items, rejects, unreadable_json
+from fleetscope.sources.landed import (
+    checked_as_json,
+    current_items,
+    landed,
+    listed_items,
+    rejected,
+    screened,
+)
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
+from fleetscope.sources.workspace import cached
 from fleetscope.validation import require
 
 # The name of a server instance that was installed without one.
@@ -26,18 +34,17 @@ _SNAPSHOT_ITEM = """
 _TRANSFER_ITEM = "name: string, progress: double, completed: string"
 
 
-def expired_snapshots(
-    listings: DataFrame, as_of: datetime, max_age: timedelta
-) -> tuple[DataFrame, DataFrame]:
-    """The snapshots older than ``max_age`` in each array's current listing, and the rejects.
-
-    A snapshot whose creation time cannot be read never expires.
-    """
+def current_snapshots(listings: DataFrame) -> DataFrame:
+    """The first item per id in each array's current listing, with ``created`` or a problem."""
     items = current_items(listings, _SNAPSHOT_ITEM).where("item.id IS NOT NULL")
     identified = items.withColumn("snapshot_id", F.col("item.id"))
-    snapshots = top_k(identified, ["origin", "snapshot_id"], ["item_no"], 1, "mention").withColumn(
-        "created", parse_utc(F.col("item.created"))
-    )
+    first_mentions = top_k(identified, ["origin", "snapshot_id"], ["item_no"], 1, "mention")
+    dated = first_mentions.withColumn("created", parse_utc(F.col("item.created")))
+    return screened(dated, {"unreadable time": F.col("created").isNull()}, F.to_json("item"))
+
+
+def expired_snapshots(snapshots: DataFrame, as_of: datetime, max_age: timedelta) -> DataFrame:
+    """The snapshots known to be older than ``max_age``, numbered oldest first per array."""
     age_days = int_div(micros(as_of) - F.unix_micros("created"), micros(timedelta(days=1)))
     expired = snapshots.where(F.col("created") < instant(as_of - max_age)).select(
         F.col("origin").alias("array_name"),
@@ -50,12 +57,7 @@ def expired_snapshots(
     )
     # An array's snapshots come from one file, which a single task holds in any case.
     arrays = Groups.small(["array_name"])
-    undated = snapshots.where("created IS NULL")
-    bad_times = rejects(undated, "unreadable time", F.to_json("item"), "item_no")
-    return (
-        arrays.numbered(expired, ["created", "snapshot_id"], "expiry_order"),
-        unreadable_json(listings).unionByName(bad_times),
-    )
+    return arrays.numbered(expired, ["created", "snapshot_id"], "expiry_order")
 
 
 def transfer_completion(polls: DataFrame) -> DataFrame:
@@ -127,11 +129,16 @@ def snapshot_expiry_job(
 ) -> DataFrame:
     """List each array's snapshots that are past their age, oldest first. None is destroyed.
 
-    Writes ``expired_snapshots`` and ``rejected_snapshot_listings``.
+    Writes ``expired_snapshots`` and ``rejected_snapshots``.
     """
     require({"max_age must not be negative": max_age >= timedelta(0)})
-    expired, rejected = expired_snapshots(landed(spark, data_dir, "snapshot_json"), as_of, max_age)
-    stored, _ = publish(out_dir, expired_snapshots=expired, rejected_snapshot_listings=rejected)
+    listings = landed(spark, data_dir, "snapshot_json")
+    with cached(current_snapshots(listings)) as snapshots:
+        stored, _ = publish(
+            out_dir,
+            expired_snapshots=expired_snapshots(snapshots, as_of, max_age),
+            rejected_snapshots=rejected(checked_as_json(listings)).union(rejected(snapshots)),
+        )
     return stored
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscope.functions.logic import first_that_holds
 from fleetscope.operators.comparison import require_same_rows
 from fleetscope.sources.catalog import database_for
-from fleetscope.sources.landed import landed, rejects, text_lines
+from fleetscope.sources.landed import accepted, landed, rejected, screened, text_lines
 from fleetscope.sources.store import VersionedTable, publish
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import cached, output_dir
 
 LANDED_SCHEMA = "c1 int, c2 string"
 
@@ -36,23 +35,19 @@ def register_delimited(
     return spark.catalog.createTable(name, folder, "csv", columns, **csv_options() | options)
 
 
-def screen_records(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of landed files that fit ``LANDED_SCHEMA``, and the rejected ones.
+def screen_records(files: DataFrame) -> DataFrame:
+    """The lines of landed files, with a problem on those that do not fit ``LANDED_SCHEMA``.
 
     Spark's reader closes an open quote by itself, so records are screened before it sees them.
     """
     line = F.col("line")
     number = F.regexp_replace(F.substring_index(line, ",", 1), r'\A"(.*)"\z', "$1")
     is_int = number.rlike(r"\A[+-]?\d+\z") & number.try_cast("int").isNotNull()
-    problem = first_that_holds(
-        {
-            "not two closed fields": ~line.rlike(rf"\A{_FIELD},{_FIELD}\z"),
-            "c1 is not a 32-bit integer": (number != "") & ~is_int,
-        }
-    )
-    lines = text_lines(files)
-    bad = rejects(lines.where(problem.isNotNull()), problem, line, "line_no")
-    return lines.where(problem.isNull()).select(line.alias("value")), bad
+    problems = {
+        "not two closed fields": ~line.rlike(rf"\A{_FIELD},{_FIELD}\z"),
+        "c1 is not a 32-bit integer": (number != "") & ~is_int,
+    }
+    return screened(text_lines(files), problems, line)
 
 
 def csv_external_table(
@@ -64,10 +59,10 @@ def csv_external_table(
     checked against a direct read of the folder before it is used.
     """
     out_dir = output_dir(spark, out_dir)
-    records, bad_records = screen_records(landed(spark, data_dir, "csv_text"))
-    publish(out_dir, rejected_records=bad_records)
     files = VersionedTable(spark, f"{out_dir}/delimited_files", file_format="text")
-    files.publish(records)
+    with cached(screen_records(landed(spark, data_dir, "csv_text"))) as records:
+        publish(out_dir, rejected_records=rejected(records))
+        files.publish(accepted(records).select(F.col("line").alias("value")))
 
     [folder] = files.live_folders()
     name = name or f"{database_for(spark, out_dir)}.delimited_{uuid.uuid4().hex[:8]}"

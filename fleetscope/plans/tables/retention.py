@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import AS_OF
 from fleetscope.functions.times import as_utc, instant, utc_date
 from fleetscope.sources.catalog import database_for
-from fleetscope.sources.folders import child_names
+from fleetscope.sources.folders import FileSystem
 from fleetscope.sources.tables import SCHEMAS, load
 from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
@@ -73,11 +73,12 @@ def purge(
 
 def released_folders(spark: SparkSession, name: str, home: str) -> list[str]:
     """The day folders below a table's ``home`` that it no longer reads."""
+    files = FileSystem(spark, home)
     in_use = {tuple(file.split("/")[-3:-1]) for file in spark.table(name).inputFiles()}
     return [
         f"{home}/{write}/{day}"
-        for write in child_names(spark, home)
-        for day in child_names(spark, f"{home}/{write}")
+        for write in files.child_names(home)
+        for day in files.child_names(f"{home}/{write}")
         if day.startswith("row_date=") and (write, day) not in in_use
     ]
 

@@ -9,29 +9,31 @@ from fleetscope.functions.names import matches_wildcard
 from fleetscope.functions.times import instant
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless there is one."""
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+class FileSystem:
+    """The file system that a path lies on."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._hadoop.exists(self._path(path))
+
+    def child_names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it does not exist."""
+        children = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        if not len(children):
+            return []
+        # The paths are fetched as one text, "{a,b}", since each would take calls of its own.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(children)
+        text = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(f",{text[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
+
+    def touch(self, path: str) -> None:
+        """Create an empty file unless there is one."""
+        self._hadoop.createNewFile(self._path(path))
 
 
 def list_files(

@@ -1,9 +1,16 @@
-"""Raw files and saved replies, one per row of ``landed_files``, as lines or JSON documents."""
+"""Raw files and saved replies, one per row of ``landed_files``, as lines or JSON documents.
+
+What cannot be used is not dropped: its row gets a ``problem``, which holds the reason and the
+offending content. ``accepted`` and ``rejected`` then part the rows, so one pass serves both a
+job's result and its quarantine.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.logic import is_true
+from fleetscope.functions.logic import first_that_holds, is_true, unless_false
 from fleetscope.operators.columns import with_computed
 from fleetscope.operators.ranking import latest
 from fleetscope.sources.tables import load
@@ -29,54 +36,73 @@ def text_lines(files: DataFrame) -> DataFrame:
     return lines.select(*FILE, (F.col("i") + 1).alias("line_no"), "line").where("line != ''")
 
 
-def is_json(body: Column) -> Column:
-    """Whether the body is one complete JSON value.
+def json_documents(files: DataFrame, schema: str) -> DataFrame:
+    """Every file with its body parsed into ``doc``, or with a ``problem`` if it is not JSON."""
+    doc = F.when(F.col("problem").isNull(), F.from_json("body", schema, _STRICT_JSON))
+    return with_computed(checked_as_json(files), "doc", doc).drop("body")
 
-    Spark stops parsing after the first value, so the body is put inside an object whose last
-    field is reached only if nothing is cut off and nothing trails.
-    """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    return is_true(F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"])
 
+def listed_items(files: DataFrame, item_schema: str) -> DataFrame:
+    """One row per ``item`` of every ``{"items": [...]}`` listing, and one per unreadable file.
 
-def unreadable_json(files: DataFrame) -> DataFrame:
-    """The files that are not JSON, as ``rejects``."""
-    reason = F.when(F.trim("body") != "", "not valid JSON").otherwise("empty body")
-    return rejects(files.where(~is_json(F.col("body"))), reason, F.col("body"))
+    ``item_no`` counts from 1.
+    """
+    listings = json_documents(files, _listing(item_schema))
+    items = listings.select(*FILE, "problem", F.posexplode_outer("doc.items").alias("i", "item"))
+    return _numbered(items.where("i IS NOT NULL OR problem IS NOT NULL"))
 
 
-def json_documents(files: DataFrame, schema: str) -> DataFrame:
-    """The files that are JSON, with the body parsed into ``doc``."""
-    return _parsed(files.where(is_json(F.col("body"))), schema)
+def current_items(files: DataFrame, item_schema: str) -> DataFrame:
+    """The items of each origin's newest readable listing. Older listings are never parsed."""
+    newest = newest_per_origin(files.where(_is_json(F.col("body"))))
+    listing = F.from_json("body", _listing(item_schema), _STRICT_JSON)
+    return _numbered(newest.select(*FILE, F.posexplode(listing["items"]).alias("i", "item")))
+
+
+def checked_as_json(files: DataFrame) -> DataFrame:
+    """The files, with a ``problem`` on those that are not JSON."""
+    body = F.col("body")
+    problems = {"empty body": unless_false(body == ""), "not valid JSON": ~_is_json(body)}
+    return screened(files, problems, body)
+
+
+def screened(rows: DataFrame, problems: Mapping[str, Column], content: Column) -> DataFrame:
+    """Give each row that has no ``problem`` yet the first of these that holds for it."""
+    reason = first_that_holds(problems)
+    found = F.when(reason.isNotNull(), F.struct(reason.alias("reason"), content.alias("content")))
+    if "problem" in rows.columns:
+        found = F.coalesce("problem", found)
+    return with_computed(rows, "_found", found).drop("problem").withColumnRenamed(
+        "_found", "problem"
+    )
 
 
-def listed_items(files: DataFrame, item_schema: str) -> DataFrame:
-    """One row per ``item`` of every ``{"items": [...]}`` listing; ``item_no`` counts from 1."""
-    return _items(files.where(is_json(F.col("body"))), item_schema)
+def accepted(rows: DataFrame) -> DataFrame:
+    """The rows without a problem."""
+    return rows.where("problem IS NULL").drop("problem")
 
 
-def current_items(files: DataFrame, item_schema: str) -> DataFrame:
-    """Like ``listed_items``, for only the newest readable listing of each origin."""
-    return _items(newest_per_origin(files.where(is_json(F.col("body")))), item_schema)
-
-
-def rejects(
-    rows: DataFrame, reason: Column | str, content: Column, position: str | None = None
-) -> DataFrame:
-    """Rows for a quarantine table: the file, the line or item in it, why, and what it held."""
-    return rows.select(
-        *FILE,
-        (F.col(position) if position else F.lit(None)).cast("int").alias("position"),
-        F.lit(reason).alias("reason"),
-        content.alias("content"),
+def rejected(rows: DataFrame) -> DataFrame:
+    """The others, for a quarantine: file, ``position`` in it, ``reason`` and ``content``."""
+    position = next((F.col(c) for c in ("line_no", "item_no") if c in rows.columns), F.lit(None))
+    return rows.where("problem IS NOT NULL").select(
+        *FILE, position.cast("int").alias("position"), "problem.*"
     )
 
 
-def _parsed(files: DataFrame, schema: str) -> DataFrame:
-    return with_computed(files, "doc", F.from_json("body", schema, _STRICT_JSON)).drop("body")
+def _is_json(body: Column) -> Column:
+    """Whether the body is one complete JSON value.
+
+    Spark stops parsing after the first value, so the body is put inside an object whose last
+    field is reached only if nothing is cut off and nothing trails.
+    """
+    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
+    return is_true(F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"])
+
+
+def _listing(item_schema: str) -> str:
+    return f"items array<struct<{item_schema}>>"
 
 
-def _items(files: DataFrame, item_schema: str) -> DataFrame:
-    listings = _parsed(files, f"items array<struct<{item_schema}>>")
-    items = listings.select(*FILE, F.posexplode("doc.items").alias("i", "item"))
-    return items.select(*FILE, (F.col("i") + 1).alias("item_no"), "item")
+def _numbered(items: DataFrame) -> DataFrame:
+    return items.withColumn("item_no", F.col("i") + 1).drop("i")

@@ -7,15 +7,17 @@ may remove. A table has one writer at a time.
 """
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscope.sources import folders
+from fleetscope.sources.folders import FileSystem
 from fleetscope.sources.workspace import output_dir, together
 
 _PREFIX = "write="
@@ -25,7 +27,9 @@ _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "l
 
 
 @dataclass(frozen=True)
-class _Writes:
+class _StoredTable(ABC):
+    """The folder ``root`` of a table, and how its files are laid out."""
+
     spark: SparkSession
     root: str
     schema: StructType | str | None = None
@@ -33,8 +37,9 @@ class _Writes:
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    @abstractmethod
     def live_folders(self) -> list[str]:
-        raise NotImplementedError
+        """The folders that make up the table now."""
 
     def read(self) -> DataFrame:
         """The table's rows. Reading a table that was never written needs its schema."""
@@ -45,16 +50,20 @@ class _Writes:
         live = set(self.live_folders())
         return [folder for _, folder in self._attempts() if folder not in live]
 
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.root)
+
     def _attempts(self) -> list[tuple[str, str]]:
         """Key and folder of every write that was begun, in key order."""
         return sorted(
             (name.removeprefix(_PREFIX).rpartition("~")[0], f"{self.root}/{name}")
-            for name in folders.child_names(self.spark, self.root)
+            for name in self._files.child_names(self.root)
             if name.startswith(_PREFIX)
         )
 
     def _marked(self, folder: str, marker: str) -> bool:
-        return folders.exists(self.spark, f"{folder}/{marker}")
+        return self._files.exists(f"{folder}/{marker}")
 
     def _write(self, key: str, rows: DataFrame) -> DataFrame:
         folder = f"{self.root}/{_PREFIX}{key}~{uuid.uuid4().hex[:8]}"
@@ -78,7 +87,7 @@ class _Writes:
         return self.spark.range(1).select(columns).limit(0)
 
 
-class VersionedTable(_Writes):
+class VersionedTable(_StoredTable):
     """A table that is replaced as a whole. Readers see its newest complete version."""
 
     def live_folders(self) -> list[str]:
@@ -98,7 +107,7 @@ class VersionedTable(_Writes):
         return self._write(f"{version:010d}", rows)
 
 
-class GrowingTable(_Writes):
+class GrowingTable(_StoredTable):
     """A table that grows by named parts. Adding a part a second time changes nothing."""
 
     def live_folders(self, from_part: str = "") -> list[str]:
@@ -122,14 +131,11 @@ class GrowingTable(_Writes):
         stored = self._folders_of(part)
         return self._read(stored[-1:], rows.schema) if stored else self._write(part, rows)
 
-    def add_unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Store the rows whose ``key`` no stored row has; read the whole table back."""
-        stored = self.live_folders()
-        if stored:
-            seen = self._read(stored, rows.schema).select(key).distinct()
-            rows = rows.join(seen, key, "left_anti").select(rows.columns)
-        self._write(uuid.uuid4().hex, rows)
-        return self._read(self.live_folders(), rows.schema)
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of ``rows`` whose ``key`` no stored row has."""
+        if not (stored := self.live_folders()):
+            return rows
+        return rows.join(self._read(stored).select(key).distinct(), key, "left_anti")
 
     def read_from(self, part: str) -> DataFrame:
         """The rows of the parts whose name sorts at or after ``part``."""
@@ -137,9 +143,10 @@ class GrowingTable(_Writes):
 
     def expire_before(self, part: str) -> None:
         """Take the parts whose name sorts before ``part`` out of the table."""
-        for key, folder in self._attempts():
-            if key < part:
-                folders.touch(self.spark, f"{folder}/{_EXPIRED}")
+        older = [folder for key, folder in reversed(self._attempts()) if key < part]
+        still_live = list(takewhile(lambda folder: not self._marked(folder, _EXPIRED), older))
+        for folder in reversed(still_live):
+            self._files.touch(f"{folder}/{_EXPIRED}")
 
     def _folders_of(self, part: str) -> list[str]:
         return [f for key, f in self._attempts() if key == part and self._marked(f, _COMPLETE)]

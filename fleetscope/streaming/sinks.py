@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetscope.sources.workspace import cached
 from fleetscope.streaming.feeds import interval
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -45,10 +46,8 @@ class Sink:
         """Hand every batch, computed once, to a function. After a stop it may get one again."""
 
         def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-            try:
-                handle(batch.persist())
-            finally:
-                batch.unpersist()
+            with cached(batch):
+                handle(batch)
 
         with self._writer(rows, name) as writer:
             return writer.foreachBatch(handle_cached).start()

@@ -13,7 +13,7 @@ from fleetscope.operators.rolling import BAND, RollingModel
 from fleetscope.plans import forecasts
 from fleetscope.sources.gauges import read_gauges
 from tests.builders import at, files, published, sample, values
-from tests.comparison import assert_same_table
+from tests.comparison import assert_matches_sql, assert_same_table
 
 DAY = 86_400
 
@@ -97,6 +97,36 @@ def test_bands_are_finite_and_ordered_on_dirty_samples(spark, dirty_dir, split_g
     )
 
 
+POINTS = f"""
+    SELECT instance_id, ts, max(sample_value) AS actual, coalesce(array_to_string(
+        [e.key || '=' || e.value FOR e IN list_sort(map_entries(label_map))], ','), '') AS labels
+    FROM metric_samples WHERE metric = '{CPU_METRIC}' AND isfinite(sample_value) GROUP BY ALL
+"""
+
+
+def test_every_series_with_three_recent_points_is_forecast(spark, dirty_dir):
+    expected = f"""
+        SELECT instance_id, labels, max(ts) + INTERVAL 1 SECOND AS ds, count(*) AS n_points
+        FROM ({POINTS}) WHERE ts > '2024-03-31' AND ts <= '2024-04-01'
+        GROUP BY ALL HAVING n_points >= 3
+    """
+    forecast = forecasts.forecast_series(spark, dirty_dir, steps=1)
+    assert assert_matches_sql(forecast.drop("step_no", *BAND), expected, dirty_dir)
+
+
+def test_every_later_sample_of_a_long_enough_series_is_scored(spark, dirty_dir, split_groups):
+    expected = f"""
+        WITH trained AS (
+            SELECT instance_id, labels, count(*) AS n_train FROM ({POINTS}) WHERE ts <= '2024-03-31'
+            GROUP BY ALL HAVING n_train >= 48 AND max(ts) - min(ts) >= INTERVAL 48 HOUR
+        )
+        SELECT instance_id, labels, ts, n_train, actual
+        FROM ({POINTS}) JOIN trained USING (instance_id, labels) WHERE ts > '2024-03-31'
+    """
+    scored = forecasts.seasonal_anomalies(spark, dirty_dir)
+    assert assert_matches_sql(scored.drop("is_anomaly", *BAND), expected, dirty_dir)
+
+
 def test_most_of_the_sample_fleets_last_day_is_as_expected(spark, sample_dir):
     scored = forecasts.seasonal_anomalies(spark, sample_dir)
     assert scored.agg(F.avg(F.col("is_anomaly").cast("int"))).first()[0] < 0.35

@@ -50,7 +50,7 @@ def test_an_undated_snapshot_never_expires(spark, data_dir, out_dir):
     storage.snapshot_expiry_job(spark, folder, out_dir)
     expired = published(spark, out_dir, "expired_snapshots")
     assert values(expired, "snapshot_id", "age_days") == [("old", 30)]
-    rejected = published(spark, out_dir, "rejected_snapshot_listings")
+    rejected = published(spark, out_dir, "rejected_snapshots")
     assert values(rejected, "landing_id", "reason") == [
         (1, "unreadable time"), (2, "not valid JSON")
     ]
