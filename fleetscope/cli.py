@@ -76,7 +76,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, object]:
     """The ``--config`` file with every ``--set`` on top, typed for the job."""
-    values = json.loads(arguments.config.read_text(encoding="utf-8")) if arguments.config else {}
+    values = arguments.config or {}
     for assignment in arguments.set:
         path, _, text = assignment.partition("=")
         *outer_names, name = path.split(".")
@@ -90,9 +90,16 @@ def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, object]:
     return typed_options(job, values)
 
 
+def _config_file(path: str) -> dict:
+    try:
+        return dict(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
-    options.add_argument("--config", type=Path, help="JSON file of options")
+    options.add_argument("--config", type=_config_file, help="JSON file of options")
     options.add_argument(
         "--set",
         action="append",

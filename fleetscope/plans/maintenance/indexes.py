@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
 from fleetscope.functions.commands import clause, qualified_object, statement
-from fleetscope.functions.logic import first_that_holds, is_true
+from fleetscope.functions.lists import literal
+from fleetscope.functions.logic import is_true
 from fleetscope.functions.names import bracketed
 from fleetscope.operators.columns import with_computed
 from fleetscope.plans.maintenance import targets
@@ -65,8 +66,8 @@ class IndexPolicy:
         )
 
 
-def allowed_actions() -> dict[str, Column]:
-    """For each action, whether the row's index and server support it."""
+def allowed_actions() -> Column:
+    """The list of actions that the row's index and server support."""
     kind, version = F.col("index_type"), F.col("major_version")
     changeable = ~F.col("on_read_only_filegroup") & ~is_true("is_memory_optimized")
     is_clustered, has_new_lob = kind == targets.CLUSTERED, F.col("has_new_lob")
@@ -79,29 +80,23 @@ def allowed_actions() -> dict[str, Column]:
         F.col("is_partitioned") & (version < 12),
     ]
     can_move_pages = F.col("allow_page_locks") | (kind == targets.CLUSTERED_COLUMNSTORE)
-    return {
-        REORGANIZE: changeable & can_move_pages,
-        REBUILD_ONLINE: changeable & ~F.greatest(*obstacles_to_online),
-        REBUILD_OFFLINE: changeable,
-    }
+    actions = F.array(
+        F.when(can_move_pages, REORGANIZE),
+        F.when(~F.greatest(*obstacles_to_online), REBUILD_ONLINE),
+        F.lit(REBUILD_OFFLINE),
+    )
+    return F.when(changeable, F.array_compact(actions)).otherwise(F.array())
 
 
 def chosen_action(policy: IndexPolicy) -> Column:
     """The action for the row's partition, or null. A paused rebuild is always resumed."""
-    allowed = allowed_actions()
-
-    def best(preferences: Sequence[str]) -> Column:
-        return first_that_holds({action: allowed[action] for action in preferences})
-
-    if list(policy.low) == list(policy.medium) == list(policy.high):
-        preferred = best(policy.low)
+    by_class = {"Low": [*policy.low], "Medium": [*policy.medium], "High": [*policy.high]}
+    if by_class["Low"] == by_class["Medium"] == by_class["High"]:
+        fragmentation_class = F.lit("Low")
     else:
-        found = policy.levels.classify(F.col("fragmentation"))
-        preferred = (
-            F.when(found == "High", best(policy.high))
-            .when(found == "Medium", best(policy.medium))
-            .when(found == "Low", best(policy.low))
-        )
+        fragmentation_class = policy.levels.classify(F.col("fragmentation"))
+    preferences = literal(by_class, "map<string, array<string>>")[fragmentation_class]
+    preferred = F.get(F.array_intersect(preferences, allowed_actions()), 0)
     sized = F.col("page_count") >= policy.min_pages if policy.min_pages else F.lit(True)
     if policy.max_pages is not None:
         sized &= F.col("page_count") <= policy.max_pages
@@ -120,7 +115,7 @@ def plan_index_actions(objects: DataFrame, policy: IndexPolicy) -> DataFrame:
         with_computed(indexes, "partitions", partitions)
         .withColumn("is_partitioned", F.array_size("partitions") > 1)
         .select("*", F.inline("partitions"))
-        .withColumn("index_action", chosen_action(policy))
+        .transform(with_computed, "index_action", chosen_action(policy))
         .where("index_action IS NOT NULL")
         .withColumn("max_dop", F.when(must_be_serial, 1).otherwise(policy.max_dop))
         .select(
