@@ -9,7 +9,7 @@ from fleetscope.operators.ranking import latest
 from fleetscope.plans.clusters.listings import cluster_objects
 from fleetscope.sources.landed import accepted, rejected, screened
 from fleetscope.sources.store import publish
-from fleetscope.sources.workspace import cached
+from fleetscope.sources.workspace import checkpointed
 
 DEPLOYMENT = ["cluster_name", "deployment_name"]
 
@@ -95,15 +95,9 @@ def oversized_workloads(
 ) -> DataFrame:
     """Find deployments that would stay pending because no node has the CPU and memory they ask.
 
-    Writes ``oversized_workloads`` and ``rejected_quantities``.
+    Writes ``rejected_quantities``.
     """
-    with (
-        cached(requested_sizes(cluster_objects(spark, data_dir, "deployment"))) as requests,
-        cached(offered_sizes(cluster_objects(spark, data_dir, "node"))) as offers,
-    ):
-        stored, _ = publish(
-            out_dir,
-            oversized_workloads=unplaceable(requests, offers),
-            rejected_quantities=rejected(requests).union(rejected(offers)),
-        )
-    return stored
+    requests = checkpointed(requested_sizes(cluster_objects(spark, data_dir, "deployment")))
+    offers = checkpointed(offered_sizes(cluster_objects(spark, data_dir, "node")))
+    publish(out_dir, rejected_quantities=rejected(requests).union(rejected(offers)))
+    return unplaceable(requests, offers)

@@ -29,12 +29,9 @@ def selected_pods(services: DataFrame, pods: DataFrame) -> DataFrame:
     pair all services with all pods wherever they share a common one, such as their tier.
     """
     term = ["cluster_name", "key", "value"]
-    pod_labels = pods.select("cluster_name", "pod_name", "item.metadata.labels").select(
-        "*", F.explode("labels")
-    )
-    selector_terms = services.select(*SERVICE, "item.spec.selector").select(
-        "*", F.explode("selector")
-    )
+    labels, selector = "item.metadata.labels", "item.spec.selector"
+    pod_labels = pods.select("cluster_name", "pod_name", labels, F.explode(labels))
+    selector_terms = services.select(*SERVICE, selector, F.explode(selector))
     counted = selector_terms.join(pod_labels.groupBy(term).count(), term)
     rarest = top_k(counted, SERVICE, ["count", "key"], 1, "rarity")
     has_all_terms = F.forall(

@@ -21,7 +21,7 @@ from fleetscope.sources.landed import (
     text_lines,
 )
 from fleetscope.sources.store import publish
-from fleetscope.sources.workspace import cached
+from fleetscope.sources.workspace import checkpointed
 from fleetscope.validation import require, within
 
 # user, pid, cpu and memory, then six more fields, then the command.
@@ -113,9 +113,9 @@ def fleet_top_processes(
     Writes all typed rows to ``processes`` and unreadable lines to ``rejected_process_lines``.
     """
     require(within("k", k, 1))
-    with cached(process_lines(landed(spark, data_dir, "process_text"))) as lines:
-        processes = typed_processes(lines)
-        stored, _ = publish(out_dir, processes=processes, rejected_process_lines=rejected(lines))
+    lines = checkpointed(process_lines(landed(spark, data_dir, "process_text")))
+    processes = typed_processes(lines)
+    stored, _ = publish(out_dir, processes=processes, rejected_process_lines=rejected(lines))
     return top_processes(stored, k)
 
 

@@ -22,7 +22,7 @@ from fleetscope.sources.landed import (
 )
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import cached
+from fleetscope.sources.workspace import checkpointed
 from fleetscope.validation import require
 
 # The name of a server instance that was installed without one.
@@ -85,15 +85,11 @@ def transfer_completion(polls: DataFrame) -> DataFrame:
 
 def snapshot_backups(history: DataFrame, servers: DataFrame, listings: DataFrame) -> DataFrame:
     """Each snapshot backup's host, array and snapshot, and whether the array still lists it."""
-    backups = (
-        history.where("is_snapshot")
-        .select(
-            "backup_id",
-            *DATABASE,
-            piece("media_description", "|", 1).alias("snapshot_name"),
-            piece("media_description", "|", 2).alias("array_name"),
-        )
-        .distinct()
+    backups = history.where("is_snapshot").select(
+        "backup_id",
+        *DATABASE,
+        piece("media_description", "|", 1).alias("snapshot_name"),
+        piece("media_description", "|", 2).alias("array_name"),
     )
     hosts = servers.select(
         "instance_id",
@@ -105,18 +101,17 @@ def snapshot_backups(history: DataFrame, servers: DataFrame, listings: DataFrame
         F.col("item.name").alias("snapshot_name"),
         F.lit(True).alias("is_listed"),
     )
-    return (
-        backups.join(hosts, "instance_id", "left")
-        .join(listed.distinct(), ["array_name", "snapshot_name"], "left")
-        .select(
-            "backup_id",
-            "database_name",
-            "host_name",
-            "instance_name",
-            "snapshot_name",
-            "array_name",
-            is_true("is_listed").alias("snapshot_exists"),
-        )
+    # All backups without a description fall into one group.
+    by_snapshot = Groups.measure(backups, ["array_name", "snapshot_name"])
+    located = backups.distinct().join(hosts, "instance_id", "left")
+    return by_snapshot.look_up(located, listed.distinct(), "left").select(
+        "backup_id",
+        "database_name",
+        "host_name",
+        "instance_name",
+        "snapshot_name",
+        "array_name",
+        is_true("is_listed").alias("snapshot_exists"),
     )
 
 
@@ -133,12 +128,12 @@ def snapshot_expiry_job(
     """
     require({"max_age must not be negative": max_age >= timedelta(0)})
     listings = landed(spark, data_dir, "snapshot_json")
-    with cached(current_snapshots(listings)) as snapshots:
-        stored, _ = publish(
-            out_dir,
-            expired_snapshots=expired_snapshots(snapshots, as_of, max_age),
-            rejected_snapshots=rejected(checked_as_json(listings)).union(rejected(snapshots)),
-        )
+    snapshots = checkpointed(current_snapshots(listings))
+    stored, _ = publish(
+        out_dir,
+        expired_snapshots=expired_snapshots(snapshots, as_of, max_age),
+        rejected_snapshots=rejected(checked_as_json(listings)).union(rejected(snapshots)),
+    )
     return stored
 
 

@@ -22,8 +22,8 @@ def write_striped(rows: DataFrame, root: str, n_files: int, compression: str = "
 
 def rows_per_file(stored: DataFrame, n_files: int) -> DataFrame:
     """How many rows each of a striped copy's files holds; 0 where there were too few to fill it."""
-    counts = stored.groupBy(F.input_file_name().alias("path")).count()
-    number = F.regexp_extract("path", r"part-(\d+)[^/]*\z", 1).cast("int") + 1
+    counts = stored.groupBy(F.col("_metadata.file_name")).count()
+    number = F.regexp_extract("file_name", r"\Apart-(\d+)", 1).cast("int") + 1
     numbers = stored.sparkSession.range(1, n_files + 1).selectExpr("int(id) AS file_no")
     return numbers.join(counts.withColumn("file_no", number), "file_no", "left").select(
         "file_no", F.coalesce("count", F.lit(0)).alias("row_count")
