@@ -1,9 +1,11 @@
 """The command line: ``python -m fleetscope list | describe | run | stream | scan``."""
 
 import argparse
+import dataclasses
 import inspect
 import json
 import sys
+import textwrap
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -41,10 +43,19 @@ def _list(_: argparse.Namespace) -> None:
 
 def _describe(arguments: argparse.Namespace) -> None:
     job = BATCH_JOBS.get(arguments.job) or STREAMING_JOBS[arguments.job].start
-    print(inspect.getdoc(job), "\n\nOptions and their defaults:")
+    print(f"{inspect.getdoc(job)}\n\nOptions and their defaults:")
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.default is not parameter.empty and name != "out_dir":
-            print(f"  {name} = {parameter.default}")
+            _describe_option(name, parameter.default)
+
+
+def _describe_option(name: str, default: object) -> None:
+    if not dataclasses.is_dataclass(default):
+        print(f"  {name} = {default}")
+        return
+    print(textwrap.indent(f"{name}: {inspect.getdoc(default)}", "  # ", lambda _: True))
+    for field in dataclasses.fields(default):
+        _describe_option(f"{name}.{field.name}", getattr(default, field.name))
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """The command line and its options."""
 
 import json
+import uuid
 from datetime import timedelta
 
 import pytest
@@ -24,6 +25,8 @@ def test_every_job_is_listed_and_described(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(BATCH_JOBS) + len(STREAMING_JOBS)
     assert cli.main(["describe", "log_search"]) == 0
     assert "lookback = 7 days" in capsys.readouterr().out
+    assert cli.main(["describe", "maintenance_run"]) == 0
+    assert "options.index.levels.high = 30" in capsys.readouterr().out
 
 
 def test_options_get_the_types_that_the_job_declares():
@@ -59,3 +62,11 @@ def test_a_stream_works_through_its_inbox(spark, main, tmp_path, out_dir):
     write_rows(tmp_path / "perf_counters" / "0.parquet", "perf_counters", readings)
     assert main(["stream", "counter_delta", f"--inbox={tmp_path}", f"--out={out_dir}"]) == 0
     assert values(spark.read.parquet(f"{out_dir}/counter_deltas"), "bytes_per_sec") == [5, None]
+
+
+def test_databases_are_scanned_from_a_list_of_sources(spark, main, out_dir):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    spark.range(3).coalesce(1).write.jdbc(f"{url};create=true", "items")
+    source = {"name": "only", "url": url, "relation": "items", "slice_column": '"id"'}
+    assert main(["scan", f"--set=sources={json.dumps([source])}", f"--out={out_dir}"]) == 0
+    assert values(published(spark, out_dir, "results/database_scan"), "id") == [0, 1, 2]

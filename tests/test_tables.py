@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators.comparison import same_rows
 from fleetscope.plans import tables
+from fleetscope.plans.tables import retention
 from fleetscope.plans.tables.copies import verify_command_log
 from fleetscope.plans.tables.delimited import LANDED_SCHEMA, read_delimited
 from fleetscope.plans.tables.named import WorkingTable
-from fleetscope.plans.tables.retention import Retention, released_folders
+from fleetscope.plans.tables.retention import Retention, released_folders, store_by_day
 from fleetscope.sources.catalog import database_for
 from fleetscope.sources.jdbc import JdbcSource, scan_sources
 from fleetscope.sources.store import VersionedTable
@@ -107,6 +108,25 @@ def test_a_purge_can_cut_within_a_day_and_be_repeated(spark, data_dir, out_dir):
     assert load(spark, folder, "metric_samples").count() == 5
 
 
+def test_a_stopped_purge_loses_no_row_that_should_stay(spark, data_dir, out_dir, monkeypatch):
+    folder = data_dir(metric_samples=[sample(hours * 3600, 1) for hours in (-30, -20, -10, 5)])
+    name, home = f"{database_for(spark, out_dir)}.samples", f"{out_dir}/samples"
+    store_by_day(load(spark, folder, "metric_samples"), name, home, "ts")
+    run_statement = spark.sql
+
+    def stop_before_the_swap(statement, **arguments):
+        if "SET LOCATION" in statement:
+            raise InterruptedError
+        return run_statement(statement, **arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark, "sql", stop_before_the_swap)
+        retention.purge(spark, name, "ts", at(hours=-12), home)
+    assert values(spark.table(name), "ts") == [at(hours=hours) for hours in (-20, -10, 5)]
+    retention.purge(spark, name, "ts", at(hours=-12), home)
+    assert values(spark.table(name), "ts") == [at(hours=hours) for hours in (-10, 5)]
+
+
 def test_slices_of_several_databases_lose_and_repeat_no_row(spark):
     def embedded_database(name, rows):
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
