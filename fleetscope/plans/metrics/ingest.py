@@ -20,7 +20,6 @@ from fleetscope.sources.store import GrowingTable, publish
 from fleetscope.sources.workspace import cached, output_dir
 
 _REPLY = """
-    status string, error string,
     data struct<result: array<struct<metric: map<string, string>, values: array<array<string>>>>>
 """
 _SCRAPED_SAMPLE = """
@@ -29,16 +28,16 @@ _SCRAPED_SAMPLE = """
 _METRIC_LABEL = "__name__"
 
 
-def parse_replies(files: DataFrame) -> DataFrame:
-    """Range-query replies, with a problem on those that are unreadable or report an error."""
-    is_error = F.col("doc.status") == "error"
-    problems = {"error reply": is_error & F.col("doc.data.result").isNull()}
-    return screened(json_documents(files, _REPLY), problems, F.col("doc.error"))
+def failed_replies(files: DataFrame) -> DataFrame:
+    """The range-query replies that are unreadable or report an error, for a quarantine."""
+    headers = json_documents(files, "status string, error string")
+    problems = {"error reply": F.col("doc.status") == "error"}
+    return rejected(screened(headers, problems, F.col("doc.error")))
 
 
-def reply_points(replies: DataFrame) -> DataFrame:
-    """One row per point of every parsed reply, with its labels as a map and as text."""
-    results = accepted(replies).select(
+def reply_points(files: DataFrame) -> DataFrame:
+    """One row per point of every range-query reply, with its labels as a map and as text."""
+    results = json_documents(files, _REPLY).select(
         "landing_id", F.posexplode("doc.data.result").alias("i", "result")
     )
     label_map = F.map_filter("result.metric", lambda k, v: (k != _METRIC_LABEL) & v.isNotNull())
@@ -93,13 +92,11 @@ def scraped_samples(lines: DataFrame) -> DataFrame:
 def series_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten saved range-query replies into one typed row per point.
 
-    Points that overlapping replies repeat are all kept. Writes ``reply_points`` and
-    ``rejected_replies``.
+    Points that overlapping replies repeat are all kept. Writes ``rejected_replies``.
     """
-    with cached(parse_replies(landed(spark, data_dir, "series_json"))) as replies:
-        points = reply_points(replies).drop("label_map")
-        stored, _ = publish(out_dir, reply_points=points, rejected_replies=rejected(replies))
-    return stored
+    replies = landed(spark, data_dir, "series_json")
+    publish(out_dir, rejected_replies=failed_replies(replies))
+    return reply_points(replies).drop("label_map")
 
 
 def scrape_archive_load(
