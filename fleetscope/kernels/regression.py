@@ -17,6 +17,9 @@ _POINTS_PER_BEND = 8
 _BENDS_UNTIL = 0.9
 _PENALTIES = np.logspace(-4, 2, 7)
 
+# Two-sided 95% points of Student's t, by degrees of freedom.
+_CRITICAL_T = {1: 12.71, 2: 4.30, 3: 3.18, 4: 2.78, 5: 2.57}
+
 
 def solve_trends(cells: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
     """Level, slope and spread at the end of each series' piecewise-linear trend."""
@@ -48,9 +51,19 @@ def _trend(cells: Cells, first: float, last: float) -> tuple[float, float, float
     weights, sigma, covariance = _ridge(
         cells, np.column_stack(basis), np.column_stack(slopes) / span
     )
+    critical_t = _CRITICAL_T.get(int(cells.n.sum()) - 2, 2.0)
+    if not n_bends and abs(weights[1]) < critical_t * sigma * np.sqrt(covariance[1, 1]):
+        return _flat(cells)
     return weights[0], weights[1] / span, sigma * np.sqrt(1 + covariance[0, 0])
 
 
+def _flat(cells: Cells) -> tuple[float, float, float]:
+    """The forecast for a short series whose slope could be mere noise: its mean."""
+    n_points, mean = cells.n.sum(), np.average(cells.y, weights=cells.n)
+    variance = (cells.syy.sum() + cells.n @ (cells.y - mean) ** 2) / (n_points - 1)
+    return mean, 0.0, np.sqrt(variance * (1 + 1 / n_points))
+
+
 def _daily_cycle(cells: Cells) -> tuple[np.ndarray, float]:
     angles = 2 * np.pi * np.outer(cells.phase, HARMONICS)
     basis = np.column_stack([np.ones_like(cells.x), cells.x, np.sin(angles), np.cos(angles)])

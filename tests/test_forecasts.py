@@ -46,6 +46,12 @@ def test_constant_and_straight_histories_are_continued(spark, data_dir):
         assert band == pytest.approx([37.3 if server == 1 else line(step)] * 3, abs=1e-3)
 
 
+def test_a_few_noisy_points_show_no_trend(spark, data_dir):
+    samples = [sample(-60, 54), sample(-30, 53), sample(0, 13)]
+    forecast = forecasts.forecast_series(spark, data_dir(metric_samples=samples))
+    assert values(forecast, "yhat") == pytest.approx([40] * 30)
+
+
 def test_a_change_of_slope_is_followed(spark, data_dir):
     samples = series(1, lambda s: max(10, 70 + s / 360), noise=1)
     forecast = forecasts.forecast_series(spark, data_dir(metric_samples=samples), steps=1)
