@@ -140,3 +140,25 @@ def test_the_loop_refits_once_a_minute_and_expires_old_parts(spark, deliver, out
     store = forecasts.metric_store(spark, out_dir)
     assert values(store.read(), "metric") == ["up"]
     assert len(store.unused_folders()) == 2
+
+
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(
+    spark, tmp_path, out_dir
+):
+    write_rows(tmp_path / "perf_counters" / "0.parquet", "perf_counters", [reading(0, 0)])
+    feed = read_feed(spark, str(tmp_path), "perf_counters")
+    sink = Sink(out_dir, every=timedelta(milliseconds=100), state_partitions=1)
+    [query] = STREAMING_JOBS["counter_delta"].start(feed, sink)
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        query.processAllAvailable()
+        # Written under a hidden name first, so that the job never sees half a file.
+        landing = tmp_path / "perf_counters" / ".1.parquet"
+        write_rows(landing, "perf_counters", [reading(10, 50)])
+        landing.rename(landing.with_name("1.parquet"))
+        # The first wait may end with a look at the folder that began before the file landed.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(spark.read.parquet(sink.path("counter_deltas")), "bytes_per_sec") == [5, None]
