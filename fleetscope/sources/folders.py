@@ -35,6 +35,10 @@ class FileSystem:
         """Create an empty file unless there is one."""
         self._hadoop.createNewFile(self._path(path))
 
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a scratch folder that this process has just made removed when the process ends."""
+        self._hadoop.deleteOnExit(self._path(folder))
+
 
 def list_files(
     spark: SparkSession, folder: str, wildcard: str, modified_after: datetime

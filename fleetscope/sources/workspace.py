@@ -10,6 +10,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetscope.sources.folders import FileSystem
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _STEPS_AT_ONCE = 16
@@ -49,6 +51,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table is compressed, is read column by column, and has a size from
+    which Spark can choose a join. It outlives any executor and is removed when the session's
+    process ends.
+    """
+    spark = rows.sparkSession
+    table = f"{shared_dir(spark)}/staged-{uuid.uuid4().hex}"
+    rows.write.parquet(table)
+    FileSystem(spark, table).remove_at_exit(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several writes use them. Lost parts are recomputed."""
