@@ -54,6 +54,11 @@ def count_so_far(condition: Column) -> Running:
     return Running(lambda w: counted.over(_so_far(w)), counted, F.sum, _plus)
 
 
+def sum_so_far(value: Column) -> Running:
+    """The sum of a value that is never null, up to and including this row."""
+    return Running(lambda w: F.sum(value).over(_so_far(w)), F.sum(value), F.sum, _plus)
+
+
 def max_so_far(value: Column) -> Running:
     """The greatest value up to and including this row."""
     return Running(lambda w: F.max(value).over(_so_far(w)), F.max(value), F.max, F.greatest)
