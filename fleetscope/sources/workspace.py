@@ -51,6 +51,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def per_core(rows: DataFrame) -> DataFrame:
+    """Finish ``rows`` in one task per core.
+
+    For summaries and other tables that are far smaller than the data for which the session's
+    shuffle partitions were chosen, and that would mostly pay for starting tasks and files.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def staged_summary(rows: DataFrame) -> DataFrame:
+    """``staged``, in one task per core."""
+    return staged(per_core(rows))
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a new Parquet table in the shared folder, and read that.
 
