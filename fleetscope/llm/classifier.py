@@ -22,7 +22,7 @@ from fleetscope.llm.kernels.ridge import (
     solve,
 )
 from fleetscope.llm.kernels.text_statistics import STATISTICS, as_matrix, statistics
-from fleetscope.sources.workspace import staged
+from fleetscope.sources.workspace import per_core, staged, staged_summary
 from fleetscope.validation import require, within
 
 _EQUATIONS = "feature long, sums binary"
@@ -92,7 +92,7 @@ def fit_quality_model(examples: DataFrame, training: Training = Training()) -> Q
     """
     fold = F.pmod(F.xxhash64("statistics"), F.lit(training.n_folds)).alias("fold")
     usable = F.col("label").isin(0, 1) & (F.array_max("statistics") > 0)
-    examples = staged(examples.select("statistics", F.col("label").cast("double"), fold))
+    examples = staged_summary(examples.select("statistics", F.col("label").cast("double"), fold))
     examples = examples.where(usable)
 
     features = _draw_features(examples, training)
@@ -141,13 +141,13 @@ def _draw_features(examples: DataFrame, training: Training) -> FourierFeatures:
 def _summed_equations(examples: DataFrame, features: FourierFeatures, n_folds: int) -> np.ndarray:
     """[Z'Z | Z'y] of every fold. Executors add up the partitions' sums, a row each."""
     rows = (
-        examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+        per_core(examples)
         .mapInArrow(lambda batches: normal_equations(batches, features, n_folds), _EQUATIONS)
         .groupBy("feature")
         .applyInArrow(add_equations, _EQUATIONS)
     )
     equations = np.zeros((n_folds, features.size, features.size + 1))
-    for feature, sums in rows.collect():
+    for feature, sums in per_core(rows).collect():
         equations[:, feature] = np.frombuffer(sums).reshape(n_folds, -1)
     return equations
 

@@ -1,8 +1,5 @@
 """Column expressions that several corpus operators share."""
 
-import json
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +14,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(r"\S+"), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once.
-
-    An expression that is merely named inside an array function is computed again for every
-    element, which takes quadratic time on long texts.
-    """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
 def indexes(count: Column, step: int = 1) -> Column:
     """The integers from 0 up to, but without, ``count``."""
     none = F.array().cast("array<int>")
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(none)
 
 
-def constant(value: object, data_type: str) -> Column:
-    """Nested lists and dictionaries as one literal, however many entries they have."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}

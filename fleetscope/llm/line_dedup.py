@@ -24,7 +24,7 @@ from fleetscope.llm.kernels.lines import (
     probe_shards,
     without_lines,
 )
-from fleetscope.sources.workspace import staged
+from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
 _LINES = "doc_id long, hash long, fingerprint long"
@@ -72,7 +72,7 @@ class LineIndex:
 
 def index_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> LineIndex:
     """Count the documents of every distinct line, and build the shards of those that repeat."""
-    entries = staged(
+    entries = staged_summary(
         _lines(docs, dedup.min_chars)
         .groupBy("hash", "fingerprint")
         .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
@@ -129,7 +129,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, dedup: LineDedup, name:
     min_chars, min_docs = dedup.min_chars, dedup.min_docs
     probes = staged(_with_shard(_lines(docs, min_chars), index.n_shards))
     n_replicas = F.ceil(F.count("*") / dedup.lines_per_task).alias("n_replicas")
-    loads = staged(probes.groupBy("shard").agg(n_replicas))
+    loads = staged_summary(probes.groupBy("shard").agg(n_replicas))
     replica = F.pmod(F.xxhash64("doc_id", "hash"), F.col("n_replicas"))
     every_replica = F.explode(F.sequence(F.lit(0), F.col("n_replicas") - 1))
     dealt = probes.join(loads, "shard").withColumn("replica", replica)

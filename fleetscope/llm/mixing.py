@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetscope.llm.expressions import constant, unused_name, words
-from fleetscope.sources.workspace import staged
+from fleetscope.functions.lists import literal
+from fleetscope.llm.expressions import unused_name, words
+from fleetscope.sources.workspace import per_core, staged_summary
 from fleetscope.validation import require, within
 
 # A rate above 1 means that the cell is used up. The bound keeps it finite if a target cannot be met.
@@ -86,18 +87,21 @@ def calibrate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     in other cells; a value with too few tokens for its target is taken whole.
     """
     tokens = F.sum(F.greatest(mixture.tokens, F.lit(0))).alias("tokens")
-    cells = _with_targets(staged(docs.groupBy(_cell(mixture).alias("cell")).agg(tokens)), mixture)
-    cells = cells.withColumn("rate", F.lit(float(mixture.keep_share)))
+    cells = staged_summary(docs.groupBy(_cell(mixture).alias("cell")).agg(tokens))
+    cells = _with_targets(cells, mixture).withColumn("rate", F.lit(float(mixture.keep_share)))
     probability = F.least("rate", F.lit(1.0))
     for _ in range(mixture.max_sweeps):
         cells = cells.withColumn("before", probability)
         for axis in range(len(mixture.marginals)):
             expected = F.sum(F.col("tokens") * probability).over(_same_value(axis))
-            factor = F.coalesce(F.try_divide(F.get("targets", axis), expected), F.lit(1.0))
-            cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(_MAX_RATE)))
+            target = F.get("targets", axis)
+            factor = F.coalesce(F.try_divide(target, expected), F.signum(target))
+            rate = F.least(F.col("rate") * factor, F.lit(_MAX_RATE))
+            cells = per_core(cells.withColumn("rate", rate))
         sweep = Observation()
-        moved = F.sum(F.col("tokens") * F.abs(probability - F.col("before")))
-        cells = staged(cells.observe(sweep, F.try_divide(moved, F.sum("tokens")).alias("moved")))
+        change = F.col("tokens") * F.abs(probability - F.col("before"))
+        moved = F.try_divide(F.sum(change), F.sum("tokens")).alias("moved")
+        cells = staged_summary(cells.observe(sweep, moved))
         if (sweep.get.get("moved") or 0) <= mixture.tolerance:
             break
     return cells.select("cell", "tokens", probability.alias("probability"))
@@ -137,13 +141,13 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """Add ``targets``: for each marginal, the tokens to sample of the cell's value."""
     claims, parts = [], []
     for axis, marginal in enumerate(mixture.marginals):
-        listed = constant(dict(marginal.weights), "map<string, double>")
+        listed = literal(dict(marginal.weights), "map<string, double>")
         weight = F.try_element_at(listed, F.get("cell", axis))
         supply = F.sum("tokens").over(_same_value(axis))
         claim = F.coalesce(weight, F.lit(marginal.other_weight)) * supply**marginal.exponent
         claims.append(claim)
         parts.append(claim * F.try_divide("tokens", supply))
-    cells = staged(cells.withColumns({"claims": F.array(*claims), "parts": F.array(*parts)}))
+    cells = staged_summary(cells.withColumns({"claims": F.array(*claims), "parts": F.array(*parts)}))
 
     axes = range(len(mixture.marginals))
     tokens, *totals = cells.agg(F.sum("tokens"), *[F.sum(F.get("parts", a)) for a in axes]).first()

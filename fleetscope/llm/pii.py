@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.llm.expressions import let, or_empty
-from fleetscope.sources.workspace import staged
+from fleetscope.functions.lists import using
+from fleetscope.llm.expressions import or_empty
+from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
 DISCOVERED = "identifier"
@@ -116,7 +117,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """
     row = F.monotonically_increasing_id().alias("row")
     scanned = staged(docs.select(row, "doc_id", _all_matches(or_empty("text")).alias("matches")))
-    mentions = staged(_mentions(scanned))
+    mentions = staged_summary(_mentions(scanned))
 
     is_seed = F.col("kind") != DISCOVERED
     seeds = mentions.where(is_seed).withColumn("confidence", F.lit(1.0))
@@ -139,16 +140,17 @@ def discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstra
         seeds: Rows of ``value``, ``kind`` and ``confidence``, which is also what is returned. A
             string's confidence is the chance that not all of its trusted patterns are wrong.
     """
-    edges = staged(edges)
+    edges, seeds = staged_summary(edges), staged_summary(seeds.distinct())
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
     # A pattern needs its support and one more string in order to discover anything.
-    edges = staged(edges.join(staged(sizes.where(F.col("n_values") > bootstrap.min_support)), "pattern"))
-    seeds = staged(seeds.distinct())
+    promising = staged_summary(sizes.where(F.col("n_values") > bootstrap.min_support))
+    edges = staged(edges.join(promising, "pattern"))
     found = seeds.limit(0)
     for _ in range(bootstrap.rounds):
         known = seeds.unionByName(found)
-        trusted = staged(_trusted_patterns(edges, known, bootstrap))
-        new = staged(_best_kinds(edges.join(trusted, "pattern")).join(known, "value", "left_anti"))
+        trusted = staged_summary(_trusted_patterns(edges, known, bootstrap))
+        voted = _best_kinds(edges.join(trusted, "pattern"))
+        new = staged_summary(voted.join(known, "value", "left_anti"))
         if new.isEmpty():
             break
         found = found.unionByName(new)
@@ -219,7 +221,7 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
 
         return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), describe)
 
-    return let(F.split(text, pattern), with_context)
+    return using(F.split(text, pattern), with_context)
 
 
 def _mentions(scanned: DataFrame) -> DataFrame:

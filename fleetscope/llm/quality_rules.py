@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.expressions import indexes, let, or_empty, words
+from fleetscope.functions.lists import using
+from fleetscope.llm.expressions import indexes, or_empty, words
 from fleetscope.validation import one_of, require
 
 SYMBOLS = "#*$%&|<>"
@@ -109,7 +110,7 @@ def verdict(
     text = or_empty(text)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     parts = F.struct(words(text).alias("words"), lines.alias("lines"))
-    return let(let(parts, lambda own: _counts(text, own.words, own.lines, stop_words)), judge)
+    return using(using(parts, lambda own: _counts(text, own.words, own.lines, stop_words)), judge)
 
 
 def _breaks(rule: Rule, counts: Column) -> Column:
@@ -152,7 +153,7 @@ def _start(line: Column) -> Column:
 
 def _ends_in_ellipsis(line: Column) -> Column:
     trimmed = F.rtrim(F.replace(line, F.lit("\r")))
-    return let(trimmed, lambda own: own.endswith("...") | own.endswith("…"))
+    return using(trimmed, lambda own: own.endswith("...") | own.endswith("…"))
 
 
 def _n_repeat_words(words: Column) -> Column:
@@ -163,11 +164,11 @@ def _n_repeat_words(words: Column) -> Column:
 
     def covered(hashes: Column) -> Column:
         entries = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
-        n_covered = let(let(F.sort_array(entries), _repeated_starts), _n_covered)
+        n_covered = using(using(F.sort_array(entries), _repeated_starts), _n_covered)
         # Most texts repeat nothing, and need no sorting.
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(n_covered)
 
-    return let(F.transform(indexes(F.size(words) - REPEAT_WINDOW + 1), window_hash), covered)
+    return using(F.transform(indexes(F.size(words) - REPEAT_WINDOW + 1), window_hash), covered)
 
 
 def _repeated_starts(by_hash: Column) -> Column:

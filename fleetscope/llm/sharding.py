@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from fleetscope.llm.expressions import constant, or_empty, unused_name
+from fleetscope.functions.lists import literal
+from fleetscope.llm.expressions import or_empty, unused_name
 from fleetscope.llm.numbering import shuffled_numbers
-from fleetscope.sources.workspace import staged
+from fleetscope.sources.workspace import per_core, staged, staged_summary
 from fleetscope.validation import require, within
 
 RECORD_OVERHEAD_BYTES = 16
@@ -160,7 +161,7 @@ def _described(docs: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame
 
 def _with_group_places(rows: DataFrame, max_bytes: float) -> DataFrame:
     """Give all rows of a small group one place and one ``tie``, so that no cut can part them."""
-    groups = staged(
+    groups = staged_summary(
         rows.groupBy("group")
         .agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.min("place").alias("common"))
         .where((F.col("n") > 1) & (F.col("bytes") <= max_bytes))
@@ -201,7 +202,7 @@ def _widest_axes(located: DataFrame, shards_of: dict[int, int], n_axes: int) ->
         F.sum("weight"), F.array(*map(F.min, keys)), F.array(*map(F.max, keys))
     )
     searches = {}
-    for node, weight, lows, highs in boxes.collect():
+    for node, weight, lows, highs in per_core(boxes).collect():
         if count := shards_of.get(node):
             widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
             axis, wanted = widths.index(max(widths)), weight * (count // 2) / count
@@ -229,7 +230,7 @@ def _weighted_medians(
 def _median_bins(located: DataFrame, searches: dict[int, _Search], n_shards: int) -> DataFrame:
     """Each node's histogram bin that holds the median: bytes before and in it, and its keys."""
     fields = "array<struct<axis: int, low: long, high: long, wanted: double>>"
-    search = F.get(constant(_by_node(searches, n_shards), fields), "node")
+    search = F.get(literal(_by_node(searches, n_shards), fields), "node")
     key = F.get("keys", search.axis)
     bin_width = F.call_function("div", search.high - search.low, F.lit(_BINS)) + 1
     so_far = F.sum("weight").over(Window.partitionBy("node").orderBy("bin"))
@@ -237,10 +238,12 @@ def _median_bins(located: DataFrame, searches: dict[int, _Search], n_shards: int
         located.where(key.between(search.low, search.high))
         .groupBy("node", F.call_function("div", key - search.low, bin_width).alias("bin"))
         .agg(F.sum("weight").alias("weight"), F.min(key).alias("low"), F.max(key).alias("high"))
+        .transform(per_core)
         .withColumn("before", so_far - F.col("weight"))
         .where(F.col("before") < search.wanted)
         .where(F.col("before") + F.col("weight") >= search.wanted)
         .select("node", "before", "weight", "low", "high")
+        .transform(per_core)
     )
 
 
@@ -252,7 +255,7 @@ def _located(points: DataFrame, levels: list[dict[int, _Cut]], n_shards: int) ->
         return node + F.when(F.get("keys", cut.axis) > cut.key, cut.n_left).otherwise(0)
 
     fields = "array<array<struct<axis: int, key: long, n_left: int>>>"
-    tree = constant([_by_node(cuts, n_shards) for cuts in levels], fields)
+    tree = literal([_by_node(cuts, n_shards) for cuts in levels], fields)
     # As the output of a generator, the descent is not repeated by every filter that names it.
     return points.withColumn("node", F.explode(F.array(F.aggregate(tree, F.lit(0), descend))))
 

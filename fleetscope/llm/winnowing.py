@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.llm.expressions import indexes, let, words
+from fleetscope.functions.lists import using
+from fleetscope.llm.expressions import indexes, words
 from fleetscope.validation import require, within
 
 # SQL copies an array to append to it, so the hash is rolled in short stretches, each seeded afresh.
@@ -42,8 +43,8 @@ def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing()) -> Colum
     one gram, and fewer grams than a window form one window. A null or blank text keeps nothing.
     """
     word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
-    grams = let(word_hashes, lambda hashes: _rolling_hashes(hashes, winnowing.k))
-    return let(grams, lambda hashes: _window_minima(hashes, winnowing.window))
+    grams = using(word_hashes, lambda hashes: _rolling_hashes(hashes, winnowing.k))
+    return using(grams, lambda hashes: _window_minima(hashes, winnowing.window))
 
 
 def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
