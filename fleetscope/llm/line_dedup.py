@@ -132,8 +132,10 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, dedup: LineDedup, name:
     loads = staged_summary(probes.groupBy("shard").agg(n_replicas))
     replica = F.pmod(F.xxhash64("doc_id", "hash"), F.col("n_replicas"))
     every_replica = F.explode(F.sequence(F.lit(0), F.col("n_replicas") - 1))
-    dealt = probes.join(loads, "shard").withColumn("replica", replica)
-    replicas = staged(index.shards).join(loads, "shard").withColumn("replica", every_replica)
+    dealt, replicas = (
+        rows.join(loads, "shard").withColumn("replica", own).drop("n_replicas")
+        for rows, own in [(probes, replica), (staged(index.shards), every_replica)]
+    )
 
     owner, listed = unused_name(docs, "_owner"), unused_name(docs, "_doomed")
     doomed = (

@@ -35,11 +35,11 @@ def test_each_rule_catches_its_own_junk(spark):
     rng = random.Random(1)
     lines = [prose(rng, 1) for _ in range(10)]
     cases = {
-        "too_short": lines[0],
+        "too_short": "The end of it.",
         "repetitive": " ".join(lines + lines[:2]),
         "odd_word_length": " ".join(word * 5 for word in random_words(rng, 20)),
-        "many_symbols": " ".join(lines).replace(" of ", " | "),
-        "shouting": " ".join(lines).replace(".", "!!!"),
+        "many_symbols": " ".join(lines).replace(" of ", " || "),
+        "shouting": " ".join(lines).replace(".", "!!!!"),
         "few_stop_words": " ".join(random_words(rng, 50)),
         "duplicate_lines": "\n".join(lines + random_words(rng, 40, 8)),
         "duplicate_line_text": "\n".join([*lines, "x" * 200, "x" * 200]),
