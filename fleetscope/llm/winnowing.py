@@ -6,8 +6,8 @@ row therefore share a kept hash inside that passage. All of it happens within th
 array functions, and takes time linear in the text.
 """
 
+import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from fleetscope.validation import require, within
 
 # SQL copies an array to append to it, so the hash is rolled in short stretches, each seeded afresh.
 _STRETCH = 16
+_POSITION_BITS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Winnowing:
     window: int = 8
 
     def __post_init__(self):
-        require(within("k", self.k, 1, 63) | within("window", self.window, 1, 64))
+        require(within("k", self.k, 2, 8) | within("window", self.window, 1))
 
     @property
     def guarantee(self) -> int:
@@ -37,14 +38,21 @@ class Winnowing:
 
 
 def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing()) -> Column:
-    """A text's kept hashes in order, as structs of ``hash`` and ``position`` (in words, from 0).
+    """A struct of a text's kept ``hashes`` and their ``positions`` (in words, from 0), in order.
 
     Case and the amount of white space are ignored. A text of fewer than ``k`` words is hashed as
     one gram, and fewer grams than a window form one window. A null or blank text keeps nothing.
     """
-    word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
-    grams = using(word_hashes, lambda hashes: _rolling_hashes(hashes, winnowing.k))
-    return using(grams, lambda hashes: _window_minima(hashes, winnowing.window))
+
+    def kept(grams: Column) -> Column:
+        def with_hashes(positions: Column) -> Column:
+            hashes = F.transform(positions, lambda position: grams[position])
+            return F.struct(positions.alias("positions"), hashes.alias("hashes"))
+
+        return using(_window_minima(grams, winnowing.window), with_hashes)
+
+    rolled = using(words(F.lower(text)), lambda own: _rolling_hashes(own, winnowing.k))
+    return using(rolled, kept)
 
 
 def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -57,59 +65,50 @@ def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing()) -
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of two fingerprints' distinct hashes that both hold; 1 if neither has any."""
-    both = F.size(F.array_intersect(left["hash"], right["hash"]))
-    either = F.size(F.array_union(left["hash"], right["hash"]))
+    both = F.size(F.array_intersect(left["hashes"], right["hashes"]))
+    either = F.size(F.array_union(left["hashes"], right["hashes"]))
     return F.coalesce(F.try_divide(both, either), F.lit(1.0))
 
 
-def as_text(kept: Column) -> Column:
-    """A fingerprint as ``position:hash`` entries joined by commas, with hexadecimal hashes."""
-    entries = F.transform(kept, lambda entry: F.concat_ws(":", entry.position, F.hex(entry.hash)))
-    return F.concat_ws(",", entries)
+def _rolling_hashes(words: Column, k: int) -> Column:
+    """The Gear hash of every k words in a row (Xia et al., "FastCDC", 2016).
 
+    Each step shifts the hash and mixes the next word in, so a word drops out after k steps.
+    """
+    n_grams = F.greatest(F.size(words) - k + 1, F.least(F.size(words), F.lit(1)))
 
-def _rolling_hashes(hashes: Column, k: int) -> Column:
-    """The cyclic-polynomial hash of every k word hashes in a row (Cohen, 1997)."""
-    n_words = F.size(hashes)
-    n_grams = F.greatest(n_words - k + 1, F.least(n_words, F.lit(1)))
-
-    def seed(start: Column) -> Column:
-        terms = [F.coalesce(F.get(hashes, start + j), F.lit(0).cast("long")) for j in range(k)]
-        rotated = [_rotated(term, k - 1 - j) for j, term in enumerate(terms)]
-        return reduce(lambda total, term: total.bitwiseXOR(term), rotated)
+    def roll(value: Column, word: Column) -> Column:
+        return F.shiftleft(value, math.ceil(64 / k)).bitwiseXOR(F.xxhash64(word))
 
-    def roll(rolled: Column, leaving: Column) -> Column:
-        without = _rotated(F.element_at(rolled, -1), 1).bitwiseXOR(_rotated(hashes[leaving], k))
-        return F.concat(rolled, F.array(without.bitwiseXOR(hashes[leaving + k])))
+    def roll_on(values: Column, word: Column) -> Column:
+        return F.concat(values, F.array(roll(F.element_at(values, -1), word)))
 
     def stretch(start: Column) -> Column:
-        last = F.least(start + _STRETCH, n_grams) - 1
-        seeded = F.array(seed(start)).cast("array<long>")
-        rolled = F.aggregate(F.sequence(start, last - 1), seeded, roll)
-        return F.when(last > start, rolled).otherwise(seeded)
+        first = F.aggregate(F.slice(words, start + 1, k), F.lit(0).cast("long"), roll)
+        further_words = F.slice(words, start + k + 1, _STRETCH - 1)
+        return F.aggregate(further_words, F.array(first), roll_on)
 
     return F.flatten(F.transform(indexes(n_grams, _STRETCH), stretch))
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
-    """The hashes that are the rightmost minimum of some window.
+    """The position of every window's least hash, each once.
 
-    That holds where the neighbours that do not beat a hash, no less on its left and greater on its
-    right, fill a window with it. Most hashes are beaten after a step or two.
+    Hashes compete by their upper 33 bits. The lower ones are replaced by the inverted position, so
+    the rightmost of equals is least. The minima of wider windows come from those of two narrower.
     """
 
-    def keep(value: Column, position: Column) -> Column:
-        left = right = F.lit(window - 1)
-        for step in reversed(range(1, window)):
-            left = F.when(F.get(hashes, position - step) >= value, left).otherwise(step - 1)
-            right = F.when(F.get(hashes, position + step) > value, right).otherwise(step - 1)
-        fills_window = left + right >= F.least(F.size(hashes), F.lit(window)) - 1
-        return F.when(fills_window, F.struct(value.alias("hash"), position.alias("position")))
-
-    return F.filter(F.transform(hashes, keep), lambda entry: entry.isNotNull())
+    def widened(minima: Column, step: int) -> Column:
+        def pairwise(own: Column) -> Column:
+            n_wider = F.greatest(F.size(own) - step, F.lit(1))
+            sides = F.slice(own, 1, n_wider), F.slice(own, -n_wider, n_wider)
+            return F.zip_with(*sides, lambda left, right: F.least(left, right))
 
+        return using(minima, pairwise)
 
-def _rotated(value: Column, bits: int) -> Column:
-    if not bits:
-        return value
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+    minima = F.transform(hashes, lambda h, at: h.bitwiseOR(_POSITION_BITS).bitwiseXOR(at))
+    width = 1
+    while step := min(width, window - width):
+        minima, width = widened(minima, step), width + step
+    winners = F.array_distinct(minima)
+    return F.transform(winners, lambda key: F.bitwise_not(key).bitwiseAND(_POSITION_BITS).cast("int"))

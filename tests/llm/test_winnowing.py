@@ -1,5 +1,6 @@
 """Winnowing against its textbook form, and its guarantee."""
 
+import math
 import random
 from functools import reduce
 
@@ -7,13 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetscope.llm.winnowing import (
-    Winnowing,
-    as_text,
-    fingerprint,
-    fingerprint_documents,
-    likeness,
-)
+from fleetscope.llm.winnowing import Winnowing, fingerprint, fingerprint_documents, likeness
 from tests.llm import brute_force
 from tests.llm.builders import (
     ODD_TEXTS,
@@ -28,27 +23,25 @@ from tests.llm.builders import (
 SPARK_HASH_SEED = 42
 
 
-def textbook(text: str | None, k: int, window: int) -> list[tuple[int, int]]:
+def textbook(text: str | None, k: int, window: int) -> tuple[list[int], list[int]]:
     """Hash every gram afresh, and search every window for its rightmost minimum."""
 
     def gram_hash(gram: list[int]) -> int:
-        padded = gram + [0] * (k - len(gram))
-        value = reduce(lambda total, word: ((total << 1 | total >> 63) % 2**64) ^ word, padded)
+        value = reduce(lambda total, word: (total << math.ceil(64 / k)) ^ word, gram) % 2**64
         return value - (value >> 63 << 64)
 
-    words = brute_force.words((text or "").lower())
-    own = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words]
+    own = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in brute_force.words(text)]
     if not own:
-        return []
+        return [], []
     grams = [gram_hash(own[start : start + k]) for start in range(max(len(own) - k + 1, 1))]
     chosen = {
-        min(range(start, min(start + window, len(grams))), key=lambda at: (grams[at], -at))
+        min(range(start, min(start + window, len(grams))), key=lambda at: (grams[at] >> 31, -at))
         for start in range(max(len(grams) - window + 1, 1))
     }
-    return [(grams[position], position) for position in sorted(chosen)]
+    return sorted(chosen), [grams[position] for position in sorted(chosen)]
 
 
-@pytest.mark.parametrize(("k", "window"), [(4, 8), (1, 1), (2, 3), (7, 20)])
+@pytest.mark.parametrize(("k", "window"), [(4, 8), (2, 1), (3, 3), (7, 20)])
 def test_against_the_textbook_form(spark, k, window):
     rng = random.Random(k)
     texts = [" ".join(random_words(rng, n, size)) for n in range(70) for size in (1, 2, 500)]
@@ -68,7 +61,7 @@ def test_a_passage_of_the_guaranteed_length_is_found_at_its_place(spark):
             parts = [*random_words(rng, starts[doc_id]), *passage, *random_words(rng, 20)]
             texts[doc_id] = " ".join(parts)
     found = by_id(fingerprint_documents(documents(spark, texts)), "fingerprint")
-    aligned = {i: {(e.hash, e.position - starts[i]) for e in kept} for i, kept in found.items()}
+    aligned = {i: {(at - starts[i], value) for at, value in zip(*own)} for i, own in found.items()}
     assert all(aligned[2 * pair] & aligned[2 * pair + 1] for pair in range(200))
 
 
@@ -84,8 +77,7 @@ def test_likeness(spark):
 
 def test_odd_rows_and_no_rows(spark):
     docs = with_extras(documents(spark, [(None, "a"), (1, "a"), (1, "a"), (2, None)]), "fingerprint")
-    result = fingerprint_documents(docs).select("doc_id", as_text(F.col("fingerprint")))
-    entry = f"0:{textbook('a', 4, 8)[0][0] % 2**64:X}"
-    assert result.collect() == [(None, entry), (1, entry), (1, entry), (2, "")]
+    result = fingerprint_documents(docs)
+    assert result.collect() == [(row.doc_id, textbook(row.text, 4, 8)) for row in docs.collect()]
     assert not runs_python(result)
     assert fingerprint_documents(documents(spark, {})).collect() == []
