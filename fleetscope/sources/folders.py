@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,10 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path as a complete URI."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def child_names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         children = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
@@ -35,6 +41,19 @@ class FileSystem:
         """Create an empty file unless there is one."""
         self._hadoop.createNewFile(self._path(path))
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder unless there is one."""
+        self._hadoop.mkdirs(self._path(folder))
+
+    def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return self._apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+    def total_bytes(self, path: str) -> int:
+        """The size of a file, or of all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def remove_at_exit(self, folder: str) -> None:
         """Have a scratch folder that this process has just made removed when the process ends."""
         self._hadoop.deleteOnExit(self._path(folder))
@@ -55,3 +74,9 @@ def list_files(
     )
     is_recent = F.col("modified_at") > instant(modified_after)
     return files.where(is_recent & matches_wildcard("file_path", wildcard))
+
+
+def files_version(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file at or below these paths is added, changed or removed."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0

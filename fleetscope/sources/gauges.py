@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.sources.store import VersionedTable
+from fleetscope.sources.store import THOUSANDS, VersionedTable
 
 
 def publish_gauges(gauges: DataFrame, root: str) -> DataFrame:
     """Replace the export at ``root`` with ``series_text`` and ``gauge_value``; read it back."""
     line = F.concat_ws(" ", "series_text", F.col("gauge_value").cast("string"))
-    return _parsed(_export(gauges.sparkSession, root).publish(gauges.select(line.alias("value"))))
+    lines = gauges.select(line.alias("value"))
+    return _parsed(gauge_files(gauges.sparkSession, root).publish(lines))
 
 
 def read_gauges(spark: SparkSession, root: str) -> DataFrame:
     """The gauges that are published at ``root``; none before the first export."""
-    return _parsed(_export(spark, root).read())
+    return _parsed(gauge_files(spark, root).read())
 
 
-def _export(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, "value string", file_format="text")
+def gauge_files(spark: SparkSession, root: str) -> VersionedTable:
+    """The export at ``root``. Its one live folder holds the files to serve."""
+    return VersionedTable(spark, root, "value string", file_format="text", shelf_width=THOUSANDS)
 
 
 def _parsed(lines: DataFrame) -> DataFrame:

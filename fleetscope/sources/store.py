@@ -1,17 +1,18 @@
 """Stored results that a stopped job cannot damage.
 
-Every write goes to a new folder, ``<root>/write=<key>~<attempt>``, and counts only once Spark
-has left its ``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, so readers
-always see complete data, also on object stores. ``unused_folders`` tells housekeeping what it
-may remove. A table has one writer at a time.
+Every write goes to a new folder, ``<root>/write=<key>~<attempt>``, and counts only once it has a
+``_SUCCESS`` marker. Nothing is overwritten, renamed or deleted, so readers always see complete
+data, also on object stores. ``unused_folders`` tells housekeeping what it may remove. A table has
+one writer at a time.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import takewhile
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +21,27 @@ from pyspark.sql.types import StructType
 from fleetscope.sources.folders import FileSystem
 from fleetscope.sources.workspace import output_dir, together
 
+# The shelf width that puts a thousand numbered parts or versions on each shelf.
+THOUSANDS = 7
+
 _PREFIX = "write="
+_SHELF_PREFIX = "shelf="
 _COMPLETE = "_SUCCESS"
 _EXPIRED = "_EXPIRED"
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "lineSep": "\n"}
+_AFTER_ALL_KEYS = "~"
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "lineSep": "\n"}
+
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class _StoredTable(ABC):
-    """The folder ``root`` of a table, and how its files are laid out."""
+    """The folder ``root`` of a table, and how its files are laid out.
+
+    Attributes:
+        shelf_width: For a table that is written very often. Writes whose keys begin with the same
+            so many characters share a subfolder, so that no write has to list all earlier ones.
+    """
 
     spark: SparkSession
     root: str
@@ -36,6 +49,7 @@ class _StoredTable(ABC):
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    shelf_width: int = 0
 
     @abstractmethod
     def live_folders(self) -> list[str]:
@@ -54,23 +68,40 @@ class _StoredTable(ABC):
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
-    def _attempts(self) -> list[tuple[str, str]]:
-        """Key and folder of every write that was begun, in key order."""
-        return sorted(
-            (name.removeprefix(_PREFIX).rpartition("~")[0], f"{self.root}/{name}")
-            for name in self._files.child_names(self.root)
-            if name.startswith(_PREFIX)
-        )
+    def _attempts(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> Iterator[tuple[str, str]]:
+        """Key and folder of the writes begun with keys from ``last`` down to ``first``."""
+        for shelf in self._shelves(first, last):
+            names = [name for name in self._files.child_names(shelf) if name.startswith(_PREFIX)]
+            keyed = [(n.removeprefix(_PREFIX).rpartition("~")[0], f"{shelf}/{n}") for n in names]
+            yield from sorted((own for own in keyed if first <= own[0] <= last), reverse=True)
+
+    def _complete(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> Iterator[tuple[str, str]]:
+        return (own for own in self._attempts(first, last) if self._marked(own[1], _COMPLETE))
+
+    def _shelves(self, first: str, last: str) -> list[str]:
+        lowest, highest = self._shelf(first), self._shelf(last)
+        if lowest == highest:
+            return [lowest]
+        shelves = [f"{self.root}/{name}" for name in reversed(self._files.child_names(self.root))]
+        return [shelf for shelf in shelves if lowest <= shelf <= highest]
+
+    def _shelf(self, key: str) -> str:
+        if not self.shelf_width:
+            return self.root
+        return f"{self.root}/{_SHELF_PREFIX}{key[: self.shelf_width]}"
 
     def _marked(self, folder: str, marker: str) -> bool:
         return self._files.exists(f"{folder}/{marker}")
 
-    def _write(self, key: str, rows: DataFrame) -> DataFrame:
-        folder = f"{self.root}/{_PREFIX}{key}~{uuid.uuid4().hex[:8]}"
+    def _write(self, key: str, rows: DataFrame, check: Check | None = None) -> str:
+        folder = f"{self._shelf(key)}/{_PREFIX}{key}~{uuid.uuid4().hex[:8]}"
         rows.write.options(**_WRITE_OPTIONS, **self.write_options).save(
             folder, format=self.file_format, partitionBy=list(self.partition_by) or None
         )
-        return self._read([folder], rows.schema)
+        if check:
+            check(self._read([folder], rows.schema))
+        self._files.touch(f"{folder}/{_COMPLETE}")
+        return folder
 
     def _read(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -80,7 +111,7 @@ class _StoredTable(ABC):
             rows = self.spark.read.load(
                 paths, format=self.file_format, schema=schema, basePath=self.root, lineSep="\n"
             )
-            return rows.select(schema.names) if schema else rows.drop("write")
+            return rows.select(schema.names) if schema else rows.drop("shelf", "write")
         if schema is None:
             raise FileNotFoundError(f"nothing complete is stored in {self.root}")
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
@@ -92,64 +123,134 @@ class VersionedTable(_StoredTable):
 
     def live_folders(self) -> list[str]:
         """The folder of the current version, if there is one."""
-        for _, folder in reversed(self._attempts()):
-            if self._marked(folder, _COMPLETE):
-                return [folder]
-        return []
+        return [folder for _, folder in islice(self._complete(), 1)]
 
     def exists(self) -> bool:
         """Whether any version is complete."""
         return bool(self.live_folders())
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may come from this table, the current version; read it back."""
-        version = max((int(key) for key, _ in self._attempts()), default=0) + 1
-        return self._write(f"{version:010d}", rows)
+    def publish(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+        """Make ``rows``, which may come from this table, the current version; read it back.
+
+        ``check`` gets the written rows first. If it raises, the last version stays current.
+        """
+        version = next((int(key) for key, _ in self._attempts()), 0) + 1
+        return self._read([self._write(numbered_part(version), rows, check)], rows.schema)
 
 
 class GrowingTable(_StoredTable):
     """A table that grows by named parts. Adding a part a second time changes nothing."""
 
-    def live_folders(self, from_part: str = "") -> list[str]:
-        """The folders of the unexpired parts whose name sorts at or after ``from_part``."""
-        complete = {
-            key: folder
-            for key, folder in self._attempts()
-            if key >= from_part and self._marked(folder, _COMPLETE)
-        }
-        return [folder for folder in complete.values() if not self._marked(folder, _EXPIRED)]
+    def live_folders(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> list[str]:
+        """The folders of the unexpired parts with names from ``first`` to ``last``."""
+        folders = dict(self._complete(first, last)).values()
+        return sorted(folder for folder in folders if not self._marked(folder, _EXPIRED))
 
     def last_part(self) -> str | None:
         """The greatest name of a complete part."""
-        complete = (
-            key for key, folder in reversed(self._attempts()) if self._marked(folder, _COMPLETE)
-        )
-        return next(complete, None)
+        return next((key for key, _ in self._complete()), None)
 
     def add(self, part: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` under a name, unless that part is there already; read the part back."""
-        stored = self._folders_of(part)
-        return self._read(stored[-1:], rows.schema) if stored else self._write(part, rows)
-
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of ``rows`` whose ``key`` no stored row has."""
-        if not (stored := self.live_folders()):
-            return rows
-        return rows.join(self._read(stored).select(key).distinct(), key, "left_anti")
+        folder = dict(self._complete(part, part)).get(part) or self._write(part, rows)
+        return self._read([folder], rows.schema)
 
-    def read_from(self, part: str) -> DataFrame:
-        """The rows of the parts whose name sorts at or after ``part``."""
-        return self._read(self.live_folders(part))
+    def read_parts(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> DataFrame:
+        """The rows of the parts with names from ``first`` to ``last``."""
+        return self._read(self.live_folders(first, last))
 
     def expire_before(self, part: str) -> None:
         """Take the parts whose name sorts before ``part`` out of the table."""
-        older = [folder for key, folder in reversed(self._attempts()) if key < part]
+        older = (folder for key, folder in self._attempts(last=part) if key < part)
         still_live = list(takewhile(lambda folder: not self._marked(folder, _EXPIRED), older))
         for folder in reversed(still_live):
             self._files.touch(f"{folder}/{_EXPIRED}")
 
-    def _folders_of(self, part: str) -> list[str]:
-        return [f for key, f in self._attempts() if key == part and self._marked(f, _COMPLETE)]
+
+class PartitionedTable(_StoredTable):
+    """A table whose partitions are replaced singly, while all others stay unread and unwritten.
+
+    It is partitioned by one column of dates or plain words. A small manifest beside the data lists
+    the live partition folders, so a change takes effect at once when its manifest is complete.
+    """
+
+    def live_folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of all or of the named partitions."""
+        return [
+            f"{self.root}/{folder}"
+            for folder in self._state["folders"]
+            if partitions is None or _partition_of(folder) in partitions
+        ]
+
+    def unused_folders(self) -> list[str]:
+        """Partition folders that were replaced or dropped, or left by a stopped write."""
+        live = set(self.live_folders())
+        return [
+            own for _, write in self._attempts() for own in self._below(write) if own not in live
+        ]
+
+    def partitions(self) -> set[str]:
+        """The values, as text, of the partitions that hold rows."""
+        return set(map(_partition_of, self._state["folders"]))
+
+    def note(self, name: str) -> str | None:
+        """What the last ``change`` that gave this note said."""
+        return self._state["notes"].get(name)
+
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The rows of the named partitions."""
+        return self._read(self.live_folders(partitions))
+
+    def change(self, add: DataFrame | None, drop: Collection[str] = (), **notes: str) -> None:
+        """In one step, drop the rows that some partitions have now, add rows, and keep notes."""
+        folders = [own for own in self._state["folders"] if _partition_of(own) not in drop]
+        if add is not None:
+            # Rebalancing gives a small partition one file, and a large one as many as it needs.
+            written = self._write("data", add.hint("rebalance", *self.partition_by))
+            folders += [own.removeprefix(f"{self.root}/") for own in self._below(written)]
+        state = {"folders": folders, "notes": self._state["notes"] | notes}
+        self._manifest.publish(self.spark.sql("SELECT :text AS value", {"text": json.dumps(state)}))
+        self._state.update(state)
+
+    @cached_property
+    def _manifest(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/manifest", "value string", "text")
+
+    @cached_property
+    def _state(self) -> dict:
+        if not self._manifest.exists():
+            return {"folders": [], "notes": {}}
+        return json.loads(self._manifest.read().first().value)
+
+    def _below(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.child_names(write) if "=" in name]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def numbered_part(number: int) -> str:
+    """A name for a part that sorts like its number."""
+    return f"{number:010d}"
+
+
+def load_each_once(
+    ledger: GrowingTable, offered: DataFrame, key: str, store: Callable[[str, DataFrame], object]
+) -> None:
+    """Have ``store`` load those ``offered`` files whose ``key`` the ledger does not hold yet.
+
+    They are first entered as a new part, numbered from 1. ``store`` gets its name and rows, and
+    must add its own tables' parts under that name. It is also given the last earlier part again,
+    which finishes a load that was stopped and otherwise does nothing.
+    """
+    if last := ledger.last_part():
+        store(last, ledger.read_parts(last))
+        offered = offered.join(ledger.read(), key, "left_anti")
+        if offered.isEmpty():
+            return
+    part = numbered_part(int(last or 0) + 1)
+    store(part, ledger.add(part, offered))
 
 
 def publish(out_dir: str | None, **tables: DataFrame) -> list[DataFrame]:

@@ -118,9 +118,19 @@ SCHEMAS = {
     "landed_files": """
         landing_id bigint, kind string, origin string, landed_at timestamp, body string
     """,
+    "db_filegroups": """
+        filegroup_id bigint, instance_id bigint, database_name string, filegroup_name string,
+        filegroup_type string, is_read_only boolean
+    """,
+    "check_policies": "instance_id bigint, filegroup_selector string, object_selector string",
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a data folder holds a table."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the fleet's tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))

@@ -58,6 +58,8 @@ _USUAL = {
         "resource_id": "v", "array_name": "array", "kind": "volume", "resource_name": "v"
     },
     "landed_files": {"origin": "origin", "landed_at": AS_OF},
+    "db_filegroups": {**_DATABASE, "filegroup_type": "FG"},
+    "check_policies": {"instance_id": 1},
 }
 
 INDEX_FLAGS = [

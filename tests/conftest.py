@@ -28,7 +28,6 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             f" -Dderby.stream.error.file={scratch}/derby.log"
         ),
-        "spark.sql.icu.caseMappings.enabled": "false",
     }
     session = build_session("fleetscope-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -39,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A fleet of fifty servers."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

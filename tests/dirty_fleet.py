@@ -36,6 +36,7 @@ KEYWORDS = ["ALL_DATABASES", "system_databases", "USER_DATABASES", "Availability
 INDEX_ITEMS = [
     "all_indexes", "app.%.%", "%.dbo.[t.1].%", "%.%.%.ix_1", "[x]]y].%.T_2", "a.b", "%..%"
 ]
+FILEGROUP_ITEMS = ["all_filegroups", "app.%", "%.Primary", "%.[f.1]", "[x]]y].é", "%.%", "%.f.1"]
 FLAGS = [True, True, False, None]
 DELAYS = [0, 5, 5, 90, 599, 600, 601, 4000, -30]
 LSN = 10**24
@@ -107,6 +108,23 @@ def dirty_fleet(seed: int) -> dict[str, list[dict]]:
         "landed_files": [
             _file(r, n, kind) for n, kind in enumerate([*_ITEMS, *_LINES, *_DOCS] * 60)
         ],
+        "db_filegroups": [
+            {
+                "filegroup_id": number,
+                **r.database(),
+                "filegroup_name": r.pick("PRIMARY", "primary", "f.1", "É", "50%"),
+                "filegroup_type": r.pick("FG", "FG", "FD", "FX", None),
+            }
+            for number in range(400)
+        ],
+        "check_policies": [
+            {
+                "instance_id": number,
+                "filegroup_selector": r.selector(FILEGROUP_ITEMS),
+                "object_selector": r.selector(["ALL_OBJECTS", *INDEX_ITEMS[1:]]),
+            }
+            for number in range(3, 15)
+        ],
     }
 
 
@@ -555,7 +573,10 @@ def _file(r: _Maker, number: int, kind: str) -> dict:
         }
         whole = json.dumps(listing or _DOCS[kind](r), indent=r.pick(None, 1))
         broken = [
-            whole[: r.randrange(len(whole))], whole + "}", whole + whole, whole.replace('"', "'")
+            whole[: r.randrange(len(whole))],
+            whole + ("}", ',"kind":"List"', ',"1"]')[number % 3],
+            whole + whole,
+            whole.replace('"', "'"),
         ]
         body = r.pick(*[whole] * 12, *broken, "<p>down</p>", "{}", "[]", "null")
     return {

@@ -11,7 +11,7 @@ from fleetscope.plans import metrics
 from fleetscope.plans.metrics.dashboard import View
 from fleetscope.plans.metrics.series import daily_cardinality
 from fleetscope.sources.gauges import read_gauges
-from fleetscope.sources.store import VersionedTable
+from fleetscope.sources.gauges import gauge_files
 from tests.builders import accumulated, at, files, published, sample, values
 from tests.comparison import assert_matches_sql
 
@@ -76,7 +76,7 @@ def test_a_new_export_replaces_the_last_and_is_scrapable_text(spark, data_dir, o
     name = 'm{instance_id="1",a="",b="say \\"x\\"\\n"}'
     gauges = read_gauges(spark, f"{out_dir}/gauges")
     assert values(gauges, "series_text", "gauge_value") == [(name, 0.1 + 0.2)]
-    [folder] = VersionedTable(spark, f"{out_dir}/gauges").live_folders()
+    [folder] = gauge_files(spark, f"{out_dir}/gauges").live_folders()
     assert "".join(f.read_text() for f in Path(folder).glob("*.txt")) == f"{name} {0.1 + 0.2}\n"
 
 

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from fleetscope.sources.store import GrowingTable, VersionedTable
+from fleetscope.operators.comparison import RowsDiffer, require_same_rows
+from fleetscope.sources.store import GrowingTable, VersionedTable, load_each_once
 from fleetscope.sources.workspace import output_dir, shared_dir
 from tests.builders import values
 
@@ -40,13 +41,39 @@ def test_a_part_is_added_once_even_after_a_stop(spark, out_dir):
     assert values(table.read(), "id") == [0, 5]
 
 
-def test_expired_parts_are_no_longer_read(spark, out_dir):
-    table = GrowingTable(spark, out_dir, "id bigint")
+def test_a_version_that_fails_its_check_never_becomes_current(spark, out_dir):
+    table = VersionedTable(spark, out_dir)
+    table.publish(spark.range(1))
+    with pytest.raises(RowsDiffer):
+        table.publish(spark.range(2), lambda copy: require_same_rows(spark.range(3), copy, "copy"))
+    assert values(table.read(), "id") == [0]
+
+
+def test_a_ledger_finishes_a_stopped_load_and_offers_no_file_twice(spark, out_dir):
+    ledger, loaded = (GrowingTable(spark, f"{out_dir}/{name}") for name in ("ledger", "loaded"))
+
+    def store(part, files):
+        loaded.add(part, files.selectExpr("id", f"{int(part)} AS load"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        load_each_once(ledger, spark.range(2), "id", stop)
+    for _ in range(2):
+        load_each_once(ledger, spark.range(3), "id", store)
+    assert values(loaded.read(), "id", "load") == [(0, 1), (1, 1), (2, 2)]
+    assert len(ledger.live_folders()) == 2
+
+
+@pytest.mark.parametrize("shelf_width", [0, 1, 2])
+def test_expired_parts_are_no_longer_read(spark, out_dir, shelf_width):
+    table = GrowingTable(spark, out_dir, "id bigint", shelf_width=shelf_width)
     for number in range(3):
         table.add(f"p{number}", spark.range(number, number + 1))
     table.expire_before("p1")
     assert values(table.read(), "id") == [1, 2]
-    assert values(table.read_from("p2"), "id") == [2]
+    assert values(table.read_parts("p2"), "id") == [2]
     assert len(table.unused_folders()) == 1
 
 
