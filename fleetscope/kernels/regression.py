@@ -1,6 +1,7 @@
 """Ridge regression on the summarised cells of one series."""
 
 from collections import namedtuple
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -12,13 +13,29 @@ Cells = namedtuple("Cells", "n x y sxx sxy syy phase")
 HARMONICS = (1, 2, 3, 4)
 
 _SECONDS_PER_DAY = 86_400
-_MAX_BENDS = 25
-_POINTS_PER_BEND = 8
-_BENDS_UNTIL = 0.9
-_PENALTIES = np.logspace(-4, 2, 7)
+# Where the trend may bend, with the history running from -1 to 0.
+_BENDS = np.arange(-27, -2) / 28
+_SHAPE_PENALTIES = np.logspace(-4, 2, 7)
+# The first is so slight that a straight line is continued exactly.
+_SLOPE_PENALTIES = (1e-10, 1e-3, 1e-1, 1e1)
 
-# Two-sided 95% points of Student's t, by degrees of freedom.
-_CRITICAL_T = {1: 12.71, 2: 4.30, 3: 3.18, 4: 2.78, 5: 2.57}
+
+def _even_penalties(slope_penalties: Sequence[float], n_shapes: int) -> np.ndarray:
+    """Choices of penalties: none on the constant, one on the slope, one on all further terms."""
+    choices = [(0, slope, shape) for slope in slope_penalties for shape in _SHAPE_PENALTIES]
+    return np.repeat(choices, [1, 1, n_shapes], axis=1)
+
+
+def _trend_penalties() -> np.ndarray:
+    """The even choices, and for each bend one that lets the trend turn sharply there alone."""
+    supple, stiff = _SHAPE_PENALTIES[[0, -1]]
+    one_bend = np.where(np.eye(len(_BENDS), len(_BENDS) + 2), supple, stiff)
+    sharp = [(0, supple, *shapes) for shapes in one_bend]
+    return np.vstack([_even_penalties(_SLOPE_PENALTIES, one_bend.shape[1]), sharp])
+
+
+_TREND_PENALTIES = _trend_penalties()
+_CYCLE_PENALTIES = _even_penalties(_SLOPE_PENALTIES[:1], 2 * len(HARMONICS))
 
 
 def solve_trends(cells: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
@@ -38,70 +55,55 @@ def _trend(cells: Cells, first: float, last: float) -> tuple[float, float, float
     # two weights are the level and slope there.
     span = last - first
     time = (cells.x - last) / span
-    n_bends = min(_MAX_BENDS, int(cells.n.sum()) // _POINTS_PER_BEND, len(time) - 1)
-    bends = np.linspace(-1, _BENDS_UNTIL - 1, n_bends + 1)[1:]
-    ones, before_bend = np.ones_like(time), np.minimum(time[:, None] - bends, 0)
-    basis, slopes = [ones, time, before_bend], [0 * ones, ones, before_bend < 0]
-    if n_bends:
-        # Straight pieces overshoot the end of a curve, so a daily wave is offered as well.
-        speed = 2 * np.pi * span / _SECONDS_PER_DAY
-        angle = speed * time
-        basis += [np.cos(angle) - 1, np.sin(angle) - angle]
-        slopes += [-speed * np.sin(angle), speed * (np.cos(angle) - 1)]
+    ones, before_bend = np.ones_like(time), np.minimum(time[:, None] - _BENDS, 0)
+    # Straight pieces overshoot the end of a curve, so a daily wave is offered as well.
+    speed = 2 * np.pi * span / _SECONDS_PER_DAY
+    angle = speed * time
+    basis = [ones, time, before_bend, np.cos(angle) - 1, np.sin(angle) - angle]
+    slopes = [0 * ones, ones, before_bend < 0, -speed * np.sin(angle), speed * (np.cos(angle) - 1)]
     weights, sigma, covariance = _ridge(
-        cells, np.column_stack(basis), np.column_stack(slopes) / span
+        cells, np.column_stack(basis), np.column_stack(slopes) / span, _TREND_PENALTIES
     )
-    critical_t = _CRITICAL_T.get(int(cells.n.sum()) - 2, 2.0)
-    if not n_bends and abs(weights[1]) < critical_t * sigma * np.sqrt(covariance[1, 1]):
-        return _flat(cells)
     return weights[0], weights[1] / span, sigma * np.sqrt(1 + covariance[0, 0])
 
 
-def _flat(cells: Cells) -> tuple[float, float, float]:
-    """The forecast for a short series whose slope could be mere noise: its mean."""
-    n_points, mean = cells.n.sum(), np.average(cells.y, weights=cells.n)
-    variance = (cells.syy.sum() + cells.n @ (cells.y - mean) ** 2) / (n_points - 1)
-    return mean, 0.0, np.sqrt(variance * (1 + 1 / n_points))
-
-
 def _daily_cycle(cells: Cells) -> tuple[np.ndarray, float]:
     angles = 2 * np.pi * np.outer(cells.phase, HARMONICS)
     basis = np.column_stack([np.ones_like(cells.x), cells.x, np.sin(angles), np.cos(angles)])
     # A cell holds the same minutes of several days, across which only the trend moves.
     slopes = np.zeros_like(basis)
     slopes[:, 1] = 1
-    weights, sigma, _ = _ridge(cells, basis, slopes)
+    weights, sigma, _ = _ridge(cells, basis, slopes, _CYCLE_PENALTIES)
     return weights, sigma
 
 
 def _ridge(
-    cells: Cells, basis: np.ndarray, slopes: np.ndarray
+    cells: Cells, basis: np.ndarray, slopes: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """Fit all the points behind the cells; return weights, residual spread and unit covariance.
 
     ``basis`` holds each term's value at a cell's mean time, and ``slopes`` how fast it changes
-    within the cell. The first two terms, the constant and time, are not penalised, so a straight
-    line is fitted exactly. The others get the penalty that makes the series most likely
-    (restricted maximum likelihood): stiff for noise, supple for a clear shape.
+    within the cell. Of the rows of ``penalties``, the one is taken that makes the series most
+    likely (restricted maximum likelihood): stiff and flat for noise, supple for a clear shape.
     """
     n_points, mean = cells.n.sum(), np.average(cells.y, weights=cells.n)
     gram = (basis.T * cells.n) @ basis + (slopes.T * cells.sxx) @ slopes
-    is_penalised = np.arange(len(gram)) >= 2
-    systems = gram + np.multiply.outer(_PENALTIES, np.diag(is_penalised))
-    covariances = np.linalg.inv(systems)
-    weights = covariances @ (basis.T @ (cells.n * (cells.y - mean)) + slopes.T @ cells.sxy)
+    systems = gram + penalties[:, None] * np.eye(len(gram))
+    moments = basis.T @ (cells.n * (cells.y - mean)) + slopes.T @ cells.sxy
+    weights = np.linalg.solve(systems, moments)
     weights[:, 0] += mean
 
     slope = weights @ slopes.T
     between_cells = (cells.y - weights @ basis.T) ** 2 @ cells.n
     within_cells = cells.syy.sum() - 2 * slope @ cells.sxy + slope**2 @ cells.sxx
     residuals = np.maximum(between_cells + within_cells, 0)
-    misfit = residuals + _PENALTIES * (weights**2 @ is_penalised) + np.finfo(float).tiny
-    complexity = np.linalg.slogdet(systems).logabsdet - is_penalised.sum() * np.log(_PENALTIES)
-    best = np.argmin((n_points - 2) * np.log(misfit) + complexity)
+    misfit = residuals + (penalties * weights**2).sum(axis=1) + np.finfo(float).tiny
+    complexity = np.linalg.slogdet(systems).logabsdet - np.log(penalties[:, 1:]).sum(axis=1)
+    best = np.argmin((n_points - 1) * np.log(misfit) + complexity)
 
-    freedom = max(n_points - np.sum(covariances[best] * gram), 1)
-    return weights[best], np.sqrt(residuals[best] / freedom), covariances[best]
+    covariance = np.linalg.inv(systems[best])
+    freedom = max(n_points - np.sum(covariance * gram), 1)
+    return weights[best], np.sqrt(residuals[best] / freedom), covariance
 
 
 def _unpack(flat: np.ndarray) -> Cells:

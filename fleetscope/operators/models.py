@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.times import MICROS_PER_SECOND, in_trailing, instant, micros
 from fleetscope.kernels import regression
 from fleetscope.operators.ordered import Groups
+from fleetscope.sources.workspace import checkpointed
 
 _CELLS = 288
 _DAY = timedelta(days=1)
@@ -28,14 +29,19 @@ def fit_trend(
 
     Gives ``n_points``, ``last_ts`` and ``last_value``, the model's ``level`` and ``slope`` per
     second at that time, and ``sigma``, the standard deviation of a new point around it.
+    Cells and bends are laid over each series' own span, so all series get the same model.
     """
-    age = micros(as_of) - F.unix_micros("ts")
+    at = F.unix_micros("ts")
     history = points.where(in_trailing("ts", as_of, lookback))
-    cells = _cells(history, keys, as_of, F.floor(age / micros(lookback) * _CELLS))
+    spans = history.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    # Against a checkpoint, Spark can split the join of a series that holds much of the data.
+    placed = history.join(checkpointed(spans.where("first < last")), list(keys))
+    cell = F.floor((at - F.col("first")) / (F.col("last") - F.col("first")) * _CELLS)
     solve = F.pandas_udf(regression.solve_trends, "level double, slope double, sigma double")
     span = _seconds_after(as_of, "first_ts"), _seconds_after(as_of, "last_ts")
     return (
-        cells.where("n_points >= 3")
+        _cells(placed, keys, as_of, cell)
+        .where("n_points >= 3")
         .withColumn("fit", solve("cells", *span))
         .select(*keys, "n_points", "last_ts", "last_value", "fit.*")
     )
@@ -88,6 +94,8 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
             F.max("ts").alias("last_ts"),
             F.max_by(y, "ts").alias("last_value"),
         )
+        # Cells are small but slow to solve, so their size must not decide the number of tasks.
+        .repartition(points.sparkSession.sparkContext.defaultParallelism, *keys)
         .groupBy(*keys)
         .agg(
             F.flatten(in_order["moments"]).alias("cells"),

@@ -12,12 +12,12 @@ from fleetscope.operators.models import fit_trend
 from fleetscope.operators.ordered import Groups
 from fleetscope.operators.rolling import BAND, band
 from fleetscope.operators.series import distinct_points, with_labels
-from fleetscope.plans.metrics.ingest import failed_replies, reply_points
+from fleetscope.plans.metrics.ingest import failed_replies, parse_replies, reply_points
 from fleetscope.sources.gauges import publish_gauges
 from fleetscope.sources.landed import landed
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import output_dir
+from fleetscope.sources.workspace import cached, output_dir
 from fleetscope.validation import require, within
 
 SERIES_OF_METRIC = ["instance_id", "labels"]
@@ -116,9 +116,9 @@ def cpu_forecast_publish(
         }
     )
     out_dir = output_dir(spark, out_dir)
-    replies = landed(spark, data_dir, "series_json")
-    gauges = instance_gauges(reply_points(replies), metric, as_of, lookback, horizon)
-    forecasts, _ = publish(out_dir, forecasts=gauges, rejected_replies=failed_replies(replies))
+    with cached(parse_replies(landed(spark, data_dir, "series_json"))) as replies:
+        gauges = instance_gauges(reply_points(replies), metric, as_of, lookback, horizon)
+        forecasts, _ = publish(out_dir, forecasts=gauges, rejected_replies=failed_replies(replies))
     name = series_text("gauge", quoted_label(F.lit("sql_instance"), F.col("sql_instance")))
     publish_gauges(forecasts.withColumn("series_text", name), f"{out_dir}/forecast_gauges")
     return forecasts

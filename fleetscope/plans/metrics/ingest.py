@@ -1,7 +1,5 @@
 """Typed samples from archived scrapes and from saved replies of a metric store."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +14,12 @@ from fleetscope.sources.landed import (
     screened,
     text_lines,
 )
-from fleetscope.sources.store import GrowingTable, publish
+from fleetscope.sources.store import GrowingTable, load_each_once, publish
 from fleetscope.sources.workspace import cached, output_dir
 
-_REPLY = """
+_HEADER = "status string, error string"
+_REPLY = f"""
+    {_HEADER},
     data struct<result: array<struct<metric: map<string, string>, values: array<array<string>>>>>
 """
 _SCRAPED_SAMPLE = """
@@ -28,18 +28,20 @@ _SCRAPED_SAMPLE = """
 _METRIC_LABEL = "__name__"
 
 
-def failed_replies(files: DataFrame) -> DataFrame:
-    """The range-query replies that are unreadable or report an error, for a quarantine."""
-    headers = json_documents(files, "status string, error string")
+def parse_replies(files: DataFrame) -> DataFrame:
+    """Saved range-query replies, each as a ``doc`` or with a problem."""
+    return json_documents(files, _REPLY)
+
+
+def failed_replies(replies: DataFrame) -> DataFrame:
+    """The parsed replies that are unreadable or report an error, for a quarantine."""
     problems = {"error reply": F.col("doc.status") == "error"}
-    return rejected(screened(headers, problems, F.col("doc.error")))
+    return rejected(screened(replies, problems, F.col("doc.error")))
 
 
-def reply_points(files: DataFrame) -> DataFrame:
-    """One row per point of every range-query reply, with its labels as a map and as text."""
-    results = json_documents(files, _REPLY).select(
-        "landing_id", F.posexplode("doc.data.result").alias("i", "result")
-    )
+def reply_points(replies: DataFrame) -> DataFrame:
+    """One row per point of every parsed reply, with its labels as a map and as text."""
+    results = replies.select("landing_id", F.posexplode("doc.data.result").alias("i", "result"))
     label_map = F.map_filter("result.metric", lambda k, v: (k != _METRIC_LABEL) & v.isNotNull())
     series = results.select(
         "landing_id",
@@ -94,9 +96,9 @@ def series_json_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Points that overlapping replies repeat are all kept. Writes ``rejected_replies``.
     """
-    replies = landed(spark, data_dir, "series_json")
-    publish(out_dir, rejected_replies=failed_replies(replies))
-    return reply_points(replies).drop("label_map")
+    files = landed(spark, data_dir, "series_json")
+    publish(out_dir, rejected_replies=failed_replies(json_documents(files, _HEADER)))
+    return reply_points(parse_replies(files)).drop("label_map")
 
 
 def scrape_archive_load(
@@ -104,16 +106,19 @@ def scrape_archive_load(
 ) -> DataFrame:
     """Load archived scrapes into a typed sample table.
 
-    Adds to ``scraped_samples`` and ``rejected_scrape_lines`` only what comes from files that
-    they do not hold yet, so the job can be rerun as the archive grows.
+    Adds to ``scraped_samples`` and ``rejected_scrape_lines`` only what comes from files that the
+    ledger ``loaded_scrapes`` does not list yet, so the job can be rerun as the archive grows.
     """
     out_dir = output_dir(spark, out_dir)
     samples = GrowingTable(spark, f"{out_dir}/scraped_samples", _SCRAPED_SAMPLE)
     quarantine = GrowingTable(spark, f"{out_dir}/rejected_scrape_lines")
-    new_files = samples.unseen(landed(spark, data_dir, "scrape_text"), "landing_id")
-    load_id = uuid.uuid4().hex
-    with cached(parse_scrapes(new_files)) as lines:
-        # A file counts as loaded once its samples are, so its bad lines must be stored first.
-        quarantine.add(load_id, quarantine.unseen(rejected(lines), "landing_id"))
-        samples.add(load_id, scraped_samples(lines))
+    ledger = GrowingTable(spark, f"{out_dir}/loaded_scrapes", "landing_id bigint")
+    files = landed(spark, data_dir, "scrape_text")
+
+    def store(part: str, new: DataFrame) -> None:
+        with cached(parse_scrapes(files.join(new, "landing_id", "left_semi"))) as lines:
+            quarantine.add(part, rejected(lines))
+            samples.add(part, scraped_samples(lines))
+
+    load_each_once(ledger, files.select("landing_id"), "landing_id", store)
     return samples.read()

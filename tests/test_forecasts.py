@@ -13,7 +13,7 @@ from fleetscope.operators.rolling import BAND, RollingModel
 from fleetscope.plans import forecasts
 from fleetscope.sources.gauges import read_gauges
 from tests.builders import at, files, published, sample, values
-from tests.comparison import assert_matches_sql, assert_same_table
+from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 
 DAY = 86_400
 
@@ -46,10 +46,21 @@ def test_constant_and_straight_histories_are_continued(spark, data_dir):
         assert band == pytest.approx([37.3 if server == 1 else line(step)] * 3, abs=1e-3)
 
 
-def test_a_few_noisy_points_show_no_trend(spark, data_dir):
-    samples = [sample(-60, 54), sample(-30, 53), sample(0, 13)]
+def test_a_few_noisy_points_show_hardly_any_trend(spark, data_dir):
+    samples = [sample(30 * (n - 4), y) for n, y in enumerate([30, 52, 27, 55, 36])]
     forecast = forecasts.forecast_series(spark, data_dir(metric_samples=samples))
-    assert values(forecast, "yhat") == pytest.approx([40] * 30)
+    assert values(forecast, "yhat") == pytest.approx([40] * 30, abs=1)
+
+
+def test_short_and_closely_spaced_histories_can_change_slope(spark, data_dir):
+    shapes = [(5, 3600), (7, 3600), (8, 3600), (29, 10)]
+    samples = [
+        sample(-every * n, 10 + 60 * abs(2 * n / (count - 1) - 1), instance_id=count)
+        for count, every in shapes
+        for n in range(count)
+    ]
+    forecast = forecasts.forecast_series(spark, data_dir(metric_samples=samples), steps=1)
+    assert values(forecast, "yhat") == pytest.approx([70] * len(shapes), abs=1.5)
 
 
 def test_a_change_of_slope_is_followed(spark, data_dir):
@@ -133,8 +144,24 @@ def test_every_later_sample_of_a_long_enough_series_is_scored(spark, dirty_dir,
     assert assert_matches_sql(scored.drop("is_anomaly", *BAND), expected, dirty_dir)
 
 
-def test_most_of_the_sample_fleets_last_day_is_as_expected(spark, sample_dir):
+def test_the_trend_is_nearer_the_latest_load_than_the_days_mean_is(spark, sample_dir):
+    means = f"""
+        SELECT instance_id, labels, avg(actual) AS day, list_avg(max_by(actual, ts, 3)) AS latest
+        FROM ({POINTS}) WHERE ts > '2024-03-31' AND ts <= '2024-04-01' GROUP BY ALL
+    """
+    forecast = forecasts.forecast_series(spark, sample_dir).where("step_no = 30").toPandas()
+    both = forecast.merge(run_sql(means, sample_dir).to_pandas())
+    assert (both.yhat - both.latest).abs().sum() < (both.day - both.latest).abs().sum() / 2
+
+
+def test_the_daily_cycle_beats_the_mean_and_expects_most_of_the_last_day(spark, sample_dir):
+    means = f"""
+        SELECT instance_id, labels, avg(actual) AS usual FROM ({POINTS})
+        WHERE ts <= '2024-03-31' GROUP BY ALL
+    """
     scored = forecasts.seasonal_anomalies(spark, sample_dir)
+    both = scored.toPandas().merge(run_sql(means, sample_dir).to_pandas())
+    assert (both.yhat - both.actual).abs().mean() < (both.usual - both.actual).abs().mean()
     assert scored.agg(F.avg(F.col("is_anomaly").cast("int"))).first()[0] < 0.35
 
 
