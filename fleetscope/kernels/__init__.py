@@ -1,4 +1,4 @@
-"""The few NumPy routines that run inside Spark tasks.
+"""The few Python routines that run inside Spark tasks.
 
 They import nothing from the rest of the library and are sent to the executors by value, so the
 library needs to be installed only where jobs are submitted.

@@ -1,13 +1,15 @@
-"""Upkeep of stored tables: naming, copying, rebalancing and purging them."""
+"""Upkeep of stored tables: loading, naming, copying, rebalancing and purging them."""
 
 from fleetscope.plans.tables.copies import table_copy_verified, table_rebalance
 from fleetscope.plans.tables.delimited import csv_external_table
+from fleetscope.plans.tables.landing import raw_folder_ingest
 from fleetscope.plans.tables.named import table_materialize
 from fleetscope.plans.tables.retention import history_retention_purge
 
 __all__ = [
     "csv_external_table",
     "history_retention_purge",
+    "raw_folder_ingest",
     "table_copy_verified",
     "table_materialize",
     "table_rebalance",

@@ -1,6 +1,7 @@
 """Headerless delimited files as a named table with declared types."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,22 +51,47 @@ def screen_records(files: DataFrame) -> DataFrame:
     return screened(text_lines(files), problems, line)
 
 
+@dataclass(frozen=True)
+class DelimitedFolder:
+    """Headerless delimited files to be read where they lie, with their columns as DDL."""
+
+    path: str
+    schema: str = LANDED_SCHEMA
+    separator: str = ","
+    quote: str = '"'
+
+
 def csv_external_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str | None = None,
+    folder: DelimitedFolder | None = None,
 ) -> DataFrame:
-    """Expose the landed delimited files as a named table, and count its distinct records.
+    """Expose delimited files as a named table, and count its distinct records.
 
-    Lays the good records out in ``delimited_files`` and writes ``rejected_records``. The table is
-    checked against a direct read of the folder before it is used.
+    The files of a given ``folder`` stay in place, and a record that does not fit is an error.
+    Otherwise the landed files' good records are laid out in ``delimited_files``, the others go to
+    ``rejected_records``, and the table is checked against a direct read before it is used.
     """
     out_dir = output_dir(spark, out_dir)
-    files = VersionedTable(spark, f"{out_dir}/delimited_files", file_format="text")
-    with cached(screen_records(landed(spark, data_dir, "csv_text"))) as records:
+    name = name or f"{database_for(spark, out_dir)}.delimited_{uuid.uuid4().hex[:8]}"
+    if folder:
+        options = csv_options(folder.separator, folder.quote) | {"recursiveFileLookup": "true"}
+        table = register_delimited(spark, name, folder.path, folder.schema, **options)
+    else:
+        table = _landed_as_table(landed(spark, data_dir, "csv_text"), out_dir, name)
+    return table.groupBy(*table.columns).agg(F.count("*").alias("n_rows"))
+
+
+def _landed_as_table(files: DataFrame, out_dir: str, name: str) -> DataFrame:
+    spark = files.sparkSession
+    laid_out = VersionedTable(spark, f"{out_dir}/delimited_files", file_format="text")
+    with cached(screen_records(files)) as records:
         publish(out_dir, rejected_records=rejected(records))
-        files.publish(accepted(records).select(F.col("line").alias("value")))
+        laid_out.publish(accepted(records).select(F.col("line").alias("value")))
 
-    [folder] = files.live_folders()
-    name = name or f"{database_for(spark, out_dir)}.delimited_{uuid.uuid4().hex[:8]}"
+    [folder] = laid_out.live_folders()
     table = register_delimited(spark, name, folder, LANDED_SCHEMA, lineSep="\n")
     require_same_rows(read_delimited(spark, folder, LANDED_SCHEMA, lineSep="\n"), table, name)
-    return table.groupBy("c1", "c2").agg(F.count("*").alias("n_rows"))
+    return table

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from fleetscope.functions.logic import first_that_holds, is_true, unless_false
 from fleetscope.operators.columns import with_computed
 from fleetscope.operators.ranking import latest
-from fleetscope.sources.tables import load
+from fleetscope.sources.folders import FileSystem
+from fleetscope.sources.raw import list_raw_files, read_raw_files
+from fleetscope.sources.store import GrowingTable
+from fleetscope.sources.tables import SCHEMAS, load, table_path
+from fleetscope.sources.workspace import staged
 
 FILE = ["landing_id", "origin", "landed_at"]
 
@@ -21,8 +25,22 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The files of one kind: ``landing_id``, ``origin``, ``landed_at`` and ``body``."""
-    return load(spark, data_dir, "landed_files").where(F.col("kind") == kind).drop("kind")
+    """The files of one kind: ``landing_id``, ``origin``, ``landed_at`` and ``body``.
+
+    ``data_dir`` is a data folder, the output folder of ``raw_folder_ingest``, or a raw folder.
+    """
+    is_wanted, files = F.col("kind") == kind, FileSystem(spark, data_dir)
+    if files.exists(table_path(data_dir, "landed_files")):
+        return load(spark, data_dir, "landed_files").where(is_wanted).drop("kind")
+    if (ingested := landing_table(spark, data_dir)).last_part():
+        return ingested.read().where(is_wanted).drop("kind", "load_no")
+    listed = list_raw_files(spark, data_dir).where(is_wanted)
+    return staged(read_raw_files(listed, data_dir).drop("kind"))
+
+
+def landing_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """The files that were loaded from a raw folder, each with the number of its load."""
+    return GrowingTable(spark, f"{out_dir}/landed_files", f"{SCHEMAS['landed_files']}, load_no int")
 
 
 def newest_per_origin(files: DataFrame) -> DataFrame:
@@ -53,7 +71,7 @@ def listed_items(files: DataFrame, item_schema: str) -> DataFrame:
 
 
 def current_items(files: DataFrame, item_schema: str) -> DataFrame:
-    """The items of each origin's newest readable listing. Older listings are never parsed."""
+    """The items of each origin's newest readable listing. Older ones are only checked."""
     newest = newest_per_origin(files.where(_is_json(F.col("body"))))
     listing = F.from_json("body", _listing(item_schema), _STRICT_JSON)
     return _numbered(newest.select(*FILE, F.posexplode(listing["items"]).alias("i", "item")))
@@ -93,11 +111,12 @@ def rejected(rows: DataFrame) -> DataFrame:
 def _is_json(body: Column) -> Column:
     """Whether the body is one complete JSON value.
 
-    Spark stops parsing after the first value, so the body is put inside an object whose last
-    field is reached only if nothing is cut off and nothing trails.
+    Spark stops parsing after the first value, so the body is put in a list before its own hash,
+    which it cannot forge. That is the second entry only if nothing is cut off or trails.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}'))
-    return is_true(F.from_json(wrapped, "complete boolean", _STRICT_JSON)["complete"])
+    seal = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    return is_true(F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == seal)
 
 
 def _listing(item_schema: str) -> str:
