@@ -1,4 +1,4 @@
-"""Whether two tables hold the same rows, without shuffling either of them."""
+"""Whether two tables hold the same rows, found without shuffling either, and which ones differ."""
 
 from collections.abc import Sequence
 
@@ -14,13 +14,34 @@ class RowsDiffer(RuntimeError):
     """A copy does not hold the rows of its source."""
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A 64-bit hash of all columns, whatever their types."""
+    parts = [part for f in rows.schema for part in _hashable(F.col(f"`{f.name}`"), f.dataType)]
+    return F.xxhash64(*parts)
+
+
+def missing_from(copy: DataFrame, source: DataFrame) -> DataFrame:
+    """The rows, repeats counted, that ``source`` has and ``copy`` lacks.
+
+    Unlike ``exceptAll``, this takes map columns, and shuffles only hashes of the copy.
+    """
+    identity, row = row_hash(source).alias("hash"), F.first(F.struct("*")).alias("row")
+    offered = source.groupBy(identity).agg(F.count("*").alias("n"), row)
+    lacking = F.col("n") - F.coalesce("count", F.lit(0))
+    return (
+        offered.join(copy.groupBy(identity).count(), "hash", "left")
+        .where(lacking > 0)
+        .select("row", F.explode(F.sequence(F.lit(1), lacking)))
+        .select("row.*")
+    )
+
+
 def digest(rows: DataFrame) -> Column:
     """An aggregate that is equal for equal multisets of rows: their count and sum of hashes.
 
     A lost, added or changed row goes unnoticed with a chance of about one in 2**64.
     """
-    parts = [part for f in rows.schema for part in _hashable(F.col(f"`{f.name}`"), f.dataType)]
-    hash_sum = F.sum(F.xxhash64(*parts).cast("decimal(20, 0)"))
+    hash_sum = F.sum(row_hash(rows).cast("decimal(20, 0)"))
     return F.struct(F.count("*").alias("row_count"), hash_sum.alias("hash_sum"))
 
 

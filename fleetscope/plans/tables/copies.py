@@ -1,5 +1,6 @@
 """Copies of a table in evenly filled files, checked by reading them back."""
 
+import math
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -7,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.comparison import compare_digests, require_same_rows
-from fleetscope.sources.store import VersionedTable
-from fleetscope.sources.tables import SCHEMAS, load
+from fleetscope.sources.folders import FileSystem
+from fleetscope.sources.store import Check, VersionedTable
+from fleetscope.sources.tables import SCHEMAS, load, table_path
 from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
 
+FILE_BYTES = 256 << 20
 
-def write_striped(rows: DataFrame, root: str, n_files: int, compression: str = "zstd") -> DataFrame:
+_LEAST_FILES = 8
+
+
+def write_striped(
+    rows: DataFrame, root: str, n_files: int, compression: str = "zstd", check: Check | None = None
+) -> DataFrame:
     """Deal the rows out over ``n_files`` compressed files, whatever their keys; read them back."""
     options = {"compression": compression, "maxRecordsPerFile": "0"}
     table = VersionedTable(rows.sparkSession, root, write_options=options)
-    return table.publish(rows.repartition(n_files))
+    return table.publish(rows.repartition(n_files), check)
+
+
+def files_needed(spark: SparkSession, data_dir: str, table: str) -> int:
+    """How many files of about ``FILE_BYTES`` a table fills; at least eight."""
+    path = table_path(data_dir, table)
+    return max(_LEAST_FILES, math.ceil(FileSystem(spark, path).total_bytes(path) / FILE_BYTES))
 
 
 def rows_per_file(stored: DataFrame, n_files: int) -> DataFrame:
@@ -53,10 +67,10 @@ def table_copy_verified(
 ) -> DataFrame:
     """Back up the command log as a striped ``primary`` and ``mirror`` copy, and verify both.
 
-    Without ``n_files`` each copy has one file per core of the cluster.
+    Without ``n_files`` the table's size decides on their number.
     """
     require(within("n_files", n_files, 1))
-    n_files = n_files or spark.sparkContext.defaultParallelism
+    n_files = n_files or files_needed(spark, data_dir, "command_log")
     out_dir = output_dir(spark, out_dir)
     source = load(spark, data_dir, "command_log")
     folders = {"primary": out_dir, "mirror": mirror_dir or out_dir}
@@ -76,13 +90,12 @@ def table_rebalance(
 ) -> DataFrame:
     """Rewrite a skewed table as ``<table>_rebalanced`` in even files, and count the rows in each.
 
-    Without ``n_files`` there is one per core of the cluster, but at least eight. Raises
-    ``RowsDiffer`` unless the new table holds exactly the rows of the old.
+    Without ``n_files`` the table's size decides on their number. The new table becomes current
+    only if it holds exactly the rows of the old; otherwise ``RowsDiffer`` is raised.
     """
     require({**one_of("table", table, SCHEMAS), **within("n_files", n_files, 1)})
-    n_files = n_files or max(8, spark.sparkContext.defaultParallelism)
+    n_files = n_files or files_needed(spark, data_dir, table)
     source = load(spark, data_dir, table)
     root = f"{output_dir(spark, out_dir)}/{table}_rebalanced"
-    rebalanced = write_striped(source, root, n_files)
-    require_same_rows(source, rebalanced, root)
-    return rows_per_file(rebalanced, n_files)
+    check = partial(require_same_rows, source, copy_name=root)
+    return rows_per_file(write_striped(source, root, n_files, check=check), n_files)

@@ -1,15 +1,14 @@
 """Purging stored history that has passed its retention.
 
-Tables are partitioned by day, so a purge drops whole days from the catalog and rewrites at most
-the one day that holds the cutoff. Each of these is a single catalog change, so a stop at any
-point loses no row that should stay. The tables are external, so no file is deleted;
-``released_folders`` tells housekeeping what it may remove.
+Tables are partitioned by day, so a purge drops whole days and rewrites at most the one that holds
+the cutoff. It takes effect in a single step that is recorded beside the data, so a stop at any
+point loses no row that should stay, and any later session sees it. No file is deleted;
+``unused_folders`` tells housekeeping what it may remove.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
 from fleetscope.functions.times import as_utc, instant, utc_date
-from fleetscope.sources.catalog import database_for
-from fleetscope.sources.folders import FileSystem
+from fleetscope.operators.comparison import compare_digests, missing_from
+from fleetscope.sources.store import PartitionedTable
 from fleetscope.sources.tables import SCHEMAS, load
 from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
@@ -43,57 +42,52 @@ RETENTIONS = (
 )
 
 
-def store_by_day(rows: DataFrame, name: str, home: str, time_column: str) -> None:
-    """Create an external table below ``home``, partitioned by a column's UTC ``row_date``."""
-    # Rebalancing gives a quiet day one file, and spreads a busy one over as many as it needs.
-    dated = rows.withColumn("row_date", utc_date(time_column)).hint("rebalance", "row_date")
-    dated.write.saveAsTable(name, format="parquet", partitionBy="row_date", path=_new_folder(home))
+def history_table(spark: SparkSession, out_dir: str, table: str) -> PartitionedTable:
+    """The stored copy of one of the fleet's tables, partitioned by the UTC ``row_date``."""
+    schema = f"{SCHEMAS[table]}, row_date date"
+    return PartitionedTable(spark, f"{out_dir}/history/{table}", schema, partition_by=["row_date"])
 
 
-def purge(
-    spark: SparkSession, name: str, time_column: str, cutoff: datetime, home: str
-) -> None:
-    """Remove the rows before ``cutoff`` from a table made by ``store_by_day``.
+def take_in(history: PartitionedTable, rows: DataFrame, time_column: str) -> None:
+    """Add the rows that the copy lacks, except those that an earlier purge would have removed.
 
-    What remains of the cutoff's own day moves to a new folder below ``home``.
+    Only days whose digests differ are compared row by row.
     """
-    cutoff = as_utc(cutoff)
-    partitions = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    days = [date.fromisoformat(row.partition.removeprefix("row_date=")) for row in partitions]
-    if expired := [_partition(day) for day in days if day < cutoff.date()]:
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(expired)}")
-
-    boundary = spark.table(name).where(F.col("row_date") == cutoff.date()).drop("row_date")
-    is_expired = F.col(time_column) < instant(cutoff)
-    if cutoff.time() != time.min and not boundary.where(is_expired).isEmpty():
-        folder = f"{_new_folder(home)}/row_date={cutoff.date()}"
-        boundary.where(~is_expired).write.parquet(folder)
-        spark.sql(f"ALTER TABLE {name} {_partition(cutoff.date())} SET LOCATION {{to}}", to=folder)
-
-
-def released_folders(spark: SparkSession, name: str, home: str) -> list[str]:
-    """The day folders below a table's ``home`` that it no longer reads."""
-    files = FileSystem(spark, home)
-    in_use = {tuple(file.split("/")[-3:-1]) for file in spark.table(name).inputFiles()}
-    return [
-        f"{home}/{write}/{day}"
-        for write in files.child_names(home)
-        for day in files.child_names(f"{home}/{write}")
-        if day.startswith("row_date=") and (write, day) not in in_use
-    ]
-
-
-def _new_folder(home: str) -> str:
-    return f"{home}/write-{uuid.uuid4().hex[:8]}"
-
-
-def _partition(day: date) -> str:
-    return f"PARTITION (row_date = '{day}')"
+    rows = rows.withColumn("row_date", utc_date(time_column))
+    if cutoff := _purged_before(history):
+        rows = rows.where(F.col(time_column) >= instant(cutoff))
+    if history.partitions():
+        differing = compare_digests(history.read(), rows, ["row_date"]).where("NOT is_verified")
+        days = [row.row_date for row in differing.where("row_count > 0").collect()]
+        if not days:
+            return
+        stored = history.read_partitions([str(day) for day in days])
+        rows = missing_from(stored, rows.where(F.col("row_date").isin(days)))
+    history.change(add=rows)
+
+
+def purge(history: PartitionedTable, time_column: str, cutoff: datetime) -> None:
+    """Remove the rows before ``cutoff``."""
+    cutoff, earlier = as_utc(cutoff), _purged_before(history)
+    if earlier and earlier >= cutoff:
+        return
+    last_day, rest_of_day = str(cutoff.date()), None
+    expired = {day for day in history.partitions() if day < last_day}
+    if cutoff.time() != time.min and last_day in history.partitions():
+        expired.add(last_day)
+        is_kept = F.col(time_column) >= instant(cutoff)
+        rest_of_day = history.read_partitions([last_day]).where(is_kept)
+    history.change(add=rest_of_day, drop=expired, purged_before=cutoff.isoformat())
+
+
+def _purged_before(history: PartitionedTable) -> datetime | None:
+    noted = history.note("purged_before")
+    return datetime.fromisoformat(noted) if noted else None
 
 
 def purge_report(before: DataFrame, after: DataFrame, retention: Retention) -> DataFrame:
     """Per day: the rows before and after a purge, and the oldest time that was kept."""
-    counted = before.groupBy(utc_date(retention.time_column).alias("row_date")).count()
+    counted = before.groupBy("row_date").count()
     kept = after.groupBy("row_date").agg(
         F.count("*").alias("n_kept"), F.min(retention.time_column).alias("oldest_kept")
     )
@@ -115,20 +109,18 @@ def history_retention_purge(
 ) -> DataFrame:
     """Purge the stored command log, backup history and metrics, and report each day's rows.
 
-    The first run stores a day-partitioned copy of each table; the inputs are never changed.
+    Each run first adds the inputs' new rows to the copies in ``history``; the inputs never change.
     """
     tables = {retention.table for retention in retentions}
     require({"give each table one retention": 0 < len(tables) == len(retentions)})
     out_dir = output_dir(spark, out_dir)
-    database = database_for(spark, out_dir)
 
     def store_and_purge(retention: Retention) -> DataFrame:
-        source, name = load(spark, data_dir, retention.table), f"{database}.{retention.table}"
-        home = f"{out_dir}/history/{retention.table}"
-        if not spark.catalog.tableExists(name):
-            store_by_day(source, name, home, retention.time_column)
-        purge(spark, name, retention.time_column, as_of - timedelta(days=retention.days), home)
-        return purge_report(source, spark.table(name), retention)
+        history = history_table(spark, out_dir, retention.table)
+        take_in(history, load(spark, data_dir, retention.table), retention.time_column)
+        before = history.read()
+        purge(history, retention.time_column, as_of - timedelta(days=retention.days))
+        return purge_report(before, history.read(), retention)
 
     reports = together(spark, [partial(store_and_purge, retention) for retention in retentions])
     return reduce(DataFrame.union, reports)

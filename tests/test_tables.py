@@ -13,7 +13,7 @@ from fleetscope.plans.tables import retention
 from fleetscope.plans.tables.copies import verify_command_log
 from fleetscope.plans.tables.delimited import LANDED_SCHEMA, read_delimited
 from fleetscope.plans.tables.named import WorkingTable
-from fleetscope.plans.tables.retention import Retention, released_folders, store_by_day
+from fleetscope.plans.tables.retention import Retention, history_table
 from fleetscope.sources.catalog import database_for
 from fleetscope.sources.jdbc import JdbcSource, scan_sources
 from fleetscope.sources.store import VersionedTable
@@ -90,41 +90,44 @@ def test_the_named_table_and_its_folder_give_the_same_rows(spark, data_dir, out_
     assert values(published(spark, out_dir, "rejected_records"), "position") == [4, 5]
 
 
-def test_a_purge_can_cut_within_a_day_and_be_repeated(spark, data_dir, out_dir):
-    folder = data_dir(metric_samples=[sample(hours * 3600, 1) for hours in (-30, -20, -18, -18, 5)])
-
-    def purge(as_of):
+def test_a_purge_can_cut_within_a_day_lasts_and_takes_in_new_rows(spark, data_dir, out_dir):
+    def purge(hours, as_of):
+        folder = data_dir(metric_samples=[sample(hour * 3600, 1) for hour in hours])
         retentions = [Retention("metric_samples", "ts", 1)]
         report = tables.history_retention_purge(spark, folder, out_dir, retentions, as_of)
-        return [row[1:] for row in values(report, "row_date", "rows_after", "oldest_kept")]
-
-    for _ in range(2):
-        assert purge(at(hours=6)) == [(0, None), (2, at(hours=-18)), (1, at(hours=5))]
-    name = f"{database_for(spark, out_dir)}.metric_samples"
-    home = f"{out_dir}/history/metric_samples"
-    released = sorted(Path(folder).name for folder in released_folders(spark, name, home))
+        assert load(spark, folder, "metric_samples").count() == len(hours)
+        rows = values(report, "row_date", "rows_before", "rows_after", "oldest_kept")
+        return [row[1:] for row in rows]
+
+    hours, yesterday, today = [-30, -20, -18, -18, 5], at(hours=-18), at(hours=5)
+    assert purge(hours, at(hours=6)) == [(1, 0, None), (3, 2, yesterday), (1, 1, today)]
+    history = history_table(spark, out_dir, "metric_samples")
+    assert values(history.read(), "ts") == [yesterday, yesterday, today]
+    released = sorted(Path(folder).name for folder in history.unused_folders())
     assert released == ["row_date=2024-03-30", "row_date=2024-03-31"]
-    assert purge(at(hours=7)) == [(0, None), (0, None), (1, at(hours=5))]
-    assert load(spark, folder, "metric_samples").count() == 5
+
+    written = sorted(Path(out_dir).rglob("*"))
+    assert purge(hours, at(hours=6)) == [(2, 2, yesterday), (1, 1, today)]
+    assert sorted(Path(out_dir).rglob("*")) == written
+    assert purge([-30, 5, 5, 5, 6], at(hours=7)) == [(2, 0, None), (4, 4, today)]
 
 
 def test_a_stopped_purge_loses_no_row_that_should_stay(spark, data_dir, out_dir, monkeypatch):
-    folder = data_dir(metric_samples=[sample(hours * 3600, 1) for hours in (-30, -20, -10, 5)])
-    name, home = f"{database_for(spark, out_dir)}.samples", f"{out_dir}/samples"
-    store_by_day(load(spark, folder, "metric_samples"), name, home, "ts")
-    run_statement = spark.sql
+    def stored():
+        return history_table(spark, out_dir, "metric_samples")
 
-    def stop_before_the_swap(statement, **arguments):
-        if "SET LOCATION" in statement:
-            raise InterruptedError
-        return run_statement(statement, **arguments)
+    def stop(*_):
+        raise InterruptedError
 
+    times = [at(hours=hours) for hours in (-30, -20, -10, 5)]
+    folder = data_dir(metric_samples=[{"ts": ts} for ts in times])
+    retention.take_in(stored(), load(spark, folder, "metric_samples"), "ts")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(spark, "sql", stop_before_the_swap)
-        retention.purge(spark, name, "ts", at(hours=-12), home)
-    assert values(spark.table(name), "ts") == [at(hours=hours) for hours in (-20, -10, 5)]
-    retention.purge(spark, name, "ts", at(hours=-12), home)
-    assert values(spark.table(name), "ts") == [at(hours=hours) for hours in (-10, 5)]
+        patch.setattr(VersionedTable, "publish", stop)
+        retention.purge(stored(), "ts", at(hours=-12))
+    assert values(stored().read(), "ts") == times
+    retention.purge(stored(), "ts", at(hours=-12))
+    assert values(stored().read(), "ts") == times[2:]
 
 
 def test_slices_of_several_databases_lose_and_repeat_no_row(spark):
