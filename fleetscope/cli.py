@@ -16,8 +16,7 @@ from fleetscope.options import parse_duration, typed_options
 from fleetscope.session import build_session
 from fleetscope.sources.jdbc import scan_sources
 from fleetscope.sources.store import publish
-from fleetscope.streaming.feeds import read_feed
-from fleetscope.streaming.sinks import Sink, await_all
+from fleetscope.streaming.sinks import Sink
 from fleetscope.validation import InvalidOptions
 
 INVALID_OPTIONS_EXIT = 2
@@ -69,9 +68,14 @@ def _run(arguments: argparse.Namespace) -> None:
 def _stream(arguments: argparse.Namespace) -> None:
     job = STREAMING_JOBS[arguments.job]
     options = _options(job.start, arguments)
-    spark = build_session(arguments.job)
-    feeds = [read_feed(spark, arguments.inbox, t, arguments.files_per_batch) for t in job.feeds]
-    await_all(job.start(*feeds, Sink(arguments.out, arguments.every), **options))
+    job.run(
+        build_session(arguments.job),
+        arguments.inbox,
+        Sink(arguments.out, arguments.every),
+        arguments.drain,
+        files_per_batch=arguments.files_per_batch,
+        **options,
+    )
 
 
 def _scan(arguments: argparse.Namespace) -> None:
@@ -141,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder for tables and checkpoints")
     stream.add_argument("--every", type=parse_duration, help="keep running, a batch this often")
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    stream.add_argument(
+        "--drain", action="store_true", help="catch up, then end the feeds for good"
+    )
     stream.set_defaults(command=_stream)
 
     scan = commands.add_parser("scan", parents=[options, result], help="read many databases")

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.plans import (
@@ -19,9 +19,12 @@ from fleetscope.plans import (
     tables,
 )
 from fleetscope.plans.maintenance_run import maintenance_run
+from fleetscope.streaming.feeds import end_feeds, read_feed
 from fleetscope.streaming.forecasts import start_monitoring, start_scoring
 from fleetscope.streaming.metrics import start_collect, start_io_rates, start_rollup
 from fleetscope.streaming.replication import start_counter_deltas, start_redo_catchup
+from fleetscope.streaming.sinks import Sink, await_all
+from fleetscope.validation import require
 
 _SUBJECTS = (
     replication,
@@ -49,6 +52,33 @@ class StreamingJob:
     start: Callable[..., list[StreamingQuery]]
     feeds: Sequence[str] = ("metric_samples",)
 
+    def launch(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        sink: Sink,
+        files_per_batch: int | None = None,
+        **options: object,
+    ) -> list[StreamingQuery]:
+        """Start or resume the job on the files in ``inbox``, in a session of its own."""
+        session, ending = sink.session(spark), sink.path("ending")
+        feeds = [read_feed(session, inbox, table, ending, files_per_batch) for table in self.feeds]
+        return self.start(*feeds, sink, **options)
+
+    def run(
+        self, spark: SparkSession, inbox: str, sink: Sink, drain: bool = False, **options: object
+    ) -> None:
+        """Launch the job and wait until it stops.
+
+        With ``drain`` the feeds end for good once the job has caught up, and it puts out all that
+        it was holding back for rows that might still have come.
+        """
+        require({"a job that keeps running cannot be drained": not (drain and sink.every)})
+        await_all(self.launch(spark, inbox, sink, **options))
+        if drain:
+            end_feeds(spark, sink.path("ending"))
+            await_all(self.launch(spark, inbox, sink, **options))
+
 
 STREAMING_JOBS = {
     "collect": StreamingJob(start_collect),

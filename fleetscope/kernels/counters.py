@@ -1,4 +1,4 @@
-"""Following the readings of a set of counters from batch to batch."""
+"""Following the readings of one counter from batch to batch."""
 
 from collections.abc import Iterable, Iterator
 
@@ -6,58 +6,42 @@ import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-_COUNTER = ["instance_id", "database_name", "counter_name"]
-_READING = [*_COUNTER, "at", "cntr_value"]
-
-# Times are in microseconds. The state lists the last accepted reading of each counter.
-STATE = """
-    instance_id array<bigint>, database_name array<string>, counter_name array<string>,
-    at array<bigint>, cntr_value array<bigint>
-"""
+# Times are in microseconds. The state is the counter's last accepted reading.
+STATE = "at bigint, cntr_value bigint"
 OUTPUT = """
     instance_id bigint, database_name string, counter_name string, at bigint, cntr_value bigint,
     has_previous boolean, previous_at bigint, previous_value bigint
 """
 
+_COUNTER = ["instance_id", "database_name", "counter_name"]
+_NEVER = np.iinfo(np.int64).min
+
 
-def follow_counters(
-    chunks: Iterable[pd.DataFrame], state: GroupState, forget_after_ms: int
+def follow_counter(
+    counter: tuple, chunks: Iterable[pd.DataFrame], state: GroupState, forget_after_ms: int
 ) -> Iterator[pd.DataFrame]:
     """Yield each reading that is newer than all received before it, with its predecessor."""
     if state.hasTimedOut:
         state.remove()
         return
-    readings = pd.concat(chunk.drop_duplicates() for chunk in chunks)
-    readings = readings.sort_values(["received", "at"])[_READING].assign(is_new=True)
-    if state.exists:
-        known = pd.DataFrame(dict(zip(_READING, state.get))).assign(is_new=False)
-        readings = pd.concat([known, readings])
-    accepted = _not_overtaken(readings.reset_index(drop=True))
-    _remember(accepted.drop_duplicates("counter", keep="last"), state, forget_after_ms)
-
-    previous = accepted[["counter", "at", "cntr_value"]].shift(fill_value=-1)
-    paired = accepted[_READING].assign(
-        has_previous=previous["counter"] == accepted["counter"],
-        previous_at=previous["at"],
-        previous_value=previous["cntr_value"],
+    arrivals = set()
+    for chunk in chunks:
+        arrivals.update(zip(*[chunk[name].tolist() for name in ("received", "at", "cntr_value")]))
+    known = state.get if state.exists else (_NEVER, 0)
+    readings = np.array([known, *[arrival[1:] for arrival in sorted(arrivals)]], np.int64)
+    is_newest = np.append(True, readings[1:, 0] > np.maximum.accumulate(readings[:-1, 0]))
+    times, values = readings[is_newest].T
+
+    expires = int(times[-1]) // 1000 + forget_after_ms
+    state.update((int(times[-1]), int(values[-1])))
+    state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame(
+        {
+            **dict(zip(_COUNTER, counter)),
+            "at": times[1:],
+            "cntr_value": values[1:],
+            "has_previous": times[:-1] != _NEVER,
+            "previous_at": times[:-1],
+            "previous_value": values[:-1],
+        }
     )
-    yield paired[accepted["is_new"]]
-
-
-def _not_overtaken(readings: pd.DataFrame) -> pd.DataFrame:
-    """From readings in arrival order, those that set a new latest time, by numbered ``counter``."""
-    counter = readings.groupby(_COUNTER, sort=False, dropna=False).ngroup()
-    newest = readings["at"].groupby(counter).cummax()
-    newest_before = newest.groupby(counter).shift(fill_value=np.iinfo(np.int64).min)
-    accepted = readings.assign(counter=counter)[readings["at"] > newest_before]
-    return accepted.sort_values("counter", kind="stable")
-
-
-def _remember(last: pd.DataFrame, state: GroupState, forget_after_ms: int) -> None:
-    expires = last["at"] // 1000 + forget_after_ms
-    active = last[expires > state.getCurrentWatermarkMs()]
-    if active.empty:
-        state.remove()
-    else:
-        state.update(tuple(active[column].tolist() for column in _READING))
-        state.setTimeoutTimestamp(int(expires.max()))

@@ -1,32 +1,52 @@
 """Arriving files as streams, and the watermarks that say when a time is settled.
 
-Files must appear in the order in which their rows were received. A row is on time if it was
+Files should appear in the order in which their rows were received. A row is on time if it was
 received at most ``MAX_DELAY`` after its own ``ts``. That is a property of the row alone, so the
 results of a job do not depend on where its batches were cut or when it was restarted.
 """
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import shifted
+from fleetscope.functions.times import instant, shifted
+from fleetscope.sources.folders import FileSystem
 from fleetscope.sources.tables import SCHEMAS
 
 MAX_DELAY = timedelta(minutes=10)
 
 # Spark drops a row that lies exactly on the watermark, but such a row is still on time.
 _MARGIN = timedelta(milliseconds=1)
+_END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+
+
+@dataclass(frozen=True)
+class Feed:
+    """The arriving ``rows`` of a table, and a stream that is empty until the feed has ended."""
+
+    rows: DataFrame
+    ending: DataFrame
 
 
 def read_feed(
-    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+    spark: SparkSession, inbox: str, table: str, ending_dir: str, files_per_batch: int | None = None
+) -> Feed:
     """The Parquet files that arrive in ``<inbox>/<table>``, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{inbox}/{table}")
+    FileSystem(spark, ending_dir).make_folder(ending_dir)
+    ending = spark.readStream.schema("ts timestamp").parquet(ending_dir)
+    return Feed(reader.parquet(f"{inbox}/{table}"), ending)
+
+
+def end_feeds(spark: SparkSession, ending_dir: str) -> None:
+    """Declare that nothing more will arrive, which settles all times. Catch up before doing so."""
+    spark.range(1, numPartitions=1).select(instant(_END_OF_TIME).alias("ts")).write.parquet(
+        ending_dir, mode="append"
+    )
 
 
 def interval(duration: timedelta) -> str:
@@ -39,16 +59,21 @@ def is_on_time() -> Column:
     return F.col("received_at") <= shifted("ts", MAX_DELAY)
 
 
-def with_settling_watermark(rows: DataFrame, *feeds: DataFrame) -> DataFrame:
+def with_settling_watermark(rows: DataFrame, *feeds: Feed) -> DataFrame:
     """Watermark ``ts`` so that it passes a time only once no on-time row can come for it.
 
     A watermark on ``ts`` alone would let one server whose clock runs ahead make every other
     server's rows late. Spark follows the slowest of several watermarks, so each feed that
-    ``rows`` come from adds its arrival clock as another, and contributes no row.
+    ``rows`` come from adds its arrival clock as another, and contributes no row. The ending
+    moves them all to the end of time.
     """
-    delay = interval(MAX_DELAY + _MARGIN)
-    watermarked = rows.withWatermark("ts", delay)
+
+    def watermarked(timed: DataFrame, feed: Feed) -> DataFrame:
+        ended = timed.unionByName(feed.ending, allowMissingColumns=True)
+        return ended.withWatermark("ts", interval(MAX_DELAY + _MARGIN))
+
+    settling = watermarked(rows, feeds[0]).where(F.col("ts") < instant(_END_OF_TIME))
     for feed in feeds:
-        clock = feed.select(F.col("received_at").alias("ts")).withWatermark("ts", delay)
-        watermarked = watermarked.unionByName(clock.where("ts IS NULL"), allowMissingColumns=True)
-    return watermarked
+        clock = watermarked(feed.rows.select(F.col("received_at").alias("ts")), feed)
+        settling = settling.unionByName(clock.where("ts IS NULL"), allowMissingColumns=True)
+    return settling

@@ -2,10 +2,12 @@
 
 The stream's own state holds only the samples whose time is not yet settled. Settled batches
 follow one another in time, and each is stored as one part named after its newest sample. That
-makes a repeated batch harmless, and lets a refit open only the parts in its look-back.
+makes a repeated batch harmless. Refits never read those parts: the forecast metric's look-back is
+carried from batch to batch in a few folders of its own.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.defaults import CPU_METRIC
 from fleetscope.functions.labels import requoted_labels
-from fleetscope.functions.times import bucket_start, from_micros, instant
+from fleetscope.functions.times import bucket_start, from_micros, instant, micros
+from fleetscope.operators.models import fit_trend
 from fleetscope.operators.ranking import latest
 from fleetscope.operators.rolling import (
     BAND,
@@ -23,17 +26,19 @@ from fleetscope.operators.rolling import (
     with_latest_before,
 )
 from fleetscope.operators.series import SERIES
-from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, band_as_gauges
+from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, band_as_gauges, extend_trend
 from fleetscope.plans.metrics.series import gauge_name
 from fleetscope.sources.gauges import publish_gauges, read_gauges
 from fleetscope.sources.store import GrowingTable
+from fleetscope.sources.workspace import together
+from fleetscope.streaming.feeds import Feed
 from fleetscope.streaming.metrics import (
     accepted_samples,
+    collect_each_batch,
     first_deliveries,
-    rejected_samples,
     settled_points,
 )
-from fleetscope.streaming.sinks import Sink
+from fleetscope.streaming.sinks import Batch, Sink
 from fleetscope.validation import require
 
 RETENTION = timedelta(days=60)
@@ -44,16 +49,18 @@ _SCORES = """
     issued struct<yhat: double, yhat_lower: double, yhat_upper: double>
 """
 _STORE = "instance_id bigint, metric string, labels string, ts timestamp, sample_value double"
+# Parts are named after a time, so this gives each day a shelf.
+_DAILY = len("yyyymmdd")
 
 
 def scores_table(spark: SparkSession, out_dir: str) -> GrowingTable:
     """Each scored sample, with the band it was held against and the band ``issued`` at it."""
-    return GrowingTable(spark, f"{out_dir}/forecast_scores", _SCORES)
+    return GrowingTable(spark, f"{out_dir}/forecast_scores", _SCORES, shelf_width=_DAILY)
 
 
 def metric_store(spark: SparkSession, out_dir: str) -> GrowingTable:
     """The samples that the monitoring loop collected, and its forecasts as further metrics."""
-    return GrowingTable(spark, f"{out_dir}/metric_store", _STORE)
+    return GrowingTable(spark, f"{out_dir}/metric_store", _STORE, shelf_width=_DAILY)
 
 
 def retained_samples(
@@ -103,28 +110,25 @@ def periodic_forecasts(
 
 
 def start_scoring(
-    samples: DataFrame, sink: Sink, metric: str = CPU_METRIC, model: RollingModel = RollingModel()
+    samples: Feed, sink: Sink, metric: str = CPU_METRIC, model: RollingModel = RollingModel()
 ) -> list[StreamingQuery]:
     """Append each sample's verdict to ``forecast_scores``, and keep ``forecast_gauges`` current."""
-    accepted = accepted_samples(samples.where(F.col("metric") == metric))
-    settled = settled_points(accepted, samples, SERIES_OF_METRIC)
-
-    def handle(batch: DataFrame) -> None:
-        if not (span := _time_span(batch)):
-            return
-        first, last = span
-        scores = scores_table(batch.sparkSession, sink.out_dir)
-        history = _stored_before(scores, first, model.lookback + model.max_band_age).select(
-            *SERIES_OF_METRIC, "ts", F.col("actual").alias("sample_value")
-        )
-        scored = scores.add(_part(last), score(history.unionByName(batch), model, first))
-        _update_gauges(scored, metric, sink.path("forecast_gauges"))
+    accepted = accepted_samples(samples.rows.where(F.col("metric") == metric))
+
+    def handle(settled: Batch) -> None:
+        points = _recent(settled, sink, settled.rows, model.lookback + model.max_band_age)
+        if span := _time_span(settled.rows, "ts"):
+            first, last = span
+            scores = scores_table(points.sparkSession, sink.out_dir)
+            scored = scores.add(_part(last), score(points, model, first))
+            _update_gauges(scored, metric, sink.path("forecast_gauges"))
 
-    return [sink.each_batch(settled, "forecast_scores", handle)]
+    settled_stream = settled_points(accepted, samples, SERIES_OF_METRIC)
+    return [sink.each_batch(settled_stream, "forecast_scores", handle)]
 
 
 def start_monitoring(
-    samples: DataFrame,
+    samples: Feed,
     sink: Sink,
     metric: str = CPU_METRIC,
     model: RollingModel = RollingModel(),
@@ -133,8 +137,10 @@ def start_monitoring(
 ) -> list[StreamingQuery]:
     """Collect all samples in ``metric_store``, add one metric's forecasts, and expire old parts.
 
-    A part expires once its newest sample is more than ``retention`` behind the newest of all.
-    Late and unusable samples go to ``rejected_samples``.
+    The store gets a time only once it is settled. ``forecast_gauges`` does not wait: after every
+    batch it holds the trend model's band just beyond each series' newest sample. A part expires
+    once its newest sample is more than ``retention`` behind the newest of all. Late and unusable
+    samples go to ``rejected_samples``.
     """
     require(
         {
@@ -143,25 +149,44 @@ def start_monitoring(
         }
     )
 
-    def handle(batch: DataFrame) -> None:
-        if not (span := _time_span(batch)):
-            return
-        first, last = span
-        store = metric_store(batch.sparkSession, sink.out_dir)
-        history = _stored_before(store, first, model.lookback + refit_every)
-        points = history.unionByName(batch).where(F.col("metric") == metric).drop("metric")
-        rows = batch.unionByName(periodic_forecasts(points, metric, model, refit_every, first))
-        store.add(_part(last), rows.where(F.col("ts") >= instant(last - retention)))
-        store.expire_before(_part(last - retention))
-
-    return [
-        sink.each_batch(first_deliveries(samples).drop("received_at"), "metric_store", handle),
-        sink.append(rejected_samples(samples), "rejected_samples"),
-    ]
-
-
-def _time_span(batch: DataFrame) -> tuple[datetime, datetime] | None:
-    first, last = batch.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    def store_settled(settled: DataFrame, points: DataFrame) -> None:
+        if span := _time_span(settled, "ts"):
+            first, last = span
+            known = points.where(F.col("ts") <= instant(last))
+            refits = periodic_forecasts(known, metric, model, refit_every, first)
+            rows = settled.drop("received_at").unionByName(refits)
+            store = metric_store(settled.sparkSession, sink.out_dir)
+            store.add(_part(last), rows.where(F.col("ts") >= instant(last - retention)))
+            store.expire_before(_part(last - retention))
+
+    def publish_current(arrived: DataFrame, points: DataFrame) -> None:
+        if span := _time_span(arrived, "received_at"):
+            fits = fit_trend(points, SERIES_OF_METRIC, span[1], model.lookback)
+            bands = extend_trend(fits, F.lit(micros(model.horizon)))
+            publish_gauges(_named_gauges(bands, metric), sink.path("forecast_gauges"))
+
+    def handle(settled: Batch, deliveries: DataFrame) -> None:
+        arrived = deliveries.where(F.col("metric") == metric).select(
+            *SERIES_OF_METRIC, "ts", "sample_value", "received_at"
+        )
+        recent = _recent(settled, sink, arrived, model.lookback + refit_every)
+        points = first_deliveries(recent, SERIES_OF_METRIC).drop("received_at")
+        steps = [
+            partial(store_settled, settled.rows, points), partial(publish_current, arrived, points)
+        ]
+        together(points.sparkSession, steps)
+
+    return [collect_each_batch(samples, sink, "metric_store", handle)]
+
+
+def _recent(batch: Batch, sink: Sink, new: DataFrame, reach: timedelta) -> DataFrame:
+    """The new rows, and the earlier ones that a fit at any unsettled time can reach back to."""
+    is_needed = F.col("ts") >= instant(batch.settled - reach)
+    return batch.carry(sink.path("recent_points"), new, is_needed).where(is_needed)
+
+
+def _time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     return None if first is None else (from_micros(first), from_micros(last))
 
 
@@ -169,19 +194,16 @@ def _part(newest: datetime) -> str:
     return f"{newest.year:04d}{newest:%m%dT%H%M%S.%f}"
 
 
-def _stored_before(table: GrowingTable, end: datetime, length: timedelta) -> DataFrame:
-    start = end - length
-    return table.read_from(_part(start)).where(
-        (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end))
-    )
+def _named_gauges(bands: DataFrame, metric: str) -> DataFrame:
+    name = gauge_name("gauge", requoted_labels("labels"))
+    return band_as_gauges(bands, metric).select(name.alias("series_text"), "gauge_value")
 
 
 def _update_gauges(scored: DataFrame, metric: str, root: str) -> None:
     """Replace the published band of each series that issued a new one; keep all others."""
     newest = latest(scored.where("issued IS NOT NULL"), SERIES_OF_METRIC, "ts")
-    fresh = band_as_gauges(newest.select(*SERIES_OF_METRIC, "issued.*"), metric).select(
-        gauge_name("gauge", requoted_labels("labels")).alias("series_text"),
-        F.col("gauge_value").alias("fresh"),
+    fresh = _named_gauges(newest.select(*SERIES_OF_METRIC, "issued.*"), metric)
+    merged = read_gauges(scored.sparkSession, root).join(
+        fresh.withColumnRenamed("gauge_value", "fresh"), "series_text", "full"
     )
-    merged = read_gauges(scored.sparkSession, root).join(fresh, "series_text", "full")
     publish_gauges(merged.withColumn("gauge_value", F.coalesce("fresh", "gauge_value")), root)

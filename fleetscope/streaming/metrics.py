@@ -1,46 +1,90 @@
 """Collecting metric samples, and windowed figures over them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.defaults import IO_METRICS
 from fleetscope.functions.logic import first_that_holds, is_true
 from fleetscope.functions.numbers import is_finite
-from fleetscope.functions.times import seconds_between, shifted, utc_date
+from fleetscope.functions.times import instant, seconds_between, shifted, utc_date
 from fleetscope.operators.columns import with_computed
 from fleetscope.operators.series import SERIES, counter_increase, usable, with_labels
-from fleetscope.streaming.feeds import interval, is_on_time, with_settling_watermark
-from fleetscope.streaming.sinks import Sink
+from fleetscope.sources.store import THOUSANDS, GrowingTable
+from fleetscope.sources.tables import SCHEMAS
+from fleetscope.sources.workspace import together
+from fleetscope.streaming.feeds import Feed, interval, is_on_time, with_settling_watermark
+from fleetscope.streaming.sinks import Batch, Sink
 
+_COLLECTED = """
+    instance_id bigint, metric string, labels string, ts timestamp, sample_value double,
+    received_at timestamp, day date
+"""
+
+
+def collected_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """The collected samples, laid out by ``day``."""
+    root = f"{out_dir}/samples"
+    return GrowingTable(spark, root, _COLLECTED, partition_by=["day"], shelf_width=THOUSANDS)
 
-def accepted_samples(feed: DataFrame) -> DataFrame:
-    """The on-time samples that have a finite value, with their ``labels``."""
-    return with_labels(usable(feed.where(is_on_time())))
 
+def rejected_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """The deliveries that were set aside, with the ``reason``."""
+    schema = f"{SCHEMAS['metric_samples']}, reason string"
+    return GrowingTable(spark, f"{out_dir}/rejected_samples", schema, shelf_width=THOUSANDS)
 
-def rejected_samples(feed: DataFrame) -> DataFrame:
-    """All other samples, with the ``reason``."""
-    has_value = is_true(is_finite(F.col("sample_value")))
-    reason = first_that_holds({"late": ~is_on_time(), "no finite value": ~has_value})
-    return feed.withColumn("reason", reason).where("reason IS NOT NULL")
+
+def accepted_samples(deliveries: DataFrame) -> DataFrame:
+    """The on-time samples that have a finite value, with their ``labels``."""
+    return with_labels(usable(deliveries.where(is_on_time())))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each settled sample once: its earliest delivery, and of those the greatest value."""
-    samples = accepted_samples(feed).drop("label_map")
+def first_deliveries(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each sample once: its earliest delivery, and of those the greatest value."""
     winner = F.min(F.struct("received_at", (-F.col("sample_value")).alias("negated")))
-    return (
-        with_settling_watermark(samples, feed)
-        .groupBy(*SERIES, "ts")
-        .agg((-winner["negated"]).alias("sample_value"), winner["received_at"].alias("received_at"))
+    return samples.groupBy(*keys, "ts").agg(
+        (-winner["negated"]).alias("sample_value"), winner["received_at"].alias("received_at")
     )
 
 
-def settled_points(samples: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def collect_each_batch(
+    feed: Feed, sink: Sink, name: str, handle: Callable[[Batch, DataFrame], None]
+) -> StreamingQuery:
+    """Hand on each batch's newly settled samples, and the accepted deliveries that just arrived.
+
+    All other deliveries go to ``rejected_samples``. Among them are those whose file landed after
+    their time was settled, so every row is stored, set aside or a repeat of one that is stored.
+    """
+    samples = with_settling_watermark(accepted_samples(feed.rows).drop("label_map"), feed)
+    settled = first_deliveries(samples, SERIES)
+    arrived = feed.rows.select(F.struct("*").alias("arrived"))
+
+    def part_rows(batch: Batch) -> None:
+        reasons = {
+            "late": ~is_true(is_on_time()),
+            "no finite value": ~is_true(is_finite(F.col("sample_value"))),
+            "landed after its time was settled": F.col("ts") <= instant(batch.settled),
+        }
+        deliveries = batch.rows.where("arrived IS NOT NULL").select("arrived.*")
+        judged = deliveries.withColumn("reason", first_that_holds(reasons))
+        rejects = judged.where("reason IS NOT NULL").hint("rebalance")
+        own = replace(batch, rows=batch.rows.where("arrived IS NULL").drop("arrived"))
+        spark = judged.sparkSession
+        steps = [
+            partial(rejected_table(spark, sink.out_dir).add, batch.part, rejects),
+            partial(handle, own, with_labels(judged.where("reason IS NULL"))),
+        ]
+        together(spark, steps)
+
+    return sink.each_batch(settled.unionByName(arrived, allowMissingColumns=True), name, part_rows)
+
+
+def settled_points(samples: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
     """One point per series and settled time, from a feed's accepted samples: the greatest value."""
     return (
         with_settling_watermark(samples.select(*keys, "ts", "sample_value"), feed)
@@ -49,7 +93,7 @@ def settled_points(samples: DataFrame, feed: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def rollups(feed: DataFrame, resolution: timedelta) -> DataFrame:
+def rollups(feed: Feed, resolution: timedelta) -> DataFrame:
     """Per series and clock-aligned window: its points, their mean, maximum and last value."""
     figures = {
         "n_points": F.count("*"),
@@ -58,7 +102,7 @@ def rollups(feed: DataFrame, resolution: timedelta) -> DataFrame:
         "last_value": F.max_by("sample_value", "ts"),
     }
     return (
-        settled_points(accepted_samples(feed), feed, SERIES)
+        settled_points(accepted_samples(feed.rows), feed, SERIES)
         .groupBy(*SERIES, F.window("ts", interval(resolution)))
         .agg(*[figure.alias(name) for name, figure in figures.items()])
         .select(*SERIES, F.col("window.start").alias("window_start"), *figures)
@@ -66,7 +110,7 @@ def rollups(feed: DataFrame, resolution: timedelta) -> DataFrame:
 
 
 def sliding_rates(
-    feed: DataFrame, metrics: Sequence[str], window: timedelta, step: timedelta
+    feed: Feed, metrics: Sequence[str], window: timedelta, step: timedelta
 ) -> DataFrame:
     """Per counter and step, its reset-aware rate over ``(window_end - window, window_end]``.
 
@@ -74,7 +118,7 @@ def sliding_rates(
     short window. Resends collapse before the shuffle.
     """
     # Spark's windows include their start. These include their end, hence the shift.
-    samples = accepted_samples(feed.where(F.col("metric").isin(*metrics))).select(
+    samples = accepted_samples(feed.rows.where(F.col("metric").isin(*metrics))).select(
         *SERIES,
         F.struct("ts", "sample_value").alias("point"),
         shifted("ts", timedelta(microseconds=-1)).alias("ts"),
@@ -102,27 +146,28 @@ def sliding_rates(
     )
 
 
-def start_collect(samples: DataFrame, sink: Sink) -> list[StreamingQuery]:
+def start_collect(samples: Feed, sink: Sink) -> list[StreamingQuery]:
     """Collect each sample once in ``samples``, laid out by day.
 
     Late and unusable samples go to ``rejected_samples``, with the reason.
     """
-    by_day = first_deliveries(samples).withColumn("day", utc_date("ts"))
-    return [
-        sink.append(by_day, "samples", partition_by="day"),
-        sink.append(rejected_samples(samples), "rejected_samples"),
-    ]
+
+    def store(settled: Batch, _arrived: DataFrame) -> None:
+        by_day = settled.rows.withColumn("day", utc_date("ts")).hint("rebalance", "day")
+        collected_table(by_day.sparkSession, sink.out_dir).add(settled.part, by_day)
+
+    return [collect_each_batch(samples, sink, "samples", store)]
 
 
 def start_rollup(
-    samples: DataFrame, sink: Sink, resolution: timedelta = timedelta(minutes=30)
+    samples: Feed, sink: Sink, resolution: timedelta = timedelta(minutes=30)
 ) -> list[StreamingQuery]:
     """Append every series' mean, maximum and last value per window to ``metric_rollups``."""
     return [sink.append(rollups(samples, resolution), "metric_rollups")]
 
 
 def start_io_rates(
-    samples: DataFrame,
+    samples: Feed,
     sink: Sink,
     window: timedelta = timedelta(minutes=2),
     step: timedelta = timedelta(minutes=1),

@@ -9,40 +9,45 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetscope.functions.lists import grouped_by
 from fleetscope.functions.times import MICROS_PER_SECOND, micros, seconds_between, shifted
-from fleetscope.kernels.counters import OUTPUT, STATE, follow_counters
+from fleetscope.kernels.counters import OUTPUT, STATE, follow_counter
 from fleetscope.operators.columns import with_computed
 from fleetscope.plans.replication.catchup import COUNTER, COUNTER_NAMES, drain_seconds
 from fleetscope.plans.replication.status import POLLED_STATE
 from fleetscope.sources.tables import DATABASE
-from fleetscope.streaming.feeds import MAX_DELAY, interval, is_on_time, with_settling_watermark
+from fleetscope.streaming.feeds import (
+    MAX_DELAY,
+    Feed,
+    interval,
+    is_on_time,
+    with_settling_watermark,
+)
 from fleetscope.streaming.sinks import Sink
 
 # A rate is not measured across a longer silence than this.
 MAX_GAP = timedelta(minutes=10)
 
 
-def counter_changes(feed: DataFrame, n_shards: int) -> DataFrame:
+def counter_changes(feed: Feed) -> DataFrame:
     """Each reading that is newer than all that came before it, with the change since the last.
 
     A counter is forgotten once any reading that could still be on time would lie more than
-    ``MAX_GAP`` after its last, so forgetting never changes a result. Counters are followed in
-    shards, because each call into Python costs as much as thousands of readings.
+    ``MAX_GAP`` after its last, so forgetting never changes a result. Its state is that one
+    reading, so nothing that a task holds grows with the fleet.
     """
     forget_after_ms = (MAX_DELAY + MAX_GAP) // timedelta(milliseconds=1) + 1
     followed = (
-        feed.withWatermark("received_at", "1 second")
+        feed.rows.withWatermark("received_at", "1 second")
         .where(is_on_time())
         .select(
-            F.pmod(F.xxhash64(*COUNTER), F.lit(n_shards)).alias("shard"),
             *COUNTER,
             F.unix_micros("ts").alias("at"),
             "cntr_value",
             "received_at",
             F.unix_micros("received_at").alias("received"),
         )
-        .groupBy("shard")
+        .groupBy(*COUNTER)
         .applyInPandasWithState(
-            lambda _, chunks, state: follow_counters(chunks, state, forget_after_ms),
+            lambda counter, chunks, state: follow_counter(counter, chunks, state, forget_after_ms),
             outputStructType=OUTPUT,
             stateStructType=STATE,
             outputMode="append",
@@ -60,7 +65,7 @@ def counter_changes(feed: DataFrame, n_shards: int) -> DataFrame:
     )
 
 
-def redo_catchup(states: DataFrame, counters: DataFrame, period: timedelta) -> DataFrame:
+def redo_catchup(states: Feed, counters: Feed, period: timedelta) -> DataFrame:
     """Each secondary's own state with its measured redo rate and the time to drain its queue.
 
     The two feeds are joined per database and ``period``, once its times are settled, so a
@@ -95,13 +100,13 @@ def redo_catchup(states: DataFrame, counters: DataFrame, period: timedelta) -> D
     )
 
 
-def _settled_periods(states: DataFrame, counters: DataFrame, period: timedelta) -> DataFrame:
+def _settled_periods(states: Feed, counters: Feed, period: timedelta) -> DataFrame:
     """Per database and period: its distinct ``rows`` of both feeds, and the reading before them.
 
     Each window reaches ``MAX_GAP`` back, but of that stretch it keeps only the last reading.
     """
-    secondaries = states.where(is_on_time() & F.col("is_local") & ~F.col("is_primary_replica"))
-    redone = counters.where(is_on_time() & (F.col("counter_name") == COUNTER_NAMES["redo"]))
+    secondaries = states.rows.where(is_on_time()).where("is_local AND NOT is_primary_replica")
+    redone = counters.rows.where(is_on_time() & (F.col("counter_name") == COUNTER_NAMES["redo"]))
     state = F.struct("replica_id", "group_database_id", "redo_queue_size")
     both = secondaries.select(*DATABASE, "ts", state.alias("state")).unionByName(
         redone.select(*DATABASE, "ts", "cntr_value"), allowMissingColumns=True
@@ -120,18 +125,13 @@ def _settled_periods(states: DataFrame, counters: DataFrame, period: timedelta)
     )
 
 
-def start_counter_deltas(
-    counters: DataFrame, sink: Sink, n_shards: int = 128
-) -> list[StreamingQuery]:
-    """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive.
-
-    ``n_shards`` should be a few times the cluster's cores, and must not change between restarts.
-    """
-    return [sink.append(counter_changes(counters, n_shards), "counter_deltas")]
+def start_counter_deltas(counters: Feed, sink: Sink) -> list[StreamingQuery]:
+    """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive."""
+    return [sink.append(counter_changes(counters), "counter_deltas")]
 
 
 def start_redo_catchup(
-    states: DataFrame, counters: DataFrame, sink: Sink, period: timedelta = timedelta(minutes=2)
+    states: Feed, counters: Feed, sink: Sink, period: timedelta = timedelta(minutes=2)
 ) -> list[StreamingQuery]:
     """Append every secondary's redo rate and catch-up time to ``redo_catchup``."""
     return [sink.append(redo_catchup(states, counters, period), "redo_catchup")]

@@ -10,7 +10,7 @@ from fleetscope import cli
 from fleetscope.jobs import BATCH_JOBS, STREAMING_JOBS
 from fleetscope.options import typed_options
 from fleetscope.plans.compliance.standard import Requirements
-from tests.builders import at, index, leaf, published, reading, values, write_rows
+from tests.builders import at, index, leaf, published, reading, sample, values, write_rows
 
 
 @pytest.fixture
@@ -64,6 +64,14 @@ def test_a_stream_works_through_its_inbox(spark, main, tmp_path, out_dir):
     assert values(spark.read.parquet(f"{out_dir}/counter_deltas"), "bytes_per_sec") == [5, None]
 
 
+def test_a_drained_stream_closes_its_last_window(spark, main, tmp_path, out_dir):
+    write_rows(tmp_path / "metric_samples" / "0.parquet", "metric_samples", [sample(0, 7)])
+    arguments = ["stream", "metric_rollup", f"--inbox={tmp_path}", f"--out={out_dir}", "--drain"]
+    assert main([*arguments, "--every=1m"]) == cli.INVALID_OPTIONS_EXIT
+    assert main(arguments) == 0
+    assert values(spark.read.parquet(f"{out_dir}/metric_rollups"), "last_value") == [7]
+
+
 def test_databases_are_scanned_from_a_list_of_sources(spark, main, out_dir):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     spark.range(3).coalesce(1).write.jdbc(f"{url};create=true", "items")

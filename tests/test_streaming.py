@@ -6,14 +6,14 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope.defaults import CPU_METRIC, IO_METRICS
 from fleetscope.jobs import STREAMING_JOBS
 from fleetscope.operators.rolling import RollingModel
 from fleetscope.sources.gauges import read_gauges
-from fleetscope.streaming import forecasts
-from fleetscope.streaming.feeds import read_feed
-from fleetscope.streaming.sinks import Sink, await_all
+from fleetscope.streaming import forecasts, metrics, sinks
+from fleetscope.streaming.sinks import Batch, Sink, await_all
 from tests.builders import at, reading, sample, values, write_rows
 
 # A row this many seconds on settles all earlier ones, and itself stays unsettled.
@@ -29,8 +29,7 @@ def deliver(spark, tmp_path, out_dir):
         job, inbox = STREAMING_JOBS[name], tmp_path / "inbox"
         for table, rows in zip(job.feeds, rows_per_feed, strict=True):
             write_rows(inbox / table / f"{next(numbers)}.parquet", table, rows)
-        feeds = [read_feed(spark, str(inbox), table) for table in job.feeds]
-        queries = job.start(*feeds, Sink(out_dir, state_partitions=2), **options)
+        queries = job.launch(spark, str(inbox), Sink(out_dir, state_partitions=2), **options)
         await_all(queries)
         return queries[0].lastProgress
 
@@ -44,13 +43,36 @@ def test_each_sample_is_collected_once(spark, deliver, out_dir):
     deliver("collect", [*second, sample(LATER, 0)])
     deliver("collect", first[:2] + second[:1])
 
-    stored = spark.read.parquet(f"{out_dir}/samples")
+    stored = metrics.collected_table(spark, out_dir).read()
     assert values(stored, "ts", "sample_value") == [
         (at(), 2), (at(minutes=1), 3), (at(minutes=11), 4)
     ]
-    assert Path(out_dir, "samples", "day=2024-04-01").is_dir()
-    rejected = spark.read.parquet(f"{out_dir}/rejected_samples")
-    assert values(rejected, "reason") == ["late", "no finite value"]
+    assert {day.name for day in Path(out_dir, "samples").rglob("day=*")} == {"day=2024-04-01"}
+    reasons = values(metrics.rejected_table(spark, out_dir).read(), "reason")
+    assert reasons == ["landed after its time was settled"] * 3 + ["late", "no finite value"]
+
+
+def test_no_row_of_a_file_out_of_order_is_lost_and_a_drain_stores_the_rest(
+    spark, deliver, tmp_path, out_dir
+):
+    deliver("collect", [sample(60 * minute, 1) for minute in range(31)])
+    deliver("collect", [sample(s, 2, delay=1) for s in (30, 1199.999, 1199.9995, 1200, 1230)])
+    STREAMING_JOBS["collect"].run(spark, str(tmp_path / "inbox"), Sink(out_dir), drain=True)
+
+    stored = values(metrics.collected_table(spark, out_dir).read(), "sample_value", "ts")
+    in_time = [(2, at(seconds=s)) for s in (1199.9995, 1230)]
+    assert stored == [(1, at(minutes=minute)) for minute in range(31)] + in_time
+    set_aside = values(metrics.rejected_table(spark, out_dir).read(), "ts")
+    assert set_aside == [at(seconds=30), at(seconds=1199.999)]
+
+
+def test_what_batches_carry_stays_in_few_folders(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "CARRIED_PARTS", 3)
+    for number in sorted([*range(11), 3, 4]):
+        rows, is_needed = spark.range(number, number + 1), F.col("id") >= number - 4
+        carried = Batch(rows, number, at()).carry(out_dir, rows, is_needed)
+        assert values(carried, "id") == list(range(max(number // 3 * 3 - 4, 0), number + 1))
+        assert len({Path(file).parent for file in carried.inputFiles()}) <= 3
 
 
 def test_a_window_spans_restarts(spark, deliver, out_dir):
@@ -130,6 +152,8 @@ def test_the_loop_refits_once_a_minute_and_expires_old_parts(spark, deliver, out
     hour = timedelta(hours=1)
     options = {"model": RollingModel(lookback=hour / 2), "retention": hour}
     deliver("monitoring_loop", [sample(s, s) for s in (0, 30, 60, 90, 120, 675)], **options)
+    current = values(read_gauges(spark, f"{out_dir}/forecast_gauges"), "gauge_value")
+    assert current == pytest.approx([705] * 3, abs=0.01)
     deliver("monitoring_loop", [sample(LATER, 1, metric="up")], **options)
     stored = forecasts.retained_samples(spark, out_dir, hour)
     predictions = stored.where(stored.metric == f"{CPU_METRIC}_yhat")
@@ -146,9 +170,8 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(
     spark, tmp_path, out_dir
 ):
     write_rows(tmp_path / "perf_counters" / "0.parquet", "perf_counters", [reading(0, 0)])
-    feed = read_feed(spark, str(tmp_path), "perf_counters")
     sink = Sink(out_dir, every=timedelta(milliseconds=100), state_partitions=1)
-    [query] = STREAMING_JOBS["counter_delta"].start(feed, sink)
+    [query] = STREAMING_JOBS["counter_delta"].launch(spark, str(tmp_path), sink)
     try:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         query.processAllAvailable()
