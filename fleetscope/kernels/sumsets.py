@@ -1,54 +1,46 @@
-"""How often each value occurs among the sums of three short, sorted lists of integers."""
-
-from collections.abc import Iterator
+"""Exact moments of the triple sums of a sorted list of integers, one range of sums at a time."""
 
 import numpy as np
 import pandas as pd
 
-# Sums can pass 64 bits, so they leave the task as two halves.
-HALF = 2**32
+# Over the distinct sums v, each occurring c times: the totals of c, v * c and v * c * c.
+MOMENTS = ["n_triples", "total", "equal_total"]
+
+_SAMPLES_PER_RANGE = 64
 
 
-def expanded_totals(ids: pd.Series) -> pd.Series:
-    """For each list, the total over all unequal pairs of its triple sums, as decimal text."""
+def range_moments(ids: pd.Series, range_no: pd.Series, n_ranges: pd.Series) -> pd.DataFrame:
+    """For one range of each list's sums: how many are distinct, and ``MOMENTS`` as decimal text."""
+    return pd.DataFrame(map(_moments, ids, range_no, n_ranges), columns=["n_sums", *MOMENTS])
 
-    def of_list(values: np.ndarray) -> str | None:
-        sums, counts = _triple_sums(values, values, values)
-        n_pairs = counts * (counts.sum() - counts)
-        return str(sums.astype(object) @ n_pairs.astype(object)) if len(sums) > 1 else None
 
-    return ids.map(of_list)
+def _moments(ids: np.ndarray, range_no: int, n_ranges: int) -> tuple[int, str, str, str]:
+    if max(abs(int(ids[0])), abs(int(ids[-1]))) >= 2**60:
+        ids = ids.astype(object)
+    sums, counts = _triple_sums(ids, *_borders(ids, n_ranges)[range_no : range_no + 2])
+    totals = sums.astype(object) * counts.astype(object)
+    return len(sums), str(counts.sum()), str(sum(totals)), str(sum(totals * counts.astype(object)))
 
 
-def triple_sum_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each row of lists ``low``, ``middle`` and ``high``, the count of each triple sum."""
-    for batch in batches:
-        for row in batch.to_dict("records"):
-            sums, counts = _triple_sums(row.pop("low"), row.pop("middle"), row.pop("high"))
-            upper, lower = (sums // HALF).astype(np.int64), (sums % HALF).astype(np.int64)
-            yield pd.DataFrame({**row, "upper": upper, "lower": lower, "count": counts})
+def _borders(ids: np.ndarray, n_ranges: int) -> list[int]:
+    """Borders that cover all sums. Drawn triples even the ranges out; every task draws alike."""
+    inner = []
+    if n_ranges > 1:
+        drawn = np.random.default_rng(0).choice(ids, (_SAMPLES_PER_RANGE * n_ranges, 3))
+        inner = np.sort(drawn.sum(axis=1))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    return [3 * ids[0], *inner, 3 * ids[-1] + 1]
 
 
-def _triple_sums(low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Count ``a + b + c`` with ``a < b <= c``, twice where ``b`` and ``c`` could change places.
+def _triple_sums(ids: np.ndarray, low: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count ``a + b + c`` from ``low`` up to ``end``, with ``a < b <= c``.
 
-    Neighbouring lists are either the same list, or the first lies wholly below the second.
+    A triple counts twice where ``b`` and ``c`` could change places.
     """
-    if max(abs(int(low[0])), abs(int(high[-1]))) >= 2**61:
-        low, middle, high = (values.astype(object) for values in (low, middle, high))
-    below = np.less.outer(low, middle).astype(np.int64)
-    orders = np.less_equal.outer(middle, high).astype(np.int64) + np.less.outer(middle, high)
-    # Where one list is free of conditions, equal sums of the other two are merged first.
-    if low[0] < middle[0]:
-        free, (sums, counts) = low, _merged(np.add.outer(middle, high), orders)
-    elif middle[0] < high[0]:
-        free, (sums, counts) = high, _merged(np.add.outer(low, middle), 2 * below)
-    else:
-        return _merged(np.add.outer(np.add.outer(low, middle), high), below[:, :, None] * orders)
-    return _merged(np.add.outer(free, sums), np.tile(counts, (len(free), 1)))
-
-
-def _merged(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    occurs = counts > 0
-    values, positions = np.unique(sums[occurs], return_inverse=True)
-    return values, np.bincount(positions, counts[occurs]).astype(np.int64)
+    a, b = np.triu_indices(len(ids), 1)
+    pairs = ids[a] + ids[b]
+    first_c = np.maximum(b, np.searchsorted(ids, low - pairs))
+    n_cs = np.maximum(np.searchsorted(ids, end - pairs) - first_c, 0)
+    pair = np.repeat(np.arange(len(pairs)), n_cs)
+    c = np.arange(len(pair)) + (first_c + n_cs - np.cumsum(n_cs))[pair]
+    sums, positions = np.unique(pairs[pair] + ids[c], return_inverse=True)
+    return sums, np.bincount(positions, 1 + (c > b[pair])).astype(np.int64)

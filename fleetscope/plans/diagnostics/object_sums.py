@@ -4,72 +4,40 @@ In a multiset of ``N`` members, each of the ``c`` copies of a value ``v`` pairs
 members that differ from it. The total of ``x + y`` over unequal pairs is therefore
 ``N * sum(v * c) - sum(v * c**2)``, and no pair is ever formed.
 
-For the multiset of triple sums that needs the count of every sum, which takes time up to cubic
-in the number of ids. They are cut into short chunks: a database with one chunk is finished in a
-single step, and a larger one's counting is spread over the cluster.
+For the multiset of triple sums that needs the count of every sum, which takes time cubic in the
+number of ids. The sums are cut into ranges. A task gets the ids and one range, and returns only
+that range's three totals, so no sum is ever shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.kernels import sumsets
-from fleetscope.operators.ordered import Groups, row_number, shuffle_tasks
+from fleetscope.operators.ordered import shuffle_tasks
 from fleetscope.sources.tables import DATABASE, load
-from fleetscope.sources.workspace import checkpointed
 
 _EXACT = "decimal(38, 0)"
-_SUM_COUNTS = "instance_id bigint, database_name string, upper bigint, lower bigint, count bigint"
+_MOMENTS = ", ".join(["n_sums bigint", *[f"{name} string" for name in sumsets.MOMENTS]])
 
 
-def pair_sums(objects: DataFrame, chunk_size: int = 128) -> DataFrame:
+def pair_sums(objects: DataFrame, triples_per_task: int = 2_000_000) -> DataFrame:
     """Per database, the pair total of its ids and of their sums ``a + b + c`` with ``a`` least."""
     n = F.count("*")
-    plain = objects.groupBy(DATABASE).agg(
+    # Every range looks at all pairs of ids, so there are never more ranges than ids.
+    databases = objects.groupBy(DATABASE).agg(
         n.alias("n_objects"),
         F.when(n > 1, F.sum(F.col("object_id").cast(_EXACT)) * (n - 1)).alias("pair_total"),
+        F.sort_array(F.collect_list("object_id")).alias("ids"),
+        F.least(F.ceil(n**3 / 6 / triples_per_task), n).alias("n_ranges"),
     )
-    ids = objects.select(*DATABASE, "object_id")
-    chunks = checkpointed(
-        Groups.measure(ids, DATABASE)
-        .scan(ids, ["object_id"], rank=row_number())
-        .groupBy(*DATABASE, F.floor((F.col("rank") - 1) / chunk_size).alias("chunk"))
-        .agg(F.sort_array(F.collect_list("object_id")).alias("ids"))
-        .join(plain, DATABASE)
-    )
-    is_short = F.col("n_objects") <= chunk_size
-    in_one_step = F.pandas_udf(sumsets.expanded_totals, "string")("ids").cast(_EXACT)
-    short = chunks.where(is_short).select(*plain.columns, in_one_step.alias("expanded_total"))
-    long = chunks.where(~is_short)
-    first_chunks = long.where("chunk = 0").select(plain.columns)
-    return short.unionByName(first_chunks.join(_expanded_totals(long), DATABASE, "left"))
-
-
-def _expanded_totals(chunks: DataFrame) -> DataFrame:
-    """Count the triple sums of every three chunks in its own step, then add the counts up."""
-
-    def chunk_as(role: str) -> DataFrame:
-        return chunks.select(
-            *DATABASE, F.col("chunk").alias(f"{role}_no"), F.col("ids").alias(role)
-        )
-
-    def up_to(number: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), number))
-
-    value, count = F.col("upper").cast(_EXACT) * sumsets.HALF + F.col("lower"), F.col("count")
-    total = F.sum(count) * F.sum(value * count) - F.sum(value * count * count)
+    moments = F.pandas_udf(sumsets.range_moments, _MOMENTS)("ids", "range_no", "n_ranges")
+    n_triples, total, equal_total = (F.sum(F.col(name).cast(_EXACT)) for name in sumsets.MOMENTS)
     return (
-        chunk_as("high")
-        .withColumn("middle_no", up_to("high_no"))
-        .join(chunk_as("middle"), [*DATABASE, "middle_no"])
-        .withColumn("low_no", up_to("middle_no"))
-        .join(chunk_as("low"), [*DATABASE, "low_no"])
-        .select(*DATABASE, "low", "middle", "high")
-        .repartition(shuffle_tasks(chunks))
-        .mapInPandas(sumsets.triple_sum_counts, _SUM_COUNTS)
-        .groupBy(*DATABASE, "upper", "lower")
-        .agg(F.sum("count").alias("count"))
-        .groupBy(DATABASE)
-        .agg(F.when(F.count("*") > 1, total).alias("expanded_total"))
+        databases.withColumn("range_no", F.explode(F.sequence(F.lit(0), F.col("n_ranges") - 1)))
+        .repartition(shuffle_tasks(objects))
+        .select("*", F.inline(F.array(moments)))
+        .groupBy(*DATABASE, "n_objects", "pair_total")
+        .agg(F.when(F.sum("n_sums") > 1, n_triples * total - equal_total).alias("expanded_total"))
     )
 
 

@@ -76,8 +76,8 @@ def brute_force_pair_total(members):
     return sum((x + y) * n * m for (x, n), (y, m) in pairs) if pairs else None
 
 
-@pytest.mark.parametrize("chunk_size", [1, 3, 128])
-def test_pair_sums_match_their_definition_however_ids_are_chunked(spark, data_dir, chunk_size):
+@pytest.mark.parametrize("task_size", [1, 50, 10**6])
+def test_pair_sums_match_their_definition_however_sums_are_divided(spark, data_dir, task_size):
     databases = {
         "one": [5],
         "two": [5, 6],
@@ -88,7 +88,7 @@ def test_pair_sums_match_their_definition_however_ids_are_chunked(spark, data_di
     objects = [
         {"database_name": name, "object_id": i} for name, ids in databases.items() for i in ids
     ]
-    result = pair_sums(load(spark, data_dir(db_objects=objects), "db_objects"), chunk_size)
+    result = pair_sums(load(spark, data_dir(db_objects=objects), "db_objects"), task_size)
 
     expected = []
     for name, ids in sorted(databases.items()):
