@@ -1,50 +1,115 @@
 """Whether each secondary could take over right now."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.defaults import AS_OF
 from fleetscope.functions.logic import first_that_holds
-from fleetscope.operators.ranking import latest
+from fleetscope.functions.times import in_trailing
 from fleetscope.plans.replication.status import REPLICA, hosted_replicas
 from fleetscope.sources.tables import load
+from fleetscope.validation import require
+
+_QUEUES = {"unsent_kb": "log_send_queue_size", "redo_kb": "redo_queue_size"}
 
 
-def failover_options(states: DataFrame, servers: DataFrame) -> DataFrame:
-    """Per secondary replica: its databases' newest states, and the ``failover`` they allow.
+def failover_options(
+    states: DataFrame, servers: DataFrame, as_of: datetime, max_age: timedelta
+) -> DataFrame:
+    """Per secondary replica: how many of its group's databases are behind, and its ``failover``.
 
-    Only the primary knows what a secondary has not received, so its reports are used rather than
-    the secondary's own. A group fails over as a whole: without loss only if every database is
-    synchronized under synchronous commit, and then ``automatic`` or ``manual`` as configured.
-    Otherwise a failover must be ``forced``; with no report at all it is ``unknown``.
+    Only the primary knows what a secondary has not received, so the current primary's newest poll
+    decides, if it is younger than ``max_age``. The group's databases are those that any server
+    reported in that time. One is behind unless that poll calls it synchronized and the replica has
+    not said otherwise since. A backlog is null unless every database's queue is known.
+
+    A group fails over as a whole: without loss only if no database is behind under synchronous
+    commit, and then ``automatic`` or ``manual`` as configured. Otherwise a failover must be
+    ``forced``; if the poll does not mention the replica at all it is ``unknown``.
     """
-    state = F.col("sync_state")
-    reported = states.where("NOT is_local")
-    newest = latest(reported, [*REPLICA, "group_database_id"], "ts", "instance_id")
-    condition = newest.groupBy(REPLICA).agg(
-        F.min("ts").alias("reported_at"),
-        F.count("*").alias("n_databases"),
-        F.count_if(~state.eqNullSafe("SYNCHRONIZED")).alias("n_behind"),
-        F.sum("log_send_queue_size").alias("unsent_kb"),
-        F.sum("redo_queue_size").alias("redo_kb"),
-    )
+    recent = states.where(in_trailing("ts", as_of, max_age))
+    groups = _newest_primary_polls(recent, servers)
+    n_behind = F.col("n_databases") - F.coalesce("n_ready", F.lit(0))
     is_synchronous = F.col("availability_mode").eqNullSafe("SYNCHRONOUS_COMMIT")
     failover = first_that_holds(
         {
-            "unknown": F.col("n_databases").isNull(),
-            "forced": ~is_synchronous | (F.col("n_behind") > 0),
+            "unknown": F.col("reported_at").isNull(),
+            "forced": ~is_synchronous | (n_behind > 0),
             "automatic": F.col("failover_mode") == "AUTOMATIC",
             "manual": F.lit(True),
         }
     )
+
+    def if_complete(name: str) -> Column:
+        return F.when(F.col(name)["n_known"] == F.col("n_databases"), F.col(name)["total"])
+
     return (
         hosted_replicas(servers)
         .where("replica_role = 'SECONDARY'")
-        .join(condition, REPLICA, "left")
-        .select("replica_server", "group_name", *condition.columns, failover.alias("failover"))
+        .join(groups, "group_id", "left")
+        .join(_conditions(recent.join(groups, "group_id")), REPLICA, "left")
+        .select(
+            "replica_server",
+            "group_name",
+            *REPLICA,
+            "reported_at",
+            "n_databases",
+            n_behind.alias("n_behind"),
+            *[if_complete(name).alias(name) for name in _QUEUES],
+            failover.alias("failover"),
+        )
+    )
+
+
+def _newest_primary_polls(recent: DataFrame, servers: DataFrame) -> DataFrame:
+    """Per group, its number of databases and the time and server of the deciding ``poll``."""
+    hosted = servers.select("instance_id", F.inline("replicas")).where("replica_role = 'PRIMARY'")
+    primaries = hosted.select("instance_id", "group_id", F.lit(True).alias("from_primary"))
+    return (
+        recent.join(primaries, ["instance_id", "group_id"], "left")
+        .groupBy("group_id")
+        .agg(
+            F.count_distinct("group_database_id").alias("n_databases"),
+            F.max(F.when(F.col("from_primary"), F.struct("ts", "instance_id"))).alias("poll"),
+        )
+    )
+
+
+def _conditions(states: DataFrame) -> DataFrame:
+    """Per replica, what the deciding poll says about its databases."""
+    in_poll = (F.struct("ts", "instance_id") == F.col("poll")) & ~F.col("is_local")
+    is_own_since = F.col("is_local") & (F.col("ts") >= F.col("poll.ts"))
+    is_synchronized = F.col("sync_state").eqNullSafe("SYNCHRONIZED")
+    queues = [
+        F.struct(F.sum(q).alias("total"), F.count(q).alias("n_known")).alias(q) for q in _QUEUES
+    ]
+    return (
+        states.where(in_poll | is_own_since)
+        .groupBy(*REPLICA, "group_database_id")
+        .agg(
+            F.max(F.when(in_poll, F.col("ts"))).alias("reported_at"),
+            F.bool_and(is_synchronized).alias("is_ready"),
+            *[F.max(F.when(in_poll, F.col(size))).alias(name) for name, size in _QUEUES.items()],
+        )
+        .where("reported_at IS NOT NULL")
+        .groupBy(REPLICA)
+        .agg(
+            F.max("reported_at").alias("reported_at"),
+            F.count_if("is_ready").alias("n_ready"),
+            *queues,
+        )
     )
 
 
-def failover_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def failover_readiness(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    max_age: timedelta = timedelta(minutes=5),
+) -> DataFrame:
     """Show which secondaries could take over now without losing data, and their backlogs."""
+    require({"max_age must be positive": max_age > timedelta(0)})
     states = load(spark, data_dir, "replica_states")
-    return failover_options(states, load(spark, data_dir, "fleet_servers"))
+    return failover_options(states, load(spark, data_dir, "fleet_servers"), as_of, max_age)

@@ -70,18 +70,44 @@ def test_the_objects_that_a_secondary_lacks_are_written_out(spark, data_dir, out
     assert values(to_copy, "secondary_instance_id", "object_name") == [(2, "etl")]
 
 
-def test_one_lagging_database_forces_the_failover_of_its_group(spark, data_dir):
+def test_only_a_fresh_and_complete_report_of_the_primary_allows_a_safe_failover(spark, data_dir):
+    expected = {
+        "ready": ("automatic", 2),
+        "lagging": ("forced", None),
+        "partial": ("forced", None),
+        "objecting": ("forced", 2),
+        "lost": ("unknown", None),
+    }
     modes = {"availability_mode": "SYNCHRONOUS_COMMIT", "failover_mode": "AUTOMATIC"}
-    replicas = [{**entry, **modes, "replica_role": "SECONDARY"} for entry in SERVER["replicas"]]
-    good = {"ts": at(), "is_local": False, "sync_state": "SYNCHRONIZED"}
+    secondary = {"group_id": "g", "replica_role": "SECONDARY", **modes}
+    servers = [
+        {"replicas": [{"group_id": "g", "replica_id": "main", "replica_role": "PRIMARY"}]},
+        {"instance_id": 2, "replicas": [{**secondary, "replica_id": name} for name in expected]},
+    ]
+
+    def reports(replica, databases, **fields):
+        good = {
+            "ts": at(), "is_local": False, "sync_state": "SYNCHRONIZED", "log_send_queue_size": 1
+        }
+        return [
+            {**good, "replica_id": replica, "group_database_id": d, **fields} for d in databases
+        ]
+
     states = [
-        good,
-        {**good, "ts": at(minutes=-1), "sync_state": None},
-        {**good, "replica_id": "s"},
-        {**good, "replica_id": "s", "group_database_id": "e", "sync_state": "SYNCHRONIZING"},
+        *reports("ready", "dde"),
+        *reports("ready", "de", ts=at(minutes=-1), sync_state=None),
+        *reports("lagging", "d"),
+        *reports("lagging", "e", sync_state="NOT SYNCHRONIZING", log_send_queue_size=None),
+        *reports("partial", "d"),
+        *reports("objecting", "de"),
+        *reports("objecting", "e", instance_id=2, is_local=True, sync_state="NOT SYNCHRONIZING"),
+        *reports("lost", "de", ts=at(minutes=-1)),
+        *reports("lost", "de", instance_id=3),
     ]
-    folder = data_dir(fleet_servers=[{"replicas": replicas}], replica_states=states)
-    readiness = replication.failover_readiness(spark, folder)
-    assert dict(values(readiness, "replica_id", "failover")) == {
-        "r": "automatic", "s": "forced", "t": "unknown"
-    }
+    folder = data_dir(fleet_servers=servers, replica_states=states)
+    readiness = values(
+        replication.failover_readiness(spark, folder), "replica_id", "failover", "unsent_kb"
+    )
+    assert {row[0]: row[1:] for row in readiness} == expected
+    stale = replication.failover_readiness(spark, folder, as_of=at(minutes=5))
+    assert set(values(stale, "failover")) == {"unknown"}
