@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetscope.functions.names import bracketed
+from fleetscope.functions.names import bracketed, text_literal
 
 
 def statement(*words: Column | str | None) -> Column:
@@ -19,5 +19,24 @@ def clause(template: str, *options: Column | str | None) -> Column:
 
 
 def qualified_object() -> Column:
-    """The row's table or view as ``[database].[schema].[object]``."""
-    return F.concat_ws(".", *map(bracketed, ["database_name", "schema_name", "object_name"]))
+    """The row's table or view as ``[database].[schema].[object]``; null if a part is unknown."""
+    database, schema, name = map(bracketed, ["database_name", "schema_name", "object_name"])
+    return F.concat(database, F.lit("."), schema, F.lit("."), name)
+
+
+def if_named(command: Column, *names: str) -> Column:
+    """The command, or null if the row lacks a name of its object or one of these further names.
+
+    With a name left out, a command would act on something else.
+    """
+    return F.when(F.concat(qualified_object(), *names).isNotNull(), command)
+
+
+def is_url(path: Column) -> Column:
+    """Whether a backup path names an object store."""
+    return path.contains("://")
+
+
+def device(path: Column) -> Column:
+    """A backup file as commands name it."""
+    return statement(F.when(is_url(path), "URL").otherwise("DISK"), "=", text_literal(path))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Characters that may not occur in a file name on Windows.
 UNSAFE_IN_FILE_NAMES = '\\/:*?"<>|'
 
+_MAX_STEM = 100
+
 # One part of a dotted name with its closing dot. Dots inside brackets belong to the part.
 _DOTTED_PART = r"((?:\[[^\]]*+(?:\]\][^\]]*+)*\]|[^.\[]++|\[)*+)\."
 
@@ -42,6 +44,16 @@ def file_safe(name: Column | str) -> Column:
     return F.rtrim(F.translate(name, UNSAFE_IN_FILE_NAMES, ""))
 
 
+def unique_file_stem(name: Column) -> Column:
+    """A short file-safe form that no other name has, even on a file system that ignores case.
+
+    A name that is not plain and in lower case gets a digest of its exact spelling.
+    """
+    digest = F.left(F.sha2(name, 256), F.lit(12))
+    marked = F.concat(F.left(file_safe(name), F.lit(_MAX_STEM)), F.lit("~"), digest)
+    return F.when(name.rlike(rf"\A[a-z0-9_]{{1,{_MAX_STEM}}}\z"), name).otherwise(marked)
+
+
 def piece(text: Column | str, separator: str, position: int) -> Column:
     """One piece of a compound key, counted from 1; null if it is missing or empty."""
     return F.nullif(F.split_part(text, F.lit(separator), F.lit(position)), F.lit(""))

@@ -159,11 +159,13 @@ def with_backup_names(
     )
 
 
-def backup_path(base: Column, file_number: Column, n_files: Column) -> Column:
-    """The path of one of the files of a row from ``with_backup_names``."""
+def backup_path(
+    base: Column, file_number: Column, n_files: Column, as_url: Column | bool = False
+) -> Column:
+    """The path of one of the files of a row from ``with_backup_names``. A URL has slashes."""
     place = _number_place(n_files)
     file = F.replace("file_name", place, F.lpad(file_number.cast("string"), F.length(place), "0"))
-    separator = F.when(base.startswith("/"), "/").otherwise("\\")
+    separator = F.when(base.startswith("/") | as_url, "/").otherwise("\\")
     return F.call_function("concat_ws", separator, base, "folders", file)
 
 

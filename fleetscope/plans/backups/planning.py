@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.commands import clause, statement
+from fleetscope.functions.commands import clause, device, statement
 from fleetscope.functions.lists import total
 from fleetscope.functions.logic import first_that_holds, is_true, unless_false
-from fleetscope.functions.names import bracketed, file_safe, text_literal
+from fleetscope.functions.names import bracketed, unique_file_stem
 from fleetscope.functions.times import as_utc, instant, second_boundaries_between
 from fleetscope.operators.ordered import Groups, count_so_far
 from fleetscope.plans.backups import history as backup_history
@@ -136,9 +136,7 @@ def backup_command(kind: Column, sides: Column, policy: BackupPolicy) -> dict[st
     """
 
     def devices(files: Column) -> Column:
-        return F.array_join(
-            F.transform(files, lambda f: statement("DISK =", text_literal(f))), ", "
-        )
+        return F.array_join(F.transform(files, device), ", ")
 
     destination = statement("TO", F.array_join(F.transform(sides, devices), " MIRROR TO "))
     subject = F.when(kind.isin(*LOG_KINDS), "LOG").otherwise("DATABASE")
@@ -172,7 +170,7 @@ def plan_backups(
         .select(*DATABASE, *databases.MEASURES, "backup_kind", "is_due", "skip_reason")
     )
     stamp = F.lit(f"{as_utc(as_of):%Y%m%d_%H%M%S}")
-    stem = F.concat_ws("_", file_safe("database_name"), kind, stamp)
+    stem = F.concat_ws("_", unique_file_stem(F.col("database_name")), kind, stamp)
     file_name = F.concat(stem, F.when(kind.isin(*LOG_KINDS), ".trn").otherwise(".bak"))
     command = backup_command(kind, F.array(F.array(file_name)), policy)
     return (

@@ -10,7 +10,11 @@ from fleetscope.plans.maintenance.databases import (
     unknown_selector_names,
 )
 from fleetscope.plans.maintenance.indexes import index_optimize_job
-from fleetscope.plans.maintenance.integrity import integrity_check_job, table_check_job
+from fleetscope.plans.maintenance.integrity import (
+    filegroup_check_job,
+    integrity_check_job,
+    table_check_job,
+)
 from fleetscope.plans.maintenance.statistics import statistics_update_job
 from fleetscope.plans.maintenance.targets import (
     index_fragmentation,
@@ -24,6 +28,7 @@ __all__ = [
     "database_name_collisions",
     "database_selection",
     "database_work_order",
+    "filegroup_check_job",
     "group_selection",
     "index_fragmentation",
     "index_optimize_job",

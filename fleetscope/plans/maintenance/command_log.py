@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import duration_text, second_boundaries_between
-from fleetscope.sources.store import VersionedTable
+from fleetscope.functions.logic import first_that_holds
+from fleetscope.functions.times import duration_text, second_boundaries_between, utc_date
+from fleetscope.sources.store import PartitionedTable
 from fleetscope.sources.tables import DATABASE, load
 from fleetscope.sources.workspace import output_dir
 
@@ -16,7 +17,7 @@ _AT_END = ["end_time", "error_number", "error_message"]
 _MERGED = """
     instance_id bigint, command_id bigint, database_name string, command_type string,
     command string, start_time timestamp, end_time timestamp, error_number int,
-    error_message string, is_finished boolean, log_status string
+    error_message string, is_finished boolean, log_status string, part string
 """
 
 
@@ -75,15 +76,24 @@ def _halves(rows: DataFrame, has_start: Column, has_end: Column) -> DataFrame:
     return rows.select(*COMMAND, start.alias("start"), end.alias("end"))
 
 
+def commands_table(spark: SparkSession, out_dir: str) -> PartitionedTable:
+    """The merged log. Its ``part`` is ``orphaned``, ``running``, or a finished command's day."""
+    return PartitionedTable(spark, f"{out_dir}/commands", _MERGED, partition_by=["part"])
+
+
 def command_log_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored table ``commands``, with one row per command.
 
-    Ends without a start wait in the table's ``log_status=orphaned`` partition until it arrives.
+    Ends without a start wait in the table's ``orphaned`` part until it arrives. A merge opens only
+    the incomplete commands and the days on which the new records started.
     """
-    root = f"{output_dir(spark, out_dir)}/commands"
-    table = VersionedTable(spark, root, _MERGED, partition_by=["log_status"])
-    merged = table.publish(merge_records(load(spark, data_dir, "command_log"), table.read()))
-    return merged.where("log_status = 'logged'").drop("log_status")
+    table = commands_table(spark, output_dir(spark, out_dir))
+    records, day = load(spark, data_dir, "command_log"), utc_date("start_time").cast("string")
+    incomplete = {"orphaned": F.col("log_status") == "orphaned", "running": ~F.col("is_finished")}
+    touched = {*incomplete, *[row[0] for row in records.select(day).distinct().collect()]}
+    merged = merge_records(records, table.read_partitions(touched))
+    table.change(merged.withColumn("part", F.coalesce(first_that_holds(incomplete), day)), touched)
+    return table.read().where("part != 'orphaned'").drop("log_status", "part")
 
 
 def command_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.commands import clause, qualified_object, statement
+from fleetscope.functions.commands import clause, if_named, qualified_object, statement
 from fleetscope.functions.lists import literal
 from fleetscope.functions.logic import is_true
 from fleetscope.functions.names import bracketed
@@ -152,8 +152,8 @@ def _command(policy: IndexPolicy) -> Column:
         .when(action == REORGANIZE, statement("REORGANIZE", partition))
         .otherwise(statement("REBUILD", partition, options))
     )
-    index = F.coalesce(bracketed("index_name"), F.lit("ALL"))
-    return statement("ALTER INDEX", index, "ON", qualified_object(), work)
+    command = statement("ALTER INDEX", bracketed("index_name"), "ON", qualified_object(), work)
+    return if_named(command, "index_name")
 
 
 def index_optimize_job(

@@ -1,13 +1,14 @@
-"""Planning integrity checks of whole databases and of single tables."""
+"""Planning integrity checks of whole databases, of filegroups and of single tables."""
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.commands import clause, qualified_object, statement
+from fleetscope.functions.commands import clause, if_named, qualified_object, statement
 from fleetscope.functions.lists import length
 from fleetscope.functions.logic import is_true
 from fleetscope.functions.names import bracketed, text_literal
@@ -15,13 +16,22 @@ from fleetscope.operators.ordered import Groups
 from fleetscope.plans.maintenance import databases, targets
 from fleetscope.plans.maintenance.command_log import INTEGRITY_CHECK, last_good_checks
 from fleetscope.plans.maintenance.journal import Journal
-from fleetscope.plans.maintenance.selectors import OBJECTS, selected, selected_position
+from fleetscope.plans.maintenance.selectors import (
+    FILEGROUPS,
+    OBJECTS,
+    invalid_selectors,
+    selected,
+    selected_position,
+)
 from fleetscope.sources.tables import DATABASE, load
+from fleetscope.sources.workspace import together
 from fleetscope.validation import one_of, require, within
 
 REPLICAS = ("ALL", "PRIMARY", "SECONDARY", "PREFERRED_BACKUP_REPLICA")
 ORDERS = ("last_check_asc", "last_check_desc", *databases.ORDERS)
 
+_MEMORY_OPTIMIZED = "FX"
+
 
 @dataclass(frozen=True)
 class IntegrityPolicy:
@@ -103,6 +113,7 @@ def plan_table_checks(objects: DataFrame, rules: Column, policy: IntegrityPolicy
         has_pages & ~is_true("is_memory_optimized")
     )
     with_rules = stored.withColumn("rules", rules)
+    command = _command("DBCC CHECKTABLE", text_literal(qualified_object()), policy)
     return selected(with_rules, selected_position(targets.OBJECT_NAME)).select(
         *targets.OBJECT,
         "schema_name",
@@ -110,15 +121,68 @@ def plan_table_checks(objects: DataFrame, rules: Column, policy: IntegrityPolicy
         "object_type",
         "rule_position",
         F.lit("DBCC_CHECKTABLE").alias("command_type"),
-        _command("DBCC CHECKTABLE", text_literal(qualified_object()), policy).alias("command"),
+        if_named(command).alias("command"),
+    )
+
+
+def with_check_selectors(servers: DataFrame, policies: DataFrame) -> DataFrame:
+    """The servers with their filegroup and object selectors, which are null without a policy."""
+    return servers.join(policies, "instance_id", "left")
+
+
+def plan_filegroup_checks(
+    filegroups: DataFrame, servers: DataFrame, policy: IntegrityPolicy
+) -> DataFrame:
+    """The filegroups on disk that their server's ``database.filegroup`` rules choose."""
+    on_disk = filegroups.where(F.col("filegroup_type") != _MEMORY_OPTIMIZED)
+    with_rules = on_disk.join(FILEGROUPS.per_server(servers), "instance_id")
+    name = text_literal(F.col("filegroup_name"))
+    check = _command("DBCC CHECKFILEGROUP", name, policy, can_check_values=False)
+    return selected(with_rules, selected_position(["database_name", "filegroup_name"])).select(
+        "filegroup_id",
+        *DATABASE,
+        "filegroup_name",
+        "rule_position",
+        F.lit("DBCC_CHECKFILEGROUP").alias("command_type"),
+        statement(clause("USE %s;", bracketed("database_name")), check).alias("command"),
+    )
+
+
+def unknown_filegroup_names(
+    servers: DataFrame, catalog: DataFrame, filegroups: DataFrame
+) -> DataFrame:
+    """What each server's valid filegroup selector names without ``%`` but does not exist there.
+
+    ``filegroup_name`` is null where the database itself is missing.
+    """
+
+    def folded(rows: DataFrame, *names: str) -> DataFrame:
+        return rows.withColumn("folded", F.array(*map(F.lower, names)))
+
+    def lacking(named: DataFrame, existing: DataFrame, *names: str) -> DataFrame:
+        plain = folded(named.where(~F.concat(*names).contains("%")), *names)
+        missing = plain.join(folded(existing, *names), ["instance_id", "folded"], "left_anti")
+        return missing.select("instance_id", *names).distinct()
+
+    rules = FILEGROUPS.per_server(servers).select("instance_id", F.inline("rules"))
+    named = rules.withColumns(
+        {"database_name": F.get("patterns", 0), "filegroup_name": F.get("patterns", 1)}
+    )
+    no_database = lacking(named, catalog, "database_name")
+    no_filegroup = lacking(named, filegroups, "database_name", "filegroup_name")
+    return no_filegroup.join(no_database, DATABASE, "left_anti").unionByName(
+        no_database, allowMissingColumns=True
     )
 
 
-def _command(verb: str, subject: Column, policy: IntegrityPolicy) -> Column:
+def _command(
+    verb: str, subject: Column, policy: IntegrityPolicy, can_check_values: bool = True
+) -> Column:
     options = clause(
         "WITH %s",
         "NO_INFOMSGS",
-        "PHYSICAL_ONLY" if policy.physical_only else "DATA_PURITY",
+        "PHYSICAL_ONLY" if policy.physical_only else None,
+        "DATA_PURITY" if can_check_values and not policy.physical_only else None,
         "EXTENDED_LOGICAL_CHECKS" if policy.extended_logical_checks else None,
         f"MAXDOP = {policy.max_dop}" if policy.max_dop is not None else None,
     )
@@ -156,20 +220,58 @@ def table_check_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    selector: str = "ALL_OBJECTS",
+    selector: str | None = None,
     policy: IntegrityPolicy = IntegrityPolicy(),
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Plan integrity checks table by table, for databases too large to check in one night.
 
-    Writes ``table_check_plan`` and logs its commands in ``command_log`` as not executed.
+    Each server's own object selector chooses, unless one ``selector`` is given for the whole fleet.
+    Writes ``table_check_plan`` and ``invalid_object_selectors``, and logs the commands in
+    ``command_log`` as not executed.
     """
-    rules = OBJECTS.constant_rules(spark, selector)
-    candidates = databases.candidates(load(spark, data_dir, "db_catalog"))
-    eligible = checkable(candidates, load(spark, data_dir, "fleet_servers"), policy)
-    objects = load(spark, data_dir, "db_objects")
-    checks = plan_table_checks(objects.join(eligible, DATABASE, "left_semi"), rules, policy)
+    rules = F.col("rules") if selector is None else OBJECTS.constant_rules(spark, selector)
+    table = partial(load, spark, data_dir)
+    servers = with_check_selectors(table("fleet_servers"), table("check_policies"))
+    eligible = checkable(databases.candidates(table("db_catalog")), servers, policy)
+    objects = table("db_objects")
+    in_eligible = objects.join(eligible, DATABASE, "left_semi")
+    with_rules = in_eligible.join(OBJECTS.per_server(servers), "instance_id")
+    checks = plan_table_checks(with_rules, rules, policy)
     order = ["rule_position", "schema_name", "object_name", "object_id"]
     plan = Groups.measure(objects, DATABASE).numbered(checks, order, "run_order")
     journal = Journal.open(spark, out_dir, "table_check", as_of, data_dir, selector, policy)
+    journal.keep("invalid_object_selectors", invalid_selectors(servers, OBJECTS))
     return journal.record(plan).select(*targets.OBJECT, "schema_name", "object_name", "run_order")
+
+
+def filegroup_check_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: IntegrityPolicy = IntegrityPolicy(),
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Plan integrity checks filegroup by filegroup, as each server's own selector lists them.
+
+    Writes ``filegroup_check_plan``, ``invalid_filegroup_selectors`` and ``unknown_filegroups``, and
+    logs the commands in ``command_log`` as not executed.
+    """
+    table = partial(load, spark, data_dir)
+    servers = with_check_selectors(table("fleet_servers"), table("check_policies"))
+    catalog, filegroups = table("db_catalog"), table("db_filegroups")
+    eligible = checkable(databases.candidates(catalog), servers, policy)
+    checks = plan_filegroup_checks(
+        filegroups.join(eligible, DATABASE, "left_semi"), servers, policy
+    )
+    order = ["database_name", "rule_position", "filegroup_name", "filegroup_id"]
+    plan = Groups.measure(filegroups, ["instance_id"]).numbered(checks, order, "run_order")
+
+    journal = Journal.open(spark, out_dir, "filegroup_check", as_of, data_dir, policy)
+    reports = {
+        "invalid_filegroup_selectors": invalid_selectors(servers, FILEGROUPS),
+        "unknown_filegroups": unknown_filegroup_names(servers, catalog, filegroups),
+    }
+    steps = [partial(journal.keep, name, rows) for name, rows in reports.items()]
+    stored, *_ = together(spark, [partial(journal.record, plan), *steps])
+    return stored.select("filegroup_id", *DATABASE, "filegroup_name", "rule_position", "run_order")

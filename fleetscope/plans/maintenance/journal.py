@@ -9,17 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.functions.times import as_utc, instant
+from fleetscope.sources.folders import FileSystem, files_version
 from fleetscope.sources.store import GrowingTable
-from fleetscope.sources.tables import SCHEMAS
+from fleetscope.sources.tables import SCHEMAS, table_path
 from fleetscope.sources.workspace import output_dir
 
+_PLANNING_TABLES = [
+    "fleet_servers",
+    "check_policies",
+    "db_catalog",
+    "db_filegroups",
+    "db_objects",
+    "backup_history",
+    "command_log",
+]
+
 
 @dataclass(frozen=True)
 class Journal:
     """The stored steps of one planning run.
 
-    A run is named after its job, as-of time and options. Each step is stored once under that
-    name, so rerunning after a stop keeps what was finished and does only the rest.
+    A run is named after its job, as-of time, options and the version of its input files. Each step
+    is stored once under that name, so rerunning after a stop keeps what was finished and does only
+    the rest, while changed input gives a new plan.
     """
 
     spark: SparkSession
@@ -30,10 +42,18 @@ class Journal:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, out_dir: str | None, job: str, as_of: datetime, *options: object
+        cls,
+        spark: SparkSession,
+        out_dir: str | None,
+        job: str,
+        as_of: datetime,
+        data_dir: str,
+        *options: object,
     ) -> "Journal":
         """The journal of the run with these options, whether new or begun earlier."""
-        digest = hashlib.sha256(repr((as_utc(as_of), options)).encode()).hexdigest()[:12]
+        inputs = [table_path(data_dir, table) for table in _PLANNING_TABLES]
+        version = files_version(spark, [*filter(FileSystem(spark, data_dir).exists, inputs)])
+        digest = hashlib.sha256(repr((as_utc(as_of), version, options)).encode()).hexdigest()[:12]
         run_id = f"{as_utc(as_of):%Y%m%dT%H%M%S}-{job}-{digest}"
         return cls(spark, output_dir(spark, out_dir), job, as_of, run_id)
 
@@ -43,8 +63,13 @@ class Journal:
         return stored.add(self.run_id, rows.withColumn("run_id", F.lit(self.run_id))).drop("run_id")
 
     def record(self, plan: DataFrame) -> DataFrame:
-        """Store the plan in ``<job>_plan`` and log each row's ``command`` in ``command_log``."""
-        stored = self.keep(f"{self.job}_plan", plan)
+        """Store the plan in ``<job>_plan`` and log each row's ``command`` in ``command_log``.
+
+        Work for which no command could be written stays in the plan, with a ``problem``.
+        """
+        is_nameless = F.col("command_type").isNotNull() & F.col("command").isNull()
+        problem = F.when(is_nameless, "a name is missing from the catalog")
+        stored = self.keep(f"{self.job}_plan", plan.withColumn("problem", problem))
         self.keep("command_log", self._log_records(stored.where("command IS NOT NULL")))
         return stored
 

@@ -99,6 +99,9 @@ DATABASES = Selector(
 )
 GROUPS = Selector("group_selector", {"ALL_AVAILABILITY_GROUPS": "all"})
 OBJECTS = Selector("object_selector", {"ALL_OBJECTS": "all"}, n_parts=3, default="ALL_OBJECTS")
+FILEGROUPS = Selector(
+    "filegroup_selector", {"ALL_FILEGROUPS": "all"}, n_parts=2, default="ALL_FILEGROUPS"
+)
 INDEXES = Selector(
     "index_selector",
     {"ALL_INDEXES": "all"},

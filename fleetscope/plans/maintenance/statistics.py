@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.commands import clause, qualified_object, statement
+from fleetscope.functions.commands import clause, if_named, qualified_object, statement
 from fleetscope.functions.lists import find
 from fleetscope.functions.logic import first_that_holds
 from fleetscope.functions.names import bracketed
@@ -121,7 +121,8 @@ def _command(policy: StatisticsPolicy) -> Column:
         F.lit(sample),
     )
     name = bracketed("stats_name")
-    return statement("UPDATE STATISTICS", qualified_object(), name, clause("WITH %s", how))
+    command = statement("UPDATE STATISTICS", qualified_object(), name, clause("WITH %s", how))
+    return if_named(command, "stats_name")
 
 
 def statistics_update_job(

@@ -1,6 +1,6 @@
 """One entry point for a whole maintenance window, following each server's own selectors."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.defaults import AS_OF
+from fleetscope.functions.commands import is_url, statement
 from fleetscope.functions.lists import length
+from fleetscope.functions.names import text_literal
 from fleetscope.functions.templates import tokens_in
 from fleetscope.functions.times import instant
 from fleetscope.operators.ordered import Groups
 from fleetscope.plans.backups import paths, planning
+from fleetscope.plans.backups.history import expiry
 from fleetscope.plans.backups.paths import PathTemplates
 from fleetscope.plans.backups.planning import BackupPolicy
-from fleetscope.plans.maintenance import databases, indexes, selectors, targets
+from fleetscope.plans.maintenance import databases, indexes, integrity, selectors, targets
+from fleetscope.plans.maintenance.command_log import last_good_checks
 from fleetscope.plans.maintenance.indexes import IndexPolicy
 from fleetscope.plans.maintenance.integrity import IntegrityPolicy, plan_database_checks
 from fleetscope.plans.maintenance.journal import Journal
@@ -26,16 +30,18 @@ from fleetscope.sources.tables import DATABASE, load
 from fleetscope.sources.workspace import together
 from fleetscope.validation import one_of, require
 
-TASKS = ("integrity", "index", "statistics", "backup")
-ORDERS = ("selector_asc", *databases.ORDERS)
+USUAL_TASKS = ("integrity", "index", "statistics", "backup", "cleanup")
+TASKS = (*USUAL_TASKS, "filegroup_check", "table_check")
+ORDERS = ("selector_asc", *integrity.ORDERS)
 
 _COMMAND = """
     instance_id bigint, task string, database_name string, schema_name string, object_name string,
     object_type string, index_name string, index_type int, statistics_name string,
-    partition_number int, is_paused boolean, extended_info string, command_type string,
-    command string
+    partition_number int, is_paused boolean, rule_position int, extended_info string,
+    command_type string, command string
 """
 _WITHIN_DATABASE = [
+    "item_position",
     "schema_name",
     "object_name",
     "index_type",
@@ -57,7 +63,7 @@ class MaintenanceOptions:
         change_backup_type: Take a differential or full backup where that kind is not possible.
     """
 
-    tasks: Sequence[str] = TASKS
+    tasks: Sequence[str] = USUAL_TASKS
     order: str = "selector_asc"
     backup_kind: str = "DIFF"
     change_backup_type: bool = True
@@ -143,14 +149,51 @@ def _files_by_side() -> Column:
     n_files = F.col("n_files")
 
     def files(directories: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), n_files),
-            lambda n: paths.backup_path(paths.stripe_directory(directories, n), n, n_files),
-        )
+        def file(number: Column) -> Column:
+            base = paths.stripe_directory(directories, number)
+            return paths.backup_path(base, number, n_files, is_url(base))
+
+        return F.transform(F.sequence(F.lit(1), n_files), file)
 
     return F.transform("sides", files)
 
 
+def cleanup_commands(
+    chosen: DataFrame, servers: DataFrame, history: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Delete each backup file on disk that holds only expired backups of chosen databases.
+
+    Files in an object store are left to its own lifecycle rules.
+    """
+    path = F.col("file_path")
+    expired = expiry(history, chosen, servers, as_of).where(F.col("is_expired") & ~is_url(path))
+    held = history.groupBy(path).agg(F.count_distinct("backup_id").alias("n_backups"))
+    owner = F.min(F.struct(*DATABASE)).alias("owner")
+    return (
+        expired.groupBy(path)
+        .agg(owner, F.count("*").alias("n_backups"))
+        .join(held, ["file_path", "n_backups"])
+        .select(
+            "owner.*",
+            F.lit("DELETE_BACKUP").alias("command_type"),
+            statement("EXECUTE master.dbo.xp_delete_file 0,", text_literal(path)).alias("command"),
+        )
+    )
+
+
+def partial_check_commands(
+    parts: str, table: Callable[[str], DataFrame], chosen: DataFrame, policy: IntegrityPolicy
+) -> DataFrame:
+    """The checks of the ``db_filegroups`` or ``db_objects`` that each server's selector chooses."""
+    servers = integrity.with_check_selectors(table("fleet_servers"), table("check_policies"))
+    checkable = integrity.checkable(chosen, servers, policy)
+    eligible = table(parts).join(checkable, DATABASE, "left_semi")
+    if parts == "db_filegroups":
+        return integrity.plan_filegroup_checks(eligible, servers, policy)
+    with_rules = eligible.join(selectors.OBJECTS.per_server(servers), "instance_id")
+    return integrity.plan_table_checks(with_rules, F.col("rules"), policy)
+
+
 def index_commands(objects: DataFrame, servers: DataFrame, policy: IndexPolicy) -> DataFrame:
     """The work on the indexes that each server's index selector chooses."""
     actions = indexes.plan_index_actions(objects, policy)
@@ -177,21 +220,21 @@ def not_refreshed_by(updates: DataFrame, actions: DataFrame) -> DataFrame:
 def in_run_order(
     commands: Mapping[str, DataFrame], chosen: DataFrame, options: MaintenanceOptions
 ) -> DataFrame:
-    """Stack the tasks' commands and number each server's by task, database and object."""
+    """Stack the tasks' commands and number each server's by task, database, rule and object."""
     schema = StructType.fromDDL(_COMMAND)
     tagged = [rows.withColumn("task", F.lit(task)).to(schema) for task, rows in commands.items()]
-    stacked = reduce(DataFrame.union, tagged)
+    stacked = reduce(DataFrame.union, tagged).withColumnRenamed("rule_position", "item_position")
     order = [
         F.array_position(F.lit(list(options.tasks)), F.col("task")),
         *databases.sort_order(options.order),
         F.desc("is_paused"),
         *_WITHIN_DATABASE,
     ]
-    ranks = chosen.select(*DATABASE, "rule_position", *databases.MEASURES)
+    ranks = chosen.select(*DATABASE, "rule_position", "last_good_check", *databases.MEASURES)
     return (
         Groups.measure(stacked, ["instance_id"])
         .numbered(stacked.join(ranks, DATABASE), order, "run_order")
-        .select("run_order", *schema.names)
+        .select("run_order", *stacked.columns)
     )
 
 
@@ -202,7 +245,7 @@ def maintenance_run(
     options: MaintenanceOptions = MaintenanceOptions(),
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Plan every server's integrity checks, index work and backups as one ordered command list.
+    """Plan every server's checks, index work, backups and cleanup as one ordered command list.
 
     Stores ``maintenance_databases``, ``maintenance_problems``, one ``maintenance_<task>`` table
     per task, ``maintenance_plan`` and ``command_log``. A rerun with the same options does only
@@ -225,6 +268,11 @@ def maintenance_run(
         "index": partial(index_commands, objects, servers, options.index),
         "statistics": partial(statistics_commands, objects, servers, options.statistics),
         "backup": partial(backup_commands, safely_named, servers, history, options, as_of),
+        "cleanup": partial(cleanup_commands, chosen, servers, history, as_of),
+        **{
+            task: partial(partial_check_commands, parts, table, chosen, options.integrity)
+            for task, parts in [("filegroup_check", "db_filegroups"), ("table_check", "db_objects")]
+        },
     }
 
     def run_step(name: str) -> DataFrame:
@@ -234,6 +282,7 @@ def maintenance_run(
     commands = dict(zip(options.tasks, planned))
     if {"index", "statistics"} <= commands.keys():
         commands["statistics"] = not_refreshed_by(commands["statistics"], commands["index"])
-    return journal.record(in_run_order(commands, chosen, options)).select(
+    ranked = chosen.join(last_good_checks(log), DATABASE, "left")
+    return journal.record(in_run_order(commands, ranked, options)).select(
         "instance_id", "run_order", "task", "database_name", "command_type", "command"
     )

@@ -1,11 +1,12 @@
 """Selectors, index and statistics policies, integrity checks and the command log."""
 
+import itertools
 from pathlib import Path
 
 import pytest
 
 from fleetscope.plans import maintenance
-from fleetscope.plans.maintenance.command_log import outcomes
+from fleetscope.plans.maintenance.command_log import commands_table, outcomes
 from fleetscope.plans.maintenance.indexes import (
     REBUILD_OFFLINE,
     REBUILD_ONLINE,
@@ -17,7 +18,7 @@ from fleetscope.plans.maintenance.journal import Journal
 from fleetscope.plans.maintenance.statistics import StatisticsPolicy
 from fleetscope.plans.maintenance.targets import FragmentationLevels
 from fleetscope.validation import InvalidOptions
-from tests.builders import accumulated, at, index, leaf, published, values
+from tests.builders import accumulated, at, index, leaf, published, values, write_rows
 
 
 @pytest.fixture
@@ -146,6 +147,55 @@ def test_tables_are_checked_as_their_selector_lists_them(spark, data_dir, out_di
         maintenance.table_check_job(spark, "no such folder", out_dir, "dbo.a")
 
 
+def test_filegroups_are_checked_as_their_servers_selector_lists_them(spark, data_dir, out_dir):
+    names = [("a", "FG"), ("b", "FG"), ("Z.1", "FD"), ("memory", "FX"), ("unknown", None)]
+    selectors = {1: "APP.[z.1],\n all_filegroups, -%.b, app.lost, gone.x", 2: "%.%, app"}
+    servers = [{"instance_id": n} for n in (1, 2, 3)]
+    folder = data_dir(
+        fleet_servers=servers,
+        db_catalog=servers,
+        check_policies=[{"instance_id": n, "filegroup_selector": s} for n, s in selectors.items()],
+        db_filegroups=[
+            {**server, "filegroup_id": n, "filegroup_name": name, "filegroup_type": kind}
+            for n, (server, (name, kind)) in enumerate(itertools.product(servers, names))
+        ],
+    )
+    plan = maintenance.filegroup_check_job(spark, folder, out_dir)
+    assert values(plan, "instance_id", "run_order", "filegroup_name", "rule_position") == [
+        (1, 1, "Z.1", 1),
+        (1, 2, "a", 2),
+        (3, 1, "Z.1", 1),
+        (3, 2, "a", 1),
+        (3, 3, "b", 1),
+    ]
+    assert "USE [app]; DBCC CHECKFILEGROUP (N'b') WITH NO_INFOMSGS" in logged_commands(
+        spark, out_dir
+    )
+    assert values(accumulated(spark, out_dir, "invalid_filegroup_selectors"), "instance_id") == [2]
+    unknown = accumulated(spark, out_dir, "unknown_filegroups")
+    assert values(unknown, "database_name", "filegroup_name") == [("app", "lost"), ("gone", None)]
+
+
+def test_work_on_something_without_a_name_gets_no_command(spark, data_dir, out_dir):
+    fragmented = {"physical_stats": [leaf(1, 50)]}
+    objects = [
+        {**fragmented, "index_list": [index(index_name=None)]},
+        {**fragmented, "index_list": [index()], "object_id": 2, "schema_name": None},
+    ]
+    folder = data_dir(fleet_servers=[{}], db_catalog=[{}], db_objects=objects)
+    maintenance.index_optimize_job(spark, folder, out_dir)
+    plan = values(accumulated(spark, out_dir, "index_plan"), "command", "problem")
+    assert plan == [(None, "a name is missing from the catalog")] * 2
+    assert logged_commands(spark, out_dir) == []
+
+
+def test_changed_input_gives_a_new_plan(spark, one_table, out_dir):
+    folder = one_table()
+    assert maintenance.integrity_check_job(spark, folder, out_dir).count() == 1
+    write_rows(Path(folder, "db_catalog.parquet"), "db_catalog", [{}, {"database_name": "new"}])
+    assert maintenance.integrity_check_job(spark, folder, out_dir).count() == 2
+
+
 @pytest.mark.parametrize(
     "make",
     [
@@ -190,7 +240,21 @@ def test_an_end_waits_for_its_start_across_merges(spark, data_dir, out_dir):
         return values(merged, "command_id", "is_finished", "error_number")
 
     assert merge((1, "start"), (2, "end")) == [(1, False, None)]
-    orphans = published(spark, out_dir, "commands").where("log_status = 'orphaned'")
+    orphans = commands_table(spark, out_dir).read_partitions(["orphaned"])
     assert values(orphans, "command_id") == [2]
     assert merge((1, "end"), (2, "start")) == [(1, True, 1), (2, True, 2)]
     assert merge((1, "start")) == [(1, True, 1), (2, True, 2)]
+
+
+def test_a_merge_leaves_other_days_unread_and_unwritten(spark, data_dir, out_dir):
+    def merge(command_id, days):
+        command = {"command_id": command_id, "start_time": at(days=days)}
+        log = [{**command, "record_type": kind} for kind in ("start", "end")]
+        maintenance.command_log_merge(spark, data_dir(command_log=log), out_dir)
+        return commands_table(spark, out_dir).live_folders()
+
+    [old_day] = merge(1, days=-1)
+    # The damage is made up for the test: a merge that opened this day would fail.
+    for file in Path(old_day).glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert merge(2, days=0)[:-1] == [old_day]

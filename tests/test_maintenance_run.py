@@ -9,7 +9,7 @@ from fleetscope.plans.backups.paths import PathTemplates
 from fleetscope.plans.maintenance_run import MaintenanceOptions, maintenance_run
 from fleetscope.sources.tables import DATABASE
 from fleetscope.validation import InvalidOptions
-from tests.builders import accumulated, index, leaf, values
+from tests.builders import accumulated, at, index, leaf, values
 
 
 def test_a_window_is_planned_logged_and_not_repeated(spark, data_dir, out_dir):
@@ -71,6 +71,42 @@ def test_a_window_is_planned_logged_and_not_repeated(spark, data_dir, out_dir):
     assert accumulated(spark, out_dir, "command_log").count() == 2 * len(expected)
 
 
+def test_rule_order_urls_partial_checks_and_cleanup(spark, data_dir):
+    server = {
+        "database_selector": "app",
+        "index_selector": "app.dbo.z, app.dbo.a",
+        "backup_dirs": ["s3://bucket/x"],
+        "cleanup_hours": 24,
+    }
+    fragmented = {"index_list": [index()], "physical_stats": [leaf(1, 10)]}
+    ages = [("old.bak", 3), ("shared.bak", 3), ("shared.bak", 0), ("s3://bucket/old.bak", 3)]
+    folder = data_dir(
+        fleet_servers=[server],
+        db_catalog=[{}],
+        db_objects=[{**fragmented, "object_id": n, "object_name": o} for n, o in enumerate("az")],
+        db_filegroups=[{"filegroup_id": 1, "filegroup_name": "f"}],
+        check_policies=[{"object_selector": "%.%.z"}],
+        backup_history=[
+            {"backup_id": n, "backup_type": "D", "file_path": path, "finish_time": at(days=-days)}
+            for n, (path, days) in enumerate(ages)
+        ],
+    )
+    options = MaintenanceOptions(
+        ["index", "filegroup_check", "table_check", "backup", "cleanup"],
+        order="last_check_asc",
+        templates=PathTemplates("{type}", "{database}_{file_number}.{extension}"),
+    )
+    plan = values(maintenance_run(spark, folder, options=options), "run_order", "command")
+    assert [command.partition(" WITH")[0] for _, command in plan] == [
+        "ALTER INDEX [ix1] ON [app].[dbo].[z] REORGANIZE",
+        "ALTER INDEX [ix1] ON [app].[dbo].[a] REORGANIZE",
+        "USE [app]; DBCC CHECKFILEGROUP (N'f')",
+        "DBCC CHECKTABLE (N'[app].[dbo].[z]')",
+        "BACKUP DATABASE [app] TO URL = N's3://bucket/x/DIFF/app.bak'",
+        "EXECUTE master.dbo.xp_delete_file 0, N'old.bak'",
+    ]
+
+
 def test_a_window_agrees_with_the_single_jobs(spark, dirty_dir, split_groups):
     def databases(rows):
         return set(values(rows, *DATABASE))
