@@ -74,6 +74,11 @@ def min_before(value: Column) -> Running:
     return Running(lambda w: F.min(value).over(_before(w)), F.min(value), F.min, F.least)
 
 
+def max_before(value: Column) -> Running:
+    """The greatest value of the earlier rows."""
+    return Running(lambda w: F.max(value).over(_before(w)), F.max(value), F.max, F.greatest)
+
+
 def last_before(value: Column) -> Running:
     """The nearest non-null value of the earlier rows."""
     summary = F.max_by(value, F.when(value.isNotNull(), F.col(_POSITION)))

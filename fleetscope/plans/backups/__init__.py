@@ -1,5 +1,6 @@
 """Which backups are due, where do they go, and what can be restored from them?"""
 
+from fleetscope.plans.backups.cutover import restore_cutover_job
 from fleetscope.plans.backups.history import (
     backup_file_cleanup,
     backup_file_listing,
@@ -21,5 +22,6 @@ __all__ = [
     "last_backups",
     "log_chain_reach",
     "recovery_exposure",
+    "restore_cutover_job",
     "restore_plan_job",
 ]

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF
-from fleetscope.functions.commands import clause, statement
+from fleetscope.functions.commands import clause, device, statement
 from fleetscope.functions.logic import is_true, unless_false
-from fleetscope.functions.names import bracketed, text_literal
+from fleetscope.functions.names import bracketed
 from fleetscope.functions.times import as_utc, instant
 from fleetscope.operators import ordered
 from fleetscope.operators.ordered import Groups
@@ -31,8 +31,8 @@ def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
     database with ``no_full`` backup gets a single step 0.
     """
     is_in_time = F.col("finish_time") <= instant(target)
-    bases = _bases(history.where(_is_restorable() & is_in_time))
-    all_logs = history.where(_is_restorable() & is_type(LOG)).select(*DATABASE, *_STEP).distinct()
+    bases = latest_bases(history.where(is_restorable() & is_in_time)).drop("base_lsn")
+    all_logs = history.where(is_restorable() & is_type(LOG)).select(*DATABASE, *_STEP).distinct()
     by_database = Groups.measure(history, DATABASE)
     logs = (
         by_database.look_up(all_logs, bases)
@@ -56,7 +56,7 @@ def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
         .otherwise("short")
     )
     sequences = by_database.look_up(taken, taken.groupBy(DATABASE).agg(status.alias("status")))
-    has_full = F.bool_or(is_true(is_type(FULL) & _is_restorable() & is_in_time))
+    has_full = F.bool_or(is_true(is_type(FULL) & is_restorable() & is_in_time))
     without_full = history.groupBy(DATABASE).agg(has_full.alias("has_full")).where("NOT has_full")
     step = [F.col("step_no").cast("int"), "backup_id", "backup_type", "file_path", "gap_before"]
     return sequences.select(*DATABASE, *step, "status").unionByName(
@@ -65,17 +65,19 @@ def restore_sequences(history: DataFrame, target: datetime) -> DataFrame:
     )
 
 
-def restore_command(target: datetime) -> Column:
-    """The command for a step of a sequence. It leaves the database ready for the next one."""
-    device = F.when(F.col("file_path").contains("://"), "URL").otherwise("DISK")
-    utc_time = as_utc(target).replace(tzinfo=None).isoformat(timespec="milliseconds")
+def restore_command(target: datetime | None = None) -> Column:
+    """The command that restores the row's backup and leaves the database ready for the next."""
+    stop = None
+    if target:
+        utc_time = as_utc(target).replace(tzinfo=None).isoformat(timespec="milliseconds")
+        stop = F.when(is_type(LOG), f"STOPAT = '{utc_time}'")
     command = statement(
         F.when(is_type(LOG), "RESTORE LOG").otherwise("RESTORE DATABASE"),
         bracketed("database_name"),
-        statement("FROM", device, "=", text_literal(F.col("file_path"))),
-        clause("WITH %s", "NORECOVERY", F.when(is_type(LOG), f"STOPAT = '{utc_time}'")),
+        statement("FROM", device(F.col("file_path"))),
+        clause("WITH %s", "NORECOVERY", stop),
     )
-    return F.when(F.col("step_no") > 0, command)
+    return F.when(F.col("file_path").isNotNull(), command)
 
 
 def chain_reach(history: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ def _is_sound() -> Column:
     return ~F.col("is_damaged") & F.col("finish_time").isNotNull() & has_range
 
 
-def _is_restorable() -> Column:
+def is_restorable() -> Column:
     return _is_sound() & F.col("file_path").isNotNull()
 
 
@@ -134,7 +136,7 @@ def _of_log(column: str) -> Column:
     return F.when(is_type(LOG), F.col(column))
 
 
-def _bases(backups: DataFrame) -> DataFrame:
+def latest_bases(backups: DataFrame) -> DataFrame:
     """Per database, ``base`` lists its latest full backup and that one's latest differential."""
     fulls = latest(backups.where(is_type(FULL)), DATABASE, "finish_time", "backup_id").select(
         *DATABASE, F.col("checkpoint_lsn").alias("base_lsn"), F.struct(_STEP).alias("full")
@@ -145,7 +147,7 @@ def _bases(backups: DataFrame) -> DataFrame:
     )
     return fulls.join(
         differentials.select(*on_base, F.struct(_STEP).alias("differential")), on_base, "left"
-    ).select(*DATABASE, F.array_compact(F.array("full", "differential")).alias("base"))
+    ).select(*on_base, F.array_compact(F.array("full", "differential")).alias("base"))
 
 
 def restore_plan_job(

@@ -202,3 +202,50 @@ def test_a_backup_can_be_followed_by_its_verification(spark, data_dir, out_dir):
     )
     [command] = values(accumulated(spark, out_dir, "log_backup_plan"), "command")
     assert command.endswith("; RESTORE VERIFYONLY FROM DISK = N'app_LOG_20240401_000000.trn'")
+
+
+def test_no_two_databases_of_a_server_share_a_backup_file(spark, data_dir, out_dir):
+    names = ["qa", "q/a", "QA", "qa ", "??", "**", "n" * 300, "n" * 301]
+    catalog = [{"database_name": name} for name in names]
+    backups.backup_data_job(spark, data_dir(db_catalog=catalog), out_dir, ["FULL"])
+    commands = values(accumulated(spark, out_dir, "data_backup_plan"), "command")
+    files = {command.split("'")[1].lower() for command in commands}
+    assert len(files) == len(names) and max(map(len, files)) < 259
+
+
+def test_a_cutover_can_wait_continue_and_be_blocked(spark, data_dir, out_dir):
+    def taken(number, kind, first, last, days, **fields):
+        lsns = {"first_lsn": first, "last_lsn": last, "checkpoint_lsn": 5, "base_lsn": 5}
+        return {
+            "backup_id": number, "backup_type": kind, "finish_time": at(days=days), **lsns, **fields
+        }
+
+    def cut_over(history, **options):
+        folder = data_dir(backup_history=history * 2)
+        steps = backups.restore_cutover_job(spark, folder, out_dir, **options)
+        return values(steps, "step_no", "restore_action", "backup_id", "position_lsn")
+
+    history = [
+        taken(1, "D", 0, 10, days=-5),
+        taken(2, "L", 0, 15, days=-2),
+        taken(3, "I", 18, 20, days=-2),
+        taken(4, "L", 15, 30, days=-1),
+        taken(5, "L", 16, 25, days=-1),
+        taken(6, "D", 0, 10, days=-1, database_name="young"),
+    ]
+    assert cut_over(history, recover=False) == [
+        (1, "restore", 3, 20),
+        (2, "restore", 4, 30),
+        (3, "wait", None, 30),
+    ]
+    resumed = {"last_restored": f"{out_dir}/last_restored"}
+    history.append(taken(7, "L", 30, 40, days=0))
+    assert cut_over(history, **resumed) == [(1, "restore", 7, 40), (2, "recover", None, 40)]
+    assert values(published(spark, out_dir, "cutover_script"), "step_no", "command") == [
+        (1, "RESTORE LOG [app] FROM DISK = N'f.bak' WITH NORECOVERY"),
+        (2, "RESTORE DATABASE [app] WITH RECOVERY"),
+    ]
+    history.append(taken(8, "L", 41, 50, days=0))
+    assert cut_over(history, **resumed) == [(1, "blocked", None, 40)]
+    problems = values(published(spark, out_dir, "cutover_problems"), "database_name", "problem")
+    assert problems == [("app", "blocked"), ("young", "no_full")]
