@@ -6,6 +6,7 @@ from fleetscope.plans.compliance.installation import (
     membership_checks,
 )
 from fleetscope.plans.compliance.settings import config_drift_report, post_install_audit
+from fleetscope.plans.compliance.system_databases import system_database_audit
 
 __all__ = [
     "config_drift_report",
@@ -13,4 +14,5 @@ __all__ = [
     "job_freshness",
     "membership_checks",
     "post_install_audit",
+    "system_database_audit",
 ]

@@ -69,3 +69,27 @@ def test_a_new_server_is_ready_before_its_jobs_have_run(spark, data_dir, out_dir
     assert values(gate, *gate.columns) == [(7, 1, 0, 1, True), (8, 1, 1, 0, False)]
     checks = published(spark, out_dir, "installation_checks")
     assert values(checks, "result") == ["fail", "pass", "pass", "skip"]
+
+
+def test_a_missing_system_database_fails_its_checks(spark, data_dir):
+    def tempdb(server, *files):
+        fields = ("file_type", "physical_name", "size_pages")
+        listed = [dict(zip(fields, file)) for file in files]
+        return {"instance_id": server, "database_name": "tempdb", "db_files": listed}
+
+    catalog = [
+        tempdb(1, (0, "/data/1", 8), (0, "T:/2", 8), (1, "T:/log", 3)),
+        {"database_name": "model", "recovery_model": "simple"},
+        tempdb(2, (0, None, 8), (0, "T:/2", 9), (1, "c:/log", 8)),
+        {"instance_id": 2, "database_name": "MODEL", "recovery_model": "SIMPLE"},
+    ]
+    folder = data_dir(fleet_servers=[{"instance_id": n} for n in (1, 2)], db_catalog=catalog)
+    audit = compliance.system_database_audit(spark, folder, servers=["host"])
+    assert values(audit, "instance_id", "check_name", "database_found", "observed", "passed") == [
+        (1, "model_simple_recovery", True, "simple", True),
+        (1, "tempdb_equal_data_files", True, "1", True),
+        (1, "tempdb_off_system_drive", True, "0", True),
+        (2, "model_simple_recovery", False, None, False),
+        (2, "tempdb_equal_data_files", True, "2", False),
+        (2, "tempdb_off_system_drive", True, "2", False),
+    ]
