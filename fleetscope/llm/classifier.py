@@ -103,7 +103,9 @@ def fit_quality_model(examples: DataFrame, training: Training = Training()) -> Q
     return QualityModel(features, solve(total, training.penalty), *calibration)
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> DataFrame:
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) covers, and score all.
 
     Returns ``doc_id`` and ``score`` for every input row, also one that is repeated or has no id.

@@ -95,7 +95,8 @@ def dedup_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> DataFrame:
     never keep a shared line. Texts of any length are taken whole, other columns are ignored, and
     no rows give no rows.
     """
-    return _with_outcome(docs.select("doc_id", "text"), dedup, "outcome").select("doc_id", "outcome.*")
+    texts = docs.select("doc_id", "text")
+    return _with_outcome(texts, dedup, "outcome").select("doc_id", "outcome.*")
 
 
 def drop_shared_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> DataFrame:

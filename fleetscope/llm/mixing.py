@@ -16,7 +16,7 @@ from fleetscope.llm.expressions import unused_name, words
 from fleetscope.sources.workspace import per_core, staged_summary
 from fleetscope.validation import require, within
 
-# A rate above 1 means that the cell is used up. The bound keeps it finite if a target cannot be met.
+# A rate above 1 means that a cell is used up. The bound keeps it finite if a target cannot be met.
 _MAX_RATE = 1e6
 _DRAW_BITS = 53
 
@@ -147,7 +147,9 @@ def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
         claim = F.coalesce(weight, F.lit(marginal.other_weight)) * supply**marginal.exponent
         claims.append(claim)
         parts.append(claim * F.try_divide("tokens", supply))
-    cells = staged_summary(cells.withColumns({"claims": F.array(*claims), "parts": F.array(*parts)}))
+    cells = staged_summary(
+        cells.withColumns({"claims": F.array(*claims), "parts": F.array(*parts)})
+    )
 
     axes = range(len(mixture.marginals))
     tokens, *totals = cells.agg(F.sum("tokens"), *[F.sum(F.get("parts", a)) for a in axes]).first()

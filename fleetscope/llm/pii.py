@@ -191,7 +191,9 @@ def _edges(mentions: DataFrame) -> DataFrame:
 
     last, second_last = (F.try_element_at(tokens("before"), F.lit(n)) for n in (-1, -2))
     slot, following = F.lit("_"), F.get(tokens("after"), 0)
-    patterns = [pattern(last, slot), pattern(second_last, last, slot), pattern(last, slot, following)]
+    patterns = [
+        pattern(last, slot), pattern(second_last, last, slot), pattern(last, slot, following)
+    ]
     complete = F.explode(F.array_compact(F.array(*patterns))).alias("pattern")
     return mentions.select(complete, "value").distinct()
 

@@ -163,7 +163,9 @@ def _n_repeat_words(words: Column) -> Column:
         return F.xxhash64(*[words[start + place] for place in range(REPEAT_WINDOW)])
 
     def covered(hashes: Column) -> Column:
-        entries = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
+        entries = F.transform(
+            hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start"))
+        )
         n_covered = using(using(F.sort_array(entries), _repeated_starts), _n_covered)
         # Most texts repeat nothing, and need no sorting.
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(n_covered)

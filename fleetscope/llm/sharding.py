@@ -82,7 +82,7 @@ def shard_documents(docs: DataFrame, sharding: Sharding) -> DataFrame:
     """One row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     ``size`` is the text's UTF-8 bytes plus a record's overhead. Shards count from 0, and so do the
-    slots of each shard, without gaps and in scrambled order. Ties in a dimension are broken by hash.
+    slots of each shard, without gaps and in scrambled order. A hash breaks ties in a dimension.
 
     A null text is empty. A text is never cut, so one longer than a shard overfills its own, and
     shards may stay empty if documents are few. Repeated rows get their own slots in one shard. Rows

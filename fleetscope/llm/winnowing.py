@@ -111,4 +111,6 @@ def _window_minima(hashes: Column, window: int) -> Column:
     while step := min(width, window - width):
         minima, width = widened(minima, step), width + step
     winners = F.array_distinct(minima)
-    return F.transform(winners, lambda key: F.bitwise_not(key).bitwiseAND(_POSITION_BITS).cast("int"))
+    return F.transform(
+        winners, lambda key: F.bitwise_not(key).bitwiseAND(_POSITION_BITS).cast("int")
+    )

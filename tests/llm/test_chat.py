@@ -55,7 +55,8 @@ def test_odd_rows_come_back_exactly(spark, ranks):
 def test_long_texts_keep_the_vocabularys_own_tokens(spark, ranks):
     long = prose(random.Random(1), 5000)
     turns = [(1, 0, "assistant", long), (2, 0, "assistant", "a" * 300_000 + " " * 100_000)]
-    assert round_trip(frame(spark, TURNS, turns), ranks, 999) == brute_force.conversation_digests(turns)
+    found = round_trip(frame(spark, TURNS, turns), ranks, 999)
+    assert found == brute_force.conversation_digests(turns)
     windows = sorted(format_conversations(frame(spark, TURNS, turns[:1]), ranks).collect())
     trained = [n for row in windows for n, counts in zip(row.ids, row.loss_mask) if counts]
     assert trained == chat_encoding(ranks).encode_ordinary(long)
@@ -64,7 +65,8 @@ def test_long_texts_keep_the_vocabularys_own_tokens(spark, ranks):
 
 def test_a_conversation_that_holds_most_rows(spark, ranks, split_groups):
     turns = [(max(n - 900, 0), n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(1000)]
-    assert round_trip(frame(spark, TURNS, turns), ranks, 50) == brute_force.conversation_digests(turns)
+    found = round_trip(frame(spark, TURNS, turns), ranks, 50)
+    assert found == brute_force.conversation_digests(turns)
 
 
 def test_no_turns(spark, ranks):

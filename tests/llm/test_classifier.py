@@ -86,7 +86,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     spark, sample_dir, sample_quality, tmp_path
 ):
     held_out = [i for i in sample_quality if zlib.crc32(str(i).encode()) % 5 == 0]
-    flipped = F.when(F.col("doc_id").isin(held_out), 1 - F.col("quality")).otherwise(F.col("quality"))
+    flipped = F.col("quality").bitwiseXOR(F.col("doc_id").isin(held_out).cast("int"))
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
@@ -94,4 +94,5 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     found = by_id(queries.quality_classifier(spark, str(tmp_path)), "held_out", "predicted")
     assert [i for i in sample_quality if found[i][0]] == held_out
     for label in (0, 1):
-        assert np.mean([found[i][1] == label for i in held_out if sample_quality[i] == label]) >= 0.9
+        is_right = [found[i][1] == label for i in held_out if sample_quality[i] == label]
+        assert np.mean(is_right) >= 0.9

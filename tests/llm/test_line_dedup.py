@@ -16,7 +16,9 @@ from tests.llm.builders import ODD_TEXTS, by_id, documents, with_extras
 
 FOOTER = "This footer is on every page."
 BOTH_WAYS = pytest.mark.parametrize(
-    "dedup", [LineDedup(), LineDedup(broadcast_bytes=-1, lines_per_task=2000)], ids=["in place", "at shards"]
+    "dedup", [
+        LineDedup(), LineDedup(broadcast_bytes=-1, lines_per_task=2000)
+    ], ids=["in place", "at shards"]
 )
 
 
@@ -48,7 +50,13 @@ def test_against_counting_in_memory(spark, dedup):
 @BOTH_WAYS
 def test_odd_rows(spark, dedup):
     twice = "Only two documents hold this line."
-    rows = [(None, FOOTER), (1, f"{FOOTER}\n{twice}"), (1, f"{FOOTER}\n{twice}"), (2, FOOTER), (3, twice)]
+    rows = [
+        (None, FOOTER),
+        (1, f"{FOOTER}\n{twice}"),
+        (1, f"{FOOTER}\n{twice}"),
+        (2, FOOTER),
+        (3, twice),
+    ]
     extras = ("_outcome", "_owner", "_doomed", "hash", "n_lines")
     kept = drop_shared_lines(with_extras(documents(spark, rows), *extras), dedup)
     expected = [(None, ""), (1, twice), (1, twice), (2, FOOTER), (3, twice)]

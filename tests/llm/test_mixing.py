@@ -31,9 +31,10 @@ def probabilities(docs, mixture) -> dict:
 
 def test_raking_equals_the_textbook_loop_and_the_sample_meets_its_targets(spark):
     weights = SUPPLY.astype(float)
+    rows, columns = (0.3 * SUPPLY.sum() * np.array([*own.values()]) for own in (SOURCES, LANGUAGES))
     for _ in range(100):
-        weights *= (0.3 * SUPPLY.sum() * np.array([*SOURCES.values()]) / weights.sum(axis=1))[:, None]
-        weights *= 0.3 * SUPPLY.sum() * np.array([*LANGUAGES.values()]) / weights.sum(axis=0)
+        weights *= (rows / weights.sum(axis=1))[:, None]
+        weights *= columns / weights.sum(axis=0)
     cells = [(source, lang) for source in SOURCES for lang in LANGUAGES]
     members = [cell for cell, count in zip(cells, SUPPLY.flat) for _ in range(count)]
     docs = frame(spark, DOCS, [(n, *cell, 10) for n, cell in enumerate(members)])

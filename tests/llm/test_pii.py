@@ -31,7 +31,8 @@ def test_checked_formats_equal_the_plain_patterns(spark):
     texts = ["".join(rng.choices(bits, k=rng.randint(1, 40))) for _ in range(3000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "1.2.3.00000000000255", f"+{CARD}"]
     expected = dict(enumerate(map(brute_force.checked_spans, texts)))
-    assert {span[0] for own in expected.values() for span in own} == {"email", "ip", "card", "phone"}
+    kinds = {span[0] for own in expected.values() for span in own}
+    assert kinds == {"email", "ip", "card", "phone"}
     assert spans(documents(spark, enumerate(texts)), Bootstrap(rounds=0)) == expected
 
 

@@ -33,7 +33,9 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, sample_dir, sa
 @EVERY_STAGE
 def test_odd_rows_keep_their_extra_columns(spark, sample_dir, sample_texts, stage):
     texts = [*sample_texts.items()][:100] + [*enumerate([*ODD_TEXTS, "long " * 200_000], 5000)]
-    rows = [(doc_id, text, None, None, None) for doc_id, text in [*texts, texts[0], (None, "no id")]]
+    rows = [
+        (doc_id, text, None, None, None) for doc_id, text in [*texts, texts[0], (None, "no id")]
+    ]
     extras = ("score", "topic", "tokens", "component_id", "length", "_outcome", "_cell")
     docs = with_extras(frame(spark, DOCUMENTS, rows), *extras)
     result = stage(spark, docs, sample_dir)

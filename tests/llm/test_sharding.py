@@ -40,7 +40,7 @@ def test_medians_are_weighted_by_bytes(spark):
 def test_hot_values_are_divided_and_small_groups_of_copies_are_not(spark):
     rng = random.Random(1)
     texts = ["a third of all rows"] * 3000 + [f"{n // 3:>{n // 3 % 50}}" for n in range(6000)]
-    rows = [(n, text, rng.choice([0.0, rng.random()]), rng.choice("aab")) for n, text in enumerate(texts)]
+    rows = [(*doc, rng.choice([0.0, rng.random()]), rng.choice("aab")) for doc in enumerate(texts)]
     placed = shard_documents(frame(spark, DOCS, rows), Sharding(["x", "y"], 7)).collect()
     sizes = [sum(row.size for row in own) for own in by_shard(placed).values()]
     assert sizes == pytest.approx([sum(sizes) / 7] * 7, rel=0.01)

@@ -30,7 +30,9 @@ def textbook(text: str | None, k: int, window: int) -> tuple[list[int], list[int
         value = reduce(lambda total, word: (total << math.ceil(64 / k)) ^ word, gram) % 2**64
         return value - (value >> 63 << 64)
 
-    own = [xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in brute_force.words(text)]
+    own = [
+        xxhash.xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in brute_force.words(text)
+    ]
     if not own:
         return [], []
     grams = [gram_hash(own[start : start + k]) for start in range(max(len(own) - k + 1, 1))]
@@ -76,7 +78,9 @@ def test_likeness(spark):
 
 
 def test_odd_rows_and_no_rows(spark):
-    docs = with_extras(documents(spark, [(None, "a"), (1, "a"), (1, "a"), (2, None)]), "fingerprint")
+    docs = with_extras(
+        documents(spark, [(None, "a"), (1, "a"), (1, "a"), (2, None)]), "fingerprint"
+    )
     result = fingerprint_documents(docs)
     assert result.collect() == [(row.doc_id, textbook(row.text, 4, 8)) for row in docs.collect()]
     assert not runs_python(result)
