@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.kernels.forest import point_at_local_roots
-from fleetscope.sources.workspace import staged
+from fleetscope.sources.workspace import per_core, staged, staged_summary
 
 _POINTERS = "node long, root long"
 
@@ -17,23 +17,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     are only ever grouped by the node they leave, which has at most one per task, so the centre of
     a huge component is never a group.
     """
-    pointers = links.toDF("node", "root").mapInArrow(point_at_local_roots, _POINTERS)
+    pointers = _merged_in_tasks(links.toDF("node", "root"))
     while True:
-        pointers = staged(pointers.repartition("node").mapInArrow(point_at_local_roots, _POINTERS))
-        unsettled = staged(_unsettled(pointers))
+        pointers = staged(_merged_in_tasks(per_core(pointers.repartition("node"))))
+        unsettled = staged_summary(_unsettled(pointers))
         if unsettled.isEmpty():
-            return pointers.distinct()
+            return pointers
         pointers = pointers.join(unsettled, "root", "left").select(
             "node", F.coalesce("least", "root").alias("root")
         )
 
 
+def _merged_in_tasks(pointers: DataFrame) -> DataFrame:
+    return pointers.mapInArrow(point_at_local_roots, _POINTERS)
+
+
 def _unsettled(pointers: DataFrame) -> DataFrame:
-    """The nodes that have two roots, or have a root and are one, with the least they point at."""
+    """The nodes that have two pointers, or have one and are pointed at, with their least root."""
+    n_pointers = F.count_if(F.col("end") == F.col("node")).alias("n_pointers")
     return (
-        pointers.select(F.explode(F.array("node", "root")).alias("end"), "root")
+        pointers.withColumn("end", F.explode(F.array("node", "root")))
         .groupBy("end")
-        .agg(F.min("root").alias("least"), F.max("root").alias("greatest"))
-        .where("least < greatest")
+        .agg(F.min("root").alias("least"), n_pointers, F.count("*").alias("n_ends"))
+        .where("n_pointers > 0 and n_ends > 1")
         .select(F.col("end").alias("root"), "least")
     )

@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents, by an exact Jaccard join on word shingles.
 
-1. Shingles are counted over the whole corpus. Most documents have too many shingles of their own
-   to be similar to any other, and go no further.
-2. The rest get signatures from an extended prefix of their rarest shingles: single shingles where
+1. Equal texts meet in a block and collapse into one. A huge group of them is dealt over several.
+2. Shingles are counted over the whole corpus. Most texts have too many shingles of their own to be
+   similar to any other, and go no further.
+3. The rest get signatures from an extended prefix of their rarest shingles: single shingles where
    these are rare, pairs and triples where they are frequent (see ``kernels.prefixes``).
-3. Documents with equal sets collapse into one.
 4. Each document is verified against one typical document that shares a signature with it. That
    connects a group of near copies at linear cost.
 5. Every remaining pair that shares a signature and is not yet connected is verified.
@@ -17,13 +17,13 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.kernels.shingle_blocks import COUNTS, SETS, count_block, sign_block, total_range
-from fleetscope.sources.workspace import staged
+from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
 _ROW_OVERHEAD_BYTES = 64
@@ -36,8 +36,8 @@ class JaccardJoin:
     Attributes:
         width: Words per shingle.
         threshold: The least share of their joint shingles that two linked documents both hold.
-        pairs_above: Shingles in more documents than this are indexed in pairs.
-        triples_above: Those in more documents than this are indexed in triples.
+        pairs_above: Shingles in more distinct texts than this are indexed in pairs.
+        triples_above: Those in more than this are indexed in triples.
         block_bytes: The text that a task holds at once; it needs about twenty times as much memory.
             Larger blocks pack the exchange of counts more tightly, which pays above a terabyte.
         tile_size: The most documents of one signature on either side of a task's comparisons.
@@ -77,14 +77,10 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     length are taken whole, other columns are ignored, and no rows give no rows.
     """
     sets = staged(_signed_sets(docs, join))
-    linkable = sets.where(F.col("digest").isNotNull())
-    firsts = staged(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    copies = linkable.join(firsts, "digest").where("doc_id != first_id").select("doc_id", "first_id")
-
+    copies = sets.select("doc_id", "copy_of").dropna()
     signed = sets.where(F.col("commonness").isNotNull())
-    originals = signed.join(firsts.toDF("digest", "doc_id"), ["digest", "doc_id"], "left_semi")
-    postings = staged(_shared_postings(originals))
-    early = staged(connected_components(_verified(_hub_pairs(postings), signed, join)))
+    postings = staged(_shared_postings(signed))
+    early = connected_components(_verified(_hub_pairs(postings), signed, join))
     late = _verified(_unconnected_pairs(postings, early, join.tile_size), signed, join)
     groups = connected_components(copies.union(early).union(late))
     return _with_component(sets.select("doc_id", "n_shingles"), groups)
@@ -105,15 +101,9 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 def _signed_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every document's size and, if it can have links, its shared shingles and signatures."""
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    n_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_bytes / join.block_bytes), 4 * n_cores)
+    blocks, n_blocks = _in_blocks(docs, join.block_bytes)
     width, ratio, borders = join.width, join.ratio, [join.pairs_above, join.triples_above]
     range_bits = (n_blocks - 1).bit_length()
-
-    block = F.pmod(F.hash("doc_id", "text"), F.lit(n_blocks)).alias("block")
-    blocks = docs.select(block, F.col("doc_id").cast("long"), "text").groupBy("block")
     totals = (
         blocks.applyInArrow(lambda block: count_block(block, width, range_bits), COUNTS)
         .groupBy("hash_range")
@@ -125,6 +115,26 @@ def _signed_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
+    """Group documents by a hash of their text, salted where its copies would overfill a block."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+    corpus = Observation()
+    heavy = staged_summary(
+        texts.groupBy("text_hash")
+        .agg(F.sum(row_bytes).alias("bytes"))
+        .observe(corpus, F.sum("bytes").alias("bytes"))
+        .select("text_hash", F.ceil(F.col("bytes") / block_bytes).alias("n_salts"))
+        .where("n_salts > 1")
+    )
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil((corpus.get.get("bytes") or 0) / block_bytes), 4 * n_cores)
+    salt = F.pmod(F.xxhash64("doc_id"), F.col("n_salts"))
+    block = F.pmod(F.hash("text_hash", salt), F.lit(n_blocks)).alias("block")
+    dealt = texts.join(heavy, "text_hash", "left").select(block, "doc_id", "text")
+    return dealt.groupBy("block"), n_blocks
+
+
 def _shared_postings(sets: DataFrame) -> DataFrame:
     """One row per document and signature that another has too, with the signature's ``hub``.
 
@@ -144,7 +154,7 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
         .where("n_docs > 1 and least_size <= longest_reach")
     )
     return (
-        postings.join(staged(shared), "signature")
+        postings.join(staged_summary(shared), "signature")
         .where("least_size <= reach and n_shingles <= longest_reach")
         .select("signature", "doc_id", "n_shingles", "reach", "hub")
     )
@@ -180,7 +190,7 @@ def _unconnected_pairs(postings: DataFrame, groups: DataFrame, tile_size: int) -
         )
         .where("n_rows > 0")
     )
-    members = staged(labelled.join(staged(mixed), "signature"))
+    members = labelled.join(staged_summary(mixed), "signature")
     outsiders = _tiled(members.where("component_id != largest"), own="row", every="column")
     return (
         outsiders.alias("a")

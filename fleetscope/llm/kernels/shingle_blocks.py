@@ -10,10 +10,10 @@ than they are to all blocks alike, which can add a candidate but never lose one.
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from fleetscope.llm.kernels.arrays import starts_run
 from fleetscope.llm.kernels.prefixes import allowed_misses, signatures
@@ -24,7 +24,7 @@ SETS = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
-        "digest": pa.binary(),
+        "copy_of": pa.int64(),
         "commonness": pa.float32(),
         "shared": pa.list_(pa.int64()),
         "signature": pa.list_(pa.int64()),
@@ -36,8 +36,8 @@ _KEY_BITS = 32
 
 
 def count_block(docs: pa.Table, width: int, range_bits: int) -> pa.Table:
-    """The number of a block's documents that hold each of its shingles."""
-    keys = np.sort(_keys(np.concatenate([*_sets(docs, width)]), range_bits))
+    """The number of a block's distinct texts that hold each of its shingles."""
+    keys = np.sort(_keys(np.concatenate([*_sets(docs["text"].unique(), width)]), range_bits))
     firsts = np.flatnonzero(starts_run(keys))
     keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
     ranges = keys >> _KEY_BITS
@@ -71,27 +71,31 @@ def sign_block(
     threshold: Fraction,
     class_borders: Sequence[int],
 ) -> pa.Table:
-    """One row per document. Those that no other can be similar to have only their size."""
+    """One row per document. Of equal texts only the one with the least id is signed, and only if
+    another text can be similar to it; the others are marked as its copies."""
     answers = answers.sort_by("hash_range")
     row, keys, totals = _unpacked(answers)
     repeated = (answers["hash_range"].to_numpy().astype(np.uint64)[row] << _KEY_BITS) | keys
     # A last entry above every key lets each search end on an entry.
     repeated = np.append(repeated, np.uint64(np.iinfo(np.uint64).max))
 
-    rows, signed = [], set()
-    for doc_id, tokens in zip(docs["doc_id"].to_pylist(), _sets(docs, width)):
+    rows, by_text = [], docs.group_by("text", use_threads=False).aggregate([("doc_id", "list")])
+    sets = _sets(by_text["text"].combine_chunks(), width)
+    for doc_ids, tokens in zip(by_text["doc_id_list"].to_pylist(), sets):
         size = len(tokens)
-        rows.append({"doc_id": doc_id, "n_shingles": size})
+        own = [{"doc_id": doc_id, "n_shingles": size} for doc_id in doc_ids]
+        rows += own
+        named = sorted((row for row in own if row["doc_id"] is not None), key=itemgetter("doc_id"))
+        if not size or not named:
+            continue
+        for copy in named[1:]:
+            copy["copy_of"] = named[0]["doc_id"]
         keys = _keys(tokens, range_bits)
         entry = np.searchsorted(repeated, keys)
         is_shared = repeated[entry] == keys
-        shared = tokens[is_shared]
-        if doc_id is None or not size or size - len(shared) > allowed_misses(size, threshold):
-            continue
-        rows[-1]["digest"] = digest = xxhash.xxh3_128_digest(tokens)
-        if (doc_id, digest) not in signed:
-            signed.add((doc_id, digest))
-            rows[-1] |= _signed(shared, totals[entry[is_shared]], size, threshold, class_borders)
+        if size - np.count_nonzero(is_shared) <= allowed_misses(size, threshold):
+            frequencies = totals[entry[is_shared]]
+            named[0] |= _signed(tokens[is_shared], frequencies, size, threshold, class_borders)
     return pa.Table.from_pylist(rows, SETS)
 
 
@@ -113,10 +117,9 @@ def _signed(
     }
 
 
-def _sets(docs: pa.Table, width: int) -> Iterator[np.ndarray]:
-    for texts in docs["text"].chunks:
-        for words in split_words(texts):
-            yield from shingle_sets(words, width)
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    for words in split_words(texts):
+        yield from shingle_sets(words, width)
 
 
 def _keys(tokens: np.ndarray, range_bits: int) -> np.ndarray:
