@@ -24,6 +24,7 @@ from fleetscope.llm.kernels.lines import (
     probe_shards,
     without_lines,
 )
+from fleetscope.operators.columns import with_computed
 from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
@@ -100,9 +101,14 @@ def dedup_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> DataFrame:
 
 
 def drop_shared_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> DataFrame:
-    """The documents with all their columns, and ``text`` as ``dedup_lines`` leaves it."""
+    """The documents with all their columns, and ``text`` as ``dedup_lines`` leaves it.
+
+    A document that lost all its words was a copy throughout, and goes altogether.
+    """
     name = unused_name(docs, "_outcome")
-    return _with_outcome(docs, dedup, name).withColumn("text", F.col(name)["text"]).drop(name)
+    text, n_dropped = F.col(name)["text"], F.col(name)["n_dropped"]
+    remaining = _with_outcome(docs, dedup, name).where((n_dropped == 0) | text.rlike(r"\S"))
+    return remaining.withColumn("text", text).drop(name)
 
 
 def _with_outcome(docs: DataFrame, dedup: LineDedup, name: str) -> DataFrame:
@@ -122,7 +128,7 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, dedup: LineDedup, name: s
         lines = hash_lines(texts, min_chars)
         return without_lines(lines, probe_shards(shards.value, n_shards, doc_ids, lines, min_docs))
 
-    return docs.withColumn(name, probe_and_cut(_document(), "text"))
+    return with_computed(docs, name, probe_and_cut(_document(), "text"))
 
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, dedup: LineDedup, name: str) -> DataFrame:
@@ -153,7 +159,7 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, dedup: LineDedup, name:
         return without_lines(lines, is_listed(lines, fingerprints))
 
     marked = docs.join(doomed, _document() == F.col(owner), "left")
-    return marked.withColumn(name, cut("text", listed)).drop(owner, listed)
+    return with_computed(marked, name, cut("text", listed)).drop(owner, listed)
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:

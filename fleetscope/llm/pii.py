@@ -104,12 +104,15 @@ _CANDIDATE = Format(
 )
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), entities: DataFrame | None = None
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, ordered by start and then by kind.
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, and a ``confidence``.
     Matches of ``FORMATS`` have confidence 1 and may overlap those of another kind. A discovered
     string has the kind ``identifier``, and is marked wherever it occurs outside such a match.
+    So are ``entities``: further seeds such as customer numbers, given as ``value`` and ``kind``.
 
     A null or empty text has no spans. Repeated rows and rows without an id get their own, but
     copies add no evidence, as the graph holds distinct strings. Texts of any length are searched
@@ -121,8 +124,12 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     is_seed = F.col("kind") != DISCOVERED
     seeds = mentions.where(is_seed).withColumn("confidence", F.lit(1.0))
-    known = discover(_edges(mentions), seeds.select("value", "kind", "confidence"), bootstrap)
-    discovered = mentions.where(~is_seed).join(known.select("value", "confidence"), "value")
+    listed = _certain(seeds.limit(0) if entities is None else entities)
+    known = listed.union(discover(_edges(mentions), _certain(seeds).union(listed), bootstrap))
+    confidences = staged_summary(
+        known.groupBy("value").agg(F.max("confidence").alias("confidence"))
+    )
+    discovered = mentions.where(~is_seed).join(confidences, "value")
 
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     kind_order = F.array_position(F.lit([*FORMATS, DISCOVERED]), F.col("kind"))
@@ -157,6 +164,10 @@ def discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstra
     return found
 
 
+def _certain(entities: DataFrame) -> DataFrame:
+    return entities.select("value", "kind", F.lit(1.0).alias("confidence"))
+
+
 def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     confidence = F.sum("confidence") / (F.max("n_values") + 1)
     return (

@@ -51,7 +51,9 @@ def test_against_counting_in_memory(spark, dedup):
 def test_odd_rows(spark, dedup):
     twice = "Only two documents hold this line."
     rows = [
-        (None, FOOTER),
+        (None, f"short\n{FOOTER}"),
+        (0, f"{FOOTER}\n "),
+        (4, None),
         (1, f"{FOOTER}\n{twice}"),
         (1, f"{FOOTER}\n{twice}"),
         (2, FOOTER),
@@ -59,7 +61,7 @@ def test_odd_rows(spark, dedup):
     ]
     extras = ("_outcome", "_owner", "_doomed", "hash", "n_lines")
     kept = drop_shared_lines(with_extras(documents(spark, rows), *extras), dedup)
-    expected = [(None, ""), (1, twice), (1, twice), (2, FOOTER), (3, twice)]
+    expected = [(None, "short"), (4, None), (1, twice), (1, twice), (2, FOOTER), (3, twice)]
     assert Counter(map(tuple, kept.collect())) == Counter((*row, *extras) for row in expected)
 
 

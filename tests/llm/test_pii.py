@@ -5,7 +5,7 @@ import random
 from fleetscope.llm import queries
 from fleetscope.llm.pii import Bootstrap, find_personal_data
 from tests.llm import brute_force
-from tests.llm.builders import ODD_TEXTS, by_id, documents, runs_python, with_extras
+from tests.llm.builders import ODD_TEXTS, by_id, documents, frame, runs_python, with_extras
 
 CARD = "4111 1111-1111 1111"
 
@@ -60,6 +60,17 @@ def test_trusted_patterns_find_identifiers_that_lead_to_further_patterns(spark):
     assert discovered(spark, texts) == sorted(local * 2 + ["ext_4711"] * 2)
 
 
+def test_given_entities_seed_a_new_kind(spark):
+    docs = documents(spark, {n: f"customer no. K-{1000 + n}" for n in range(8)})
+    entities = frame(
+        spark, "value string, kind string", [(f"K-{1000 + n}", "id") for n in range(6)]
+    )
+    found = by_id(find_personal_data(docs, entities=entities), "spans")
+    # Two patterns hold six known strings among their eight.
+    confidences = [1] * 6 + [pytest.approx(1 - (1 - 6 / 9) ** 2)] * 2
+    assert found == {n: [("identifier", 13, 19, own)] for n, own in enumerate(confidences)}
+
+
 def test_copies_and_mixed_contexts_are_no_evidence(spark):
     copies = ["write to kim@example.org"] * 50 + ["write to file_name_2"]
     mixed = [f"see {value}" for n in range(20) for value in (f"10.0.0.{n}", f"figure_{n}")]

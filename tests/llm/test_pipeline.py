@@ -21,7 +21,8 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, sample_dir, sa
 
     agree = [(doc_id in good) == bool(label) for doc_id, label in sample_quality.items()]
     assert sum(agree) >= 0.99 * len(agree)
-    assert trimmed == {i: own[0] for i, own in brute_force.dedup_lines(good).items()} != good
+    remains = {i: text for i, (text, *_) in brute_force.dedup_lines(good).items()}
+    assert trimmed == {i: text for i, text in remains.items() if text.strip()} != good
     assert by_id(results[2], "n_chars") == {i: len(text) for i, text in trimmed.items()}
     groups = brute_force.jaccard_groups(trimmed, 5, 0.8)
     assert unique == {i: text for i, text in trimmed.items() if groups[i][1] == i} != trimmed
