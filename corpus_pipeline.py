@@ -31,7 +31,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that three documents share from all but one, and update ``n_chars``."""
+    """Drop the lines that three documents share from all but one, and update ``n_chars``.
+
+    Documents of which no word is left go too.
+    """
     return drop_shared_lines(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
