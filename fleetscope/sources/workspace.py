@@ -15,6 +15,7 @@ from fleetscope.sources.folders import FileSystem
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 _STEPS_AT_ONCE = 16
+_PARTITIONS_PER_TASK = 32
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,16 +53,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def per_core(rows: DataFrame) -> DataFrame:
-    """Finish ``rows`` in one task per core.
+    """Finish ``rows`` in one task per core, or in more if a task would get many partitions.
 
     For summaries and other tables that are far smaller than the data for which the session's
     shuffle partitions were chosen, and that would mostly pay for starting tasks and files.
     """
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(n_cores, n_partitions // _PARTITIONS_PER_TASK))
 
 
 def staged_summary(rows: DataFrame) -> DataFrame:
-    """``staged``, in one task per core."""
+    """``staged``, in the few tasks of ``per_core``."""
     return staged(per_core(rows))
 
 
