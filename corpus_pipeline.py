@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, extra ones unchanged. No rows give no rows; the
-operators say what happens to other odd input.
+last return the columns that they were given, extra ones unchanged whatever their names. Texts of any
+length are taken whole, and no rows give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -25,7 +25,11 @@ from fleetscope.sources.workspace import staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects, and texts without words."""
+    """Drop what a classifier trained on the folder's labels rejects.
+
+    Null and blank texts go. Only the text is judged, so repeated rows share their verdict and
+    nulls in other columns do not matter. A score exactly on the threshold stays.
+    """
     labels = queries.training_labels(spark, sf_dir)
     return drop_low_quality(spread(docs), labels, queries.MIN_QUALITY_SCORE)
 
@@ -33,24 +37,36 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that three documents share from all but one, and update ``n_chars``.
 
-    Documents of which no word is left go too.
+    The greatest id keeps a line; rows with one id, or with none, count as one document. Documents
+    that lose their last word go. Null and empty texts pass as they are.
     """
     return drop_shared_lines(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The least id stays, once even if its row is repeated. Rows without words or an id join no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the balanced mixture of sources, languages and topics."""
+    """Sample the balanced mixture of sources, languages and topics.
+
+    A null source or language is a value of its own. Texts without words have no tokens to give and
+    are never drawn. Repeated rows are drawn together.
+    """
     topic, tokens = vocabulary_topic("text", queries.N_TOPICS), F.size(words("text"))
     return sample_mixture(spread(docs), queries.balanced_mixture(topic, tokens))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one closing token. Every row is packed, also one that is repeated or has
+    no id, and other columns are left behind.
+    """
     return pack_pieces(queries.checksummed_pieces(spread(docs)))
 
 
