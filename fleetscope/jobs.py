@@ -1,7 +1,7 @@
 """All jobs by name."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -74,10 +74,10 @@ class StreamingJob:
         it was holding back for rows that might still have come.
         """
         require({"a job that keeps running cannot be drained": not (drain and sink.every)})
-        await_all(self.launch(spark, inbox, sink, **options))
         if drain:
+            await_all(self.launch(spark, inbox, replace(sink, idle_batches=False), **options))
             end_feeds(spark, sink.path("ending"))
-            await_all(self.launch(spark, inbox, sink, **options))
+        await_all(self.launch(spark, inbox, sink, **options))
 
 
 STREAMING_JOBS = {

@@ -32,6 +32,7 @@ _PROCESS_FIELDS = 11
 _RANKED_BY = ["cpu", "memory"]
 
 _LOG_ENTRY = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3} "
+_ENTRIES_PER_LOG = 1000
 _LOG_TIME_LENGTH = len("2024-03-01 09:30:00.000")
 
 
@@ -100,8 +101,8 @@ def search_logs(logs: DataFrame, terms: Sequence[str], after: datetime) -> DataF
     require({"terms must be a non-empty list": terms and not isinstance(terms, str)})
     mentions = [F.lower("message").contains(F.lower(F.lit(term))) for term in terms]
     found = log_entries(logs).where((F.col("ts") > instant(after)) & reduce(operator.or_, mentions))
-    most_entries = F.octet_length("body") / _LOG_TIME_LENGTH
-    hosts = Groups.measure(logs.withColumnRenamed("origin", "host"), ["host"], most_entries)
+    # Counting a host's files stands in for counting its entries, so no body is read twice.
+    hosts = Groups.measure(logs.withColumnRenamed("origin", "host"), ["host"], _ENTRIES_PER_LOG)
     return hosts.scan(found, [F.desc("ts"), "landing_id", "line_no"], recency_rank=row_number())
 
 

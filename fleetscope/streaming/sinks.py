@@ -59,11 +59,13 @@ class Sink:
         every: How often to run a batch. Without it, the job catches up and then stops.
         state_partitions: How many tasks share the job's state; fixed at its first start. By
             default the session's shuffle partitions if they were set, else one per core.
+        idle_batches: Whether to run a batch without new rows, to put out what the last one settled.
     """
 
     out_dir: str
     every: timedelta | None = None
     state_partitions: int | None = None
+    idle_batches: bool = True
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -77,6 +79,7 @@ class Sink:
                 own.conf.set(name, value)
         configured = self.state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS, None)
         own.conf.set(_SHUFFLE_PARTITIONS, configured or spark.sparkContext.defaultParallelism)
+        own.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", self.idle_batches)
         return own
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
