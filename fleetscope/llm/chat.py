@@ -12,7 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tiktoken import Encoding
@@ -110,7 +110,9 @@ def read_back(
         for rows in batched(digests, _DIGESTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    # Unlike a repartition, a window function does not move rows that already lie together.
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("window"))
+    in_order = windows.withColumn("place", place).sortWithinPartitions("conv_id", "window")
     return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 

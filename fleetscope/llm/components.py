@@ -12,7 +12,7 @@ _POINTERS = "node long, root long"
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two id columns, each ``node`` with the least id it can reach, ``root``.
 
-    A component's least node has no row. The rounds are those of Kiveris et al., "Connected
+    A component's least node has no row. The steps are those of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (SoCC 2014), sped up by merging within each task. Pointers
     are only ever grouped by the node they leave, which has at most one per task, so the centre of
     a huge component is never a group.

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``documents``, ``labels`` or ``conversations`` from a data folder."""
@@ -14,10 +17,18 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def spread(docs: DataFrame) -> DataFrame:
-    """Deal documents out to all cores if they lie in one file, which often cannot be split."""
+    """Ready a job's documents for work on every text, in even and small portions.
+
+    They are dealt out to all cores if they lie in one file, which often cannot be split. Unless the
+    session has its own limit, Python workers are sent a few megabytes at a time: a worker keeps the
+    memory of its largest batch, and Spark's default batches are sized for narrow rows.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     if len(docs.inputFiles()) != 1:
         return docs
-    return docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:

@@ -5,12 +5,15 @@
    similar to any other, and go no further.
 3. The rest get signatures from an extended prefix of their rarest shingles: single shingles where
    these are rare, pairs and triples where they are frequent (see ``kernels.prefixes``).
-4. Each document is verified against one typical document that shares a signature with it. That
-   connects a group of near copies at linear cost.
-5. Every remaining pair that shares a signature and is not yet connected is verified.
-
-No link is lost, and pairs within a connected group are never formed. Both sides of each join come
-from staged tables or a shuffle on other keys, so that Spark can split the hot keys.
+4. The texts of a signature join the neighbourhood of the most typical among them, so a text has
+   many signatures but few neighbourhoods. These are cut into tiles of bounded size, and a task
+   verifies the candidates within a tile. A few anchors that go to all tiles of a large
+   neighbourhood connect a group of near copies at linear cost.
+5. Where a neighbourhood of several tiles still has more than one group, the texts outside its
+   largest are verified against all of it, again in tiles.
+
+No link is lost, no pair is ever a row, and texts known to be connected are not compared. Both sides
+of each join come from staged tables or a shuffle on other keys, so that Spark can split hot keys.
 """
 
 import math
@@ -23,10 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.kernels.shingle_blocks import COUNTS, SETS, count_block, sign_block, total_range
+from fleetscope.llm.kernels.tiles import LINKS, link_tile
 from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
+# What a text costs besides its content, so that tiny ones cannot crowd a block or a tile.
 _ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_SHINGLES = 500
+_ANCHORS = 32
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class JaccardJoin:
         triples_above: Those in more than this are indexed in triples.
         block_bytes: The text that a task holds at once; it needs about twenty times as much memory.
             Larger blocks pack the exchange of counts more tightly, which pays above a terabyte.
-        tile_size: The most documents of one signature on either side of a task's comparisons.
+        tile_shingles: About the most shingles of the texts that a task compares with each other.
     """
 
     width: int = 5
@@ -48,7 +55,7 @@ class JaccardJoin:
     pairs_above: int = 32
     triples_above: int = 1024
     block_bytes: int = 4 << 20
-    tile_size: int = 500
+    tile_shingles: int = 500_000
 
     def __post_init__(self):
         require(
@@ -56,7 +63,7 @@ class JaccardJoin:
             | within("threshold", self.threshold, 0.01, 1)
             | within("triples_above", self.triples_above, self.pairs_above)
             | within("block_bytes", self.block_bytes, 1)
-            | within("tile_size", self.tile_size, 1)
+            | within("tile_shingles", self.tile_shingles, 1)
         )
 
     @property
@@ -79,10 +86,17 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     sets = staged(_signed_sets(docs, join))
     copies = sets.select("doc_id", "copy_of").dropna()
     signed = sets.where(F.col("commonness").isNotNull())
-    postings = staged(_shared_postings(signed))
-    early = connected_components(_verified(_hub_pairs(postings), signed, join))
-    late = _verified(_unconnected_pairs(postings, early, join.tile_size), signed, join)
-    groups = connected_components(copies.union(early).union(late))
+    members = staged_summary(_neighbourhoods(signed, join))
+    n_docs, n_tiles = F.count("*").alias("n_docs"), _n_tiles(F.sum("load"), join).alias("n_tiles")
+    sizes = staged_summary(members.groupBy("hub").agg(n_docs, n_tiles))
+    near = _links(_anchored_tiles(members.join(sizes, "hub")), signed, join)
+    groups = connected_components(copies.union(near))
+
+    divided = sizes.where("n_tiles > 1")
+    if not divided.isEmpty():
+        labelled = _with_component(members.join(divided, "hub", "left_semi"), groups)
+        remaining = _links(_outsider_tiles(labelled, join), signed, join)
+        groups = connected_components(groups.union(remaining))
     return _with_component(sets.select("doc_id", "n_shingles"), groups)
 
 
@@ -135,8 +149,8 @@ def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     return dealt.groupBy("block"), n_blocks
 
 
-def _shared_postings(sets: DataFrame) -> DataFrame:
-    """One row per document and signature that another has too, with the signature's ``hub``.
+def _neighbourhoods(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each document's ``load`` and the ``hub`` of every signature at which it might find a partner.
 
     The hub is the document whose shingles are commonest: among near copies, the least edited.
     """
@@ -149,80 +163,74 @@ def _shared_postings(sets: DataFrame) -> DataFrame:
             F.count("*").alias("n_docs"),
             F.min("n_shingles").alias("least_size"),
             F.max("reach").alias("longest_reach"),
-            F.max(F.struct("commonness", "doc_id", "n_shingles", "reach")).alias("hub"),
+            F.max(F.struct("commonness", "doc_id"))["doc_id"].alias("hub"),
         )
         .where("n_docs > 1 and least_size <= longest_reach")
     )
+    load = F.least(F.max("n_shingles") + _ROW_OVERHEAD_SHINGLES, F.lit(join.tile_shingles))
     return (
         postings.join(staged_summary(shared), "signature")
         .where("least_size <= reach and n_shingles <= longest_reach")
-        .select("signature", "doc_id", "n_shingles", "reach", "hub")
+        .groupBy("hub", "doc_id")
+        .agg(load.alias("load"))
     )
 
 
-def _hub_pairs(postings: DataFrame) -> DataFrame:
-    """Each document with the most typical hub that it might be similar to."""
-    return (
-        postings.where("doc_id != hub.doc_id")
-        .where("hub.n_shingles <= reach and n_shingles <= hub.reach")
-        .groupBy("doc_id")
-        .agg(F.max("hub")["doc_id"].alias("hub_id"))
-        .select("hub_id", "doc_id")
-    )
+def _anchored_tiles(members: DataFrame) -> DataFrame:
+    """Give each member of a neighbourhood one of its ``tiles``, and a few drawn ones all."""
+    draw, n_tiles = F.xxhash64("hub", "doc_id"), F.col("n_tiles")
+    n_anchors = F.least(F.lit(_ANCHORS), F.ceil(F.col("n_docs") / n_tiles / 2))
+    is_anchor = F.pmod(F.xxhash64(draw), F.col("n_docs")) < n_anchors
+    every, own = F.sequence(F.lit(0), n_tiles - 1), F.array(F.pmod(draw, n_tiles))
+    tiles = F.when(is_anchor | (F.col("doc_id") == F.col("hub")), every).otherwise(own)
+    return members.withColumns({"component_id": F.col("doc_id"), "tiles": tiles})
 
 
-def _unconnected_pairs(postings: DataFrame, groups: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs from different groups that share a signature within each other's reach.
+def _outsider_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
+    """``tiles`` in which any two members of different groups meet.
 
-    One of two such documents is outside the signature's largest group. Only those outsiders are
-    matched against the signature's documents, in tiles of bounded size.
+    One of the two is outside the neighbourhood's largest group. The tiles form a grid in which each
+    outsider takes a row and each member a column.
     """
-    labelled = _with_component(postings.drop("hub"), groups)
-    n_docs, n_outsiders = F.sum("count"), F.sum("count") - F.max("count")
-    mixed = (
-        labelled.groupBy("signature", "component_id")
-        .count()
-        .groupBy("signature")
+    everyone, outsiders = F.sum("load"), F.sum("load") - F.max("load")
+    grids = (
+        members.groupBy("hub", "component_id")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("hub")
         .agg(
-            F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-            F.ceil(n_outsiders / tile_size).alias("n_rows"),
-            F.ceil(n_docs / tile_size).alias("n_columns"),
+            F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
+            _n_tiles(outsiders, join).alias("n_rows"),
+            _n_tiles(everyone, join).alias("n_columns"),
         )
         .where("n_rows > 0")
     )
-    members = labelled.join(staged_summary(mixed), "signature")
-    outsiders = _tiled(members.where("component_id != largest"), own="row", every="column")
-    return (
-        outsiders.alias("a")
-        .join(_tiled(members, own="column", every="row").alias("b"), ["signature", "row", "column"])
-        .where("b.component_id = b.largest or a.component_id < b.component_id")
-        .where("a.n_shingles <= b.reach and b.n_shingles <= a.reach")
-        .select("a.doc_id", F.col("b.doc_id").alias("other_id"))
-        .distinct()
-    )
-
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    row_start = F.pmod(F.xxhash64("doc_id"), n_rows) * n_columns
+    row = F.sequence(row_start, row_start + n_columns - 1)
+    column = F.sequence(F.pmod(F.xxhash64("doc_id"), n_columns), n_rows * n_columns - 1, n_columns)
+    is_outsider = F.col("component_id") != F.col("largest")
+    tiles = F.when(is_outsider, F.array_union(row, column)).otherwise(column)
+    return members.join(staged_summary(grids), "hub").withColumn("tiles", tiles)
 
-def _tiled(members: DataFrame, own: str, every: str) -> DataFrame:
-    """Give each document one place along one axis of the tiles, and all along the other."""
-    places = F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)
-    placed = members.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own}s")))
-    return placed.withColumn(every, F.explode(places))
 
+def _links(members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Send each member's set to its tiles, and verify the candidates in each.
 
-def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of ids whose sets reach the threshold."""
-    pairs = pairs.toDF("left_id", "right_id")
-    for side in ("left", "right"):
-        names = [f"{side}_id", f"{side}_size", f"{side}_shared"]
-        pairs = pairs.join(sets.select("doc_id", "n_shingles", "shared").toDF(*names), names[0])
-    overlap = F.size(F.array_intersect("left_shared", "right_shared")).cast("long")
-    similar = _reaches(overlap, F.col("left_size") + F.col("right_size"), join.ratio)
-    return pairs.where(similar).select("left_id", "right_id")
+    The links are staged, as a task with a second Python step would start a second worker.
+    """
+    ratio = join.ratio
+    return staged_summary(
+        members.select("hub", "doc_id", "component_id", "tiles")
+        .join(sets.select("doc_id", "n_shingles", "shared", "signature", "reach"), "doc_id")
+        .withColumn("tile", F.explode("tiles"))
+        .drop("tiles")
+        .groupBy("hub", "tile")
+        .applyInArrow(lambda tile: link_tile(tile, ratio), LINKS)
+    )
 
 
-def _reaches(overlap: Column, both_sizes: Column, ratio: Fraction) -> Column:
-    """Whether overlap / (both_sizes - overlap) is at least the ratio, in whole numbers."""
-    return overlap * (ratio.denominator + ratio.numerator) >= both_sizes * ratio.numerator
+def _n_tiles(load: Column, join: JaccardJoin) -> Column:
+    return F.ceil(load / join.tile_shingles)
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Turning texts into token ids and cutting them into pieces."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -10,10 +12,15 @@ from tokenizers import Tokenizer
 
 from fleetscope.llm.kernels.arrays import count_up, offsets_of, slices_by_size
 
-_BYTES_AT_ONCE = 8 << 20
-_WORDS_PER_CALL = 2000
+# No word holds this, so as an added token it shows where each word's ids end.
+WORD_END = "\n"
+CLOSING_MARKS = ".,;:!?"
+
+_BYTES_AT_ONCE = 3 << 20
+_WORDS_PER_CALL = 100
 _REMEMBERED_WORDS = 1_000_000
 _ID_BYTES = 4
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 def piece_rows(
@@ -26,55 +33,68 @@ def piece_rows(
     """The pieces of every document's ids and closing ``end_id``.
 
     With a ``memo``, texts are encoded word by word and the memo keeps the ids of words met before.
+    The tokenizer must then know ``WORD_END``.
     """
+    # Spark already gives every core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in docs:
         for part in slices_by_size(batch["text"], _BYTES_AT_ONCE):
             texts = batch["text"][part].fill_null("")
-            by_word = memo is not None
-            ids, ends = _by_word(tokenizer, texts, memo) if by_word else _whole(tokenizer, texts)
-            lengths = np.diff(ends, prepend=0) + 1
-            yield _cut(batch["doc_id"][part], np.insert(ids, ends, end_id), lengths, max_length)
+            own = _whole(tokenizer, texts) if memo is None else _by_word(tokenizer, texts, memo)
+            ids = np.insert(own.flatten().to_numpy(), own.offsets.to_numpy()[1:], end_id)
+            yield _cut(batch["doc_id"][part], ids, own.value_lengths().to_numpy() + 1, max_length)
+            # Arrow's allocator would keep its peak for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
+
+
+def _whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    return pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], _ID_LISTS)
+
+
+def _by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> pa.ListArray:
+    """Like ``_whole``, but a word goes through the tokenizer once, whatever marks close it."""
 
+    def encode(words: pa.Array) -> pa.ListArray:
+        parted = pc.replace_substring_regex(words, f"([A-Za-z])([{CLOSING_MARKS}]+)$", r"\1 \2")
+        return _from_parts(parted, partial(_recalled, tokenizer, memo=memo))
 
-def _whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' ids end to end, and where each text's end."""
-    encoded = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-    ids = [np.array(encoding.ids, np.uint32) for encoding in encoded]
-    return np.concatenate(ids), np.cumsum([len(own) for own in ids])
+    return _from_parts(texts, encode)
 
 
-def _by_word(tokenizer: Tokenizer, texts: pa.Array, memo: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_whole``, but each distinct word goes through the tokenizer only once."""
+def _from_parts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Split texts at white space, encode the distinct parts, and join each text's ids."""
     split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    per_word = _recalled(tokenizer, words.dictionary, memo).take(words.indices)
-    ends = per_word.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
-    return per_word.flatten().to_numpy(), ends
+    parts = split.flatten().dictionary_encode()
+    per_part = encode(parts.dictionary).take(parts.indices)
+    return pa.ListArray.from_arrays(per_part.offsets.take(split.offsets), per_part.values)
 
 
 def _recalled(tokenizer: Tokenizer, words: pa.Array, memo: dict) -> pa.ListArray:
     """The ids of distinct words. The memo fills up with the first words met, the frequent ones."""
-    known, known_ids = memo.get("entries") or (words[:0], _word_ids(tokenizer, words[:0]))
+    known, known_ids = memo.get("entries") or (words[:0], _encoded(tokenizer, words[:0]))
     # Searching the larger side in the smaller keeps the hash table small.
-    word_of_known = pc.index_in(known, words).fill_null(-1).to_numpy()
-    entry = np.full(len(words), -1)
-    entry[word_of_known[word_of_known >= 0]] = np.flatnonzero(word_of_known >= 0)
-    fresh = words.filter(entry < 0)
-    entry[entry < 0] = len(known) + np.arange(len(fresh))
-    known = pa.concat_arrays([known, fresh])
-    known_ids = pa.concat_arrays([known_ids, _word_ids(tokenizer, fresh)])
-    memo["entries"] = known[:_REMEMBERED_WORDS], known_ids[:_REMEMBERED_WORDS]
-    return known_ids.take(entry)
-
-
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    offsets = offsets_of(np.concatenate(lengths)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
+    word_of_known = pc.index_in(known, words)
+    recalled = word_of_known.drop_null().to_numpy()
+    unknown = np.delete(np.arange(len(words)), recalled)
+    fresh = words.take(unknown)
+    fresh_ids = _encoded(tokenizer, fresh)
+    if len(known) < _REMEMBERED_WORDS:
+        memo["entries"] = pa.concat_arrays([known, fresh]), pa.concat_arrays([known_ids, fresh_ids])
+    ids = pa.concat_arrays([known_ids.filter(word_of_known.is_valid()), fresh_ids])
+    return ids.take(np.argsort(np.concatenate([recalled, unknown])))
+
+
+def _encoded(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    calls = (WORD_END.join([*some, ""]) for some in batched(words.to_pylist(), _WORDS_PER_CALL))
+    ids = np.concatenate([np.empty(0, np.uint32), *[_ids(tokenizer, text) for text in calls]])
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(WORD_END))
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    [encoding] = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, np.uint32)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, limit: int) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ at most one entry per token of a sequence. The result is the packing that one ma
 on the whole corpus; executors then find each piece's place from its number among its equals.
 """
 
+import string
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -15,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from fleetscope.llm.expressions import unused_name
-from fleetscope.llm.kernels.tokens import piece_rows
+from fleetscope.llm.kernels.tokens import CLOSING_MARKS, WORD_END, piece_rows
 from fleetscope.llm.numbering import shuffled_numbers
 from fleetscope.sources.workspace import staged
 from fleetscope.validation import require, within
@@ -27,7 +28,6 @@ SEQUENCE_LENGTH = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SEAT_FIELDS = ["length", "first", "end", "per_sequence", "first_sequence", "offset"]
-_WHITE_SPACE_PROBE = " It's  one\ttext,\r\nin 12\x0bparts\x0c. "
 
 
 def tokenize_pieces(
@@ -46,8 +46,11 @@ def tokenize_pieces(
     tokenizer = Tokenizer.from_file(str(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    memo = {} if _drops_white_space(tokenizer) else None
+    memo = None
+    if _encodes_words_singly(tokenizer):
+        tokenizer.add_tokens([AddedToken(WORD_END, normalized=False)])
+        # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
+        memo = {}
     encoder = docs.sparkSession.sparkContext.broadcast((tokenizer, memo))
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: piece_rows(batches, *encoder.value, end_id, max_length), _PIECES
@@ -163,11 +166,18 @@ def _seats(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     return pa.table([*np.array(rows, np.int64).reshape(-1, len(_SEAT_FIELDS)).T], _SEAT_FIELDS)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, as the tokenizer cuts at and drops blanks."""
+def _encodes_words_singly(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space, and cuts there and before a word's closing marks."""
     if tokenizer.pre_tokenizer is None:
         return False
-    spans = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(_WHITE_SPACE_PROBE)]
-    kept = "".join(_WHITE_SPACE_PROBE[start:end] for start, end in spans)
+    probe = "".join(f" a{blank}b{mark}" for blank in string.whitespace for mark in CLOSING_MARKS)
+    parts = [
+        probe[start:end] for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(probe)
+    ]
+    whole, *singly = (tokenizer.encode(text, add_special_tokens=False) for text in [probe, *parts])
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    return not any(character.isspace() for character in kept + added)
+    return (
+        parts == list("".join(probe.split()))
+        and whole.ids == [token for part in singly for token in part.ids]
+        and set(added).isdisjoint(string.whitespace + CLOSING_MARKS)
+    )

@@ -2,7 +2,7 @@
 
 Email addresses, IP addresses, card numbers and phone numbers are the seeds. Every other string
 that looks like an identifier is a candidate. The words around each occurrence form patterns, and
-patterns and distinct strings form a graph. As in Agichtein and Gravano's Snowball (2000), rounds
+patterns and distinct strings form a graph. As in Agichtein and Gravano's Snowball (2000), iterations
 alternate: a pattern is trusted if most of its strings are known to be of one kind, and the strings
 in trusted patterns become known. Only SQL functions run, and texts are read once and not shuffled.
 """
@@ -44,19 +44,19 @@ class Bootstrap:
     """When patterns and strings are believed.
 
     Attributes:
-        rounds: The most rounds; they end sooner when one finds nothing new.
+        iterations: The most iterations; they end sooner when one finds nothing new.
         min_support: The distinct known strings of one kind that a trusted pattern holds.
         min_confidence: The least confidence of a trusted pattern. That is the summed confidence of
             those strings, divided by one more than the number of all its strings.
     """
 
-    rounds: int = 4
+    iterations: int = 4
     min_support: int = 5
     min_confidence: float = 0.6
 
     def __post_init__(self):
         require(
-            within("rounds", self.rounds, 0)
+            within("iterations", self.iterations, 0)
             | within("min_support", self.min_support, 1)
             | within("min_confidence", self.min_confidence, 0, 1)
         )
@@ -153,7 +153,7 @@ def discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstra
     promising = staged_summary(sizes.where(F.col("n_values") > bootstrap.min_support))
     edges = staged(edges.join(promising, "pattern"))
     found = seeds.limit(0)
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         known = seeds.unionByName(found)
         trusted = staged_summary(_trusted_patterns(edges, known, bootstrap))
         voted = _best_kinds(edges.join(trusted, "pattern"))

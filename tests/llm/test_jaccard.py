@@ -68,7 +68,7 @@ def test_frequent_tokens_are_indexed_only_in_linearly_many_combinations():
     "join",
     [
         JaccardJoin(width=4, threshold=0.85),
-        JaccardJoin(width=2, threshold=0.8, pairs_above=3, triples_above=20, tile_size=7),
+        JaccardJoin(width=2, threshold=0.8, pairs_above=3, triples_above=20, tile_shingles=4000),
         JaccardJoin(width=3, threshold=0.6, pairs_above=0, triples_above=9, block_bytes=1000),
     ],
 )
@@ -83,6 +83,19 @@ def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir, sample_texts)
     assert found == brute_force.jaccard_groups(sample_texts, 4, 0.85)
 
 
+def test_large_groups_of_copies_and_near_copies_are_divided_without_losing_a_link(spark):
+    rng = random.Random(1)
+    base = random_words(rng, 40)
+
+    def edited() -> str:
+        places = rng.sample(range(len(base)), rng.choice([0, 1, 2, 3, 4, 6]))
+        return " ".join(rng.choice("xy") if n in places else word for n, word in enumerate(base))
+
+    texts = {doc_id: edited() for doc_id in range(600)}
+    join = JaccardJoin(width=2, threshold=0.8, block_bytes=5000, tile_shingles=20_000)
+    assert groups(documents(spark, texts), join) == brute_force.jaccard_groups(texts, 2, 0.8)
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     long = [f"n{number}" for number in range(200_000)]
     own = {1: long[:20], 2: long[:17], 3: long[:24], 4: long, 5: long[100:], 6: long[:160_000]}

@@ -66,6 +66,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_ids(spark, vocabulary):
     tricky = ["it's 's don't <|endoftext|> x<|endoftext|>y", "é ́ ΟΔΟΣ İ 123", "a" * 5000]
+    bits = [*"aaeZé1' ..,!?;:-\n", "'s", "<|endoftext|>", "\u0301"]
+    tricky += ["".join(random.Random(seed).choices(bits, k=200)) for seed in range(50)]
     texts = [*ODD_TEXTS, *tricky, "a " * 63, "a " * 64, prose(random.Random(1), 5000)]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     docs = with_extras(documents(spark, rows), "ids", "length")

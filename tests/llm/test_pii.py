@@ -15,8 +15,8 @@ def spans(docs, bootstrap: Bootstrap) -> dict[int, list[tuple]]:
     return {doc_id: [span[:3] for span in own] for doc_id, own in found.items()}
 
 
-def discovered(spark, texts: list[str], rounds: int = 4) -> list[str]:
-    found = spans(documents(spark, enumerate(texts)), Bootstrap(rounds=rounds))
+def discovered(spark, texts: list[str], iterations: int = 4) -> list[str]:
+    found = spans(documents(spark, enumerate(texts)), Bootstrap(iterations=iterations))
     return sorted(
         texts[doc_id][start:end]
         for doc_id, own in found.items()
@@ -33,7 +33,7 @@ def test_checked_formats_equal_the_plain_patterns(spark):
     expected = dict(enumerate(map(brute_force.checked_spans, texts)))
     kinds = {span[0] for own in expected.values() for span in own}
     assert kinds == {"email", "ip", "card", "phone"}
-    assert spans(documents(spark, enumerate(texts)), Bootstrap(rounds=0)) == expected
+    assert spans(documents(spark, enumerate(texts)), Bootstrap(iterations=0)) == expected
 
 
 def test_long_runs_and_many_matches(spark):
@@ -56,7 +56,7 @@ def test_trusted_patterns_find_identifiers_that_lead_to_further_patterns(spark):
         "Please call somebody today",
         "released on 2021-03-04",
     ]
-    assert discovered(spark, texts, rounds=1) == sorted(local * 2)
+    assert discovered(spark, texts, iterations=1) == sorted(local * 2)
     assert discovered(spark, texts) == sorted(local * 2 + ["ext_4711"] * 2)
 
 
