@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from fleetscope.llm import queries
 from fleetscope.llm.pii import Bootstrap, find_personal_data
 from tests.llm import brute_force
