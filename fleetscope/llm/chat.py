@@ -81,11 +81,7 @@ def format_conversations(
 
     content = [or_empty(name).alias(name) for name in ("role", "text")]
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *content)
-    conversations = Groups.measure(turns, ["conv_id"])
-    if not conversations.overloads:
-        # Text is smaller than its ids, and every later step can use this one shuffle.
-        turns = turns.repartition("conv_id")
-    placed = conversations.scan(
+    placed = Groups.measure(turns, ["conv_id"]).scan(
         turns.withColumn("tokens", encode("role", "text")),
         [F.asc_nulls_last("turn"), "role", "text"],
         end=sum_so_far(F.size("tokens.ids")),
