@@ -6,34 +6,29 @@
 3. The rest get signatures from an extended prefix of their rarest shingles: single shingles where
    these are rare, pairs and triples where they are frequent (see ``kernels.prefixes``).
 4. The texts of a signature join the neighbourhood of the most typical among them, so a text has
-   many signatures but few neighbourhoods. These are cut into tiles of bounded size, and a task
-   verifies the candidates within a tile. A few anchors that go to all tiles of a large
-   neighbourhood connect a group of near copies at linear cost.
-5. Where a neighbourhood of several tiles still has more than one group, the texts outside its
-   largest are verified against all of it, again in tiles.
+   many signatures but few neighbourhoods. Their candidates are verified in tiles of bounded size
+   (see ``neighbourhoods``).
 
 No link is lost, no pair is ever a row, and texts known to be connected are not compared. Both sides
 of each join come from staged tables or a shuffle on other keys, so that Spark can split hot keys.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, GroupedData, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetscope.llm.components import connected_components
+from fleetscope.llm.blocks import in_blocks
 from fleetscope.llm.kernels.shingle_blocks import COUNTS, SETS, count_block, sign_block, total_range
-from fleetscope.llm.kernels.tiles import LINKS, link_tile
+from fleetscope.llm.kernels.tiles import link_tile
+from fleetscope.llm.neighbourhoods import Tiling, connect, with_component
 from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
-# What a text costs besides its content, so that tiny ones cannot crowd a block or a tile.
-_ROW_OVERHEAD_BYTES = 64
+# What a text costs besides its content, so that tiny ones cannot crowd a tile.
 _ROW_OVERHEAD_SHINGLES = 500
-_ANCHORS = 32
 
 
 @dataclass(frozen=True)
@@ -86,18 +81,10 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     sets = staged(_signed_sets(docs, join))
     copies = sets.select("doc_id", "copy_of").dropna()
     signed = sets.where(F.col("commonness").isNotNull())
-    members = staged_summary(_neighbourhoods(signed, join))
-    n_docs, n_tiles = F.count("*").alias("n_docs"), _n_tiles(F.sum("load"), join).alias("n_tiles")
-    sizes = staged_summary(members.groupBy("hub").agg(n_docs, n_tiles))
-    near = _links(_anchored_tiles(members.join(sizes, "hub")), signed, join)
-    groups = connected_components(copies.union(near))
-
-    divided = sizes.where("n_tiles > 1")
-    if not divided.isEmpty():
-        labelled = _with_component(members.join(divided, "hub", "left_semi"), groups)
-        remaining = _links(_outsider_tiles(labelled, join), signed, join)
-        groups = connected_components(groups.union(remaining))
-    return _with_component(sets.select("doc_id", "n_shingles"), groups)
+    payload, ratio = signed.drop("copy_of", "commonness"), join.ratio
+    tiling = Tiling(payload, lambda tile: link_tile(tile, ratio), join.tile_shingles)
+    groups = connect(_neighbourhoods(signed, join), tiling, copies)
+    return with_component(sets.select("doc_id", "n_shingles"), groups)
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -115,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
 
 def _signed_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     """Every document's size and, if it can have links, its shared shingles and signatures."""
-    blocks, n_blocks = _in_blocks(docs, join.block_bytes)
+    blocks, n_blocks = in_blocks(docs, join.block_bytes)
     width, ratio, borders = join.width, join.ratio, [join.pairs_above, join.triples_above]
     range_bits = (n_blocks - 1).bit_length()
     totals = (
@@ -129,26 +116,6 @@ def _signed_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
-def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
-    """Group documents by a hash of their text, salted where its copies would overfill a block."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
-    corpus = Observation()
-    heavy = staged_summary(
-        texts.groupBy("text_hash")
-        .agg(F.sum(row_bytes).alias("bytes"))
-        .observe(corpus, F.sum("bytes").alias("bytes"))
-        .select("text_hash", F.ceil(F.col("bytes") / block_bytes).alias("n_salts"))
-        .where("n_salts > 1")
-    )
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil((corpus.get.get("bytes") or 0) / block_bytes), 4 * n_cores)
-    salt = F.pmod(F.xxhash64("doc_id"), F.col("n_salts"))
-    block = F.pmod(F.hash("text_hash", salt), F.lit(n_blocks)).alias("block")
-    dealt = texts.join(heavy, "text_hash", "left").select(block, "doc_id", "text")
-    return dealt.groupBy("block"), n_blocks
-
-
 def _neighbourhoods(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each document's ``load`` and the ``hub`` of every signature at which it might find a partner.
 
@@ -174,65 +141,3 @@ def _neighbourhoods(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         .groupBy("hub", "doc_id")
         .agg(load.alias("load"))
     )
-
-
-def _anchored_tiles(members: DataFrame) -> DataFrame:
-    """Give each member of a neighbourhood one of its ``tiles``, and a few drawn ones all."""
-    draw, n_tiles = F.xxhash64("hub", "doc_id"), F.col("n_tiles")
-    n_anchors = F.least(F.lit(_ANCHORS), F.ceil(F.col("n_docs") / n_tiles / 2))
-    is_anchor = F.pmod(F.xxhash64(draw), F.col("n_docs")) < n_anchors
-    every, own = F.sequence(F.lit(0), n_tiles - 1), F.array(F.pmod(draw, n_tiles))
-    tiles = F.when(is_anchor | (F.col("doc_id") == F.col("hub")), every).otherwise(own)
-    return members.withColumns({"component_id": F.col("doc_id"), "tiles": tiles})
-
-
-def _outsider_tiles(members: DataFrame, join: JaccardJoin) -> DataFrame:
-    """``tiles`` in which any two members of different groups meet.
-
-    One of the two is outside the neighbourhood's largest group. The tiles form a grid in which each
-    outsider takes a row and each member a column.
-    """
-    everyone, outsiders = F.sum("load"), F.sum("load") - F.max("load")
-    grids = (
-        members.groupBy("hub", "component_id")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("hub")
-        .agg(
-            F.max(F.struct("load", "component_id"))["component_id"].alias("largest"),
-            _n_tiles(outsiders, join).alias("n_rows"),
-            _n_tiles(everyone, join).alias("n_columns"),
-        )
-        .where("n_rows > 0")
-    )
-    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
-    row_start = F.pmod(F.xxhash64("doc_id"), n_rows) * n_columns
-    row = F.sequence(row_start, row_start + n_columns - 1)
-    column = F.sequence(F.pmod(F.xxhash64("doc_id"), n_columns), n_rows * n_columns - 1, n_columns)
-    is_outsider = F.col("component_id") != F.col("largest")
-    tiles = F.when(is_outsider, F.array_union(row, column)).otherwise(column)
-    return members.join(staged_summary(grids), "hub").withColumn("tiles", tiles)
-
-
-def _links(members: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Send each member's set to its tiles, and verify the candidates in each.
-
-    The links are staged, as a task with a second Python step would start a second worker.
-    """
-    ratio = join.ratio
-    return staged_summary(
-        members.select("hub", "doc_id", "component_id", "tiles")
-        .join(sets.select("doc_id", "n_shingles", "shared", "signature", "reach"), "doc_id")
-        .withColumn("tile", F.explode("tiles"))
-        .drop("tiles")
-        .groupBy("hub", "tile")
-        .applyInArrow(lambda tile: link_tile(tile, ratio), LINKS)
-    )
-
-
-def _n_tiles(load: Column, join: JaccardJoin) -> Column:
-    return F.ceil(load / join.tile_shingles)
-
-
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = rows.join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))

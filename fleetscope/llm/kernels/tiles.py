@@ -1,6 +1,8 @@
-"""Verifying the candidates among a bounded number of signed sets."""
+"""Verifying the candidates among a bounded number of sets."""
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,55 +13,69 @@ LINKS = "left_id long, right_id long"
 
 
 def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Enough links to connect all similar sets of a tile, given each one's ``component_id``.
+    """``spanning_links`` of similar sets that share a signature, each within the other's reach."""
+    sizes, (reaches, _) = tile["n_shingles"].to_numpy(), _flattened(tile["reach"])
+    index = InvertedIndex(*_flattened(tile["signature"]))
 
-    A set is verified against those of other components that share a signature with it. Sets in the
+    def candidates(probe: int) -> np.ndarray:
+        own, equal = index.matches(probe)
+        others = index.owners[equal]
+        return distinct(others[(sizes[others] <= reaches[own]) & (sizes[probe] <= reaches[equal])])
+
+    sets = Sets(*_flattened(tile["shared"]), sizes)
+    return spanning_links(tile, candidates, partial(sets.similar, threshold=threshold))
+
+
+def spanning_links(
+    tile: pa.Table,
+    candidates: Callable[[int], np.ndarray],
+    linked: Callable[[int, np.ndarray], np.ndarray],
+) -> pa.Table:
+    """Enough links to connect all linked rows of a tile, given each one's ``component_id``.
+
+    A row is verified against those of its candidates that lie in other components. Rows in the
     largest component wait; if they are all that is left, every pair has been seen from one side.
     """
-    sets, doc_ids = _Sets(tile), tile["doc_id"].to_numpy()
+    doc_ids = tile["doc_id"].to_numpy()
     _, labels = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
     waiting, links = np.ones(len(tile), bool), []
     while len(outside := np.flatnonzero(waiting & (labels != np.bincount(labels).argmax()))):
         probe = outside[0]
         waiting[probe] = False
-        candidates = sets.candidates(probe)
-        similar = sets.similar(probe, candidates[labels[candidates] != labels[probe]], threshold)
-        if len(similar):
-            merged, firsts = np.unique(labels[similar], return_index=True)
-            links += [(doc_ids[probe], other) for other in doc_ids[similar[firsts]]]
+        others = candidates(probe)
+        partners = linked(probe, others[labels[others] != labels[probe]])
+        if len(partners):
+            merged, firsts = np.unique(labels[partners], return_index=True)
+            links += [(doc_ids[probe], other) for other in doc_ids[partners[firsts]]]
             labels[np.isin(labels, merged)] = labels[probe]
     left, right = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"left_id": left, "right_id": right})
 
 
-class _Sets:
-    """A tile's shingle sets, and an inverted index of their signatures."""
+class InvertedIndex:
+    """The keys of some rows, laid end to end as entries. ``owners`` has each entry's row."""
 
-    def __init__(self, tile: pa.Table):
-        self._sizes = tile["n_shingles"].to_numpy()
-        shingles, self._shingle_offsets = _flattened(tile["shared"])
-        vocabulary, self._shingles = np.unique(shingles, return_inverse=True)
-        self._is_held = np.zeros(len(vocabulary), bool)
+    def __init__(self, keys: np.ndarray, offsets: np.ndarray):
+        self._keys, self._offsets = keys, offsets
+        self.owners, _ = count_up(np.diff(offsets))
+        self._order = np.argsort(keys)
+        self._ordered = keys[self._order]
 
-        self._signatures, self._offsets = _flattened(tile["signature"])
-        self._reaches, _ = _flattened(tile["reach"])
-        self._owners, _ = count_up(np.diff(self._offsets))
-        self._index = np.argsort(self._signatures)
-        self._indexed = self._signatures[self._index]
-
-    def candidates(self, probe: int) -> np.ndarray:
-        """The sets that share a signature with one, each within the other's reach."""
-        own = slice(*self._offsets[probe : probe + 2])
-        first, end = (
-            np.searchsorted(
-                self._indexed, self._signatures[own], side
-            ) for side in ("left", "right")
-        )
-        signature, place = count_up(end - first)
-        entries = self._index[first[signature] + place]
-        others = self._owners[entries]
-        is_reached = self._sizes[others] <= self._reaches[own][signature]
-        return distinct(others[is_reached & (self._sizes[probe] <= self._reaches[entries])])
+    def matches(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row's entries, each once for every entry with the same key, and those entries."""
+        start, end = self._offsets[row : row + 2]
+        first = np.searchsorted(self._ordered, self._keys[start:end], "left")
+        own, place = count_up(np.searchsorted(self._ordered, self._keys[start:end], "right") - first)
+        return start + own, self._order[first[own] + place]
+
+
+class Sets:
+    """Sets laid end to end. ``sizes`` may also count members that no other set can hold."""
+
+    def __init__(self, members: np.ndarray, offsets: np.ndarray, sizes: np.ndarray):
+        vocabulary, self._members = np.unique(members, return_inverse=True)
+        self._offsets, self._sizes = offsets, sizes
+        self._is_held = np.zeros(len(vocabulary), bool)
 
     def similar(self, probe: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Those of the other sets whose Jaccard similarity with one reaches the threshold."""
@@ -67,11 +83,11 @@ class _Sets:
         held = [np.count_nonzero(self._is_held[self._own(other)]) for other in others.tolist()]
         self._is_held[self._own(probe)] = False
         overlaps = np.array(held, np.int64)
-        unions = self._sizes[others] + self._sizes[probe] - overlaps
+        unions = np.maximum(self._sizes[others] + self._sizes[probe] - overlaps, 1)
         return others[overlaps * threshold.denominator >= unions * threshold.numerator]
 
     def _own(self, number: int) -> np.ndarray:
-        return self._shingles[self._shingle_offsets[number] : self._shingle_offsets[number + 1]]
+        return self._members[self._offsets[number] : self._offsets[number + 1]]
 
 
 def _flattened(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

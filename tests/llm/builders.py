@@ -58,6 +58,22 @@ def prose(rng: random.Random, n_sentences: int) -> str:
     return " ".join(shape.format(*random_words(rng, 7)) for _ in range(n_sentences))
 
 
+def edited_families(seed: int) -> dict[int, str]:
+    """Texts edited from one another by about as much as decides a link, over a small vocabulary."""
+    rng, texts = random.Random(seed), []
+    for length in (1, 3, 6, 9, 14, 17, 30, 33, 60, 66, 130, 250):
+        family = [random_words(rng, length, vocabulary=12)]
+        for _ in range(25):
+            copy = list(rng.choice(family))
+            for _ in range(rng.randint(0, 1 + length // 15)):
+                start = rng.randrange(len(copy) + 1)
+                copy[start : start + rng.randint(0, 2)] = random_words(rng, rng.randint(0, 2), 12)
+            family.append(copy)
+        texts += map(" ".join, family)
+    rng.shuffle(texts)
+    return dict(enumerate(texts + ODD_TEXTS, -50))
+
+
 def runs_python(result: DataFrame) -> bool:
     """Whether the result's plan calls into Python."""
     plan = result._jdf.queryExecution().executedPlan().toString()

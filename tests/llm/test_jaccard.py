@@ -13,29 +13,13 @@ from fleetscope.llm.jaccard import JaccardJoin, drop_near_duplicates, near_dupli
 from fleetscope.llm.kernels.prefixes import signatures
 from fleetscope.validation import InvalidOptions
 from tests.llm import brute_force
-from tests.llm.builders import ODD_TEXTS, by_id, documents, frame, random_words, with_extras
+from tests.llm.builders import by_id, documents, edited_families, frame, random_words, with_extras
 
 
 def groups(docs, join) -> dict:
     return by_id(near_duplicate_groups(docs, join), "n_shingles", "component_id")
 
 
-def edited_families(seed: int) -> dict[int, str]:
-    """Texts edited from one another by about as much as decides a link, over a small vocabulary."""
-    rng, texts = random.Random(seed), []
-    for length in (1, 3, 6, 9, 14, 17, 30, 33, 60, 66, 130, 250):
-        family = [random_words(rng, length, vocabulary=12)]
-        for _ in range(25):
-            copy = list(rng.choice(family))
-            for _ in range(rng.randint(0, 1 + length // 15)):
-                start = rng.randrange(len(copy) + 1)
-                copy[start : start + rng.randint(0, 2)] = random_words(rng, rng.randint(0, 2), 12)
-            family.append(copy)
-        texts += map(" ".join, family)
-    rng.shuffle(texts)
-    return dict(enumerate(texts + ODD_TEXTS, -50))
-
-
 @pytest.mark.parametrize("threshold", ["0.3", "0.5", "0.8", "0.85", "0.95", "1"])
 def test_similar_sets_share_a_signature_within_each_others_reach(threshold):
     rng, ratio = np.random.default_rng(1), Fraction(threshold)
