@@ -5,13 +5,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm.alignment import align_tokens
 from fleetscope.llm.classifier import score_documents
 from fleetscope.llm.corpus import load, spread, vocabulary_file
 from fleetscope.llm.expressions import or_empty, words
 from fleetscope.llm.jaccard import JaccardJoin, near_duplicate_groups
 from fleetscope.llm.line_dedup import dedup_lines
+from fleetscope.llm.minhash import MinHash, minhash_groups
 from fleetscope.llm.mixing import Marginal, Mixture, vocabulary_topic, with_draws
 from fleetscope.llm.packing import pack_pieces, tokenize_pieces
+from fleetscope.llm.periodic_runs import find_periodic_runs, longest_run
 from fleetscope.llm.pii import DISCOVERED, FORMATS, find_personal_data
 from fleetscope.llm.quality_rules import apply_quality_rules
 from fleetscope.llm.sharding import Sharding, shard_documents
@@ -20,6 +23,7 @@ from fleetscope.sources.workspace import staged
 MIN_QUALITY_SCORE = 0.3
 N_TOPICS = 8
 PACKING_VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 LINE_DEDUP_SQL = (Path(__file__).parent / "sql/line_dedup.sql").read_text(encoding="utf-8")
 
@@ -109,6 +113,39 @@ def best_fit_packing(
     return pack_pieces(pieces.drop("ids"))
 
 
+def cross_tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every document's tokens in two vocabularies, and give a digest of its groups."""
+    files = [vocabulary_file(name, tokenizer_dir) for name in ALIGNED_VOCABULARIES]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("alignment", 256)).otherwise("")
+    aligned = align_tokens(load(spark, data_dir, "documents"), *files)
+    return aligned.withColumn("groups_sha256", digest).drop("alignment")
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one of the documents that share 80% of their four-word shingles, directly or in a chain."""
+    return minhash_groups(_documents(spark, data_dir), MinHash(width=4, threshold=0.8))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all runs and of the collapsed text."""
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    length, period = F.col("longest.length"), F.col("longest.period")
+    return (
+        find_periodic_runs(docs)
+        .withColumn("longest", longest_run("runs"))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+            F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def balanced_mixture(topic: Column | str, tokens: Column | str) -> Mixture:
     """Half of all tokens, with large sources damped strongly and languages and topics mildly."""
     marginals = [

@@ -1,6 +1,7 @@
 """Slow and plain versions of what the operators compute."""
 
 import hashlib
+import operator
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -137,3 +138,30 @@ def conversation_digests(turns: list[tuple]) -> dict[int, tuple]:
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         digests[conv_id] = (len(said), sha256(whole), len(trained), sha256(trained))
     return digests
+
+
+def periodic_runs(own: list, min_repeats: int = 4, min_words: int = 6) -> list[tuple]:
+    """The start, length and least period of every run, by trying each period at each place."""
+    least_periods = {}
+    for period in range(1, len(own) // min_repeats + 1):
+        agrees = bytes(map(operator.eq, own, own[period:]))
+        needed = max(min_words, min_repeats * period) - period
+        for stretch in re.finditer(b"\x01{%d,}" % needed, agrees):
+            least_periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    runs = [(*stretch, period) for stretch, period in least_periods.items()]
+    return sorted(runs, key=operator.itemgetter(0, 2))
+
+
+def collapsed(own: list[str], runs: list[tuple]) -> str:
+    dropped = {n for start, length, period in runs for n in range(start + period, start + length)}
+    return " ".join(word for n, word in enumerate(own) if n not in dropped)
+
+
+def run_report(own: list[str]) -> tuple:
+    """The number of runs, the longest with its exponent, and both digests."""
+    runs, longest = periodic_runs(own), [None] * 4
+    if runs:
+        start, length, period = max(runs, key=operator.itemgetter(1))
+        longest = [start, length, period, 1000 * length // period]
+    listed = "".join("%d,%d,%d\n" % run for run in runs)
+    return len(runs), *longest, sha256(listed), sha256(collapsed(own, runs))
