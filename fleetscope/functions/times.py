@@ -36,6 +36,11 @@ def floor_micros(value: Column, step: timedelta) -> Column:
     return value - F.pmod(value, F.lit(micros(step)))
 
 
+def floor_time(moment: datetime, width: timedelta) -> datetime:
+    """The start of the clock-aligned period that holds a moment."""
+    return as_utc(moment) - (as_utc(moment) - EPOCH) % width
+
+
 def bucket_start(ts: Column | str, width: timedelta) -> Column:
     """The start of the clock-aligned bucket that holds ``ts``."""
     return F.timestamp_micros(floor_micros(F.unix_micros(ts), width))

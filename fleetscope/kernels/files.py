@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 
-ENTRIES = "path string, is_folder boolean, modified_at timestamp"
+ENTRIES = "path string, is_folder boolean, modified_at timestamp, size_bytes bigint"
 
 _ENTRIES_PER_BATCH = 10_000
 _CHARS_PER_BATCH = 16 << 20
@@ -30,6 +30,7 @@ def expand_folders(
                 [entry.path for entry in found],
                 [entry.type == fs.FileType.Directory for entry in found],
                 [entry.mtime for entry in found],
+                [entry.size for entry in found],
             ]
             yield from pa.table(columns, schema=batch.schema).to_batches(_ENTRIES_PER_BATCH)
 

@@ -9,10 +9,12 @@ import pandas as pd
 # Per cell: number of points, mean time in seconds, mean value, centred sums of squares and
 # products, and mean time of day as a fraction.
 Cells = namedtuple("Cells", "n x y sxx sxy syy phase")
+# The weights, the residual spread, the weights' covariance at unit spread, and the penalties' row.
+Fit = namedtuple("Fit", "weights sigma covariance choice")
 
 HARMONICS = (1, 2, 3, 4)
+SECONDS_PER_DAY = 86_400
 
-_SECONDS_PER_DAY = 86_400
 # Where the trend may bend, with the history running from -1 to 0.
 _BENDS = np.arange(-27, -2) / 28
 _SHAPE_PENALTIES = np.logspace(-4, 2, 7)
@@ -40,13 +42,13 @@ _CYCLE_PENALTIES = _even_penalties(_SLOPE_PENALTIES[:1], 2 * len(HARMONICS))
 
 def solve_trends(cells: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
     """Level, slope and spread at the end of each series' piecewise-linear trend."""
-    fits = [_trend(_unpack(flat), start, end) for flat, start, end in zip(cells, first, last)]
+    fits = [_trend(unpack(flat), start, end) for flat, start, end in zip(cells, first, last)]
     return pd.DataFrame(fits, columns=["level", "slope", "sigma"])
 
 
 def solve_daily_cycles(cells: pd.Series) -> pd.DataFrame:
     """Each series' weights of 1, time, the sines and the cosines, and its spread."""
-    fits = [_daily_cycle(_unpack(flat)) for flat in cells]
+    fits = [_daily_cycle(unpack(flat)) for flat in cells]
     return pd.DataFrame(fits, columns=["weights", "sigma"])
 
 
@@ -57,11 +59,11 @@ def _trend(cells: Cells, first: float, last: float) -> tuple[float, float, float
     time = (cells.x - last) / span
     ones, before_bend = np.ones_like(time), np.minimum(time[:, None] - _BENDS, 0)
     # Straight pieces overshoot the end of a curve, so a daily wave is offered as well.
-    speed = 2 * np.pi * span / _SECONDS_PER_DAY
+    speed = 2 * np.pi * span / SECONDS_PER_DAY
     angle = speed * time
     basis = [ones, time, before_bend, np.cos(angle) - 1, np.sin(angle) - angle]
     slopes = [0 * ones, ones, before_bend < 0, -speed * np.sin(angle), speed * (np.cos(angle) - 1)]
-    weights, sigma, covariance = _ridge(
+    weights, sigma, covariance, _ = ridge(
         cells, np.column_stack(basis), np.column_stack(slopes) / span, _TREND_PENALTIES
     )
     return weights[0], weights[1] / span, sigma * np.sqrt(1 + covariance[0, 0])
@@ -73,14 +75,12 @@ def _daily_cycle(cells: Cells) -> tuple[np.ndarray, float]:
     # A cell holds the same minutes of several days, across which only the trend moves.
     slopes = np.zeros_like(basis)
     slopes[:, 1] = 1
-    weights, sigma, _ = _ridge(cells, basis, slopes, _CYCLE_PENALTIES)
+    weights, sigma, *_ = ridge(cells, basis, slopes, _CYCLE_PENALTIES)
     return weights, sigma
 
 
-def _ridge(
-    cells: Cells, basis: np.ndarray, slopes: np.ndarray, penalties: np.ndarray
-) -> tuple[np.ndarray, float, np.ndarray]:
-    """Fit all the points behind the cells; return weights, residual spread and unit covariance.
+def ridge(cells: Cells, basis: np.ndarray, slopes: np.ndarray, penalties: np.ndarray) -> Fit:
+    """Fit all the points behind the cells.
 
     ``basis`` holds each term's value at a cell's mean time, and ``slopes`` how fast it changes
     within the cell. Of the rows of ``penalties``, the one is taken that makes the series most
@@ -103,8 +103,9 @@ def _ridge(
 
     covariance = np.linalg.inv(systems[best])
     freedom = max(n_points - np.sum(covariance * gram), 1)
-    return weights[best], np.sqrt(residuals[best] / freedom), covariance
+    return Fit(weights[best], np.sqrt(residuals[best] / freedom), covariance, best)
 
 
-def _unpack(flat: np.ndarray) -> Cells:
+def unpack(flat: np.ndarray) -> Cells:
+    """Cells from their fields laid end to end."""
     return Cells(*np.reshape(flat, (-1, len(Cells._fields))).T)

@@ -1,25 +1,28 @@
-"""Additive forecast models, fitted per series: one for the next seconds, one for the next day.
+"""Additive forecast models, fitted per series: for the next seconds, the next day, and beyond.
 
 The form follows Taylor and Letham, "Forecasting at Scale", The American Statistician 72(1),
 2018, with a ridge penalty in place of the Bayesian fit, so that reruns agree. Spark first
-reduces a series to a few hundred cells of counts, means and centred sums, which hold all that
+reduces a series to a bounded number of cells of counts, means and centred sums, which hold all that
 least squares needs. Only those cells reach the solver, however long or busy the series is.
 """
 
 import math
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import MICROS_PER_SECOND, in_trailing, instant, micros
-from fleetscope.kernels import regression
+from fleetscope.functions.times import EPOCH, MICROS_PER_SECOND, in_trailing, instant, micros
+from fleetscope.kernels import outlook, regression
 from fleetscope.operators.ordered import Groups
 from fleetscope.sources.workspace import checkpointed
 
 _CELLS = 288
 _DAY = timedelta(days=1)
+_CYCLE_POINTS = 48
+_PER_STEP = ["step_no", "ds", "centre", "sigma"]
 
 
 def fit_trend(
@@ -31,24 +34,35 @@ def fit_trend(
     second at that time, and ``sigma``, the standard deviation of a new point around it.
     Cells and bends are laid over each series' own span, so all series get the same model.
     """
-    at = F.unix_micros("ts")
-    history = points.where(in_trailing("ts", as_of, lookback))
-    spans = history.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    # Against a checkpoint, Spark can split the join of a series that holds much of the data.
-    placed = history.join(checkpointed(spans.where("first < last")), list(keys))
-    cell = F.floor((at - F.col("first")) / (F.col("last") - F.col("first")) * _CELLS)
-    solve = F.pandas_udf(regression.solve_trends, "level double, slope double, sigma double")
-    span = _seconds_after(as_of, "first_ts"), _seconds_after(as_of, "last_ts")
-    return (
-        _cells(placed, keys, as_of, cell)
-        .where("n_points >= 3")
-        .withColumn("fit", solve("cells", *span))
-        .select(*keys, "n_points", "last_ts", "last_value", "fit.*")
+    placed = _with_progress(points.where(in_trailing("ts", as_of, lookback)), keys)
+    return _trends(_cells(placed, keys, as_of, F.floor(F.col("progress") * _CELLS)), keys, as_of)
+
+
+def fit_trend_to_sums(sums: DataFrame, keys: Sequence[str], as_of: datetime) -> DataFrame:
+    """Like ``fit_trend``, with rows of ``block_sums`` as the cells. ``last_value`` is a mean."""
+    size = F.col("size")
+    moments = regression.Cells(
+        n=size.cast("double"),
+        x=(F.col("home") - micros(as_of) + F.col("mean_x")) / MICROS_PER_SECOND,
+        y=F.col("mean_y"),
+        sxx=size * F.col("var_x") / MICROS_PER_SECOND**2,
+        sxy=size * F.col("covar") / MICROS_PER_SECOND,
+        syy=size * F.col("var_y"),
+        phase=F.pmod(F.col("home") + F.col("mean_x"), F.lit(micros(_DAY))) / micros(_DAY),
+    )
+    cells = sums.withColumns(
+        {
+            "cell": F.col("first_ts"),
+            "moments": F.array(*moments),
+            "n_points": size,
+            "last_value": F.col("mean_y"),
+        }
     )
+    return _trends(_per_series(cells, keys), keys, as_of)
 
 
 def predict_daily_cycle(
-    points: DataFrame, series: Groups, train_until: datetime, min_points: int = 48
+    points: DataFrame, series: Groups, train_until: datetime, min_points: int = _CYCLE_POINTS
 ) -> DataFrame:
     """Learn a linear trend and a daily cycle through ``train_until``; predict the later points.
 
@@ -58,10 +72,9 @@ def predict_daily_cycle(
     keys, phase = series.keys, _phase_of_day()
     training = points.where(F.col("ts") <= instant(train_until))
     cells = _cells(training, keys, train_until, F.floor(phase * _CELLS))
-    spans_two_days = F.unix_micros("last_ts") - F.unix_micros("first_ts") >= micros(2 * _DAY)
     solve = F.pandas_udf(regression.solve_daily_cycles, "weights array<double>, sigma double")
     models = (
-        cells.where((F.col("n_points") >= min_points) & spans_two_days)
+        cells.where(_shows_cycle(min_points))
         .select(*keys, F.col("n_points").alias("n_train"), solve("cells").alias("fit"))
         .select(*keys, "n_train", "fit.*")
     )
@@ -72,6 +85,57 @@ def predict_daily_cycle(
     return later.withColumn("prediction", prediction).drop("weights")
 
 
+def predict_far_ahead(
+    points: DataFrame, keys: Sequence[str], start: str, step: timedelta, steps: int
+) -> DataFrame:
+    """Learn a daily cycle and a trend that may shift and bend; predict the steps after ``start``.
+
+    That is one of the keys. Like ``predict_daily_cycle``, this needs 48 points that span two days.
+    Gives ``n_points`` and their ``history_mean``, and for each ``step_no`` its time ``ds``, the
+    ``centre``, and ``sigma``, the standard deviation of a point around it then.
+    """
+    stretch = F.least(F.floor(F.col("progress") * outlook.STRETCHES), F.lit(outlook.STRETCHES - 1))
+    cell = stretch * _CELLS + F.floor(_phase_of_day() * _CELLS)
+    numbers = F.sequence(F.lit(1).cast("bigint"), F.lit(steps))
+    origin = F.unix_micros(start)
+    times = F.transform(numbers, lambda number: F.timestamp_micros(origin + number * micros(step)))
+    seconds = partial(_seconds_after, EPOCH)
+    solve = F.pandas_udf(outlook.solve_outlooks, outlook.OUTLOOK)
+    return (
+        _cells(_with_progress(points, keys), keys, EPOCH, cell)
+        .where(_shows_cycle(_CYCLE_POINTS))
+        .withColumn("ds", times)
+        .withColumn("seconds", F.transform("ds", lambda ds: seconds(ds)))
+        .withColumn("fit", solve("cells", seconds("first_ts"), seconds("last_ts"), "seconds"))
+        .select(*keys, "n_points", numbers.cast("array<int>").alias("step_no"), "ds", "fit.*")
+        .select(*keys, "n_points", "history_mean", F.inline(F.arrays_zip(*_PER_STEP)))
+    )
+
+
+def _with_progress(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``progress``, from 0 at a series' first point to 1 at its last. Lone points go."""
+    at, first, last = F.unix_micros("ts"), F.col("first"), F.col("last")
+    spans = points.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    # Against a checkpoint, Spark can split the join of a series that holds much of the data.
+    placed = points.join(checkpointed(spans.where(first < last)), list(keys))
+    return placed.withColumn("progress", (at - first) / (last - first))
+
+
+def _shows_cycle(min_points: int) -> Column:
+    spans_two_days = F.unix_micros("last_ts") - F.unix_micros("first_ts") >= micros(2 * _DAY)
+    return (F.col("n_points") >= min_points) & spans_two_days
+
+
+def _trends(series: DataFrame, keys: Sequence[str], as_of: datetime) -> DataFrame:
+    solve = F.pandas_udf(regression.solve_trends, "level double, slope double, sigma double")
+    span = _seconds_after(as_of, "first_ts"), _seconds_after(as_of, "last_ts")
+    return (
+        series.where("n_points >= 3")
+        .withColumn("fit", solve("cells", *span))
+        .select(*keys, "n_points", "last_ts", "last_value", "fit.*")
+    )
+
+
 def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Column) -> DataFrame:
     """One row per series, with its ``cells`` flattened in the layout of ``regression.Cells``."""
     x, y, count = _seconds_after(origin), F.col("sample_value"), F.count("*")
@@ -84,18 +148,21 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
         syy=F.var_pop(y) * count,
         phase=F.avg(_phase_of_day()),
     )
+    cells = points.groupBy(*keys, cell.alias("cell")).agg(
+        F.array(*moments).alias("moments"),
+        count.alias("n_points"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max_by(y, "ts").alias("last_value"),
+    )
+    return _per_series(cells, keys)
+
+
+def _per_series(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("cell", "moments")))
+    # Cells are small but slow to solve, so their size must not decide the number of tasks.
     return (
-        points.groupBy(*keys, cell.alias("cell"))
-        .agg(
-            F.array(*moments).alias("moments"),
-            count.alias("n_points"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.max_by(y, "ts").alias("last_value"),
-        )
-        # Cells are small but slow to solve, so their size must not decide the number of tasks.
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, *keys)
+        cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys)
         .groupBy(*keys)
         .agg(
             F.flatten(in_order["moments"]).alias("cells"),
@@ -107,7 +174,7 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
     )
 
 
-def _seconds_after(origin: datetime, ts: str = "ts") -> Column:
+def _seconds_after(origin: datetime, ts: Column | str = "ts") -> Column:
     return (F.unix_micros(ts) - micros(origin)) / MICROS_PER_SECOND
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.logic import first_that_holds
-from fleetscope.functions.times import floor_micros, instant, micros
+from fleetscope.functions.times import floor_micros, floor_time, micros
+from fleetscope.operators.sums import block_sums
 from fleetscope.validation import require
 
 # Half the width of the central 80% of a normal distribution, in standard deviations.
@@ -49,6 +50,22 @@ class RollingModel:
         )
 
 
+@dataclass(frozen=True)
+class Earlier:
+    """Stands in for all points up to ``after``, when later ones up to ``through`` are fitted.
+
+    Attributes:
+        sums: Their ``block_sums``, in blocks of a ``width`` that divides the look-back.
+        edge: The points themselves, of those blocks in which a look-back of the fits begins.
+    """
+
+    sums: DataFrame
+    edge: DataFrame
+    width: timedelta
+    after: datetime
+    through: datetime
+
+
 def band(centre: Column, sigma: Column) -> dict[str, Column]:
     """A prediction and the bounds of its 80% band."""
     spread = BAND_SIGMAS * sigma
@@ -63,18 +80,15 @@ def side_of_band(actual: Column, lower: Column, upper: Column) -> Column:
 
 
 def rolling_bands(
-    points: DataFrame, keys: Sequence[str], model: RollingModel, since: datetime | None = None
+    points: DataFrame, keys: Sequence[str], model: RollingModel, earlier: Earlier | None = None
 ) -> DataFrame:
     """Add to every point the band that a fit at its time would have issued.
 
     ``n_points`` counts the points in ``(ts - lookback, ts]``. With at least three, ``yhat`` is
     their least-squares line at ``ts + horizon``; otherwise the band is null. Load cannot be
-    negative, so all three values are floored at 0. With ``since``, earlier points serve only as
-    history, and most of them are summed up without being sorted.
+    negative, so all three values are floored at 0.
     """
-    pieces = _pieces(points, keys, model.lookback)
-    if since is not None:
-        pieces = pieces.where(F.col("block") > micros(since - model.lookback / _BLOCKS))
+    pieces = _pieces(points, keys, model.lookback, earlier)
     fits = (
         _trailing_sums(pieces, keys)
         .selectExpr("*", "xx - x * x / n AS sxx", "xy - x * y / n AS sxy", "yy - y * y / n AS syy")
@@ -93,8 +107,7 @@ def rolling_bands(
         name: F.when(value < NEGLIGIBLE, 0.0).otherwise(value)
         for name, value in band(F.col("centre"), F.col("sigma")).items()
     }
-    bands = fits.withColumns(floored).drop("centre", "sigma")
-    return bands if since is None else bands.where(F.col("ts") >= instant(since))
+    return fits.withColumns(floored).drop("centre", "sigma")
 
 
 def with_latest_before(
@@ -121,59 +134,71 @@ def with_latest_before(
     )
 
 
-def _pieces(points: DataFrame, keys: Sequence[str], lookback: timedelta) -> DataFrame:
+def _pieces(
+    points: DataFrame, keys: Sequence[str], lookback: timedelta, earlier: Earlier | None
+) -> DataFrame:
     """For each ``block``, everything that the look-back of one of its points can hold.
 
     A piece is a single point or a whole block: a count, means and centred sums, with time counted
     in microseconds from the start of ``block``. A block's own points join the look-back at their
     time ``until``; the earlier pieces leave it then.
     """
-    span, width = micros(lookback), micros(lookback / _BLOCKS)
-    placed = points.selectExpr(
-        *keys,
-        f"pmod(unix_micros(ts), {width}) AS x",
-        f"unix_micros(ts) - pmod(unix_micros(ts), {width}) AS home",
-        "sample_value AS y",
-    )
-    single_points = placed.selectExpr("*", f"explode(array(0, {span})) AS delay").selectExpr(
-        *keys,
-        "home + delay AS block",
-        "delay = 0 AS is_own",
-        "home + delay + x AS until",
-        "1 AS size",
-        "x - delay AS mean_x",
-        "y AS mean_y",
-        "0 AS var_x",
-        "0 AS covar",
-        "0 AS var_y",
+    block = earlier.width if earlier else lookback / _BLOCKS
+    span, width = micros(lookback), micros(block)
+    own = _single_points(points, keys, width, [0, span])
+    sums = block_sums(points, keys, block)
+    following, last_whole = F.col("home") + width, F.col("home") + span - width
+    if not earlier:
+        return own.unionByName(_whole_blocks(sums, keys, width, following, last_whole))
+
+    first = F.greatest("home", F.lit(micros(floor_time(earlier.after, block))))
+    last = F.least(last_whole, F.lit(micros(earlier.through)))
+    return (
+        own.unionByName(_whole_blocks(sums, keys, width, following, last))
+        .unionByName(_whole_blocks(earlier.sums, keys, width, first, last))
+        .unionByName(_single_points(earlier.edge, keys, width, [span]))
     )
-    moments = [
-        "count(*) AS size",
-        "avg(x) AS mean_x",
-        # Rounding could carry the mean of equal values away from them.
-        "least(greatest(avg(y), min(y)), max(y)) AS mean_y",
-        "var_pop(x) AS var_x",
-        "covar_pop(x, y) AS covar",
-        "var_pop(y) AS var_y",
-    ]
-    whole_blocks = (
-        placed.groupBy(*keys, "home")
-        .agg(*map(F.expr, moments))
-        .selectExpr("*", f"explode(sequence({width}L, {span - width}L, {width}L)) AS delay")
+
+
+def _single_points(
+    points: DataFrame, keys: Sequence[str], width: int, delays: list[int]
+) -> DataFrame:
+    """Each point as a piece of the blocks that lie so many microseconds after its own."""
+    return (
+        points.selectExpr("*", f"pmod(unix_micros(ts), {width}) AS x")
+        .withColumn("delay", F.explode(F.lit(delays)))
         .selectExpr(
             *keys,
-            "home + delay AS block",
-            "false AS is_own",
-            f"home + delay + {width} AS until",
-            "size",
-            "mean_x - delay AS mean_x",
-            "mean_y",
-            "var_x",
-            "covar",
-            "var_y",
+            "unix_micros(ts) - x + delay AS block",
+            "delay = 0 AS is_own",
+            "unix_micros(ts) + delay AS until",
+            "1 AS size",
+            "x - delay AS mean_x",
+            "sample_value AS mean_y",
+            "0 AS var_x",
+            "0 AS covar",
+            "0 AS var_y",
         )
     )
-    return single_points.unionByName(whole_blocks)
+
+
+def _whole_blocks(
+    sums: DataFrame, keys: Sequence[str], width: int, first: Column, last: Column
+) -> DataFrame:
+    """Each block's sums as a piece of the blocks from ``first`` through ``last``."""
+    blocks = F.when(first <= last, F.sequence(first, last, F.lit(width)))
+    return sums.withColumn("block", F.explode(blocks)).selectExpr(
+        *keys,
+        "block",
+        "false AS is_own",
+        f"block + {width} AS until",
+        "size",
+        "mean_x - (block - home) AS mean_x",
+        "mean_y",
+        "var_x",
+        "covar",
+        "var_y",
+    )
 
 
 def _trailing_sums(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from fleetscope.functions.times import MICROS_PER_SECOND, instant, micros
 from fleetscope.operators.ordered import Groups
 from fleetscope.plans.maintenance.command_log import last_good_checks
 from fleetscope.plans.maintenance.databases import candidates
-from fleetscope.sources.folders import list_files
+from fleetscope.sources.raw import list_files
 from fleetscope.sources.store import publish
 from fleetscope.sources.tables import DATABASE, load
 from fleetscope.sources.workspace import checkpointed

@@ -2,14 +2,10 @@
 
 from collections.abc import Sequence
 from contextlib import closing
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.names import matches_wildcard
-from fleetscope.functions.times import instant
-
 
 class FileSystem:
     """The file system that a path lies on."""
@@ -50,6 +46,11 @@ class FileSystem:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return self._apache.commons.io.IOUtils.toString(stream, "UTF-8")
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which must not exist yet."""
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
     def total_bytes(self, path: str) -> int:
         """The size of a file, or of all files below a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
@@ -59,24 +60,12 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
 
 
-def list_files(
-    spark: SparkSession, folder: str, wildcard: str, modified_after: datetime
-) -> DataFrame:
-    """The non-empty files at any depth whose path matches and that changed after a time.
-
-    The content column is never selected, so no file is opened.
-    """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
-        F.col("path").alias("file_path"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    )
-    is_recent = F.col("modified_at") > instant(modified_after)
-    return files.where(is_recent & matches_wildcard("file_path", wildcard))
+def file_versions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path`` of each file of some tables, and a ``version`` that changes with the file."""
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.select(F.xxhash64("path", "length", "modificationTime").alias("version"), "path")
 
 
 def files_version(spark: SparkSession, paths: Sequence[str]) -> int:
     """A number that changes when a file at or below these paths is added, changed or removed."""
-    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return file_versions(spark, paths).agg(F.bit_xor("version")).first()[0] or 0

@@ -9,11 +9,15 @@ under one and then rename it.
 Spark's file sources skip empty files and list on one machine, so tasks list and read instead.
 """
 
+from datetime import datetime
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.functions.names import matches_wildcard
+from fleetscope.functions.times import instant
 from fleetscope.kernels.files import ENTRIES, expand_folders, with_bodies
 from fleetscope.sources.folders import FileSystem
 
@@ -22,18 +26,23 @@ LISTING = "landing_id bigint, kind string, origin string, landed_at timestamp, p
 _LEVELS_DEALT_OUT = 2
 
 
-def list_raw_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth whose name matches a wildcard, as ``LISTING``. None is opened."""
-    uri = FileSystem(spark, folder).uri(folder)
+def list_files(
+    spark: SparkSession, folder: str, wildcard: str, modified_after: datetime
+) -> DataFrame:
+    """The files at any depth whose path matches and that changed after a time. None is opened."""
+    path = F.concat(F.lit(f"{unquote(FileSystem(spark, folder).uri(folder))}/"), "path")
+    files = _walk(spark, folder).select(
+        path.alias("file_path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "modified_at",
+        "size_bytes",
+    )
+    is_recent = F.col("modified_at") > instant(modified_after)
+    return files.where(is_recent & matches_wildcard("file_path", wildcard))
 
-    def expanded(entries: DataFrame, recursive: bool) -> DataFrame:
-        return entries.mapInArrow(lambda batches: expand_folders(batches, uri, recursive), ENTRIES)
 
-    entries = spark.sql("SELECT '' AS path, true AS is_folder, timestamp(NULL) AS modified_at")
-    for _ in range(_LEVELS_DEALT_OUT):
-        entries = _dealt_out(expanded(entries, recursive=False))
-    is_wanted = matches_wildcard(F.substring_index("path", "/", -1), pattern)
-    is_hidden = F.col("path").rlike("(^|/)[._]")
+def list_raw_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files at any depth whose name matches a wildcard, as ``LISTING``. None is opened."""
     last_folder = F.regexp_extract("path", "([^/]*)/[^/]*$", 1)
     fields = {
         "landing_id": F.coalesce(_stated("landing_id").try_cast("bigint"), F.xxhash64("path")),
@@ -41,8 +50,8 @@ def list_raw_files(spark: SparkSession, folder: str, pattern: str = "*") -> Data
         "origin": F.coalesce(_stated("origin"), last_folder),
         "landed_at": F.coalesce(_stated("landed_at").try_cast("timestamp"), "modified_at"),
     }
-    files = expanded(entries, recursive=True).where(~F.col("is_folder") & is_wanted & ~is_hidden)
-    return files.withColumns(fields).select(*fields, "path")
+    is_wanted = matches_wildcard(F.substring_index("path", "/", -1), pattern)
+    return _walk(spark, folder).where(is_wanted).withColumns(fields).select(*fields, "path")
 
 
 def read_raw_files(listed: DataFrame, folder: str) -> DataFrame:
@@ -52,6 +61,20 @@ def read_raw_files(listed: DataFrame, folder: str) -> DataFrame:
     return files.mapInArrow(lambda rows: with_bodies(rows, uri), schema).drop("path")
 
 
+def _walk(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``ENTRIES`` of all files that are not hidden. Subfolders are dealt out among tasks."""
+    uri = FileSystem(spark, folder).uri(folder)
+
+    def expanded(entries: DataFrame, recursive: bool) -> DataFrame:
+        return entries.mapInArrow(lambda batches: expand_folders(batches, uri, recursive), ENTRIES)
+
+    entries = spark.sql("SELECT '' AS path, true AS is_folder").to(StructType.fromDDL(ENTRIES))
+    for _ in range(_LEVELS_DEALT_OUT):
+        entries = _dealt_out(expanded(entries, recursive=False))
+    is_hidden = F.col("path").rlike("(^|/)[._]")
+    return expanded(entries, recursive=True).where(~F.col("is_folder") & ~is_hidden)
+
+
 def _stated(field: str) -> Column:
     values = F.regexp_extract_all("path", F.lit(f"(?:^|[/,]){field}=([^/,]*)"))
     return F.try_url_decode(F.replace(F.get(values, 0), F.lit("+"), F.lit("%2B")))

@@ -9,8 +9,10 @@ one writer at a time.
 import json
 import uuid
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import cached_property, partial
 from itertools import islice, takewhile
 
@@ -23,11 +25,14 @@ from fleetscope.sources.workspace import output_dir, together
 
 # The shelf width that puts a thousand numbered parts or versions on each shelf.
 THOUSANDS = 7
+# The shelf width that puts the timed parts of a day on one shelf.
+DAILY = len("yyyymmdd")
 
 _PREFIX = "write="
 _SHELF_PREFIX = "shelf="
 _COMPLETE = "_SUCCESS"
 _EXPIRED = "_EXPIRED"
+_NOTE = "_NOTE"
 _AFTER_ALL_KEYS = "~"
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", "lineSep": "\n"}
 
@@ -59,6 +64,10 @@ class _StoredTable(ABC):
         """The table's rows. Reading a table that was never written needs its schema."""
         return self._read(self.live_folders())
 
+    def read_paths(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        return self._read(list(paths))
+
     def unused_folders(self) -> list[str]:
         """Folders that are no longer read: replaced, expired, or left by a stopped write."""
         live = set(self.live_folders())
@@ -93,13 +102,20 @@ class _StoredTable(ABC):
     def _marked(self, folder: str, marker: str) -> bool:
         return self._files.exists(f"{folder}/{marker}")
 
-    def _write(self, key: str, rows: DataFrame, check: Check | None = None) -> str:
+    def _below(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._files.child_names(write) if "=" in name]
+
+    def _write(
+        self, key: str, rows: DataFrame, check: Check | None = None, note: str | None = None
+    ) -> str:
         folder = f"{self._shelf(key)}/{_PREFIX}{key}~{uuid.uuid4().hex[:8]}"
         rows.write.options(**_WRITE_OPTIONS, **self.write_options).save(
             folder, format=self.file_format, partitionBy=list(self.partition_by) or None
         )
         if check:
             check(self._read([folder], rows.schema))
+        if note is not None:
+            self._files.write_text(f"{folder}/{_NOTE}", note)
         self._files.touch(f"{folder}/{_COMPLETE}")
         return folder
 
@@ -143,18 +159,31 @@ class GrowingTable(_StoredTable):
 
     def live_folders(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> list[str]:
         """The folders of the unexpired parts with names from ``first`` to ``last``."""
-        folders = dict(self._complete(first, last)).values()
-        return sorted(folder for folder in folders if not self._marked(folder, _EXPIRED))
+        return list(self._live(first, last).values())
+
+    def parts(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> list[str]:
+        """The names of those parts, in order."""
+        return list(self._live(first, last))
+
+    def partition_folders(self, first: str = "") -> list[tuple[str, str, str]]:
+        """Part, partition value and folder of every partition in the parts from ``first`` on."""
+        live = self._live(first, _AFTER_ALL_KEYS).items()
+        return [(key, _partition_of(own), own) for key, write in live for own in self._below(write)]
 
     def last_part(self) -> str | None:
         """The greatest name of a complete part."""
         return next((key for key, _ in self._complete()), None)
 
-    def add(self, part: str, rows: DataFrame) -> DataFrame:
+    def add(self, part: str, rows: DataFrame, note: str | None = None) -> DataFrame:
         """Store ``rows`` under a name, unless that part is there already; read the part back."""
-        folder = dict(self._complete(part, part)).get(part) or self._write(part, rows)
+        folder = dict(self._complete(part, part)).get(part) or self._write(part, rows, note=note)
         return self._read([folder], rows.schema)
 
+    def note(self, part: str) -> str | None:
+        """The note that a part was added with; none if there is no such part."""
+        folder = dict(self._complete(part, part)).get(part)
+        return folder and self._files.read_text(f"{folder}/{_NOTE}")
+
     def read_parts(self, first: str = "", last: str = _AFTER_ALL_KEYS) -> DataFrame:
         """The rows of the parts with names from ``first`` to ``last``."""
         return self._read(self.live_folders(first, last))
@@ -166,6 +195,10 @@ class GrowingTable(_StoredTable):
         for folder in reversed(still_live):
             self._files.touch(f"{folder}/{_EXPIRED}")
 
+    def _live(self, first: str, last: str) -> dict[str, str]:
+        complete = sorted(dict(self._complete(first, last)).items())
+        return {part: folder for part, folder in complete if not self._marked(folder, _EXPIRED)}
+
 
 class PartitionedTable(_StoredTable):
     """A table whose partitions are replaced singly, while all others stay unread and unwritten.
@@ -189,9 +222,13 @@ class PartitionedTable(_StoredTable):
             own for _, write in self._attempts() for own in self._below(write) if own not in live
         ]
 
+    def n_writes(self) -> Counter[str]:
+        """For each partition that holds rows, how many changes have added to it."""
+        return Counter(map(_partition_of, self._state["folders"]))
+
     def partitions(self) -> set[str]:
         """The values, as text, of the partitions that hold rows."""
-        return set(map(_partition_of, self._state["folders"]))
+        return set(self.n_writes())
 
     def note(self, name: str) -> str | None:
         """What the last ``change`` that gave this note said."""
@@ -201,12 +238,23 @@ class PartitionedTable(_StoredTable):
         """The rows of the named partitions."""
         return self._read(self.live_folders(partitions))
 
-    def change(self, add: DataFrame | None, drop: Collection[str] = (), **notes: str) -> None:
-        """In one step, drop the rows that some partitions have now, add rows, and keep notes."""
+    def change(
+        self,
+        add: DataFrame | None,
+        drop: Collection[str] = (),
+        rebalance: bool = True,
+        check: Check | None = None,
+        **notes: str,
+    ) -> None:
+        """In one step, drop the rows that some partitions have now, add rows, and keep notes.
+
+        Rebalancing gives a small partition one file, and a large one as many as it needs. ``check``
+        gets the written rows first. If it raises, nothing changes.
+        """
         folders = [own for own in self._state["folders"] if _partition_of(own) not in drop]
         if add is not None:
-            # Rebalancing gives a small partition one file, and a large one as many as it needs.
-            written = self._write("data", add.hint("rebalance", *self.partition_by))
+            rows = add.hint("rebalance", *self.partition_by) if rebalance else add
+            written = self._write("data", rows, check)
             folders += [own.removeprefix(f"{self.root}/") for own in self._below(written)]
         state = {"folders": folders, "notes": self._state["notes"] | notes}
         self._manifest.publish(self.spark.sql("SELECT :text AS value", {"text": json.dumps(state)}))
@@ -222,9 +270,6 @@ class PartitionedTable(_StoredTable):
             return {"folders": [], "notes": {}}
         return json.loads(self._manifest.read().first().value)
 
-    def _below(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._files.child_names(write) if "=" in name]
-
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -235,19 +280,29 @@ def numbered_part(number: int) -> str:
     return f"{number:010d}"
 
 
+def timed_part(moment: datetime) -> str:
+    """A name for a part that sorts like its UTC time."""
+    return f"{moment.year:04d}{moment:%m%dT%H%M%S.%f}"
+
+
 def load_each_once(
-    ledger: GrowingTable, offered: DataFrame, key: str, store: Callable[[str, DataFrame], object]
+    ledger: GrowingTable,
+    offered: DataFrame,
+    key: str,
+    store: Callable[[str, DataFrame], object],
+    even_if_none: bool = False,
 ) -> None:
     """Have ``store`` load those ``offered`` files whose ``key`` the ledger does not hold yet.
 
     They are first entered as a new part, numbered from 1. ``store`` gets its name and rows, and
     must add its own tables' parts under that name. It is also given the last earlier part again,
-    which finishes a load that was stopped and otherwise does nothing.
+    which finishes a load that was stopped and otherwise does nothing. With ``even_if_none``, a load
+    without new files takes a number too.
     """
     if last := ledger.last_part():
         store(last, ledger.read_parts(last))
         offered = offered.join(ledger.read(), key, "left_anti")
-        if offered.isEmpty():
+        if not even_if_none and offered.isEmpty():
             return
     part = numbered_part(int(last or 0) + 1)
     store(part, ledger.add(part, offered))

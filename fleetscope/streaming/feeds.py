@@ -1,17 +1,19 @@
-"""Arriving files as streams, and the watermarks that say when a time is settled.
+"""Arriving files as streams, and the clocks and watermarks that say when a time is settled.
 
 Files should appear in the order in which their rows were received. A row is on time if it was
 received at most ``MAX_DELAY`` after its own ``ts``. That is a property of the row alone, so the
 results of a job do not depend on where its batches were cut or when it was restarted.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.functions.times import instant, shifted
+from fleetscope.functions.logic import first_that_holds, is_true
+from fleetscope.functions.times import EPOCH, from_micros, instant, shifted
 from fleetscope.sources.folders import FileSystem
 from fleetscope.sources.tables import SCHEMAS
 
@@ -29,6 +31,55 @@ class Feed:
     rows: DataFrame
     ending: DataFrame
 
+    def with_ending(self) -> DataFrame:
+        """The rows, and at last one that is null but for the flag ``has_ended``."""
+        flag = self.ending.select(F.lit(True).alias("has_ended"))
+        rows = self.rows.withColumn("has_ended", F.lit(False))
+        return rows.unionByName(flag, allowMissingColumns=True)
+
+
+@dataclass(frozen=True)
+class Clock:
+    """How far a feed has come, judged by its own rows.
+
+    Attributes:
+        received: The latest arrival.
+        newest: The latest time of a usable row.
+        settled: No on-time row can still come for a time up to this. It follows the slower of the
+            other two, so one server whose clock runs ahead cannot make the others' rows late.
+    """
+
+    received: datetime = EPOCH
+    newest: datetime = EPOCH
+    settled: datetime = EPOCH
+
+    @classmethod
+    def from_note(cls, note: str | None) -> "Clock":
+        """The clock that an earlier batch noted; without a note, that of a new feed."""
+        return cls(*map(datetime.fromisoformat, (note or "").split()))
+
+    @property
+    def note(self) -> str:
+        """The clock as text."""
+        return " ".join(time.isoformat() for time in (self.received, self.newest, self.settled))
+
+    def advanced(self, rows: DataFrame, is_usable: Column) -> "Clock":
+        """The clock after a batch of ``Feed.with_ending``. The end settles all that has come."""
+        received, newest, has_ended = rows.agg(
+            F.unix_micros(F.greatest(F.max("received_at"), instant(self.received))),
+            F.unix_micros(F.greatest(F.max(F.when(is_usable, F.col("ts"))), instant(self.newest))),
+            F.bool_or("has_ended"),
+        ).first()
+        received, newest = from_micros(received), from_micros(newest)
+        settled = newest if has_ended else min(received, newest) - MAX_DELAY - _MARGIN
+        return Clock(received, newest, max(settled, self.settled))
+
+    def reason_to_set_aside(self, own_reasons: Mapping[str, Column] | None = None) -> Column:
+        """Why a row that arrives now cannot be used; null if it can."""
+        is_behind = F.col("ts") <= instant(self.settled)
+        reasons = {"late": ~is_true(is_on_time()), **(own_reasons or {})}
+        return first_that_holds(reasons | {"landed after its time was settled": is_behind})
+
 
 def read_feed(
     spark: SparkSession, inbox: str, table: str, ending_dir: str, files_per_batch: int | None = None

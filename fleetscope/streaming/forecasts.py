@@ -1,11 +1,12 @@
 """The monitoring loop: score each sample against the last band, refit, and publish the new band.
 
-The stream's own state holds only the samples whose time is not yet settled. Settled batches
-follow one another in time, and each is stored as one part named after its newest sample. That
-makes a repeated batch harmless. Refits never read those parts: the forecast metric's look-back is
-carried from batch to batch in a few folders of its own.
+Settled batches follow one another in time, and each is stored as one part named after its newest
+sample. That makes a repeated batch harmless. Refits never read those parts: they build on the sums
+that ``history`` keeps from batch to batch, and give the bands of one fit over all samples, wherever
+the batches were cut.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -16,32 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetscope.defaults import CPU_METRIC
 from fleetscope.functions.labels import requoted_labels
 from fleetscope.functions.times import bucket_start, from_micros, instant, micros
-from fleetscope.operators.models import fit_trend
+from fleetscope.operators.models import fit_trend_to_sums
 from fleetscope.operators.ranking import latest
-from fleetscope.operators.rolling import (
-    BAND,
-    RollingModel,
-    rolling_bands,
-    side_of_band,
-    with_latest_before,
-)
+from fleetscope.operators.rolling import BAND, RollingModel, side_of_band, with_latest_before
 from fleetscope.operators.series import SERIES
+from fleetscope.operators.sums import block_sums
 from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, band_as_gauges, extend_trend
 from fleetscope.plans.metrics.series import gauge_name
 from fleetscope.sources.gauges import publish_gauges, read_gauges
-from fleetscope.sources.store import GrowingTable
-from fleetscope.sources.workspace import together
+from fleetscope.sources.store import DAILY, GrowingTable, timed_part
+from fleetscope.sources.workspace import cached, together
 from fleetscope.streaming.feeds import Feed
-from fleetscope.streaming.metrics import (
-    accepted_samples,
-    collect_each_batch,
-    first_deliveries,
-    settled_points,
-)
-from fleetscope.streaming.sinks import Batch, Sink
+from fleetscope.streaming.history import History, kept_sums
+from fleetscope.streaming.metrics import Settled, settle_each_batch
+from fleetscope.streaming.sinks import Sink
 from fleetscope.validation import require
 
 RETENTION = timedelta(days=60)
+HISTORY = "forecast_history"
 
 _SCORES = """
     instance_id bigint, labels string, ts timestamp, actual double, yhat_lower double,
@@ -49,18 +42,18 @@ _SCORES = """
     issued struct<yhat: double, yhat_lower: double, yhat_upper: double>
 """
 _STORE = "instance_id bigint, metric string, labels string, ts timestamp, sample_value double"
-# Parts are named after a time, so this gives each day a shelf.
-_DAILY = len("yyyymmdd")
+# The newest points decide where a trend ends, so they are summed up in far finer cells.
+_UNSETTLED_CELL = timedelta(seconds=30)
 
 
 def scores_table(spark: SparkSession, out_dir: str) -> GrowingTable:
     """Each scored sample, with the band it was held against and the band ``issued`` at it."""
-    return GrowingTable(spark, f"{out_dir}/forecast_scores", _SCORES, shelf_width=_DAILY)
+    return GrowingTable(spark, f"{out_dir}/forecast_scores", _SCORES, shelf_width=DAILY)
 
 
 def metric_store(spark: SparkSession, out_dir: str) -> GrowingTable:
     """The samples that the monitoring loop collected, and its forecasts as further metrics."""
-    return GrowingTable(spark, f"{out_dir}/metric_store", _STORE, shelf_width=_DAILY)
+    return GrowingTable(spark, f"{out_dir}/metric_store", _STORE, shelf_width=DAILY)
 
 
 def retained_samples(
@@ -73,14 +66,24 @@ def retained_samples(
     return store.read().where(F.col("ts") >= instant(datetime.fromisoformat(newest) - retention))
 
 
-def score(points: DataFrame, model: RollingModel, since: datetime) -> DataFrame:
-    """Hold each point from ``since`` on against the band issued at the point before it."""
-    bands = rolling_bands(points, SERIES_OF_METRIC, model, since - model.max_band_age)
+def recent_trends(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each series' mean and slope in every block of its look-back, from the kept sums alone."""
+    return kept_sums(spark, f"{out_dir}/{HISTORY}").select(
+        *SERIES_OF_METRIC,
+        F.timestamp_micros("home").alias("block_start"),
+        F.col("size").alias("n_points"),
+        F.col("mean_y").alias("mean_value"),
+        (F.try_divide("covar", "var_x") * micros(timedelta(hours=1))).alias("slope_per_hour"),
+    )
+
+
+def score(bands: DataFrame, max_band_age: timedelta) -> DataFrame:
+    """Hold each row that has a ``sample_value`` against the band issued at the row before it."""
     lower, upper = F.col("earlier.value.yhat_lower"), F.col("earlier.value.yhat_upper")
     is_outside = side_of_band(F.col("sample_value"), lower, upper).isNotNull()
     return (
-        with_latest_before(bands, SERIES_OF_METRIC, F.struct(BAND), model.max_band_age)
-        .where(F.col("ts") >= instant(since))
+        with_latest_before(bands, SERIES_OF_METRIC, F.struct(BAND), max_band_age)
+        .where("sample_value IS NOT NULL")
         .select(
             *SERIES_OF_METRIC,
             "ts",
@@ -93,16 +96,13 @@ def score(points: DataFrame, model: RollingModel, since: datetime) -> DataFrame:
     )
 
 
-def periodic_forecasts(
-    points: DataFrame, metric: str, model: RollingModel, every: timedelta, since: datetime
-) -> DataFrame:
-    """A refit at each series' first point in every period, as three gauge samples at its time."""
-    bands = rolling_bands(points, SERIES_OF_METRIC, model, since - every)
+def periodic_forecasts(bands: DataFrame, metric: str, every: timedelta) -> DataFrame:
+    """The band at each series' first point in every period, as three gauge samples at its time."""
     period = bucket_start("ts", every)
     refits = with_latest_before(bands, SERIES_OF_METRIC, period, every).where(
         ~period.eqNullSafe(F.col("earlier.value"))
         & F.col("yhat").isNotNull()
-        & (F.col("ts") >= instant(since))
+        & F.col("sample_value").isNotNull()
     )
     gauges = band_as_gauges(refits.drop("sample_value"), metric)
     as_samples = gauges.withColumnsRenamed({"gauge": "metric", "gauge_value": "sample_value"})
@@ -112,19 +112,26 @@ def periodic_forecasts(
 def start_scoring(
     samples: Feed, sink: Sink, metric: str = CPU_METRIC, model: RollingModel = RollingModel()
 ) -> list[StreamingQuery]:
-    """Append each sample's verdict to ``forecast_scores``, and keep ``forecast_gauges`` current."""
-    accepted = accepted_samples(samples.rows.where(F.col("metric") == metric))
-
-    def handle(settled: Batch) -> None:
-        points = _recent(settled, sink, settled.rows, model.lookback + model.max_band_age)
-        if span := _time_span(settled.rows, "ts"):
-            first, last = span
-            scores = scores_table(points.sparkSession, sink.out_dir)
-            scored = scores.add(_part(last), score(points, model, first))
+    """Append each sample's verdict to ``forecast_scores``, and keep ``forecast_gauges`` current.
+
+    Late and unusable samples of the metric go to ``rejected_samples``. The look-back is fixed at
+    the job's first start.
+    """
+
+    def publish(bands: DataFrame, newest: datetime | None) -> None:
+        if newest:
+            scores = scores_table(bands.sparkSession, sink.out_dir)
+            scored = scores.add(timed_part(newest), score(bands, model.max_band_age))
             _update_gauges(scored, metric, sink.path("forecast_gauges"))
 
-    settled_stream = settled_points(accepted, samples, SERIES_OF_METRIC)
-    return [sink.each_batch(settled_stream, "forecast_scores", handle)]
+    def handle(settled: Settled) -> None:
+        history = History(settled, sink.path(HISTORY), model, model.max_band_age)
+        with cached(history.bands(settled.rows)) as bands:
+            scoring = partial(publish, history.after_last_points(bands), _newest(bands))
+            together(bands.sparkSession, [scoring, partial(history.extend, bands)])
+
+    of_metric = replace(samples, rows=samples.rows.where(F.col("metric") == metric))
+    return [settle_each_batch(of_metric, sink, "forecast_scores", handle)]
 
 
 def start_monitoring(
@@ -148,50 +155,40 @@ def start_monitoring(
             "retention must cover the look-back": retention >= model.lookback + refit_every,
         }
     )
+    is_forecast = F.col("metric") == metric
 
-    def store_settled(settled: DataFrame, points: DataFrame) -> None:
-        if span := _time_span(settled, "ts"):
-            first, last = span
-            known = points.where(F.col("ts") <= instant(last))
-            refits = periodic_forecasts(known, metric, model, refit_every, first)
+    def store_settled(settled: DataFrame, bands: DataFrame, newest: datetime | None) -> None:
+        if newest:
+            refits = periodic_forecasts(bands, metric, refit_every)
             rows = settled.drop("received_at").unionByName(refits)
             store = metric_store(settled.sparkSession, sink.out_dir)
-            store.add(_part(last), rows.where(F.col("ts") >= instant(last - retention)))
-            store.expire_before(_part(last - retention))
-
-    def publish_current(arrived: DataFrame, points: DataFrame) -> None:
-        if span := _time_span(arrived, "received_at"):
-            fits = fit_trend(points, SERIES_OF_METRIC, span[1], model.lookback)
-            bands = extend_trend(fits, F.lit(micros(model.horizon)))
-            publish_gauges(_named_gauges(bands, metric), sink.path("forecast_gauges"))
-
-    def handle(settled: Batch, deliveries: DataFrame) -> None:
-        arrived = deliveries.where(F.col("metric") == metric).select(
-            *SERIES_OF_METRIC, "ts", "sample_value", "received_at"
-        )
-        recent = _recent(settled, sink, arrived, model.lookback + refit_every)
-        points = first_deliveries(recent, SERIES_OF_METRIC).drop("received_at")
-        steps = [
-            partial(store_settled, settled.rows, points), partial(publish_current, arrived, points)
-        ]
-        together(points.sparkSession, steps)
-
-    return [collect_each_batch(samples, sink, "metric_store", handle)]
-
-
-def _recent(batch: Batch, sink: Sink, new: DataFrame, reach: timedelta) -> DataFrame:
-    """The new rows, and the earlier ones that a fit at any unsettled time can reach back to."""
-    is_needed = F.col("ts") >= instant(batch.settled - reach)
-    return batch.carry(sink.path("recent_points"), new, is_needed).where(is_needed)
-
-
-def _time_span(rows: DataFrame, time: str) -> tuple[datetime, datetime] | None:
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    return None if first is None else (from_micros(first), from_micros(last))
-
-
-def _part(newest: datetime) -> str:
-    return f"{newest.year:04d}{newest:%m%dT%H%M%S.%f}"
+            store.add(timed_part(newest), rows.where(F.col("ts") >= instant(newest - retention)))
+            store.expire_before(timed_part(newest - retention))
+
+    def extend_and_publish(history: History, bands: DataFrame, settled: Settled) -> None:
+        sums = history.extend(bands)
+        if now := settled.received:
+            newest = settled.unsettled.where(is_forecast & (F.col("ts") <= instant(now)))
+            cells = block_sums(newest, SERIES_OF_METRIC, _UNSETTLED_CELL).union(sums.drop(*BAND))
+            fits = fit_trend_to_sums(cells, SERIES_OF_METRIC, now)
+            current = extend_trend(fits, F.lit(micros(model.horizon)))
+            publish_gauges(_named_gauges(current, metric), sink.path("forecast_gauges"))
+
+    def handle(settled: Settled) -> None:
+        history = History(settled, sink.path(HISTORY), model, refit_every)
+        with cached(settled.rows) as rows, cached(history.bands(rows.where(is_forecast))) as bands:
+            steps = [
+                partial(store_settled, rows, history.after_last_points(bands), _newest(rows)),
+                partial(extend_and_publish, history, bands, settled),
+            ]
+            together(rows.sparkSession, steps)
+
+    return [settle_each_batch(samples, sink, "metric_store", handle)]
+
+
+def _newest(rows: DataFrame) -> datetime | None:
+    [newest] = rows.agg(F.unix_micros(F.max("ts"))).first()
+    return None if newest is None else from_micros(newest)
 
 
 def _named_gauges(bands: DataFrame, metric: str) -> DataFrame:

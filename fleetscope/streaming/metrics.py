@@ -1,8 +1,8 @@
 """Collecting metric samples, and windowed figures over them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +10,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.defaults import IO_METRICS
-from fleetscope.functions.logic import first_that_holds, is_true
+from fleetscope.functions.logic import is_true
 from fleetscope.functions.numbers import is_finite
 from fleetscope.functions.times import instant, seconds_between, shifted, utc_date
 from fleetscope.operators.columns import with_computed
 from fleetscope.operators.series import SERIES, counter_increase, usable, with_labels
+from fleetscope.sources.samples import SAMPLE, SampleStore
 from fleetscope.sources.store import THOUSANDS, GrowingTable
 from fleetscope.sources.tables import SCHEMAS
 from fleetscope.sources.workspace import together
-from fleetscope.streaming.feeds import Feed, interval, is_on_time, with_settling_watermark
+from fleetscope.streaming.carried import Backlog
+from fleetscope.streaming.feeds import Clock, Feed, interval, is_on_time, with_settling_watermark
 from fleetscope.streaming.sinks import Batch, Sink
 
-_COLLECTED = """
-    instance_id bigint, metric string, labels string, ts timestamp, sample_value double,
-    received_at timestamp, day date
-"""
 
+@dataclass(frozen=True)
+class Settled:
+    """What one batch settles.
 
-def collected_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    Attributes:
+        rows: The samples with times after ``after`` and up to ``through``, each once.
+        unsettled: The same for later times, as far as they have arrived.
+        received: The latest arrival, if the batch has brought a later one.
+    """
+
+    batch: Batch
+    after: datetime
+    through: datetime
+    rows: DataFrame
+    unsettled: DataFrame
+    received: datetime | None
+
+
+def collected_table(spark: SparkSession, out_dir: str) -> SampleStore:
     """The collected samples, laid out by ``day``."""
-    root = f"{out_dir}/samples"
-    return GrowingTable(spark, root, _COLLECTED, partition_by=["day"], shelf_width=THOUSANDS)
+    return SampleStore(spark, out_dir)
 
 
 def rejected_table(spark: SparkSession, out_dir: str) -> GrowingTable:
@@ -52,36 +66,43 @@ def first_deliveries(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def collect_each_batch(
-    feed: Feed, sink: Sink, name: str, handle: Callable[[Batch, DataFrame], None]
+def settle_each_batch(
+    feed: Feed, sink: Sink, name: str, handle: Callable[[Settled], None]
 ) -> StreamingQuery:
-    """Hand on each batch's newly settled samples, and the accepted deliveries that just arrived.
+    """Hand on the samples that each batch settles; the others wait in ``unsettled_samples``.
 
-    All other deliveries go to ``rejected_samples``. Among them are those whose file landed after
-    their time was settled, so every row is stored, set aside or a repeat of one that is stored.
+    Unusable deliveries go to ``rejected_samples``. Among them are those whose file landed after
+    their time was settled, so every row is handed on, set aside or a repeat of one handed on.
     """
-    samples = with_settling_watermark(accepted_samples(feed.rows).drop("label_map"), feed)
-    settled = first_deliveries(samples, SERIES)
-    arrived = feed.rows.select(F.struct("*").alias("arrived"))
-
-    def part_rows(batch: Batch) -> None:
-        reasons = {
-            "late": ~is_true(is_on_time()),
-            "no finite value": ~is_true(is_finite(F.col("sample_value"))),
-            "landed after its time was settled": F.col("ts") <= instant(batch.settled),
-        }
-        deliveries = batch.rows.where("arrived IS NOT NULL").select("arrived.*")
-        judged = deliveries.withColumn("reason", first_that_holds(reasons))
-        rejects = judged.where("reason IS NOT NULL").hint("rebalance")
-        own = replace(batch, rows=batch.rows.where("arrived IS NULL").drop("arrived"))
-        spark = judged.sparkSession
+
+    def settle(batch: Batch) -> None:
+        backlog = Backlog(batch, sink.path("unsettled_samples"), SAMPLE)
+        before = Clock.from_note(backlog.earlier_note())
+        has_value = is_true(is_finite(F.col("sample_value")))
+        reason = before.reason_to_set_aside({"no finite value": ~has_value})
+        clock = before.advanced(batch.rows, reason.isNull())
+
+        judged = batch.rows.where("NOT has_ended").drop("has_ended").withColumn("reason", reason)
+        waiting = backlog.earlier().where(F.col("ts") > instant(before.settled))
+        accepted = with_labels(judged.where("reason IS NULL")).select(waiting.columns)
+        waits = F.col("ts") > instant(clock.settled)
+        settled = Settled(
+            batch,
+            after=before.settled,
+            through=clock.settled,
+            rows=first_deliveries(waiting.union(accepted).where(~waits), SERIES),
+            unsettled=first_deliveries(waiting.union(accepted).where(waits), SERIES),
+            received=clock.received if clock.received > before.received else None,
+        )
+        spark, rejects = judged.sparkSession, judged.where("reason IS NOT NULL").hint("rebalance")
         steps = [
             partial(rejected_table(spark, sink.out_dir).add, batch.part, rejects),
-            partial(handle, own, with_labels(judged.where("reason IS NULL"))),
+            partial(backlog.add, accepted, waits, clock.note),
+            partial(handle, settled),
         ]
         together(spark, steps)
 
-    return sink.each_batch(settled.unionByName(arrived, allowMissingColumns=True), name, part_rows)
+    return sink.each_batch(feed.with_ending(), name, settle)
 
 
 def settled_points(samples: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
@@ -149,14 +170,15 @@ def sliding_rates(
 def start_collect(samples: Feed, sink: Sink) -> list[StreamingQuery]:
     """Collect each sample once in ``samples``, laid out by day.
 
-    Late and unusable samples go to ``rejected_samples``, with the reason.
+    Late and unusable samples go to ``rejected_samples``, with the reason. Run the batch job
+    ``metric_store_compaction`` beside it, to keep the files of closed days few.
     """
 
-    def store(settled: Batch, _arrived: DataFrame) -> None:
-        by_day = settled.rows.withColumn("day", utc_date("ts")).hint("rebalance", "day")
-        collected_table(by_day.sparkSession, sink.out_dir).add(settled.part, by_day)
+    def store(settled: Settled) -> None:
+        by_day = settled.rows.withColumn("day", utc_date("ts"))
+        collected_table(by_day.sparkSession, sink.out_dir).parts.add(settled.batch.part, by_day)
 
-    return [collect_each_batch(samples, sink, "samples", store)]
+    return [settle_each_batch(samples, sink, "samples", store)]
 
 
 def start_rollup(

@@ -1,67 +1,67 @@
 """Counter changes and redo catch-up times, kept current as polls arrive."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetscope.functions.lists import grouped_by
-from fleetscope.functions.times import MICROS_PER_SECOND, micros, seconds_between, shifted
-from fleetscope.kernels.counters import OUTPUT, STATE, follow_counter
+from fleetscope.functions.logic import unless_false
+from fleetscope.functions.times import instant, seconds_between, shifted
 from fleetscope.operators.columns import with_computed
+from fleetscope.operators.ordered import Groups, max_before
 from fleetscope.plans.replication.catchup import COUNTER, COUNTER_NAMES, drain_seconds
 from fleetscope.plans.replication.status import POLLED_STATE
-from fleetscope.sources.tables import DATABASE
-from fleetscope.streaming.feeds import (
-    MAX_DELAY,
-    Feed,
-    interval,
-    is_on_time,
-    with_settling_watermark,
-)
-from fleetscope.streaming.sinks import Sink
+from fleetscope.sources.store import THOUSANDS, GrowingTable
+from fleetscope.sources.tables import DATABASE, SCHEMAS
+from fleetscope.sources.workspace import together
+from fleetscope.streaming.carried import State, current_state
+from fleetscope.streaming.feeds import Clock, Feed, interval, is_on_time, with_settling_watermark
+from fleetscope.streaming.sinks import Batch, Sink
 
 # A rate is not measured across a longer silence than this.
 MAX_GAP = timedelta(minutes=10)
 
+_READING = """
+    instance_id bigint, database_name string, counter_name string, ts timestamp, cntr_value bigint
+"""
 
-def counter_changes(feed: Feed) -> DataFrame:
-    """Each reading that is newer than all that came before it, with the change since the last.
 
-    A counter is forgotten once any reading that could still be on time would lie more than
-    ``MAX_GAP`` after its last, so forgetting never changes a result. Its state is that one
-    reading, so nothing that a task holds grows with the fleet.
+def deltas_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """Each accepted reading, with its change since the one before."""
+    schema = f"{_READING}, delta_bytes bigint, bytes_per_sec double"
+    return GrowingTable(spark, f"{out_dir}/counter_deltas", schema, shelf_width=THOUSANDS)
+
+
+def rejected_readings(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """The readings that were set aside, with the ``reason``."""
+    schema = f"{SCHEMAS['perf_counters']}, reason string"
+    return GrowingTable(spark, f"{out_dir}/rejected_readings", schema, shelf_width=THOUSANDS)
+
+
+def last_readings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest reading of every counter that is not yet forgotten."""
+    return current_state(spark, f"{out_dir}/last_readings", _READING)
+
+
+def counter_changes(readings: DataFrame, last: DataFrame) -> DataFrame:
+    """Each reading that is newer than all received before it, with the change since the newest.
+
+    ``last`` has each counter's newest earlier reading. A counter that holds a large share of the
+    readings is followed in slices.
     """
-    forget_after_ms = (MAX_DELAY + MAX_GAP) // timedelta(milliseconds=1) + 1
-    followed = (
-        feed.rows.withWatermark("received_at", "1 second")
-        .where(is_on_time())
-        .select(
-            *COUNTER,
-            F.unix_micros("ts").alias("at"),
-            "cntr_value",
-            "received_at",
-            F.unix_micros("received_at").alias("received"),
-        )
-        .groupBy(*COUNTER)
-        .applyInPandasWithState(
-            lambda counter, chunks, state: follow_counter(counter, chunks, state, forget_after_ms),
-            outputStructType=OUTPUT,
-            stateStructType=STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    followed = Groups.measure(readings, COUNTER).scan(
+        readings.unionByName(last, allowMissingColumns=True),
+        [F.asc_nulls_first("received_at"), "ts", "cntr_value"],
+        previous=max_before(F.struct("ts", "cntr_value")),
     )
-    elapsed = F.when(F.col("has_previous"), F.col("at") - F.col("previous_at"))
-    delta = F.when(elapsed <= micros(MAX_GAP), F.col("cntr_value") - F.col("previous_value"))
-    return followed.select(
-        *COUNTER,
-        F.timestamp_micros("at").alias("ts"),
-        "cntr_value",
-        delta.alias("delta_bytes"),
-        (delta / (elapsed / MICROS_PER_SECOND)).alias("bytes_per_sec"),
+    elapsed = seconds_between("previous.ts", "ts")
+    change = F.col("cntr_value") - F.col("previous.cntr_value")
+    delta = F.when(elapsed <= MAX_GAP.total_seconds(), change)
+    return followed.where(F.col("received_at").isNotNull() & unless_false(elapsed > 0)).select(
+        *last.columns, delta.alias("delta_bytes"), (delta / elapsed).alias("bytes_per_sec")
     )
 
 
@@ -126,8 +126,37 @@ def _settled_periods(states: Feed, counters: Feed, period: timedelta) -> DataFra
 
 
 def start_counter_deltas(counters: Feed, sink: Sink) -> list[StreamingQuery]:
-    """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive."""
-    return [sink.append(counter_changes(counters), "counter_deltas")]
+    """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive.
+
+    A counter is forgotten once any reading that could still be used would lie more than ten minutes
+    after its last, so forgetting never changes a result. Late readings go to ``rejected_readings``.
+    """
+
+    def follow(batch: Batch) -> None:
+        state = State(batch, sink.path("last_readings"), _READING)
+        before, last = Clock.from_note(state.earlier_note()), state.earlier()
+        reason = before.reason_to_set_aside()
+        judged = batch.rows.where("NOT has_ended").drop("has_ended").withColumn("reason", reason)
+        readings, spark = judged.where("reason IS NULL").drop("reason"), judged.sparkSession
+
+        def remember() -> None:
+            clock = before.advanced(batch.rows, reason.isNull())
+            newest = (
+                last.union(readings.select(last.columns))
+                .where(F.col("ts") >= instant(clock.settled - MAX_GAP))
+                .groupBy(COUNTER)
+                .agg(F.max("ts").alias("ts"), F.max_by("cntr_value", "ts").alias("cntr_value"))
+            )
+            state.replace(newest, clock.note)
+
+        def put_out() -> None:
+            deltas_table(spark, sink.out_dir).add(batch.part, counter_changes(readings, last))
+
+        rejects = judged.where("reason IS NOT NULL").hint("rebalance")
+        set_aside = partial(rejected_readings(spark, sink.out_dir).add, batch.part, rejects)
+        together(spark, [put_out, remember, set_aside])
+
+    return [sink.each_batch(counters.with_ending(), "counter_deltas", follow)]
 
 
 def start_redo_catchup(

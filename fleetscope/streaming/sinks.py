@@ -1,54 +1,31 @@
 """Starting a stream into a stored table, with its checkpoint beside it."""
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetscope.functions.times import EPOCH
-from fleetscope.sources.folders import FileSystem
-from fleetscope.sources.store import GrowingTable, numbered_part
-from fleetscope.sources.workspace import cached
+from fleetscope.session import session_with
+from fleetscope.sources.store import numbered_part
 from fleetscope.streaming.feeds import interval
 
-# The most folders that a batch opens to read what earlier batches carried over to it.
-CARRIED_PARTS = 16
-
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of a micro-batch and its number. Times up to ``settled`` were closed before it."""
+    """The rows of a micro-batch and its number."""
 
     rows: DataFrame
     number: int
-    settled: datetime
 
     @property
     def part(self) -> str:
         """A name under which a table stores this batch only once."""
         return numbered_part(self.number)
 
-    def carry(self, root: str, rows: DataFrame, is_needed: Column) -> DataFrame:
-        """Keep ``rows`` for later batches, and return them with those of the earlier ones.
-
-        Every batch must call this. Once in ``CARRIED_PARTS`` batches, the rows that are still
-        needed are compacted into the first part of a new generation.
-        """
-        generation, place = divmod(self.number, CARRIED_PARTS)
-        last, own = (
-            GrowingTable(rows.sparkSession, f"{root}/generation={number}", rows.schema)
-            for number in (generation - 1, generation)
-        )
-        if place == 0:
-            rows = rows.union(last.read().where(is_needed))
-        own.add(self.part, rows.hint("rebalance"))
-        return own.read()
-
 
 @dataclass(frozen=True)
 class Sink:
@@ -73,14 +50,12 @@ class Sink:
 
     def session(self, spark: SparkSession) -> SparkSession:
         """A copy of a session for the job alone, so that its settings affect no other work."""
-        own = spark.newSession()
-        for name, value in spark.conf.getAll.items():
-            if own.conf.isModifiable(name):
-                own.conf.set(name, value)
         configured = self.state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS, None)
-        own.conf.set(_SHUFFLE_PARTITIONS, configured or spark.sparkContext.defaultParallelism)
-        own.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", self.idle_batches)
-        return own
+        settings = {
+            _SHUFFLE_PARTITIONS: configured or spark.sparkContext.defaultParallelism,
+            "spark.sql.streaming.noDataMicroBatches.enabled": self.idle_batches,
+        }
+        return session_with(spark, settings)
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to a Parquet table, each row exactly once."""
@@ -89,30 +64,13 @@ class Sink:
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[Batch], None]
     ) -> StreamingQuery:
-        """Hand every batch, computed once, to a function. After a stop it may get one again."""
-
-        def handle_cached(batch: DataFrame, number: int) -> None:
-            with cached(batch):
-                # The stream's state is saved only if all rows are computed, whatever is stored.
-                batch.count()
-                handle(Batch(batch, number, self._watermark(batch.sparkSession, name, number - 1)))
-
-        return self._writer(rows, name).foreachBatch(handle_cached).start()
-
-    def _watermark(self, spark: SparkSession, name: str, number: int) -> datetime:
-        """The watermark that a batch ran with. In the next batch, Spark drops the rows up to it."""
-        if number < 0:
-            return EPOCH
-        offsets = f"{self._checkpoint(name)}/offsets/{number}"
-        _version, settings, *_ = FileSystem(spark, offsets).read_text(offsets).splitlines()
-        return EPOCH + timedelta(milliseconds=json.loads(settings)["batchWatermarkMs"])
-
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.out_dir}/checkpoints/{name}"
+        """Hand every batch to a function. After a stop it may get the last one again."""
+        writer = self._writer(rows, name)
+        return writer.foreachBatch(lambda batch, number: handle(Batch(batch, number))).start()
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        writer = rows.writeStream.option("checkpointLocation", self._checkpoint(name))
+        writer = rows.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         return writer.trigger(**trigger)
 
 

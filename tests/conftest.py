@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -67,3 +68,19 @@ def split_groups(spark):
     spark.conf.set(SPLIT_ABOVE_ROWS_SETTING, "0")
     yield
     spark.conf.unset(SPLIT_ABOVE_ROWS_SETTING)
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A block whose work must be stopped on reaching a method or function."""
+
+    def stop(*_, **__):
+        raise InterruptedError("stopped by the test")
+
+    @contextmanager
+    def block(owner, name):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, name, stop)
+            yield
+
+    return block

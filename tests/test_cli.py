@@ -10,6 +10,7 @@ from fleetscope import cli
 from fleetscope.jobs import BATCH_JOBS, STREAMING_JOBS
 from fleetscope.options import typed_options
 from fleetscope.plans.compliance.standard import Requirements
+from fleetscope.streaming.replication import deltas_table
 from tests.builders import at, index, leaf, published, reading, sample, values, write_rows
 
 
@@ -61,7 +62,7 @@ def test_a_stream_works_through_its_inbox(spark, main, tmp_path, out_dir):
     readings = [reading(0, 0), reading(10, 50)]
     write_rows(tmp_path / "perf_counters" / "0.parquet", "perf_counters", readings)
     assert main(["stream", "counter_delta", f"--inbox={tmp_path}", f"--out={out_dir}"]) == 0
-    assert values(spark.read.parquet(f"{out_dir}/counter_deltas"), "bytes_per_sec") == [5, None]
+    assert values(deltas_table(spark, out_dir).read(), "bytes_per_sec") == [5, None]
 
 
 def test_a_drained_stream_closes_its_last_window(spark, main, tmp_path, out_dir):

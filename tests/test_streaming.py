@@ -2,19 +2,29 @@
 
 import itertools
 import math
+import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import CPU_METRIC, IO_METRICS
+from fleetscope.functions.times import instant
 from fleetscope.jobs import STREAMING_JOBS
-from fleetscope.operators.rolling import RollingModel
+from fleetscope.operators.rolling import RollingModel, rolling_bands
+from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, metric_points
 from fleetscope.sources.gauges import read_gauges
-from fleetscope.streaming import forecasts, metrics, sinks
+from fleetscope.sources.store import DAILY, THOUSANDS, GrowingTable
+from fleetscope.sources.tables import load
+from fleetscope.sources.workspace import staged
+from fleetscope.streaming import carried, forecasts, metrics, replication
+from fleetscope.streaming.history import BLOCKS, History, kept_sums
 from fleetscope.streaming.sinks import Batch, Sink, await_all
+from fleetscope.validation import InvalidOptions
 from tests.builders import at, reading, sample, values, write_rows
+from tests.comparison import assert_same_table
 
 # A row this many seconds on settles all earlier ones, and itself stays unsettled.
 LATER = 7200
@@ -29,9 +39,7 @@ def deliver(spark, tmp_path, out_dir):
         job, inbox = STREAMING_JOBS[name], tmp_path / "inbox"
         for table, rows in zip(job.feeds, rows_per_feed, strict=True):
             write_rows(inbox / table / f"{next(numbers)}.parquet", table, rows)
-        queries = job.launch(spark, str(inbox), Sink(out_dir, state_partitions=2), **options)
-        await_all(queries)
-        return queries[0].lastProgress
+        await_all(job.launch(spark, str(inbox), Sink(out_dir, state_partitions=2), **options))
 
     return run
 
@@ -67,12 +75,47 @@ def test_no_row_of_a_file_out_of_order_is_lost_and_a_drain_stores_the_rest(
 
 
 def test_what_batches_carry_stays_in_few_folders(spark, out_dir, monkeypatch):
-    monkeypatch.setattr(sinks, "CARRIED_PARTS", 3)
+    monkeypatch.setattr(carried, "BACKLOG_PARTS", 3)
     for number in sorted([*range(11), 3, 4]):
         rows, is_needed = spark.range(number, number + 1), F.col("id") >= number - 4
-        carried = Batch(rows, number, at()).carry(out_dir, rows, is_needed)
-        assert values(carried, "id") == list(range(max(number // 3 * 3 - 4, 0), number + 1))
-        assert len({Path(file).parent for file in carried.inputFiles()}) <= 3
+        kept = carried.Backlog(Batch(rows, number), out_dir, "id bigint").add(rows, is_needed)
+        assert values(kept, "id") == list(range(max(number // 3 * 3 - 4, 0), number + 1))
+        assert len({Path(file).parent for file in kept.inputFiles()}) <= 3
+        assert len(carried.carried_parts(spark, out_dir, "id bigint").live_folders()) <= 4
+
+
+def test_refits_from_kept_sums_equal_one_fit_and_read_little(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(carried, "BACKLOG_PARTS", 3)
+    rng, model = random.Random(1), RollingModel(lookback=timedelta(minutes=BLOCKS))
+    samples = [sample(s, rng.gauss(50, 9) + 1e6 * (s == 100)) for s in range(0, 5000, 10)]
+    samples += [sample(s, 0.1, instance_id=2) for s in range(0, 5000, 70) if not 500 < s < 1600]
+    loaded = load(spark, data_dir(metric_samples=samples), "metric_samples")
+    points = staged(metric_points(loaded, CPU_METRIC))
+
+    def history(number: int, after: float, through: float, model: RollingModel) -> tuple:
+        after, through = at(seconds=after), at(seconds=through)
+        rows = points.where((F.col("ts") > instant(after)) & (F.col("ts") <= instant(through)))
+        settled = metrics.Settled(Batch(rows, number), after, through, rows, rows.limit(0), None)
+        return History(settled, out_dir, model, model.max_band_age), rows
+
+    # Borders inside a block, on a block's start, twice the same, and more than a look-back apart.
+    borders, scores = [-1, 15, 120, 190, 700, 1225, 1260, 1260, 1310, 4100, 4990], []
+    for number, (after, through) in enumerate(itertools.pairwise(borders)):
+        for _ in range(1 + (number == 5)):
+            own, rows = history(number, after, through, model)
+            bands = staged(own.bands(rows))
+            own.extend(bands)
+        scores.append(forecasts.score(own.after_last_points(bands), model.max_band_age).toArrow())
+        if 1225 <= after < through <= 1310:
+            assert spark.read.parquet(*own.edge().inputFiles()).count() < 25
+
+    at_once = forecasts.score(rolling_bands(points, SERIES_OF_METRIC, model), model.max_band_age)
+    assert_same_table(pa.concat_tables(scores).flatten(), at_once.toArrow().flatten())
+    assert kept_sums(spark, out_dir).count() <= 2 * BLOCKS
+    for name, width in {"sums": THOUSANDS, "open_block": THOUSANDS, "closed_blocks": DAILY}.items():
+        assert len(GrowingTable(spark, f"{out_dir}/{name}", shelf_width=width).live_folders()) <= 4
+    with pytest.raises(InvalidOptions, match="started with a lookback"):
+        history(len(scores), 4990, 5000, RollingModel())
 
 
 def test_a_window_spans_restarts(spark, deliver, out_dir):
@@ -101,16 +144,29 @@ def test_counters_are_remembered_across_restarts_and_forgotten_when_idle(spark,
     idle = [reading(0, 0, database_name=f"idle{n}") for n in range(9)]
     deliver("counter_delta", [reading(0, big), reading(120, big + 1), *idle])
     deliver("counter_delta", [reading(60, 5, delay=100), reading(120, big + 1), reading(720, big)])
-    progress = deliver("counter_delta", [reading(1321, 7), reading(1400, 8, delay=601)])
+    deliver("counter_delta", [reading(1321, 7), reading(1400, 8, delay=601), idle[0]])
 
-    deltas = spark.read.parquet(f"{out_dir}/counter_deltas").where("database_name = 'app'")
+    deltas = replication.deltas_table(spark, out_dir).read().where("database_name = 'app'")
     assert values(deltas, "ts", "delta_bytes") == [
         (at(), None),
         (at(seconds=120), 1),
         (at(seconds=720), -1),
         (at(seconds=1321), None),
     ]
-    assert progress.stateOperators[0].numRowsTotal == 1
+    assert values(replication.last_readings(spark, out_dir), "cntr_value") == [7]
+    reasons = values(replication.rejected_readings(spark, out_dir).read(), "reason")
+    assert reasons == ["landed after its time was settled", "late"]
+
+
+def test_a_hot_counter_is_followed_in_slices(spark, data_dir, split_groups):
+    # Every third reading is overtaken by the next.
+    rows = [reading(s, s * s, delay=2 * (s % 3 == 0)) for s in range(1, 300)] * 2
+    readings = load(spark, data_dir(perf_counters=rows), "perf_counters")
+    last = readings.where("cntr_value = 4").drop("received_at").distinct()
+    accepted = [s for s in range(2, 300) if s % 3]
+    assert values(replication.counter_changes(readings, last), "ts", "delta_bytes") == [
+        (at(seconds=s), s * s - before * before) for before, s in itertools.pairwise(accepted)
+    ]
 
 
 def test_a_state_waits_for_a_previous_reading_that_comes_late(spark, deliver, out_dir):
@@ -184,4 +240,4 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(
             query.processAllAvailable()
     finally:
         query.stop()
-    assert values(spark.read.parquet(sink.path("counter_deltas")), "bytes_per_sec") == [5, None]
+    assert values(replication.deltas_table(spark, out_dir).read(), "bytes_per_sec") == [5, None]
