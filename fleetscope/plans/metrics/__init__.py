@@ -1,11 +1,13 @@
 """Loading, charting, summarising and publishing labelled time series."""
 
+from fleetscope.plans.metrics.compaction import metric_store_compaction
 from fleetscope.plans.metrics.dashboard import (
     dashboard_cpu_panel,
     dashboard_io_panel,
     dashboard_wait_panel,
 )
 from fleetscope.plans.metrics.ingest import scrape_archive_load, series_json_ingest
+from fleetscope.plans.metrics.panels import label_cardinality, series_aggregate
 from fleetscope.plans.metrics.series import (
     gauge_export,
     label_values,
@@ -19,8 +21,11 @@ __all__ = [
     "dashboard_io_panel",
     "dashboard_wait_panel",
     "gauge_export",
+    "label_cardinality",
     "label_values",
+    "metric_store_compaction",
     "scrape_archive_load",
+    "series_aggregate",
     "series_asof_grid",
     "series_cardinality_estimate",
     "series_json_ingest",
