@@ -5,7 +5,7 @@ offending content. ``accepted`` and ``rejected`` then part the rows, so one pass
 job's result and its quarantine.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from fleetscope.operators.columns import with_computed
 from fleetscope.operators.ranking import latest
 from fleetscope.sources.folders import FileSystem
 from fleetscope.sources.raw import list_raw_files, read_raw_files
-from fleetscope.sources.store import GrowingTable
+from fleetscope.sources.store import GrowingTable, load_each_once
 from fleetscope.sources.tables import SCHEMAS, load, table_path
 from fleetscope.sources.workspace import staged
+from fleetscope.validation import require
 
 FILE = ["landing_id", "origin", "landed_at"]
+# The session setting under which a VARIANT takes the last of an object's repeated keys.
+LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,13 +32,42 @@ def landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
     ``data_dir`` is a data folder, the output folder of ``raw_folder_ingest``, or a raw folder.
     """
-    is_wanted, files = F.col("kind") == kind, FileSystem(spark, data_dir)
-    if files.exists(table_path(data_dir, "landed_files")):
-        return load(spark, data_dir, "landed_files").where(is_wanted).drop("kind")
+    return landed_kinds(spark, data_dir, F.col("kind") == kind).drop("kind")
+
+
+def landed_kinds(spark: SparkSession, data_dir: str, is_wanted: Column) -> DataFrame:
+    """Like ``landed``, for the files whose ``kind`` meets a condition, and with that column."""
+    if FileSystem(spark, data_dir).exists(table_path(data_dir, "landed_files")):
+        return load(spark, data_dir, "landed_files").where(is_wanted)
     if (ingested := landing_table(spark, data_dir)).last_part():
-        return ingested.read().where(is_wanted).drop("kind", "load_no")
-    listed = list_raw_files(spark, data_dir).where(is_wanted)
-    return staged(read_raw_files(listed, data_dir).drop("kind"))
+        return ingested.read().where(is_wanted).drop("load_no")
+    return staged(read_raw_files(list_raw_files(spark, data_dir).where(is_wanted), data_dir))
+
+
+def load_new_files(
+    ledger_root: str,
+    files: DataFrame,
+    finished: str | None,
+    store: Callable[[str, DataFrame], None],
+    is_due: Column | bool = True,
+) -> None:
+    """Make the next numbered load out of the due files that no earlier load has taken.
+
+    ``store`` gets the load's name and files, which may be none. It first gets the load before
+    again, unless that is ``finished``. Files that landed before all new ones are skipped by the
+    scan.
+    """
+
+    def store_listed(part: str, listed: DataFrame) -> None:
+        if part != finished:
+            [first] = listed.agg(F.unix_micros(F.min("landed_at"))).first()
+            since = F.timestamp_micros(F.lit(first).cast("bigint"))
+            recent = files.where(F.col("landed_at") >= since)
+            store(part, recent.join(listed, "landing_id", "left_semi"))
+
+    offered = files.where(F.lit(is_due)).select("landing_id", "landed_at")
+    ledger = GrowingTable(files.sparkSession, ledger_root, offered.schema)
+    load_each_once(ledger, offered, "landing_id", store_listed, even_if_none=True)
 
 
 def landing_table(spark: SparkSession, out_dir: str) -> GrowingTable:
@@ -60,6 +92,19 @@ def json_documents(files: DataFrame, schema: str) -> DataFrame:
     return with_computed(checked_as_json(files), "doc", doc).drop("body")
 
 
+def open_documents(files: DataFrame) -> DataFrame:
+    """Like ``json_documents``, with ``doc`` as a VARIANT whose one parse is also the check."""
+    is_set = files.sparkSession.conf.get(LAST_KEY_WINS) == "true"
+    require({f"the session must have {LAST_KEY_WINS}=true": is_set})
+    body = F.col("body")
+    wrapped, seal = _sealed(body)
+    parsed = with_computed(files, "doc", F.try_parse_json(wrapped))
+    is_json = is_true(F.try_variant_get("doc", "$[1]", "string") == seal)
+    checked = screened(parsed, _json_problems(body, is_json), body).drop("body")
+    document = F.when(F.col("problem").isNull(), F.try_variant_get("doc", "$[0]", "variant"))
+    return with_computed(checked, "_doc", document).drop("doc").withColumnRenamed("_doc", "doc")
+
+
 def listed_items(files: DataFrame, item_schema: str) -> DataFrame:
     """One row per ``item`` of every ``{"items": [...]}`` listing, and one per unreadable file.
 
@@ -80,8 +125,7 @@ def current_items(files: DataFrame, item_schema: str) -> DataFrame:
 def checked_as_json(files: DataFrame) -> DataFrame:
     """The files, with a ``problem`` on those that are not JSON."""
     body = F.col("body")
-    problems = {"empty body": unless_false(body == ""), "not valid JSON": ~_is_json(body)}
-    return screened(files, problems, body)
+    return screened(files, _json_problems(body, _is_json(body)), body)
 
 
 def screened(rows: DataFrame, problems: Mapping[str, Column], content: Column) -> DataFrame:
@@ -108,15 +152,24 @@ def rejected(rows: DataFrame) -> DataFrame:
     )
 
 
+def _json_problems(body: Column, is_json: Column) -> dict[str, Column]:
+    return {"empty body": unless_false(body == ""), "not valid JSON": ~is_json}
+
+
 def _is_json(body: Column) -> Column:
-    """Whether the body is one complete JSON value.
+    """Whether the body is one complete JSON value."""
+    wrapped, seal = _sealed(body)
+    return is_true(F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == seal)
 
-    Spark stops parsing after the first value, so the body is put in a list before its own hash,
-    which it cannot forge. That is the second entry only if nothing is cut off or trails.
+
+def _sealed(body: Column) -> tuple[Column, Column]:
+    """A JSON list of the body and a seal, and that seal.
+
+    Spark stops parsing after the first value. The seal is the body's own hash, which it cannot
+    forge, and is the list's second entry only if nothing is cut off or trails.
     """
     seal = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
-    return is_true(F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1) == seal)
+    return F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), seal
 
 
 def _listing(item_schema: str) -> str:
