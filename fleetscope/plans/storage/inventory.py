@@ -1,25 +1,53 @@
-"""Keeping the stored volume inventory and its tags up to date."""
+"""Keeping the stored volume inventory and its tags up to date, and recording what changes.
+
+Volumes and tags are records of one keyed table, so a load takes effect in one step. A load parses
+only the files that no earlier one has, and writes only the records that it revises. Each record
+carries the version that decides which listing or request wins. So the result is that of replaying
+all files in order, whichever load each of them came in. Run one load at a time.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fleetscope.functions.logic import is_true
-from fleetscope.operators.ranking import latest
+from fleetscope.functions.logic import first_that_holds, is_true
+from fleetscope.functions.times import instant
 from fleetscope.plans.storage.volumes import VOLUME
+from fleetscope.sources.folders import FileSystem
+from fleetscope.sources.keyed import KeyedTable
 from fleetscope.sources.landed import (
     accepted,
     json_documents,
-    landed,
+    landed_kinds,
     listed_items,
+    load_new_files,
     rejected,
     screened,
 )
-from fleetscope.sources.store import VersionedTable, publish
-from fleetscope.sources.tables import load
-from fleetscope.sources.workspace import cached, output_dir
+from fleetscope.sources.store import GrowingTable, numbered_part
+from fleetscope.sources.tables import load, table_path
+from fleetscope.sources.workspace import cached, output_dir, staged, together
 
 TAG = ["volume_id", "namespace", "tag_key"]
-
+LISTINGS, REQUESTS = "volume_json", "tag_json"
+
+_KEY = ["record_kind", *TAG]
+_LISTED = ["array_name", "volume_name", "listed_at", "total_physical", "data_reduction"]
+_VERSION = "struct<at: timestamp, is_removal: boolean, landing_id: bigint, item_no: int>"
+_RECORD = f"""
+    record_kind string, volume_id string, namespace string, tag_key string, array_name string,
+    volume_name string, listed_at timestamp, total_physical bigint, data_reduction double,
+    tag_value string, version {_VERSION}, is_deleted boolean
+"""
+_CHANGE = """
+    load_no int, record_kind string, volume_id string, namespace string, tag_key string,
+    change_type string, array_name string, volume_name string, listed_at timestamp,
+    total_physical bigint, data_reduction double, old_tag_value string, tag_value string
+"""
 _VOLUME_ITEM = """
     id: string, name: string, space: struct<total_physical: bigint, data_reduction: double>
 """
@@ -34,11 +62,10 @@ def volume_items(listings: DataFrame) -> DataFrame:
     return screened(items, {"no id": F.col("item.id").isNull()}, F.to_json("item"))
 
 
-def upsert_volumes(inventory: DataFrame, items: DataFrame) -> DataFrame:
-    """The inventory with each volume's newest version.
+def volume_records(items: DataFrame) -> DataFrame:
+    """A record per accepted item, which replaces the whole of an older one.
 
-    A listed item replaces the whole row. At equal times it beats the stored row, and later files
-    and items beat earlier ones. Volumes that no listing names stay as they are.
+    At equal times it beats the initial row, and later files and items beat earlier ones.
     """
     listed = accepted(items).select(
         F.col("item.id").alias("volume_id"),
@@ -49,9 +76,7 @@ def upsert_volumes(inventory: DataFrame, items: DataFrame) -> DataFrame:
         "landing_id",
         "item_no",
     )
-    versions = inventory.unionByName(listed, allowMissingColumns=True)
-    newest = latest(versions, ["volume_id"], "listed_at", "landing_id", "item_no")
-    return newest.select(inventory.columns)
+    return _records(listed, "volume", at="listed_at", landing_id="landing_id", item_no="item_no")
 
 
 def tag_requests(files: DataFrame) -> DataFrame:
@@ -64,62 +89,145 @@ def tag_requests(files: DataFrame) -> DataFrame:
     return screened(json_documents(files, _TAG_REQUEST), problems, F.to_json("doc"))
 
 
-def apply_tag_requests(tags: DataFrame, volumes: DataFrame, requests: DataFrame) -> DataFrame:
-    """The tags after all accepted requests.
-
-    Only the last action on a tag matters, so requests need not be replayed one by one. At equal
-    times a removal follows a set. Ids of unknown volumes are ignored.
-    """
+def tag_records(requests: DataFrame, volumes: DataFrame) -> DataFrame:
+    """A record per accepted request and known volume. At equal times a removal follows a set."""
     actions = accepted(requests).select(
         F.explode("doc.resource_ids").alias("volume_id"),
         "doc.namespace",
         F.col("doc.key").alias("tag_key"),
         F.col("doc.value").alias("tag_value"),
-        (F.col("doc.action") == "remove").alias("is_removal"),
+        (F.col("doc.action") == "remove").alias("removes"),
         "landed_at",
         "landing_id",
     )
-    history = tags.withColumn("is_removal", F.lit(False)).unionByName(
-        actions.join(volumes, "volume_id", "left_semi"), allowMissingColumns=True
-    )
-    last_actions = latest(history, TAG, "landed_at", "is_removal", "landing_id")
-    return last_actions.where("NOT is_removal").select(*TAG, "tag_value")
+    known = actions.join(volumes, "volume_id", "left_semi")
+    return _records(known, "tag", at="landed_at", is_removal="removes", landing_id="landing_id")
+
+
+def changes(revisions: DataFrame, load_no: int) -> DataFrame:
+    """The revisions that insert, update or delete something; a new version alone is no change."""
+    before, after = (F.when(~F.col(own).is_deleted, F.col(own)) for own in ("before", "after"))
+    old, new = before.dropFields("version"), after.dropFields("version")
+    kinds = {
+        "insert": before.isNull() & after.isNotNull(),
+        "delete": before.isNotNull() & after.isNull(),
+        "update": old != new,
+    }
+    return revisions.select(
+        F.lit(load_no).alias("load_no"),
+        *[f"after.{name}" for name in _KEY],
+        first_that_holds(kinds).alias("change_type"),
+        *[after[name].alias(name) for name in _LISTED],
+        before.tag_value.alias("old_tag_value"),
+        after.tag_value.alias("tag_value"),
+    ).where("change_type IS NOT NULL")
+
+
+class VolumeStore:
+    """The inventory, tags and change feed below an output folder, as of the last whole load."""
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.records = KeyedTable(spark, f"{out_dir}/volume_records", _RECORD, _KEY)
+        self._spark, self._out_dir = spark, out_dir
+        self._feed = GrowingTable(spark, f"{out_dir}/volume_changes", _CHANGE)
+
+    def inventory(self) -> DataFrame:
+        """One row per volume."""
+        return self.records.read().where("record_kind = 'volume'").select("volume_id", *_LISTED)
+
+    def tags(self) -> DataFrame:
+        """One row per volume, namespace and key."""
+        return self.records.read().where("record_kind = 'tag'").select(*TAG, "tag_value")
+
+    def feed(self, first_load: int = 1) -> DataFrame:
+        """The ``changes`` of every load from a number on."""
+        return self._feed.read_parts(numbered_part(first_load), self._last_load())
+
+    def load(
+        self, data_dir: str, kinds: Sequence[str], landed_before: datetime | None = None
+    ) -> None:
+        """Take in a data folder's new files. A new store starts from its ``storage_volumes``."""
+        volumes = load(self._spark, data_dir, "storage_volumes")
+        if not self.records.exists():
+            path = table_path(data_dir, "storage_volumes")
+            self.records.create(_initial(volumes), FileSystem(self._spark, path).total_bytes(path))
+        files = landed_kinds(self._spark, data_dir, F.col("kind").isin(LISTINGS, REQUESTS))
+        is_due = F.col("kind").isin(*kinds)
+        if landed_before:
+            is_due &= F.col("landed_at") < instant(landed_before)
+        ledger, store = f"{self._out_dir}/loaded_volume_files", partial(self._apply, volumes)
+        load_new_files(ledger, files, self._last_load(), store, is_due)
+
+    def _apply(self, volumes: DataFrame, part: str, files: DataFrame) -> None:
+        def set_aside(table: str, parsed: DataFrame) -> None:
+            GrowingTable(self._spark, f"{self._out_dir}/{table}").add(part, rejected(parsed))
+
+        with (
+            cached(volume_items(files.where(F.col("kind") == LISTINGS))) as items,
+            cached(tag_requests(files.where(F.col("kind") == REQUESTS))) as requests,
+            cached(volume_records(items).union(tag_records(requests, volumes))) as offered,
+        ):
+            revisions, *_ = together(
+                self._spark,
+                [
+                    lambda: staged(self.records.revisions(offered)),
+                    partial(set_aside, "rejected_volume_listings", items),
+                    partial(set_aside, "rejected_tag_requests", requests),
+                ],
+            )
+        self._feed.add(part, changes(revisions, int(part)))
+        self.records.apply(revisions, load=part)
+
+    def _last_load(self) -> str:
+        return self.records.buckets.note("load") or numbered_part(0)
+
+
+def _initial(volumes: DataFrame) -> DataFrame:
+    listed = volumes.select(*VOLUME, "listed_at", "space_info.*")
+    tags = volumes.select("volume_id", F.inline("tag_list"))
+    return _records(listed, "volume", at="listed_at").union(_records(tags, "tag"))
+
+
+def _records(rows: DataFrame, kind: str, **ordered_by: str) -> DataFrame:
+    """Rows as records, given the columns that make up their version. Its other fields are least."""
+    fields = StructType.fromDDL(_VERSION).names
+    version = F.struct(*[F.expr(ordered_by.get(field, "NULL")) for field in fields]).cast(_VERSION)
+    is_deleted = is_true(version.is_removal)
+    marks = {"record_kind": F.lit(kind), "version": version, "is_deleted": is_deleted}
+    return rows.withColumns(marks).to(StructType.fromDDL(_RECORD))
 
 
 def volume_inventory_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the arrays' volume listings into the stored ``volume_inventory``.
+    """Upsert the arrays' new volume listings into the inventory in the stored ``volume_records``.
 
-    The first run starts from ``storage_volumes``. Writes ``rejected_volume_listings``.
+    The first run starts from ``storage_volumes``. Adds to ``rejected_volume_listings``.
     """
-    out_dir = output_dir(spark, out_dir)
-    initial = load(spark, data_dir, "storage_volumes").select(*VOLUME, "listed_at", "space_info.*")
-    inventory = VersionedTable(spark, f"{out_dir}/volume_inventory", initial.schema)
-    current = inventory.read() if inventory.exists() else initial
-    with cached(volume_items(landed(spark, data_dir, "volume_json"))) as items:
-        stored, _ = publish(
-            out_dir,
-            volume_inventory=upsert_volumes(current, items),
-            rejected_volume_listings=rejected(items),
-        )
-    return stored
+    store = VolumeStore(spark, output_dir(spark, out_dir))
+    store.load(data_dir, [LISTINGS])
+    return store.inventory()
 
 
 def volume_tag_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply bulk requests that set and remove tags to the stored ``volume_tags``.
+    """Apply new bulk requests that set and remove tags to the stored ``volume_records``.
+
+    The first run starts from the tags in ``storage_volumes``. Adds to ``rejected_tag_requests``.
+    """
+    store = VolumeStore(spark, output_dir(spark, out_dir))
+    store.load(data_dir, [REQUESTS])
+    return store.tags()
+
+
+def volume_change_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_at: Sequence[datetime] = ()
+) -> DataFrame:
+    """Load new volume listings and tag requests, and list what each load has changed.
 
-    The first run starts from the tags in ``storage_volumes``. Writes ``rejected_tag_requests``.
+    A backlog can be ``cut_at`` some landing times into several loads, for a finer record. Every
+    load takes the next number, and adds its inserts, updates and deletes to ``volume_changes``.
     """
-    out_dir = output_dir(spark, out_dir)
-    volumes = load(spark, data_dir, "storage_volumes")
-    initial = volumes.select("volume_id", F.inline("tag_list"))
-    tags = VersionedTable(spark, f"{out_dir}/volume_tags", initial.schema)
-    current = tags.read() if tags.exists() else initial
-    with cached(tag_requests(landed(spark, data_dir, "tag_json"))) as requests:
-        stored, _ = publish(
-            out_dir,
-            volume_tags=apply_tag_requests(current, volumes, requests),
-            rejected_tag_requests=rejected(requests),
-        )
-    return stored
+    store = VolumeStore(spark, output_dir(spark, out_dir))
+    for landed_before in [*sorted(cut_at), None]:
+        store.load(data_dir, [LISTINGS, REQUESTS], landed_before)
+    return store.feed()

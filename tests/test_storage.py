@@ -4,7 +4,7 @@ import bisect
 from datetime import timedelta
 
 from fleetscope.plans import storage
-from tests.builders import at, files, published, values
+from tests.builders import accumulated, at, files, published, values
 from tests.comparison import run_sql
 
 
@@ -14,7 +14,7 @@ def test_a_refresh_builds_on_the_stored_inventory(spark, data_dir, out_dir):
     storage.volume_inventory_refresh(
         spark, data_dir(storage_volumes=volumes, landed_files=first), out_dir
     )
-    rejected = published(spark, out_dir, "rejected_volume_listings")
+    rejected = accumulated(spark, out_dir, "rejected_volume_listings")
     assert values(rejected, "landing_id", "reason") == [(1, "no id"), (2, "not valid JSON")]
 
     folder = data_dir(landed_files=files("volume_json", {"items": [{"id": "c"}]}, first_id=3))
@@ -39,7 +39,7 @@ def test_tag_requests_apply_in_order_and_can_be_repeated(spark, data_dir, out_di
     for _ in range(2):
         tags = storage.volume_tag_apply(spark, folder, out_dir)
         assert values(tags, "volume_id", "tag_value") == [("b", "v")]
-    rejected = published(spark, out_dir, "rejected_tag_requests")
+    rejected = accumulated(spark, out_dir, "rejected_tag_requests")
     assert values(rejected, "landing_id", "reason") == [(3, "unknown action"), (4, "no key")]
 
 
