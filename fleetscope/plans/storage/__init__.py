@@ -1,6 +1,11 @@
 """Which volumes are large, hot or tagged, and which snapshots are stale?"""
 
-from fleetscope.plans.storage.inventory import volume_inventory_refresh, volume_tag_apply
+from fleetscope.plans.storage.history import storage_perf_history
+from fleetscope.plans.storage.inventory import (
+    volume_change_feed,
+    volume_inventory_refresh,
+    volume_tag_apply,
+)
 from fleetscope.plans.storage.performance import (
     hot_periods,
     storage_latency_percentiles,
@@ -25,10 +30,12 @@ __all__ = [
     "snapshot_expiry_job",
     "snapshot_transfer_completion",
     "storage_latency_percentiles",
+    "storage_perf_history",
     "storage_perf_rollup",
     "tagged_volume_report",
     "top_volumes_by_iops",
     "top_volumes_by_space",
+    "volume_change_feed",
     "volume_inventory_refresh",
     "volume_tag_apply",
 ]
