@@ -6,6 +6,7 @@ from fleetscope.plans.diagnostics.disks import (
     drive_latency_report,
 )
 from fleetscope.plans.diagnostics.hosts import fleet_top_processes, log_search
+from fleetscope.plans.diagnostics.log_archive import log_archive_job, log_archive_search
 from fleetscope.plans.diagnostics.memory import (
     buffer_pool_usage,
     host_capacity,
@@ -22,6 +23,8 @@ __all__ = [
     "drive_latency_report",
     "fleet_top_processes",
     "host_capacity",
+    "log_archive_job",
+    "log_archive_search",
     "log_search",
     "memory_pressure_report",
     "object_pair_sum",
