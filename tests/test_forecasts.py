@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import CPU_METRIC
 from fleetscope.operators.rolling import BAND, RollingModel
 from fleetscope.plans import forecasts
+from fleetscope.plans.forecasts.outlook import Outlook
 from fleetscope.sources.gauges import read_gauges
 from tests.builders import at, files, published, sample, values
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
@@ -221,3 +222,48 @@ def test_the_forecast_beats_the_last_value_on_the_sample_fleet(spark, sample_dir
         "mean_error", "naive_error", "band_coverage"
     ).first()
     assert error < naive and 0.7 < coverage < 0.95
+
+
+def test_a_long_range_forecast_carries_wave_and_trend_on(spark, data_dir):
+    def bent(s):
+        return 40 + 12 * abs(s / DAY + 2)
+
+    shapes = {1: lambda s: 37.3, 2: wave(2), 3: bent, 4: wave(4)}
+    samples = [row for server in (1, 2, 3) for row in series(server, shapes[server], days=4)]
+    samples += series(4, wave(4), days=40, every=1800)
+    too_few = series(5, wave(5), days=2) + series(6, wave(6), days=3, every=5600)
+    later = [sample(1, 1000, instance_id=2)]
+    folder = data_dir(metric_samples=samples + too_few + later)
+    outlook = Outlook([at()], step=timedelta(hours=2), steps=36)
+    rows = forecasts.forecast_long_range(spark, folder, outlook=outlook).toArrow().to_pylist()
+
+    assert sorted((row["instance_id"], row["step_no"], row["ds"]) for row in rows) == [
+        (server, n, at(hours=2 * n)) for server in shapes for n in range(1, 37)
+    ]
+    for row in rows:
+        expected = shapes[row["instance_id"]](7200 * row["step_no"])
+        assert row["yhat"] == pytest.approx(expected, abs=0.1)
+        assert row["yhat_lower"] <= row["yhat"] <= row["yhat_upper"]
+
+
+def test_long_range_bands_widen_and_cover_most_later_samples(spark, sample_dir, out_dir):
+    forecast = forecasts.forecast_long_range(spark, sample_dir, out_dir)
+    totals = forecast.groupBy("step_no").agg(F.expr("sum(yhat_upper - yhat_lower) AS width"))
+    widths = [width for _, width in values(totals, "step_no", "width")]
+    assert all(later > earlier for earlier, later in zip(widths, widths[24:]))
+
+    steps = published(spark, out_dir, "long_range_accuracy").orderBy("step_no").collect()
+    assert [step.step_no for step in steps] == list(range(1, 25))
+    for quarter in (steps[first : first + 6] for first in range(0, 24, 6)):
+        assert 0.7 <= statistics.mean(step.band_coverage for step in quarter) <= 0.9
+        assert sum(step.mean_error for step in quarter) < sum(step.flat_error for step in quarter)
+
+
+def test_a_step_is_judged_by_its_nearest_sample_within_the_tolerance(spark, data_dir):
+    later = [sample(3590, 10), sample(3620, 99), sample(7500, 14), sample(10_800 + 301, 99)]
+    folder = data_dir(metric_samples=series(1, lambda s: 10, days=3, every=1800) + later)
+    accuracy = forecasts.forecast_horizon_accuracy(spark, folder, outlook=Outlook([at()]))
+    assert values(accuracy, "step_no", "n_pairs", "band_coverage", "mean_error") == [
+        (1, 1, 1, pytest.approx(0, abs=1e-6)),
+        (2, 1, 0, pytest.approx(4)),
+    ]
