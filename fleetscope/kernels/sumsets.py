@@ -1,11 +1,17 @@
 """Exact moments of the triple sums of a sorted list of integers, one range of sums at a time."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
 # Over the distinct sums v, each occurring c times: the totals of c, v * c and v * c * c.
 MOMENTS = ["n_triples", "total", "equal_total"]
 
+# About the most pairs of ids, and the most distinct sums, that a task holds at once.
+PAIRS_AT_ONCE = 1 << 17
+SUMS_AT_ONCE = 1 << 21
+
 _SAMPLES_PER_RANGE = 64
 
 
@@ -17,9 +23,12 @@ def range_moments(ids: pd.Series, range_no: pd.Series, n_ranges: pd.Series) -> p
 def _moments(ids: np.ndarray, range_no: int, n_ranges: int) -> tuple[int, str, str, str]:
     if max(abs(int(ids[0])), abs(int(ids[-1]))) >= 2**60:
         ids = ids.astype(object)
-    sums, counts = _triple_sums(ids, *_borders(ids, n_ranges)[range_no : range_no + 2])
-    totals = sums.astype(object) * counts.astype(object)
-    return len(sums), str(counts.sum()), str(sum(totals)), str(sum(totals * counts.astype(object)))
+    figures = np.zeros(1 + len(MOMENTS), object)
+    for sums, counts in _counted_sums(ids, *_borders(ids, n_ranges)[range_no : range_no + 2]):
+        for start in range(0, len(sums), PAIRS_AT_ONCE):
+            v, c = (own[start : start + PAIRS_AT_ONCE].astype(object) for own in (sums, counts))
+            figures += np.array([len(v), c.sum(), (v * c).sum(), (v * c * c).sum()], object)
+    return figures[0], *map(str, figures[1:])
 
 
 def _borders(ids: np.ndarray, n_ranges: int) -> list[int]:
@@ -31,16 +40,42 @@ def _borders(ids: np.ndarray, n_ranges: int) -> list[int]:
     return [3 * ids[0], *inner, 3 * ids[-1] + 1]
 
 
-def _triple_sums(ids: np.ndarray, low: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count ``a + b + c`` from ``low`` up to ``end``, with ``a < b <= c``.
+def _counted_sums(ids: np.ndarray, low: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct sums from ``low`` up to ``end`` with their counts, in stretches of bounded size.
+
+    The first id is walked in slices. If too many sums turn up, the greatest wait for another walk.
+    """
+    n_firsts = max(PAIRS_AT_ONCE // len(ids), 1)
+    while low < end:
+        sums, counts, stop = ids[:0], np.zeros(0, np.int64), end
+        for first in range(0, len(ids), n_firsts):
+            more, weights = _triple_sums(ids[first:], n_firsts, low, stop)
+            if len(more):
+                sums, counts = _added_up(np.append(sums, more), np.append(counts, weights))
+            if len(sums) > SUMS_AT_ONCE:
+                sums, counts, stop = sums[:SUMS_AT_ONCE], counts[:SUMS_AT_ONCE], sums[SUMS_AT_ONCE]
+        yield sums, counts
+        low = stop
+
+
+def _triple_sums(
+    ids: np.ndarray, n_firsts: int, low: int, end: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each ``a + b + c`` from ``low`` up to ``end``, with ``a < b <= c`` and ``a`` among the first.
 
-    A triple counts twice where ``b`` and ``c`` could change places.
+    A triple has the weight two where ``b`` and ``c`` could change places.
     """
-    a, b = np.triu_indices(len(ids), 1)
+    a, b = np.triu_indices(min(n_firsts, len(ids)), 1, len(ids))
     pairs = ids[a] + ids[b]
     first_c = np.maximum(b, np.searchsorted(ids, low - pairs))
     n_cs = np.maximum(np.searchsorted(ids, end - pairs) - first_c, 0)
     pair = np.repeat(np.arange(len(pairs)), n_cs)
     c = np.arange(len(pair)) + (first_c + n_cs - np.cumsum(n_cs))[pair]
-    sums, positions = np.unique(pairs[pair] + ids[c], return_inverse=True)
-    return sums, np.bincount(positions, 1 + (c > b[pair])).astype(np.int64)
+    return pairs[pair] + ids[c], 1 + (c > b[pair])
+
+
+def _added_up(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(sums, kind="stable")
+    sums = sums[order]
+    firsts = np.flatnonzero(np.append(True, sums[1:] != sums[:-1]))
+    return sums[firsts], np.add.reduceat(counts[order], firsts)

@@ -2,10 +2,13 @@
 
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from fleetscope.kernels import sumsets
 from fleetscope.plans import diagnostics
 from fleetscope.plans.diagnostics.object_sums import pair_sums
 from fleetscope.sources.tables import load
@@ -96,3 +99,23 @@ def test_pair_sums_match_their_definition_however_sums_are_divided(spark, data_d
         expected.append((name, brute_force_pair_total(ids), brute_force_pair_total(sums)))
     assert expected[-1] == ("worked", 12, 116)
     assert values(result, "database_name", "pair_total", "expanded_total") == expected
+
+
+def test_sums_that_do_not_fit_at_once_are_counted_in_further_walks(monkeypatch):
+    monkeypatch.setattr(sumsets, "PAIRS_AT_ONCE", 50)
+    monkeypatch.setattr(sumsets, "SUMS_AT_ONCE", 7)
+    ids = sorted(random.Random(1).sample(range(-30, 60), 20))
+    counts = Counter(a + b + c for a, b, c in itertools.product(ids, repeat=3) if a < b and a < c)
+    powers = [(0, 0), (0, 1), (1, 1), (1, 2)]
+    expected = [sum(v**p * c**q for v, c in counts.items()) for p, q in powers]
+    found = sumsets.range_moments([np.array(ids)] * 3, range(3), [3] * 3)
+    assert found.map(int).sum().tolist() == expected
+
+
+def test_a_task_never_holds_all_pairs_of_ids():
+    ids = np.arange(0, 4000 * 7, 7)
+    tracemalloc.start()
+    sumsets.range_moments([ids], [2000], [4000])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 << 20
