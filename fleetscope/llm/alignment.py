@@ -1,13 +1,14 @@
 """Aligning the tokens of two tokenizers, as needed to carry labels or logits between vocabularies.
 
 Both encode the same bytes. Tokens that overlap form a group, found by pointer jumping (see
-``kernels.token_groups``), and every A token is linked with every B token of its group. The documents
-that hold each pair of ids linked are counted over the corpus, which shows how well each id translates.
+``kernels.token_groups``), and every A token is linked with every B token of its group. The
+documents that hold each pair of ids linked are counted over the corpus, which shows how well each
+id translates.
 
 Documents meet in blocks. A block sends each of its pairs once, however many documents hold it, and
 gets back the totals of just those pairs. So no link is ever a row, and nothing that grows with the
-corpus is broadcast. Blocks are encoded again for the answer, as their ids would be larger than their
-texts.
+corpus is broadcast. Blocks are encoded again for the answer, as their ids would be larger than
+their texts.
 """
 
 from pathlib import Path
@@ -37,9 +38,10 @@ def align_tokens(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its ``alignment``, and how the corpus bears that out.
 
-    ``alignment`` lists each group's A and B ids like ``a1,a2|b1;a3|b2,b3``; ``aligned_groups`` reads
-    it. ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count what they name. ``count_sum`` adds up the
-    links' ``n_docs`` from ``pair_counts``, and ``n_best`` counts the links whose pair ``is_best``.
+    ``alignment`` lists each group's A and B ids like ``a1,a2|b1;a3|b2,b3``; ``aligned_groups``
+    reads it. ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count what they name. ``count_sum``
+    adds up the links' ``n_docs`` from ``pair_counts``, and ``n_best`` counts the links whose pair
+    ``is_best``.
 
     A null or empty text, and one whose bytes a tokenizer does not keep, has zeros and an empty
     alignment. Strings of special tokens are plain text. Every row counts as a document, also one

@@ -54,9 +54,10 @@ class Layout:
         return (scrambled(least.T) >> (64 - self.bits)).astype(_SYMBOL)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """A row of keys per signature: one for each chunk and each choice of places that may err."""
+        """A row of keys per signature: one per chunk and choice of places that may err."""
         chunks = signatures.reshape(len(signatures), self.n_chunks, self.chunk_size)
-        kept = np.array([*combinations(range(self.chunk_size), self.chunk_size - self.chunk_errors)])
+        n_kept = self.chunk_size - self.chunk_errors
+        kept = np.array([*combinations(range(self.chunk_size), n_kept)])
         keys = _seeds(self.n_chunks * len(kept)).reshape(self.n_chunks, len(kept))
         for places in kept.T:
             keys = scrambled(keys + chunks[:, :, places])
@@ -121,7 +122,7 @@ def link_signatures(tile: pa.Table, layout: Layout) -> pa.Table:
 
 
 def link_texts(tile: pa.Table, width: int, layout: Layout, threshold: Fraction) -> pa.Table:
-    """``spanning_links`` of a tile's texts whose signatures are close and whose sets are similar."""
+    """``spanning_links`` of a tile's texts with close signatures and similar sets."""
     texts = tile["text"].combine_chunks()
     own = [shingles for words in split_words(texts) for shingles in shingle_sets(words, width)]
     sizes = np.array([len(shingles) for shingles in own])

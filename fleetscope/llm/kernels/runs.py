@@ -1,9 +1,9 @@
 """The maximal periodic stretches of words in texts, found by internal pattern matching.
 
-A run that repeats a period p three times holds a dyadic block of b <= p < 2b words that occurs again
-p words on. So every block is looked for in the window that follows it. The occurrences in so short a
-window form an arithmetic progression, which leaves at most four candidate periods, and each is
-extended both ways. See Kociumaka et al., "Internal Pattern Matching Queries in a Text and
+A run that repeats a period p three times holds a dyadic block of b <= p < 2b words that occurs
+again p words on. So every block is looked for in the window that follows it. The occurrences in so
+short a window form an arithmetic progression, which leaves at most four candidate periods, and each
+is extended both ways. See Kociumaka et al., "Internal Pattern Matching Queries in a Text and
 Applications" (SODA 2015).
 """
 
@@ -89,8 +89,8 @@ def _describe(texts: pa.Array, min_repeats: int, min_words: int) -> dict[str, pa
     starts, ends, periods = find_runs(symbols, min_repeats, min_words)
 
     text_starts = offsets_of(n_words + 1) + 1
-    own_start = text_starts[np.searchsorted(text_starts, starts, "right") - 1]
-    runs = pa.record_batch({"start": starts - own_start, "length": ends - starts, "period": periods})
+    in_text = starts - text_starts[np.searchsorted(text_starts, starts, "right") - 1]
+    runs = pa.record_batch({"start": in_text, "length": ends - starts, "period": periods})
     opened, closed = (np.bincount(at, minlength=len(symbols)) for at in (starts + periods, ends))
     is_kept = np.cumsum(opened - closed)[places] == 0
     kept = _lists(offsets_of(is_kept)[offsets_of(n_words)], words.filter(is_kept))

@@ -64,8 +64,9 @@ class InvertedIndex:
     def matches(self, row: int) -> tuple[np.ndarray, np.ndarray]:
         """A row's entries, each once for every entry with the same key, and those entries."""
         start, end = self._offsets[row : row + 2]
-        first = np.searchsorted(self._ordered, self._keys[start:end], "left")
-        own, place = count_up(np.searchsorted(self._ordered, self._keys[start:end], "right") - first)
+        keys = self._keys[start:end]
+        first = np.searchsorted(self._ordered, keys, "left")
+        own, place = count_up(np.searchsorted(self._ordered, keys, "right") - first)
         return start + own, self._order[first[own] + place]
 
 

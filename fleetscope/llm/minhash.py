@@ -4,13 +4,13 @@
 2. A signature is split into chunks, and each chunk gives a key for every choice of places that may
    differ. Any two signatures within the layout's distance share a key (see ``kernels.hamming``).
 3. The documents of a key join the neighbourhood of the least id among them. Only signatures go to
-   its tiles, where the close ones are connected into clusters. Documents that merely share a passage
-   end here, and their texts never meet.
+   its tiles, where the close ones are connected into clusters. Documents that merely share a
+   passage end here, and their texts never meet.
 4. Each text goes to its one cluster, where close signatures are confirmed on the full sets.
 
 No pair is ever a row, and no bucket is capped: see ``neighbourhoods``. The join on signatures is
-exact and no link is false. A true link is lost only if its signatures differ far more than expected,
-which by default happens to four in a million pairs that lie exactly on the threshold.
+exact and no link is false. A true link is lost only if its signatures differ far more than
+expected, which by default happens to four in a million pairs that lie exactly on the threshold.
 """
 
 import math
@@ -86,7 +86,8 @@ def minhash_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """
     signed = staged(signatures(docs, minhash))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = staged(linkable.groupBy("set_hash", "signature").agg(F.min("doc_id").alias("least")))
+    least = F.min("doc_id").alias("least")
+    originals = staged(linkable.groupBy("set_hash", "signature").agg(least))
     copies = linkable.join(originals, "set_hash").where("doc_id != least").select("doc_id", "least")
 
     clusters = hamming_clusters(originals.withColumnRenamed("least", "doc_id"), minhash)
@@ -96,7 +97,7 @@ def minhash_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 
 def signatures(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, a ``set_hash`` of its shingles and its ``signature``."""
+    """Each row's ``doc_id``, ``n_shingles``, the ``set_hash`` of those, and ``signature``."""
     width, layout = minhash.width, minhash.layout
     return _texts(docs).mapInArrow(lambda batches: sign_documents(batches, width, layout), SIGNED)
 

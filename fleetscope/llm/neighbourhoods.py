@@ -2,8 +2,8 @@
 
 A neighbourhood is cut into tiles of bounded size, and a task finds the links within a tile. A few
 anchors that go to all tiles of a large neighbourhood connect a group of near copies at linear cost.
-Where several groups remain, the documents outside the largest meet all others, again in tiles. So no
-link is lost, and documents known to be connected are not compared.
+Where several groups remain, the documents outside the largest meet all others, again in tiles. So
+no link is lost, and documents known to be connected are not compared.
 
 *Members* are rows of ``hub``, which names a neighbourhood, ``doc_id``, and the ``load`` that the
 document puts on a tile.
@@ -44,7 +44,7 @@ class Tiling:
 
 
 def connect(members: DataFrame, tiling: Tiling, known: DataFrame | None = None) -> DataFrame:
-    """The ``connected_components`` of all links within neighbourhoods, and of the ``known`` ones."""
+    """The ``connected_components`` of all links within neighbourhoods and of ``known`` ones."""
     members = staged_summary(members)
     n_docs, n_tiles = F.count("*").alias("n_docs"), tiling.n_tiles(F.sum("load")).alias("n_tiles")
     sizes = staged_summary(members.groupBy("hub").agg(n_docs, n_tiles))

@@ -2,8 +2,8 @@
 
 Generated spam, broken extractions and looping models leave such runs, with periods from one word to
 whole pages. All runs of a text are found exactly, in O(n log n) steps for n words, from a suffix
-array with a wavelet tree over it (see ``kernels.runs``). Texts are handled where they lie, a megabyte
-at a time, and nothing is shuffled.
+array with a wavelet tree over it (see ``kernels.runs``). Texts are handled where they lie, a
+megabyte at a time, and nothing is shuffled.
 """
 
 from dataclasses import dataclass

@@ -124,13 +124,16 @@ def cross_tokenizer_alignment(
 
 
 def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one of the documents that share 80% of their four-word shingles, directly or in a chain."""
+    """Keep one of each group of documents that are linked by 80% of their four-word shingles."""
     return minhash_groups(_documents(spark, data_dir), MinHash(width=4, threshold=0.8))
 
 
 def run_report(docs: DataFrame) -> DataFrame:
     """Each document's longest periodic run, with digests of all runs and of the collapsed text."""
-    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
     length, period = F.col("longest.length"), F.col("longest.period")
     return (
         find_periodic_runs(docs)
@@ -140,7 +143,7 @@ def run_report(docs: DataFrame) -> DataFrame:
             F.size("runs").cast("long").alias("n_runs"),
             "longest.*",
             F.call_function("div", 1000 * length, period).alias("exponent_milli"),
-            F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+            F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
             F.sha2("collapsed", 256).alias("collapsed_sha256"),
         )
     )

@@ -39,8 +39,8 @@ def plain_groups(texts: list[str | None], a_file, b_file) -> list[list[tuple]]:
 
     @cache
     def b_bytes(number: int) -> bytes:
-        piece = b.id_to_piece(number)
-        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        piece = b.id_to_piece(number).replace("▁", " ")
+        return bytes([int(piece[3:5], 16)]) if b.is_byte(number) else piece.encode()
 
     def groups(text: str) -> list[tuple]:
         ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
@@ -79,7 +79,7 @@ def plain_figures(all_groups: list[list[tuple]]) -> tuple[list[tuple], list[tupl
 def awkward_texts() -> list[str | None]:
     """Made-up texts with every kind of border between words."""
     rng = random.Random(1)
-    blanks = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", " ", "　", "\x1c"]
+    blanks = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\x85", "\u2003", "\u3000", "\x1c"]
     solids = ["the", "Tokenizing", "'s", "'", "2024", "...", ");", "ärger", "風車", "😀", "\x00", "ﬁ"]
     parts = blanks + solids + ["<|endoftext|>", "</s>", "<unk>", "<0x41>"]
     mixed = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(600)]

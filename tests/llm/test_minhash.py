@@ -29,7 +29,7 @@ def test_signatures_within_the_distance_always_share_a_key(layout):
         allowed = too_many & (np.arange(layout.length) != rng.choice(np.flatnonzero(too_many)))
         assert allowed.sum() == layout.max_distance
         signature = rng.integers(0, 2**layout.bits, layout.length, np.uint16)
-        own, near, far = layout.keys(np.stack([signature, signature ^ allowed, signature ^ too_many]))
+        own, near, far = layout.keys(signature ^ np.stack([allowed & False, allowed, too_many]))
         assert np.isin(near, own).any() and not np.isin(far, own).any()
 
 
@@ -92,7 +92,8 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A  B"), (2, "c"), (3, "c"), (4, None), (5, "")]
+    rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A  B"), (2, "c"), (3, "c")]
+    rows += [(4, None), (5, "")]
     docs = with_extras(documents(spark, rows), "hub", "component_id", "signature", "kept")
     assert Counter(map(tuple, minhash_groups(docs).collect())) == {
         (None, 1, None, True): 1,
