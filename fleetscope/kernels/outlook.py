@@ -1,9 +1,12 @@
 """A series' trend and daily cycle carried far ahead, with the variance of that prediction.
 
-At evenly spaced knots of the history the level may shift and the slope may change. A ridge penalty
-on these changes is a variance for them, so the penalty that explains the history best also says how
-much they will add up to if they go on as before. That, the covariance of the fitted weights and the
-noise make up the variance, which grows with the horizon.
+In each stretch of the history the level may wander, and between two stretches the slope may change.
+A ridge penalty on these changes is a variance for them, so the penalty that explains the history
+best also says how much they will add up to if they go on as before. That, the covariance of the
+fitted weights and the noise make up the variance, which grows with the horizon.
+
+The slope that is carried on has held for a day at least. Otherwise the trend could take over part
+of the daily cycle, and would run away with it.
 """
 
 from itertools import product
@@ -11,16 +14,23 @@ from itertools import product
 import numpy as np
 import pandas as pd
 
-from fleetscope.kernels.regression import HARMONICS, SECONDS_PER_DAY, Cells, ridge, unpack
+from fleetscope.kernels.regression import SECONDS_PER_DAY, Cells, ridge, unpack
 
-# The history is cut into this many stretches, with a knot between each two.
 STRETCHES = 16
 OUTLOOK = "history_mean double, centre array<double>, sigma array<double>"
 
-_KNOTS = np.arange(1 - STRETCHES, 0) / STRETCHES
-# Penalties on the constant, the slope, its changes, the shifts and the waves.
-_CHOICES = [*product([0], (1e-9, 1, 30), (1e-4, 0.1, 3, 100), (0.1, 1, 10, 300), (1e-6, 0.1, 30))]
-_PENALTIES = np.repeat(_CHOICES, [1, 1, len(_KNOTS), len(_KNOTS), 2 * len(HARMONICS)], axis=1)
+# Where the stretches begin, with the history running from -1 to 0.
+_KNOTS = np.arange(-STRETCHES, 0) / STRETCHES
+_HARMONICS = np.arange(1, 13)
+_N_SLOW = 3
+# Penalties on the constant, the slope, its changes, the wandering, and the slow and fast waves.
+_CHOICES = [
+    (0, *trend, *waves)
+    for trend in product((1e-9, 10), (1e-7, 0.1, 100), (0.3, 5, 300))
+    for waves in [(1e-6, 1e-3), (1e-2, 10), (1e-2, 1e4), (30, 1e4)]
+]
+_N_TERMS = [1, 1, STRETCHES, STRETCHES, 2 * _N_SLOW, 2 * (len(_HARMONICS) - _N_SLOW)]
+_PENALTIES = np.repeat(_CHOICES, _N_TERMS, axis=1)
 # A cell further than this many standard deviations from the fit is taken for a spike.
 _SPIKE_SIGMAS = 3
 # The median distance of a normal value from its mean, in standard deviations.
@@ -40,26 +50,35 @@ def _outlook(
 ) -> tuple[float, np.ndarray, np.ndarray]:
     span = last - first
     time, ahead = (cells.x - last) / span, (times - last) / span
-    basis = _basis(time, cells.phase)
-    # A cell holds the same minutes of the days of one stretch, across which only the trend moves.
-    slopes = np.zeros_like(basis)
-    slopes[:, 1 : len(_KNOTS) + 2] = (time[:, None] >= [-np.inf, *_KNOTS]) / span
+    may_bend = (_KNOTS > -1) & (_KNOTS * span <= -SECONDS_PER_DAY)
+    basis, slopes = _terms(time, cells.phase, may_bend)
+    slopes /= span
     rough = ridge(cells, basis, slopes, _PENALTIES).weights
     fit = ridge(_without_spikes(cells, basis @ rough, slopes @ rough), basis, slopes, _PENALTIES)
 
-    future = _basis(ahead, times / SECONDS_PER_DAY)
-    *_, bend_penalty, shift_penalty, _ = _CHOICES[fit.choice]
+    future, _ = _terms(ahead, times / SECONDS_PER_DAY, may_bend)
+    bend_penalty, wander_penalty = _CHOICES[fit.choice][2:4]
     of_weights = np.sum(future @ fit.covariance * future, axis=1)
-    of_changes = STRETCHES * (ahead**3 / 3 / bend_penalty + ahead / shift_penalty)
+    of_changes = STRETCHES * (ahead**3 / 3 / bend_penalty + ahead / wander_penalty)
     sigma = fit.sigma * np.sqrt(1 + np.maximum(of_weights, 0) + of_changes)
     return np.average(cells.y, weights=cells.n), future @ fit.weights, sigma
 
 
-def _basis(time: np.ndarray, phase: np.ndarray) -> np.ndarray:
-    """The terms at some times, with the history running from -1 to 0."""
-    since_knot, angles = time[:, None] - _KNOTS, 2 * np.pi * np.outer(phase, HARMONICS)
-    trend = [np.ones_like(time), time, np.maximum(since_knot, 0), since_knot >= 0]
-    return np.column_stack([*trend, np.sin(angles), np.cos(angles)])
+def _terms(
+    time: np.ndarray, phase: np.ndarray, may_bend: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The model's terms at some times, and how fast they change within a cell.
+
+    A cell holds the same minutes of the days of one stretch, across which only the trend moves.
+    """
+    ones, since = np.ones_like(time), np.maximum(time[:, None] - _KNOTS, 0)
+    wandered = np.minimum(STRETCHES * since, 1)
+    # Each harmonic's cosine and sine lie side by side.
+    waves = np.exp(2j * np.pi * np.outer(phase, _HARMONICS)).view(float)
+    has_begun, is_within = since > 0, (since > 0) & (wandered < 1)
+    values = [ones, time, may_bend * since, wandered, waves]
+    slopes = [0 * ones, ones, may_bend & has_begun, STRETCHES * is_within, 0 * waves]
+    return np.column_stack(values), np.column_stack(slopes)
 
 
 def _without_spikes(cells: Cells, level: np.ndarray, slope: np.ndarray) -> Cells:

@@ -246,6 +246,18 @@ def test_a_long_range_forecast_carries_wave_and_trend_on(spark, data_dir):
         assert row["yhat_lower"] <= row["yhat"] <= row["yhat_upper"]
 
 
+def test_office_hours_do_not_carry_the_trend_away(spark, data_dir):
+    def office(s):
+        return 60 if 8.5 <= s % DAY / 3600 < 16.5 else 20
+
+    samples = [row for days in (3, 4, 8) for row in series(days, office, days)]
+    outlook = Outlook([at()], step=timedelta(hours=6), steps=12)
+    folder = data_dir(metric_samples=samples)
+    forecast = forecasts.forecast_long_range(spark, folder, outlook=outlook)
+    for step, predicted in values(forecast, "step_no", "yhat"):
+        assert predicted == pytest.approx(office(step * 6 * 3600), abs=3)
+
+
 def test_long_range_bands_widen_and_cover_most_later_samples(spark, sample_dir, out_dir):
     forecast = forecasts.forecast_long_range(spark, sample_dir, out_dir)
     totals = forecast.groupBy("step_no").agg(F.expr("sum(yhat_upper - yhat_lower) AS width"))
