@@ -85,10 +85,10 @@ class _AlignedBlock:
         numbered = words.dictionary_encode()
         encoded = tokenizers.encode(numbered.dictionary)
         self._ids, self.token_offsets, ends = {}, {}, []
-        for side, token_bytes in tokenizers.token_bytes.items():
+        for side in "ab":
             self._ids[side] = pc.list_flatten(encoded[side]).to_numpy()
             self.token_offsets[side] = offsets_of(pc.list_value_length(encoded[side]).to_numpy())
-            ends.append(np.cumsum(pc.binary_length(token_bytes).to_numpy()[self._ids[side]]))
+            ends.append(np.cumsum(tokenizers.token_lengths(side, self._ids[side])))
         self._groups = dict(zip("ab", label_groups(*ends)))
         self.group_offsets = offsets_of(starts_run(self._groups["a"]))[self.token_offsets["a"]]
 

@@ -1,7 +1,6 @@
 """Encoding the same bytes with a byte-level tokenizer, A, and a SentencePiece model, B."""
 
 import os
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +9,13 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_WORDS_PER_CALL = 2_000
+from fleetscope.llm.kernels.arrays import offsets_of
+
+_WORDS_AT_ONCE = 10_000
+_WORDS_PER_TEXT = 20
 _REMEMBERED_BYTES = 64 << 20
-_ENCODED = pa.schema({"word": pa.binary(), "a": pa.list_(pa.int32()), "b": pa.list_(pa.int32())})
+_IDS = pa.list_(pa.int32())
+_ENCODED = pa.schema({"word": pa.binary(), "a": _IDS, "b": _IDS})
 
 # The first bytes of characters that cannot be white space in Unicode.
 _OPENS_WORD = np.zeros(256, bool)
@@ -31,7 +34,7 @@ class TokenizerPair:
     def __init__(self, a: Tokenizer, b: SentencePieceProcessor):
         self._a, self._b = a, b
         pieces = [_piece_bytes(b, number) for number in range(b.vocab_size())]
-        self.token_bytes = {"a": pa.array(_entry_bytes(a)), "b": pa.array(pieces)}
+        self._token_bytes = {"a": pa.array(_entry_bytes(a)), "b": pa.array(pieces)}
         self._has_words = (
             a.normalizer is None
             and isinstance(a.pre_tokenizer, ByteLevel)
@@ -41,20 +44,19 @@ class TokenizerPair:
         )
         self._known = _ENCODED.empty_table()
 
+    def token_lengths(self, side: str, ids: np.ndarray) -> np.ndarray:
+        """The bytes of each of these tokens of side ``a`` or ``b``."""
+        return pc.binary_length(self._token_bytes[side]).to_numpy()[ids]
+
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of the texts, with a space put before each text, and each text's first word."""
         encoded = texts.cast(pa.large_binary()).fill_null(b"")
         data = np.frombuffer(b" ".join([b"", *encoded.to_pylist()]), np.uint8)
-        text_starts = np.append(0, np.cumsum(pc.binary_length(encoded).to_numpy() + 1))
-        is_border = np.zeros(len(data) + 1, bool)
-        if self._has_words:
-            is_space = data == ord(" ")
-            is_border[1:-2] = ~is_space[:-2] & is_space[1:-1] & _OPENS_WORD[data[2:]]
+        text_starts = offsets_of(pc.binary_length(encoded).to_numpy() + 1)
+        is_border = self._word_borders(data)
         is_border[text_starts] = True
-        borders = np.flatnonzero(is_border).astype(np.int32)
-        buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
-        return words, np.searchsorted(borders, text_starts)
+        borders = np.flatnonzero(is_border)
+        return _cut(data, borders), np.searchsorted(borders, text_starts)
 
     def encode(self, words: pa.Array) -> pa.Table:
         """The ids ``a`` and ``b`` of distinct words; none unless both spell the word's bytes.
@@ -65,29 +67,63 @@ class TokenizerPair:
         word_of_known = pc.index_in(self._known["word"], words)
         recalled = word_of_known.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), recalled)
-        calls = map(self._encode, batched(words.take(unknown).to_pylist(), _WORDS_PER_CALL))
-        fresh = pa.Table.from_batches(calls, _ENCODED).combine_chunks()
+        portions = np.array_split(unknown, len(unknown) // _WORDS_AT_ONCE + 1)
+        fresh = pa.concat_tables(self._encode(words.take(own)) for own in portions).combine_chunks()
         encoded = pa.concat_tables([self._known.filter(word_of_known.is_valid()), fresh])
         if self._known.nbytes < _REMEMBERED_BYTES:
             self._known = pa.concat_tables([self._known, fresh])
         return encoded.drop_columns("word").take(np.argsort(np.concatenate([recalled, unknown])))
 
-    def _encode(self, words: tuple[bytes, ...]) -> pa.RecordBatch:
+    def _word_borders(self, data: np.ndarray) -> np.ndarray:
+        """Whether both tokenizers always begin a token at each offset of some bytes."""
+        is_border = np.zeros(len(data) + 1, bool)
+        if self._has_words:
+            is_space = data == ord(" ")
+            is_border[1:-2] = ~is_space[:-2] & is_space[1:-1] & _OPENS_WORD[data[2:]]
+        return is_border
+
+    def _encode(self, words: pa.Array) -> pa.Table:
+        """Encode words in short texts, which costs a third of one call each, and part the ids."""
+        data = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+        starts = offsets_of(pc.binary_length(words).to_numpy())
+        starts_text = ~self._word_borders(data)[starts]
+        starts_text[::_WORDS_PER_TEXT] = True
+        while True:
+            ids, is_exact = self._encode_texts(_cut(data, starts[starts_text]))
+            is_exact = is_exact[np.cumsum(starts_text[:-1]) - 1]
+            # The words of a misspelt text are tried again singly.
+            if (is_exact | starts_text[:-1]).all():
+                break
+            starts_text[:-1] |= ~is_exact
+
+        spelt_starts, columns = offsets_of(np.diff(starts) * is_exact), [words]
+        for side, own in ids.items():
+            token_starts = offsets_of(self.token_lengths(side, own))
+            offsets = np.searchsorted(token_starts, spelt_starts).astype(np.int32)
+            columns.append(pa.ListArray.from_arrays(offsets, own))
+        return pa.table(columns, schema=_ENCODED)
+
+    def _encode_texts(self, encoded: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Each side's ids of the texts that both spell exactly, and which texts those are."""
         # Spark already gives every core a task. The second setting does not survive pickling.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._a.encode_special_tokens = True
-        texts = [word.decode(errors="replace") for word in words]
+        texts = [text.decode(errors="replace") for text in encoded.to_pylist()]
         by_a = [own.ids for own in self._a.encode_batch_fast(texts, add_special_tokens=False)]
         by_b = self._b.encode([text[1:] for text in texts], num_threads=1)
-        encoded = pa.record_batch([words, by_a, by_b], _ENCODED)
-        is_exact = pc.and_(self._spells(encoded, "a"), self._spells(encoded, "b"))
-        ids = [pc.if_else(is_exact, encoded[side], pa.scalar([], encoded[side].type)) for side in "ab"]
-        return pa.record_batch([encoded["word"], *ids], _ENCODED)
-
-    def _spells(self, encoded: pa.RecordBatch, side: str) -> pa.Array:
-        ids = encoded[side]
-        tokens = pa.ListArray.from_arrays(ids.offsets, self.token_bytes[side].take(ids.values))
-        return pc.equal(pc.binary_join(tokens, b""), encoded["word"])
+        ids = {"a": pa.array(by_a, _IDS), "b": pa.array(by_b, _IDS)}
+
+        is_exact = np.ones(len(texts), bool)
+        for side, own in ids.items():
+            tokens = pa.ListArray.from_arrays(own.offsets, self._token_bytes[side].take(own.values))
+            is_exact &= pc.equal(pc.binary_join(tokens, b""), encoded).to_numpy(False)
+        exact = {side: own.filter(is_exact).flatten().to_numpy() for side, own in ids.items()}
+        return exact, is_exact
+
+
+def _cut(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
 
 
 def _entry_bytes(tokenizer: Tokenizer) -> list[bytes]:
