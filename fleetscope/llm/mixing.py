@@ -5,6 +5,7 @@ Tokens are summed per cell, that is, per combination of values. Iterative propor
 table of cells is shuffled; a document looks up its probability and draws by a hash of its id.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,6 +20,7 @@ from fleetscope.validation import require, within
 # A rate above 1 means that a cell is used up. The bound keeps it finite if a target cannot be met.
 _MAX_RATE = 1e6
 _DRAW_BITS = 53
+_MET_WITHIN = 0.01
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,8 @@ class Mixture:
         tokens: A document's token count. Null or negative counts as 0.
         keep_share: The share of all tokens to sample.
         tolerance: Raking ends when a sweep moves less than this share of the tokens.
+        max_sweeps: It also ends after this many, with a warning. ``mixture_report`` shows how close
+            it came either way.
     """
 
     marginals: Sequence[Marginal]
@@ -86,6 +90,49 @@ def calibrate(docs: DataFrame, mixture: Mixture) -> DataFrame:
     No document is drawn twice. So raking counts a cell for at most its tokens, and makes up for it
     in other cells; a value with too few tokens for its target is taken whole.
     """
+    return _raked(docs, mixture).select("cell", "tokens", "probability")
+
+
+def mixture_report(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per ``marginal`` (from 0) and ``value``: its ``target_share`` and ``achieved_share``.
+
+    Both are shares of the tokens that the mixture asks for. ``is_met`` says whether they agree
+    within 1%, and ``converged`` whether raking had come to rest. If it had, a target that is not
+    met conflicts with a later one or exceeds what the corpus has. No rows give no rows.
+    """
+    cells = _raked(docs, mixture)
+    asked = mixture.keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    target, achieved = F.col("target_share"), F.col("achieved_share")
+    drawn = F.sum(F.col("tokens") * F.col("probability"))
+    return (
+        cells.select("*", F.posexplode("cell").alias("marginal", "value"))
+        .groupBy("marginal", "value")
+        .agg(
+            F.try_divide(F.max(F.get("targets", "marginal")), F.lit(asked)).alias("target_share"),
+            F.try_divide(drawn, F.lit(asked)).alias("achieved_share"),
+            F.bool_and("converged").alias("converged"),
+        )
+        .withColumn("is_met", F.abs(achieved - target) <= _MET_WITHIN * target)
+    )
+
+
+def with_draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add every document's calibrated ``probability``, and whether it is ``selected``.
+
+    The draw depends on ``doc_id`` and the seed alone, so reruns agree, and rows with the same id or
+    with none draw the same number. A document without tokens has its cell's probability. Columns
+    with the two new names are replaced, all others stay, and no rows give no rows.
+    """
+    return _drawn(docs, mixture, "probability", "selected")
+
+
+def sample_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """The documents that ``with_draws`` selects, with all their columns unchanged."""
+    probability, selected = unused_name(docs, "_probability"), unused_name(docs, "_selected")
+    return _drawn(docs, mixture, probability, selected).where(selected).drop(probability, selected)
+
+
+def _raked(docs: DataFrame, mixture: Mixture) -> DataFrame:
     tokens = F.sum(F.greatest(mixture.tokens, F.lit(0))).alias("tokens")
     cells = staged_summary(docs.groupBy(_cell(mixture).alias("cell")).agg(tokens))
     cells = _with_targets(cells, mixture).withColumn("rate", F.lit(float(mixture.keep_share)))
@@ -102,25 +149,11 @@ def calibrate(docs: DataFrame, mixture: Mixture) -> DataFrame:
         change = F.col("tokens") * F.abs(probability - F.col("before"))
         moved = F.try_divide(F.sum(change), F.sum("tokens")).alias("moved")
         cells = staged_summary(cells.observe(sweep, moved))
-        if (sweep.get.get("moved") or 0) <= mixture.tolerance:
+        if converged := (sweep.get.get("moved") or 0) <= mixture.tolerance:
             break
-    return cells.select("cell", "tokens", probability.alias("probability"))
-
-
-def with_draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add every document's calibrated ``probability``, and whether it is ``selected``.
-
-    The draw depends on ``doc_id`` and the seed alone, so reruns agree, and rows with the same id or
-    with none draw the same number. A document without tokens has its cell's probability. Columns
-    with the two new names are replaced, all others stay, and no rows give no rows.
-    """
-    return _drawn(docs, mixture, "probability", "selected")
-
-
-def sample_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The documents that ``with_draws`` selects, with all their columns unchanged."""
-    probability, selected = unused_name(docs, "_probability"), unused_name(docs, "_selected")
-    return _drawn(docs, mixture, probability, selected).where(selected).drop(probability, selected)
+    else:
+        warnings.warn(f"raking had not converged after {mixture.max_sweeps} sweeps", stacklevel=2)
+    return cells.withColumns({"probability": probability, "converged": F.lit(converged)})
 
 
 def _drawn(docs: DataFrame, mixture: Mixture, probability: str, selected: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Raking to marginals, and sampling by the result."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from fleetscope.llm.mixing import (
     Marginal,
     Mixture,
     calibrate,
+    mixture_report,
     sample_mixture,
     vocabulary_topic,
     with_draws,
@@ -94,3 +96,18 @@ def test_the_job_meets_all_three_marginals(spark, sample_dir, sample_texts):
 def test_negative_weights_are_rejected():
     with pytest.raises(InvalidOptions):
         Marginal("source", {"a": -1})
+
+
+def test_the_report_shows_targets_that_conflict_and_raking_that_was_cut_short(spark):
+    docs = frame(spark, DOCS, [(1, "a", "en", 700), (2, "b", "de", 300)])
+    mixture = Mixture([Marginal("source", {"a": 9, "b": 1}), Marginal("lang")], "tokens", 0.2)
+    report = mixture_report(docs, mixture).collect()
+    assert {row.value: (round(row[2], 3), round(row[3], 3), *row[4:]) for row in report} == {
+        "a": (0.9, 0.5, True, False),
+        "b": (0.1, 0.5, True, False),
+        "en": (0.5, 0.5, True, True),
+        "de": (0.5, 0.5, True, True),
+    }
+    with pytest.warns(UserWarning, match="not converged"):
+        report = mixture_report(docs, replace(mixture, max_sweeps=1))
+    assert {row.converged for row in report.collect()} == {False}
