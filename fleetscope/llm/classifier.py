@@ -119,7 +119,11 @@ def score_documents(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, min_score: float, training: Training = Training()
 ) -> DataFrame:
-    """The documents, with all their columns, that ``score_documents`` gives ``min_score``."""
+    """The documents, with all their columns, that ``score_documents`` gives ``min_score``.
+
+    A score exactly on it stays. Null and blank texts score 0. Only the text is judged, so repeated
+    rows share their verdict and a row without an id gets one too. No rows give no rows.
+    """
     model = fit_quality_model(_labelled(_measured(docs), labels), training)
     return docs.where(model.score(document_statistics("text")) >= min_score)
 
