@@ -141,16 +141,12 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
         "n_lines": F.size(lines),
         "line_chars": n_chars(lines),
         "dup_line_chars": n_chars(lines) - n_chars(F.array_distinct(lines)),
-        "n_bullet_lines": n_matching(lines, lambda line: _start(line).rlike(r"^\s*[-*•]\s")),
+        "n_bullet_lines": n_matching(lines, lambda line: line.rlike(r"\A\s*+[-*•]\s")),
         "n_ellipsis_lines": n_matching(lines, _ends_in_ellipsis),
     }
     return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def _start(line: Column) -> Column:
-    return F.substring(F.ltrim(line), 1, 8)
-
-
 def _ends_in_ellipsis(line: Column) -> Column:
     trimmed = F.rtrim(F.replace(line, F.lit("\r")))
     return using(trimmed, lambda own: own.endswith("...") | own.endswith("…"))

@@ -82,3 +82,10 @@ def test_the_job_keeps_the_samples_good_documents_and_few_bad(
 def test_an_unknown_measure_is_rejected():
     with pytest.raises(InvalidOptions):
         Rule("odd", "vowels", low=1)
+
+
+def test_a_bullet_counts_however_deeply_it_is_indented(spark):
+    lines = [prose(random.Random(seed), 1) for seed in range(10)]
+    texts = {depth: "\n".join("\t" * depth + f"- {line}" for line in lines) for depth in (6, 7, 99)}
+    found = by_id(apply_quality_rules(documents(spark, texts)), "failed_rules")
+    assert found == dict.fromkeys(texts, ["bullet_list"])
