@@ -4,7 +4,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -16,9 +16,10 @@ from fleetscope.llm.kernels.arrays import offsets_of
 _SEGMENTS_PER_TURN = 5
 _TEXT_SEGMENT = 3
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-# The encoder cannot take a huge unbroken run, so texts reach it in stretches. A stretch ends before
-# a space wherever it can, which is a border between tokens anyway.
-_STRETCH = re.compile(r".{1,8192}\Z|.{0,8191}\S(?= )|.{1,8192}", re.DOTALL)
+# The encoder overflows its stack on about a million blanks in a row. So it is given such a run in
+# stretches of this length, and every other text whole.
+_MOST_BLANKS = 200_000
+_BLANKS = re.compile(rf"\s{{2,{_MOST_BLANKS}}}")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,9 @@ def encode_turns(
     needs_backslash = template.needs_backslash
 
     def encode(content: str) -> list[int]:
-        stretches = _STRETCH.findall(needs_backslash.sub(r"\g<0>\\", content))
+        escaped = needs_backslash.sub(r"\g<0>\\", content)
+        cuts = [run.end() for run in _BLANKS.finditer(escaped) if len(run[0]) == _MOST_BLANKS]
+        stretches = (escaped[first:end] for first, end in pairwise([0, *cuts, len(escaped)]))
         return [*chain.from_iterable(map(encoding.encode_ordinary, stretches))]
 
     start, middle, end = ([encoding.encode_single_token(marker)] for marker in template.markers)

@@ -76,3 +76,11 @@ def test_no_turns(spark, ranks):
 def test_a_template_that_cannot_be_escaped_is_rejected(ranks):
     with pytest.raises(InvalidOptions):
         chat_encoding(ranks, ChatTemplate(turn_end="$"))
+
+
+def test_long_texts_without_spaces_get_the_vocabularys_own_ids(spark, ranks):
+    texts = [prose(random.Random(1), 2000).replace(" ", blank) for blank in ("\n", "")]
+    turns = frame(spark, TURNS, [(n, 0, "assistant", text) for n, text in enumerate(texts)])
+    for row in format_conversations(turns, ranks, window_tokens=10**6).collect():
+        trained = [number for number, counts in zip(row.ids, row.loss_mask) if counts]
+        assert trained == chat_encoding(ranks).encode_ordinary(texts[row.conv_id])
