@@ -6,7 +6,6 @@ row therefore share a kept hash inside that passage. All of it happens within th
 array functions, and takes time linear in the text.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +28,7 @@ class Winnowing:
     window: int = 8
 
     def __post_init__(self):
-        require(within("k", self.k, 2, 8) | within("window", self.window, 1))
+        require(within("k", self.k, 2, 63) | within("window", self.window, 1))
 
     @property
     def guarantee(self) -> int:
@@ -51,8 +50,8 @@ def fingerprint(text: Column | str, winnowing: Winnowing = Winnowing()) -> Colum
 
         return using(_window_minima(grams, winnowing.window), with_hashes)
 
-    rolled = using(words(F.lower(text)), lambda own: _rolling_hashes(own, winnowing.k))
-    return using(rolled, kept)
+    word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
+    return using(using(word_hashes, lambda own: _rolling_hashes(own, winnowing.k)), kept)
 
 
 def fingerprint_documents(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -71,19 +70,25 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def _rolling_hashes(words: Column, k: int) -> Column:
-    """The Gear hash of every k words in a row (Xia et al., "FastCDC", 2016).
+    """The cyclic-polynomial hash of every k word hashes in a row (Cohen, 1997).
 
-    Each step shifts the hash and mixes the next word in, so a word drops out after k steps.
+    Each step rotates the hash by one bit, cancels the word that leaves and mixes the next one in.
+    No bit is shifted out, so every word of a gram bears on the whole of its hash.
     """
     n_grams = F.greatest(F.size(words) - k + 1, F.least(F.size(words), F.lit(1)))
 
-    def roll(value: Column, word: Column) -> Column:
-        return F.shiftleft(value, math.ceil(64 / k)).bitwiseXOR(F.xxhash64(word))
+    def rotated(value: Column, bits: int) -> Column:
+        return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
-    def roll_on(values: Column, word: Column) -> Column:
-        return F.concat(values, F.array(roll(F.element_at(values, -1), word)))
+    def roll(value: Column, word: Column) -> Column:
+        return rotated(value, 1).bitwiseXOR(word)
 
     def stretch(start: Column) -> Column:
+        def roll_on(values: Column, word: Column) -> Column:
+            leaving = rotated(F.get(words, start + F.size(values) - 1), k)
+            rolled = roll(F.element_at(values, -1), word).bitwiseXOR(leaving)
+            return F.concat(values, F.array(rolled))
+
         first = F.aggregate(F.slice(words, start + 1, k), F.lit(0).cast("long"), roll)
         further_words = F.slice(words, start + k + 1, _STRETCH - 1)
         return F.aggregate(further_words, F.array(first), roll_on)

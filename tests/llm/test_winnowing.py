@@ -1,6 +1,5 @@
 """Winnowing against its textbook form, and its guarantee."""
 
-import math
 import random
 from functools import reduce
 
@@ -27,7 +26,7 @@ def textbook(text: str | None, k: int, window: int) -> tuple[list[int], list[int
     """Hash every gram afresh, and search every window for its rightmost minimum."""
 
     def gram_hash(gram: list[int]) -> int:
-        value = reduce(lambda total, word: (total << math.ceil(64 / k)) ^ word, gram) % 2**64
+        value = reduce(lambda total, word: (total << 1 | total >> 63) % 2**64 ^ word, gram)
         return value - (value >> 63 << 64)
 
     words = brute_force.words((text or "").lower())
@@ -66,6 +65,13 @@ def test_a_passage_of_the_guaranteed_length_is_found_at_its_place(spark):
     assert all(aligned[2 * pair] & aligned[2 * pair + 1] for pair in range(200))
 
 
+@pytest.mark.parametrize("k", [4, 7, 8])
+def test_grams_that_differ_only_in_their_first_word_have_different_hashes(spark, k):
+    texts = {n: f"first{n}" + " same" * (k - 1) for n in range(3000)}
+    found = by_id(fingerprint_documents(documents(spark, texts), Winnowing(k)), "fingerprint")
+    assert len({own.hashes[0] for own in found.values()}) == len(texts)
+
+
 def test_likeness(spark):
     a, b, c = (" ".join(random_words(random.Random(seed), 3000)) for seed in range(3))
     pairs = [(0, a, a.upper()), (1, a, b), (2, f"{a} {b}", f"{a} {c}"), (3, None, ""), (4, a, None)]
