@@ -1,10 +1,11 @@
 """Finding personal data: checked formats first, then identifiers that their contexts give away.
 
-Email addresses, IP addresses, card numbers and phone numbers are the seeds. Every other string
-that looks like an identifier is a candidate. The words around each occurrence form patterns, and
-patterns and distinct strings form a graph. As in Agichtein and Gravano's Snowball (2000), iterations
-alternate: a pattern is trusted if most of its strings are known to be of one kind, and the strings
-in trusted patterns become known. Only SQL functions run, and texts are read once and not shuffled.
+Email addresses, IP addresses, card numbers, phone numbers and plainly random strings are the seeds.
+Every other string that looks like an identifier is a candidate. The words and marks around each
+occurrence form patterns, and patterns and distinct strings form a graph. As in Agichtein and
+Gravano's Snowball (2000), iterations alternate: a pattern is trusted if the strings known to be of
+one kind outweigh those that speak against it, and the strings in trusted patterns become known.
+Only SQL functions run, and texts are read once and not shuffled.
 """
 
 from collections.abc import Callable
@@ -20,7 +21,8 @@ from fleetscope.validation import require, within
 
 DISCOVERED = "identifier"
 
-_CONTEXT_CHARS = 60
+_SECRET_CHARS = 24
+_LOOKALIKE_WEIGHT = 0.05
 _SPANS = "array<struct<kind: string, start: long, end: long, confidence: double>>"
 
 
@@ -47,7 +49,8 @@ class Bootstrap:
         iterations: The most iterations; they end sooner when one finds nothing new.
         min_support: The distinct known strings of one kind that a trusted pattern holds.
         min_confidence: The least confidence of a trusted pattern. That is the summed confidence of
-            those strings, divided by one more than the number of all its strings.
+            those strings, divided by one more than the number of all its strings. An unknown string
+            with the shape of a known one is hardly evidence against it, and counts a twentieth.
     """
 
     iterations: int = 4
@@ -93,15 +96,17 @@ FORMATS = {
 }
 
 # Groups of digits, or letters and digits joined by punctuation. Only those count that have a digit,
-# an @ or an underscore, and a length that an identifier can have.
+# an @ or an underscore, and enough characters to tell people apart.
+_JOINED = (
+    r"[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![\p{L}@_]))++|[\p{L}0-9_]++(?:[.@+/-][\p{L}0-9_]++)++"
+)
 _CANDIDATE = Format(
-    r"(?<![\p{L}0-9_])(?:"
-    r"[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![\p{L}@_]))++"
-    r"|[\p{L}0-9_]++(?:[.@+/-][\p{L}0-9_]++)++"
-    r"|\p{L}*+[0-9_][\p{L}0-9_]*+)",
+    rf"(?<![\p{{L}}0-9_])(?:{_JOINED}|\p{{L}}*+[0-9_][\p{{L}}0-9_]*+)",
     "[0-9@_]",
-    lambda match: match.rlike("[0-9@_]") & F.length(match).between(6, 254),
+    lambda match: match.rlike("[0-9@_]") & (F.length(match) >= 6),
 )
+# The same strings, and plain words too.
+_TOKEN = Format(rf"(?<![\p{{L}}0-9_])(?:{_JOINED}|[\p{{L}}0-9_]++)", "")
 
 
 def find_personal_data(
@@ -113,18 +118,25 @@ def find_personal_data(
     Matches of ``FORMATS`` have confidence 1 and may overlap those of another kind. A discovered
     string has the kind ``identifier``, and is marked wherever it occurs outside such a match.
     So are ``entities``: further seeds such as customer numbers, given as ``value`` and ``kind``.
+    Such a value may have any length, but must be one token: a word, or words or groups of digits
+    joined by punctuation. A checksum cannot be told from a secret, and is marked like one.
 
     A null or empty text has no spans. Repeated rows and rows without an id get their own, but
     copies add no evidence, as the graph holds distinct strings. Texts of any length are searched
     whole, other columns are ignored, and no rows give no rows.
     """
     row = F.monotonically_increasing_id().alias("row")
-    scanned = staged(docs.select(row, "doc_id", _all_matches(or_empty("text")).alias("matches")))
-    mentions = staged_summary(_mentions(scanned))
+    has_plain_words = entities and not entities.where(~F.col("value").rlike("[0-9@_]")).isEmpty()
+    matches = _all_matches(or_empty("text"), _TOKEN if has_plain_words else _CANDIDATE)
+    scanned = staged(docs.select(row, "doc_id", matches.alias("matches")))
+    mentions = staged(_mentions(scanned, entities))
 
     is_seed = F.col("kind") != DISCOVERED
     seeds = mentions.where(is_seed).withColumn("confidence", F.lit(1.0))
-    listed = _certain(seeds.limit(0) if entities is None else entities)
+    secrets = mentions.where(~is_seed & _looks_random(F.col("value")))
+    listed = _certain(secrets.withColumn("kind", F.lit("secret")))
+    if entities:
+        listed = listed.union(_certain(entities))
     known = listed.union(discover(_edges(mentions), _certain(seeds).union(listed), bootstrap))
     confidences = staged_summary(
         known.groupBy("value").agg(F.max("confidence").alias("confidence"))
@@ -147,11 +159,16 @@ def discover(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstra
         seeds: Rows of ``value``, ``kind`` and ``confidence``, which is also what is returned. A
             string's confidence is the chance that not all of its trusted patterns are wrong.
     """
-    edges, seeds = staged_summary(edges), staged_summary(seeds.distinct())
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_values"))
+    edges = staged(edges.withColumn("shape", _shape(F.col("value"))))
+    seeds = staged_summary(seeds.distinct())
+    sizes = (
+        edges.groupBy("pattern", "shape")
+        .agg(F.count("*").alias("n_alike"))
+        .withColumn("n_values", F.sum("n_alike").over(Window.partitionBy("pattern")))
+    )
     # A pattern needs its support and one more string in order to discover anything.
     promising = staged_summary(sizes.where(F.col("n_values") > bootstrap.min_support))
-    edges = staged(edges.join(promising, "pattern"))
+    edges = staged(edges.join(promising, ["pattern", "shape"]))
     found = seeds.limit(0)
     for _ in range(bootstrap.iterations):
         known = seeds.unionByName(found)
@@ -168,12 +185,30 @@ def _certain(entities: DataFrame) -> DataFrame:
     return entities.select("value", "kind", F.lit(1.0).alias("confidence"))
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether a long string changes between letters and digits at two in five places or more."""
+    n_changes = F.regexp_count(value, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"))
+    return (F.length(value) >= _SECRET_CHARS) & (n_changes >= 0.4 * F.length(value))
+
+
+def _shape(value: Column) -> Column:
+    """Which classes of characters a string has, and its length to within a factor of two."""
+    classes = [value.rlike(own).cast("int") for own in (r"\p{L}", "[0-9]", "@", r"\.", "[-+/_ ]")]
+    return F.concat_ws("", *classes, F.floor(F.log2(F.length(value))))
+
+
 def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    confidence = F.sum("confidence") / (F.max("n_values") + 1)
+    n_known = F.sum("support").over(Window.partitionBy("pattern", "shape"))
+    n_counted = F.max("n_values") - (1 - _LOOKALIKE_WEIGHT) * F.sum("n_lookalikes")
+    confidence = F.sum("confidence") / (n_counted + 1)
     return (
         edges.join(known, "value")
+        .groupBy("pattern", "n_values", "shape", "n_alike", "kind")
+        .agg(F.count("*").alias("support"), F.sum("confidence").alias("confidence"))
+        .repartition("pattern")
+        .withColumn("n_lookalikes", F.greatest(F.col("n_alike") - n_known, F.lit(0)))
         .groupBy("pattern", "kind")
-        .agg(F.count("*").alias("support"), confidence.alias("confidence"))
+        .agg(F.sum("support").alias("support"), confidence.alias("confidence"))
         .where(F.col("support") >= bootstrap.min_support)
         .where(F.col("confidence") >= bootstrap.min_confidence)
     )
@@ -191,17 +226,22 @@ def _best_kinds(votes: DataFrame) -> DataFrame:
 
 
 def _edges(mentions: DataFrame) -> DataFrame:
-    """Link each string to its patterns: the word before, the two before, and one on each side."""
+    """Link each string to its patterns: the word before, the two before, and one on each side.
+
+    A word comes with the marks that part it from the string, as in ``token=" _``.
+    """
 
-    def tokens(side: str) -> Column:
-        return F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0)
+    def tokens(side: str, token: str) -> Column:
+        found = F.regexp_extract_all(F.lower(side), F.lit(token), 0)
+        return F.transform(found, lambda own: F.regexp_replace(own, r"\s+", ""))
 
     def pattern(*parts: Column) -> Column:
         spaced = [piece for part in parts for piece in (F.lit(" "), part)]
         return F.concat(*spaced[1:])
 
-    last, second_last = (F.try_element_at(tokens("before"), F.lit(n)) for n in (-1, -2))
-    slot, following = F.lit("_"), F.get(tokens("after"), 0)
+    before = tokens("before", r"\p{L}++\P{L}*+")
+    last, second_last = (F.try_element_at(before, F.lit(n)) for n in (-1, -2))
+    slot, following = F.lit("_"), F.get(tokens("after", r"\A\P{L}*+\p{L}++"), 0)
     patterns = [
         pattern(last, slot), pattern(second_last, last, slot), pattern(last, slot, following)
     ]
@@ -209,18 +249,21 @@ def _edges(mentions: DataFrame) -> DataFrame:
     return mentions.select(complete, "value").distinct()
 
 
-def _all_matches(text: Column) -> Column:
+def _all_matches(text: Column, candidate: Format) -> Column:
     """The matches of every format and the candidates, kind after kind and still unchecked."""
-    formats = FORMATS | {DISCOVERED: _CANDIDATE}
+    formats = FORMATS | {DISCOVERED: candidate}
     per_kind = [
         F.when(text.rlike(own.hint), _matches(text, kind, own.pattern))
         for kind, own in formats.items()
     ]
-    return F.when(text.rlike(_CANDIDATE.hint), F.flatten(F.array_compact(F.array(*per_kind))))
+    return F.when(text.rlike(candidate.hint), F.flatten(F.array_compact(F.array(*per_kind))))
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Each match with its distance from the last one's end, and the text on both sides."""
+    """Each match with its distance from the last one's end, two words before and one after."""
+
+    def first_words(gap: Column, count: int) -> Column:
+        return F.regexp_extract(gap, rf"\A(?:\P{{L}}*+\p{{L}}++){{0,{count}}}", 0)
 
     def with_context(gaps: Column) -> Column:
         def describe(match: Column, n: Column) -> Column:
@@ -228,8 +271,8 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
                 F.lit(kind).alias("kind"),
                 match.alias("value"),
                 F.length(gaps[n]).alias("distance"),
-                F.right(gaps[n], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.reverse(first_words(F.reverse(gaps[n]), 2)).alias("before"),
+                first_words(gaps[n + 1], 1).alias("after"),
             )
 
         return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), describe)
@@ -237,10 +280,10 @@ def _matches(text: Column, kind: str, pattern: str) -> Column:
     return using(F.split(text, pattern), with_context)
 
 
-def _mentions(scanned: DataFrame) -> DataFrame:
-    """One row per match that passes its check, without candidates that touch a seed."""
+def _mentions(scanned: DataFrame, entities: DataFrame | None) -> DataFrame:
+    """The matches that are entities or pass their check, without candidates that touch a seed."""
     value, kind = F.col("value"), F.col("kind")
-    passes = F.when(kind == DISCOVERED, _CANDIDATE.check(value))
+    passes = F.when(kind == DISCOVERED, True)
     for name, own in FORMATS.items():
         passes = passes.when(kind == name, own.check(value))
 
@@ -248,7 +291,7 @@ def _mentions(scanned: DataFrame) -> DataFrame:
     forwards, backwards = (Window.partitionBy("row").orderBy(o("start")) for o in (F.asc, F.desc))
     seed_end = F.max(F.when(kind != DISCOVERED, F.col("end"))).over(forwards)
     seed_start = F.min(F.when(kind != DISCOVERED, F.col("start"))).over(backwards)
-    return (
+    placed = (
         scanned.select("row", F.posexplode("matches").alias("n", "match"))
         .select("row", "n", "match.*")
         .repartition("row")
@@ -259,3 +302,9 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         .where((kind != DISCOVERED) | ~F.coalesce("covered", F.lit(False)))
         .select("row", "kind", "start", "end", "value", "before", "after")
     )
+    is_wanted = (kind != DISCOVERED) | _CANDIDATE.check(value)
+    if not entities:
+        return placed.where(is_wanted)
+    listed = staged(entities.select("value", F.lit(True).alias("is_listed")).distinct())
+    marked = placed.join(listed, "value", "left")
+    return marked.where(is_wanted | F.col("is_listed")).select(placed.columns)

@@ -1,11 +1,14 @@
 """Finding personal data. Every address, number and handle here is made up for the tests."""
 
+import math
 import random
+import re
+from collections import defaultdict
 
 import pytest
 
 from fleetscope.llm import queries
-from fleetscope.llm.pii import Bootstrap, find_personal_data
+from fleetscope.llm.pii import Bootstrap, discover, find_personal_data
 from tests.llm import brute_force
 from tests.llm.builders import ODD_TEXTS, by_id, documents, frame, runs_python, with_extras
 
@@ -68,11 +71,58 @@ def test_given_entities_seed_a_new_kind(spark):
         spark, "value string, kind string", [(f"K-{1000 + n}", "id") for n in range(6)]
     )
     found = by_id(find_personal_data(docs, entities=entities), "spans")
-    # Two patterns hold six known strings among their eight.
-    confidences = [1] * 6 + [pytest.approx(1 - (1 - 6 / 9) ** 2)] * 2
+    # Two patterns hold six known strings, and two more of the same shape.
+    confidences = [1] * 6 + [pytest.approx(1 - (1 - 6 / 7.1) ** 2)] * 2
     assert found == {n: [("identifier", 13, 19, own)] for n, own in enumerate(confidences)}
 
 
+def test_given_entities_are_marked_whatever_their_shape(spark):
+    listed = ["K-12", "ABCDEFGH", "K-" + "1" * 300]
+    entities = frame(spark, "value string, kind string", [(value, "id") for value in listed])
+    docs = documents(spark, enumerate(f"for {value}, not K-13 or ABCDEFGHI" for value in listed))
+    found = by_id(find_personal_data(docs, Bootstrap(iterations=0), entities), "spans")
+    assert found == {n: [("identifier", 4, 4 + len(value), 1)] for n, value in enumerate(listed)}
+
+
+def test_a_minority_of_plainly_random_secrets_gives_the_others_away(spark):
+    plainly_random = ["a1b2c3d4e5" * 3 + f"f{n:02}" for n in range(15)]
+    others = [f"secretsecretsecretsecretsecret{n:03}" for n in range(85)]
+    texts = [f'{"w" * 100} token = "{value}" end' for value in plainly_random + others]
+    texts += ["a token secretsecretsecretsecretsecret999 of thanks", "version 2.10.3"]
+    assert discovered(spark, texts, iterations=1) == sorted(plainly_random + others)
+
+
+def test_the_iteration_equals_a_plain_loop(spark):
+    rng, bootstrap = random.Random(3), Bootstrap(iterations=3, min_support=2, min_confidence=0.45)
+    # Strings have the same shape if they have the same first character.
+    strings = [f"{first}{n}" for first in "a_." for n in range(100, 160)]
+    holds = {f"p{n}": rng.sample(strings[n : n + 25], rng.randint(2, 7)) for n in range(0, 170, 2)}
+    seeds = {value: (rng.choice("xxxy"), 1.0) for value in rng.sample(strings, 30)}
+
+    known, sizes = dict(seeds), []
+    for _ in range(bootstrap.iterations):
+        votes = defaultdict(lambda: defaultdict(list))
+        for held, kind in ((held, kind) for held in holds.values() for kind in "xy"):
+            own = [value for value in held if known.get(value, "?")[0] == kind]
+            unknown = [value for value in held if value not in known]
+            n_alike = sum(value[0] in {other[0] for other in own} for value in unknown)
+            confidence = sum(known[value][1] for value in own) / (len(held) - 0.95 * n_alike + 1)
+            if len(own) >= bootstrap.min_support and confidence >= bootstrap.min_confidence:
+                for value in unknown:
+                    votes[value][kind].append(1 - confidence)
+        for value, doubts in votes.items():
+            known[value] = max((round(1 - math.prod(d), 9), k) for k, d in doubts.items())[::-1]
+        sizes.append(len(votes))
+    assert all(sizes)
+
+    edges = frame(spark, "pattern string, value string", [(p, v) for p in holds for v in holds[p]])
+    rows = [(value, *own) for value, own in seeds.items()]
+    given = frame(spark, "value string, kind string, confidence double", rows)
+    assert {row.value: row[1:] for row in discover(edges, given, bootstrap).collect()} == {
+        value: pytest.approx(own) for value, own in known.items() if value not in seeds
+    }
+
+
 def test_copies_and_mixed_contexts_are_no_evidence(spark):
     copies = ["write to kim@example.org"] * 50 + ["write to file_name_2"]
     mixed = [f"see {value}" for n in range(20) for value in (f"10.0.0.{n}", f"figure_{n}")]
@@ -96,4 +146,6 @@ def test_the_job_on_the_sample(spark, sample_dir, sample_texts):
         entries = [f"{kind}:{start}:{end}" for kind, start, end in own]
         assert found[doc_id][:5] == (*counts, brute_force.sha256(",".join(entries)))
         assert set(entries) <= set(found[doc_id][5].split(","))
+        for secret in re.finditer(r'(?i)token = "(\w+)"', text):
+            assert "identifier:%d:%d" % secret.span(1) in found[doc_id][5].split(",")
     assert not runs_python(result)
