@@ -20,7 +20,7 @@ from fleetscope.functions.times import bucket_start, from_micros, instant, micro
 from fleetscope.operators.models import fit_trend_to_sums
 from fleetscope.operators.ranking import latest
 from fleetscope.operators.rolling import BAND, RollingModel, side_of_band, with_latest_before
-from fleetscope.operators.series import SERIES
+from fleetscope.operators.series import SERIES, distinct_points
 from fleetscope.operators.sums import block_sums
 from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, band_as_gauges, extend_trend
 from fleetscope.plans.metrics.series import gauge_name
@@ -114,8 +114,8 @@ def start_scoring(
 ) -> list[StreamingQuery]:
     """Append each sample's verdict to ``forecast_scores``, and keep ``forecast_gauges`` current.
 
-    Late and unusable samples of the metric go to ``rejected_samples``. The look-back is fixed at
-    the job's first start.
+    Of resent samples the greatest value counts. Late and unusable samples of the metric go to
+    ``rejected_samples``. The look-back is fixed at the job's first start.
     """
 
     def publish(bands: DataFrame, newest: datetime | None) -> None:
@@ -131,7 +131,7 @@ def start_scoring(
             together(bands.sparkSession, [scoring, partial(history.extend, bands)])
 
     of_metric = replace(samples, rows=samples.rows.where(F.col("metric") == metric))
-    return [settle_each_batch(of_metric, sink, "forecast_scores", handle)]
+    return [settle_each_batch(of_metric, sink, "forecast_scores", handle, distinct_points)]
 
 
 def start_monitoring(

@@ -67,12 +67,17 @@ def first_deliveries(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def settle_each_batch(
-    feed: Feed, sink: Sink, name: str, handle: Callable[[Settled], None]
+    feed: Feed,
+    sink: Sink,
+    name: str,
+    handle: Callable[[Settled], None],
+    collapse: Callable[[DataFrame, Sequence[str]], DataFrame] = first_deliveries,
 ) -> StreamingQuery:
     """Hand on the samples that each batch settles; the others wait in ``unsettled_samples``.
 
-    Unusable deliveries go to ``rejected_samples``. Among them are those whose file landed after
-    their time was settled, so every row is handed on, set aside or a repeat of one handed on.
+    ``collapse`` chooses among the deliveries of one sample. Unusable deliveries go to
+    ``rejected_samples``. Among them are those whose file landed after their time was settled, so
+    every row is handed on, set aside or a repeat of one handed on.
     """
 
     def settle(batch: Batch) -> None:
@@ -90,8 +95,8 @@ def settle_each_batch(
             batch,
             after=before.settled,
             through=clock.settled,
-            rows=first_deliveries(waiting.union(accepted).where(~waits), SERIES),
-            unsettled=first_deliveries(waiting.union(accepted).where(waits), SERIES),
+            rows=collapse(waiting.union(accepted).where(~waits), SERIES),
+            unsettled=collapse(waiting.union(accepted).where(waits), SERIES),
             received=clock.received if clock.received > before.received else None,
         )
         spark, rejects = judged.sparkSession, judged.where("reason IS NOT NULL").hint("rebalance")

@@ -191,7 +191,10 @@ def test_scoring_survives_a_stop_between_its_two_outputs(spark, deliver, out_dir
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
         patch.setattr(forecasts, "publish_gauges", stop)
         deliver("forecast_scoring", [*quiet, *[sample(s, 20) for s in (0, 30, 60, 900)]])
-    deliver("forecast_scoring", [sample(930, 90), sample(1831, 20), sample(LATER, 0)])
+    resent = [sample(930, 20), sample(930, 90, delay=5)]
+    deliver("forecast_scoring", [*resent, sample(1831, 20), sample(LATER, 0), sample(1, 20)])
+    set_aside = values(metrics.rejected_table(spark, out_dir).read(), "ts", "reason")
+    assert set_aside == [(at(seconds=1), "landed after its time was settled")]
 
     scores = forecasts.scores_table(spark, out_dir).read().where("instance_id = 1")
     verdicts = [row[1:] for row in values(scores, "ts", "yhat_upper", "is_anomaly")]
