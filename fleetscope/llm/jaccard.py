@@ -6,8 +6,8 @@
 3. The rest get signatures from an extended prefix of their rarest shingles: single shingles where
    these are rare, pairs and triples where they are frequent (see ``kernels.prefixes``).
 4. The texts of a signature join the neighbourhood of the most typical among them, so a text has
-   many signatures but few neighbourhoods. Their candidates are verified in tiles of bounded size
-   (see ``neighbourhoods``).
+   many signatures but few neighbourhoods. Those that mostly overlap are merged, and their
+   candidates are verified in tiles of bounded size (see ``neighbourhoods``).
 
 No link is lost, no pair is ever a row, and texts known to be connected are not compared. Both sides
 of each join come from staged tables or a shuffle on other keys, so that Spark can split hot keys.
@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetscope.llm.blocks import in_blocks
 from fleetscope.llm.kernels.shingle_blocks import COUNTS, SETS, count_block, sign_block, total_range
 from fleetscope.llm.kernels.tiles import link_tile
-from fleetscope.llm.neighbourhoods import Tiling, connect, with_component
+from fleetscope.llm.neighbourhoods import Tiling, connect, merged, with_component
 from fleetscope.sources.workspace import staged, staged_summary
 from fleetscope.validation import require, within
 
@@ -83,7 +83,7 @@ def near_duplicate_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     signed = sets.where(F.col("commonness").isNotNull())
     payload, ratio = signed.drop("copy_of", "commonness"), join.ratio
     tiling = Tiling(payload, lambda tile: link_tile(tile, ratio), join.tile_shingles)
-    groups = connect(_neighbourhoods(signed, join), tiling, copies)
+    groups = connect(merged(_neighbourhoods(signed, join)), tiling, copies)
     return with_component(sets.select("doc_id", "n_shingles"), groups)
 
 

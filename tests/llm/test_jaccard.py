@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from fleetscope.llm import queries
+from fleetscope.llm import jaccard, queries
 from fleetscope.llm.components import connected_components
 from fleetscope.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups
 from fleetscope.llm.kernels.prefixes import signatures
@@ -80,6 +80,24 @@ def test_large_groups_of_copies_and_near_copies_are_divided_without_losing_a_lin
     assert groups(documents(spark, texts), join) == brute_force.jaccard_groups(texts, 2, 0.8)
 
 
+@pytest.mark.parametrize("n_copies", [400, 10_000])
+def test_a_near_copy_is_sent_to_about_one_neighbourhood(spark, monkeypatch, n_copies):
+    rng = random.Random(1)
+    base = random_words(rng, 200)
+
+    def edited() -> str:
+        places = rng.sample(range(len(base)), rng.randint(1, 4))
+        return " ".join(rng.choice("wxyz") if n in places else word for n, word in enumerate(base))
+
+    def count_members(members, _, known):
+        n_rows, n_docs = members.selectExpr("count(*)", "count(DISTINCT doc_id)").first()
+        assert n_copies / 2 < n_docs <= n_rows < 1.1 * n_docs
+        return known
+
+    monkeypatch.setattr(jaccard, "connect", count_members)
+    near_duplicate_groups(documents(spark, {doc_id: edited() for doc_id in range(n_copies)}))
+
+
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
     long = [f"n{number}" for number in range(200_000)]
     own = {1: long[:20], 2: long[:17], 3: long[:24], 4: long, 5: long[100:], 6: long[:160_000]}
