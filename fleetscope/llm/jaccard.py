@@ -94,7 +94,8 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     text stay once.
     """
     groups = staged(near_duplicate_groups(docs, join))
-    losers = groups.where("doc_id != component_id").select("doc_id")
+    # Staged, the ids have a known size. While that is small, the texts need not be shuffled.
+    losers = staged_summary(groups.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
     ids_are_unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
