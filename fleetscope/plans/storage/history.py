@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import AS_OF
 from fleetscope.functions.sketches import sketch_bin, sketch_percentile
 from fleetscope.functions.times import MICROS_PER_SECOND, bucket_start, instant, micros
+from fleetscope.operators.ordered import shuffle_tasks
 from fleetscope.plans.storage.performance import OPERATIONS
 from fleetscope.sources.store import PartitionedTable
 from fleetscope.sources.tables import load
@@ -99,7 +100,9 @@ def add_samples(table: PartitionedTable, perf: DataFrame) -> None:
         both = table.read_partitions(touched).unionByName(singles)
         keys = fresh.select(*_SAMPLE, seen_in.alias("period"))
         rows = _merged(both, ["period", *RESOURCE]).unionByName(keys, allowMissingColumns=True)
-        table.change(rows, drop=touched)
+        # Periods are many and uneven, so tasks share them by range.
+        even = rows.repartitionByRange(shuffle_tasks(rows), "period", "resource_id")
+        table.change(even, drop=touched, rebalance=False)
 
 
 def look_back(table: PartitionedTable, ranges: Sequence[TimeRange]) -> DataFrame:

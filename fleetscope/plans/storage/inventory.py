@@ -30,7 +30,7 @@ from fleetscope.sources.landed import (
 )
 from fleetscope.sources.store import GrowingTable, numbered_part
 from fleetscope.sources.tables import load, table_path
-from fleetscope.sources.workspace import cached, output_dir, staged, together
+from fleetscope.sources.workspace import output_dir, staged, together
 
 TAG = ["volume_id", "namespace", "tag_key"]
 LISTINGS, REQUESTS = "volume_json", "tag_json"
@@ -147,35 +147,40 @@ class VolumeStore:
         self, data_dir: str, kinds: Sequence[str], landed_before: datetime | None = None
     ) -> None:
         """Take in a data folder's new files. A new store starts from its ``storage_volumes``."""
-        volumes = load(self._spark, data_dir, "storage_volumes")
-        if not self.records.exists():
-            path = table_path(data_dir, "storage_volumes")
-            self.records.create(_initial(volumes), FileSystem(self._spark, path).total_bytes(path))
         files = landed_kinds(self._spark, data_dir, F.col("kind").isin(LISTINGS, REQUESTS))
         is_due = F.col("kind").isin(*kinds)
         if landed_before:
             is_due &= F.col("landed_at") < instant(landed_before)
-        ledger, store = f"{self._out_dir}/loaded_volume_files", partial(self._apply, volumes)
+        ledger, store = f"{self._out_dir}/loaded_volume_files", partial(self._apply, data_dir)
         load_new_files(ledger, files, self._last_load(), store, is_due)
 
-    def _apply(self, volumes: DataFrame, part: str, files: DataFrame) -> None:
+    def _apply(self, data_dir: str, part: str, files: DataFrame) -> None:
+        volumes = load(self._spark, data_dir, "storage_volumes")
+        preparations = [
+            partial(staged, volume_items(files.where(F.col("kind") == LISTINGS))),
+            partial(staged, tag_requests(files.where(F.col("kind") == REQUESTS))),
+        ]
+        if not self.records.exists():
+            path = table_path(data_dir, "storage_volumes")
+            n_bytes = FileSystem(self._spark, path).total_bytes(path)
+            preparations.append(partial(self.records.create, _initial(volumes), n_bytes))
+        items, requests, *_ = together(self._spark, preparations)
+
+        def revise() -> DataFrame:
+            offered = volume_records(items).union(tag_records(requests, volumes))
+            revisions = staged(self.records.revisions(offered))
+            self._feed.add(part, changes(revisions, int(part)))
+            return revisions
+
         def set_aside(table: str, parsed: DataFrame) -> None:
             GrowingTable(self._spark, f"{self._out_dir}/{table}").add(part, rejected(parsed))
 
-        with (
-            cached(volume_items(files.where(F.col("kind") == LISTINGS))) as items,
-            cached(tag_requests(files.where(F.col("kind") == REQUESTS))) as requests,
-            cached(volume_records(items).union(tag_records(requests, volumes))) as offered,
-        ):
-            revisions, *_ = together(
-                self._spark,
-                [
-                    lambda: staged(self.records.revisions(offered)),
-                    partial(set_aside, "rejected_volume_listings", items),
-                    partial(set_aside, "rejected_tag_requests", requests),
-                ],
-            )
-        self._feed.add(part, changes(revisions, int(part)))
+        steps = [
+            revise,
+            partial(set_aside, "rejected_volume_listings", items),
+            partial(set_aside, "rejected_tag_requests", requests),
+        ]
+        revisions, *_ = together(self._spark, steps)
         self.records.apply(revisions, load=part)
 
     def _last_load(self) -> str:

@@ -17,7 +17,6 @@ from functools import cached_property, partial
 from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetscope.sources.folders import FileSystem
@@ -105,10 +104,13 @@ class _StoredTable(ABC):
     def _below(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._files.child_names(write) if "=" in name]
 
+    def _new_folder(self, key: str) -> str:
+        return f"{self._shelf(key)}/{_PREFIX}{key}~{uuid.uuid4().hex[:8]}"
+
     def _write(
         self, key: str, rows: DataFrame, check: Check | None = None, note: str | None = None
     ) -> str:
-        folder = f"{self._shelf(key)}/{_PREFIX}{key}~{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(key)
         rows.write.options(**_WRITE_OPTIONS, **self.write_options).save(
             folder, format=self.file_format, partitionBy=list(self.partition_by) or None
         )
@@ -130,8 +132,7 @@ class _StoredTable(ABC):
             return rows.select(schema.names) if schema else rows.drop("shelf", "write")
         if schema is None:
             raise FileNotFoundError(f"nothing complete is stored in {self.root}")
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(1).select(columns).limit(0)
+        return self.spark.range(0).select().to(schema.toNullable()).limit(0)
 
 
 class VersionedTable(_StoredTable):
@@ -150,8 +151,24 @@ class VersionedTable(_StoredTable):
 
         ``check`` gets the written rows first. If it raises, the last version stays current.
         """
-        version = next((int(key) for key, _ in self._attempts()), 0) + 1
-        return self._read([self._write(numbered_part(version), rows, check)], rows.schema)
+        return self._read([self._write(self._next_version(), rows, check)], rows.schema)
+
+    def publish_note(self, note: str) -> None:
+        """Make a short text the current version, which needs no Spark job."""
+        folder = self._new_folder(self._next_version())
+        self._files.write_text(f"{folder}/{_NOTE}", note)
+        self._files.touch(f"{folder}/{_COMPLETE}")
+
+    def note(self) -> str | None:
+        """The text of the current version, whether that is a note or one row; none at first."""
+        for folder in self.live_folders():
+            if self._marked(folder, _NOTE):
+                return self._files.read_text(f"{folder}/{_NOTE}")
+            return self._read([folder]).first()[0]
+        return None
+
+    def _next_version(self) -> str:
+        return numbered_part(next((int(key) for key, _ in self._attempts()), 0) + 1)
 
 
 class GrowingTable(_StoredTable):
@@ -257,7 +274,7 @@ class PartitionedTable(_StoredTable):
             written = self._write("data", rows, check)
             folders += [own.removeprefix(f"{self.root}/") for own in self._below(written)]
         state = {"folders": folders, "notes": self._state["notes"] | notes}
-        self._manifest.publish(self.spark.sql("SELECT :text AS value", {"text": json.dumps(state)}))
+        self._manifest.publish_note(json.dumps(state))
         self._state.update(state)
 
     @cached_property
@@ -266,9 +283,8 @@ class PartitionedTable(_StoredTable):
 
     @cached_property
     def _state(self) -> dict:
-        if not self._manifest.exists():
-            return {"folders": [], "notes": {}}
-        return json.loads(self._manifest.read().first().value)
+        noted = self._manifest.note()
+        return json.loads(noted) if noted else {"folders": [], "notes": {}}
 
 
 def _partition_of(folder: str) -> str:

@@ -24,9 +24,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        # The inputs are tiny, so time goes into compiling rather than running.
+        # The inputs are tiny, so time goes into compiling, and into the chmod run for each file.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            " -Djdk.lang.Process.launchMechanism=VFORK"
             f" -Dderby.stream.error.file={scratch}/derby.log"
         ),
     }

@@ -79,7 +79,7 @@ def test_stops_and_parts_that_arrive_meanwhile_lose_and_repeat_nothing(
 ):
     assert store.compact(TODAY, 1000) == [] and store.read().isEmpty()
     collect(store, 0, range(30), [0, 1, 2])
-    for step in [(samples, "require_same_rows"), (VersionedTable, "publish")]:
+    for step in [(samples, "require_same_rows"), (VersionedTable, "publish_note")]:
         with stopped_at(*step):
             store.compact(TODAY, 1000)
         assert values(store.read(), "sample_value") == list(range(30))

@@ -63,7 +63,7 @@ def test_only_damaged_stripes_with_an_intact_twin_are_rewritten(spark, rows, out
     stripe_file(mirror, 6).with_name("stray.parquet").write_text("garbage")
 
     before = folders()
-    with stopped_at(VersionedTable, "publish"):
+    with stopped_at(VersionedTable, "publish_note"):
         repair(spark, copies())
     assert folders() == before
 

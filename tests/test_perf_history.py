@@ -27,7 +27,7 @@ def test_overlapping_stopped_and_repeated_loads_count_each_sample_once(
 ):
     storage.storage_perf_history(spark, dirty_dir, out_dir, load_from=at(days=-3, minutes=10))
     before = set(summaries_table(spark, out_dir).live_folders())
-    with stopped_at(VersionedTable, "publish"):
+    with stopped_at(VersionedTable, "publish_note"):
         storage.storage_perf_history(spark, dirty_dir, out_dir)
     assert set(summaries_table(spark, out_dir).live_folders()) == before
 

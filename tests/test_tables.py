@@ -123,7 +123,7 @@ def test_a_stopped_purge_loses_no_row_that_should_stay(spark, data_dir, out_dir,
     folder = data_dir(metric_samples=[{"ts": ts} for ts in times])
     retention.take_in(stored(), load(spark, folder, "metric_samples"), "ts")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "publish", stop)
+        patch.setattr(VersionedTable, "publish_note", stop)
         retention.purge(stored(), "ts", at(hours=-12))
     assert values(stored().read(), "ts") == times
     retention.purge(stored(), "ts", at(hours=-12))
