@@ -43,8 +43,16 @@ def test_odd_rows_keep_their_extra_columns(spark, sample_dir, sample_texts, stag
     kept = result.collect()
     if stage is corpus_pipeline.pack_sequences:
         assert sum(row.piece == 0 for row in kept) == len(rows)
+        return
+    assert result.dtypes == docs.dtypes and {row[5:] for row in kept} == {extras}
+
+    wordless = {row.text for row in kept if not brute_force.words(row.text)}
+    n_repeats = sum(row.doc_id == texts[0][0] for row in kept)
+    if stage in (corpus_pipeline.filter_quality, corpus_pipeline.mix_sources):
+        assert not wordless and n_repeats in (0, 2)
     else:
-        assert result.dtypes == docs.dtypes and {row[5:] for row in kept} == {extras}
+        assert wordless == set(ODD_TEXTS[:3]) and "no id" in {row.text for row in kept}
+        assert n_repeats == (2 if stage is corpus_pipeline.remove_shared_lines else 1)
 
 
 def test_no_documents(spark, tmp_path):
