@@ -16,7 +16,8 @@ def series_placement(store: SampleStore) -> DataFrame:
     """Per day and series: its samples, and the first and last packed file that holds some."""
     rows = store.read_with_files()
     files = rows.select("day", "packed_file").dropna().distinct()
-    number = F.row_number().over(Window.partitionBy("day").orderBy("packed_file"))
+    in_order = Window.partitionBy("day").orderBy(F.length("packed_file"), "packed_file")
+    number = F.row_number().over(in_order)
     per_file = rows.groupBy("day", *SERIES, "packed_file").agg(
         F.count("*").alias("n_samples"),
         F.min("ts").alias("first_ts"),

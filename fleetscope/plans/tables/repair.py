@@ -101,12 +101,13 @@ class StripedCopy:
         leaves = {}
         if folders := self._folders(stripes):
             rows = self.read(record, stripes)
-            files = self.table.spark.read.load(folders, "binaryFile", basePath=self.table.root)
+            files = self.table.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+            stripe = F.regexp_extract("path", f".*/{_STRIPE}=([0-9]+)/", 1).cast("int")
             found = rows.groupBy(_STRIPE).agg(
                 _leaf(rows).alias("leaf"), F.count_distinct("_metadata.file_path").alias("n_read")
             )
             leaf = F.when(F.col("n_read") == F.col("count"), F.col("leaf")).otherwise(_UNREADABLE)
-            listed = files.groupBy(_STRIPE).count().join(found, _STRIPE, "left")
+            listed = files.groupBy(stripe.alias(_STRIPE)).count().join(found, _STRIPE, "left")
             leaves = dict(listed.select(_STRIPE, leaf).collect())
         return record.tree.differing(_tree(leaves, len(stripes)))
 

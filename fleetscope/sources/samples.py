@@ -60,11 +60,16 @@ class SampleStore:
         return named.unionByName(loose, allowMissingColumns=True)
 
     def unused_folders(self) -> list[str]:
-        """Folders that are no longer read: packed since, replaced, or left by a stopped write."""
+        """Folders that are no longer read: packed since, replaced, or left by a stopped write.
+
+        The part that a running collector is still writing is never among them.
+        """
         packed = self._open_packed()
         days = _packed_days(packed)
         replaced = [own.folder for own in self._pieces() if own.part <= days[own.day]["through"]]
-        return [*replaced, *self.parts.unused_folders(), *packed.unused_folders()]
+        newest = max(self.parts.live_folders(), default="")
+        abandoned = [folder for folder in self.parts.unused_folders() if folder < newest]
+        return [*replaced, *abandoned, *packed.unused_folders()]
 
     def compact(self, closed_before: date, max_rows: int) -> list[str]:
         """Rewrite the closed days into sorted files of at most ``max_rows``; return those days.

@@ -67,6 +67,8 @@ def test_closed_days_become_few_sorted_files(spark, store, out_dir):
     } == {key: (len(own), own[0], own[-1]) for key, own in expected.items()}
     assert {row.first_file for row in report if not row.is_closed} == {None}
 
+    being_written = Path(store.parts.live_folders()[-1]).with_name(f"write={numbered_part(3)}~x")
+    being_written.mkdir()
     released = store.unused_folders()
     assert len(released) == 3 * 2 and not any(str(TODAY) in folder for folder in released)
     assert store.compact(TODAY, 1000) == []

@@ -91,6 +91,14 @@ def test_a_copy_that_is_gone_is_rebuilt_from_the_other(spark, data_dir, out_dir,
         (2, "repaired", 2, 4, at()),
     ]
 
+    for stripe in (0, 2):
+        stripe_file(mirrored_copies(spark, "command_log", out_dir)["primary"], stripe).unlink()
+    report = tables.table_copy_repair(spark, out_dir, mirror_dir=str(tmp_path / "new disk"))
+    assert values(report.where("status = 'repaired'"), "copy_name", "row_count") == [
+        ("primary", 1),
+        ("primary", 2),
+    ]
+
 
 def test_wrong_rows_and_copies_of_different_backups_are_refused(spark, rows, out_dir):
     copies = mirrored_copies(spark, "numbers", out_dir)
