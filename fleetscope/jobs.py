@@ -1,7 +1,7 @@
 """All jobs by name."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,9 +21,10 @@ from fleetscope.plans import (
 from fleetscope.plans.maintenance_run import maintenance_run
 from fleetscope.streaming.feeds import end_feeds, read_feed
 from fleetscope.streaming.forecasts import start_monitoring, start_scoring
-from fleetscope.streaming.metrics import start_collect, start_io_rates, start_rollup
+from fleetscope.streaming.metrics import start_collect
 from fleetscope.streaming.replication import start_counter_deltas, start_redo_catchup
 from fleetscope.streaming.sinks import Sink, await_all
+from fleetscope.streaming.windows import start_io_rates, start_rollup
 from fleetscope.validation import require
 
 _SUBJECTS = (
@@ -75,7 +76,7 @@ class StreamingJob:
         """
         require({"a job that keeps running cannot be drained": not (drain and sink.every)})
         if drain:
-            await_all(self.launch(spark, inbox, replace(sink, idle_batches=False), **options))
+            await_all(self.launch(spark, inbox, sink, **options))
             end_feeds(spark, sink.path("ending"))
         await_all(self.launch(spark, inbox, sink, **options))
 

@@ -1,11 +1,11 @@
-"""Arriving files as streams, and the clocks and watermarks that say when a time is settled.
+"""Arriving files as streams, and the clocks that say when a time is settled.
 
 Files should appear in the order in which their rows were received. A row is on time if it was
 received at most ``MAX_DELAY`` after its own ``ts``. That is a property of the row alone, so the
 results of a job do not depend on where its batches were cut or when it was restarted.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -19,9 +19,10 @@ from fleetscope.sources.tables import SCHEMAS
 
 MAX_DELAY = timedelta(minutes=10)
 
-# Spark drops a row that lies exactly on the watermark, but such a row is still on time.
+# A row that is exactly ``MAX_DELAY`` behind the latest arrival is still on time.
 _MARGIN = timedelta(milliseconds=1)
 _END_OF_TIME = datetime.max.replace(tzinfo=UTC)
+_ENDED = " ended"
 
 
 @dataclass(frozen=True)
@@ -47,21 +48,31 @@ class Clock:
         newest: The latest time of a usable row.
         settled: No on-time row can still come for a time up to this. It follows the slower of the
             other two, so one server whose clock runs ahead cannot make the others' rows late.
+        has_ended: Whether it has been declared that nothing more will arrive.
     """
 
     received: datetime = EPOCH
     newest: datetime = EPOCH
     settled: datetime = EPOCH
+    has_ended: bool = False
 
     @classmethod
     def from_note(cls, note: str | None) -> "Clock":
         """The clock that an earlier batch noted; without a note, that of a new feed."""
-        return cls(*map(datetime.fromisoformat, (note or "").split()))
+        times, ended, _ = (note or "").partition(_ENDED)
+        return cls(*map(datetime.fromisoformat, times.split()), has_ended=bool(ended))
+
+    @staticmethod
+    def joint(clocks: Sequence["Clock"]) -> "Clock":
+        """The clock of feeds that are joined: the slowest, and once they have ended the fastest."""
+        choose = max if all(clock.has_ended for clock in clocks) else min
+        return choose(clocks, key=lambda clock: clock.settled)
 
     @property
     def note(self) -> str:
         """The clock as text."""
-        return " ".join(time.isoformat() for time in (self.received, self.newest, self.settled))
+        times = " ".join(time.isoformat() for time in (self.received, self.newest, self.settled))
+        return times + _ENDED if self.has_ended else times
 
     def advanced(self, rows: DataFrame, is_usable: Column) -> "Clock":
         """The clock after a batch of ``Feed.with_ending``. The end settles all that has come."""
@@ -72,11 +83,11 @@ class Clock:
         ).first()
         received, newest = from_micros(received), from_micros(newest)
         settled = newest if has_ended else min(received, newest) - MAX_DELAY - _MARGIN
-        return Clock(received, newest, max(settled, self.settled))
+        return Clock(received, newest, max(settled, self.settled), has_ended or self.has_ended)
 
     def reason_to_set_aside(self, own_reasons: Mapping[str, Column] | None = None) -> Column:
         """Why a row that arrives now cannot be used; null if it can."""
-        is_behind = F.col("ts") <= instant(self.settled)
+        is_behind = F.lit(self.has_ended) | (F.col("ts") <= instant(self.settled))
         reasons = {"late": ~is_true(is_on_time()), **(own_reasons or {})}
         return first_that_holds(reasons | {"landed after its time was settled": is_behind})
 
@@ -101,30 +112,10 @@ def end_feeds(spark: SparkSession, ending_dir: str) -> None:
 
 
 def interval(duration: timedelta) -> str:
-    """A duration as windows and watermarks take it."""
+    """A duration as windows and triggers take it."""
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
 
 
 def is_on_time() -> Column:
     """Whether the row was received at most ``MAX_DELAY`` after its time."""
     return F.col("received_at") <= shifted("ts", MAX_DELAY)
-
-
-def with_settling_watermark(rows: DataFrame, *feeds: Feed) -> DataFrame:
-    """Watermark ``ts`` so that it passes a time only once no on-time row can come for it.
-
-    A watermark on ``ts`` alone would let one server whose clock runs ahead make every other
-    server's rows late. Spark follows the slowest of several watermarks, so each feed that
-    ``rows`` come from adds its arrival clock as another, and contributes no row. The ending
-    moves them all to the end of time.
-    """
-
-    def watermarked(timed: DataFrame, feed: Feed) -> DataFrame:
-        ended = timed.unionByName(feed.ending, allowMissingColumns=True)
-        return ended.withWatermark("ts", interval(MAX_DELAY + _MARGIN))
-
-    settling = watermarked(rows, feeds[0]).where(F.col("ts") < instant(_END_OF_TIME))
-    for feed in feeds:
-        clock = watermarked(feed.rows.select(F.col("received_at").alias("ts")), feed)
-        settling = settling.unionByName(clock.where("ts IS NULL"), allowMissingColumns=True)
-    return settling

@@ -1,26 +1,24 @@
-"""Collecting metric samples, and windowed figures over them."""
+"""Collecting metric samples, and handing them on to other jobs once their time is settled."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.defaults import IO_METRICS
 from fleetscope.functions.logic import is_true
 from fleetscope.functions.numbers import is_finite
-from fleetscope.functions.times import instant, seconds_between, shifted, utc_date
-from fleetscope.operators.columns import with_computed
-from fleetscope.operators.series import SERIES, counter_increase, usable, with_labels
+from fleetscope.functions.times import instant, utc_date
+from fleetscope.operators.series import SERIES, usable, with_labels
 from fleetscope.sources.samples import SAMPLE, SampleStore
 from fleetscope.sources.store import THOUSANDS, GrowingTable
 from fleetscope.sources.tables import SCHEMAS
 from fleetscope.sources.workspace import together
 from fleetscope.streaming.carried import Backlog
-from fleetscope.streaming.feeds import Clock, Feed, interval, is_on_time, with_settling_watermark
+from fleetscope.streaming.feeds import Clock, Feed, is_on_time
 from fleetscope.streaming.sinks import Batch, Sink
 
 
@@ -32,6 +30,7 @@ class Settled:
         rows: The samples with times after ``after`` and up to ``through``, each once.
         unsettled: The same for later times, as far as they have arrived.
         received: The latest arrival, if the batch has brought a later one.
+        has_ended: Whether no later batch will bring any sample.
     """
 
     batch: Batch
@@ -40,6 +39,7 @@ class Settled:
     rows: DataFrame
     unsettled: DataFrame
     received: datetime | None
+    has_ended: bool = False
 
 
 def collected_table(spark: SparkSession, out_dir: str) -> SampleStore:
@@ -98,6 +98,7 @@ def settle_each_batch(
             rows=collapse(waiting.union(accepted).where(~waits), SERIES),
             unsettled=collapse(waiting.union(accepted).where(waits), SERIES),
             received=clock.received if clock.received > before.received else None,
+            has_ended=clock.has_ended,
         )
         spark, rejects = judged.sparkSession, judged.where("reason IS NOT NULL").hint("rebalance")
         steps = [
@@ -110,68 +111,6 @@ def settle_each_batch(
     return sink.each_batch(feed.with_ending(), name, settle)
 
 
-def settled_points(samples: DataFrame, feed: Feed, keys: Sequence[str]) -> DataFrame:
-    """One point per series and settled time, from a feed's accepted samples: the greatest value."""
-    return (
-        with_settling_watermark(samples.select(*keys, "ts", "sample_value"), feed)
-        .groupBy(*keys, "ts")
-        .agg(F.max("sample_value").alias("sample_value"))
-    )
-
-
-def rollups(feed: Feed, resolution: timedelta) -> DataFrame:
-    """Per series and clock-aligned window: its points, their mean, maximum and last value."""
-    figures = {
-        "n_points": F.count("*"),
-        "mean_value": F.avg("sample_value"),
-        "max_value": F.max("sample_value"),
-        "last_value": F.max_by("sample_value", "ts"),
-    }
-    return (
-        settled_points(accepted_samples(feed.rows), feed, SERIES)
-        .groupBy(*SERIES, F.window("ts", interval(resolution)))
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .select(*SERIES, F.col("window.start").alias("window_start"), *figures)
-    )
-
-
-def sliding_rates(
-    feed: Feed, metrics: Sequence[str], window: timedelta, step: timedelta
-) -> DataFrame:
-    """Per counter and step, its reset-aware rate over ``(window_end - window, window_end]``.
-
-    Finding restarts needs the points in order, so the state holds those of one series in one
-    short window. Resends collapse before the shuffle.
-    """
-    # Spark's windows include their start. These include their end, hence the shift.
-    samples = accepted_samples(feed.rows.where(F.col("metric").isin(*metrics))).select(
-        *SERIES,
-        F.struct("ts", "sample_value").alias("point"),
-        shifted("ts", timedelta(microseconds=-1)).alias("ts"),
-    )
-    windows = (
-        with_settling_watermark(samples, feed)
-        .groupBy(*SERIES, F.window("ts", interval(window), interval(step)))
-        .agg(F.sort_array(F.collect_set("point")).alias("delivered"))
-    )
-    greatest_per_time = F.filter(
-        "delivered", lambda point, i: ~point.ts.eqNullSafe(F.get("delivered", i + 1).ts)
-    )
-    values, times, n = F.col("points.sample_value"), F.col("points.ts"), F.size("points")
-    increases = F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n - 1), counter_increase)
-    increase = F.aggregate(increases, F.lit(0.0), lambda total, value: total + value)
-    return (
-        with_computed(windows, "points", greatest_per_time)
-        .where(n >= 2)
-        .select(
-            *SERIES,
-            F.col("window.end").alias("window_end"),
-            n.cast("bigint").alias("n_points"),
-            (increase / seconds_between(times[0], F.element_at(times, -1))).alias("bytes_per_sec"),
-        )
-    )
-
-
 def start_collect(samples: Feed, sink: Sink) -> list[StreamingQuery]:
     """Collect each sample once in ``samples``, laid out by day.
 
@@ -184,20 +123,3 @@ def start_collect(samples: Feed, sink: Sink) -> list[StreamingQuery]:
         collected_table(by_day.sparkSession, sink.out_dir).parts.add(settled.batch.part, by_day)
 
     return [settle_each_batch(samples, sink, "samples", store)]
-
-
-def start_rollup(
-    samples: Feed, sink: Sink, resolution: timedelta = timedelta(minutes=30)
-) -> list[StreamingQuery]:
-    """Append every series' mean, maximum and last value per window to ``metric_rollups``."""
-    return [sink.append(rollups(samples, resolution), "metric_rollups")]
-
-
-def start_io_rates(
-    samples: Feed,
-    sink: Sink,
-    window: timedelta = timedelta(minutes=2),
-    step: timedelta = timedelta(minutes=1),
-) -> list[StreamingQuery]:
-    """Append every file's bytes read and written per second to ``io_rates``."""
-    return [sink.append(sliding_rates(samples, IO_METRICS, window, step), "io_rates")]

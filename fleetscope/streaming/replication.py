@@ -1,5 +1,7 @@
 """Counter changes and redo catch-up times, kept current as polls arrive."""
 
+import json
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -7,18 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.functions.lists import grouped_by
 from fleetscope.functions.logic import unless_false
-from fleetscope.functions.times import instant, seconds_between, shifted
-from fleetscope.operators.columns import with_computed
+from fleetscope.functions.times import instant, seconds_between
 from fleetscope.operators.ordered import Groups, max_before
 from fleetscope.plans.replication.catchup import COUNTER, COUNTER_NAMES, drain_seconds
 from fleetscope.plans.replication.status import POLLED_STATE
 from fleetscope.sources.store import THOUSANDS, GrowingTable
 from fleetscope.sources.tables import DATABASE, SCHEMAS
 from fleetscope.sources.workspace import together
-from fleetscope.streaming.carried import State, current_state
-from fleetscope.streaming.feeds import Clock, Feed, interval, is_on_time, with_settling_watermark
+from fleetscope.streaming.carried import Backlog, State, current_state
+from fleetscope.streaming.feeds import Clock, Feed
 from fleetscope.streaming.sinks import Batch, Sink
 
 # A rate is not measured across a longer silence than this.
@@ -27,6 +27,12 @@ MAX_GAP = timedelta(minutes=10)
 _READING = """
     instance_id bigint, database_name string, counter_name string, ts timestamp, cntr_value bigint
 """
+_STATES, _COUNTERS = "replica_states", "perf_counters"
+_STATE = [*DATABASE, "ts", "replica_id", "group_database_id", "redo_queue_size"]
+_POLL = f"""
+    feed string, {_READING}, replica_id string, group_database_id string, redo_queue_size bigint,
+    received_at timestamp
+"""
 
 
 def deltas_table(spark: SparkSession, out_dir: str) -> GrowingTable:
@@ -41,6 +47,21 @@ def rejected_readings(spark: SparkSession, out_dir: str) -> GrowingTable:
     return GrowingTable(spark, f"{out_dir}/rejected_readings", schema, shelf_width=THOUSANDS)
 
 
+def catchup_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """Each secondary's own states, with the redo rate and the time to drain the queue."""
+    schema = """
+        instance_id bigint, ts timestamp, replica_id string, group_database_id string,
+        redo_queue_size bigint, redo_kb_per_sec double, redo_latency_sec double, stalled boolean
+    """
+    return GrowingTable(spark, f"{out_dir}/redo_catchup", schema, shelf_width=THOUSANDS)
+
+
+def rejected_polls(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """The states and readings that the catch-up job set aside, with ``feed`` and ``reason``."""
+    schema = f"{_POLL}, reason string"
+    return GrowingTable(spark, f"{out_dir}/rejected_polls", schema, shelf_width=THOUSANDS)
+
+
 def last_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest reading of every counter that is not yet forgotten."""
     return current_state(spark, f"{out_dir}/last_readings", _READING)
@@ -65,66 +86,27 @@ def counter_changes(readings: DataFrame, last: DataFrame) -> DataFrame:
     )
 
 
-def redo_catchup(states: Feed, counters: Feed, period: timedelta) -> DataFrame:
-    """Each secondary's own state with its measured redo rate and the time to drain its queue.
+def redo_catchup(states: DataFrame, readings: DataFrame, last: DataFrame) -> DataFrame:
+    """Each state that has a measured redo rate, with that rate and the time to drain its queue.
 
-    The two feeds are joined per database and ``period``, once its times are settled, so a
-    previous reading that arrives after its successor is still used.
+    The readings are settled and so are taken in the order of their times, not of their arrival.
+    ``last`` has each counter's newest earlier reading.
     """
-    # A poll is the list of rows that share a time. Its reading, having no state, sorts first.
-    polls = F.filter(grouped_by(F.col("rows"), "ts"), lambda poll: poll[0].state.isNull())
-
-    def measured(poll: Column, i: Column) -> Column:
-        current, previous = poll[0], F.coalesce(F.get("polls", i - 1)[0], "last_earlier_reading")
-        elapsed = seconds_between(previous.ts, current.ts)
-        kb_per_sec = (current.cntr_value - previous.cntr_value) / elapsed / 1024
-        return F.struct(
-            current.ts.alias("ts"),
-            F.when(elapsed <= MAX_GAP.total_seconds(), kb_per_sec).alias("redo_kb_per_sec"),
-            F.array_compact(poll.state).alias("states"),
-        )
-
-    rate = F.col("redo_kb_per_sec")
+    changes = counter_changes(readings.withColumn("received_at", F.col("ts")), last)
+    rate = F.col("bytes_per_sec") / 1024
     return (
-        with_computed(_settled_periods(states, counters, period), "polls", polls)
-        .select("instance_id", F.inline(F.transform("polls", measured)))
-        .where(rate.isNotNull())
-        .select("*", F.inline("states"))
+        states.distinct()
+        .join(changes.where(rate.isNotNull()), [*DATABASE, "ts"])
         .select(
             *POLLED_STATE,
             "redo_queue_size",
-            rate,
+            rate.alias("redo_kb_per_sec"),
             drain_seconds(F.col("redo_queue_size"), rate).alias("redo_latency_sec"),
             (rate == 0).alias("stalled"),
         )
     )
 
 
-def _settled_periods(states: Feed, counters: Feed, period: timedelta) -> DataFrame:
-    """Per database and period: its distinct ``rows`` of both feeds, and the reading before them.
-
-    Each window reaches ``MAX_GAP`` back, but of that stretch it keeps only the last reading.
-    """
-    secondaries = states.rows.where(is_on_time()).where("is_local AND NOT is_primary_replica")
-    redone = counters.rows.where(is_on_time() & (F.col("counter_name") == COUNTER_NAMES["redo"]))
-    state = F.struct("replica_id", "group_database_id", "redo_queue_size")
-    both = secondaries.select(*DATABASE, "ts", state.alias("state")).unionByName(
-        redone.select(*DATABASE, "ts", "cntr_value"), allowMissingColumns=True
-    )
-    row = F.struct("ts", "state", "cntr_value")
-    in_period = F.col("ts") >= shifted("window.start", MAX_GAP)
-    return (
-        with_settling_watermark(both, states, counters)
-        .select("*", F.window("ts", interval(MAX_GAP + period), interval(period)))
-        .where(in_period | F.col("state").isNull())
-        .groupBy(*DATABASE, "window")
-        .agg(
-            F.collect_set(F.when(in_period, row)).alias("rows"),
-            F.max(F.when(~in_period, row)).alias("last_earlier_reading"),
-        )
-    )
-
-
 def start_counter_deltas(counters: Feed, sink: Sink) -> list[StreamingQuery]:
     """Append each counter's changes to ``counter_deltas`` as soon as its readings arrive.
 
@@ -141,13 +123,7 @@ def start_counter_deltas(counters: Feed, sink: Sink) -> list[StreamingQuery]:
 
         def remember() -> None:
             clock = before.advanced(batch.rows, reason.isNull())
-            newest = (
-                last.union(readings.select(last.columns))
-                .where(F.col("ts") >= instant(clock.settled - MAX_GAP))
-                .groupBy(COUNTER)
-                .agg(F.max("ts").alias("ts"), F.max_by("cntr_value", "ts").alias("cntr_value"))
-            )
-            state.replace(newest, clock.note)
+            state.replace(_remembered(readings, last, clock), clock.note)
 
         def put_out() -> None:
             deltas_table(spark, sink.out_dir).add(batch.part, counter_changes(readings, last))
@@ -159,8 +135,66 @@ def start_counter_deltas(counters: Feed, sink: Sink) -> list[StreamingQuery]:
     return [sink.each_batch(counters.with_ending(), "counter_deltas", follow)]
 
 
-def start_redo_catchup(
-    states: Feed, counters: Feed, sink: Sink, period: timedelta = timedelta(minutes=2)
-) -> list[StreamingQuery]:
-    """Append every secondary's redo rate and catch-up time to ``redo_catchup``."""
-    return [sink.append(redo_catchup(states, counters, period), "redo_catchup")]
+def start_redo_catchup(states: Feed, counters: Feed, sink: Sink) -> list[StreamingQuery]:
+    """Append every secondary's redo rate and catch-up time to ``redo_catchup``.
+
+    Rows wait in ``unsettled_polls`` until both feeds have settled their time, so one feed may lag
+    behind the other by any span. Late states and readings go to ``rejected_polls``.
+    """
+
+    def follow(batch: Batch) -> None:
+        backlog = Backlog(batch, sink.path("unsettled_polls"), _POLL)
+        state = State(batch, sink.path("last_readings"), _READING)
+        notes, spark = json.loads(backlog.earlier_note() or "{}"), batch.rows.sparkSession
+        clocks = {feed: Clock.from_note(notes.get(feed)) for feed in (_STATES, _COUNTERS)}
+        before = Clock.joint([*clocks.values()])
+        reason = before.reason_to_set_aside()
+        advances = [
+            partial(own.advanced, batch.rows.where(F.col("feed") == feed), reason.isNull())
+            for feed, own in clocks.items()
+        ]
+        advanced = together(spark, advances)
+        clock = Clock.joint(advanced)
+
+        judged = batch.rows.where("is_wanted").drop("is_wanted", "has_ended")
+        accepted, waits = judged.where(reason.isNull()), F.col("ts") > instant(clock.settled)
+        waiting = backlog.earlier().where(F.col("ts") > instant(before.settled))
+        settled, last = waiting.unionByName(accepted).where(~waits), state.earlier()
+        readings = settled.where(F.col("feed") == _COUNTERS).select(last.columns)
+        polled = settled.where(F.col("feed") == _STATES).select(_STATE)
+
+        estimates = redo_catchup(polled, readings, last)
+        rejects = judged.withColumn("reason", reason).where("reason IS NOT NULL").hint("rebalance")
+        note = json.dumps({feed: own.note for feed, own in zip(clocks, advanced)})
+        steps = [
+            partial(catchup_table(spark, sink.out_dir).add, batch.part, estimates),
+            partial(rejected_polls(spark, sink.out_dir).add, batch.part, rejects),
+            partial(backlog.add, accepted, waits, note),
+            partial(state.replace, _remembered(readings, last, clock)),
+        ]
+        together(spark, steps)
+
+    return [sink.each_batch(_polls(states, counters), "redo_catchup", follow)]
+
+
+def _polls(states: Feed, counters: Feed) -> DataFrame:
+    """Both feeds as one stream. Rows that are not wanted still move their feed's clock."""
+
+    def tagged(feed: Feed, name: str, columns: Sequence[str], is_wanted: Column) -> DataFrame:
+        tags = F.lit(name).alias("feed"), is_wanted.alias("is_wanted")
+        return feed.with_ending().select(*tags, *columns, "received_at", "has_ended")
+
+    own_states = tagged(states, _STATES, _STATE, F.expr("is_local AND NOT is_primary_replica"))
+    is_redone = F.col("counter_name") == COUNTER_NAMES["redo"]
+    redone = tagged(counters, _COUNTERS, [*COUNTER, "ts", "cntr_value"], is_redone)
+    return own_states.unionByName(redone, allowMissingColumns=True)
+
+
+def _remembered(readings: DataFrame, last: DataFrame, clock: Clock) -> DataFrame:
+    """Each counter's newest reading, unless it is too old for any later one to be compared with."""
+    return (
+        last.union(readings.select(last.columns))
+        .where(F.col("ts") >= instant(clock.settled - MAX_GAP))
+        .groupBy(COUNTER)
+        .agg(F.max("ts").alias("ts"), F.max_by("cntr_value", "ts").alias("cntr_value"))
+    )

@@ -34,15 +34,13 @@ class Sink:
     Attributes:
         out_dir: A folder that all executors share.
         every: How often to run a batch. Without it, the job catches up and then stops.
-        state_partitions: How many tasks share the job's state; fixed at its first start. By
-            default the session's shuffle partitions if they were set, else one per core.
-        idle_batches: Whether to run a batch without new rows, to put out what the last one settled.
+        state_partitions: How many tasks share the job's state. By default the session's shuffle
+            partitions if they were set, else one per core.
     """
 
     out_dir: str
     every: timedelta | None = None
     state_partitions: int | None = None
-    idle_batches: bool = True
 
     def path(self, table: str) -> str:
         """The folder of one of the job's tables."""
@@ -51,15 +49,8 @@ class Sink:
     def session(self, spark: SparkSession) -> SparkSession:
         """A copy of a session for the job alone, so that its settings affect no other work."""
         configured = self.state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS, None)
-        settings = {
-            _SHUFFLE_PARTITIONS: configured or spark.sparkContext.defaultParallelism,
-            "spark.sql.streaming.noDataMicroBatches.enabled": self.idle_batches,
-        }
-        return session_with(spark, settings)
-
-    def append(self, rows: DataFrame, table: str) -> StreamingQuery:
-        """Append a stream to a Parquet table, each row exactly once."""
-        return self._writer(rows, table).start(self.path(table), "parquet")
+        n_tasks = configured or spark.sparkContext.defaultParallelism
+        return session_with(spark, {_SHUFFLE_PARTITIONS: n_tasks})
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[Batch], None]

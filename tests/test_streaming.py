@@ -19,7 +19,7 @@ from fleetscope.sources.gauges import read_gauges
 from fleetscope.sources.store import DAILY, THOUSANDS, GrowingTable
 from fleetscope.sources.tables import load
 from fleetscope.sources.workspace import staged
-from fleetscope.streaming import carried, forecasts, metrics, replication
+from fleetscope.streaming import carried, forecasts, metrics, replication, windows
 from fleetscope.streaming.history import BLOCKS, History, kept_sums
 from fleetscope.streaming.sinks import Batch, Sink, await_all
 from fleetscope.validation import InvalidOptions
@@ -28,6 +28,7 @@ from tests.comparison import assert_same_table
 
 # A row this many seconds on settles all earlier ones, and itself stays unsettled.
 LATER = 7200
+BEHIND = "landed after its time was settled"
 
 
 @pytest.fixture
@@ -44,6 +45,17 @@ def deliver(spark, tmp_path, out_dir):
     return run
 
 
+@pytest.fixture
+def drain(spark, tmp_path, out_dir):
+    """Ends a job's feeds, and lets it put out all that it was holding back."""
+    sink = Sink(out_dir, state_partitions=2)
+    return lambda name: STREAMING_JOBS[name].run(spark, str(tmp_path / "inbox"), sink, drain=True)
+
+
+def state(seconds):
+    return {"ts": at(seconds=seconds), "received_at": at(seconds=seconds), "redo_queue_size": 10}
+
+
 def test_each_sample_is_collected_once(spark, deliver, out_dir):
     first = [sample(0, 1, delay=5), sample(0, 2, delay=5), sample(30, math.nan), sample(660, 4)]
     deliver("collect", [*first, sample(10**6, 8, delay=-(10**6), instance_id=2)])
@@ -121,7 +133,7 @@ def test_refits_from_kept_sums_equal_one_fit_and_read_little(spark, data_dir, ou
 def test_a_window_spans_restarts(spark, deliver, out_dir):
     deliver("metric_rollup", [sample(1500, 1), sample(1799, 2), sample(1800, 50)])
     deliver("metric_rollup", [sample(1500, 10, delay=400), sample(LATER, 0)])
-    rollups = spark.read.parquet(f"{out_dir}/metric_rollups")
+    rollups = windows.rollups_table(spark, out_dir).read()
     assert values(rollups, "window_start", "n_points", "mean_value", "max_value", "last_value") == [
         (at(), 2, 6, 10, 2),
         (at(minutes=30), 1, 50, 50, 50),
@@ -132,13 +144,50 @@ def test_a_sliding_rate_includes_its_end_but_not_its_start(spark, deliver, out_d
     io = {"metric": IO_METRICS[0]}
     deliver("io_rate", [sample(0, 100, **io), sample(60, 30, **io)])
     deliver("io_rate", [sample(30, 160, delay=90, **io), sample(LATER, 0, **io)])
-    rates = spark.read.parquet(f"{out_dir}/io_rates")
+    rates = windows.rates_table(spark, out_dir).read()
     assert values(rates, "window_end", "n_points", "bytes_per_sec") == [
         (at(minutes=1), 3, 1.5),
         (at(minutes=2), 2, 1.0),
     ]
 
 
+def test_a_rollup_sets_aside_what_lands_out_of_order_and_survives_a_stop(
+    spark, deliver, drain, out_dir, stopped_at
+):
+    deliver("metric_rollup", [sample(0, 1), sample(1900, 2), sample(2700, 3)])
+    with stopped_at(carried.State, "replace"):
+        deliver("metric_rollup", [sample(30, 9), sample(2000, 9), sample(2200, 7)])
+    drain("metric_rollup")
+    deliver("metric_rollup", [sample(2800, 9)])
+
+    rollups = windows.rollups_table(spark, out_dir).read()
+    assert values(rollups, "n_points", "mean_value", "max_value", "last_value") == [
+        (1, 1, 1, 1),
+        (3, 4, 7, 3),
+    ]
+    set_aside = values(metrics.rejected_table(spark, out_dir).read(), "ts", "reason")
+    assert set_aside == [(at(seconds=s), BEHIND) for s in (30, 2000, 2800)]
+    with pytest.raises(Exception, match="started with windows of 0:30:00"):
+        deliver("metric_rollup", [sample(LATER, 0)], resolution=timedelta(minutes=5))
+
+
+def test_a_rate_spans_batches_and_sets_aside_what_lands_out_of_order(
+    spark, deliver, drain, out_dir
+):
+    io = {"metric": IO_METRICS[0]}
+    deliver("io_rate", [sample(s, s, **io) for s in (0, 30, 60, 670)])
+    deliver("io_rate", [sample(45, 0, **io), sample(45, 0), sample(90, 150, **io)])
+    drain("io_rate")
+
+    rates = windows.rates_table(spark, out_dir).read()
+    assert values(rates, "window_end", "n_points", "bytes_per_sec") == [
+        (at(minutes=1), 3, 1.0),
+        (at(minutes=2), 3, 2.0),
+    ]
+    set_aside = values(metrics.rejected_table(spark, out_dir).read(), "ts", "reason")
+    assert set_aside == [(at(seconds=45), BEHIND)]
+
+
 def test_counters_are_remembered_across_restarts_and_forgotten_when_idle(spark, deliver, out_dir):
     big = 2**62
     idle = [reading(0, 0, database_name=f"idle{n}") for n in range(9)]
@@ -170,19 +219,28 @@ def test_a_hot_counter_is_followed_in_slices(spark, data_dir, split_groups):
 
 
 def test_a_state_waits_for_a_previous_reading_that_comes_late(spark, deliver, out_dir):
-    def state(seconds):
-        return {
-            "ts": at(seconds=seconds), "received_at": at(seconds=seconds), "redo_queue_size": 10
-        }
-
     deliver("replica_catchup", [state(0), state(120)], [reading(0, 0), reading(120, 180 * 1024)])
     deliver("replica_catchup", [state(LATER)], [reading(60, 0, delay=300), reading(LATER, 0)])
-    catchup = spark.read.parquet(f"{out_dir}/redo_catchup")
+    catchup = replication.catchup_table(spark, out_dir).read()
     assert values(catchup, "ts", "redo_kb_per_sec", "redo_latency_sec") == [
         (at(minutes=2), 3, 3.33)
     ]
 
 
+def test_the_slower_feed_decides_which_polls_are_set_aside(spark, deliver, drain, out_dir):
+    readings = [reading(s, 1024 * s) for s in (0, 60, 120, 300, 780, LATER)]
+    deliver("replica_catchup", [state(60), state(60), state(780)], readings)
+    deliver("replica_catchup", [state(120), state(300)], [reading(30, 0)])
+    drain("replica_catchup")
+
+    catchup = replication.catchup_table(spark, out_dir).read()
+    assert values(catchup, "ts", "redo_kb_per_sec") == [(at(seconds=s), 1) for s in (60, 300, 780)]
+    assert values(replication.rejected_polls(spark, out_dir).read(), "feed", "ts", "reason") == [
+        ("perf_counters", at(seconds=30), BEHIND),
+        ("replica_states", at(seconds=120), BEHIND),
+    ]
+
+
 def test_scoring_survives_a_stop_between_its_two_outputs(spark, deliver, out_dir, monkeypatch):
     def stop(*_):
         raise InterruptedError
