@@ -4,6 +4,9 @@ Level by level, every node is cut along its widest dimension at the byte-weighte
 beside it where the node has an odd number of shards to fill. The medians are found by histograms
 that close in on them, so rows are neither sorted nor moved while the tree grows, and only the cuts
 are collected. Only SQL functions run.
+
+Equal texts form a group, whatever its size: they share one place and lie side by side along every
+dimension, so only a cut that falls among them can part them.
 """
 
 import math
@@ -17,15 +20,19 @@ from pyspark.sql.types import NumericType
 from fleetscope.functions.lists import literal
 from fleetscope.llm.expressions import or_empty, unused_name
 from fleetscope.llm.numbering import shuffled_numbers
-from fleetscope.sources.workspace import per_core, staged, staged_summary
+from fleetscope.sources.workspace import per_core, staged
 from fleetscope.validation import require, within
 
 RECORD_OVERHEAD_BYTES = 16
 
-# A row's key along a dimension is its scaled coordinate, followed by bits that break ties.
+# A row's key along a dimension is its scaled coordinate, followed by bits that break ties: first
+# from the hash of its text, then from that of its id.
 _COORDINATE_STEPS = 2**20 - 1
-_TIE_BITS = 42
-_BINS = 4096
+_TEXT_BITS = 23
+_ID_BITS = 20
+_TIE_BITS = _TEXT_BITS + _ID_BITS
+_ALL_IDS = 2**_ID_BITS - 1
+_HISTOGRAM_BITS = 12
 # A median is sought until it is known within this share of its node's bytes.
 _PRECISION = 0.0005
 
@@ -37,14 +44,14 @@ class Sharding:
     Attributes:
         dimensions: Metadata columns or expressions. Numbers are scaled to the corpus' range, with
             null and NaN lowest. Other values, null among them, are categories placed by hash.
-        group_share: Equal texts stay in one shard, unless they exceed both this share of a shard
-            and the largest document. Larger groups may be divided, to keep the shards even.
+        slack: A cut that would fall among equal texts steps aside to the nearer end of their group,
+            by at most this share of a shard or half the largest document.
     """
 
     dimensions: Sequence[Column | str]
     n_shards: int | None = None
     target_bytes: int | None = None
-    group_share: float = 0.05
+    slack: float = 0.025
 
     def __post_init__(self):
         require(
@@ -55,6 +62,7 @@ class Sharding:
             }
             | within("n_shards", self.n_shards, 1)
             | within("target_bytes", self.target_bytes, 1)
+            | within("slack", self.slack, 0, 0.5)
         )
 
 
@@ -76,6 +84,13 @@ class _Search:
     high: int
     wanted: float
     precision: float
+    parts_group: bool = False
+
+    @property
+    def bin_bits(self) -> int:
+        """The low bits in which one bin's keys differ. Bins hold whole groups until one must part."""
+        least = 0 if self.parts_group else _ID_BITS
+        return max((self.high - self.low).bit_length() - _HISTOGRAM_BITS, least)
 
 
 def shard_documents(docs: DataFrame, sharding: Sharding) -> DataFrame:
@@ -99,10 +114,10 @@ def shard_documents(docs: DataFrame, sharding: Sharding) -> DataFrame:
     n_shards = sharding.n_shards or math.ceil(total / sharding.target_bytes)
     target = math.ceil(total / n_shards)
 
-    grouped = _with_group_places(rows, max(largest, sharding.group_share * target))
+    slack = max(min(largest, target) / 2, sharding.slack * target)
     keys = [_key(axis, low, high) for axis, low, high in zip(axes, lows, highs)]
     points = staged(
-        grouped.select(
+        _with_group_places(rows).select(
             "doc_id",
             "size",
             "text_crc32",
@@ -111,7 +126,7 @@ def shard_documents(docs: DataFrame, sharding: Sharding) -> DataFrame:
             F.array(*keys).alias("keys"),
         )
     )
-    located = _located(points, _grow(points, n_shards, len(axes)), n_shards)
+    located = _located(points, _grow(points, n_shards, len(axes), slack), n_shards)
     sharded = located.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"))
     return shuffled_numbers(sharded, "shard", ["doc_id", "text_crc32"], "slot")
 
@@ -159,36 +174,38 @@ def _described(docs: DataFrame, dimensions: Sequence[Column | str]) -> DataFrame
     )
 
 
-def _with_group_places(rows: DataFrame, max_bytes: float) -> DataFrame:
-    """Give all rows of a small group one place and one ``tie``, so that no cut can part them."""
-    groups = staged_summary(
+def _with_group_places(rows: DataFrame) -> DataFrame:
+    """Move equal texts to the least of their places. Most have only one, and need no entry."""
+    scattered = staged(
         rows.groupBy("group")
-        .agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), F.min("place").alias("common"))
-        .where((F.col("n") > 1) & (F.col("bytes") <= max_bytes))
-        .select("group", "common")
+        .agg(F.min("place").alias("common"), F.max("place").alias("farthest"))
+        .where("common < farthest")
+        .drop("farthest")
     )
-    tie = F.xxhash64("group", F.when(F.col("common").isNull(), F.col("doc_id")))
-    joined = rows.join(groups, "group", "left")
-    return joined.withColumns({"place": F.coalesce("common", "place"), "tie": tie})
+    return rows.join(scattered, "group", "left").withColumn("place", F.coalesce("common", "place"))
 
 
 def _key(coordinate: Column, low: float | None, high: float | None) -> Column:
     share = F.try_divide(coordinate - F.lit(low), F.lit(high).cast("double") - F.lit(low))
     step = F.floor(F.coalesce(share, F.lit(0.0)) * _COORDINATE_STEPS)
-    return F.shiftleft(step, _TIE_BITS) + F.shiftrightunsigned("tie", 64 - _TIE_BITS)
+    by_text = F.shiftrightunsigned("group", 64 - _TEXT_BITS)
+    by_id = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
+    return F.shiftleft(step, _TIE_BITS) + F.shiftleft(by_text, _ID_BITS) + by_id
 
 
-def _grow(points: DataFrame, n_shards: int, n_axes: int) -> list[dict[int, _Cut]]:
+def _grow(points: DataFrame, n_shards: int, n_axes: int, slack: float) -> list[dict[int, _Cut]]:
     """The cuts of each level. A node is named by the first of the shards that it has to fill."""
     levels, shards_of = [], {0: n_shards}
     while shards_of := {node: count for node, count in shards_of.items() if count > 1}:
         located = _located(points, levels, n_shards)
         searches = _widest_axes(located, shards_of, n_axes)
         cuts = {}
-        for node, key in _weighted_medians(located, searches, n_shards).items():
+        for node, key in _weighted_medians(located, searches, n_shards, slack).items():
             whole = searches[node]
-            both_sides_filled = max(whole.low, min(key, whole.high - 1))
-            cuts[node] = _Cut(whole.axis, both_sides_filled, shards_of[node] // 2)
+            if not whole.low <= key < whole.high:
+                # A side that would stay empty gets the outermost group, if there are two.
+                key = max(whole.low | _ALL_IDS, min(key, (whole.high & ~_ALL_IDS) - 1))
+            cuts[node] = _Cut(whole.axis, key, shards_of[node] // 2)
         levels.append(cuts)
         right = {node + cut.n_left: shards_of[node] - cut.n_left for node, cut in cuts.items()}
         shards_of = {node: cut.n_left for node, cut in cuts.items()} | right
@@ -211,18 +228,22 @@ def _widest_axes(located: DataFrame, shards_of: dict[int, int], n_axes: int) ->
 
 
 def _weighted_medians(
-    located: DataFrame, searches: dict[int, _Search], n_shards: int
+    located: DataFrame, searches: dict[int, _Search], n_shards: int, slack: float
 ) -> dict[int, int]:
     """For each node, the key up to which its rows come closest to the wanted bytes."""
     medians = {}
     while searches:
         narrower = {}
         for node, before, weight, low, high in _median_bins(located, searches, n_shards).collect():
-            wanted = searches[node].wanted - before
-            if low < high and weight > searches[node].precision:
-                narrower[node] = replace(searches[node], low=low, high=high, wanted=wanted)
-            else:
+            search, wanted = searches[node], searches[node].wanted - before
+            is_one_group = low >> _ID_BITS == high >> _ID_BITS
+            is_near_end = not search.parts_group and min(wanted, weight - wanted) <= slack
+            if low == high or weight <= search.precision or (is_one_group and is_near_end):
                 medians[node] = high if 2 * wanted >= weight else low - 1
+            else:
+                narrower[node] = replace(
+                    search, low=low, high=high, wanted=wanted, parts_group=is_one_group
+                )
         searches = narrower
     return medians
 
@@ -232,11 +253,12 @@ def _median_bins(located: DataFrame, searches: dict[int, _Search], n_shards: int
     fields = "array<struct<axis: int, low: long, high: long, wanted: double>>"
     search = F.get(literal(_by_node(searches, n_shards), fields), "node")
     key = F.get("keys", search.axis)
-    bin_width = F.call_function("div", search.high - search.low, F.lit(_BINS)) + 1
+    bin_bits = [searches[node].bin_bits if node in searches else 0 for node in range(n_shards)]
+    own_bin = F.call_function("shiftright", key, F.get(literal(bin_bits, "array<int>"), "node"))
     so_far = F.sum("weight").over(Window.partitionBy("node").orderBy("bin"))
     return (
         located.where(key.between(search.low, search.high))
-        .groupBy("node", F.call_function("div", key - search.low, bin_width).alias("bin"))
+        .groupBy("node", own_bin.alias("bin"))
         .agg(F.sum("weight").alias("weight"), F.min(key).alias("low"), F.max(key).alias("high"))
         .transform(per_core)
         .withColumn("before", so_far - F.col("weight"))

@@ -165,3 +165,15 @@ def run_report(own: list[str]) -> tuple:
         longest = [start, length, period, 1000 * length // period]
     listed = "".join("%d,%d,%d\n" % run for run in runs)
     return len(runs), *longest, sha256(listed), sha256(collapsed(own, runs))
+
+
+def kd_tree_shards(points: list[tuple], n_shards: int) -> list[set[int]]:
+    """Each shard's ids, by sorting. A point is an id, a size and coordinates from 0 to 1."""
+    if n_shards == 1:
+        return [{point[0] for point in points}]
+    widths = [max(values) - min(values) for values in [*zip(*points)][2:]]
+    ordered = sorted(points, key=lambda point: point[2 + widths.index(max(widths))])
+    sizes, n_left = [point[1] for point in ordered], n_shards // 2
+    wanted = sum(sizes) * n_left / n_shards
+    cut = min(range(1, len(points)), key=lambda n: (abs(sum(sizes[:n]) - wanted), -n))
+    return kd_tree_shards(ordered[:cut], n_left) + kd_tree_shards(ordered[cut:], n_shards - n_left)

@@ -9,6 +9,7 @@ import pytest
 from fleetscope.llm import queries
 from fleetscope.llm.sharding import Sharding, shard_documents, write_shards
 from fleetscope.validation import InvalidOptions
+from tests.llm import brute_force
 from tests.llm.builders import frame, runs_python, with_extras
 
 DOCS = "doc_id long, text string, x double, y string"
@@ -37,6 +38,26 @@ def test_medians_are_weighted_by_bytes(spark):
     assert [sorted(row.doc_id for row in own) for own in shards.values()] == [[0, 1, 2, 3], [4, 5]]
 
 
+def test_shards_equal_those_of_a_plain_tree(spark):
+    rng = random.Random(1)
+    places = [(0.0, 0.0), (1.0, 1.0), *[(rng.random(), rng.random() ** 2) for _ in range(400)]]
+    rows = [(n, f"{n:>{rng.randint(30, 200)}}", *place) for n, place in enumerate(places)]
+    docs = frame(spark, "doc_id long, text string, x double, y double", rows)
+    shards = by_shard(shard_documents(docs, Sharding(["x", "y"], 11)).collect())
+    points = [(doc_id, len(text) + 16, x, y) for doc_id, text, x, y in rows]
+    expected = brute_force.kd_tree_shards(points, 11)
+    assert [{row.doc_id for row in own} for own in shards.values()] == expected
+
+
+@pytest.mark.parametrize("n_before, n_holding", [(100, 1), (448, 1), (400, 2)])
+def test_many_copies_are_parted_only_by_a_cut_deep_among_them(spark, n_before, n_holding):
+    rows = [(n, f"{n:>4}", float(n), None) for n in range(800)]
+    rows += [(1000 + n, "copy", n_before - 0.5 + 3 * n, None) for n in range(100)]
+    placed = shard_documents(frame(spark, DOCS, rows), Sharding(["x"], 2)).collect()
+    assert len({row.shard for row in placed if row.doc_id >= 1000}) == n_holding
+    assert [len(own) for own in by_shard(placed).values()] == pytest.approx([450, 450], abs=2)
+
+
 def test_hot_values_are_divided_and_small_groups_of_copies_are_not(spark):
     rng = random.Random(1)
     texts = ["a third of all rows"] * 3000 + [f"{n // 3:>{n // 3 % 50}}" for n in range(6000)]
