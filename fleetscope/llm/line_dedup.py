@@ -2,7 +2,7 @@
 
 Distinct line hashes are counted over the whole corpus. Each shard of those that repeat gets a
 minimal perfect hash function, which indexes flat arrays of fingerprints, document counts and
-keepers. Documents probe these arrays. A line that only one document holds needs no entry: its
+keepers. Documents probe these arrays. A line that too few documents hold needs no entry: its
 fingerprint matches none. The text of a line is never a join key.
 """
 
@@ -64,7 +64,7 @@ class LineDedup:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The lines that two or more documents hold: one row of ``shards`` per non-empty shard."""
+    """The lines that enough documents hold: one row of ``shards`` per non-empty shard."""
 
     shards: DataFrame
     n_shards: int
@@ -73,11 +73,11 @@ class LineIndex:
 
 def index_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> LineIndex:
     """Count the documents of every distinct line, and build the shards of those that repeat."""
-    entries = staged_summary(
+    entries = staged(
         _lines(docs, dedup.min_chars)
         .groupBy("hash", "fingerprint")
         .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .where("n_docs > 1")
+        .where(F.col("n_docs") >= dedup.min_docs)
     )
     n_entries = entries.count()
     n_shards = max(_LEAST_SHARDS, math.ceil(n_entries / dedup.lines_per_task))
