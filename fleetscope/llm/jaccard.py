@@ -16,15 +16,16 @@ of each join come from staged tables or a shuffle on other keys, so that Spark c
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetscope.llm.blocks import in_blocks
-from fleetscope.llm.kernels.shingle_blocks import COUNTS, SETS, count_block, sign_block, total_range
+from fleetscope.llm.kernels.count_exchange import COUNTS, Hop, route
+from fleetscope.llm.kernels.shingle_blocks import SETS, count_block, sign_block
 from fleetscope.llm.kernels.tiles import link_tile
 from fleetscope.llm.neighbourhoods import Tiling, connect, merged, with_component
-from fleetscope.sources.workspace import staged, staged_summary
+from fleetscope.sources.workspace import staged
 from fleetscope.validation import require, within
 
 # What a text costs besides its content, so that tiny ones cannot crowd a tile.
@@ -41,7 +42,8 @@ class JaccardJoin:
         pairs_above: Shingles in more distinct texts than this are indexed in pairs.
         triples_above: Those in more than this are indexed in triples.
         block_bytes: The text that a task holds at once; it needs about twenty times as much memory.
-            Larger blocks pack the exchange of counts more tightly, which pays above a terabyte.
+        fan_out: The most rows in which a block sends out its counts. With more blocks than this,
+            the counts are relayed; by default once, from 32 GB up to 256 TB of text.
         tile_shingles: About the most shingles of the texts that a task compares with each other.
     """
 
@@ -50,6 +52,7 @@ class JaccardJoin:
     pairs_above: int = 32
     triples_above: int = 1024
     block_bytes: int = 4 << 20
+    fan_out: int = 8192
     tile_shingles: int = 500_000
 
     def __post_init__(self):
@@ -58,6 +61,7 @@ class JaccardJoin:
             | within("threshold", self.threshold, 0.01, 1)
             | within("triples_above", self.triples_above, self.pairs_above)
             | within("block_bytes", self.block_bytes, 1)
+            | within("fan_out", self.fan_out, 2)
             | within("tile_shingles", self.tile_shingles, 1)
         )
 
@@ -95,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """
     groups = staged(near_duplicate_groups(docs, join))
     # Staged, the ids have a known size. While that is small, the texts need not be shuffled.
-    losers = staged_summary(groups.where("doc_id != component_id").select("doc_id"))
+    losers = staged(groups.where("doc_id != component_id").select("doc_id"))
     kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
     ids_are_unique = groups.groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
@@ -106,17 +110,28 @@ def _signed_sets(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     blocks, n_blocks = in_blocks(docs, join.block_bytes)
     width, ratio, borders = join.width, join.ratio, [join.pairs_above, join.triples_above]
     range_bits = (n_blocks - 1).bit_length()
-    totals = (
-        blocks.applyInArrow(lambda block: count_block(block, width, range_bits), COUNTS)
-        .groupBy("hash_range")
-        .applyInArrow(total_range, COUNTS)
-    )
-    return blocks.cogroup(totals.groupBy("block")).applyInArrow(
-        lambda block, answers: sign_block(block, answers, width, range_bits, ratio, borders),
+    hop, *later = route(range_bits, join.fan_out)
+    asked = blocks.applyInArrow(lambda block: count_block(block, width, range_bits, hop), COUNTS)
+    return blocks.cogroup(_answers(asked, hop, *later)).applyInArrow(
+        lambda block, told: sign_block(block, hop.totals(told), width, range_bits, ratio, borders),
         from_arrow_schema(SETS),
     )
 
 
+def _answers(asked: DataFrame, hop: Hop, *later: Hop) -> GroupedData:
+    """The corpus-wide totals for the counts that were sent over a hop, grouped by their sender."""
+    nodes = asked.groupBy("receiver")
+    if not later:
+        return nodes.applyInArrow(lambda rows: hop.answer(rows), COUNTS).groupBy("sender")
+    onward = later[0]
+    relayed = nodes.applyInArrow(lambda rows: hop.relay(rows, onward), COUNTS)
+    return (
+        nodes.cogroup(_answers(relayed, *later))
+        .applyInArrow(lambda rows, told: hop.answer(rows, onward.totals(told)), COUNTS)
+        .groupBy("sender")
+    )
+
+
 def _neighbourhoods(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each document's ``load`` and the ``hub`` of every signature at which it might find a partner.
 
@@ -137,7 +152,7 @@ def _neighbourhoods(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     load = F.least(F.max("n_shingles") + _ROW_OVERHEAD_SHINGLES, F.lit(join.tile_shingles))
     return (
-        postings.join(staged_summary(shared), "signature")
+        postings.join(staged(shared), "signature")
         .where("least_size <= reach and n_shingles <= longest_reach")
         .groupBy("hub", "doc_id")
         .agg(load.alias("load"))

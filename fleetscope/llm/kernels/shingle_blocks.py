@@ -1,8 +1,8 @@
 """Corpus-wide shingle frequencies for blocks of documents, and the signatures that follow.
 
-A block sends its distinct shingles with their counts to the hash ranges that own them, one packed
-row per range. A range adds up the counts and answers each block about the shingles that occur more
-than once. A shingle thus travels once per block, however many documents hold it.
+A block sends out its distinct shingles with their counts, and is answered about those that occur
+more than once (see ``count_exchange``). A shingle thus leaves a block once, however many of its
+documents hold it.
 
 Shingles are counted by the leading bits of their hash. Two that agree in those look more frequent
 than they are to all blocks alike, which can add a candidate but never lose one.
@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 
 from fleetscope.llm.kernels.arrays import starts_run
+from fleetscope.llm.kernels.count_exchange import KEY_BITS, Hop, Totals
 from fleetscope.llm.kernels.prefixes import allowed_misses, signatures
 from fleetscope.llm.kernels.words import shingle_sets, split_words
 
-COUNTS = "block int, hash_range int, keys binary, counts binary"
 SETS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -32,40 +32,18 @@ SETS = pa.schema(
     }
 )
 
-_KEY_BITS = 32
 
-
-def count_block(docs: pa.Table, width: int, range_bits: int) -> pa.Table:
+def count_block(docs: pa.Table, width: int, range_bits: int, hop: Hop) -> pa.Table:
     """The number of a block's distinct texts that hold each of its shingles."""
     keys = np.sort(_keys(np.concatenate([*_sets(docs["text"].unique(), width)]), range_bits))
     firsts = np.flatnonzero(starts_run(keys))
-    keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    ranges = keys >> _KEY_BITS
-    starts = np.flatnonzero(starts_run(ranges))
-    blocks = np.full(len(starts), docs["block"][0].as_py())
-    return _packed(blocks, ranges[starts], starts, keys, counts)
-
-
-def total_range(asked: pa.Table) -> pa.Table:
-    """Answer every block with the corpus-wide counts of those of its shingles that repeat."""
-    row, keys, counts = _unpacked(asked)
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(starts_run(keys[order]))
-    totals = np.empty(len(keys), np.int64)
-    sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    totals[order] = np.repeat(sums, np.diff(firsts, append=len(keys)))
-
-    repeated = totals > 1
-    starts = np.flatnonzero(starts_run(row[repeated]))
-    answered = row[repeated][starts]
-    blocks, ranges = (asked[name].to_numpy()[answered] for name in ("block", "hash_range"))
-    totals = np.minimum(totals[repeated], np.iinfo(np.uint32).max)
-    return _packed(blocks, ranges, starts, keys[repeated], totals)
+    own = Totals(keys[firsts], np.diff(firsts, append=len(keys)))
+    return hop.send(docs["block"][0].as_py(), own)
 
 
 def sign_block(
     docs: pa.Table,
-    answers: pa.Table,
+    repeated: Totals,
     width: int,
     range_bits: int,
     threshold: Fraction,
@@ -73,12 +51,6 @@ def sign_block(
 ) -> pa.Table:
     """One row per document. Of equal texts only the one with the least id is signed, and only if
     another text can be similar to it; the others are marked as its copies."""
-    answers = answers.sort_by("hash_range")
-    row, keys, totals = _unpacked(answers)
-    repeated = (answers["hash_range"].to_numpy().astype(np.uint64)[row] << _KEY_BITS) | keys
-    # A last entry above every key lets each search end on an entry.
-    repeated = np.append(repeated, np.uint64(np.iinfo(np.uint64).max))
-
     rows, by_text = [], docs.group_by("text", use_threads=False).aggregate([("doc_id", "list")])
     sets = _sets(by_text["text"].combine_chunks(), width)
     for doc_ids, tokens in zip(by_text["doc_id_list"].to_pylist(), sets):
@@ -90,11 +62,8 @@ def sign_block(
             continue
         for copy in named[1:]:
             copy["copy_of"] = named[0]["doc_id"]
-        keys = _keys(tokens, range_bits)
-        entry = np.searchsorted(repeated, keys)
-        is_shared = repeated[entry] == keys
+        is_shared, frequencies = repeated.look_up(_keys(tokens, range_bits))
         if size - np.count_nonzero(is_shared) <= allowed_misses(size, threshold):
-            frequencies = totals[entry[is_shared]]
             named[0] |= _signed(tokens[is_shared], frequencies, size, threshold, class_borders)
     return pa.Table.from_pylist(rows, SETS)
 
@@ -123,23 +92,4 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _keys(tokens: np.ndarray, range_bits: int) -> np.ndarray:
-    return tokens >> (64 - range_bits - _KEY_BITS)
-
-
-def _packed(
-    blocks: np.ndarray, ranges: np.ndarray, starts: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    offsets = pa.py_buffer(4 * np.append(starts, len(keys)).astype(np.int32))
-    columns = {"block": blocks.astype(np.int32), "hash_range": ranges.astype(np.int32)}
-    for name, values in {"keys": keys, "counts": counts}.items():
-        buffers = [None, offsets, pa.py_buffer(values.astype(np.uint32))]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-    return pa.table(columns)
-
-
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each entry's row number, key and count."""
-    keys, counts = rows["keys"].to_pylist(), rows["counts"].to_pylist()
-    lengths = np.array([len(packed) // 4 for packed in keys], np.int64)
-    row = np.repeat(np.arange(len(keys), dtype=np.int32), lengths)
-    return row, np.frombuffer(b"".join(keys), np.uint32), np.frombuffer(b"".join(counts), np.uint32)
+    return tokens >> (64 - range_bits - KEY_BITS)

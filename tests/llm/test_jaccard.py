@@ -54,6 +54,7 @@ def test_frequent_tokens_are_indexed_only_in_linearly_many_combinations():
         JaccardJoin(width=4, threshold=0.85),
         JaccardJoin(width=2, threshold=0.8, pairs_above=3, triples_above=20, tile_shingles=4000),
         JaccardJoin(width=3, threshold=0.6, pairs_above=0, triples_above=9, block_bytes=1000),
+        JaccardJoin(width=4, threshold=0.85, block_bytes=1000, fan_out=8),
     ],
 )
 def test_groups_equal_those_of_all_pairs(spark, join):
