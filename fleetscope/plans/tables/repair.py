@@ -2,9 +2,9 @@
 
 Each copy keeps its schema and a hash tree, whose leaves are the digests of its stripes as the
 source gave them. Equal roots show that two copies are of the same backup, and a record that does
-not add up to its root is itself damaged. A stripe is restored into a new folder, which replaces the
-old one only after it has been read back. So a stop harms nothing, and lost stripes stay for
-inspection.
+not add up to its root is itself damaged. A copy that has lost its record finds its stripes again by
+its twin's. A stripe is restored into a new folder, which replaces the old one only after it has
+been read back. So a stop harms nothing, and lost stripes stay for inspection.
 """
 
 import hashlib
@@ -15,6 +15,7 @@ from functools import cached_property, partial, reduce
 from itertools import batched
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -82,18 +83,33 @@ class StripedCopy:
         self.table = PartitionedTable(spark, root, partition_by=[_STRIPE], write_options=options)
 
     def record(self) -> Record | None:
-        """The copy's record, unless that is missing or does not add up."""
-        if not (noted := self.table.note("hash_tree")):
+        """The copy's record, unless that is missing, unreadable or does not add up."""
+        try:
+            noted = self.table.note("hash_tree")
+            schema = StructType.fromJson(json.loads(self.table.note("schema")))
+            record = Record(schema, HashTree(tuple(json.loads(noted)[-1])))
+            return record if record.notes["hash_tree"] == noted else None
+        except (Py4JJavaError, LookupError, TypeError, ValueError):
             return None
-        schema = StructType.fromJson(json.loads(self.table.note("schema")))
-        record = Record(schema, HashTree(tuple(json.loads(noted)[-1])))
-        return record if record.notes["hash_tree"] == noted else None
+
+    def salvage(self, record: Record) -> None:
+        """Take the twin's record, and find the stripes among all folders that were ever written.
+
+        A stripe gets a folder that reads back as recorded, or else a damaged one if it has any.
+        """
+        leaves = {n: leaf for n, leaf in enumerate(record.tree.leaves) if leaf != _EMPTY}
+        found = []
+        if folders := self.table.written_folders():
+            rows = self._read_folders(record, folders)
+            folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+            found = rows.groupBy(_STRIPE, folder).agg(_leaf(rows)).collect()
+        worst_first = sorted((leaf == leaves[n], n, own) for n, own, leaf in found if n in leaves)
+        best = {n: f"{self.table.root}/{own}" for _, n, own in worst_first}
+        self.table.publish_manifest(best.values(), record.notes)
 
     def read(self, record: Record, stripes: Collection[int]) -> DataFrame:
         """Whatever can still be read of some stripes, with each row's ``stripe_no``."""
-        reader = self.table.spark.read.schema(record.schema).option("ignoreCorruptFiles", True)
-        rows = reader.option("basePath", self.table.root).parquet(*self._folders(stripes))
-        return rows.select(record.schema.names)
+        return self._read_folders(record, self._folders(stripes))
 
     def damaged(self, record: Record) -> set[int]:
         """The stripes that do not read back as recorded, or hold a file that gives no rows."""
@@ -124,6 +140,11 @@ class StripedCopy:
         replaced = self.table.partitions() if stripes is None else set(map(str, stripes))
         self.table.change(rows, drop=replaced, check=verify, **record.notes)
 
+    def _read_folders(self, record: Record, folders: Sequence[str]) -> DataFrame:
+        reader = self.table.spark.read.schema(record.schema).option("ignoreCorruptFiles", True)
+        rows = reader.option("basePath", self.table.root).parquet(*folders)
+        return rows.select(record.schema.names)
+
     def _folders(self, stripes: Collection[int]) -> list[str]:
         files = FileSystem(self.table.spark, self.table.root)
         return list(filter(files.exists, self.table.live_folders(set(map(str, stripes)))))
@@ -159,6 +180,9 @@ def repair(spark: SparkSession, copies: Mapping[str, StripedCopy], **measures: C
     if not records or records[0] != records[-1]:
         raise CopiesDiffer(" and ".join(copy.table.root for copy in copies.values()))
     record, stripes = records[0], range(len(records[0].tree.leaves))
+    for copy in copies.values():
+        if not copy.record():
+            copy.salvage(record)
     damaged = together(spark, [partial(copy.damaged, record) for copy in copies.values()])
     lost = set.intersection(*damaged)
 
@@ -166,8 +190,6 @@ def repair(spark: SparkSession, copies: Mapping[str, StripedCopy], **measures: C
     for (name, copy), twin, own in zip(copies.items(), reversed(copies.values()), damaged):
         if mendable := own - lost:
             copy.write(twin.read(record, mendable), record, mendable)
-        elif not copy.record():
-            copy.table.change(None, **record.notes)
         status = ["lost" if n in lost else "repaired" if n in own else "intact" for n in stripes]
         rows = copy.read(record, set(stripes) - lost)
         reports.append(_stripe_report(rows, name, status, measures))

@@ -239,6 +239,10 @@ class PartitionedTable(_StoredTable):
             own for _, write in self._attempts() for own in self._below(write) if own not in live
         ]
 
+    def written_folders(self) -> list[str]:
+        """The partition folders of all complete writes, live or not. This needs no manifest."""
+        return [own for _, write in self._complete() for own in self._below(write)]
+
     def n_writes(self) -> Counter[str]:
         """For each partition that holds rows, how many changes have added to it."""
         return Counter(map(_partition_of, self._state["folders"]))
@@ -268,12 +272,16 @@ class PartitionedTable(_StoredTable):
         Rebalancing gives a small partition one file, and a large one as many as it needs. ``check``
         gets the written rows first. If it raises, nothing changes.
         """
-        folders = [own for own in self._state["folders"] if _partition_of(own) not in drop]
+        folders = [own for own in self.live_folders() if _partition_of(own) not in drop]
         if add is not None:
             rows = add.hint("rebalance", *self.partition_by) if rebalance else add
-            written = self._write("data", rows, check)
-            folders += [own.removeprefix(f"{self.root}/") for own in self._below(written)]
-        state = {"folders": folders, "notes": self._state["notes"] | notes}
+            folders += self._below(self._write("data", rows, check))
+        self.publish_manifest(folders, self._state["notes"] | notes)
+
+    def publish_manifest(self, folders: Collection[str], notes: Mapping[str, str]) -> None:
+        """Make just these partition folders and notes current, without reading the last ones."""
+        below_root = [folder.removeprefix(f"{self.root}/") for folder in folders]
+        state = {"folders": below_root, "notes": dict(notes)}
         self._manifest.publish_note(json.dumps(state))
         self._state.update(state)
 

@@ -108,3 +108,30 @@ def test_wrong_rows_and_copies_of_different_backups_are_refused(spark, rows, out
     write_mirrored(rows.limit(5), "id", 2, {"primary": copies["primary"]})
     with pytest.raises(CopiesDiffer):
         repair(spark, copies)
+
+
+@pytest.mark.parametrize("damage", ["overwritten", "cut off", "gone"])
+def test_a_copy_without_its_record_still_mends_its_twin(spark, rows, out_dir, damage):
+    def copies():
+        return mirrored_copies(spark, "numbers", out_dir)
+
+    write_mirrored(rows.where("id > 0"), "id", 5, {"mirror": copies()["mirror"]})
+    record = write_mirrored(rows, "id", 3, copies())
+    primary, mirror = copies().values()
+    stripe_file(primary, 0).write_text("garbage")
+    rewrite(stripe_file(mirror, 1), lambda own: own[1:])
+    sound = mirror.table.live_folders(["0", "2"])
+    note = max(Path(mirror.table.root).glob("manifest/*/_NOTE"))
+    note.write_text(note.read_text()[:50] if damage == "cut off" else "garbage")
+    if damage != "overwritten":
+        note.with_name("._NOTE.crc").unlink()
+    if damage == "gone":
+        note.unlink()
+
+    report = repair(spark, copies()).where("status != 'intact'")
+    assert values(report, "copy_name", "stripe_no", "status") == [
+        ("mirror", 1, "repaired"),
+        ("primary", 0, "repaired"),
+    ]
+    assert copies()["mirror"].record() == record
+    assert sorted(copies()["mirror"].table.live_folders(["0", "2"])) == sound
