@@ -1,6 +1,6 @@
 """Packing the closed days of the collector's store into few sorted files."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,16 +39,26 @@ def series_placement(store: SampleStore) -> DataFrame:
 
 
 def metric_store_compaction(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, max_rows: int = 5_000_000
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    max_rows: int = 5_000_000,
+    retention: timedelta | None = None,
 ) -> DataFrame:
     """Pack each closed day of the collector's store into few files, sorted by series and time.
 
     ``data_dir`` is the output folder of the stream ``collect``, which may go on running. The days
-    before that of ``as_of`` are closed. A file gets at most ``max_rows`` rows. The result shows the
-    store afterwards, by day and series. ``SampleStore.unused_folders`` lists the replaced parts.
+    before that of ``as_of`` are closed. A file gets at most ``max_rows`` rows. With a
+    ``retention``, the days that lie wholly further back first leave the store. The result shows the
+    store afterwards, by day and series. ``SampleStore.unused_folders`` lists the released parts.
     """
-    require(within("max_rows", max_rows, 1000))
+    require(
+        within("max_rows", max_rows, 1000)
+        | {"retention must be positive": retention is None or retention > timedelta(0)}
+    )
     store = SampleStore(spark, data_dir)
+    if retention:
+        store.expire((as_utc(as_of) - retention).date())
     store.compact(as_utc(as_of).date(), max_rows)
     return series_placement(store).select(
         "sample_date",

@@ -60,7 +60,7 @@ class SampleStore:
         return named.unionByName(loose, allowMissingColumns=True)
 
     def unused_folders(self) -> list[str]:
-        """Folders that are no longer read: packed since, replaced, or left by a stopped write.
+        """Folders that are no longer read: packed, replaced, expired, or left by a stopped write.
 
         The part that a running collector is still writing is never among them.
         """
@@ -84,20 +84,29 @@ class SampleStore:
         if not due:
             return []
 
-        taken = [piece for piece in loose if piece.day in due]
-        for piece in taken:
-            days[piece.day]["through"] = piece.part
-        rows = packed.read_partitions(due).union(self.parts.read_paths([p.folder for p in taken]))
+        taken = [piece.folder for piece in loose if piece.day in due]
+        rows = packed.read_partitions(due).union(self.parts.read_paths(taken))
         packed.change(
             _in_sorted_ranges(rows, max_rows),
             drop=due,
             rebalance=False,
             check=partial(require_same_rows, rows, copy_name=packed.root),
-            days=json.dumps(_with_limit(days, due, max_rows)),
-            first_loose=_first_part_to_list(loose, due) or packed.note("first_loose"),
+            **_notes_after_taking(packed, loose, due, max_rows),
         )
         return sorted(due)
 
+    def expire(self, before: date) -> list[str]:
+        """Take the earlier days out of the store in one step, packed or not; return those days.
+
+        No row is read or written.
+        """
+        packed = self._open_packed()
+        loose = self._loose(packed)
+        stored = packed.partitions() | {piece.day for piece in loose}
+        if due := {day for day in stored if day < str(before)}:
+            packed.change(None, drop=due, **_notes_after_taking(packed, loose, due))
+        return sorted(due)
+
     def _pieces(self, first: str = "") -> list[_Piece]:
         return [_Piece(*own) for own in self.parts.partition_folders(first)]
 
@@ -112,8 +121,15 @@ def _packed_days(packed: PartitionedTable) -> dict[str, dict]:
     return defaultdict(lambda: {"through": ""}, json.loads(packed.note("days") or "{}"))
 
 
-def _with_limit(days: dict[str, dict], due: Collection[str], max_rows: int) -> dict[str, dict]:
-    return days | {day: days[day] | {"max_rows": max_rows} for day in due}
+def _notes_after_taking(
+    packed: PartitionedTable, loose: list[_Piece], due: Collection[str], max_rows: int | None = None
+) -> dict[str, str]:
+    """The manifest's notes once it answers for the loose pieces of the ``due`` days."""
+    days, through = _packed_days(packed), {piece.day: piece.part for piece in loose}
+    for day in due:
+        days[day] = {"through": through.get(day, days[day]["through"]), "max_rows": max_rows}
+    first_loose = _first_part_to_list(loose, due) or packed.note("first_loose")
+    return {"days": json.dumps(days), "first_loose": first_loose}
 
 
 def _first_part_to_list(loose: list[_Piece], due: Collection[str]) -> str | None:

@@ -1,7 +1,7 @@
 """Packing the collector's closed days, across stops and beside a running collector."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -99,3 +99,22 @@ def test_stops_and_parts_that_arrive_meanwhile_lose_and_repeat_nothing(
     collect(store, 2, range(40, 45), [2])
     assert values(store.read(), "sample_value") == list(range(45))
     assert len(files_of(store, "2024-03-31")) == 1
+
+
+def test_days_past_their_retention_leave_whether_packed_or_not(spark, store, out_dir, stopped_at):
+    collect(store, 0, range(8), [0, 1, 2, 3])
+    store.compact(date(2024, 3, 30), 1000)
+    collect(store, 1, range(8, 10), [3, 4])
+    with stopped_at(VersionedTable, "publish_note"):
+        store.expire(TODAY)
+    assert values(store.read(), "sample_value") == list(range(10))
+
+    metrics.metric_store_compaction(spark, out_dir, retention=timedelta(hours=36))
+    assert values(store.read(), "sample_value") == [0, 1, 2, 4, 5, 6]
+    expired = {str(folder) for folder in Path(out_dir).rglob("day=2024-03-2?")}
+    assert len(expired) == 4 and expired <= set(store.unused_folders())
+    assert store.expire(date(2024, 3, 30)) == []
+
+    collect(store, 2, range(10, 12), [3, 0])
+    assert store.expire(date(2024, 3, 30)) == ["2024-03-29"]
+    assert values(store.read(), "sample_value") == [0, 1, 2, 4, 5, 6, 11]
