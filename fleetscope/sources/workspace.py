@@ -21,12 +21,12 @@ _PARTITIONS_PER_TASK = 32
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the session's checkpoint folder.
 
-    Only a session on a single machine may have neither; it is given a temporary folder.
+    Only a session without separate executors may have neither; it is given a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetscope-")
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):
