@@ -1,5 +1,6 @@
 """The quality classifier, from its kernel to held-out accuracy."""
 
+import math
 import random
 import zlib
 
@@ -96,3 +97,9 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     for label in (0, 1):
         is_right = [found[i][1] == label for i in held_out if sample_quality[i] == label]
         assert np.mean(is_right) >= 0.9
+
+
+def test_a_score_exactly_on_the_threshold_stays(spark):
+    docs, no_labels = documents(spark, {1: "some words", 2: None}), frame(spark, LABELS, [])
+    assert drop_low_quality(docs, no_labels, 0.5).collect() == [(1, "some words")]
+    assert drop_low_quality(docs, no_labels, math.nextafter(0.5, 1)).collect() == []

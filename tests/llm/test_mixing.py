@@ -17,6 +17,7 @@ from fleetscope.llm.mixing import (
     with_draws,
 )
 from fleetscope.validation import InvalidOptions
+from tests.llm import brute_force
 from tests.llm.builders import by_id, documents, frame, runs_python, with_extras
 
 DOCS = "doc_id long, source string, lang string, tokens long"
@@ -93,6 +94,18 @@ def test_the_job_meets_all_three_marginals(spark, sample_dir, sample_texts):
         assert list(sums.expected) == pytest.approx(list(targets), rel=0.01)
 
 
+def test_the_jobs_probabilities_equal_raking_document_by_document(spark, sample_dir, sample_texts):
+    drawn = queries.source_mixing(spark, sample_dir).toPandas()
+    assert list(drawn.n_tokens) == [len(brute_force.words(sample_texts[i])) for i in drawn.doc_id]
+    rates = np.full(len(drawn), 0.5)
+    for marginal in queries.balanced_mixture("topic", "n_tokens").marginals * 100:
+        value = drawn[marginal.value]
+        claims = drawn.n_tokens.groupby(value).sum() ** marginal.exponent
+        expected = (drawn.n_tokens * np.minimum(rates, 1)).groupby(value).sum()
+        rates = rates * value.map(0.5 * drawn.n_tokens.sum() * claims / claims.sum() / expected)
+    assert list(drawn.probability) == pytest.approx(list(np.minimum(rates, 1)), abs=0.01)
+
+
 def test_negative_weights_are_rejected():
     with pytest.raises(InvalidOptions):
         Marginal("source", {"a": -1})

@@ -96,6 +96,14 @@ def test_sequences_hold_their_pieces_at_their_offsets(spark):
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
+def test_repeated_and_unnamed_pieces_keep_their_places_in_a_sequence(spark):
+    schema = "sequence_id long, offset long, doc_id long, ids binary"
+    rows = [(0, 2, 1, b"bbbb"), (0, 0, None, b"aaaa"), (0, 1, 1, b"bbbb")]
+    packed = with_extras(frame(spark, schema, rows), "pieces", "doc_ids", "offsets")
+    assert assemble_sequences(packed).collect() == [(0, b"aaaabbbbbbbb", [None, 1, 1], [0, 1, 2])]
+    assert assemble_sequences(frame(spark, schema, [])).collect() == []
+
+
 def test_no_documents(spark):
     assert pack_pieces(queries.checksummed_pieces(documents(spark, {}))).collect() == []
 
