@@ -4,6 +4,9 @@ Markers are reserved ids that are spliced between separately encoded roles and t
 holds a control string, a backslash goes in after its first character (``</s>`` becomes ``<\\/s>``)
 and backslashes are doubled. So neither the ids nor their decoded text can be mistaken for a marker,
 and the content can be restored exactly.
+
+Turns are encoded where they lie. Only their ids and masks go to the conversation, in two bytes per
+id if the vocabulary allows it.
 """
 
 import base64
@@ -12,7 +15,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tiktoken import Encoding
@@ -20,6 +23,7 @@ from tiktoken import Encoding
 from fleetscope.llm.expressions import or_empty
 from fleetscope.llm.kernels.turns import ChatTemplate, digest_conversations, encode_turns
 from fleetscope.operators.ordered import Groups, sum_so_far
+from fleetscope.sources.workspace import staged
 from fleetscope.validation import require, within
 
 WINDOW_TOKENS = 8192
@@ -38,6 +42,7 @@ _DIGESTS = pa.schema(
     }
 )
 _DIGESTS_PER_BATCH = 10_000
+_ID_TYPES = {16: "smallint", 32: "int"}
 
 
 def chat_encoding(ranks_file: str | Path, template: ChatTemplate = ChatTemplate()) -> Encoding:
@@ -74,19 +79,23 @@ def format_conversations(
     """
     require(within("window_tokens", window_tokens, 1))
     encoding = _shared_encoding(turns.sparkSession, ranks_file, template)
+    id_bits = min(bits for bits in _ID_TYPES if encoding.value.n_vocab <= 1 << bits)
 
-    @F.arrow_udf("ids array<int>, loss_mask array<boolean>")
+    @F.arrow_udf(f"ids array<{_ID_TYPES[id_bits]}>, loss_mask array<boolean>")
     def encode(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        return encode_turns(roles, texts, encoding.value, template)
+        return encode_turns(roles, texts, encoding.value, template, id_bits)
+
+    def unsigned(number: Column) -> Column:
+        return number.bitwiseAND((1 << id_bits) - 1).cast("int")
 
     content = [or_empty(name).alias(name) for name in ("role", "text")]
     turns = turns.select(F.col("conv_id").cast("long"), "turn", *content)
     placed = Groups.measure(turns, ["conv_id"]).scan(
-        turns.withColumn("tokens", encode("role", "text")),
-        [F.asc_nulls_last("turn"), "role", "text"],
+        _with_tie_break(turns).withColumn("tokens", encode("role", "text")).drop("text"),
+        [F.asc_nulls_last("turn"), "role", "tie_break"],
         end=sum_so_far(F.size("tokens.ids")),
     )
-    return _in_windows(placed, window_tokens)
+    return _in_windows(placed, window_tokens).withColumn("ids", F.transform("ids", unsigned))
 
 
 def read_back(
@@ -112,6 +121,15 @@ def read_back(
     return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
 
 
+def _with_tie_break(turns: DataFrame) -> DataFrame:
+    """Add ``tie_break``: a turn's text, but only where its order depends on that."""
+    place = F.xxhash64("conv_id", "turn", "role")
+    # Staged, the ties have a known size. While that is small, the texts need not be shuffled.
+    ties = staged(turns.groupBy(place.alias("tied")).count().where("count > 1").select("tied"))
+    marked = turns.join(ties, place == F.col("tied"), "left")
+    return marked.withColumn("tie_break", F.when(F.isnotnull("tied"), F.col("text"))).drop("tied")
+
+
 def _in_windows(placed: DataFrame, size: int) -> DataFrame:
     """Cut turns that know their ``end`` at the borders of windows, and join each window's parts."""
     start, window_start = F.col("end") - F.size("tokens.ids"), F.col("window") * size

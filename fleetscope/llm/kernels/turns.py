@@ -53,9 +53,9 @@ class ChatTemplate:
 
 
 def encode_turns(
-    roles: pa.Array, texts: pa.Array, encoding: Encoding, template: ChatTemplate
+    roles: pa.Array, texts: pa.Array, encoding: Encoding, template: ChatTemplate, id_bits: int
 ) -> pa.StructArray:
-    """Each turn's ``ids`` and ``loss_mask``.
+    """Each turn's ``ids``, as signed integers with the same ``id_bits`` bits, and ``loss_mask``.
 
     Role and text are escaped and encoded by themselves, so no token spans a border and no content
     yields a reserved id. The mask is a running sum of +1 and -1 at the borders of trained text.
@@ -80,7 +80,7 @@ def encode_turns(
     steps[borders[trained]] += 1
     steps[borders[trained + 1 + template.train_turn_end]] -= 1
     fields = {
-        "ids": np.concatenate([[], *segments]).astype(np.int32),
+        "ids": np.concatenate([[], *segments]).astype(np.int32).astype(f"int{id_bits}"),
         "loss_mask": np.cumsum(steps[:-1], dtype=np.int8) > 0,
     }
     turns = borders[::_SEGMENTS_PER_TURN].astype(np.int32)

@@ -1,5 +1,6 @@
 """Chat formatting. All turns here are made up for the tests."""
 
+import base64
 import random
 
 import pytest
@@ -84,3 +85,12 @@ def test_long_texts_without_spaces_get_the_vocabularys_own_ids(spark, ranks):
     for row in format_conversations(turns, ranks, window_tokens=10**6).collect():
         trained = [number for number, counts in zip(row.ids, row.loss_mask) if counts]
         assert trained == chat_encoding(ranks).encode_ordinary(texts[row.conv_id])
+
+
+@pytest.mark.parametrize("first_id", [65_277, 65_278])
+def test_ids_on_either_side_of_sixteen_bits_survive(spark, tmp_path, first_id):
+    ranks = tmp_path / "bytes.tiktoken"
+    entries = [b"%s %d" % (base64.b64encode(bytes([n])), first_id + n) for n in range(256)]
+    ranks.write_bytes(b"\n".join(entries))
+    [row] = format_conversations(frame(spark, TURNS, [(1, 0, "a", "b")]), ranks).collect()
+    assert [number - first_id for number in row.ids] == [256, ord("a"), 257, ord("b"), 258]
