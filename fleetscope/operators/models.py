@@ -38,7 +38,9 @@ def fit_trend(
     return _trends(_cells(placed, keys, as_of, F.floor(F.col("progress") * _CELLS)), keys, as_of)
 
 
-def fit_trend_to_sums(sums: DataFrame, keys: Sequence[str], as_of: datetime) -> DataFrame:
+def fit_trend_to_sums(
+    sums: DataFrame, keys: Sequence[str], as_of: datetime, n_tasks: int | None = None
+) -> DataFrame:
     """Like ``fit_trend``, with rows of ``block_sums`` as the cells. ``last_value`` is a mean."""
     size = F.col("size")
     moments = regression.Cells(
@@ -58,7 +60,7 @@ def fit_trend_to_sums(sums: DataFrame, keys: Sequence[str], as_of: datetime) ->
             "last_value": F.col("mean_y"),
         }
     )
-    return _trends(_per_series(cells, keys), keys, as_of)
+    return _trends(_per_series(cells, keys, n_tasks), keys, as_of)
 
 
 def predict_daily_cycle(
@@ -158,11 +160,11 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
     return _per_series(cells, keys)
 
 
-def _per_series(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _per_series(cells: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("cell", "moments")))
     # Cells are small but slow to solve, so their size must not decide the number of tasks.
     return (
-        cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *keys)
+        cells.repartition(n_tasks or cells.sparkSession.sparkContext.defaultParallelism, *keys)
         .groupBy(*keys)
         .agg(
             F.flatten(in_order["moments"]).alias("cells"),

@@ -3,7 +3,7 @@
 A sliding window frame would refit each point's whole history. Here the look-back is cut into
 blocks, and a point's sums are put together from three pieces: the start of its own block, the
 whole blocks before that, and the end of the block in which its look-back begins. The work is
-linear, no task holds more than two blocks of a series, and since nothing is ever subtracted, an
+linear, no window holds more than two blocks of a series, and since nothing is ever subtracted, an
 outlier leaves no rounding error behind once it is out of the look-back.
 """
 
@@ -154,7 +154,8 @@ def _pieces(
     first = F.greatest("home", F.lit(micros(floor_time(earlier.after, block))))
     last = F.least(last_whole, F.lit(micros(earlier.through)))
     return (
-        own.unionByName(_whole_blocks(sums, keys, width, following, last))
+        own.where(F.col("block") <= micros(earlier.through))
+        .unionByName(_whole_blocks(sums, keys, width, following, last))
         .unionByName(_whole_blocks(earlier.sums, keys, width, first, last))
         .unionByName(_single_points(earlier.edge, keys, width, [span]))
     )

@@ -6,6 +6,8 @@ that ``history`` keeps from batch to batch, and give the bands of one fit over a
 the batches were cut.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -169,21 +171,30 @@ def start_monitoring(
         sums = history.extend(bands)
         if now := settled.received:
             newest = settled.unsettled.where(is_forecast & (F.col("ts") <= instant(now)))
-            cells = block_sums(newest, SERIES_OF_METRIC, _UNSETTLED_CELL).union(sums.drop(*BAND))
-            fits = fit_trend_to_sums(cells, SERIES_OF_METRIC, now)
+            earlier = settled.alongside(sums.drop(*BAND))
+            cells = block_sums(newest, SERIES_OF_METRIC, _UNSETTLED_CELL).union(earlier)
+            fits = fit_trend_to_sums(cells, SERIES_OF_METRIC, now, settled.placement.n_tasks)
             current = extend_trend(fits, F.lit(micros(model.horizon)))
             publish_gauges(_named_gauges(current, metric), sink.path("forecast_gauges"))
 
     def handle(settled: Settled) -> None:
         history = History(settled, sink.path(HISTORY), model, refit_every)
-        with cached(settled.rows) as rows, cached(history.bands(rows.where(is_forecast))) as bands:
+        with _held(settled.rows) as rows, _held(history.bands(rows.where(is_forecast))) as bands:
             steps = [
                 partial(store_settled, rows, history.after_last_points(bands), _newest(rows)),
                 partial(extend_and_publish, history, bands, settled),
             ]
             together(rows.sparkSession, steps)
 
-    return [settle_each_batch(samples, sink, "metric_store", handle)]
+    return [settle_each_batch(samples, sink, "metric_store", handle, gather_by=SERIES_OF_METRIC)]
+
+
+@contextmanager
+def _held(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached`` and computed, as only then does Spark know that it need not shuffle them again."""
+    with cached(rows):
+        rows.count()
+        yield rows
 
 
 def _newest(rows: DataFrame) -> datetime | None:

@@ -3,7 +3,8 @@
 The look-back is cut into blocks of time. Each series has regression sums per block, into which
 every batch merges its own points. Single points matter only while they leave the look-back, so they
 are put away block by block and opened again a look-back later. A batch thus reads its new points,
-the sums, and the blocks at the expiring edge.
+the sums, and the blocks at the expiring edge. Sums and edge are sent to the tasks that hold their
+series' new points, so the refit itself moves nothing.
 """
 
 from datetime import timedelta
@@ -44,6 +45,7 @@ class History:
 
     def __init__(self, settled: Settled, root: str, model: RollingModel, memory: timedelta):
         self._after, self._through = settled.after, settled.through
+        self._alongside = settled.alongside
         self._model, self._memory, self._width = model, memory, model.lookback / BLOCKS
         self._was_open = floor_time(settled.after, self._width)
         self._now_open = floor_time(settled.through, self._width)
@@ -58,7 +60,8 @@ class History:
 
     def bands(self, points: DataFrame) -> DataFrame:
         """``rolling_bands`` for the batch's points, as if all earlier points were there too."""
-        earlier = Earlier(self._earlier_sums, self.edge(), self._width, self._after, self._through)
+        edge = self._alongside(self.edge())
+        earlier = Earlier(self._earlier_sums, edge, self._width, self._after, self._through)
         return rolling_bands(points.select(POINT), SERIES_OF_METRIC, self._model, earlier)
 
     def after_last_points(self, bands: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ class History:
 
     @cached_property
     def _earlier_sums(self) -> DataFrame:
-        return self._sums.earlier()
+        return self._alongside(self._sums.earlier())
 
     def _open_points(self) -> DataFrame:
         return self._open.earlier().where(F.col("ts") >= instant(self._was_open))

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetscope.functions.logic import is_true
 from fleetscope.functions.numbers import is_finite
 from fleetscope.functions.times import instant, utc_date
+from fleetscope.operators.ordered import shuffle_tasks
+from fleetscope.operators.placement import Placement, probe
 from fleetscope.operators.series import SERIES, usable, with_labels
 from fleetscope.sources.samples import SAMPLE, SampleStore
 from fleetscope.sources.store import THOUSANDS, GrowingTable
@@ -31,6 +33,7 @@ class Settled:
         unsettled: The same for later times, as far as they have arrived.
         received: The latest arrival, if the batch has brought a later one.
         has_ended: Whether no later batch will bring any sample.
+        placement: How the samples are shared among tasks, if the job asked to have them gathered.
     """
 
     batch: Batch
@@ -40,6 +43,11 @@ class Settled:
     unsettled: DataFrame
     received: datetime | None
     has_ended: bool = False
+    placement: Placement | None = None
+
+    def alongside(self, rows: DataFrame) -> DataFrame:
+        """Move other rows of the same series to the tasks that hold their samples."""
+        return self.placement.gather(rows) if self.placement else rows
 
 
 def collected_table(spark: SparkSession, out_dir: str) -> SampleStore:
@@ -72,12 +80,16 @@ def settle_each_batch(
     name: str,
     handle: Callable[[Settled], None],
     collapse: Callable[[DataFrame, Sequence[str]], DataFrame] = first_deliveries,
+    gather_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Hand on the samples that each batch settles; the others wait in ``unsettled_samples``.
 
     ``collapse`` chooses among the deliveries of one sample. Unusable deliveries go to
     ``rejected_samples``. Among them are those whose file landed after their time was settled, so
     every row is handed on, set aside or a repeat of one handed on.
+
+    Samples that agree in the columns ``gather_by`` are handed on in one task, unless some such
+    group is too large for that. A job with many steps per series then shuffles them only once.
     """
 
     def settle(batch: Batch) -> None:
@@ -89,16 +101,23 @@ def settle_each_batch(
 
         judged = batch.rows.where("NOT has_ended").drop("has_ended").withColumn("reason", reason)
         waiting = backlog.earlier().where(F.col("ts") > instant(before.settled))
-        accepted = with_labels(judged.where("reason IS NULL")).select(waiting.columns)
+        arrived = judged.where("reason IS NULL")
+        accepted = with_labels(arrived).select(waiting.columns)
+        samples, placement = waiting.union(accepted), None
+        if gather_by:
+            probed = probe(waiting).union(with_labels(probe(arrived)).select(waiting.columns))
+            placement = Placement.estimate(probed, gather_by, min_tasks=shuffle_tasks(samples))
+            samples = placement.gather(samples)
         waits = F.col("ts") > instant(clock.settled)
         settled = Settled(
             batch,
             after=before.settled,
             through=clock.settled,
-            rows=collapse(waiting.union(accepted).where(~waits), SERIES),
-            unsettled=collapse(waiting.union(accepted).where(waits), SERIES),
+            rows=collapse(samples.where(~waits), SERIES),
+            unsettled=collapse(samples.where(waits), SERIES),
             received=clock.received if clock.received > before.received else None,
             has_ended=clock.has_ended,
+            placement=placement,
         )
         spark, rejects = judged.sparkSession, judged.where("reason IS NOT NULL").hint("rebalance")
         steps = [

@@ -1,6 +1,9 @@
 """Building small tables for tests, and reading results as plain values."""
 
+import io
 import json
+import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -8,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -143,6 +147,19 @@ def values(result: DataFrame, *columns: str) -> list:
     return lists[0] if len(lists) == 1 else list(zip(*lists))
 
 
+def shuffle_keys(result: DataFrame) -> set[tuple[str, ...]]:
+    """The lists of columns by which the plan of a result shuffles."""
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning(.*)", plan.getvalue())
+    return {tuple(re.findall(r"(\w+)#\d+", shuffle)) for shuffle in shuffles}
+
+
+def n_filled_tasks(result: DataFrame) -> int:
+    """How many tasks put out the rows of a result."""
+    return len(set(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()))
+
+
 def published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A table that a job replaces on each run."""
     return VersionedTable(spark, f"{out_dir}/{table}").read()

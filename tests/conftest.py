@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from fleetscope.operators.ordered import SPLIT_ABOVE_ROWS_SETTING
+from fleetscope.operators.placement import ROWS_PER_TASK_SETTING
 from fleetscope.session import build_session
 from tests.builders import write_tables
 from tests.dirty_fleet import dirty_fleet
@@ -71,6 +72,14 @@ def split_groups(spark):
     spark.conf.unset(SPLIT_ABOVE_ROWS_SETTING)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """Gives a task few rows; yields a number of rows that needs four such tasks per core."""
+    spark.conf.set(ROWS_PER_TASK_SETTING, "400")
+    yield 4 * 400 * spark.sparkContext.defaultParallelism
+    spark.conf.unset(ROWS_PER_TASK_SETTING)
+
+
 @pytest.fixture
 def stopped_at(monkeypatch):
     """A block whose work must be stopped on reaching a method or function."""

@@ -23,7 +23,7 @@ from fleetscope.streaming import carried, forecasts, metrics, replication, windo
 from fleetscope.streaming.history import BLOCKS, History, kept_sums
 from fleetscope.streaming.sinks import Batch, Sink, await_all
 from fleetscope.validation import InvalidOptions
-from tests.builders import at, reading, sample, values, write_rows
+from tests.builders import at, reading, sample, shuffle_keys, values, write_rows
 from tests.comparison import assert_same_table
 
 # A row this many seconds on settles all earlier ones, and itself stays unsettled.
@@ -52,6 +52,28 @@ def drain(spark, tmp_path, out_dir):
     return lambda name: STREAMING_JOBS[name].run(spark, str(tmp_path / "inbox"), sink, drain=True)
 
 
+@pytest.fixture
+def shuffles_behind(deliver, monkeypatch):
+    """Runs two batches of a job, and gives the keys of all shuffles behind one of its tables."""
+
+    def run(job, table):
+        found, add = set(), GrowingTable.add
+
+        def watched(own, part, rows, note=None):
+            if own.root.endswith(table):
+                found.update(shuffle_keys(rows))
+            return add(own, part, rows, note)
+
+        monkeypatch.setattr(GrowingTable, "add", watched)
+        model = RollingModel(lookback=timedelta(hours=1))
+        for seconds in (range(0, LATER, 60), range(LATER, 2 * LATER, 60)):
+            samples = [sample(s, s, instance_id=n) for s in seconds for n in (1, 2)]
+            deliver(job, samples, model=model)
+        return found
+
+    return run
+
+
 def state(seconds):
     return {"ts": at(seconds=seconds), "received_at": at(seconds=seconds), "redo_queue_size": 10}
 
@@ -283,6 +305,10 @@ def test_the_loop_refits_once_a_minute_and_expires_old_parts(spark, deliver, out
     assert len(store.unused_folders()) == 2
 
 
+def test_the_loop_shuffles_its_samples_by_series_alone(shuffles_behind):
+    assert shuffles_behind("monitoring_loop", "metric_store") == {tuple(SERIES_OF_METRIC)}
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(
     spark, tmp_path, out_dir
 ):
