@@ -17,6 +17,7 @@ from fleetscope.defaults import AS_OF
 from fleetscope.functions.sketches import sketch_bin, sketch_percentile
 from fleetscope.functions.times import MICROS_PER_SECOND, bucket_start, instant, micros
 from fleetscope.operators.ordered import shuffle_tasks
+from fleetscope.operators.placement import placed
 from fleetscope.plans.storage.performance import OPERATIONS
 from fleetscope.sources.store import PartitionedTable
 from fleetscope.sources.tables import load
@@ -155,8 +156,11 @@ def _merged(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A summary's other figures travel with the first of its bins.
     once = {name: F.when(F.coalesce("place", F.lit(0)) == 0, F.col(name)) for name in _MERGES}
     filled = F.when(F.col("bin").isNotNull(), F.struct("bin", "n_in_bin"))
+    # Each bin becomes a row that its task must hold, so the bins decide the number of tasks.
+    n_bins = F.greatest(F.size("latencies"), F.lit(1))
     return (
-        summaries.select("*", F.posexplode_outer("latencies").alias("place", "bin", "n_in_bin"))
+        placed(summaries, keys, n_bins)
+        .select("*", F.posexplode_outer("latencies").alias("place", "bin", "n_in_bin"))
         .withColumns(once)
         .groupBy(*keys, "bin")
         .agg(*merges, F.sum("n_in_bin").alias("n_in_bin"))

@@ -9,7 +9,7 @@ from fleetscope.plans.definitions import sql_definitions
 from fleetscope.plans.storage.history import TimeRange, summaries_table
 from fleetscope.sources.store import VersionedTable
 from fleetscope.validation import InvalidOptions
-from tests.builders import at, values
+from tests.builders import at, n_filled_tasks, values
 from tests.comparison import assert_matches_sql, run_sql
 
 
@@ -68,3 +68,17 @@ def test_a_summary_stays_small_and_its_sums_exact(spark, data_dir, out_dir):
     figures = values(result, "mean_reads_per_sec", "p50_read_usec", "p95_read_usec")
     assert figures == [(2**62, pytest.approx(-5001, rel=0.01), pytest.approx(3999, rel=0.01))] * 2
     assert summaries_table(spark, out_dir).read().where("size(latencies) > 1000").isEmpty()
+
+
+def test_the_tasks_of_a_look_back_grow_with_its_bins(spark, data_dir, out_dir, small_tasks):
+    resources = [{"array_name": f"a{n}", "resource_id": f"v{n}"} for n in range(small_tasks // 8)]
+    perf = [
+        {**resource, "ts": at(seconds=n), "reads_per_sec": 1, "usec_per_read_op": 2**n}
+        for resource in resources
+        for n in range(8)
+    ]
+    ranges = [TimeRange("r", at(), at(minutes=30))]
+    result = storage.storage_perf_history(spark, data_dir(storage_perf=perf), out_dir, ranges)
+    figures = values(result, "n_samples", "p50_read_usec")
+    assert figures == [(8, pytest.approx(8, rel=0.01))] * 2 * len(resources)
+    assert n_filled_tasks(result) > 2 * spark.sparkContext.defaultParallelism
