@@ -128,12 +128,15 @@ def start_scoring(
 
     def handle(settled: Settled) -> None:
         history = History(settled, sink.path(HISTORY), model, model.max_band_age)
-        with cached(history.bands(settled.rows)) as bands:
+        with _held(settled.rows) as rows, _held(history.bands(rows)) as bands:
             scoring = partial(publish, history.after_last_points(bands), _newest(bands))
             together(bands.sparkSession, [scoring, partial(history.extend, bands)])
 
     of_metric = replace(samples, rows=samples.rows.where(F.col("metric") == metric))
-    return [settle_each_batch(of_metric, sink, "forecast_scores", handle, distinct_points)]
+    query = settle_each_batch(
+        of_metric, sink, "forecast_scores", handle, distinct_points, gather_by=SERIES_OF_METRIC
+    )
+    return [query]
 
 
 def start_monitoring(

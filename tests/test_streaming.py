@@ -287,6 +287,10 @@ def test_scoring_survives_a_stop_between_its_two_outputs(spark, deliver, out_dir
     assert gauges[f'{CPU_METRIC}_yhat_upper{{instance_id="1",sql_instance="a"}}'] > 20
 
 
+def test_scoring_shuffles_its_samples_by_series_alone(shuffles_behind):
+    assert shuffles_behind("forecast_scoring", "forecast_scores") == {tuple(SERIES_OF_METRIC)}
+
+
 def test_the_loop_refits_once_a_minute_and_expires_old_parts(spark, deliver, out_dir):
     hour = timedelta(hours=1)
     options = {"model": RollingModel(lookback=hour / 2), "retention": hour}
