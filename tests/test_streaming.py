@@ -291,6 +291,10 @@ def test_scoring_shuffles_its_samples_by_series_alone(shuffles_behind):
     assert shuffles_behind("forecast_scoring", "forecast_scores") == {tuple(SERIES_OF_METRIC)}
 
 
+def test_kept_sums_are_merged_where_their_series_lie(shuffles_behind):
+    assert shuffles_behind("forecast_scoring", "sums") == {tuple(SERIES_OF_METRIC)}
+
+
 def test_the_loop_refits_once_a_minute_and_expires_old_parts(spark, deliver, out_dir):
     hour = timedelta(hours=1)
     options = {"model": RollingModel(lookback=hour / 2), "retention": hour}
