@@ -15,6 +15,8 @@ from fleetscope.sources.workspace import output_dir, together
 from fleetscope.validation import one_of, require, within
 
 FILE_BYTES = 256 << 20
+# One task writes each file, and rows that pack well are many times larger on their way to it.
+FILE_ROWS = 2_000_000
 
 _LEAST_FILES = 8
 
@@ -29,9 +31,11 @@ def write_striped(
 
 
 def files_needed(spark: SparkSession, data_dir: str, table: str) -> int:
-    """How many files of about ``FILE_BYTES`` a table fills; at least eight."""
+    """How many files of about ``FILE_BYTES`` or ``FILE_ROWS`` a table fills; at least eight."""
     path = table_path(data_dir, table)
-    return max(_LEAST_FILES, math.ceil(FileSystem(spark, path).total_bytes(path) / FILE_BYTES))
+    by_bytes = math.ceil(FileSystem(spark, path).total_bytes(path) / FILE_BYTES)
+    by_rows = math.ceil(load(spark, data_dir, table).count() / FILE_ROWS)
+    return max(_LEAST_FILES, by_bytes, by_rows)
 
 
 def rows_per_file(stored: DataFrame, n_files: int) -> DataFrame:

@@ -67,6 +67,12 @@ def test_copies_of_one_row_are_spread_evenly(spark, data_dir, out_dir, n_rows):
     ) <= 1
 
 
+def test_rows_that_pack_well_still_fill_many_files(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("fleetscope.plans.tables.copies.FILE_ROWS", 50)
+    report = tables.table_rebalance(spark, data_dir(metric_samples=[sample(0, 1)] * 1000), out_dir)
+    assert values(report, "file_no", "row_count") == [(number, 50) for number in range(1, 21)]
+
+
 def test_a_working_table_never_takes_over_an_existing_one(spark, out_dir):
     name = f"{database_for(spark, out_dir)}.numbers"
     table = WorkingTable(name, spark.range(2).selectExpr("id", "0 AS other"))
