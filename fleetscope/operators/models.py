@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.times import EPOCH, MICROS_PER_SECOND, in_trailing, instant, micros
 from fleetscope.kernels import outlook, regression
 from fleetscope.operators.ordered import Groups
+from fleetscope.operators.placement import Placement, probe
 from fleetscope.sources.workspace import checkpointed
 
 _CELLS = 288
@@ -34,8 +35,8 @@ def fit_trend(
     second at that time, and ``sigma``, the standard deviation of a new point around it.
     Cells and bends are laid over each series' own span, so all series get the same model.
     """
-    placed = _with_progress(points.where(in_trailing("ts", as_of, lookback)), keys)
-    return _trends(_cells(placed, keys, as_of, F.floor(F.col("progress") * _CELLS)), keys, as_of)
+    placed, series = _with_progress(points.where(in_trailing("ts", as_of, lookback)), keys)
+    return _trends(_cells(placed, series, as_of, F.floor(F.col("progress") * _CELLS)), keys, as_of)
 
 
 def fit_trend_to_sums(
@@ -73,7 +74,8 @@ def predict_daily_cycle(
     """
     keys, phase = series.keys, _phase_of_day()
     training = points.where(F.col("ts") <= instant(train_until))
-    cells = _cells(training, keys, train_until, F.floor(phase * _CELLS))
+    placement = Placement.estimate(probe(training), keys)
+    cells = _cells(placement.place(training), placement, train_until, F.floor(phase * _CELLS))
     solve = F.pandas_udf(regression.solve_daily_cycles, "weights array<double>, sigma double")
     models = (
         cells.where(_shows_cycle(min_points))
@@ -103,8 +105,9 @@ def predict_far_ahead(
     times = F.transform(numbers, lambda number: F.timestamp_micros(origin + number * micros(step)))
     seconds = partial(_seconds_after, EPOCH)
     solve = F.pandas_udf(outlook.solve_outlooks, outlook.OUTLOOK)
+    placed, series = _with_progress(points, keys)
     return (
-        _cells(_with_progress(points, keys), keys, EPOCH, cell)
+        _cells(placed, series, EPOCH, cell)
         .where(_shows_cycle(_CYCLE_POINTS))
         .withColumn("ds", times)
         .withColumn("seconds", F.transform("ds", lambda ds: seconds(ds)))
@@ -114,13 +117,22 @@ def predict_far_ahead(
     )
 
 
-def _with_progress(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``progress``, from 0 at a series' first point to 1 at its last. Lone points go."""
+def _with_progress(points: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Placement]:
+    """Add ``progress``, from 0 at a series' first point to 1 at its last. Lone points go.
+
+    The points come in tasks of a bounded size, with the placement that says how.
+    """
     at, first, last = F.unix_micros("ts"), F.col("first"), F.col("last")
-    spans = points.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    # Against a checkpoint, Spark can split the join of a series that holds much of the data.
-    placed = points.join(checkpointed(spans.where(first < last)), list(keys))
-    return placed.withColumn("progress", (at - first) / (last - first))
+    series = Placement.for_sizes(points.groupBy(*keys).agg(F.count("*").alias("n_rows")), keys)
+    if series.keeps_groups_whole:
+        own = Window.partitionBy(*keys)
+        ends = {"first": F.min(at).over(own), "last": F.max(at).over(own)}
+        placed = series.place(points.dropna(subset=keys)).withColumns(ends).where(first < last)
+    else:
+        spans = points.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        # Against a checkpoint, Spark can split the join of a series that holds much of the data.
+        placed = series.place(points.join(checkpointed(spans.where(first < last)), list(keys)))
+    return placed.withColumn("progress", (at - first) / (last - first)), series
 
 
 def _shows_cycle(min_points: int) -> Column:
@@ -138,7 +150,7 @@ def _trends(series: DataFrame, keys: Sequence[str], as_of: datetime) -> DataFram
     )
 
 
-def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Column) -> DataFrame:
+def _cells(points: DataFrame, series: Placement, origin: datetime, cell: Column) -> DataFrame:
     """One row per series, with its ``cells`` flattened in the layout of ``regression.Cells``."""
     x, y, count = _seconds_after(origin), F.col("sample_value"), F.count("*")
     moments = regression.Cells(
@@ -150,14 +162,14 @@ def _cells(points: DataFrame, keys: Sequence[str], origin: datetime, cell: Colum
         syy=F.var_pop(y) * count,
         phase=F.avg(_phase_of_day()),
     )
-    cells = points.groupBy(*keys, cell.alias("cell")).agg(
+    cells = points.groupBy(*series.keys, cell.alias("cell")).agg(
         F.array(*moments).alias("moments"),
         count.alias("n_points"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.max_by(y, "ts").alias("last_value"),
     )
-    return _per_series(cells, keys)
+    return _per_series(cells, series.keys, series.n_tasks)
 
 
 def _per_series(cells: DataFrame, keys: Sequence[str], n_tasks: int | None = None) -> DataFrame:

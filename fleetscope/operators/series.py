@@ -2,7 +2,7 @@
 
 Operators take *points*: one row per series and ``ts`` with a finite ``sample_value``, as
 ``distinct_points`` makes them. They work on blocks of time, each with just enough of the
-previous block copied in, so a long or busy series is spread over many tasks.
+previous block copied in, so a long or busy series can be spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.labels import labels_text
 from fleetscope.functions.numbers import is_finite
 from fleetscope.functions.times import MICROS_PER_SECOND, floor_micros, instant, micros
+from fleetscope.operators.placement import Placement, probe
 from fleetscope.validation import require
 
 SERIES = ["instance_id", "metric", "labels"]
@@ -57,6 +58,11 @@ def with_labels(samples: DataFrame) -> DataFrame:
     return samples.withColumn("labels", labels_text("label_map"))
 
 
+def by_series(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``with_labels``, in tasks of a bounded size that hold whole series as long as those fit."""
+    return Placement.estimate(with_labels(probe(samples)), keys).place(with_labels(samples))
+
+
 def usable(samples: DataFrame) -> DataFrame:
     """The samples that have a finite value."""
     return samples.where(is_finite(F.col("sample_value")))

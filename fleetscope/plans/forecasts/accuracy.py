@@ -27,7 +27,8 @@ def backtest(
     ``mean_error`` is the forecast's mean absolute error, and ``naive_error`` that of repeating
     the last known value. ``band_coverage`` should be near 0.8.
     """
-    fits = fit_trend(metric_points(samples, metric), SERIES_OF_METRIC, as_of - holdout, lookback)
+    training = samples.where(in_trailing("ts", as_of - holdout, lookback))
+    fits = fit_trend(metric_points(training, metric), SERIES_OF_METRIC, as_of - holdout, lookback)
     held_out = samples.where(in_trailing("ts", as_of, holdout))
     paired = measure_series(held_out, metric).look_up(metric_points(held_out, metric), fits)
     actual = F.col("sample_value")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF, CPU_METRIC
 from fleetscope.functions.labels import quoted_label, series_text
-from fleetscope.functions.times import MICROS_PER_SECOND, micros
+from fleetscope.functions.times import MICROS_PER_SECOND, in_trailing, micros
 from fleetscope.operators.models import fit_trend
 from fleetscope.operators.ordered import Groups
 from fleetscope.operators.rolling import BAND, band
-from fleetscope.operators.series import distinct_points, with_labels
+from fleetscope.operators.series import by_series, distinct_points, with_labels
 from fleetscope.plans.metrics.ingest import failed_replies, parse_replies, reply_points
 from fleetscope.sources.gauges import publish_gauges
 from fleetscope.sources.landed import landed
@@ -27,7 +27,8 @@ _PROBE_ONE_IN = 100
 
 def metric_points(samples: DataFrame, metric: str) -> DataFrame:
     """The distinct points of all series of one metric."""
-    return distinct_points(with_labels(samples.where(F.col("metric") == metric)), SERIES_OF_METRIC)
+    of_metric = by_series(samples.where(F.col("metric") == metric), SERIES_OF_METRIC)
+    return distinct_points(of_metric, SERIES_OF_METRIC)
 
 
 def measure_series(samples: DataFrame, metric: str) -> Groups:
@@ -87,7 +88,8 @@ def forecast_series(
             **within("steps", steps, 1),
         }
     )
-    points = metric_points(load(spark, data_dir, "metric_samples"), metric)
+    recent = load(spark, data_dir, "metric_samples").where(in_trailing("ts", as_of, lookback))
+    points = metric_points(recent, metric)
     fits = fit_trend(points, SERIES_OF_METRIC, as_of, lookback)
     stepped = fits.withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(steps))))
     return extend_trend(stepped, F.col("step_no").cast("bigint") * micros(step)).select(

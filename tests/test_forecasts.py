@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.defaults import CPU_METRIC
+from fleetscope.operators.placement import ROWS_PER_TASK_SETTING
 from fleetscope.operators.rolling import BAND, RollingModel
+from fleetscope.operators.series import with_labels
 from fleetscope.plans import forecasts
-from fleetscope.plans.forecasts.outlook import Outlook
+from fleetscope.plans.forecasts.outlook import Outlook, long_range_forecasts
 from fleetscope.sources.gauges import read_gauges
-from tests.builders import at, files, published, sample, values
+from fleetscope.sources.tables import load
+from tests.builders import at, files, n_filled_tasks, published, sample, values
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 
 DAY = 86_400
@@ -279,3 +282,20 @@ def test_a_step_is_judged_by_its_nearest_sample_within_the_tolerance(spark, data
         (1, 1, 1, pytest.approx(0, abs=1e-6)),
         (2, 1, 0, pytest.approx(4)),
     ]
+
+
+def test_the_tasks_of_long_range_fits_grow_with_the_points(spark, data_dir, small_tasks):
+    servers = range(small_tasks // 216)
+    samples = [row for server in servers for row in series(server, wave(server), 3, 1200)]
+    points = with_labels(load(spark, data_dir(metric_samples=samples), "metric_samples"))
+    forecast = long_range_forecasts(points, Outlook([at()], steps=1))
+    assert n_filled_tasks(forecast) > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_series_too_large_for_a_task_gets_the_same_outlook(spark, data_dir, small_tasks):
+    samples = [*series(1, wave(1), 3, 100, noise=2), *series(2, wave(2), 3, 1200, noise=2)]
+    points = with_labels(load(spark, data_dir(metric_samples=samples), "metric_samples"))
+    shared = long_range_forecasts(points, Outlook([at()])).toArrow()
+    spark.conf.set(ROWS_PER_TASK_SETTING, len(samples))
+    assert_same_table(shared, long_range_forecasts(points, Outlook([at()])).toArrow())
+    assert len(shared) == 2 * 72
