@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import AS_OF, CPU_METRIC, IO_METRICS, WAIT_METRICS
 from fleetscope.functions.labels import label, labels_hash
 from fleetscope.functions.names import matches_whole
+from fleetscope.operators.placement import placed
 from fleetscope.operators.series import (
     Grid,
     distinct_points,
@@ -57,7 +58,7 @@ class View:
 def gauge_lines(samples: DataFrame, view: View, metric: str, tolerance: timedelta) -> DataFrame:
     """Per instance and step, the mean ``value`` of a gauge's series that have a recent sample."""
     by = ["sql_instance"]
-    points = _points(samples, view, [metric], by)
+    points = _points(samples, view, [metric], by, tolerance)
     aligned = latest_at_steps(points, _SERIES + by, view.grid, tolerance)
     return _lines(aligned, by, F.avg("sample_value").alias("value"))
 
@@ -65,26 +66,31 @@ def gauge_lines(samples: DataFrame, view: View, metric: str, tolerance: timedelt
 def wait_lines(samples: DataFrame, view: View, window: timedelta) -> DataFrame:
     """Per instance, wait type and step, the mean instant rate of signal and resource waits."""
     by = ["sql_instance", "wait_type"]
-    rates = instant_rate(_points(samples, view, WAIT_METRICS, by), _SERIES + by, view.grid, window)
+    points = _points(samples, view, WAIT_METRICS, by, window)
+    rates = instant_rate(points, _SERIES + by, view.grid, window)
     return _lines(rates, [*by, "metric"], F.avg("rate").alias("wait_ms_per_sec"))
 
 
 def io_lines(samples: DataFrame, view: View, window: timedelta) -> DataFrame:
     """Per instance, database and step, the bytes read and written per second over all files."""
     by = ["sql_instance", "database_name"]
-    rates = mean_rate(_points(samples, view, IO_METRICS, by), _SERIES + by, view.grid, window)
+    points = _points(samples, view, IO_METRICS, by, window)
+    rates = mean_rate(points, _SERIES + by, view.grid, window)
     return _lines(rates, [*by, "metric"], F.sum("rate").alias("bytes_per_sec"))
 
 
-def _points(samples: DataFrame, view: View, metrics: Sequence[str], by: list[str]) -> DataFrame:
+def _points(
+    samples: DataFrame, view: View, metrics: Sequence[str], by: list[str], lookback: timedelta
+) -> DataFrame:
     instance = F.col("sql_instance")
     is_shown = instance != "" if view.instances is None else matches_whole(instance, view.instances)
     labelled = (
-        samples.withColumns({name: label("label_map", name) for name in by})
+        view.grid.in_reach(samples, lookback)
+        .withColumns({name: label("label_map", name) for name in by})
         .where(F.col("metric").isin(*metrics) & is_shown)
         .withColumn("label_set", labels_hash("label_map"))
     )
-    return distinct_points(labelled, _SERIES + by)
+    return distinct_points(placed(labelled, _SERIES + by), _SERIES + by)
 
 
 def _lines(contributions: DataFrame, by: list[str], value: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.defaults import AS_OF, CPU_METRIC
 from fleetscope.functions.labels import label
+from fleetscope.operators.placement import placed
 from fleetscope.operators.series import (
     Grid,
     distinct_points,
@@ -117,7 +118,8 @@ def panel_lines(
         numbers = [n for n, panel in enumerate(panels) if panel.method == (reading, window)]
         series, keys = chosen.where(F.col("selection").isin(numbers)), SERIES_KEY + _LINE
         keyed = samples.where(_may_belong_to(series)).withColumn("series_hash", series_hash())
-        points = distinct_points(keyed.join(series.select(keys), SERIES_KEY), keys)
+        wanted = grid.in_reach(keyed, window).join(series.select(keys), SERIES_KEY)
+        points = distinct_points(placed(wanted, keys), keys)
         at_steps = READINGS[reading][0](points, keys, grid, window)
         return at_steps.select(*_LINE, "step_ts", F.col(at_steps.columns[-1]).alias("reading"))
 

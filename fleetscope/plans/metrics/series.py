@@ -12,10 +12,10 @@ from fleetscope.operators.ranking import latest
 from fleetscope.operators.series import (
     SERIES,
     Grid,
+    by_series,
     distinct_points,
     latest_at_steps,
     usable,
-    with_labels,
 )
 from fleetscope.sources.gauges import publish_gauges
 from fleetscope.sources.tables import load
@@ -28,7 +28,7 @@ _SKETCH_BITS = 14
 def summarise(samples: DataFrame) -> DataFrame:
     """Each series' number of points, mean, maximum and last usable value."""
     return (
-        distinct_points(with_labels(samples), SERIES)
+        distinct_points(by_series(samples, SERIES), SERIES)
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_points"),
@@ -89,7 +89,7 @@ def series_asof_grid(
     tolerance: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Align every series to a regular grid, without interpolating or bridging longer gaps."""
-    points = distinct_points(with_labels(load(spark, data_dir, "metric_samples")), SERIES)
+    points = distinct_points(by_series(load(spark, data_dir, "metric_samples"), SERIES), SERIES)
     return latest_at_steps(points, SERIES, Grid(step), tolerance)
 
 

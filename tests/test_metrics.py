@@ -12,7 +12,7 @@ from fleetscope.plans.metrics.dashboard import View
 from fleetscope.plans.metrics.series import daily_cardinality
 from fleetscope.sources.gauges import read_gauges
 from fleetscope.sources.gauges import gauge_files
-from tests.builders import accumulated, at, files, published, sample, values
+from tests.builders import accumulated, at, files, n_filled_tasks, published, sample, values
 from tests.comparison import assert_matches_sql
 
 ONE_STEP = View(end=at(seconds=60), span=timedelta(minutes=1))
@@ -102,3 +102,13 @@ def test_large_cardinalities_are_close_and_unmoved_by_repeats(spark):
     assert once[0] == pytest.approx((120_000, 40_000), rel=0.03)
     twice = daily_cardinality(samples.union(samples))
     assert values(twice, "approx_series", "approx_instances") == once
+
+
+def test_the_tasks_of_the_grid_grow_with_the_samples(spark, data_dir, small_tasks):
+    servers = range(small_tasks // 2)
+    samples = [sample(0, value, instance_id=server) for server in servers for value in (1, 2)]
+    grid = metrics.series_asof_grid(spark, data_dir(metric_samples=samples))
+    assert values(grid, "instance_id", "step_ts", "sample_value") == [
+        (server, at(minutes=minute), 2) for server in servers for minute in (0, 2, 4)
+    ]
+    assert n_filled_tasks(grid) > 2 * spark.sparkContext.defaultParallelism
