@@ -10,6 +10,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.comparison import require_same_rows
+from fleetscope.operators.placement import scan_session
 from fleetscope.sources.store import THOUSANDS, GrowingTable, PartitionedTable
 
 SAMPLE = """
@@ -85,9 +87,17 @@ class SampleStore:
             return []
 
         taken = [piece.folder for piece in loose if piece.day in due]
-        rows = packed.read_partitions(due).union(self.parts.read_paths(taken))
+
+        def read_due(spark: SparkSession) -> DataFrame:
+            earlier = replace(packed, spark=spark).read_paths(packed.live_folders(due))
+            return earlier.union(replace(self.parts, spark=spark).read_paths(taken))
+
+        rows = read_due(packed.spark)
+        n_rows = rows.count()
+        if (session := scan_session(packed.spark, n_rows)) is not packed.spark:
+            rows = read_due(session)
         packed.change(
-            _in_sorted_ranges(rows, max_rows),
+            _in_sorted_ranges(rows, n_rows, max_rows),
             drop=due,
             rebalance=False,
             check=partial(require_same_rows, rows, copy_name=packed.root),
@@ -137,7 +147,7 @@ def _first_part_to_list(loose: list[_Piece], due: Collection[str]) -> str | None
     return min(staying, default=max((piece.part for piece in loose), default=None))
 
 
-def _in_sorted_ranges(rows: DataFrame, max_rows: int) -> DataFrame:
+def _in_sorted_ranges(rows: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
     """Even ranges of the sort order, so that a large day or series is written by many tasks."""
-    n_tasks = max(1, math.floor(rows.count() / (_FILES_PER_TASK * max_rows)))
+    n_tasks = max(1, math.floor(n_rows / (_FILES_PER_TASK * max_rows)))
     return rows.repartitionByRange(n_tasks, *SORTED_BY).sortWithinPartitions(SORTED_BY)

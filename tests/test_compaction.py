@@ -76,6 +76,23 @@ def test_closed_days_become_few_sorted_files(spark, store, out_dir):
     assert len(files_of(store, "2024-03-31")) == 1 and store.read().count() == len(before)
 
 
+def test_a_larger_day_is_read_by_more_tasks_not_larger_ones(spark, store, small_tasks, monkeypatch):
+    rows_read, sort = [], samples._in_sorted_ranges
+
+    def watched(rows, *sizes):
+        rows_read.extend(values(rows.groupBy(F.spark_partition_id()).count(), "count"))
+        return sort(rows, *sizes)
+
+    monkeypatch.setattr(samples, "_in_sorted_ranges", watched)
+    n_rows, per_part = 2 * small_tasks, small_tasks // spark.sparkContext.defaultParallelism
+    for number, start in enumerate(range(0, n_rows, per_part)):
+        collect(store, number, range(start, start + per_part), [30])
+    store.compact(TODAY, 1000)
+
+    assert sum(rows_read) == n_rows and max(rows_read) <= per_part
+    assert values(store.read_with_files().dropna(), "sample_value") == list(range(n_rows))
+
+
 def test_stops_and_parts_that_arrive_meanwhile_lose_and_repeat_nothing(
     store, stopped_at, monkeypatch
 ):
