@@ -4,7 +4,8 @@ The look-back is cut into blocks of time. Each series has regression sums per bl
 every batch merges its own points. Single points matter only while they leave the look-back, so they
 are put away block by block and opened again a look-back later. A batch thus reads its new points,
 the sums, and the blocks at the expiring edge. Sums and edge are sent to the tasks that hold their
-series' new points, so the refit itself moves nothing.
+series' new points, so the refit itself moves nothing. Nor does storing a large batch move its
+points again, and the sums of closed blocks are handed on as they are.
 """
 
 from datetime import timedelta
@@ -45,7 +46,7 @@ class History:
 
     def __init__(self, settled: Settled, root: str, model: RollingModel, memory: timedelta):
         self._after, self._through = settled.after, settled.through
-        self._alongside = settled.alongside
+        self._alongside, self._for_writing = settled.alongside, settled.for_writing
         self._model, self._memory, self._width = model, memory, model.lookback / BLOCKS
         self._was_open = floor_time(settled.after, self._width)
         self._now_open = floor_time(settled.through, self._width)
@@ -75,11 +76,13 @@ class History:
         is_whole = F.col("home") >= micros(self._first_whole)
         is_needed = is_whole | (F.col("last_ts") >= instant(self._through - self._memory))
         own = block_sums(bands, SERIES_OF_METRIC, self._width, BAND)
-        sums = self._earlier_sums.unionByName(own).where(is_needed)
-        merged = merged_sums(sums, SERIES_OF_METRIC, BAND).hint("rebalance")
+        can_grow = F.col("home") >= micros(self._was_open)
+        growing = self._earlier_sums.where(can_grow).unionByName(own).where(is_needed)
+        merged = self._for_writing(merged_sums(growing, SERIES_OF_METRIC, BAND))
+        sums = merged.unionByName(self._sums.earlier().where(~can_grow & is_needed))
         points = bands.select(POINT)
         steps = [
-            partial(self._sums.replace, merged, str(self._model.lookback)),
+            partial(self._sums.replace, sums, str(self._model.lookback)),
             partial(self._open.add, points, F.col("ts") >= instant(self._now_open)),
             partial(self._close_blocks, points),
         ]
@@ -109,5 +112,5 @@ class History:
         start, end = instant(self._through - self._model.lookback), instant(self._now_open)
         is_closed = (F.col("ts") > start) & (F.col("ts") < end)
         closed = self._open_points().union(points).where(is_closed)
-        self._closed.add(timed_part(self._now_open), closed.hint("rebalance"))
+        self._closed.add(timed_part(self._now_open), self._for_writing(closed))
         self._closed.expire_before(timed_part(self._after - self._model.lookback))

@@ -49,6 +49,10 @@ class Settled:
         """Move other rows of the same series to the tasks that hold their samples."""
         return self.placement.gather(rows) if self.placement else rows
 
+    def for_writing(self, rows: DataFrame) -> DataFrame:
+        """Rows that were made from the samples, in tasks that each write a file of a fair size."""
+        return self.placement.for_writing(rows) if self.placement else rows.hint("rebalance")
+
 
 def collected_table(spark: SparkSession, out_dir: str) -> SampleStore:
     """The collected samples, laid out by ``day``."""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from fleetscope.defaults import CPU_METRIC, IO_METRICS
 from fleetscope.functions.times import instant
 from fleetscope.jobs import STREAMING_JOBS
-from fleetscope.operators.rolling import RollingModel, rolling_bands
+from fleetscope.operators.placement import Placement
+from fleetscope.operators.rolling import BAND, RollingModel, rolling_bands
+from fleetscope.operators.sums import block_sums, merged_sums
 from fleetscope.plans.forecasts.trends import SERIES_OF_METRIC, metric_points
 from fleetscope.sources.gauges import read_gauges
 from fleetscope.sources.store import DAILY, THOUSANDS, GrowingTable
@@ -23,7 +25,7 @@ from fleetscope.streaming import carried, forecasts, metrics, replication, windo
 from fleetscope.streaming.history import BLOCKS, History, kept_sums
 from fleetscope.streaming.sinks import Batch, Sink, await_all
 from fleetscope.validation import InvalidOptions
-from tests.builders import at, reading, sample, shuffle_keys, values, write_rows
+from tests.builders import at, n_filled_tasks, reading, sample, shuffle_keys, values, write_rows
 from tests.comparison import assert_same_table
 
 # A row this many seconds on settles all earlier ones, and itself stays unsettled.
@@ -152,6 +154,41 @@ def test_refits_from_kept_sums_equal_one_fit_and_read_little(spark, data_dir, ou
         history(len(scores), 4990, 5000, RollingModel())
 
 
+def test_a_large_batch_is_stored_where_it_lies_and_closed_sums_are_not_merged_again(
+    spark, data_dir, out_dir, small_tasks, monkeypatch
+):
+    merged_from = []
+
+    def watched(sums, *columns):
+        merged_from.append(values(sums, "first_ts")[0])
+        return merged_sums(sums, *columns)
+
+    monkeypatch.setattr("fleetscope.streaming.history.merged_sums", watched)
+    model, n_series = RollingModel(lookback=timedelta(minutes=BLOCKS)), small_tasks // 100
+    samples = [sample(s, s % 7, instance_id=n) for n in range(n_series) for s in range(0, 1000, 10)]
+    loaded = load(spark, data_dir(metric_samples=samples), "metric_samples")
+    points = staged(metric_points(loaded, CPU_METRIC))
+
+    borders = [at(seconds=s) for s in (-1, 500, 990)]
+    for number, (after, through) in enumerate(itertools.pairwise(borders)):
+        rows = points.where((F.col("ts") > instant(after)) & (F.col("ts") <= instant(through)))
+        sizes = rows.groupBy(SERIES_OF_METRIC).agg(F.count("*").alias("n_rows"))
+        placement = Placement.for_sizes(sizes, SERIES_OF_METRIC)
+        settled = metrics.Settled(
+            Batch(rows, number), after, through, rows, rows.limit(0), None, placement=placement
+        )
+        history = History(settled, out_dir, model, model.max_band_age)
+        history.extend(history.bands(placement.gather(rows)))
+
+    closed = spark.read.parquet(f"{out_dir}/closed_blocks").where(F.col("ts") > instant(after))
+    files = values(closed.select("instance_id", "_metadata.file_name").distinct(), "file_name")
+    assert (len(files), len(set(files))) == (n_series, n_filled_tasks(placement.gather(rows)))
+    assert merged_from == [at(), at(minutes=8)]
+    bands = rolling_bands(points, SERIES_OF_METRIC, model)
+    at_once = block_sums(bands, SERIES_OF_METRIC, timedelta(minutes=1), BAND)
+    assert_same_table(kept_sums(spark, out_dir).toArrow(), at_once.toArrow())
+
+
 def test_a_window_spans_restarts(spark, deliver, out_dir):
     deliver("metric_rollup", [sample(1500, 1), sample(1799, 2), sample(1800, 50)])
     deliver("metric_rollup", [sample(1500, 10, delay=400), sample(LATER, 0)])
